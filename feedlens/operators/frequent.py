@@ -1,0 +1,40 @@
+"""Finding the most frequent values in one pass, without shuffling the rare ones."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def frequent_values(rows: DataFrame, value: str, weight: str, counters: int) -> DataFrame:
+    """Estimated sums of `weight` per non-null `value`, plus one null row with the remainder.
+
+    Each task keeps a Misra-Gries summary of `counters` values. An estimate is never too high,
+    and too low by at most the total weight / (counters + 1), also for values that are left out.
+    All rows together add up to the exact total.
+    """
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary, total = None, 0
+        for batch in batches:
+            total += pc.sum(batch[weight], min_count=0).as_py()
+            seen = pa.Table.from_batches([batch, *(summary.to_batches() if summary else ())])
+            summed = seen.group_by(value).aggregate([(weight, "sum")])
+            weights = summed[f"{weight}_sum"].to_numpy()
+            if len(weights) > counters:
+                weights = weights - np.partition(weights, -counters - 1)[-counters - 1]
+            summary = pa.table([summed[value], weights], schema=batch.schema).filter(weights > 0)
+        if summary is not None:
+            remainder = total - pc.sum(summary[weight], min_count=0).as_py()
+            kept = [*summary.to_pylist(), {value: None, weight: remainder}]
+            nullable = pa.schema(field.with_nullable(True) for field in summary.schema)
+            yield pa.RecordBatch.from_pylist(kept, nullable)
+
+    weighted = rows.select(value, F.col(weight).cast("long"))
+    summaries = weighted.mapInArrow(summarise, weighted.schema.toNullable())
+    return summaries.groupBy(value).agg(F.sum(weight).alias(weight))
