@@ -138,40 +138,40 @@ def _site_of_key(settings: SyncSettings) -> Column:
 
 
 def run_header_drift(
-    spark: SparkSession, data_dir: str, settings: SyncSettings = defaults.SYNC
+    spark: SparkSession, data_dir: str, sync: SyncSettings = defaults.SYNC
 ) -> DataFrame:
     """Find objects that are served with the wrong content type or cache policy."""
-    return header_drift(*read_both_sides(spark, data_dir), settings)
+    return header_drift(*read_both_sides(spark, data_dir), sync)
 
 
 def run_bucket_usage(
-    spark: SparkSession, data_dir: str, settings: SyncSettings = defaults.SYNC
+    spark: SparkSession, data_dir: str, sync: SyncSettings = defaults.SYNC
 ) -> DataFrame:
     """Total the bucket's objects, bytes and orphans by folder."""
-    return bucket_usage(*read_both_sides(spark, data_dir), settings)
+    return bucket_usage(*read_both_sides(spark, data_dir), sync)
 
 
 def run_moved_objects(
-    spark: SparkSession, data_dir: str, settings: SyncSettings = defaults.SYNC
+    spark: SparkSession, data_dir: str, sync: SyncSettings = defaults.SYNC
 ) -> DataFrame:
     """Find uploads that could be copied from an object about to be deleted."""
-    return moved_objects(*read_both_sides(spark, data_dir), settings)
+    return moved_objects(*read_both_sides(spark, data_dir), sync)
 
 
 def run_site_status(
     spark: SparkSession,
     data_dir: str,
-    settings: SyncSettings = defaults.SYNC,
+    sync: SyncSettings = defaults.SYNC,
     as_of: datetime = defaults.HEALTH_AS_OF,
 ) -> DataFrame:
     """Show every site's health and pending changes."""
     runs = read_table(spark, data_dir, "refresh_runs")
-    return site_status(*read_both_sides(spark, data_dir), runs, settings, as_of)
+    return site_status(*read_both_sides(spark, data_dir), runs, sync, as_of)
 
 
 def run_partial_publishes(
-    spark: SparkSession, data_dir: str, settings: SyncSettings = defaults.SYNC
+    spark: SparkSession, data_dir: str, sync: SyncSettings = defaults.SYNC
 ) -> DataFrame:
     """Find objects that a failed refresh left behind."""
     objects, runs = read_tables(spark, data_dir, "remote_objects", "refresh_runs")
-    return partial_publishes(objects, runs, settings)
+    return partial_publishes(objects, runs, sync)

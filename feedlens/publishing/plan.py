@@ -92,29 +92,29 @@ def read_both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def run_remote_listing(
-    spark: SparkSession, data_dir: str, settings: SyncSettings = defaults.SYNC
+    spark: SparkSession, data_dir: str, sync: SyncSettings = defaults.SYNC
 ) -> DataFrame:
     """List the objects stored under the site's prefix."""
-    return remote_listing(read_table(spark, data_dir, "remote_objects"), settings)
+    return remote_listing(read_table(spark, data_dir, "remote_objects"), sync)
 
 
 def run_orphan_objects(
-    spark: SparkSession, data_dir: str, settings: SyncSettings = defaults.SYNC
+    spark: SparkSession, data_dir: str, sync: SyncSettings = defaults.SYNC
 ) -> DataFrame:
     """List the objects that the next sync would delete."""
-    return orphan_objects(*read_both_sides(spark, data_dir), settings)
+    return orphan_objects(*read_both_sides(spark, data_dir), sync)
 
 
 def run_sync_plan(
-    spark: SparkSession, data_dir: str, settings: SyncSettings = defaults.SYNC
+    spark: SparkSession, data_dir: str, sync: SyncSettings = defaults.SYNC
 ) -> DataFrame:
     """Dry-run a sync: whether each key would be uploaded, skipped or deleted."""
-    plan = sync_plan(*read_both_sides(spark, data_dir), settings)
+    plan = sync_plan(*read_both_sides(spark, data_dir), sync)
     return plan.select("object_key", "action", "md5", "etag")
 
 
 def run_sync_summary(
-    spark: SparkSession, data_dir: str, settings: SyncSettings = defaults.SYNC
+    spark: SparkSession, data_dir: str, sync: SyncSettings = defaults.SYNC
 ) -> DataFrame:
     """Count what a sync would do, with and without deleting orphans."""
-    return sync_summary(sync_plan(*read_both_sides(spark, data_dir), settings))
+    return sync_summary(sync_plan(*read_both_sides(spark, data_dir), sync))

@@ -5,27 +5,43 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators.joins import restricted
 from feedlens.settings import require_present
 from feedlens.sources.schemas import READER_KEYS, SCHEMAS
-from feedlens.storage.files import below, is_file
+from feedlens.storage.files import below, is_file, is_folder
 from feedlens.storage.scratch import qualified
 
 
+class SourceError(ValueError):
+    """A source can't be used: a table, column or type is wrong, or its ids aren't keys."""
+
+
 def table_location(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table `name`."""
     require_present(data_dir=data_dir)
     return below(str(data_dir), f"{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds the table `name`."""
+    location = qualified(spark, table_location(data_dir, name))
+    return is_file(location) or is_folder(location)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table with its declared schema.
 
     The files are listed here, once, so everything derived from the result sees the same rows.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SourceError(f"table {name} is missing from {data_dir}") from error
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -115,19 +115,19 @@ def _summarised(records: DataFrame, kind: str, title_field: str) -> DataFrame:
 
 
 def run_site_snapshot(
-    spark: SparkSession, data_dir: str, settings: SiteSettings = defaults.SITE
+    spark: SparkSession, data_dir: str, site: SiteSettings = defaults.SITE
 ) -> DataFrame:
     """Return all of the site's data, one JSON item per row, without writing a site."""
-    return site_snapshot(ReaderTables.from_folder(spark, data_dir), settings)
+    return site_snapshot(ReaderTables.from_folder(spark, data_dir), site)
 
 
 def run_site_data_export(
     spark: SparkSession,
     data_dir: str,
-    settings: SiteSettings = defaults.SITE,
+    site: SiteSettings = defaults.SITE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export the site's data as JSON lines, and return a summary of each record read back."""
     folder = output_folder(spark, "export", output_dir)
-    export_site_data(ReaderTables.from_folder(spark, data_dir), settings, folder)
+    export_site_data(ReaderTables.from_folder(spark, data_dir), site, folder)
     return exported_records(spark, folder)

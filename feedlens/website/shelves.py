@@ -78,24 +78,24 @@ def page_contents(records: DataFrame, settings: SiteSettings) -> DataFrame:
 
 
 def run_user_shelves(
-    spark: SparkSession, data_dir: str, settings: SiteSettings = defaults.SITE
+    spark: SparkSession, data_dir: str, site: SiteSettings = defaults.SITE
 ) -> DataFrame:
     """Nest everyone's feeds by category, next to their newest stars."""
-    return user_shelves(ReaderTables.from_folder(spark, data_dir), settings)
+    return user_shelves(ReaderTables.from_folder(spark, data_dir), site)
 
 
 def run_shelf_pages(
     spark: SparkSession,
     data_dir: str,
-    settings: SiteSettings = defaults.SITE,
+    site: SiteSettings = defaults.SITE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write every shelf as a page, and return the written pages with their headings and links."""
-    records = materialize(shelf_records(ReaderTables.from_folder(spark, data_dir), settings))
-    written = write_shelf_pages(records, settings, output_folder(spark, "pages", output_dir))
+    records = materialize(shelf_records(ReaderTables.from_folder(spark, data_dir), site))
+    written = write_shelf_pages(records, site, output_folder(spark, "pages", output_dir))
     html = (
         read_pieces(written, "rel_path")
         .groupBy("rel_path")
         .agg(F.array_join(in_order("piece", "text"), "").alias("html"))
     )
-    return page_contents(records, settings).join(html, "rel_path").drop("rel_path")
+    return page_contents(records, site).join(html, "rel_path").drop("rel_path")
