@@ -105,7 +105,8 @@ def run(env: Environment, arguments: argparse.Namespace) -> int:
         "site": env.site,
         "sync": env.sync,
     }
-    wanted = {name: offered[name]() for name in inspect.signature(job).parameters if name in offered}
+    parameters = inspect.signature(job).parameters
+    wanted = {name: value() for name, value in offered.items() if name in parameters}
     rows = job(open_session(), data_dir, **wanted)
     if arguments.save:
         rows.write.parquet(arguments.save)

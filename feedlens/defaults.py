@@ -12,4 +12,5 @@ SITE = SiteSettings(app_url="https://reader.example.com")
 SYNC = SyncSettings(prefix="site", extra_types={".txt": "text/plain", ".jpg": "image/jpeg"})
 
 READING_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
+HISTORY_AS_OF = datetime(2025, 1, 4, tzinfo=timezone.utc)
 HEALTH_AS_OF = datetime(2025, 1, 8, tzinfo=timezone.utc)

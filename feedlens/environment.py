@@ -83,7 +83,12 @@ class Environment:
             new_stars=self._count("NUM_RECENT_STARRED_ENTRIES", Limits.new_stars),
             user_stars=self._count("NUM_USER_STARRED_ENTRIES", Limits.user_stars),
         )
-        chosen = self._those_set(chat_url="CHAT_URL", title="SITE_TITLE", default_icon="DEFAULT_ICON")
+        chosen = self._those_set(
+            chat_url="CHAT_URL",
+            title="SITE_TITLE",
+            stylesheet_url="STYLESHEET_URL",
+            default_icon="DEFAULT_ICON",
+        )
         return SiteSettings(*self.require("APP_URL"), limits=limits, **chosen)
 
     def sync(self) -> SyncSettings:

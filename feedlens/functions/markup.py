@@ -13,6 +13,7 @@ HTML_ENTITIES = {
     "<": "&lt;",
     ">": "&gt;",
     '"': "&quot;",
+    "\t": "&#9;",
     "\n": "&#10;",
     "\r": "&#13;",
 }
@@ -30,10 +31,11 @@ def only_if(condition: Column, *parts: Column | str) -> Column:
 
 def html_escaped(value: Column | str) -> Column:
     """Printed text, made safe for element content and double-quoted attributes."""
-    text = printed(value)
+    text = escaped = printed(value)
     for character, entity in HTML_ENTITIES.items():
-        text = F.replace(text, F.lit(character), F.lit(entity))
-    return text
+        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
+    # Most text needs no escaping, and one search through it is cheaper than one per entity.
+    return F.when(text.rlike(f"[{''.join(HTML_ENTITIES)}]"), escaped).otherwise(text)
 
 
 def json_object(*fields: Column | str) -> Column:

@@ -38,8 +38,9 @@ def word_evidence(sightings: DataFrame, classes: int) -> DataFrame:
         **{f"class_{n}": F.sum(F.col("counts")[n]) for n in range(classes)},
     )
     sizes = [(totals[f"class_{n}"] or 0) + 1 for n in range(classes)]
+    seen = F.col("seen") + PRIOR_SIGHTINGS
     lifts = (
-        (F.col("counts")[n] * (sum(sizes) / size) + PRIOR_SIGHTINGS) / (F.col("seen") + PRIOR_SIGHTINGS)
+        (F.col("counts")[n] * (sum(sizes) / size) + PRIOR_SIGHTINGS) / seen
         for n, size in enumerate(sizes)
     )
     evidence = F.array(*((EVIDENCE_UNIT * F.log(lift)).cast("long") for lift in lifts))

@@ -49,11 +49,12 @@ class CategoryModel(Model):
         _, labels, priors = zip(*topics)
         classes = likeliest_class(_feed_words(feeds, entries), ["feed_id"], self.vocabulary, priors)
         suggested = F.get(F.lit(list(labels)), F.coalesce("class", F.lit(0)))
-        return feeds.join(classes, "feed_id", "left").withColumn("suggested", suggested).drop("class")
+        classified = feeds.join(classes, "feed_id", "left")
+        return classified.withColumn("suggested", suggested).drop("class")
 
 
 def is_held_out(feed_url: str) -> Column:
-    """A quarter of the addresses, with all their subscriptions, so that none is seen in training."""
+    """A quarter of the addresses, with all their subscriptions, none of them seen in training."""
     return F.substring(F.md5(feed_url), 1, 1).isin(*HELD_OUT_DIGITS)
 
 

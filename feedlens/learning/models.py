@@ -8,7 +8,6 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.session import concurrently
 from feedlens.storage.table_set import TableSet
 
 logger = logging.getLogger(__name__)
@@ -22,10 +21,10 @@ class Model:
 
     def save(self, folder: str) -> Self:
         """Replace the model in `folder`, and return it as loaded from there."""
-        names = [table.name for table in fields(self)]
-        spark = getattr(self, names[0]).sparkSession
+        tables = vars(self)
+        spark = next(iter(tables.values())).sparkSession
         stored = TableSet(spark, folder)
-        concurrently(spark, lambda name: stored.replace(name, getattr(self, name)), names)
+        stored.replace_all(tables)
         stored.commit()
         return self.load(spark, folder)
 

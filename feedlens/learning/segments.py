@@ -19,7 +19,9 @@ from feedlens.sources.tables import read_tables
 from feedlens.storage.scratch import materialize, output_folder
 
 SEGMENT_COUNT = 8
-SEGMENT_SCHEMA = "user_id long, topic_feeds long, segment int, segment_topic string, distance double"
+SEGMENT_SCHEMA = (
+    "user_id long, topic_feeds long, segment int, segment_topic string, distance double"
+)
 
 
 @dataclass(frozen=True)

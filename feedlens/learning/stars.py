@@ -81,7 +81,8 @@ class StarModel(Model):
         overall_rate = F.lit((totals["stars"] + 1) / (totals["entries"] + 2))
         counts = counts.withColumn("overall_rate", overall_rate)
         rarer_outcome = min(totals["check_stars"], totals["check_entries"] - totals["check_stars"])
-        odds = _fitted_odds(counts) if rarer_outcome >= MIN_CHECKS_PER_OUTCOME else F.col("feed_rate")
+        can_fit = rarer_outcome >= MIN_CHECKS_PER_OUTCOME
+        odds = _fitted_odds(counts) if can_fit else F.col("feed_rate")
         feed_odds = materialize(_with_rates(counts).select("feed_id", odds.alias("odds")))
         default_odds = entries.sparkSession.range(1, numPartitions=1).select(
             _log_odds(overall_rate).alias("odds")
@@ -94,11 +95,9 @@ class StarModel(Model):
         shifts = dict(self.word_shifts.collect())
         if shifts:
             by_word = F.map_from_arrays(F.lit(list(shifts)), F.lit(list(shifts.values())))
-            odds = F.aggregate(
-                F.array_distinct(words("title")),
-                odds,
-                lambda so_far, word: so_far + F.coalesce(F.try_element_at(by_word, word), F.lit(0.0)),
-            )
+            # A map is searched entry by entry, so a set test sorts out the other words first.
+            telling = F.array_distinct(F.filter(words("title"), lambda word: word.isin(*shifts)))
+            odds = F.aggregate(telling, odds, lambda so_far, word: so_far + by_word[word])
         scored = entries.join(self.feed_odds, "feed_id", "left")
         return scored.select(*entries.columns, _probability(odds).alias("probability"))
 
@@ -157,17 +156,18 @@ def _with_rates(counts: DataFrame) -> DataFrame:
 def _fitted_odds(counts: DataFrame) -> Column:
     """The weighted sum of rates that best predicts the entries those rates haven't seen."""
     unchecked = {name: F.col(name) - F.col(f"check_{name}") for name in ("entries", "stars")}
-    outcomes = F.expr("stack(2, 1d, check_stars, 0d, check_entries - check_stars) as (label, weight)")
-    examples = _with_rates(counts.withColumns(unchecked)).select(*RATES, outcomes)
+    outcomes = "stack(2, 1d, check_stars, 0d, check_entries - check_stars) as (label, weight)"
+    examples = _with_rates(counts.withColumns(unchecked)).selectExpr(*RATES, outcomes)
     assembler = VectorAssembler(inputCols=list(RATES), outputCol="features")
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5)
     fitted = regression.fit(assembler.transform(materialize(examples.where("weight > 0"))))
-    intercept, *weights = (round(float(n), DECIMALS) for n in (fitted.intercept, *fitted.coefficients))
+    learned = (fitted.intercept, *fitted.coefficients)
+    intercept, *weights = (round(float(number), DECIMALS) for number in learned)
     return sum((F.col(name) * weight for name, weight in zip(RATES, weights)), F.lit(intercept))
 
 
 def _word_shifts(entries: DataFrame, feed_odds: DataFrame) -> DataFrame:
-    """One Newton step per word, from how many more stars its titles got than their feeds promise."""
+    """One Newton step per word, from the stars its titles got beyond what their feeds promise."""
     expected = _probability(F.col("odds"))
     surplus = F.sum(F.col("starred").eqNullSafe(True).cast("double") - expected)
     variance = F.sum(expected * (1 - expected)) + MIN_WORD_SIGNIFICANCE**2

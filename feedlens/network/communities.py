@@ -39,7 +39,10 @@ def reading_communities(feeds: DataFrame, communities: int = 14) -> DataFrame:
     one_row_per_community = (
         users.unionByName(addresses, allowMissingColumns=True)
         .groupBy("community_id")
-        .agg(F.count("user_id").alias("community_users"), F.count("address").alias("community_feeds"))
+        .agg(
+            F.count("user_id").alias("community_users"),
+            F.count("address").alias("community_feeds"),
+        )
     )
     return members.join(F.broadcast(one_row_per_community), "community_id").select(
         "member_type",
@@ -61,8 +64,9 @@ def modularity(members: DataFrame) -> float:
         F.sum(F.when(is_user, F.col("links"))).cast("double").alias("from_users"),
         F.sum(F.when(~is_user, F.col("links"))).alias("from_feeds"),
     )
-    totals = per_community.selectExpr("sum(inside)", "sum(from_users * from_feeds)", "sum(from_users)")
-    inside, by_chance, links = totals.first()
+    inside, by_chance, links = per_community.selectExpr(
+        "sum(inside)", "sum(from_users * from_feeds)", "sum(from_users)"
+    ).first()
     return inside / links - by_chance / links**2 if links else 0.0
 
 

@@ -29,8 +29,11 @@ LOOSE = Fraction(3, 10)
 # Each shelf is hashed into a bitmap of these 64-bit words, which rules out most candidates.
 BITMAP_WORDS = ("bits_0", "bits_1")
 
-# The hardest loose pair, 3 shared of 10, meets in one band in 15: 64 bands miss 1.2% of those.
-MINHASH_BANDS = 64
+# The hardest loose pair, 3 shared of 10, meets in one band in 15: 48 bands miss under 4% of those.
+MINHASH_BANDS = 48
+
+# A bucket with more shelves than this is split by a third address before they are compared.
+CROWDED_BUCKET = 32
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ class Shelves:
     @property
     def comparable(self) -> DataFrame:
         """One row of `owners` per shelf that is large enough to resemble another."""
-        return self.owners.where((F.col("user_id") == F.col("shelf")) & (F.col("size") >= MIN_SHARED))
+        return self.owners.where("user_id = shelf").where(F.col("size") >= MIN_SHARED)
 
     @property
     def contents(self) -> DataFrame:
@@ -103,18 +106,26 @@ class Shelves:
     def probably_similar(self, threshold: Fraction) -> DataFrame:
         """Most of the pairs that `similar` gives, and no others, at a fixed cost per shelf.
 
-        Each band splits the addresses into two halves and takes a shelf's MinHash in both.
-        Shelves meet only if they agree on two different addresses, so no single popular
-        address can fill a bucket.
+        Each band splits the addresses into two halves and takes a shelf's MinHash in both, which
+        names a bucket of shelves with those two addresses. Popular addresses still crowd their
+        buckets. As similar shelves share a third address too, splitting those by it loses nothing.
         """
-        minima = []
-        for band in range(MINHASH_BANDS):
-            hashed = F.xxhash64(F.lit(band), "address")
-            even, odd = (F.min(F.when(hashed.bitwiseAND(1) == half, hashed)) for half in (0, 1))
-            minima.append(even.bitwiseXOR(odd))
-        signatures = self.contents.groupBy("shelf").agg(F.array(*minima).alias("buckets"))
-        signed = materialize(signatures.join(self._summaries, "shelf"))
-        bucketed = signed.withColumn("bucket", F.explode(F.array_compact("buckets"))).drop("buckets")
+        summary = self._summaries.columns
+        items = join_groups(self.contents, self._summaries, ["shelf"])
+        signed = items.groupBy(*summary).agg(_minhash_pairs("address").alias("pairs"))
+        sampled = materialize(signed.select(*summary, F.inline("pairs")).where("a < b").distinct())
+        buckets = sampled.groupBy("a", "b").agg(F.count("*").alias("members")).where("members > 1")
+        meeting = join_groups(sampled, buckets, ["a", "b"])
+        is_crowded = F.col("members") > CROWDED_BUCKET
+        by_pair = meeting.where(~is_crowded).select(*summary, F.xxhash64("a", "b").alias("bucket"))
+        by_triple = (
+            meeting.where(is_crowded)
+            .join(self.contents, "shelf")
+            .where("address not in (a, b) and followers > 1")
+            .select(*summary, F.xxhash64(F.sort_array(F.array("a", "b", "address"))))
+            .distinct()
+        )
+        bucketed = materialize(by_pair.union(by_triple))
         return self._verified(blocked_self_join(bucketed, ["bucket"]), threshold)
 
     def user_pairs(self, pairs: DataFrame) -> DataFrame:
@@ -164,6 +175,17 @@ class Shelves:
         )
 
 
+def _minhash_pairs(member: str) -> Column:
+    """Aggregate: per band, the members with the lowest even and odd hash, as `a` <= `b`."""
+    pairs = []
+    for band in range(MINHASH_BANDS):
+        hashed = f"xxhash64({band}, {member})"
+        halves = (f"if({hashed} & 1 = {half}, {hashed}, null)" for half in (0, 1))
+        picks = ", ".join(f"min_by({member}, {within})" for within in halves)
+        pairs.append(f"struct(least({picks}) as a, greatest({picks}) as b)")
+    return F.expr(f"array({', '.join(pairs)})")
+
+
 def _both_sizes() -> Column:
     return F.col("size_a") + F.col("size_b")
 

@@ -15,6 +15,9 @@ OTHER_SIDE = {LEFT: RIGHT, RIGHT: LEFT}
 
 STEPS_PER_TABLE = 5
 
+# With fewer edges than this, starting a task costs more than its share of a step.
+MIN_EDGES_PER_TASK = 10_000
+
 
 class Bipartite:
     """A graph of distinct edges, given as two columns of numbers, laid out for repeated sums.
@@ -73,9 +76,12 @@ class Bipartite:
     def _partitioned(self, edges: DataFrame, side: str) -> DataFrame:
         directed = edges.withColumnsRenamed({side: "source", OTHER_SIDE[side]: "node"})
         salt = F.pmod(F.xxhash64("node"), self._salts())
+        slots = edges.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(slots, self.edge_count // MIN_EDGES_PER_TASK + 1)
+        tasks = max(ceil(self.edge_count / self._edges_per_task), worthwhile)
         return (
             directed.join(self.nodes(side).withColumnRenamed("node", "source"), "source")
             .select("source", salt.alias("salt"), "node")
             .join(self.nodes(OTHER_SIDE[side]), "node")
-            .repartition(max(ceil(self.edge_count / self._edges_per_task), 1), "source", "salt")
+            .repartition(tasks, "source", "salt")
         )

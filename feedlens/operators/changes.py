@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.operators.joins import matching
 from feedlens.sources.schemas import SCHEMAS
 from feedlens.storage.table_set import TableSet
 
@@ -32,38 +33,42 @@ class ChangeLog:
         return by_id.agg(winner.alias("winner")).select("id", "winner.*")
 
     def surviving(self, winners: DataFrame) -> DataFrame:
-        """The table rows that winning changes leave behind, with `last_change_id`."""
-        return winners.where(F.col("op") != "delete").select(
-            *SCHEMAS[self.table].names, F.col("change_id").alias("last_change_id")
-        )
-
-    def overlaid(self, base: DataFrame, winners: DataFrame) -> DataFrame:
-        """`base` after the winning changes; `last_change_id` is null for untouched rows."""
-        untouched = base.join(winners.select("id"), "id", "left_anti")
-        return untouched.unionByName(self.surviving(winners), allowMissingColumns=True)
+        """The table rows that winning changes leave behind."""
+        return winners.where(F.col("op") != "delete").select(*SCHEMAS[self.table].names)
 
     def applied(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         """`base` after a whole log of changes."""
-        return self.overlaid(base, self.winners(changes)).drop("last_change_id")
+        return ChangedTable(self, base, self.winners(changes)).rows()
 
-    def record(self, state: TableSet, changes: DataFrame) -> DataFrame:
-        """Store the changes that beat all earlier ones for their id, and return just those.
+    def record(self, state: TableSet, name: str, changes: DataFrame) -> DataFrame:
+        """Store the changes that beat what the table `name` has for their id, and return those.
 
         Deletes are kept like any other winner, so that an older change can't revive a row.
         """
         winners = self.winners(changes)
-        if self.name in state:
-            known = state.read(self.name).select("id", F.col("change_id").alias("_known"))
-            known = known.join(winners.select("id"), "id", "left_semi")
-            is_newer = F.col("_known").isNull() | (F.col("change_id") > F.col("_known"))
-            winners = winners.join(known, "id", "left").where(is_newer).drop("_known")
-        return state.upsert(self.name, winners, ["id"])
-
-    def current(self, state: TableSet, base: DataFrame) -> DataFrame:
-        """`base` after all changes recorded in `state`, with `last_change_id`."""
-        if self.name not in state:
-            return base.withColumn("last_change_id", F.lit(None).cast("long"))
-        return self.overlaid(base, state.read(self.name))
+        if name in state:
+            stored = state.read(name, changes.select(F.col(self.key).alias("id")))
+            known = stored.where(F.isnotnull("change_id")).selectExpr("id", "change_id as known")
+            is_newer = F.isnull("known") | (F.col("change_id") > F.col("known"))
+            winners = winners.join(known, "id", "left").where(is_newer).drop("known")
+        return state.upsert(name, winners, ["id"])
+
+
+@dataclass(frozen=True)
+class ChangedTable:
+    """A table seen through the winning changes of its log, if there are any yet."""
+
+    log: ChangeLog
+    base: DataFrame
+    winners: DataFrame | None
+
+    def rows(self, wanted: DataFrame | None = None) -> DataFrame:
+        """All current rows, or those that match a row of `wanted`; the rest is never shuffled."""
+        base = matching(self.base, wanted)
+        if self.winners is None:
+            return base
+        untouched = base.join(self.winners.select("id"), "id", "left_anti")
+        return untouched.unionByName(matching(self.log.surviving(self.winners), wanted))
 
 
 FEED_LOG = ChangeLog(name="feed_changes", table="feeds", key="feed_id")

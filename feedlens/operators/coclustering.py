@@ -34,9 +34,8 @@ def spectral_clusters(graph: Bipartite, clusters: int) -> DataFrame:
     if graph.node_counts[LEFT] < 2 or clusters < 2:
         return graph.nodes(LEFT).withColumn("cluster", F.lit(0))
     axes = [f"axis_{number}" for number in range(2 * clusters)]
-    padded = {
-        side: F.col("degree") + graph.edge_count / count for side, count in graph.node_counts.items()
-    }
+    mean_degrees = {side: graph.edge_count / count for side, count in graph.node_counts.items()}
+    padded = {side: F.col("degree") + mean for side, mean in mean_degrees.items()}
 
     def scaled(vectors: DataFrame, factor: Column) -> DataFrame:
         products = (f"{axis} * factor as {axis}" for axis in axes)
@@ -56,7 +55,8 @@ def spectral_clusters(graph: Bipartite, clusters: int) -> DataFrame:
         Normalizer(inputCol="whitened", outputCol="direction"),
         KMeans(k=clusters, seed=SEED, maxIter=15, featuresCol="direction", predictionCol="cluster"),
     ]
-    return Pipeline(stages=stages).fit(vectors).transform(vectors).select("node", "degree", "cluster")
+    clustered = Pipeline(stages=stages).fit(vectors).transform(vectors)
+    return clustered.select("node", "degree", "cluster")
 
 
 def best_clusters(graph: Bipartite, labels: DataFrame, side: str, clusters: int) -> DataFrame:

@@ -7,8 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.groups import max_group_rows
-from feedlens.operators.joins import join_groups
+from feedlens.operators.groups import Groups, max_group_rows
 from feedlens.storage.scratch import materialize, materialize_counted
 
 
@@ -16,29 +15,34 @@ def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """`node` and `distance` of everything that `edges` lead to from the nodes of `starts`.
 
     `edges` has source, target and region, where most paths stay within a region. The edges are
-    packed into blocks of bounded size that keep small regions whole and cut large ones. In each
-    pass, every block that has news searches as far as its own edges lead, and Spark merges the
-    findings. A long chain within a block thus takes one pass instead of one per link.
+    packed into blocks of bounded size, which keep small regions whole and cut large ones in the
+    order of their sources. In each pass, every block that has news from another one searches as
+    far as its own edges lead. A long chain within a block thus takes one pass, not one per link.
     """
     blocks = materialize(_in_blocks(edges))
-    known = materialize(starts.select("node", F.lit(0).cast("long").alias("distance")))
+    known = materialize(starts.selectExpr("node", "0L as distance", "-1L as just_found_in"))
     while True:
-        state = blocks.join(known.toDF("source", "source_distance"), "source", "left").join(
-            known.toDF("target", "target_distance"), "target", "left"
-        )
-        is_shortcut = F.col("source_distance").isNotNull() & (
-            F.isnull("target_distance") | (F.col("source_distance") + 1 < F.col("target_distance"))
-        )
-        busy, busy_count = materialize_counted(state.where(is_shortcut).select("block").distinct())
+        news = known.dropna(subset="just_found_in").withColumnRenamed("node", "source")
+        informed = blocks.join(news, "source").where("block != just_found_in")
+        busy, busy_count = materialize_counted(informed.select("block").distinct())
+        distances = known.select("node", "distance")
         if not busy_count:
-            return known
+            return distances
         found = (
-            state.join(busy, "block", "left_semi")
+            blocks.join(busy, "block", "left_semi")
+            .join(distances.toDF("source", "source_distance"), "source", "left")
+            .join(distances.toDF("target", "target_distance"), "target", "left")
             .groupBy("block")
-            .applyInPandas(_search_block, known.schema)
+            .applyInPandas(_search_block, known.schema.toNullable())
+        )
+        known = materialize(
+            found.unionByName(distances, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(
+                F.min("distance").alias("distance"),
+                F.min_by("just_found_in", "distance").alias("just_found_in"),
+            )
         )
-        nearest = known.unionByName(found).groupBy("node").agg(F.min("distance").alias("distance"))
-        known = materialize(nearest)
 
 
 def _in_blocks(edges: DataFrame) -> DataFrame:
@@ -46,10 +50,9 @@ def _in_blocks(edges: DataFrame) -> DataFrame:
     edges, count = materialize_counted(edges)
     limit = max_group_rows(spark)
     block_count = max(count // limit + 1, spark.sparkContext.defaultParallelism)
-    cuts = edges.groupBy("region").agg(F.ceil(F.count("*") / limit).alias("cuts"))
-    cut = F.pmod(F.xxhash64("source", "target"), "cuts")
-    block = F.pmod(F.xxhash64("region", cut), F.lit(block_count))
-    return join_groups(edges, cuts, ["region"]).select("source", "target", block.alias("block"))
+    placed = Groups.measured(edges, "region").numbered(edges, ["source", "target"], "place")
+    block = F.pmod(F.xxhash64("region", F.ceil(F.col("place") / limit)), F.lit(block_count))
+    return placed.select("source", "target", block.alias("block"))
 
 
 def _search_block(edges: pd.DataFrame) -> pd.DataFrame:
@@ -72,4 +75,5 @@ def _search_block(edges: pd.DataFrame) -> pd.DataFrame:
         frontier = np.unique(reached[offered < distance[reached]])
         np.minimum.at(distance, reached, offered)
     improved = distance < given
-    return pd.DataFrame({"node": nodes[improved], "distance": distance[improved].astype("int64")})
+    found = pd.DataFrame({"node": nodes[improved], "distance": distance[improved].astype("int64")})
+    return found.assign(just_found_in=edges["block"].iloc[0])

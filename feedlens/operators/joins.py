@@ -1,12 +1,20 @@
-"""Joins that stay spread over the cluster when one key is hot."""
+"""Joins that stay spread over the cluster when one key is hot, and lookups of a few rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_LISTED_ROWS = 200
+
+# Parquet checks a list of up to this many values one by one, and a longer one only by its range.
+VALUES_PER_FILTER = 10
+
 
 def join_groups(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -17,11 +25,38 @@ def join_groups(
     split a hot key. Null-safe equality gives both sides a shuffle of their own, so it can.
     """
     aliases = {key: f"_group_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = F.expr(" and ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(per_group.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def matching(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """The rows that equal a row of `wanted` in its columns, nulls included; without it, all."""
+    if wanted is None:
+        return rows
+    return join_groups(rows, wanted.distinct(), wanted.columns, "left_semi")
+
+
 def restricted(rows: DataFrame, column: str, others: DataFrame, other_column: str) -> DataFrame:
     """The rows whose `column` occurs as `other_column` in `others`. Nulls match nothing."""
-    wanted = others.select(F.col(other_column).alias(column)).distinct()
-    return join_groups(rows.where(F.isnotnull(column)), wanted, [column], "left_semi")
+    wanted = others.select(F.col(other_column).alias(column))
+    return matching(rows.where(F.isnotnull(column)), wanted)
+
+
+class Lookup:
+    """Finds what the id `columns` of some rows point to in other tables.
+
+    If the rows turn out to be few, their ids become filters that reach the file scan, so most
+    of the other table isn't even read. Otherwise the lookup is a join.
+    """
+
+    def __init__(self, rows: DataFrame, *columns: str) -> None:
+        self._rows = rows
+        self._listed = rows.select(*columns).orderBy(*columns).take(MAX_LISTED_ROWS + 1)
+
+    def follow(self, column: str, table: DataFrame, key: str = "id") -> DataFrame:
+        """The rows of `table` whose `key` occurs in `column`."""
+        if len(self._listed) > MAX_LISTED_ROWS:
+            return restricted(table, key, self._rows, column)
+        ids = sorted({row[column] for row in self._listed} - {None})
+        filters = (F.col(key).isin(*some) for some in batched(ids, VALUES_PER_FILTER))
+        return table.where(reduce(or_, filters, F.lit(False)))

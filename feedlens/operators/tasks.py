@@ -17,6 +17,7 @@ from feedlens.storage.scratch import materialize_measured
 Rows = Iterator[dict]
 
 ITEMS_PER_TASK = 10_000
+ITEMS_BEFORE_SPREADING = 1000
 BYTES_PER_TASK = 256 * 1024 * 1024
 BATCH_ROWS = 4096
 BATCH_BYTES = 32 * 1024 * 1024
@@ -68,17 +69,15 @@ def for_each_partition(rows: DataFrame, action: Callable[[Rows], None]) -> None:
 
 
 def crawl(
-    spark: SparkSession,
-    visit: Callable[[str], Iterable[dict | str]],
-    schema: str,
-    items_per_task: int = ITEMS_PER_TASK,
+    spark: SparkSession, visit: Callable[[str], Iterable[dict | str]], schema: str
 ) -> DataFrame:
     """List a tree from its root ''. `visit(branch)` yields leaves as dicts and branches as text.
 
-    A task goes on into the branches it finds until it has seen `items_per_task` things, and
-    hands the rest back to be dealt out again. So one huge subtree is shared by many tasks,
-    while a small tree takes a single pass.
+    A task goes on into the branches it finds until it has seen its share of things, and hands
+    the rest back to be dealt out again. So one huge subtree is shared by many tasks, while a
+    small tree takes a single pass.
     """
+    share = ITEMS_BEFORE_SPREADING
 
     def work(assigned: Rows) -> Rows:
         found: deque[str] = deque()
@@ -86,7 +85,7 @@ def crawl(
 
         def branches() -> Iterator[str]:
             yield from (row["_branch"] for row in assigned)
-            while found and seen < items_per_task:
+            while found and seen < share:
                 yield found.popleft()
 
         for branch in branches():
@@ -104,7 +103,7 @@ def crawl(
         listed, measured = materialize_measured(
             map_rows(unvisited, work, f"{schema}, _branch string"), branches=F.count("_branch")
         )
-        remaining = measured["branches"]
+        remaining, share = measured["branches"], ITEMS_PER_TASK
         unvisited = spread(listed.select("_branch").dropna(), remaining)
         new_leaves = listed.where(F.col("_branch").isNull()).drop("_branch")
         leaves = new_leaves if leaves is None else leaves.unionByName(new_leaves)

@@ -54,7 +54,8 @@ def missed_stars(entries: DataFrame, feeds: DataFrame, limit: int = 10) -> DataF
     Titles are fetched for the listed entries only, so they stay out of the earlier shuffles.
     """
     held = held_articles(entries, feeds)
-    starred = held.where("starred").groupBy("url").agg(F.count_distinct("user_id").alias("starrers"))
+    starrers = F.count_distinct("user_id").alias("starrers")
+    starred = held.where("starred").groupBy("url").agg(starrers)
     missed = (
         join_groups(held, starred, ["url"])
         .groupBy("user_id", "url", "starrers")
@@ -73,7 +74,8 @@ def early_starrers(entries: DataFrame, feeds: DataFrame) -> DataFrame:
     running count over each article's distinct times, not from pairs of people.
     """
     stars = dated_stars(entries)
-    times = held_articles(stars, feeds).groupBy("url", "user_id").agg(F.min("changed_at").alias("at"))
+    first_time = F.min("changed_at").alias("at")
+    times = held_articles(stars, feeds).groupBy("url", "user_id").agg(first_time)
     moments = times.groupBy("url", "at").agg(F.count("*").alias("tied"))
     articles = moments.groupBy("url").agg(F.sum("tied").alias("starrers"))
     by_article = Groups.measured(stars.where(has_text("url")), "url")

@@ -88,7 +88,7 @@ def star_delay(entries: DataFrame, feeds: DataFrame, categories: DataFrame) -> D
 
 
 def busiest_feeds(entries: DataFrame, feeds: DataFrame, one_in: int = 500) -> DataFrame:
-    """Every address that has at least one in `one_in` of all entries, and none with under 3/4 of that.
+    """Every address with at least one in `one_in` of all entries, and none with under 3/4 of that.
 
     `entry_count` is too low by at most a quarter of that share; `total_entries` is exact.
     """
@@ -117,7 +117,8 @@ def run_approx_active_starrers(
 ) -> DataFrame:
     """Store a sketch per day, and estimate daily, weekly and monthly starrers from those alone."""
     stored = TableSet(spark, output_folder(spark, "starrers", output_dir))
-    stored.replace(DAILY_STARRERS, daily_starrers(*read_tables(spark, data_dir, "entries", "feeds")))
+    entries, feeds = read_tables(spark, data_dir, "entries", "feeds")
+    stored.replace(DAILY_STARRERS, daily_starrers(entries, feeds))
     stored.commit()
     return active_starrers(stored.read(DAILY_STARRERS))
 

@@ -3,45 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens import defaults
+from feedlens.functions.text import has_text
+from feedlens.functions.times import instant, utc_day
 from feedlens.operators.changes import ENTRY_LOG
 from feedlens.operators.groups import Groups, highest, lowest
+from feedlens.operators.joins import restricted
 from feedlens.sources.tables import read_tables
 from feedlens.storage.scratch import output_folder
 from feedlens.storage.table_set import TableSet
 
 HISTORY = "subscription_history"
+CHURN_EVENTS = ("added", "dropped", "moved_in", "moved_out")
 FEED_VALUES = ("user_id", "category_id", "title", "feed_url", "site_url")
 
 
 class StoredEntries:
     """A stored copy of the entries table that takes batches of changes, in any order.
 
-    A merge writes only the winning changes; the base table is never rewritten. Until a merge
-    commits, readers see the state before it, and running it again is harmless.
+    A merge writes only its winning changes, which are folded into the base once they have grown
+    as large as it. Deleted ids stay as markers. Until a merge commits, readers see the state
+    before it, and running it again is harmless.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.state = TableSet(spark, folder)
 
     def create(self, entries: DataFrame) -> None:
-        """Store the rows that changes apply to."""
-        self.state.replace(ENTRY_LOG.table, entries)
+        """Store the rows that changes apply to, in place of anything stored before."""
+        unchanged = {"change_id": F.lit(None).cast("long"), "op": F.lit("insert")}
+        self.state.replace(ENTRY_LOG.table, entries.withColumns(unchanged))
         self.state.commit()
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of inserts, updates and deletes."""
         self.state.reload()
-        ENTRY_LOG.record(self.state, changes)
+        ENTRY_LOG.record(self.state, ENTRY_LOG.table, changes)
         self.state.commit()
 
     def read(self) -> DataFrame:
         """The committed entries, each with the `last_change_id` that set it, if any."""
         self.state.reload()
-        return ENTRY_LOG.current(self.state, self.state.read(ENTRY_LOG.table))
+        present = self.state.read(ENTRY_LOG.table).where(F.col("op") != "delete").drop("op")
+        return present.withColumnRenamed("change_id", "last_change_id")
 
 
 def feed_transitions(
@@ -88,13 +97,51 @@ def subscription_history(feeds: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def subscriptions_as_of(history: DataFrame, as_of: datetime) -> DataFrame:
+    """The version of each subscription that held at `as_of`, from `subscription_history`.
+
+    Clocks can disagree with the order of changes. If versions overlap, the highest one counts.
+    """
+    moment = instant(as_of)
+    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= moment)
+    goes_on = F.isnull("valid_to") | (F.col("valid_to") > moment)
+    newest = F.max_by(F.struct(*history.drop("feed_id").columns), "version").alias("held")
+    by_feed = history.where(has_begun & goes_on).groupBy("feed_id")
+    return by_feed.agg(newest).select("feed_id", "held.*")
+
+
+def subscription_churn(feeds: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per address and UTC day: the subscriptions added, dropped, moved in and moved out.
+
+    Only changes that take effect count, so `net` sums to the change in the address's feeds.
+    """
+    changed = restricted(feeds, "id", changes, "feed_id")
+    steps = feed_transitions(changed, changes, ["feed_url"], Groups.measured(changes, "feed_id"))
+
+    def end(side: str, other: str, alone: str, moved: str) -> Column:
+        event = F.when(F.isnull(other), alone).otherwise(moved).alias("event")
+        return F.struct(f"{side}.feed_url", event)
+
+    both_ends = F.array(
+        end("after", "before", "added", "moved_in"), end("before", "after", "dropped", "moved_out")
+    )
+    return (
+        steps.select(utc_day("step.changed_at").alias("day"), F.inline(both_ends))
+        .where(has_text("feed_url") & F.isnotnull("day"))
+        .groupBy("feed_url", "day")
+        .agg(*(F.count_if(F.col("event") == event).alias(event) for event in CHURN_EVENTS))
+        .withColumn("net", F.expr("added - dropped + moved_in - moved_out"))
+    )
+
+
 def run_entries_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the entries, merge their change log into them, and return the stored table."""
+    """Merge the change log into the stored entries, storing them first if need be."""
     entries, changes = read_tables(spark, data_dir, "entries", "entry_changes")
     stored = StoredEntries(spark, output_folder(spark, "entries", output_dir))
-    stored.create(entries)
+    if stored.state.is_empty:
+        stored.create(entries)
     stored.merge(changes)
     return stored.read()
 
@@ -108,3 +155,16 @@ def run_subscription_history(
     stored.replace(HISTORY, history)
     stored.commit()
     return stored.read(HISTORY)
+
+
+def run_subscriptions_as_of(
+    spark: SparkSession, data_dir: str, as_of: datetime = defaults.HISTORY_AS_OF
+) -> DataFrame:
+    """Show all subscriptions as they were at a past time."""
+    history = subscription_history(*read_tables(spark, data_dir, "feeds", "feed_changes"))
+    return subscriptions_as_of(history, as_of)
+
+
+def run_subscription_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the subscriptions that each address gained and lost per day."""
+    return subscription_churn(*read_tables(spark, data_dir, "feeds", "feed_changes"))

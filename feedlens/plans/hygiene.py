@@ -1,4 +1,4 @@
-"""Things worth tidying in the reader: broken icons and doubled subscriptions."""
+"""Things worth tidying in the reader: broken icons, and doubled subscriptions and articles."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.icons import detected_image_type
-from feedlens.functions.text import normalized_address
+from feedlens.functions.text import has_text, normalized_address
 from feedlens.operators.joins import join_groups, restricted
 from feedlens.sources.tables import read_table, read_tables
 
@@ -70,6 +70,24 @@ def duplicate_subscriptions(feeds: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_entries(entries: DataFrame) -> DataFrame:
+    """Articles that one feed stores several times, each of which can be starred and listed.
+
+    `keep_entry_id` is the first starred copy, or else the first, so a clean-up loses no star.
+    """
+    first_starred = F.min(F.when(F.col("starred"), F.col("id")))
+    return (
+        entries.where(F.isnotnull("feed_id") & has_text("url"))
+        .groupBy("feed_id", "url")
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_if("starred").alias("starred_copies"),
+            F.coalesce(first_starred, F.min("id")).alias("keep_entry_id"),
+        )
+        .where("copies > 1")
+    )
+
+
 def run_icon_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find icons that won't display, have the wrong type or are stored twice."""
     return icon_audit(*read_tables(spark, data_dir, "icons", "feed_icons", "feeds"))
@@ -78,3 +96,8 @@ def run_icon_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_duplicate_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find people who subscribe to one feed several times."""
     return duplicate_subscriptions(read_table(spark, data_dir, "feeds"))
+
+
+def run_duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find articles that one feed has stored more than once."""
+    return duplicate_entries(read_table(spark, data_dir, "entries"))

@@ -8,10 +8,13 @@ and the publish time for a person's own stars.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.icons import data_uri
+from feedlens.operators.joins import Lookup
 from feedlens.operators.ranking import top, top_per_group
 from feedlens.settings import BLANK_ICON, Limits, require_count
 from feedlens.sources.tables import ReaderTables, read_table, read_tables
@@ -99,15 +102,29 @@ def icon_data_uris(icons: DataFrame, default_icon: str = BLANK_ICON) -> DataFram
     )
 
 
+def with_icons(rows: DataFrame, icons: DataFrame, default_icon: str = BLANK_ICON) -> DataFrame:
+    """Add the feed_icon and feed_icon_mime of each row's icon_id.
+
+    Icons are the widest values, so each is encoded once and joined after everything else.
+    """
+    encoded = icons.select(
+        F.col("id").alias("icon_id"),
+        data_uri("content", "mime_type").alias("feed_icon"),
+        F.col("mime_type").alias("feed_icon_mime"),
+    )
+    return rows.join(encoded, "icon_id", "left").fillna({"feed_icon": default_icon})
+
+
 def filed_feeds(tables: ReaderTables) -> DataFrame:
-    """The rows of `feed_catalog`, in no order and without the icons' bytes and types."""
+    """The rows of `feed_catalog`, in no order and not yet `with_icons`."""
     filed = _with_owner_and_category(_linked_feeds(tables), tables)
     return filed.withColumn("user_id", F.col("account_id"))
 
 
 def catalog_rows(tables: ReaderTables, default_icon: str = BLANK_ICON) -> DataFrame:
     """The rows of `feed_catalog`, in no order."""
-    return _with_icon(filed_feeds(tables), tables, default_icon).select(*FEED_FIELDS, "icon_id")
+    described = with_icons(filed_feeds(tables), tables.icons, default_icon)
+    return described.select(*FEED_FIELDS, "icon_id")
 
 
 def feed_catalog(
@@ -134,17 +151,18 @@ def newest_star_first(time: str) -> list[Column]:
 def recent_feeds(
     tables: ReaderTables, limit: int = Limits.new_feeds, default_icon: str = BLANK_ICON
 ) -> DataFrame:
-    """The catalog rows of the subscriptions added last. Only those feeds are looked up."""
+    """The catalog rows of the subscriptions added last. Only their ids need a full scan."""
     require_count("limit", limit)
-    newest = tables.feeds.orderBy(F.desc("id")).limit(limit)
-    rows = catalog_rows(tables.around_feeds(newest), default_icon)
+    newest = Lookup(tables.feeds.orderBy(F.desc("id")).limit(limit), "id")
+    rows = catalog_rows(tables.around_feeds(newest.follow("id", tables.feeds)), default_icon)
     return top(rows, newest_feed_first(), limit).select("position", *rows.columns)
 
 
 def star_rows(tables: ReaderTables, default_icon: str = BLANK_ICON) -> DataFrame:
     """The rows of `starred_entries`, in no order. The stars are shuffled once, by feed."""
     filed = _with_owner_and_category(_linked_feeds(tables), tables)
-    stars = _stars(tables.entries).join(_with_icon(filed, tables, default_icon), "feed_id", "left")
+    described = with_icons(filed, tables.icons, default_icon)
+    stars = _stars(tables.entries).join(described, "feed_id", "left")
     return stars.fillna({"feed_icon": default_icon}).select(*STAR_FIELDS, "entry_id", "icon_id")
 
 
@@ -159,27 +177,36 @@ def starred_entries(tables: ReaderTables, default_icon: str = BLANK_ICON) -> Dat
 def recent_stars(
     tables: ReaderTables, limit: int = Limits.new_stars, default_icon: str = BLANK_ICON
 ) -> DataFrame:
-    """The stars that changed last, across all users. Only those entries are looked up."""
+    """The stars that changed last, across all users.
+
+    They are chosen by id and time alone; text, feeds and icons are read just for the chosen ones.
+    """
     require_count("limit", limit)
-    stars = tables.entries.where("starred")
-    newest = stars.orderBy(F.desc_nulls_first("changed_at"), F.desc("id")).limit(limit)
-    rows = star_rows(tables.around_entries(newest), default_icon)
+    stars = tables.entries.where("starred").orderBy(F.desc_nulls_first("changed_at"), F.desc("id"))
+    newest = Lookup(stars.limit(limit), "id", "feed_id")
+    nearby = tables.around_feeds(newest.follow("feed_id", tables.feeds))
+    rows = star_rows(replace(nearby, entries=newest.follow("id", tables.entries)), default_icon)
     return top(rows, newest_star_first("entry_changed_at"), limit).select("position", *rows.columns)
 
 
-def user_top_stars(
-    tables: ReaderTables, limit: int = Limits.user_stars, default_icon: str = BLANK_ICON
-) -> DataFrame:
-    """Each user's last published stars. Stars without an owner form one group.
+def ranked_stars(tables: ReaderTables, limit: int = Limits.user_stars) -> DataFrame:
+    """The rows of `user_top_stars`, not yet `with_icons`.
 
     A user's newest stars are among the newest of each of their feeds, so the feeds are trimmed
     first and the busiest of them sends only `limit` rows per task into the joins.
     """
     *by_entry, by_icon = newest_star_first("entry_published_at")
-    shortlist = top_per_group(_stars(tables.entries), ["feed_id"], by_entry, limit, "feed_order")
+    shortlist = top_per_group(_stars(tables.entries), ["feed_id"], by_entry, limit).drop("position")
     owned = shortlist.join(_linked_feeds(tables), "feed_id", "left")
     ranked = top_per_group(owned, ["user_id"], [*by_entry, by_icon], limit, "starred_order")
-    described = _with_icon(_with_owner_and_category(ranked, tables), tables, default_icon)
+    return _with_owner_and_category(ranked, tables)
+
+
+def user_top_stars(
+    tables: ReaderTables, limit: int = Limits.user_stars, default_icon: str = BLANK_ICON
+) -> DataFrame:
+    """Each user's last published stars. Stars without an owner form one group."""
+    described = with_icons(ranked_stars(tables, limit), tables.icons, default_icon)
     return described.select(*RANKED_STAR_FIELDS, "entry_id", "icon_id")
 
 
@@ -210,16 +237,6 @@ def _with_owner_and_category(feeds: DataFrame, tables: ReaderTables) -> DataFram
     return owned.join(categories, F.col("category_id") == F.col("feed_category_id"), "left")
 
 
-def _with_icon(links: DataFrame, tables: ReaderTables, default_icon: str) -> DataFrame:
-    """Icons are the widest values, so each is encoded once and joined after everything else."""
-    icons = tables.icons.select(
-        F.col("id").alias("icon_id"),
-        data_uri("content", "mime_type").alias("feed_icon"),
-        F.col("mime_type").alias("feed_icon_mime"),
-    )
-    return links.join(icons, "icon_id", "left").fillna({"feed_icon": default_icon})
-
-
 def run_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the feeds, stars and categories of everyone who subscribes to anything."""
     return user_summary(*read_tables(spark, data_dir, "users", "categories", "feeds", "entries"))

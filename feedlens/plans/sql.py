@@ -120,6 +120,35 @@ SELECT feed_id, row_number() OVER (PARTITION BY feed_id ORDER BY change_id NULLS
        user_id, category_id, title, feed_url, site_url, changed_at AS valid_from, ended AS valid_to
 FROM closed WHERE op <> 'delete'"""
 
+SUBSCRIPTIONS_AS_OF = f"""
+SELECT * FROM ({SUBSCRIPTION_HISTORY})
+WHERE coalesce(valid_from <= TIMESTAMPTZ '2025-01-04 00:00:00+00', true)
+  AND coalesce(valid_to > TIMESTAMPTZ '2025-01-04 00:00:00+00', true)
+QUALIFY version = max(version) OVER (PARTITION BY feed_id)"""
+
+SUBSCRIPTION_CHURN = f"""
+WITH steps AS (
+    SELECT timezone('UTC', changed_at)::DATE AS day, feed_url, op <> 'delete' AS is_there,
+           lag(feed_url) OVER w AS old_url, lag(is_there, 1, false) OVER w AS was_there
+    FROM ({FEED_STEPS}) WINDOW w AS (PARTITION BY feed_id ORDER BY change_id NULLS FIRST)
+), ends AS (
+    SELECT day, feed_url, 1 AS gain, was_there AS moved FROM steps
+    WHERE is_there AND NOT (was_there AND old_url IS NOT DISTINCT FROM feed_url)
+    UNION ALL
+    SELECT day, old_url, -1, is_there FROM steps
+    WHERE was_there AND NOT (is_there AND old_url IS NOT DISTINCT FROM feed_url)
+)
+SELECT feed_url, day, count(*) FILTER (gain > 0 AND NOT moved) AS added,
+       count(*) FILTER (gain < 0 AND NOT moved) AS dropped,
+       count(*) FILTER (gain > 0 AND moved) AS moved_in,
+       count(*) FILTER (gain < 0 AND moved) AS moved_out, sum(gain)::BIGINT AS net
+FROM ends WHERE feed_url <> '' AND day IS NOT NULL GROUP BY feed_url, day"""
+
+DUPLICATE_ENTRIES = """
+SELECT feed_id, url, count(*) AS copies, count(*) FILTER (starred) AS starred_copies,
+       first(id ORDER BY starred IS NOT TRUE, id) AS keep_entry_id
+FROM entries WHERE feed_id IS NOT NULL AND url <> '' GROUP BY feed_id, url HAVING copies > 1"""
+
 ICON_AUDIT = """
 WITH examined AS (
     SELECT *, coalesce(octet_length(content), 0) AS size_bytes,

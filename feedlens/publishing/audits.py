@@ -108,7 +108,7 @@ def site_status(
             F.sum(F.when(is_action(UPLOAD), F.col("size_bytes"))).alias("upload_bytes"),
         )
     )
-    health = refresh_health(runs, as_of).select(F.col("job").alias("site"), "last_success", "healthy")
+    health = refresh_health(runs, as_of).selectExpr("job as site", "last_success", "healthy")
     return pending.join(health, "site", "full").fillna(0).fillna(False)
 
 

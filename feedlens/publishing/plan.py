@@ -55,8 +55,8 @@ def sync_plan(files: DataFrame, objects: DataFrame, settings: SyncSettings) -> D
     Only content decides: a file is skipped if its checksum equals the ETag exactly, whatever
     the headers. Keys without a file are deleted, or left out if `delete_orphans` is off.
     """
-    sides = "full" if settings.delete_orphans else "left"
-    both = file_manifest(files, settings).join(remote_listing(objects, settings), "object_key", sides)
+    manifest, listing = file_manifest(files, settings), remote_listing(objects, settings)
+    both = manifest.join(listing, "object_key", "full" if settings.delete_orphans else "left")
     action = F.when(F.isnull("md5"), DELETE).when(F.col("md5") == F.col("etag"), SKIP)
     return both.withColumn("action", action.otherwise(UPLOAD))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedlens import defaults
 from feedlens.operators.changes import ENTRY_LOG, FEED_LOG
 from feedlens.operators.tasks import spread
+from feedlens.plans.reader import with_icons
 from feedlens.publishing.stores import FolderStore, ObjectStore, list_objects
 from feedlens.publishing.sync import SyncResult, sync_files
 from feedlens.settings import SiteSettings, SyncSettings
@@ -17,7 +18,7 @@ from feedlens.sources.tables import ReaderTables, read_table
 from feedlens.storage.documents import assemble_files, read_pieces
 from feedlens.storage.scratch import materialize, output_folder, scratch_folder
 from feedlens.website.json_text import shelf_fragment
-from feedlens.website.records import outline, shelf_path, shelf_records
+from feedlens.website.records import outline, shelf_owner, shelf_path, shelf_records
 
 SHELF_SYNC = SyncSettings(prefix="shelves")
 
@@ -29,7 +30,8 @@ def publish_shelves(
 
     Equal shelves give equal bytes, so the checksum sync leaves unchanged ones alone.
     """
-    lines = outline(materialize(shelf_records(tables, site))).select(
+    outlined = outline(materialize(shelf_records(tables, site)))
+    lines = with_icons(outlined, tables.icons, site.default_icon).select(
         shelf_path(".json").alias("rel_path"), "place", shelf_fragment("\t").alias("line")
     )
     files = materialize(assemble_files(lines, scratch_folder(lines.sparkSession, "shelves")))
@@ -73,7 +75,6 @@ def run_shelf_republish(
     plan = publish_shelves(replace(tables, **changed), site, store).plan
     after = stored_shelf_sizes(spark, store).toDF("object_key", "feeds_after", "stars_after")
 
-    user_id = F.regexp_extract("object_key", r"([^/]+)\.json\z", 1).try_cast("long")
     counts = ("feeds_before", "feeds_after", "stars_before", "stars_after")
     compared = plan.join(before, "object_key", "left").join(after, "object_key", "left")
-    return compared.select(user_id.alias("user_id"), "action", *counts)
+    return compared.select(shelf_owner("object_key").alias("user_id"), "action", *counts)

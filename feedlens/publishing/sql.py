@@ -98,7 +98,8 @@ QUALIFY row_number() OVER (
     PARTITION BY o.object_key ORDER BY r.started_at DESC, r.finished_at DESC) = 1"""
 
 _SHELF_CONTENTS = f"""
-SELECT user_id, count(*) FILTER (NOT is_star) AS feed_count, count(*) FILTER (is_star) AS star_count,
+SELECT user_id, count(*) FILTER (NOT is_star) AS feed_count,
+       count(*) FILTER (is_star) AS star_count,
        list(record ORDER BY is_star, feed_category, feed_title, place, icon_id) AS records
 FROM (
     SELECT user_id, false AS is_star, feed_category, feed_title, feed_id AS place, icon_id,

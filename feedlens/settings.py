@@ -50,6 +50,7 @@ class SiteSettings:
     app_url: str
     chat_url: str | None = None
     title: str = "feedlens"
+    stylesheet_url: str | None = None
     limits: Limits = Limits()
     default_icon: str = BLANK_ICON
     encode_subscribe_links: bool = False

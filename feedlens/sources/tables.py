@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators.joins import restricted
+from feedlens.operators.joins import Lookup
 from feedlens.settings import require_present
 from feedlens.sources.schemas import READER_KEYS, SCHEMAS
 from feedlens.storage.files import below, is_file, is_folder
@@ -86,21 +86,14 @@ class ReaderTables:
         return cls.by_name(lambda name: read_table(spark, data_dir, name))
 
     def around_feeds(self, feeds: DataFrame) -> ReaderTables:
-        """These feeds, with only the users, categories and icons that they point to.
-
-        When the feeds are few, the other tables are then scanned but never shuffled.
-        """
-        links = restricted(self.feed_icons, "feed_id", feeds, "id")
+        """These feeds, with only the users, categories and icons that they point to."""
+        from_feeds = Lookup(feeds, "id", "user_id", "category_id")
+        links = from_feeds.follow("id", self.feed_icons, "feed_id")
         return replace(
             self,
             feeds=feeds,
-            users=restricted(self.users, "id", feeds, "user_id"),
-            categories=restricted(self.categories, "id", feeds, "category_id"),
+            users=from_feeds.follow("user_id", self.users),
+            categories=from_feeds.follow("category_id", self.categories),
             feed_icons=links,
-            icons=restricted(self.icons, "id", links, "icon_id"),
+            icons=Lookup(links, "icon_id").follow("icon_id", self.icons),
         )
-
-    def around_entries(self, entries: DataFrame) -> ReaderTables:
-        """These entries, with only the rows of the other tables that they lead to."""
-        feeds = restricted(self.feeds, "id", entries, "feed_id")
-        return replace(self, entries=entries).around_feeds(feeds)

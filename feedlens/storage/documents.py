@@ -117,13 +117,22 @@ def read_pieces(files: DataFrame, key: str) -> DataFrame:
     return contents.withColumn("text", F.col("text").cast("string"))
 
 
-def write_documents(lines: DataFrame, folder: str) -> DataFrame:
+def read_texts(files: DataFrame) -> DataFrame:
+    """rel_path and the whole `text` of each file, which must therefore fit in a row."""
+    whole = F.array_join(in_order("piece", "text"), "").alias("text")
+    return read_pieces(files, "rel_path").groupBy("rel_path").agg(whole)
+
+
+def write_documents(lines: DataFrame, folder: str, line: Column | str = "line") -> DataFrame:
     """Write a few files of any size into `folder`, and return them as a table of files.
 
     Spark sorts and writes the lines. Tasks then copy that text into pieces that are cut by byte
     count, so equal lines give equal pieces and checksums wherever the sort was partitioned.
     A file of one piece is stored under its name. For a larger one the name holds a JSON list
     of its pieces, which lie beside it in `<name>.pieces/` and concatenate to the document.
+
+    A sort samples its input first. Text that is costly to make is best given as the expression
+    `line`, which is evaluated only once, on the sorted rows.
     """
     spark = lines.sparkSession
     with scratch_scope():
@@ -131,7 +140,7 @@ def write_documents(lines: DataFrame, folder: str) -> DataFrame:
         (
             lines.withColumn("document", F.hex("rel_path"))
             .orderBy("document", "place")
-            .select("document", "line")
+            .select("document", line)
             .write.partitionBy("document")
             .text(sorted_text, compression="none")
         )

@@ -19,6 +19,7 @@ from pyarrow import fs
 CHUNK_BYTES = 1024 * 1024
 
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*|)", re.DOTALL)
+_DRAFT_NAME = re.compile(r"\.feedlens-[0-9a-f]{32}\.draft")
 _ARROW_SCHEMES = {"s3a": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -64,7 +65,14 @@ def is_folder(location: str) -> bool:
 
 
 def children(folder: str) -> Iterator[Child]:
-    """What lies directly in `folder`, hidden names included. Links to folders aren't followed."""
+    """What lies directly in `folder`, hidden names included. Links to folders aren't followed.
+
+    The draft that `write_file` leaves behind when its executor is lost is not listed.
+    """
+    return (child for child in _listed(folder) if not _DRAFT_NAME.fullmatch(child.name))
+
+
+def _listed(folder: str) -> Iterator[Child]:
     system, path = resolve(folder)
     if not isinstance(system, fs.LocalFileSystem):
         for info in system.get_file_info(fs.FileSelector(path)):
@@ -112,7 +120,7 @@ def write_file(location: str, chunks: Iterable[bytes]) -> None:
     """Create or replace a file so that readers, and retried tasks, see all of it or none."""
     system, path = resolve(location)
     folder = posixpath.dirname(path)
-    draft = posixpath.join(folder, f".{uuid4().hex}.draft")
+    draft = posixpath.join(folder, f".feedlens-{uuid4().hex}.draft")
     system.create_dir(folder)
     writer = system.open_output_stream(draft, compression=None)
     try:

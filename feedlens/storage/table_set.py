@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlens.operators.joins import join_groups
+from feedlens.operators.joins import join_groups, matching
+from feedlens.session import concurrently
 from feedlens.storage.files import below, children, is_file, read_bytes, write_file
 from feedlens.storage.scratch import OwnFolder, qualified
 
@@ -48,17 +49,21 @@ class TableSet:
         """Whether there is no table yet."""
         return not self._tables
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now, this handle's uncommitted writes included."""
+    def read(self, name: str, wanted: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, this handle's uncommitted writes included.
+
+        With `wanted`, just the rows that match one of its rows. They are picked before the base
+        meets its updates, so a few of them don't cost a shuffle of the whole table.
+        """
         if name not in self:
             raise FileNotFoundError(f"{self.folder} holds no complete table {name!r}")
         table = self._tables[name]
-        base = self._scan(table["base"], StructType.fromJson(table["schema"]))
+        base = matching(self._scan(table["base"], StructType.fromJson(table["schema"])), wanted)
         if not table["updates"]:
             return base
         updates = self._newest_updates(table)
         kept = join_groups(base, updates.select(*table["keys"]), table["keys"], "left_anti")
-        return kept.unionByName(updates.where("_present").drop("_present"))
+        return kept.unionByName(matching(updates.where("_present").drop("_present"), wanted))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Set all rows of a table, and return them as stored."""
@@ -66,6 +71,10 @@ class TableSet:
         self._tables[name] = {"schema": rows.schema.jsonValue(), "base": base, "updates": []}
         return self.read(name)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """`replace` several tables side by side."""
+        concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
+
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], cleared: DataFrame | None = None
     ) -> DataFrame:

@@ -48,9 +48,8 @@ class HourlyActivity(StreamJob):
         feeds = restricted(self.feeds, "id", batch, "feed_id")
         hours = with_owner(per_feed, feeds, "left").select(*key, *counted)
         if self.result_table in self.state:
-            earlier = self.state.read(self.result_table)
-            touched = hours.select(*key).distinct()
-            hours = hours.unionByName(join_groups(earlier, touched, key, "left_semi"))
+            hours = materialize(hours)
+            hours = hours.unionByName(self.state.read(self.result_table, hours.select(*key)))
         totals = hours.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counted))
         self.state.upsert(self.result_table, totals, key)
 
@@ -80,14 +79,15 @@ class ReadingSessions(StreamJob):
         if self.result_table not in self.state:
             self.state.replace(self.result_table, self._sessions(arrived))
             return
+        users = arrived.select("user_id")
         earliest = arrived.groupBy("user_id").agg(F.min("changed_at").alias("since"))
         reopened = materialize(
-            join_groups(self.state.read(self.result_table), earliest, ["user_id"])
+            join_groups(self.state.read(self.result_table, users), earliest, ["user_id"])
             .where(shifted("session_end", self.gap) >= F.col("since"))
             .select("user_id", "session_start")
         )
         redone = earliest.union(reopened).groupBy("user_id").agg(F.min("since").alias("since"))
-        reads = join_groups(self.state.read(self.reads_table), redone, ["user_id"])
+        reads = join_groups(self.state.read(self.reads_table, users), redone, ["user_id"])
         sessions = self._sessions(materialize(reads.where("changed_at >= since")))
         self.state.upsert(self.result_table, sessions, reopened.columns, cleared=reopened)
 
@@ -136,7 +136,7 @@ class StarEvents(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         arrived = self.state.upsert(self.steps_table, batch.distinct(), ["change_id"])
         touched = arrived.select("entry_id").distinct()
-        steps = join_groups(self.state.read(self.steps_table), touched, ["entry_id"], "left_semi")
+        steps = self.state.read(self.steps_table, touched)
         starred_at_first = restricted(self.entries.where("starred"), "id", touched, "entry_id")
         history = steps.unionByName(
             starred_at_first.select(F.col("id").alias("entry_id"), F.lit("star").alias("event")),

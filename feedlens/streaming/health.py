@@ -41,7 +41,8 @@ class LiveRefreshHealth(StreamJob):
         jobs = self.state.replace(self.jobs_table, jobs)
 
         time = F.coalesce("finished_at", "started_at")
-        failed = self._with_stored(self.failures_table, batch.where(is_failure() & time.isNotNull()))
+        new_failures = batch.where(is_failure() & time.isNotNull())
+        failed = self._with_stored(self.failures_table, new_failures)
         unanswered = (
             join_groups(failed.distinct(), jobs, ["job"])
             .where(F.isnull("last_success") | (time > F.col("last_success")))
@@ -50,10 +51,11 @@ class LiveRefreshHealth(StreamJob):
         streaks = self.state.replace(self.failures_table, unanswered).groupBy("job").count()
 
         clock = jobs.agg(F.max(F.unix_micros("last_finish"))).scalar()
+        age = clock - F.unix_micros("last_success")
         health = jobs.join(streaks, "job", "left").select(
             "job",
             "last_success",
-            is_healthy(clock - F.unix_micros("last_success"), self.interval_seconds).alias("healthy"),
+            is_healthy(age, self.interval_seconds).alias("healthy"),
             F.coalesce("count", F.lit(0)).alias("failures_since"),
         )
         self.state.replace(self.result_table, health)
@@ -67,4 +69,5 @@ def run_stream_refresh_health(
 ) -> DataFrame:
     """Bring the stored health of all sites up to date with the run log, and return it."""
     state_dir = output_folder(spark, LiveRefreshHealth.result_table, output_dir)
-    return LiveRefreshHealth(spark, state_dir).catch_up(read_stream(spark, data_dir, "refresh_runs"))
+    job = LiveRefreshHealth(spark, state_dir)
+    return job.catch_up(read_stream(spark, data_dir, "refresh_runs"))

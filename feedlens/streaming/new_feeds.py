@@ -61,15 +61,15 @@ class NewFeedStars(StreamJob):
         self.trial = trial_micros
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        op = F.col("op")
-        wanted = F.when(_is_addition(), op == "insert").otherwise((op != "delete") & F.col("starred"))
+        is_star = (F.col("op") != "delete") & F.col("starred")
+        wanted = F.when(_is_addition(), F.col("op") == "insert").otherwise(is_star)
         return stream.where(wanted).select(
             "log", "change_id", "feed_id", "user_id", "entry_id", "changed_at"
         )
 
     def apply(self, batch: DataFrame) -> None:
         arrived = self.state.upsert(self.events_table, batch.distinct(), ["log", "change_id"])
-        events = restricted(self.state.read(self.events_table), "feed_id", arrived, "feed_id")
+        events = self.state.read(self.events_table, arrived.select("feed_id").dropna())
         additions = events.where(_is_addition()).select(
             "change_id", "feed_id", "user_id", F.col("changed_at").alias("added_at")
         )

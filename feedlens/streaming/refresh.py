@@ -36,9 +36,10 @@ class RunLog:
 
     def record(self, started_at: datetime, ok: bool) -> None:
         """Add a run that has just ended. A log that can't be written doesn't fail the run."""
-        run = dict(job=self.job, finished_at=datetime.now(timezone.utc), ok=ok, started_at=started_at)
-        encoded = pa.BufferOutputStream()
-        pq.write_table(pa.Table.from_pylist([run], to_arrow_schema(SCHEMAS["refresh_runs"])), encoded)
+        finished_at = datetime.now(timezone.utc)
+        run = dict(job=self.job, finished_at=finished_at, ok=ok, started_at=started_at)
+        schema, encoded = to_arrow_schema(SCHEMAS["refresh_runs"]), pa.BufferOutputStream()
+        pq.write_table(pa.Table.from_pylist([run], schema), encoded)
         location = below(table_location(self.folder, "refresh_runs"), f"{uuid4().hex}.parquet")
         try:
             write_file(location, [encoded.getvalue()])

@@ -14,11 +14,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators.changes import ENTRY_LOG, FEED_LOG, ChangeLog
-from feedlens.operators.joins import join_groups, restricted
+from feedlens.operators.changes import ENTRY_LOG, FEED_LOG, ChangedTable, ChangeLog
+from feedlens.operators.joins import restricted
 from feedlens.operators.ranking import top
 from feedlens.plans import reader
 from feedlens.plans.lookups import with_owner
+from feedlens.session import concurrently
 from feedlens.settings import BLANK_ICON, Limits
 from feedlens.sources.tables import ReaderTables
 from feedlens.storage.scratch import materialize, materialize_measured, output_folder
@@ -43,17 +44,22 @@ class LiveTables(StreamJob):
         self.limits = limits
         self.default_icon = default_icon
 
+    def current(self, log: ChangeLog) -> ChangedTable:
+        """A log's table after the changes recorded so far. Later ones don't alter the result."""
+        winners = self.state.read(log.name) if log.name in self.state else None
+        return ChangedTable(log, getattr(self.base, log.table), winners)
+
     def tables(self) -> ReaderTables:
-        """The tables after all changes recorded so far."""
-        changed = {
-            log.table: log.current(self.state, getattr(self.base, log.table)).drop("last_change_id")
-            for log in self.logs
-        }
-        return replace(self.base, **changed)
+        """All tables after the changes recorded so far."""
+        return replace(self.base, **{log.table: self.current(log).rows() for log in self.logs})
 
     def record(self, batch: DataFrame) -> list[DataFrame]:
         """Store a batch's changes, and return for each of `logs` those that took effect."""
-        return [log.record(self.state, changes_in(batch, log)) for log in self.logs]
+
+        def store(log: ChangeLog) -> DataFrame:
+            return log.record(self.state, log.name, changes_in(batch, log))
+
+        return concurrently(self.spark, store, self.logs)
 
     def apply(self, batch: DataFrame) -> None:
         self.record(batch)
@@ -164,69 +170,81 @@ class LiveUserSummary(LiveTables):
         self.state.replace(self.result_table, counts)
 
     def apply(self, batch: DataFrame) -> None:
-        before = self.tables()
+        feeds_before, entries_before = map(self.current, self.logs)
         changed_feeds, changed_entries = self.record(batch)
-        feeds = self.tables().feeds
-        recounted = self._recount_stars(before.entries, changed_entries)
+        feeds = self.current(FEED_LOG)
+        recounted = self._recount_stars(entries_before, changed_entries)
         owned = [
-            restricted(before.feeds, "id", changed_feeds, "id"),
+            feeds_before.rows(changed_feeds.select("id")),
             FEED_LOG.surviving(changed_feeds),
-            restricted(feeds, "id", recounted, "feed_id"),
+            feeds.rows(recounted.selectExpr("feed_id as id")),
         ]
-        users = materialize(_distinct_values("user_id", owned))
-        their_feeds = restricted(feeds, "user_id", users, "user_id")
+        users = materialize(_distinct_values("user_id", owned).dropna())
+        their_feeds = materialize(feeds.rows(users).select("id", "user_id"))
         counts = reader.user_counts(
             restricted(self.base.users, "id", users, "user_id"),
             restricted(self.base.categories, "user_id", users, "user_id"),
             their_feeds,
-            restricted(self.state.read(self.stars_table), "feed_id", their_feeds, "id"),
+            self.state.read(self.stars_table, their_feeds.selectExpr("id as feed_id")),
         )
         self.state.upsert(self.result_table, counts, ["user_id"], cleared=users)
 
-    def _recount_stars(self, entries_before: DataFrame, changed: DataFrame) -> DataFrame:
+    def _recount_stars(self, entries_before: ChangedTable, changed: DataFrame) -> DataFrame:
         """Add what the changed entries gained and lost to the stored counts of their feeds."""
         gained = reader.stars_per_feed(ENTRY_LOG.surviving(changed))
-        lost = reader.stars_per_feed(restricted(entries_before, "id", changed, "id"))
+        lost = reader.stars_per_feed(entries_before.rows(changed.select("id")))
         moves = gained.union(lost.withColumn("stars", -F.col("stars")))
         net = materialize(_summed_stars(moves).where("stars != 0 and feed_id is not null"))
-        earlier = restricted(self.state.read(self.stars_table), "feed_id", net, "feed_id")
+        earlier = self.state.read(self.stars_table, net.select("feed_id"))
         return self.state.upsert(self.stars_table, _summed_stars(earlier.union(net)), ["feed_id"])
 
 
 class LiveUserTopStars(LiveTables):
-    """`user_top_stars`. The stars of a deleted feed move to the null user's list."""
+    """`user_top_stars`. The stars of a deleted feed move to the null user's list.
+
+    Refilling a list takes a user's older stars. The job copies the starred entries once, so that
+    no batch has to read the far larger entries table for them.
+    """
 
     result_table = "user_top_stars"
+    stars_table = "first_stars"
 
     def initialize(self) -> None:
-        self.state.replace(self.result_table, self._top_stars(self.base))
+        stars = self.state.replace(self.stars_table, self.base.entries.where("starred"))
+        self.state.replace(self.result_table, self._top_stars(self.base, stars))
 
     def apply(self, batch: DataFrame) -> None:
-        before = self.tables()
+        feeds_before, entries_before = self.current(FEED_LOG), self._entries()
         changed_feeds, changed_entries = self.record(batch)
-        now = self.tables()
+        feeds, entries = self.current(FEED_LOG), self._entries()
         touched = [
-            restricted(before.entries.where("starred"), "id", changed_entries, "id"),
+            entries_before.rows(changed_entries.select("id")).where("starred"),
             ENTRY_LOG.surviving(changed_entries).where("starred"),
-            changed_feeds.withColumnRenamed("id", "feed_id"),
+            changed_feeds.selectExpr("id as feed_id"),
         ]
         feed_ids = materialize(_distinct_values("feed_id", touched))
-        owners = [_with_owners(feed_ids, tables.feeds) for tables in (before, now)]
+        owners = [
+            with_owner(feed_ids, table.rows(feed_ids.toDF("id")), "left")
+            for table in (feeds_before, feeds)
+        ]
         users, measured = materialize_measured(
             _distinct_values("user_id", owners), nobody=F.count_if(F.isnull("user_id"))
         )
 
-        stars = now.entries.where("starred")
-        feeds = materialize(join_groups(now.feeds, users, ["user_id"], "left_semi"))
-        their_stars = restricted(stars, "feed_id", feeds, "id")
+        their_feeds = materialize(feeds.rows(users))
+        sources = their_feeds.selectExpr("id as feed_id")
         if measured["nobody"]:
-            known = now.feeds.select(F.col("id").alias("feed_id"))
-            lost = stars.select("feed_id").distinct().join(known, "feed_id", "left_anti")
-            their_stars = their_stars.union(join_groups(stars, lost, ["feed_id"], "left_semi"))
-        theirs = replace(now.around_feeds(feeds), entries=their_stars)
-        self.state.upsert(self.result_table, self._top_stars(theirs), ["user_id"], cleared=users)
+            starred = reader.stars_per_feed(entries.rows()).select("feed_id")
+            gone = starred.join(feeds.rows().selectExpr("id as feed_id"), "feed_id", "left_anti")
+            sources = materialize(sources.union(gone))
+        lists = self._top_stars(self.base.around_feeds(their_feeds), entries.rows(sources))
+        self.state.upsert(self.result_table, lists, ["user_id"], cleared=users)
+
+    def _entries(self) -> ChangedTable:
+        return replace(self.current(ENTRY_LOG), base=self.state.read(self.stars_table))
 
-    def _top_stars(self, tables: ReaderTables) -> DataFrame:
+    def _top_stars(self, tables: ReaderTables, entries: DataFrame) -> DataFrame:
+        tables = replace(tables, entries=entries)
         return reader.user_top_stars(tables, self.limits.user_stars, self.default_icon)
 
 
@@ -238,10 +256,6 @@ def _summed_stars(counts: DataFrame) -> DataFrame:
     return counts.groupBy("feed_id").agg(F.sum("stars").alias("stars"))
 
 
-def _with_owners(feed_ids: DataFrame, feeds: DataFrame) -> DataFrame:
-    return with_owner(feed_ids, restricted(feeds, "id", feed_ids, "feed_id"), "left")
-
-
 def _caught_up(
     job: type[LiveTables], spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.paths import bare_etag
-from feedlens.operators.joins import restricted
 from feedlens.publishing.plan import UPLOAD, is_action, remote_listing, with_keys
 from feedlens.publishing.stores import ObjectStore, list_objects
 from feedlens.publishing.sync import sync_files
@@ -46,8 +45,8 @@ class FileUploads(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         newest = F.max(F.struct("arrived_at", "content")).getField("content")
         files = inline_files(batch.groupBy("rel_path").agg(newest.alias("content")))
-        keys = with_keys(batch, self.settings)
-        known = restricted(self.state.read(self.etags_table), "object_key", keys, "object_key")
+        keys = with_keys(batch, self.settings).select("object_key")
+        known = self.state.read(self.etags_table, keys)
         plan = sync_files(files, self.store, self.settings, known, allow_empty=True).plan
         uploaded = plan.where(is_action(UPLOAD)).select("object_key", F.col("md5").alias("etag"))
         self.state.upsert(self.etags_table, uploaded, ["object_key"])

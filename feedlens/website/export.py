@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedlens import defaults
 from feedlens.functions.markup import glued
+from feedlens.plans.reader import with_icons
 from feedlens.settings import SiteSettings
 from feedlens.sources.tables import ReaderTables
 from feedlens.storage.documents import in_order
@@ -39,17 +40,19 @@ def site_snapshot(tables: ReaderTables, settings: SiteSettings) -> DataFrame:
     item_key is the user id, or the position in the two "new" lists. A shelf is one item.
     """
     records = materialize(site_records(tables, settings))
-    listed = records.where(F.col("section") != SHELVES).select(
+    listed, shelved = (
+        with_icons(part, tables.icons, settings.default_icon)
+        for part in (records.where(F.col("section") != SHELVES), outline(records))
+    )
+    list_items = listed.select(
         "section",
         F.coalesce(F.col("position").cast("string"), user_key()).alias("item_key"),
         list_item().alias("item"),
     )
-    shelves = (
-        outline(records)
-        .groupBy("section", user_key().alias("item_key"))
-        .agg(F.array_join(in_order("place", shelf_fragment()), "").alias("item"))
+    shelves = shelved.groupBy("section", user_key().alias("item_key")).agg(
+        F.array_join(in_order("place", shelf_fragment()), "").alias("item")
     )
-    return listed.unionByName(shelves)
+    return list_items.unionByName(shelves)
 
 
 def export_site_data(tables: ReaderTables, settings: SiteSettings, export_dir: str) -> None:

@@ -10,7 +10,7 @@ from feedlens.functions.text import printed
 from feedlens.plans import reader
 from feedlens.settings import SiteSettings
 from feedlens.sources.tables import ReaderTables
-from feedlens.storage.documents import assemble_files, in_order, read_pieces, save_contents
+from feedlens.storage.documents import assemble_files, in_order, read_texts, save_contents
 from feedlens.storage.scratch import materialize, output_folder, qualified
 from feedlens.website import display, html_text
 from feedlens.website.records import is_kind, outline, shelf_path, shelf_records
@@ -27,7 +27,7 @@ def user_shelves(tables: ReaderTables, settings: SiteSettings) -> DataFrame:
     star = F.when(~is_feed, F.struct(*reader.RANKED_STAR_FIELDS))
     title = F.when(is_feed, F.col("feed_category")).alias("title")
     lists = (
-        shelf_records(tables, settings)
+        reader.with_icons(shelf_records(tables, settings), tables.icons, settings.default_icon)
         .groupBy("user_id", F.col("user_name").alias("name"), "kind", title)
         .agg(
             F.min("place").alias("list_start"),
@@ -44,11 +44,13 @@ def user_shelves(tables: ReaderTables, settings: SiteSettings) -> DataFrame:
     return shelves.orderBy("shelf").drop("shelf")
 
 
-def write_shelf_pages(records: DataFrame, settings: SiteSettings, pages_dir: str) -> DataFrame:
+def write_shelf_pages(
+    records: DataFrame, icons: DataFrame, settings: SiteSettings, pages_dir: str
+) -> DataFrame:
     """Write one HTML page per shelf of `records`. Returns rel_path and pieces of each page."""
     folder = qualified(records.sparkSession, pages_dir)
     line = html_text.shelf_line(settings, html_text.page_start(settings), html_text.PAGE_END)
-    lines = outline(records).select(
+    lines = reader.with_icons(outline(records), icons, settings.default_icon).select(
         shelf_path(".html").alias("rel_path"),
         html_text.shelf_order().alias("place"),
         line.alias("line"),
@@ -91,11 +93,9 @@ def run_shelf_pages(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write every shelf as a page, and return the written pages with their headings and links."""
-    records = materialize(shelf_records(ReaderTables.from_folder(spark, data_dir), site))
-    written = write_shelf_pages(records, site, output_folder(spark, "pages", output_dir))
-    html = (
-        read_pieces(written, "rel_path")
-        .groupBy("rel_path")
-        .agg(F.array_join(in_order("piece", "text"), "").alias("html"))
-    )
+    tables = ReaderTables.from_folder(spark, data_dir)
+    records = materialize(shelf_records(tables, site))
+    pages_dir = output_folder(spark, "pages", output_dir)
+    written = write_shelf_pages(records, tables.icons, site, pages_dir)
+    html = read_texts(written).withColumnRenamed("text", "html")
     return page_contents(records, site).join(html, "rel_path").drop("rel_path")
