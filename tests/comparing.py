@@ -18,6 +18,26 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return _in_utc(frame.toArrow().to_pylist())
 
 
+def column_of(frame: DataFrame, name: str) -> list:
+    """One column's values, in the DataFrame's order."""
+    return [row[name] for row in rows_of(frame.select(name))]
+
+
+def job_name(job) -> str:
+    """The id of a test that is parametrized by a `run_*` job."""
+    return job.__name__.removeprefix("run_")
+
+
+def breadth_first(links: list[tuple], starts: list) -> dict:
+    """The fewest links that lead from any start to each node that can be reached."""
+    distances, queue = dict.fromkeys(starts, 0), list(starts)
+    for node in queue:
+        for target in {target for source, target in links if source == node} - distances.keys():
+            distances[target] = distances[node] + 1
+            queue.append(target)
+    return distances
+
+
 def sql_rows(data_dir: str, statement: str) -> list[dict]:
     """The rows that DuckDB gives for a statement over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -53,8 +73,10 @@ def assert_same_rows(actual: list[dict], expected: list[dict], ordered: bool = F
 def assert_matches_sql(
     frame: DataFrame, data_dir: str, statement: str, ordered: bool = False
 ) -> None:
-    """The DataFrame must hold what the statement gives on the same tables."""
-    assert_same_rows(rows_of(frame), sql_rows(data_dir, statement), ordered)
+    """The DataFrame must hold what the statement gives on the same tables, which is something."""
+    expected = sql_rows(data_dir, statement)
+    assert expected
+    assert_same_rows(rows_of(frame), expected, ordered)
 
 
 def _exact_part(row: dict) -> str:
