@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Mapping
 from pathlib import Path
 from urllib.parse import unquote, urlsplit
@@ -18,6 +19,9 @@ from feedlens.settings import (
 )
 from feedlens.sources.database import Database
 
+# A line of a settings file: NAME=value, with the value in quotes or up to a comment.
+ASSIGNMENT = re.compile(r"""\s*(?:export\s+)?(\w+)\s*=\s*(["']?)(.*?)\2(?:\s+#.*)?\s*""")
+
 # The words that switch a setting on; any other switches it off.
 YES_WORDS = ("1", "true", "yes", "on")
 
@@ -58,8 +62,7 @@ class Environment:
     def of_process(cls, env_file: str) -> Environment:
         """This process's variables, on top of the NAME=value lines of `env_file` if it exists."""
         lines = Path(env_file).read_text("utf-8").splitlines() if os.path.isfile(env_file) else []
-        pairs = (line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
-        from_file = {name.strip(): value.strip().strip("\"'") for name, value in pairs}
+        from_file = {found[1]: found[3] for found in map(ASSIGNMENT.fullmatch, lines) if found}
         return cls(from_file | dict(os.environ))
 
     def get(self, name: str, default: str | None = None) -> str | None:

@@ -83,8 +83,10 @@ def append_rows(folder: Path | str, name: str, rows: Sequence[tuple]) -> None:
     table, schema = Path(folder, f"{name}.parquet"), SCHEMAS[name]
     table.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    location = table / f"{len(list(table.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), location)
+    # A running stream ignores the file until it is complete and has its final name.
+    location, draft = table / f"{len(list(table.iterdir())):03d}.parquet", table / ".draft"
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), draft)
+    draft.rename(location)
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
@@ -207,7 +209,7 @@ def messy_tables(seed: int = 7) -> Tables:
             row = dice.one_of(usual, values(), values())
             if op == "delete":
                 row = (row[0], *[None] * (len(row) - 1))
-            time = dice.time("2025-01-01", dice.one_of(timedelta(minutes=30), timedelta(hours=6)), 26)
+            time = dice.time("2025-01-01", timedelta(hours=dice.one_of(0.5, 6)), 26)
             rows.append((change_id, op, dice.key(ids, may_be_null=False), *row, time))
         return dice.with_repeats(rows)
 
@@ -243,7 +245,8 @@ def _messy_files(dice: Dice) -> list[tuple]:
     def content(name: str) -> bytes:
         if not name.lower().endswith(".html"):
             return dice.one_of(b"", b"same", b'href="/a.html"', dice.randbytes(9))
-        links = (f'<a {dice.one_of("href", "src", "HREF")}="/{dice.choice(targets)}">' for _ in "abcde")
+        attributes = (dice.one_of("href", "src", "HREF") for _ in range(5))
+        links = (f'<a {attribute}="/{dice.choice(targets)}">' for attribute in attributes)
         return "".join(links).encode() + dice.one_of(b"", b'\xff src="/bad\xc3.png" href="a.html"')
 
     def dump() -> bytes:

@@ -143,7 +143,7 @@ def test_the_latest_of_many_overlapping_intervals_covers_a_point(frame, dice, ho
     )
     expected = []
     for key, time in sorted(set(points)):
-        covering = [(start, end) for own, start, end in spans if own == key and start <= time <= end]
+        covering = [(low, high) for own, low, high in spans if own == key and low <= time <= high]
         if covering:
             expected.append((key, time, *max(covering)))
     assert sorted(found.collect()) == expected
