@@ -9,7 +9,7 @@ from feedlens.functions.times import HOUR, micros_between, shifted
 from feedlens.operators.changes import ENTRY_LOG, FEED_LOG
 from feedlens.operators.groups import Groups, highest, lowest, total
 from feedlens.operators.joins import restricted
-from feedlens.storage.scratch import output_folder
+from feedlens.storage.scratch import materialize, output_folder
 from feedlens.streaming.job import StreamJob, read_changes
 
 TRIAL = 48 * HOUR
@@ -69,7 +69,7 @@ class NewFeedStars(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         arrived = self.state.upsert(self.events_table, batch.distinct(), ["log", "change_id"])
-        events = self.state.read(self.events_table, arrived.select("feed_id").dropna())
+        events = materialize(self.state.read(self.events_table, arrived.select("feed_id").dropna()))
         additions = events.where(_is_addition()).select(
             "change_id", "feed_id", "user_id", F.col("changed_at").alias("added_at")
         )
