@@ -53,5 +53,6 @@ def web_host(url: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The lower-cased words of a text in any script; an empty array for null."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
+    # Going through upper case and back also merges pairs such as 'ß' and 'SS'.
+    lowered = F.lower(F.upper(F.lower(F.coalesce(text, F.lit("")))))
     return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

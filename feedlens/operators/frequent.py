@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.storage.scratch import materialize
+
 
 def frequent_values(rows: DataFrame, value: str, weight: str, counters: int) -> DataFrame:
     """Estimated sums of `weight` per non-null `value`, plus one null row with the remainder.
@@ -36,5 +38,6 @@ def frequent_values(rows: DataFrame, value: str, weight: str, counters: int) ->
             yield pa.RecordBatch.from_pylist(kept, nullable)
 
     weighted = rows.select(value, F.col(weight).cast("long"))
-    summaries = weighted.mapInArrow(summarise, weighted.schema.toNullable())
+    # A summary depends on the order of its rows, so a retried task must not remake half of one.
+    summaries = materialize(weighted.mapInArrow(summarise, weighted.schema.toNullable()))
     return summaries.groupBy(value).agg(F.sum(weight).alias(weight))

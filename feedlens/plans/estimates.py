@@ -10,7 +10,7 @@ from feedlens.functions.times import micros_between, utc_day, whole_seconds
 from feedlens.operators.frequent import frequent_values
 from feedlens.plans.lookups import dated_stars, feed_addresses, labelled_feeds, with_owner
 from feedlens.sources.tables import read_tables
-from feedlens.storage.scratch import materialize_measured, output_folder
+from feedlens.storage.scratch import output_folder
 from feedlens.storage.table_set import TableSet
 
 # 2^14 HyperLogLog registers: at most 16 KiB per sketch, with a standard error near 0.8%.
@@ -94,11 +94,8 @@ def busiest_feeds(entries: DataFrame, feeds: DataFrame, one_in: int = 500) -> Da
     """
     per_feed = entries.groupBy("feed_id").agg(F.count("*").alias("entry_count"))
     addressed = per_feed.join(feed_addresses(feeds), "feed_id")
-    estimates, measured = materialize_measured(
-        frequent_values(addressed, "feed_url", "entry_count", counters=4 * one_in),
-        total=F.sum("entry_count"),
-    )
-    total = F.lit(measured["total"]).cast("long")
+    estimates = frequent_values(addressed, "feed_url", "entry_count", counters=4 * one_in)
+    total = estimates.agg(F.sum("entry_count")).scalar()
     may_be_busy = F.col("entry_count") * (4 * one_in) >= 3 * total
     return estimates.where(F.isnotnull("feed_url") & may_be_busy).withColumn("total_entries", total)
 
