@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedlens.learning.models import Model, report_evaluation
 from feedlens.network.follows import FollowGraph, follows, shelf_sizes
 from feedlens.network.related import related_addresses
-from feedlens.operators.groups import Groups
+from feedlens.operators.groups import WHOLE_TABLE, Groups
 from feedlens.operators.joins import join_groups
 from feedlens.operators.ranking import top_per_group
 from feedlens.sources.tables import read_table
@@ -55,9 +55,7 @@ class FeedRecommender(Model):
             chance.cast("long").alias("chance"),
         )
         users = followed.agg(F.count_distinct("user_id")).scalar()
-        ranked = Groups.measured(graph.addresses).numbered(
-            graph.addresses, [F.desc("followers"), "feed_url"], "rank"
-        )
+        ranked = WHOLE_TABLE.numbered(graph.addresses, [F.desc("followers"), "feed_url"], "rank")
         share = (F.col("followers") / users).alias("share")
         return cls(neighbours, ranked.select("feed_url", share, "rank"))
 

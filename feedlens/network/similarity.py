@@ -29,11 +29,15 @@ LOOSE = Fraction(3, 10)
 # Each shelf is hashed into a bitmap of these 64-bit words, which rules out most candidates.
 BITMAP_WORDS = ("bits_0", "bits_1")
 
-# The hardest loose pair, 3 shared of 10, meets in one band in 15: 48 bands miss under 4% of those.
-MINHASH_BANDS = 48
+# The hardest loose pair, 3 shared of 10, meets in one band in 15: 40 bands miss 6% of those at
+# most. They miss far fewer in practice, as small shelves also meet across different bands.
+MINHASH_BANDS = 40
+
+# The bands are drawn from a sketch of a shelf's lowest hashes, which bounds the size of a row.
+SKETCH_SIZE = 900
 
 # A bucket with more shelves than this is split by a third address before they are compared.
-CROWDED_BUCKET = 32
+CROWDED_BUCKET = 64
 
 
 @dataclass(frozen=True)
@@ -106,22 +110,28 @@ class Shelves:
     def probably_similar(self, threshold: Fraction) -> DataFrame:
         """Most of the pairs that `similar` gives, and no others, at a fixed cost per shelf.
 
-        Each band splits the addresses into two halves and takes a shelf's MinHash in both, which
-        names a bucket of shelves with those two addresses. Popular addresses still crowd their
-        buckets. As similar shelves share a third address too, splitting those by it loses nothing.
+        In each band a shelf draws the two addresses with the lowest hashes (Broder, 1997), and
+        meets the shelves that drew the same two. Popular pairs crowd their buckets. As similar
+        shelves share a third address too, splitting those buckets by it loses nothing.
         """
         summary = self._summaries.columns
-        items = join_groups(self.contents, self._summaries, ["shelf"])
-        signed = items.groupBy(*summary).agg(_minhash_pairs("address").alias("pairs"))
-        sampled = materialize(signed.select(*summary, F.inline("pairs")).where("a < b").distinct())
+        shareable = self.contents.where("followers > 1").drop("followers")
+        lowest = top_per_group(shareable, ["shelf"], [F.xxhash64("address")], SKETCH_SIZE)
+        sketches = lowest.groupBy("shelf").agg(F.collect_list("address").alias("sketch"))
+        sampled = materialize(
+            sketches.where(F.size("sketch") >= MIN_SHARED)
+            .join(self._summaries, "shelf")
+            .select(*summary, F.explode(_minhash_pairs("sketch")).alias("pair"))
+            .selectExpr(*summary, "pair[0] as a", "pair[1] as b")
+        )
         buckets = sampled.groupBy("a", "b").agg(F.count("*").alias("members")).where("members > 1")
         meeting = join_groups(sampled, buckets, ["a", "b"])
         is_crowded = F.col("members") > CROWDED_BUCKET
         by_pair = meeting.where(~is_crowded).select(*summary, F.xxhash64("a", "b").alias("bucket"))
         by_triple = (
             meeting.where(is_crowded)
-            .join(self.contents, "shelf")
-            .where("address not in (a, b) and followers > 1")
+            .join(shareable, "shelf")
+            .where("address not in (a, b)")
             .select(*summary, F.xxhash64(F.sort_array(F.array("a", "b", "address"))))
             .distinct()
         )
@@ -175,15 +185,14 @@ class Shelves:
         )
 
 
-def _minhash_pairs(member: str) -> Column:
-    """Aggregate: per band, the members with the lowest even and odd hash, as `a` <= `b`."""
-    pairs = []
-    for band in range(MINHASH_BANDS):
-        hashed = f"xxhash64({band}, {member})"
-        halves = (f"if({hashed} & 1 = {half}, {hashed}, null)" for half in (0, 1))
-        picks = ", ".join(f"min_by({member}, {within})" for within in halves)
-        pairs.append(f"struct(least({picks}) as a, greatest({picks}) as b)")
-    return F.expr(f"array({', '.join(pairs)})")
+def _minhash_pairs(members: str) -> Column:
+    """The distinct pairs of an array's members that hash lowest in some band, each one sorted."""
+
+    def lowest_two(band: Column) -> Column:
+        hashed = F.transform(members, lambda one: F.struct(F.xxhash64(band, one), one.alias("one")))
+        return F.sort_array(F.slice(F.sort_array(hashed), 1, 2).getField("one"))
+
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(MINHASH_BANDS)), lowest_two))
 
 
 def _both_sizes() -> Column:

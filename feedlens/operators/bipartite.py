@@ -67,7 +67,8 @@ class Bipartite:
             self._leaving[side]
             .join(sent.hint("shuffle_hash"), ["source", "salt"])
             .groupBy("node", "degree")
-            .agg(*(F.sum(name).alias(name) for name in columns))
+            .sum(*columns)
+            .toDF("node", "degree", *columns)
         )
 
     def _salts(self) -> Column:

@@ -14,6 +14,7 @@ from feedlens.operators.bipartite import LEFT, RIGHT, Bipartite
 from feedlens.storage.scratch import materialize, materialize_measured
 
 SMOOTHING_TRIPS = 6
+SPARE_AXES = 3
 SEED = 1
 
 
@@ -33,7 +34,7 @@ def spectral_clusters(graph: Bipartite, clusters: int) -> DataFrame:
     """
     if graph.node_counts[LEFT] < 2 or clusters < 2:
         return graph.nodes(LEFT).withColumn("cluster", F.lit(0))
-    axes = [f"axis_{number}" for number in range(2 * clusters)]
+    axes = [f"axis_{number}" for number in range(clusters + SPARE_AXES)]
     mean_degrees = {side: graph.edge_count / count for side, count in graph.node_counts.items()}
     padded = {side: F.col("degree") + mean for side, mean in mean_degrees.items()}
 
@@ -41,7 +42,7 @@ def spectral_clusters(graph: Bipartite, clusters: int) -> DataFrame:
         products = (f"{axis} * factor as {axis}" for axis in axes)
         return vectors.withColumn("factor", factor).selectExpr("node", "degree", *products)
 
-    noise = {axis: F.xxhash64(F.lit(axis), "node") / 2.0**63 for axis in axes}
+    noise = {axis: F.expr(f"xxhash64('{axis}', node) / pow(2, 63)") for axis in axes}
     vectors = scaled(graph.nodes(LEFT).withColumns(noise), 1 / F.sqrt(padded[LEFT]))
     for _ in range(SMOOTHING_TRIPS):
         across = scaled(graph.neighbour_sums(vectors, LEFT), 1 / padded[RIGHT])
@@ -65,11 +66,11 @@ def best_clusters(graph: Bipartite, labels: DataFrame, side: str, clusters: int)
     Each node goes where it has the most edges beyond chance (Barber, 2007).
     """
     names = [f"in_{number}" for number in range(clusters)]
-    one_hot = {name: (F.col("cluster") == number).cast("long") for number, name in enumerate(names)}
+    one_hot = (f"bigint(cluster = {number}) as {name}" for number, name in enumerate(names))
     counts, volumes = materialize_measured(
-        graph.neighbour_sums(labels.withColumns(one_hot).select("node", "degree", *names), side),
+        graph.neighbour_sums(labels.selectExpr("node", "degree", *one_hot), side),
         **{name: F.sum(name) for name in names},
     )
     by_chance = {name: (volumes[name] or 0) / max(graph.edge_count, 1) for name in names}
-    gains = [F.when(F.col(n) > 0, F.col(n) - F.col("degree") * by_chance[n]) for n in names]
+    gains = [F.expr(f"if({n} > 0, {n} - degree * {by_chance[n]}d, null)") for n in names]
     return counts.select("node", "degree", index_of_largest(gains).alias("cluster"))

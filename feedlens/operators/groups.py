@@ -1,16 +1,16 @@
 """Running aggregates, row numbers and exact medians over groups of any size.
 
 A window function handles each group in one task. `Groups` uses one while every group is known
-to be small. Otherwise it cuts the sorted rows into slices of similar size, runs the window
-within each slice, and carries a summary of the earlier slices into the later ones.
+to be small. Otherwise it cuts the sorted rows into slices of similar size and runs the window
+within each slice, after one extra row that stands for all earlier slices of the group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.joins import join_groups
@@ -27,34 +27,34 @@ def max_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of earlier rows, and the way to merge two partial results of it."""
+    """An aggregate of earlier rows. It must give the same when applied to its partial results."""
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
-    merge: Callable[[Column, Column], Column]
+    if_none: int | None = None
 
 
 def total(value: Column | str) -> Running:
     """The sum of `value` over earlier rows; 0 if there are none."""
-    return Running(value, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+    return Running(value, F.sum, if_none=0)
 
 
 def highest(value: Column | str) -> Running:
     """The largest non-null `value` among earlier rows."""
-    return Running(value, F.max, F.greatest)
+    return Running(value, F.max)
 
 
 def lowest(value: Column | str) -> Running:
     """The smallest non-null `value` among earlier rows."""
-    return Running(value, F.min, F.least)
+    return Running(value, F.min)
 
 
 @dataclass(frozen=True)
 class Groups:
     """Rows grouped by `keys`, and whether a group may be too large for one task."""
 
-    keys: tuple[str, ...] = ()
-    sliced: bool = True
+    keys: tuple[str, ...]
+    sliced: bool
 
     @classmethod
     def measured(cls, rows: DataFrame, *keys: str) -> Groups:
@@ -70,21 +70,20 @@ class Groups:
 
         Rows that tie in `order` come in an arbitrary sequence and are never split.
         """
-        carried = dict.fromkeys(columns, F.lit(None))
-        partition, result = list(self.keys), rows
-        if self.sliced:
-            partition.append("_slice")
-            result = self._slices_with_carry(rows, order, columns)
-            carried = {name: F.col(f"_carried_{name}") for name in columns}
-        earlier = _preceding(partition, order)
-        return result.select(
-            *rows.columns,
-            *(
-                running.merge(running.aggregate(running.value).over(earlier), carried[name])
-                .alias(name)
-                for name, running in columns.items()
-            ),
+        if not self.sliced:
+            return _accumulated(rows, self.keys, order, columns)
+        # Range bounds come from a sample, so the slices are written down before they're used twice.
+        slices = materialize(
+            rows.repartitionByRange(*self.keys, *order).withColumn("_slice", F.spark_partition_id())
         )
+        seeded = slices.unionByName(self._carried(slices, columns), allowMissingColumns=True)
+        is_own = F.isnull("_earlier_slices")
+        continued = {
+            name: replace(running, value=F.nvl2("_earlier_slices", name, running.value))
+            for name, running in columns.items()
+        }
+        accumulated = _accumulated(seeded, [*self.keys, "_slice"], [is_own, *order], continued)
+        return accumulated.where(is_own).select(*rows.columns, *columns)
 
     def numbered(self, rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
         """Add each row's place in its group, from 1."""
@@ -107,29 +106,26 @@ class Groups:
             .agg(F.avg(value).alias(name))
         )
 
-    def _slices_with_carry(
-        self, rows: DataFrame, order: Sequence[Column | str], columns: dict[str, Running]
-    ) -> DataFrame:
-        # Range bounds come from a sample, so the slices are written down before they're used twice.
-        slices = materialize(
-            rows.repartitionByRange(*self.keys, *order).withColumn("_slice", F.spark_partition_id())
-        )
+    def _carried(self, slices: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """For each group that continues in a slice, the aggregates of its `_earlier_slices`."""
         summaries = slices.groupBy(*self.keys, "_slice").agg(
             *(running.aggregate(running.value).alias(name) for name, running in columns.items())
         )
-        earlier = _preceding(self.keys, ["_slice"])
-        carry = summaries.select(
-            *self.keys,
-            "_slice",
-            F.count("*").over(earlier).alias("_earlier_slices"),
-            *(
-                running.aggregate(name).over(earlier).alias(f"_carried_{name}")
-                for name, running in columns.items()
-            ),
-        ).where("_earlier_slices > 0")
-        # Only the first group of a slice can have begun earlier: at most one row per slice.
-        return join_groups(slices, F.broadcast(carry), [*self.keys, "_slice"], "left")
-
-
-def _preceding(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        merged = {name: replace(running, value=name) for name, running in columns.items()}
+        merged["_earlier_slices"] = total(F.lit(1))
+        return _accumulated(summaries, self.keys, ["_slice"], merged).where("_earlier_slices > 0")
+
+
+WHOLE_TABLE = Groups(keys=(), sliced=True)
+
+
+def _accumulated(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: dict[str, Running]
+) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {
+            name: F.coalesce(running.aggregate(running.value).over(earlier), F.lit(running.if_none))
+            for name, running in columns.items()
+        }
+    )
