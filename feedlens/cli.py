@@ -83,8 +83,9 @@ def healthcheck(env: Environment, arguments: argparse.Namespace) -> int:
 
 def sync(env: Environment, arguments: argparse.Namespace) -> int:
     """Sync any folder to the store, without building anything."""
-    store = _store(env)
-    print(sync_folder(open_session(), arguments.folder, store, env.sync()))
+    store, spark = _store(env), open_session()
+    objects = arguments.inventory and read_table(spark, arguments.inventory, "remote_objects")
+    print(sync_folder(spark, arguments.folder, store, env.sync(), objects))
     return OK
 
 
@@ -161,7 +162,9 @@ def _parser() -> argparse.ArgumentParser:
         add(command.__name__, command)
     checking = add("healthcheck", healthcheck)
     checking.add_argument("folder", nargs="?", help="holds refresh_runs; by default STATE_DIR")
-    add("sync", sync).add_argument("folder")
+    syncing = add("sync", sync)
+    syncing.add_argument("folder")
+    syncing.add_argument("--inventory", help="holds remote_objects, to use instead of a listing")
     add("extract", extract_database).add_argument("folder")
     add("jobs", list_jobs)
     running = add("run", run)
@@ -182,7 +185,7 @@ def _source(env: Environment, follow_changes: bool = False) -> Callable[[], Read
     """How to get the current tables: from the database, a stage, or a data folder."""
     if env.get("DB_URL"):
         database, spark = env.database(), open_session()
-        return lambda: extract(spark, database, scratch_folder(spark, "extract"))
+        return lambda: extract(spark, database, scratch_folder(spark, "extract"), only_stars=True)
     if env.get("STAGE_DIR"):
         return partial(read_stage, open_session(), env.get("STAGE_DIR"))
     if not env.get("DATA_DIR"):

@@ -36,7 +36,9 @@ def category_label(title: Column | str) -> Column:
 
 def author_name(byline: Column | str) -> Column:
     """A byline without case or surplus spaces; null if nothing is left."""
-    return null_if_empty(F.lower(F.regexp_replace(F.trim(byline), " {2,}", " ")))
+    name = F.trim(byline)
+    tidy = F.when(name.contains("  "), F.regexp_replace(name, " +", " ")).otherwise(name)
+    return F.when(name != "", F.lower(tidy))
 
 
 def normalized_address(url: Column | str) -> Column:

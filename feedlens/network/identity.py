@@ -9,7 +9,7 @@ from feedlens.functions.text import has_text, normalized_address
 from feedlens.operators.chains import chain_ends
 from feedlens.operators.components import connected_components
 from feedlens.operators.groups import Groups
-from feedlens.operators.joins import join_groups, restricted
+from feedlens.operators.joins import join_groups
 from feedlens.plans.history import feed_transitions
 from feedlens.sources.tables import read_table, read_tables
 from feedlens.storage.scratch import materialize
@@ -52,10 +52,8 @@ def feed_moves(feeds: DataFrame, changes: DataFrame) -> DataFrame:
 
     `in_loop` marks addresses whose moves never come to rest; they have no final_url or hops.
     """
-    changed = restricted(feeds, "id", changes, "feed_id")
-    transitions = feed_transitions(
-        changed, changes, ["feed_url"], Groups.measured(changes, "feed_id")
-    )
+    by_feed = Groups.measured(changes, "feed_id")
+    transitions = feed_transitions(feeds, changes, ["feed_url"], by_feed)
     links = materialize(
         transitions.where(has_text("before.feed_url") & has_text("after.feed_url"))
         .groupBy(F.col("before.feed_url").alias("feed_url"))

@@ -56,13 +56,14 @@ class StoredEntries:
 def feed_transitions(
     feeds: DataFrame, changes: DataFrame, columns: Sequence[str], by_feed: Groups
 ) -> DataFrame:
-    """The steps at which a feed appeared, vanished, or changed in one of `columns`.
+    """The steps at which a feed with changes appeared, vanished, or changed in one of `columns`.
 
     Returns feed_id, `step` (a struct of change_id and changed_at, both null for the row in
     `feeds`), and the structs `before` and `after`, which are null while the feed doesn't exist.
     """
     values = F.struct(*columns)
-    initial = feeds.select(F.col("id").alias("feed_id"), values.alias("after"))
+    changed = restricted(feeds, "id", changes, "feed_id")
+    initial = changed.select(F.col("id").alias("feed_id"), values.alias("after"))
     later = changes.select(
         "feed_id", "change_id", "changed_at", F.when(F.col("op") != "delete", values).alias("after")
     )
@@ -88,13 +89,16 @@ def subscription_history(feeds: DataFrame, changes: DataFrame) -> DataFrame:
     transitions = feed_transitions(feeds, changes, FEED_VALUES, by_feed)
     closed = by_feed.before(transitions, [F.desc("step")], next_step=lowest("step"))
     versions = by_feed.numbered(closed.dropna(subset="after"), ["step"], "version")
-    return versions.select(
+    dated = versions.select(
         "feed_id",
         "version",
         "after.*",
         F.col("step.changed_at").alias("valid_from"),
         F.col("next_step.changed_at").alias("valid_to"),
     )
+    first_versions = feeds.selectExpr("id as feed_id", "1L as version", *FEED_VALUES)
+    untouched = first_versions.join(changes.select("feed_id").distinct(), "feed_id", "left_anti")
+    return dated.unionByName(untouched, allowMissingColumns=True)
 
 
 def subscriptions_as_of(history: DataFrame, as_of: datetime) -> DataFrame:
@@ -115,8 +119,7 @@ def subscription_churn(feeds: DataFrame, changes: DataFrame) -> DataFrame:
 
     Only changes that take effect count, so `net` sums to the change in the address's feeds.
     """
-    changed = restricted(feeds, "id", changes, "feed_id")
-    steps = feed_transitions(changed, changes, ["feed_url"], Groups.measured(changes, "feed_id"))
+    steps = feed_transitions(feeds, changes, ["feed_url"], Groups.measured(changes, "feed_id"))
 
     def end(side: str, other: str, alone: str, moved: str) -> Column:
         event = F.when(F.isnull(other), alone).otherwise(moved).alias("event")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from math import ceil
@@ -22,7 +23,15 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.joins import join_groups
 from feedlens.operators.tasks import Rows, literal_rows, map_rows
-from feedlens.storage.files import CHUNK_BYTES, below, children, open_file, read_bytes, write_file
+from feedlens.storage.files import (
+    CHUNK_BYTES,
+    Child,
+    below,
+    children,
+    open_file,
+    read_bytes,
+    write_file,
+)
 from feedlens.storage.scratch import materialize, materialize_counted, scratch_folder, scratch_scope
 
 FILE_SCHEMA = "rel_path string, size_bytes long, md5 string, content binary, pieces array<string>"
@@ -37,6 +46,7 @@ DEFAULT_PIECE_BYTES = 128 * 1024 * 1024
 # Object stores accept this many parts for one object.
 MAX_PIECES = 10_000
 
+_PART_NAME = re.compile(r"part-(\d+)-.*[.-]c(\d+)\.txt")
 _COPY_SCHEMA = (
     "rel_path string, target string, spans array<struct<source: string, start: long, end: long>>"
 )
@@ -163,7 +173,7 @@ def _planned_copies(spark: SparkSession, sorted_text: str, folder: str) -> Itera
             continue
         rel_path = bytes.fromhex(document.name.removeprefix("document=")).decode()
         source = below(sorted_text, document.name)
-        parts = sorted(part for part in children(source) if part.name.startswith("part-"))
+        parts = _in_written_order(children(source))
         step = max(wanted_bytes, ceil(sum(part.size_bytes for part in parts) / MAX_PIECES))
         spans, offset = defaultdict(list), 0
         for part in parts:
@@ -177,6 +187,13 @@ def _planned_copies(spark: SparkSession, sorted_text: str, folder: str) -> Itera
             yield dict(rel_path=rel_path, target=below(folder, name), spans=piece_spans)
 
 
+def _in_written_order(files: Iterable[Child]) -> list[Child]:
+    """Spark's text files by task and file number. Names don't sort beyond 99,999 tasks."""
+    named = ((_PART_NAME.fullmatch(file.name), file) for file in files)
+    numbered = {(int(name[1]), int(name[2])): file for name, file in named if name}
+    return [numbered[number] for number in sorted(numbered)]
+
+
 def _copy(copies: Rows) -> Rows:
     for copy in copies:
         digest, size = hashlib.md5(usedforsecurity=False), 0

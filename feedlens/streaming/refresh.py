@@ -22,7 +22,7 @@ from feedlens.sources.schemas import SCHEMAS
 from feedlens.sources.tables import ReaderTables, table_location
 from feedlens.storage.files import below, write_file
 from feedlens.storage.scratch import output_folder, scratch_scope
-from feedlens.streaming.reports import LiveTables
+from feedlens.streaming.reports import LiveStars
 
 logger = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def streamed_tables(
     spark: SparkSession, data_dir: str, state_dir: str
 ) -> Callable[[], ReaderTables]:
     """A source of tables that reads what is new in a data folder's two change logs at each call."""
-    live = LiveTables(ReaderTables.from_folder(spark, data_dir), state_dir)
+    live = LiveStars(ReaderTables.from_folder(spark, data_dir), state_dir)
 
     def current() -> ReaderTables:
         live.catch_up_with(data_dir)

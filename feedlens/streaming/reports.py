@@ -101,6 +101,22 @@ class LiveTables(StreamJob):
             self.state.replace(name, top(valid, order, limit).select(*arrivals.columns))
 
 
+class LiveStars(LiveTables):
+    """Live tables for reports that read whole stars again and again, but no other entries.
+
+    The starred entries are copied once, so that the far larger entries table is never read again.
+    """
+
+    stars_table = "first_stars"
+
+    def initialize(self) -> None:
+        self.state.replace(self.stars_table, self.base.entries.where("starred"))
+
+    def current(self, log: ChangeLog) -> ChangedTable:
+        table = super().current(log)
+        return replace(table, base=self.state.read(self.stars_table)) if log is ENTRY_LOG else table
+
+
 class LiveFeedCatalog(LiveTables):
     """`feed_catalog`, with the table `recent_feeds` beside it."""
 
@@ -199,24 +215,19 @@ class LiveUserSummary(LiveTables):
         return self.state.upsert(self.stars_table, _summed_stars(earlier.union(net)), ["feed_id"])
 
 
-class LiveUserTopStars(LiveTables):
-    """`user_top_stars`. The stars of a deleted feed move to the null user's list.
-
-    Refilling a list takes a user's older stars. The job copies the starred entries once, so that
-    no batch has to read the far larger entries table for them.
-    """
+class LiveUserTopStars(LiveStars):
+    """`user_top_stars`. The stars of a deleted feed move to the null user's list."""
 
     result_table = "user_top_stars"
-    stars_table = "first_stars"
 
     def initialize(self) -> None:
-        stars = self.state.replace(self.stars_table, self.base.entries.where("starred"))
-        self.state.replace(self.result_table, self._top_stars(self.base, stars))
+        super().initialize()
+        self.state.replace(self.result_table, self._top_stars(self.tables()))
 
     def apply(self, batch: DataFrame) -> None:
-        feeds_before, entries_before = self.current(FEED_LOG), self._entries()
+        feeds_before, entries_before = map(self.current, self.logs)
         changed_feeds, changed_entries = self.record(batch)
-        feeds, entries = self.current(FEED_LOG), self._entries()
+        feeds, entries = map(self.current, self.logs)
         touched = [
             entries_before.rows(changed_entries.select("id")).where("starred"),
             ENTRY_LOG.surviving(changed_entries).where("starred"),
@@ -237,14 +248,10 @@ class LiveUserTopStars(LiveTables):
             starred = reader.stars_per_feed(entries.rows()).select("feed_id")
             gone = starred.join(feeds.rows().selectExpr("id as feed_id"), "feed_id", "left_anti")
             sources = materialize(sources.union(gone))
-        lists = self._top_stars(self.base.around_feeds(their_feeds), entries.rows(sources))
-        self.state.upsert(self.result_table, lists, ["user_id"], cleared=users)
-
-    def _entries(self) -> ChangedTable:
-        return replace(self.current(ENTRY_LOG), base=self.state.read(self.stars_table))
+        theirs = replace(self.base.around_feeds(their_feeds), entries=entries.rows(sources))
+        self.state.upsert(self.result_table, self._top_stars(theirs), ["user_id"], cleared=users)
 
-    def _top_stars(self, tables: ReaderTables, entries: DataFrame) -> DataFrame:
-        tables = replace(tables, entries=entries)
+    def _top_stars(self, tables: ReaderTables) -> DataFrame:
         return reader.user_top_stars(tables, self.limits.user_stars, self.default_icon)
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.paths import bare_etag
+from feedlens.operators.joins import join_groups, matching
 from feedlens.publishing.plan import UPLOAD, is_action, remote_listing, with_keys
 from feedlens.publishing.stores import ObjectStore, list_objects
 from feedlens.publishing.sync import sync_files
 from feedlens.settings import SyncSettings
 from feedlens.storage.documents import inline_files
+from feedlens.storage.scratch import materialize_counted
 from feedlens.streaming.job import StreamJob
 
 
@@ -36,15 +38,14 @@ class FileUploads(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         arrival = F.col("_metadata.file_modification_time")
-        return stream.select("rel_path", "content", arrival.alias("arrived_at"))
+        return inline_files(stream.select("rel_path", "content", arrival.alias("arrived_at")))
 
     def initialize(self) -> None:
         listing = list_objects(self.spark, self.store, self.settings.key_start)
         self.state.replace(self.etags_table, remote_listing(listing, self.settings))
 
     def apply(self, batch: DataFrame) -> None:
-        newest = F.max(F.struct("arrived_at", "content")).getField("content")
-        files = inline_files(batch.groupBy("rel_path").agg(newest.alias("content")))
+        files = _newest_versions(batch)
         keys = with_keys(batch, self.settings).select("object_key")
         known = self.state.read(self.etags_table, keys)
         plan = sync_files(files, self.store, self.settings, known, allow_empty=True).plan
@@ -65,3 +66,15 @@ class FileUploads(StreamJob):
                 F.when(is_action(UPLOAD), F.col("acl")).alias("acl"),
             )
         )
+
+
+def _newest_versions(files: DataFrame) -> DataFrame:
+    """One row per path. Only the bodies of paths that came more than once are shuffled."""
+    repeated, count = materialize_counted(
+        files.groupBy("rel_path").count().where("count > 1").drop("count")
+    )
+    if not count:
+        return files
+    newest = F.max_by(F.struct(*files.columns), F.struct("arrived_at", "md5")).alias("file")
+    chosen = matching(files, repeated).groupBy("rel_path").agg(newest).select("file.*")
+    return join_groups(files, repeated, ["rel_path"], "left_anti").unionByName(chosen)

@@ -36,7 +36,7 @@ AWKWARD_ZONE = "America/St_Johns"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
-    session = open_session("local[4]", QUICK_SETTINGS | shared)
+    session = open_session("local[4,2]", QUICK_SETTINGS | shared)
     session.conf.set("spark.sql.session.timeZone", AWKWARD_ZONE)
     session.sparkContext.setLogLevel("OFF")
     yield session

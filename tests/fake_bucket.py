@@ -7,6 +7,8 @@ import time
 from pathlib import Path
 from uuid import uuid4
 
+from pyspark import TaskContext
+
 from feedlens.publishing.stores import S3Store
 from feedlens.settings import BucketSettings
 from tests.samples import md5
@@ -108,3 +110,12 @@ class FakeBucket:
 
     def _all(self, kind: str) -> list:
         return list(map(self._load, sorted((self.folder / kind).iterdir())))
+
+
+class CrashingBucket(FakeBucket):
+    """Ends the first attempt of every task right after its first write has gone through."""
+
+    def _log(self, operation: str, keys: list[str]) -> None:
+        super()._log(operation, keys)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor was lost")

@@ -11,7 +11,7 @@ from feedlens.publishing.stores import FolderStore, list_objects
 from feedlens.settings import Limits, SettingsError
 from feedlens.streaming import refresh
 from tests.comparing import column_of
-from tests.samples import write_tree
+from tests.samples import md5, utc, write_tables, write_tree
 
 
 @pytest.fixture
@@ -46,6 +46,13 @@ def test_publish_reports_its_counts(command, spark, tmp_path, capsys):
     assert stored_keys(spark, tmp_path)[:2] == ["www/a.css", "www/about.html"]
 
 
+def test_a_sync_can_trust_an_inventory_instead_of_listing(command, tmp_path, capsys):
+    public = write_tree(tmp_path / "public", {"known": b"1", "new": b"2"})
+    listed = {"remote_objects": [("known", md5(b"1"), 1, utc("2025-01-01"), None, None)]}
+    assert command("sync", public, "--inventory", write_tables(tmp_path / "data", listed)) == cli.OK
+    assert "uploaded 1, skipped 1, deleted 0" in capsys.readouterr().out
+
+
 def test_a_signal_ends_the_loop_after_its_refresh_which_makes_it_healthy(
     command, spark, tmp_path, monkeypatch
 ):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedlens.defaults import SITE, SYNC
 from feedlens.publishing import audits, plan, shelves, site, sql
 from feedlens.publishing.stores import FolderStore, Headers, list_objects
-from feedlens.publishing.sync import NothingToPublish, sync_files, sync_folder
+from feedlens.publishing.sync import NothingToPublish, sync_folder
 from feedlens.settings import BucketSettings, SettingsError, SyncSettings
 from feedlens.sources.folders import scan_folder
 from feedlens.sources.tables import ReaderTables
@@ -17,7 +17,7 @@ from feedlens.storage.documents import INLINE_BYTES_SETTING, PIECE_BYTES_SETTING
 from feedlens.storage.files import read_bytes
 from tests.comparing import assert_matches_sql, job_name, sql_rows
 from tests.expected_site import parsed, site_document
-from tests.fake_bucket import FakeBucket
+from tests.fake_bucket import CrashingBucket, FakeBucket
 from tests.samples import write_tree
 
 STATEMENTS = {
@@ -103,6 +103,13 @@ def test_a_failed_upload_prevents_deletes_and_a_rerun_finishes(spark, folder, bu
     assert bucket.bodies() == MIRRORED
 
 
+def test_tasks_that_die_midway_are_simply_retried(spark, folder, bucket):
+    result = sync_folder(spark, folder, CrashingBucket(bucket.folder).store, SYNC)
+    assert counts(result) == (3, 1, 3)
+    assert bucket.bodies() == MIRRORED
+    assert sum(len(keys) for _, keys in bucket.requests()) > 6
+
+
 def test_a_refused_delete_fails_the_sync(spark, folder, bucket):
     with pytest.raises(Exception, match="AccessDenied"):
         sync_folder(spark, folder, FakeBucket(bucket.folder, locked=["site/"]).store, SYNC)
@@ -110,7 +117,7 @@ def test_a_refused_delete_fails_the_sync(spark, folder, bucket):
 
 def test_deletes_go_in_requests_of_at_most_a_thousand(spark, folder, bucket):
     inventory = spark.range(4500).selectExpr("'site/old/' || id as object_key", "'x' as etag")
-    sync_files(scan_folder(spark, folder), bucket.store, SYNC, objects=inventory)
+    sync_folder(spark, folder, bucket.store, SYNC, objects=inventory)
     sizes = [len(keys) for operation, keys in bucket.requests() if operation == "delete"]
     assert (max(sizes), sum(sizes)) == (1000, 4500)
 

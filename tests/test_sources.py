@@ -90,6 +90,8 @@ def test_an_extract_is_exact_however_the_read_is_divided(spark, messy_dir, tmp_p
         shares = column_of(sizes.groupBy("task").count(), "count")
         assert len(shares) == reads and max(shares) < 1.1 * min(shares)
         assert_holds_tables_of(extract(spark, database, tmp_path / "extract"), messy_dir)
+    stars = extract(spark, database, tmp_path / "extract", only_stars=True).entries
+    assert_matches_sql(stars, messy_dir, "FROM entries WHERE starred")
 
 
 def test_a_database_needs_an_address():

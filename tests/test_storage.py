@@ -122,6 +122,13 @@ def test_pieces_do_not_depend_on_how_the_sort_was_partitioned(spark, tmp_path, c
     assert [str(tmp_path / name) for name in index["pieces"]] == written.pieces
 
 
+def test_lines_keep_their_order_when_file_numbers_outgrow_their_padding(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure("spark.sql.files.maxRecordsPerFile", 1)
+    documents.write_documents(numbered_lines(spark, "many", 1002), str(tmp_path))
+    assert Path(tmp_path, "many").read_bytes() == text_of(1002)
+
+
 def test_a_file_too_large_for_a_row_is_written_apart(spark, tmp_path, configure):
     configure(documents.INLINE_BYTES_SETTING, 200)
     lines = numbered_lines(spark, "large", 300).union(numbered_lines(spark, "small", 5))

@@ -1,7 +1,9 @@
 """Every stream ends with what its batch SQL gives, however its input is cut and interrupted."""
 
+import os
 from contextlib import contextmanager
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -132,3 +134,14 @@ def test_a_replayed_batch_of_uploads_keeps_its_first_actions(spark, tmp_path):
     assert catch_up() == {"site/same": "skip", "site/new.css": "upload"}
     assert bucket.bodies() == {"site/same": b"1", "site/orphan": b"2", "site/new.css": b"3"}
     assert bucket.objects()["site/new.css"]["ACL"] == "public-read"
+
+
+def test_only_the_newest_version_of_a_file_in_a_batch_is_uploaded(spark, tmp_path):
+    bucket = FakeBucket(tmp_path / "bucket")
+    folder = write_tables(tmp_path / "data", {"site_files": [("page", b"old"), ("other", b"1")]})
+    os.utime(Path(folder, "site_files.parquet", "000.parquet"), (1, 1))
+    append_rows(folder, "site_files", [("page", b"new"), ("page", b"new")])
+    job = FileUploads(spark, bucket.store, SYNC, tmp_path / "state")
+    assert job.catch_up(read_stream(spark, folder, "site_files")).count() == 2
+    assert bucket.bodies() == {"site/page": b"new", "site/other": b"1"}
+    assert len(bucket.requests()) == 2
