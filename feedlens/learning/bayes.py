@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.arrays import index_of_largest
 from feedlens.functions.text import words
-from feedlens.operators.coclustering import index_of_largest
 from feedlens.storage.scratch import materialize_measured
 
 # Evidence is kept in whole thousandths of a nat, so that sums don't depend on their order.

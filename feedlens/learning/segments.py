@@ -10,9 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.arrays import index_of_largest
 from feedlens.learning.models import Model
 from feedlens.learning.topics import common_topics
-from feedlens.operators.coclustering import SEED, index_of_largest
+from feedlens.operators.coclustering import SEED
 from feedlens.operators.tasks import literal_rows
 from feedlens.plans.lookups import labelled_feeds
 from feedlens.sources.tables import read_tables

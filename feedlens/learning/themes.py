@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.arrays import in_order
 from feedlens.functions.text import normalized_address
 from feedlens.learning.bayes import each_word, likeliest_class, word_evidence
 from feedlens.learning.models import Model
@@ -14,7 +15,6 @@ from feedlens.operators.bipartite import Bipartite
 from feedlens.operators.coclustering import spectral_clusters
 from feedlens.operators.ranking import top_per_group
 from feedlens.sources.tables import read_tables
-from feedlens.storage.documents import in_order
 from feedlens.storage.scratch import materialize, output_folder
 
 THEME_COUNT = 12

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.groups import max_group_rows
+from feedlens.operators.tasks import task_count
 from feedlens.storage.scratch import materialize, materialize_measured
 
 LEFT, RIGHT = "left", "right"
@@ -77,9 +76,9 @@ class Bipartite:
     def _partitioned(self, edges: DataFrame, side: str) -> DataFrame:
         directed = edges.withColumnsRenamed({side: "source", OTHER_SIDE[side]: "node"})
         salt = F.pmod(F.xxhash64("node"), self._salts())
-        slots = edges.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(slots, self.edge_count // MIN_EDGES_PER_TASK + 1)
-        tasks = max(ceil(self.edge_count / self._edges_per_task), worthwhile)
+        needed = self.edge_count / self._edges_per_task
+        worthwhile = max(needed, self.edge_count / MIN_EDGES_PER_TASK)
+        tasks = task_count(edges.sparkSession, needed, worthwhile)
         return (
             directed.join(self.nodes(side).withColumnRenamed("node", "source"), "source")
             .select("source", salt.alias("salt"), "node")

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil, isqrt
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.groups import max_group_rows
 from feedlens.operators.joins import join_groups
+from feedlens.operators.tasks import task_count
 from feedlens.storage.scratch import materialize
 
 # Matching two rows costs far less than sorting one, so a task takes this many times more of them.
 MATCHES_PER_ROW = 20
-MAX_TASKS = 100_000
 
 
 def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,8 +42,7 @@ def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
         right = _on_grid(right, grids, keys, dealt_over="_width", copied_over="_height")
         on += ["_height", "_width"]
     if all_matches > per_task:
-        wanted = max(ceil(all_matches / per_task), spark.sparkContext.defaultParallelism)
-        left = left.repartition(min(wanted, MAX_TASKS), *on)
+        left = left.repartition(task_count(spark, all_matches / per_task), *on)
     return left.join(right, on).drop("_height", "_width")
 
 

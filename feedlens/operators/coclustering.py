@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, Normalizer, StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.arrays import index_of_largest
 from feedlens.operators.bipartite import LEFT, RIGHT, Bipartite
 from feedlens.storage.scratch import materialize, materialize_measured
 
@@ -18,12 +17,6 @@ SPARE_AXES = 3
 SEED = 1
 
 
-def index_of_largest(values: Sequence[Column]) -> Column:
-    """Which of the values is the largest, from 0; the first on ties, and never a null one."""
-    options = F.array(*values)
-    return (F.array_position(options, F.array_max(options)) - 1).cast("int")
-
-
 def spectral_clusters(graph: Bipartite, clusters: int) -> DataFrame:
     """node, degree and `cluster`, from 0, for the left nodes.
 

@@ -16,8 +16,8 @@ Order = Sequence[Column | str]
 def top(rows: DataFrame, order: Order, limit: int, name: str = "position") -> DataFrame:
     """The first `limit` rows, numbered from 1. Each task passes on at most `limit` rows."""
     require_count("limit", limit)
-    position = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return rows.orderBy(*order).limit(limit).withColumn(name, position)
+    listed = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
+    return listed.withColumn(name, F.monotonically_increasing_id() + 1)
 
 
 def top_per_group(

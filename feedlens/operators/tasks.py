@@ -16,6 +16,7 @@ from feedlens.storage.scratch import materialize_measured
 
 Rows = Iterator[dict]
 
+MAX_TASKS = 100_000
 ITEMS_PER_TASK = 10_000
 ITEMS_BEFORE_SPREADING = 1000
 BYTES_PER_TASK = 256 * 1024 * 1024
@@ -29,11 +30,16 @@ def literal_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFram
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(row_type)), row_type)
 
 
+def task_count(spark: SparkSession, needed: float, worthwhile: float = MAX_TASKS) -> int:
+    """As many tasks as are `needed` or keep all cores busy, but no more than are `worthwhile`."""
+    wanted = max(needed, spark.sparkContext.defaultParallelism)
+    return max(1, ceil(min(wanted, worthwhile, MAX_TASKS)))
+
+
 def spread(rows: DataFrame, items: int, size_bytes: int = 0) -> DataFrame:
     """Deal rows out by the work they stand for, which Spark can't tell from their own size."""
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    needed = max(ceil(items / ITEMS_PER_TASK), ceil(size_bytes / BYTES_PER_TASK), slots)
-    return rows.repartition(max(1, min(needed, items)))
+    needed = max(items / ITEMS_PER_TASK, size_bytes / BYTES_PER_TASK)
+    return rows.repartition(task_count(rows.sparkSession, needed, worthwhile=items))
 
 
 def map_rows(rows: DataFrame, work: Callable[[Rows], Iterable[dict]], schema: str) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.arrays import in_order
 from feedlens.functions.markup import json_object
 from feedlens.functions.times import instant, utc_text, utc_week
 from feedlens.operators.ranking import top_per_group
@@ -15,7 +16,7 @@ from feedlens.operators.tasks import literal_rows
 from feedlens.plans.articles import held_articles
 from feedlens.plans.lookups import dated_stars
 from feedlens.sources.tables import read_tables
-from feedlens.storage.documents import in_order, inline_files, save_contents
+from feedlens.storage.documents import inline_files, save_contents
 from feedlens.storage.files import below, children, is_file, make_folder
 from feedlens.storage.scratch import output_folder, qualified, scratch_scope
 

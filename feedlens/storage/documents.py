@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.arrays import in_order
 from feedlens.operators.joins import join_groups
 from feedlens.operators.tasks import Rows, literal_rows, map_rows
 from feedlens.storage.files import (
@@ -70,12 +71,6 @@ def inline_files(contents: DataFrame) -> DataFrame:
     )
 
 
-def in_order(place: Column | str, value: Column | str) -> Column:
-    """Aggregate: a group's values as an array, sorted by their unique `place`."""
-    pair = F.named_struct(F.lit("place"), place, F.lit("value"), value)
-    return F.sort_array(F.collect_list(pair)).getField("value")
-
-
 def assemble_files(lines: DataFrame, folder: str) -> DataFrame:
     """Make many files, most of them small, from their lines.
 

@@ -22,7 +22,7 @@ from feedlens.sources.schemas import SCHEMAS
 from feedlens.sources.tables import ReaderTables, table_location
 from feedlens.storage.files import below, write_file
 from feedlens.storage.scratch import output_folder, scratch_scope
-from feedlens.streaming.reports import LiveStars
+from feedlens.streaming.tables import LiveStars
 
 logger = logging.getLogger(__name__)
 

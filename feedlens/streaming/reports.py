@@ -1,120 +1,27 @@
 """The site's reports, kept current from the change logs.
 
 Each job starts from the full report. A batch then recomputes only the feeds or users that it
-touches, with the same plans as the batch reports, and upserts those rows. The winning change of
-every id is stored, so the outcome doesn't depend on order, repeats or batching.
+touches, with the same plans as the batch reports, and upserts those rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators.changes import ENTRY_LOG, FEED_LOG, ChangedTable, ChangeLog
+from feedlens.operators.changes import ENTRY_LOG, FEED_LOG, ChangedTable
 from feedlens.operators.joins import restricted
 from feedlens.operators.ranking import top
 from feedlens.plans import reader
 from feedlens.plans.lookups import with_owner
-from feedlens.session import concurrently
-from feedlens.settings import BLANK_ICON, Limits
 from feedlens.sources.tables import ReaderTables
 from feedlens.storage.scratch import materialize, materialize_measured, output_folder
-from feedlens.streaming.job import StreamJob, changes_in, read_changes
-
-
-class LiveTables(StreamJob):
-    """The reader's tables with the change logs applied. Subclasses add a report on top."""
-
-    logs: tuple[ChangeLog, ...] = (FEED_LOG, ENTRY_LOG)
-    result_table = ENTRY_LOG.name
-
-    def __init__(
-        self,
-        base: ReaderTables,
-        state_dir: str,
-        limits: Limits = Limits(),
-        default_icon: str = BLANK_ICON,
-    ) -> None:
-        super().__init__(base.feeds.sparkSession, state_dir)
-        self.base = base
-        self.limits = limits
-        self.default_icon = default_icon
-
-    def current(self, log: ChangeLog) -> ChangedTable:
-        """A log's table after the changes recorded so far. Later ones don't alter the result."""
-        winners = self.state.read(log.name) if log.name in self.state else None
-        return ChangedTable(log, getattr(self.base, log.table), winners)
-
-    def tables(self) -> ReaderTables:
-        """All tables after the changes recorded so far."""
-        return replace(self.base, **{log.table: self.current(log).rows() for log in self.logs})
-
-    def record(self, batch: DataFrame) -> list[DataFrame]:
-        """Store a batch's changes, and return for each of `logs` those that took effect."""
-
-        def store(log: ChangeLog) -> DataFrame:
-            return log.record(self.state, log.name, changes_in(batch, log))
-
-        return concurrently(self.spark, store, self.logs)
-
-    def apply(self, batch: DataFrame) -> None:
-        self.record(batch)
-
-    def catch_up_with(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """`catch_up` with the change logs of a data folder."""
-        changes = read_changes(self.spark, data_dir, *self.logs, files_per_batch=files_per_batch)
-        return self.catch_up(changes)
-
-    def _update_top_list(
-        self,
-        name: str,
-        arrivals: DataFrame,
-        changed_keys: DataFrame,
-        order: Sequence[Column],
-        limit: int,
-        from_scratch: Callable[[], DataFrame],
-    ) -> None:
-        """Merge the best of a batch's rows into a stored top list, dropping outdated ones.
-
-        Nothing unlisted can come before the old list's last row. So the whole table is searched
-        again only when fewer than `limit` valid rows are left down to that point.
-        """
-        (key,) = changed_keys.columns
-        listed = self.state.read(name).withColumn("listed", F.lit(True))
-        outdated = restricted(changed_keys, key, listed, key).withColumn("outdated", F.lit(True))
-        both = listed.join(outdated, key, "left").unionByName(arrivals, allowMissingColumns=True)
-        merged, measured = materialize_measured(
-            top(both, [*order, F.asc_nulls_first("listed")], 2 * limit),
-            listed_rows=F.count("listed"),
-            outdated_rows=F.count("outdated"),
-            certain_rows=F.max(F.when(F.col("listed"), F.col("position"))),
-        )
-        was_full = measured["listed_rows"] == limit > 0
-        if was_full and measured["certain_rows"] - measured["outdated_rows"] < limit:
-            self.state.replace(name, from_scratch())
-        else:
-            valid = merged.where(F.isnull("outdated"))
-            self.state.replace(name, top(valid, order, limit).select(*arrivals.columns))
-
-
-class LiveStars(LiveTables):
-    """Live tables for reports that read whole stars again and again, but no other entries.
-
-    The starred entries are copied once, so that the far larger entries table is never read again.
-    """
-
-    stars_table = "first_stars"
-
-    def initialize(self) -> None:
-        self.state.replace(self.stars_table, self.base.entries.where("starred"))
-
-    def current(self, log: ChangeLog) -> ChangedTable:
-        table = super().current(log)
-        return replace(table, base=self.state.read(self.stars_table)) if log is ENTRY_LOG else table
+from feedlens.streaming.tables import LiveStars, LiveTables
+from feedlens.streaming.top_lists import updated_top_list
 
 
 class LiveFeedCatalog(LiveTables):
@@ -135,14 +42,15 @@ class LiveFeedCatalog(LiveTables):
         feed_ids = changed.select(F.col("id").alias("feed_id"))
         rows = reader.catalog_rows(touched, self.default_icon)
         stored = self.state.upsert(self.result_table, rows, ["feed_id"], cleared=feed_ids)
-        self._update_top_list(
-            self.recent_table,
+        newest = updated_top_list(
+            self.state.read(self.recent_table),
             self._newest(stored),
             feed_ids,
             reader.newest_feed_first(),
             self.limits.new_feeds,
             lambda: self._newest(self.state.read(self.result_table)),
         )
+        self.state.replace(self.recent_table, newest)
 
     def _newest(self, catalog: DataFrame) -> DataFrame:
         listed = top(catalog, reader.newest_feed_first(), self.limits.new_feeds)
@@ -160,14 +68,15 @@ class LiveRecentStars(LiveTables):
 
     def apply(self, batch: DataFrame) -> None:
         (changed,) = self.record(batch)
-        self._update_top_list(
-            self.result_table,
+        newest = updated_top_list(
+            self.state.read(self.result_table),
             self._newest(replace(self.base, entries=ENTRY_LOG.surviving(changed))),
             changed.select(F.col("id").alias("entry_id")),
             reader.newest_star_first("entry_changed_at"),
             self.limits.new_stars,
             lambda: self._newest(self.tables()),
         )
+        self.state.replace(self.result_table, newest)
 
     def _newest(self, tables: ReaderTables) -> DataFrame:
         return reader.recent_stars(tables, self.limits.new_stars, self.default_icon)

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens import defaults
+from feedlens.functions.arrays import in_order
 from feedlens.functions.markup import glued
 from feedlens.plans.reader import with_icons
 from feedlens.settings import SiteSettings
 from feedlens.sources.tables import ReaderTables
-from feedlens.storage.documents import in_order
 from feedlens.storage.files import below, make_folder, read_bytes, write_file
 from feedlens.storage.scratch import OwnFolder, materialize, output_folder, qualified, scratch_scope
 from feedlens.storage.table_set import COMMIT_FILE

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens import defaults
+from feedlens.functions.arrays import in_order
 from feedlens.functions.text import printed
 from feedlens.plans import reader
 from feedlens.settings import SiteSettings
 from feedlens.sources.tables import ReaderTables
-from feedlens.storage.documents import assemble_files, in_order, read_texts, save_contents
+from feedlens.storage.documents import assemble_files, read_texts, save_contents
 from feedlens.storage.scratch import materialize, output_folder, qualified
 from feedlens.website import display, html_text
 from feedlens.website.records import is_kind, outline, shelf_path, shelf_records

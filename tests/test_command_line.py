@@ -2,6 +2,7 @@
 
 import os
 import signal
+from pathlib import Path
 
 import pytest
 
@@ -77,6 +78,11 @@ def test_any_job_can_be_listed_and_run(command, spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "rows")).count() == 3
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in cli.ready_made_jobs() if f"| `{name}` |" not in guide] == []
+
+
 @pytest.mark.parametrize(
     ("name", "settings", "complaint"),
     [
