@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +12,11 @@ from pyspark.sql import functions as F
 from feedlens.functions.arrays import index_of_largest
 from feedlens.learning.models import Model
 from feedlens.learning.topics import common_topics
-from feedlens.operators.coclustering import SEED
+from feedlens.operators.kmeans import fit_kmeans
 from feedlens.operators.tasks import literal_rows
 from feedlens.plans.lookups import labelled_feeds
 from feedlens.sources.tables import read_tables
-from feedlens.storage.scratch import materialize, output_folder
+from feedlens.storage.scratch import materialize, materialize_counted, output_folder
 
 SEGMENT_COUNT = 8
 SEGMENT_SCHEMA = (
@@ -36,8 +35,9 @@ class SegmentModel(Model):
         """Cluster the topic mixes in rows of user_id and label with k-means."""
         topics, centres = common_topics(labelled), []
         if not _on_topics(labelled, topics).isEmpty():
-            points = _mixes(labelled, topics).select(array_to_vector("mix").alias("features"))
-            centres = KMeans(k=segments, seed=SEED).fit(materialize(points)).clusterCenters()
+            mixes, count = materialize_counted(_mixes(labelled, topics))
+            points = mixes.withColumn("features", array_to_vector("mix"))
+            centres = fit_kmeans(points, "user_id", count, k=segments).clusterCenters()
         rows = [
             {"segment": number, "topics": topics, "centre": centre.tolist()}
             for number, centre in enumerate(centres)

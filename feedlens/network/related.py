@@ -59,7 +59,11 @@ def related_addresses(graph: FollowGraph, limit: int) -> DataFrame:
 
 
 def related_feeds(feeds: DataFrame, limit: int = 10) -> DataFrame:
-    """For every address, the others with the largest share of followers in common."""
+    """For every address, the others with the largest share of followers in common.
+
+    `similarity` is the people who follow both, divided by those who follow either, and at least
+    two must follow both. Ties go to the pair with more `shared` followers, then by address.
+    """
     return related_addresses(FollowGraph.of(follows(feeds)), limit).select(
         F.col("feed_url_a").alias("feed_url"),
         "position",

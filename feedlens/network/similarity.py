@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedlens.network.follows import FollowGraph, follows, set_fingerprint
 from feedlens.operators.blocks import blocked_join, blocked_self_join, suffixed
 from feedlens.operators.components import both_directions, connected_components
-from feedlens.operators.groups import Groups, max_group_rows
+from feedlens.operators.groups import Groups, Running, max_group_rows, total
 from feedlens.operators.joins import join_groups
 from feedlens.operators.ranking import top_per_group
 from feedlens.sources.tables import read_table
@@ -29,6 +29,9 @@ LOOSE = Fraction(3, 10)
 # Each shelf is hashed into a bitmap of these 64-bit words, which rules out most candidates.
 BITMAP_WORDS = ("bits_0", "bits_1")
 
+# These two 64-bit columns identify the rest of a sorted shelf after one of its addresses.
+REST_HASHES = ("rest_high", "rest_low")
+
 # The hardest loose pair, 3 shared of 10, meets in one band in 15: 40 bands miss 6% of those at
 # most. They miss far fewer in practice, as small shelves also meet across different bands.
 MINHASH_BANDS = 40
@@ -92,20 +95,19 @@ class Shelves:
         its rarest address to its most popular, similar shelves must meet among their first few.
         So the most popular addresses, which would pair up everyone, never make a candidate.
         """
-        items = self.contents.join(self._summaries, "shelf")
-        by_shelf = Groups(("shelf",), sliced=self.largest > max_group_rows(items.sparkSession))
-        ranked = by_shelf.numbered(items, [F.desc("followers"), F.desc("address")], "left")
-        size, left = F.col("size"), F.col("left")
-        can_reach_smaller = (left >= MIN_SHARED) & _at_least(left, size, threshold)
-        prefixes = materialize(ranked.where(can_reach_smaller & (F.col("followers") > 1)))
-        short_prefixes = prefixes.where(_suffices(left, 2 * size, threshold))
-        meetings = blocked_join(
-            suffixed(short_prefixes, "_a", ["address"]),
-            suffixed(prefixes, "_b", ["address"]),
-            ["address"],
-        )
-        enough_left = _suffices(F.least("left_a", "left_b"), _both_sizes(), threshold)
-        return self._verified(meetings.where(enough_left), threshold)
+        prefixes = self._prefixes(threshold)
+        return self._verified(_meetings(prefixes, prefixes, threshold), threshold)
+
+    def links(self, threshold: Fraction) -> DataFrame:
+        """Enough of the pairs in `similar` to connect the same shelves.
+
+        Where shelves are equal from some address onward, the smallest of them resembles every
+        shelf that first meets one of the others there. So it can stand in for them all, and a
+        crowd of near copies gives a link per shelf instead of one per pair.
+        """
+        prefixes = self._prefixes(threshold)
+        stand_ins = top_per_group(prefixes, ["address", *REST_HASHES], ["size", "shelf"], 1)
+        return self._verified(_meetings(materialize(stand_ins), prefixes, threshold), threshold)
 
     def probably_similar(self, threshold: Fraction) -> DataFrame:
         """Most of the pairs that `similar` gives, and no others, at a fixed cost per shelf.
@@ -160,6 +162,22 @@ class Shelves:
     def _summaries(self) -> DataFrame:
         return self.comparable.select("shelf", "size", *BITMAP_WORDS)
 
+    def _prefixes(self, threshold: Fraction) -> DataFrame:
+        """The addresses at which a shelf can first meet a similar one.
+
+        `left` counts an address and those after it, and REST_HASHES identify those after it.
+        """
+        items = self.contents.join(self._summaries, "shelf").where("followers > 1")
+        by_shelf = Groups(("shelf",), sliced=self.largest > max_group_rows(items.sparkSession))
+        ranked = by_shelf.before(
+            items,
+            [F.desc("followers"), F.desc("address")],
+            left=total(F.lit(1)),
+            **{key: Running(F.xxhash64(F.lit(key), "address"), F.bit_xor) for key in REST_HASHES},
+        ).withColumn("left", F.col("left") + 1)
+        size, left = F.col("size"), F.col("left")
+        return materialize(ranked.where((left >= MIN_SHARED) & _at_least(left, size, threshold)))
+
     def _verified(self, meetings: DataFrame, threshold: Fraction) -> DataFrame:
         """Count the shared addresses of candidates, by looking up the smaller shelf's rows."""
         # Every bit in which two bitmaps differ proves an address that only one shelf has.
@@ -185,6 +203,16 @@ class Shelves:
         )
 
 
+def _meetings(smaller: DataFrame, larger: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of prefix rows with one address, after which enough is left on both shelves."""
+    early_enough = _suffices(F.col("left"), 2 * F.col("size"), threshold)
+    return blocked_join(
+        suffixed(smaller.where(early_enough).drop(*REST_HASHES), "_a", ["address"]),
+        suffixed(larger.drop(*REST_HASHES), "_b", ["address"]),
+        ["address"],
+    ).where(_suffices(F.least("left_a", "left_b"), _both_sizes(), threshold))
+
+
 def _minhash_pairs(members: str) -> Column:
     """The distinct pairs of an array's members that hash lowest in some band, each one sorted."""
 
@@ -222,7 +250,8 @@ def loosely_similar_readers(feeds: DataFrame, threshold: Fraction = LOOSE) -> Da
 def feed_suggestions(feeds: DataFrame, limit: int = 10) -> DataFrame:
     """For each person, the addresses that most of their close neighbours follow and they don't.
 
-    `via_user_id` is the lowest of those neighbours. The lists are made once per distinct shelf.
+    Neighbours are the partners in `similar_readers`, and `via_user_id` is the lowest who follows
+    the address. Ties go by its followers overall. The lists are made once per distinct shelf.
     """
     shelves = Shelves.of(feeds)
     neighbours = both_directions(shelves.similar(CLOSE), "shelf_a", "shelf_b").join(
@@ -246,7 +275,7 @@ def feed_suggestions(feeds: DataFrame, limit: int = 10) -> DataFrame:
 def reader_circles(feeds: DataFrame) -> DataFrame:
     """Everyone's circle: the people linked to them by a chain of close shelves."""
     shelves = Shelves.of(feeds)
-    components = connected_components(shelves.similar(CLOSE).select("shelf_a", "shelf_b"))
+    components = connected_components(shelves.links(CLOSE).select("shelf_a", "shelf_b"))
     unlinked = F.when(F.col("size") >= MIN_SHARED, F.col("shelf")).otherwise(F.col("user_id"))
     members = shelves.owners.join(components.toDF("shelf", "component"), "shelf", "left").select(
         "user_id", F.coalesce("component", unlinked).alias("circle_id")

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, Normalizer, StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.arrays import index_of_largest
 from feedlens.operators.bipartite import LEFT, RIGHT, Bipartite
+from feedlens.operators.kmeans import clustered
 from feedlens.storage.scratch import materialize, materialize_measured
 
 SMOOTHING_TRIPS = 6
 SPARE_AXES = 3
-SEED = 1
 
 
 def spectral_clusters(graph: Bipartite, clusters: int) -> DataFrame:
@@ -46,11 +45,11 @@ def spectral_clusters(graph: Bipartite, clusters: int) -> DataFrame:
         VectorAssembler(inputCols=axes, outputCol="vector"),
         PCA(k=clusters, inputCol="vector", outputCol="leading"),
         StandardScaler(inputCol="leading", outputCol="whitened"),
-        Normalizer(inputCol="whitened", outputCol="direction"),
-        KMeans(k=clusters, seed=SEED, maxIter=15, featuresCol="direction", predictionCol="cluster"),
+        Normalizer(inputCol="whitened", outputCol="features"),
     ]
-    clustered = Pipeline(stages=stages).fit(vectors).transform(vectors)
-    return clustered.select("node", "degree", "cluster")
+    directions = Pipeline(stages=stages).fit(vectors).transform(vectors)
+    grouped = clustered(directions, "node", graph.node_counts[LEFT], clusters)
+    return grouped.select("node", "degree", "cluster")
 
 
 def best_clusters(graph: Bipartite, labels: DataFrame, side: str, clusters: int) -> DataFrame:

@@ -42,6 +42,13 @@ def spread(rows: DataFrame, items: int, size_bytes: int = 0) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession, needed, worthwhile=items))
 
 
+def one_per_task(rows: DataFrame, count: int) -> DataFrame:
+    """Give each of a few heavy items its own task. A plain repartition would let some clump."""
+    numbered = rows.coalesce(1).withColumn("_task", F.monotonically_increasing_id().cast("int"))
+    tasks = task_count(rows.sparkSession, count, worthwhile=count)
+    return numbered.repartitionById(tasks, "_task").drop("_task")
+
+
 def map_rows(rows: DataFrame, work: Callable[[Rows], Iterable[dict]], schema: str) -> DataFrame:
     """Run `work` once per partition, on dicts that travel in Arrow batches of bounded size.
 

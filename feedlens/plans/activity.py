@@ -26,6 +26,7 @@ def feed_cadence(feeds: DataFrame, entries: DataFrame, as_of: datetime) -> DataF
     """Per feed: entries, stars, the median gap between publish times, and whether it is dormant.
 
     Publish times that are implausibly old or after `as_of` are ignored; equal ones count once.
+    A feed is dormant unless it published in the 90 days before `as_of`.
     """
     published = F.col("published_at")
     plausible = published.between(instant(EARLIEST_PLAUSIBLE), instant(as_of))
@@ -74,7 +75,11 @@ def reading_rollup(entries: DataFrame, feeds: DataFrame, categories: DataFrame)
 
 
 def reader_retention(entries: DataFrame, feeds: DataFrame) -> DataFrame:
-    """For the people who first starred in each UTC month, how many starred in each later one."""
+    """For the people who first starred in each UTC month, how many starred in each later one.
+
+    `cohort` is the first day of that month. People may skip months and return; a month in which
+    none of a cohort starred has no row.
+    """
     months = dated_stars(entries).select("feed_id", utc_month("changed_at").alias("month"))
     active = with_owner(months, feeds).select("user_id", "month").distinct()
     cohorts = active.groupBy("user_id").agg(F.min("month").alias("cohort"))

@@ -23,7 +23,11 @@ def held_articles(entries: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def shared_stars(entries: DataFrame, feeds: DataFrame, min_starrers: int = 2) -> DataFrame:
-    """Articles that several people starred, and what share of their receivers that is."""
+    """Articles that several people starred, and what share of their receivers that is.
+
+    `title` is that of the starred entry with the lowest id. The two times span the changes of the
+    starred entries.
+    """
     held = held_articles(entries, feeds)
     shared = (
         held.where("starred")
@@ -51,7 +55,8 @@ def shared_stars(entries: DataFrame, feeds: DataFrame, min_starrers: int = 2) ->
 def missed_stars(entries: DataFrame, feeds: DataFrame, limit: int = 10) -> DataFrame:
     """For each person, the most starred articles that they received but didn't star.
 
-    Titles are fetched for the listed entries only, so they stay out of the earlier shuffles.
+    `entry_id` is their last entry of the article, and the higher one wins a tie. Titles are
+    fetched for the listed entries only, so they stay out of the earlier shuffles.
     """
     held = held_articles(entries, feeds)
     starrers = F.count_distinct("user_id").alias("starrers")
@@ -70,6 +75,7 @@ def missed_stars(entries: DataFrame, feeds: DataFrame, limit: int = 10) -> DataF
 def early_starrers(entries: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per person: starred articles, how many others share, and how often they came first.
 
+    Someone's time for an article is their earliest star of it, and people who tie are all first.
     `later_stars` sums the people who starred the same article strictly later. It comes from a
     running count over each article's distinct times, not from pairs of people.
     """

@@ -28,7 +28,10 @@ ARCHIVE_SCHEMA = (
 
 
 def weekly_digest(entries: DataFrame, feeds: DataFrame, limit: int = 20) -> DataFrame:
-    """The articles that most people starred in each UTC week, which starts on Monday."""
+    """The articles that most people starred in each UTC week, which starts on Monday.
+
+    Ties go to the article that changed last, then by url. `title` is that of the first entry.
+    """
     articles = (
         held_articles(dated_stars(entries), feeds)
         .groupBy(utc_week("changed_at").alias("week_start"), "url")

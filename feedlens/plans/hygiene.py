@@ -14,7 +14,9 @@ from feedlens.sources.tables import read_table, read_tables
 def icon_audit(icons: DataFrame, feed_icons: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per icon: whether its bytes match its declared type, its first copy, and its feeds.
 
-    Copies are found by SHA-256, so no image is shuffled.
+    `status` is 'empty', 'unknown' if the bytes are no known image, 'wrong_type' or 'ok'.
+    `first_icon_id` is the lowest id with equal bytes. It is found by SHA-256, so no image is
+    shuffled. `feed_count` leaves out links from feeds that don't exist.
     """
     size = F.coalesce(F.length("content"), F.lit(0)).cast("long")
     examined = icons.select(

@@ -19,7 +19,11 @@ BASELINE_WEEKS = 4
 
 
 def popular_feeds(feeds: DataFrame, entries: DataFrame) -> DataFrame:
-    """Every feed address with its usual title, followers and stars, ranked by followers."""
+    """Every feed address with its usual title, followers and stars, ranked by followers.
+
+    Addresses are compared exactly. `followers` counts people and `subscriptions` their feeds.
+    People can rename a feed, so `title` is the one that most feeds have; the first on ties.
+    """
     addressed = feeds.where(has_text("feed_url")).withColumnRenamed("id", "feed_id")
     counts = (
         addressed.join(stars_per_feed(entries), "feed_id", "left")
@@ -45,7 +49,11 @@ def popular_feeds(feeds: DataFrame, entries: DataFrame) -> DataFrame:
 def category_directory(
     feeds: DataFrame, categories: DataFrame, limit: int = 10, min_users: int = 2
 ) -> DataFrame:
-    """For each category label that several people use, the feeds most often filed under it."""
+    """For each category label that several people use, the feeds most often filed under it.
+
+    `filers` and `label_users` count people, so filing an address twice doesn't lift it. Ties go
+    by address. Feeds that lack an owner, a label or an address are ignored.
+    """
     filings = (
         labelled_feeds(feeds.where(has_text("feed_url")), categories)
         .select("label", "feed_url", "user_id")
@@ -62,7 +70,11 @@ def category_directory(
 
 
 def top_authors(entries: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Every author who has a star, ranked by the number of people who starred them."""
+    """Every author who has a star, ranked by the number of people who starred them.
+
+    Case and surplus spaces in a byline don't matter; a joint byline is one author. `articles`
+    counts distinct urls, starred or not. Entries whose feed has no owner are ignored.
+    """
     signed = entries.withColumn("author", author_name("author")).where(F.isnotnull("author"))
     starred = (
         with_owner(signed.where("starred"), feeds)
@@ -81,7 +93,8 @@ def top_authors(entries: DataFrame, feeds: DataFrame) -> DataFrame:
 def trending_feeds(entries: DataFrame, feeds: DataFrame, as_of: datetime) -> DataFrame:
     """Each address's stars in the week before `as_of`, against its weekly mean before that.
 
-    One is added to both sides of `growth`, so that a first star isn't infinite growth.
+    A star's time is its entry's last change, and both spans exclude their end. One is added to
+    both sides of `growth`, so that a first star isn't infinite growth.
     """
     time = F.col("changed_at")
     start = as_of - timedelta(weeks=1 + BASELINE_WEEKS)

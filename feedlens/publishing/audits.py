@@ -81,7 +81,10 @@ def bucket_usage(files: DataFrame, objects: DataFrame, settings: SyncSettings) -
 
 
 def moved_objects(files: DataFrame, objects: DataFrame, settings: SyncSettings) -> DataFrame:
-    """Pending uploads whose bytes an orphan already holds, as after a file was renamed."""
+    """Pending uploads whose bytes an orphan already holds, as after a file was renamed.
+
+    `source_key` is the first such orphan by key. Empty files are left out, as all of them match.
+    """
     wanted = with_keys(files, settings).select("object_key")
     sources = (
         remote_listing(objects, settings)
@@ -97,7 +100,11 @@ def moved_objects(files: DataFrame, objects: DataFrame, settings: SyncSettings)
 def site_status(
     files: DataFrame, objects: DataFrame, runs: DataFrame, settings: SyncSettings, as_of: datetime
 ) -> DataFrame:
-    """Each site's pending uploads and deletes, next to the health of its refresh job."""
+    """Each site's pending uploads and deletes, next to the health of its refresh job.
+
+    A site is a top folder below the prefix, and its job has the same name. Files outside any
+    folder belong to the site ''. A site without runs counts as unhealthy.
+    """
     pending = (
         sync_plan(files, objects, settings)
         .groupBy(F.coalesce(_site_of_key(settings), F.lit("")).alias("site"))

@@ -15,7 +15,7 @@ from feedlens.publishing.stores import FolderStore, ObjectStore, list_objects
 from feedlens.publishing.sync import SyncResult, sync_files
 from feedlens.settings import SiteSettings, SyncSettings
 from feedlens.sources.tables import ReaderTables, read_table
-from feedlens.storage.documents import assemble_files, read_pieces
+from feedlens.storage.documents import assemble_files, read_texts
 from feedlens.storage.scratch import materialize, output_folder, scratch_folder
 from feedlens.website.json_text import shelf_fragment
 from feedlens.website.records import outline, shelf_owner, shelf_path, shelf_records
@@ -44,7 +44,8 @@ def stored_shelf_sizes(
     """object_key, feeds and stars: the records counted in each shelf that is stored now."""
     stored = list_objects(spark, store, sync.key_start)
     count, size_bytes = stored.agg(F.count("*"), F.sum("size_bytes")).first()
-    pieces = read_pieces(spread(stored, count, size_bytes or 0), "object_key")
+    singly = stored.withColumn("piece", F.explode("pieces")).withColumn("pieces", F.array("piece"))
+    pieces = read_texts(spread(singly, count, size_bytes or 0), "object_key")
     # Every record ends in '}' and a tab, and a star's last field is its place on the shelf.
     records = F.regexp_count("text", F.lit(r"\}\t"))
     stars = F.regexp_count("text", F.lit(r'"starred_order":\d+\}\t'))

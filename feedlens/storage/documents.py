@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.arrays import in_order
 from feedlens.operators.joins import join_groups
-from feedlens.operators.tasks import Rows, literal_rows, map_rows
+from feedlens.operators.tasks import Rows, literal_rows, map_rows, one_per_task
 from feedlens.storage.files import (
     CHUNK_BYTES,
     Child,
@@ -110,22 +110,14 @@ def save_contents(files: DataFrame, folder: str) -> DataFrame:
     return materialize(map_rows(contents, save, "rel_path string, pieces array<string>"))
 
 
-def read_pieces(files: DataFrame, key: str) -> DataFrame:
-    """One row per piece of each file: its string column `key`, `piece` from 0, and `text`."""
+def read_texts(files: DataFrame, key: str = "rel_path") -> DataFrame:
+    """The string column `key` of each row, and the `text` of its pieces."""
 
     def read(rows: Rows) -> Rows:
         for row in rows:
-            yield {key: row[key], "piece": row["piece"], "text": read_bytes(row["location"])}
+            yield {key: row[key], "text": b"".join(map(read_bytes, row["pieces"]))}
 
-    pieces = files.select(key, F.posexplode("pieces").alias("piece", "location"))
-    contents = map_rows(pieces, read, f"{key} string, piece int, text binary")
-    return contents.withColumn("text", F.col("text").cast("string"))
-
-
-def read_texts(files: DataFrame) -> DataFrame:
-    """rel_path and the whole `text` of each file, which must therefore fit in a row."""
-    whole = F.array_join(in_order("piece", "text"), "").alias("text")
-    return read_pieces(files, "rel_path").groupBy("rel_path").agg(whole)
+    return map_rows(files.select(key, "pieces"), read, f"{key} string, text string")
 
 
 def write_documents(lines: DataFrame, folder: str, line: Column | str = "line") -> DataFrame:
@@ -150,7 +142,7 @@ def write_documents(lines: DataFrame, folder: str, line: Column | str = "line")
             .text(sorted_text, compression="none")
         )
         copies = list(_planned_copies(spark, sorted_text, folder))
-        tasks = literal_rows(spark, copies, _COPY_SCHEMA).repartition(max(len(copies), 1))
+        tasks = one_per_task(literal_rows(spark, copies, _COPY_SCHEMA), len(copies))
         pieces = map_rows(tasks, _copy, "rel_path string, target string, size long, md5 string")
         by_file = defaultdict(list)
         for piece in sorted(pieces.collect()):

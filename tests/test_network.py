@@ -54,6 +54,24 @@ def test_barely_similar_readers_are_found_among_a_crowd_with_the_same_two_feeds(
     assert_most_loose_pairs_are_found(spark, folder_of_shelves(tmp_path, shelves))
 
 
+def test_a_crowd_of_near_copies_forms_a_circle_without_being_paired_up(spark, tmp_path):
+    shelves = [[*"starter pack", user // 3, f"own {user}"] for user in range(3000)]
+    feeds = read_table(spark, folder_of_shelves(tmp_path, shelves), "feeds")
+    assert similarity.Shelves.of(feeds).links(similarity.CLOSE).count() < 2 * len(shelves)
+    circles = similarity.reader_circles(feeds).drop("user_id").distinct()
+    assert circles.collect() == [(0, len(shelves))]
+
+
+def test_links_connect_exactly_the_shelves_that_all_pairs_do(spark, tmp_path):
+    dice = Random(8)
+    shelves = [
+        [f"{user % 40}/{int(dice.expovariate(0.25))}" for _ in range(dice.randint(3, 9))]
+        for user in range(600)
+    ]
+    folder = folder_of_shelves(tmp_path, shelves)
+    assert_matches_sql(similarity.run_reader_circles(spark, folder), folder, sql.READER_CIRCLES)
+
+
 def test_related_feeds_count_huge_shelves_exactly(spark, tmp_path, hot_groups):
     dice = Random(3)
     sizes = [60, 55, 40, 40, 9, *(dice.randint(1, 6) for _ in range(60))]

@@ -6,6 +6,7 @@ from random import Random
 from statistics import median
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,7 @@ from feedlens.operators.frequent import frequent_values
 from feedlens.operators.groups import GROUP_ROWS_SETTING, Groups, highest, lowest, total
 from feedlens.operators.intervals import latest_covering
 from feedlens.operators.joins import matching, restricted
+from feedlens.operators.kmeans import clustered
 from feedlens.operators.ranking import rank_by_count, top_per_group
 from tests.comparing import breadth_first, column_of
 
@@ -162,6 +164,23 @@ def test_frequent_values_err_low_by_a_bounded_amount(frame, dice, configure):
     assert all(0 <= exact[value] - estimates[value] <= exact.total() / 20 for value in exact)
 
 
+def test_clusters_of_unequal_size_are_found_however_the_rows_lie(frame, dice):
+    blobs = [blob for blob, size in enumerate([300, 200, 20, 15, 10]) for _ in range(size)]
+    rows = [(n, [dice.gauss(10 * blob), dice.gauss()]) for n, blob in enumerate(blobs)]
+    found = []
+    for ordered in (rows, rows[::-1]):
+        points = frame(ordered, "n long, at array<double>").repartition(2 + len(found))
+        grouped = clustered(points.withColumn("features", array_to_vector("at")), "n", len(rows), 5)
+        found.append(column_of(grouped.orderBy("n"), "cluster"))
+    assert found[0] == found[1]
+    assert len(set(zip(blobs, found[0]))) == len(set(found[0])) == 5
+
+
+def test_heavy_items_never_share_a_task(spark):
+    dealt = tasks.one_per_task(spark.range(9, numPartitions=9), 9)
+    assert dealt.select(F.spark_partition_id()).distinct().count() == 9
+
+
 def test_a_crawl_hands_back_what_is_beyond_its_share(spark, monkeypatch):
     monkeypatch.setattr(tasks, "ITEMS_BEFORE_SPREADING", 3)
     monkeypatch.setattr(tasks, "ITEMS_PER_TASK", 20)
