@@ -1,250 +1,36 @@
-"""People with similar shelves, and what follows from that: suggestions and circles.
-
-Similarity is the number of addresses that two people share, divided by the number that either
-follows. People with identical shelves are merged before anything is compared, so a starter pack
-that a third of all users left untouched costs as much as one shelf.
-"""
+"""People with similar shelves, and what follows from that: suggestions and circles."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.network.follows import FollowGraph, follows, set_fingerprint
-from feedlens.operators.blocks import blocked_join, blocked_self_join, suffixed
+from feedlens.network.minhash import probable_pairs
+from feedlens.network.prefix_filter import linking_pairs, similar_pairs
+from feedlens.network.shelves import MIN_SHARED, Shelves
+from feedlens.operators.blocks import suffixed
 from feedlens.operators.components import both_directions, connected_components
-from feedlens.operators.groups import Groups, Running, max_group_rows, total
 from feedlens.operators.joins import join_groups
 from feedlens.operators.ranking import top_per_group
 from feedlens.sources.tables import read_table
-from feedlens.storage.scratch import materialize, materialize_measured
 
-MIN_SHARED = 3
+# How much of the addresses that either of two people follows they must share.
 CLOSE = Fraction(1, 2)
 LOOSE = Fraction(3, 10)
 
-# Each shelf is hashed into a bitmap of these 64-bit words, which rules out most candidates.
-BITMAP_WORDS = ("bits_0", "bits_1")
-
-# These two 64-bit columns identify the rest of a sorted shelf after one of its addresses.
-REST_HASHES = ("rest_high", "rest_low")
-
-# The hardest loose pair, 3 shared of 10, meets in one band in 15: 40 bands miss 6% of those at
-# most. They miss far fewer in practice, as small shelves also meet across different bands.
-MINHASH_BANDS = 40
-
-# The bands are drawn from a sketch of a shelf's lowest hashes, which bounds the size of a row.
-SKETCH_SIZE = 900
-
-# A bucket with more shelves than this is split by a third address before they are compared.
-CROWDED_BUCKET = 64
-
-
-@dataclass(frozen=True)
-class Shelves:
-    """The distinct shelves of a follow graph. A `shelf` is named by its lowest user_id.
-
-    `owners` has one row per user: user_id, shelf, its `size` and bitmap, and its `copies`.
-    """
-
-    graph: FollowGraph
-    owners: DataFrame
-    largest: int
-    most_copies: int
-
-    @classmethod
-    def of(cls, feeds: DataFrame) -> Shelves:
-        """The shelves of everyone who follows anything."""
-        graph = FollowGraph.of(follows(feeds))
-        bit = F.pmod(F.xxhash64("address"), F.lit(64 * len(BITMAP_WORDS))).cast("int")
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-        bitmap = (
-            F.bit_or(F.when(F.floor(bit / 64) == index, mask).otherwise(0)).alias(word)
-            for index, word in enumerate(BITMAP_WORDS)
-        )
-        users = graph.edges.groupBy("user_id").agg(
-            F.count("*").alias("size"), set_fingerprint("address").alias("fingerprint"), *bitmap
-        )
-        distinct = users.groupBy("fingerprint").agg(
-            F.min("user_id").alias("shelf"), F.count("*").alias("copies")
-        )
-        owners, measured = materialize_measured(
-            join_groups(users, distinct, ["fingerprint"]).drop("fingerprint"),
-            largest=F.max("size"),
-            most_copies=F.max("copies"),
-        )
-        return cls(graph, owners, measured["largest"] or 0, measured["most_copies"] or 0)
-
-    @property
-    def comparable(self) -> DataFrame:
-        """One row of `owners` per shelf that is large enough to resemble another."""
-        return self.owners.where("user_id = shelf").where(F.col("size") >= MIN_SHARED)
-
-    @property
-    def contents(self) -> DataFrame:
-        """shelf, address and followers. Users who aren't a shelf's name are included, unused."""
-        return self.graph.edges.withColumnRenamed("user_id", "shelf")
-
-    def similar(self, threshold: Fraction) -> DataFrame:
-        """All pairs of different shelves at or above `threshold`, with shared and similarity.
-
-        This is a prefix-filter join (Xiao, Wang, Lin and Yu, 2008). With every shelf sorted from
-        its rarest address to its most popular, similar shelves must meet among their first few.
-        So the most popular addresses, which would pair up everyone, never make a candidate.
-        """
-        prefixes = self._prefixes(threshold)
-        return self._verified(_meetings(prefixes, prefixes, threshold), threshold)
-
-    def links(self, threshold: Fraction) -> DataFrame:
-        """Enough of the pairs in `similar` to connect the same shelves.
-
-        Where shelves are equal from some address onward, the smallest of them resembles every
-        shelf that first meets one of the others there. So it can stand in for them all, and a
-        crowd of near copies gives a link per shelf instead of one per pair.
-        """
-        prefixes = self._prefixes(threshold)
-        stand_ins = top_per_group(prefixes, ["address", *REST_HASHES], ["size", "shelf"], 1)
-        return self._verified(_meetings(materialize(stand_ins), prefixes, threshold), threshold)
-
-    def probably_similar(self, threshold: Fraction) -> DataFrame:
-        """Most of the pairs that `similar` gives, and no others, at a fixed cost per shelf.
-
-        In each band a shelf draws the two addresses with the lowest hashes (Broder, 1997), and
-        meets the shelves that drew the same two. Popular pairs crowd their buckets. As similar
-        shelves share a third address too, splitting those buckets by it loses nothing.
-        """
-        summary = self._summaries.columns
-        shareable = self.contents.where("followers > 1").drop("followers")
-        lowest = top_per_group(shareable, ["shelf"], [F.xxhash64("address")], SKETCH_SIZE)
-        sketches = lowest.groupBy("shelf").agg(F.collect_list("address").alias("sketch"))
-        sampled = materialize(
-            sketches.where(F.size("sketch") >= MIN_SHARED)
-            .join(self._summaries, "shelf")
-            .select(*summary, F.explode(_minhash_pairs("sketch")).alias("pair"))
-            .selectExpr(*summary, "pair[0] as a", "pair[1] as b")
-        )
-        buckets = sampled.groupBy("a", "b").agg(F.count("*").alias("members")).where("members > 1")
-        meeting = join_groups(sampled, buckets, ["a", "b"])
-        is_crowded = F.col("members") > CROWDED_BUCKET
-        by_pair = meeting.where(~is_crowded).select(*summary, F.xxhash64("a", "b").alias("bucket"))
-        by_triple = (
-            meeting.where(is_crowded)
-            .join(shareable, "shelf")
-            .where("address not in (a, b)")
-            .select(*summary, F.xxhash64(F.sort_array(F.array("a", "b", "address"))))
-            .distinct()
-        )
-        bucketed = materialize(by_pair.union(by_triple))
-        return self._verified(blocked_self_join(bucketed, ["bucket"]), threshold)
-
-    def user_pairs(self, pairs: DataFrame) -> DataFrame:
-        """Pairs of shelves as pairs of their owners, plus the owners of one and the same shelf."""
-        same = self.comparable.where("copies > 1").select("shelf", "shelf", "size", F.lit(1.0))
-        expanded = pairs.union(same)
-        for side in ("_a", "_b"):
-            owners = suffixed(self.owners.select("shelf", "user_id"), side)
-            if self.most_copies**2 > max_group_rows(pairs.sparkSession):
-                expanded = blocked_join(materialize(expanded), owners, [f"shelf{side}"])
-            else:
-                expanded = expanded.join(owners, f"shelf{side}")
-        users = ("user_id_a", "user_id_b")
-        return expanded.where("shelf_a != shelf_b or user_id_a < user_id_b").select(
-            F.least(*users).alias("user_a"),
-            F.greatest(*users).alias("user_b"),
-            "shared",
-            "similarity",
-        )
-
-    @property
-    def _summaries(self) -> DataFrame:
-        return self.comparable.select("shelf", "size", *BITMAP_WORDS)
-
-    def _prefixes(self, threshold: Fraction) -> DataFrame:
-        """The addresses at which a shelf can first meet a similar one.
-
-        `left` counts an address and those after it, and REST_HASHES identify those after it.
-        """
-        items = self.contents.join(self._summaries, "shelf").where("followers > 1")
-        by_shelf = Groups(("shelf",), sliced=self.largest > max_group_rows(items.sparkSession))
-        ranked = by_shelf.before(
-            items,
-            [F.desc("followers"), F.desc("address")],
-            left=total(F.lit(1)),
-            **{key: Running(F.xxhash64(F.lit(key), "address"), F.bit_xor) for key in REST_HASHES},
-        ).withColumn("left", F.col("left") + 1)
-        size, left = F.col("size"), F.col("left")
-        return materialize(ranked.where((left >= MIN_SHARED) & _at_least(left, size, threshold)))
-
-    def _verified(self, meetings: DataFrame, threshold: Fraction) -> DataFrame:
-        """Count the shared addresses of candidates, by looking up the smaller shelf's rows."""
-        # Every bit in which two bitmaps differ proves an address that only one shelf has.
-        differing = sum(
-            F.bit_count(F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b"))) for word in BITMAP_WORDS
-        )
-        most_shared = F.least("size_a", F.shiftright(_both_sizes() - differing, 1))
-        candidates = (
-            meetings.where("size_a < size_b or (size_a = size_b and shelf_a < shelf_b)")
-            .where(_suffices(most_shared, _both_sizes(), threshold))
-            .select("shelf_a", "shelf_b", _both_sizes().alias("sizes"))
-            .distinct()
-        )
-        held = self.contents.select("shelf", "address")
-        shared, sizes = F.col("shared"), F.col("sizes")
-        return (
-            candidates.join(suffixed(held, "_a", ["address"]), "shelf_a")
-            .join(suffixed(held, "_b", ["address"]), ["shelf_b", "address"], "left_semi")
-            .groupBy("shelf_a", "shelf_b", "sizes")
-            .agg(F.count("*").alias("shared"))
-            .where(_suffices(shared, sizes, threshold))
-            .select("shelf_a", "shelf_b", shared, (shared / (sizes - shared)).alias("similarity"))
-        )
-
-
-def _meetings(smaller: DataFrame, larger: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of prefix rows with one address, after which enough is left on both shelves."""
-    early_enough = _suffices(F.col("left"), 2 * F.col("size"), threshold)
-    return blocked_join(
-        suffixed(smaller.where(early_enough).drop(*REST_HASHES), "_a", ["address"]),
-        suffixed(larger.drop(*REST_HASHES), "_b", ["address"]),
-        ["address"],
-    ).where(_suffices(F.least("left_a", "left_b"), _both_sizes(), threshold))
-
-
-def _minhash_pairs(members: str) -> Column:
-    """The distinct pairs of an array's members that hash lowest in some band, each one sorted."""
-
-    def lowest_two(band: Column) -> Column:
-        hashed = F.transform(members, lambda one: F.struct(F.xxhash64(band, one), one.alias("one")))
-        return F.sort_array(F.slice(F.sort_array(hashed), 1, 2).getField("one"))
-
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(MINHASH_BANDS)), lowest_two))
-
-
-def _both_sizes() -> Column:
-    return F.col("size_a") + F.col("size_b")
-
-
-def _at_least(part: Column, whole: Column, threshold: Fraction) -> Column:
-    return part * threshold.denominator >= whole * threshold.numerator
-
-
-def _suffices(shared: Column, both_sizes: Column, threshold: Fraction) -> Column:
-    return (shared >= MIN_SHARED) & _at_least(shared, both_sizes - shared, threshold)
-
 
 def similar_readers(feeds: DataFrame, threshold: Fraction = CLOSE) -> DataFrame:
     """Every pair of people who share at least three addresses and reach `threshold`."""
     shelves = Shelves.of(feeds)
-    return shelves.user_pairs(shelves.similar(threshold))
+    return shelves.user_pairs(similar_pairs(shelves, threshold))
 
 
 def loosely_similar_readers(feeds: DataFrame, threshold: Fraction = LOOSE) -> DataFrame:
     """Nearly all rows of `similar_readers` at a low threshold; identical shelves always."""
     shelves = Shelves.of(feeds)
-    return shelves.user_pairs(shelves.probably_similar(threshold))
+    return shelves.user_pairs(probable_pairs(shelves, threshold))
 
 
 def feed_suggestions(feeds: DataFrame, limit: int = 10) -> DataFrame:
@@ -254,7 +40,7 @@ def feed_suggestions(feeds: DataFrame, limit: int = 10) -> DataFrame:
     the address. Ties go by its followers overall. The lists are made once per distinct shelf.
     """
     shelves = Shelves.of(feeds)
-    neighbours = both_directions(shelves.similar(CLOSE), "shelf_a", "shelf_b").join(
+    neighbours = both_directions(similar_pairs(shelves, CLOSE), "shelf_a", "shelf_b").join(
         shelves.comparable.select(F.col("shelf").alias("shelf_b"), "copies"), "shelf_b"
     )
     held = shelves.contents.select("shelf", "address")
@@ -275,7 +61,7 @@ def feed_suggestions(feeds: DataFrame, limit: int = 10) -> DataFrame:
 def reader_circles(feeds: DataFrame) -> DataFrame:
     """Everyone's circle: the people linked to them by a chain of close shelves."""
     shelves = Shelves.of(feeds)
-    components = connected_components(shelves.links(CLOSE).select("shelf_a", "shelf_b"))
+    components = connected_components(linking_pairs(shelves, CLOSE).select("shelf_a", "shelf_b"))
     unlinked = F.when(F.col("size") >= MIN_SHARED, F.col("shelf")).otherwise(F.col("user_id"))
     members = shelves.owners.join(components.toDF("shelf", "component"), "shelf", "left").select(
         "user_id", F.coalesce("component", unlinked).alias("circle_id")

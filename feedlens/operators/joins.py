@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import batched
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +55,6 @@ class Lookup:
         """The rows of `table` whose `key` occurs in `column`."""
         if len(self._listed) > MAX_LISTED_ROWS:
             return restricted(table, key, self._rows, column)
-        ids = sorted({row[column] for row in self._listed} - {None})
-        filters = (F.col(key).isin(*some) for some in batched(ids, VALUES_PER_FILTER))
-        return table.where(reduce(or_, filters, F.lit(False)))
+        ids = sorted({int(row[column]) for row in self._listed if row[column] is not None})
+        lists = (", ".join(map(str, some)) for some in batched(ids, VALUES_PER_FILTER))
+        return table.where(" or ".join(f"{key} in ({listed})" for listed in lists) or "false")

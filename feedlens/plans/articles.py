@@ -15,6 +15,7 @@ from feedlens.operators.joins import join_groups
 from feedlens.operators.ranking import top_per_group
 from feedlens.plans.lookups import dated_stars, with_owner
 from feedlens.sources.tables import read_tables
+from feedlens.storage.scratch import materialize
 
 
 def held_articles(entries: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -28,9 +29,8 @@ def shared_stars(entries: DataFrame, feeds: DataFrame, min_starrers: int = 2) ->
     `title` is that of the starred entry with the lowest id. The two times span the changes of the
     starred entries.
     """
-    held = held_articles(entries, feeds)
-    shared = (
-        held.where("starred")
+    shared = materialize(
+        held_articles(entries.where("starred"), feeds)
         .groupBy("url")
         .agg(
             F.min_by("title", "id").alias("title"),
@@ -40,7 +40,8 @@ def shared_stars(entries: DataFrame, feeds: DataFrame, min_starrers: int = 2) ->
         )
         .where(F.col("starrers") >= min_starrers)
     )
-    reach = held.groupBy("url").agg(F.count_distinct("user_id").alias("receivers"))
+    received = held_articles(join_groups(entries, shared, ["url"], "left_semi"), feeds)
+    reach = received.groupBy("url").agg(F.count_distinct("user_id").alias("receivers"))
     return shared.join(reach, "url").select(
         "url",
         "title",
@@ -58,11 +59,10 @@ def missed_stars(entries: DataFrame, feeds: DataFrame, limit: int = 10) -> DataF
     `entry_id` is their last entry of the article, and the higher one wins a tie. Titles are
     fetched for the listed entries only, so they stay out of the earlier shuffles.
     """
-    held = held_articles(entries, feeds)
     starrers = F.count_distinct("user_id").alias("starrers")
-    starred = held.where("starred").groupBy("url").agg(starrers)
+    starred = held_articles(entries.where("starred"), feeds).groupBy("url").agg(starrers)
     missed = (
-        join_groups(held, starred, ["url"])
+        held_articles(join_groups(entries, starred, ["url"]), feeds)
         .groupBy("user_id", "url", "starrers")
         .agg(F.max("id").alias("entry_id"), F.count_if("starred").alias("own_stars"))
         .where("own_stars = 0")

@@ -27,23 +27,24 @@ DELAY_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 def site_reach(entries: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per web host: its entries, and estimates of its distinct articles, receivers and starrers.
 
-    Addresses are sketched where they are read, and never shuffled. People are sketched from
-    one row per host and feed, so a busy feed is joined to its owner once.
+    Entries are reduced to one row per host and feed where they are read. So no address is ever
+    shuffled, and a busy feed is joined to its owner once.
     """
-    hosted = entries.withColumn("host", web_host("url")).where(F.isnotnull("host"))
-    articles = hosted.groupBy("host").agg(
-        F.count("*").alias("entry_count"), _distinct(F.col("url")).alias("articles")
+    deliveries = entries.groupBy(web_host("url").alias("host"), "feed_id").agg(
+        F.count("*").alias("entries"),
+        F.bool_or("starred").alias("starred"),
+        F.hll_sketch_agg("url", SKETCH_BITS).alias("urls"),
     )
-    deliveries = hosted.groupBy("host", "feed_id").agg(F.bool_or("starred").alias("starred"))
-    people = (
-        with_owner(deliveries, feeds)
+    return (
+        with_owner(deliveries.dropna(subset="host"), feeds, "left")
         .groupBy("host")
         .agg(
+            F.sum("entries").alias("entry_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("urls")).alias("articles"),
             _distinct(F.col("user_id")).alias("receivers"),
             _distinct(F.when(F.col("starred"), F.col("user_id"))).alias("starrers"),
         )
     )
-    return articles.join(people, "host", "left").fillna(0)
 
 
 def daily_starrers(entries: DataFrame, feeds: DataFrame) -> DataFrame:

@@ -216,9 +216,8 @@ def _text_order(names: list[str], collation: str | None) -> list[Column]:
 
 def _stars(entries: DataFrame) -> DataFrame:
     own_columns = ("id", "author", "title", "url", "published_at", "changed_at")
-    return entries.where("starred").select(
-        "feed_id", *(F.col(name).alias(f"entry_{name}") for name in own_columns)
-    )
+    renamed = (f"{name} as entry_{name}" for name in own_columns)
+    return entries.where("starred").selectExpr("feed_id", *renamed)
 
 
 def _linked_feeds(tables: ReaderTables) -> DataFrame:
@@ -227,14 +226,10 @@ def _linked_feeds(tables: ReaderTables) -> DataFrame:
 
 
 def _with_owner_and_category(feeds: DataFrame, tables: ReaderTables) -> DataFrame:
-    users = tables.users.select(
-        F.col("id").alias("account_id"), F.col("username").alias("user_name")
-    )
-    categories = tables.categories.select(
-        F.col("id").alias("feed_category_id"), F.col("title").alias("feed_category")
-    )
-    owned = feeds.join(users, F.col("user_id") == F.col("account_id"), "left")
-    return owned.join(categories, F.col("category_id") == F.col("feed_category_id"), "left")
+    users = tables.users.selectExpr("id as account_id", "username as user_name")
+    categories = tables.categories.selectExpr("id as feed_category_id", "title as feed_category")
+    owned = feeds.join(users, F.expr("user_id = account_id"), "left")
+    return owned.join(categories, F.expr("category_id = feed_category_id"), "left")
 
 
 def run_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,13 @@ def test_any_job_can_be_listed_and_run(command, spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "rows")).count() == 3
 
 
+def test_a_command_keeps_the_spark_settings_it_was_given(command, spark, configure):
+    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
+    command("healthcheck")
+    assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_every_job_is_documented():
     guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
     assert [name for name in cli.ready_made_jobs() if f"| `{name}` |" not in guide] == []

@@ -6,6 +6,8 @@ from random import Random
 import pytest
 
 from feedlens.network import bundles, communities, identity, outside, rank, related, similarity, sql
+from feedlens.network.prefix_filter import linking_pairs
+from feedlens.network.shelves import Shelves
 from feedlens.operators.tasks import literal_rows
 from feedlens.sources.tables import read_table
 from tests.comparing import assert_matches_sql, job_name, rows_of, sql_rows
@@ -54,10 +56,16 @@ def test_barely_similar_readers_are_found_among_a_crowd_with_the_same_two_feeds(
     assert_most_loose_pairs_are_found(spark, folder_of_shelves(tmp_path, shelves))
 
 
+def test_loosely_similar_shelves_are_found_when_they_outgrow_their_sketches(spark, tmp_path):
+    spans = (range(1500), range(700, 2200))
+    shelves = [[f"{couple}/{n}" for n in span] for couple in range(10) for span in spans]
+    assert_most_loose_pairs_are_found(spark, folder_of_shelves(tmp_path, shelves * 2))
+
+
 def test_a_crowd_of_near_copies_forms_a_circle_without_being_paired_up(spark, tmp_path):
     shelves = [[*"starter pack", user // 3, f"own {user}"] for user in range(3000)]
     feeds = read_table(spark, folder_of_shelves(tmp_path, shelves), "feeds")
-    assert similarity.Shelves.of(feeds).links(similarity.CLOSE).count() < 2 * len(shelves)
+    assert linking_pairs(Shelves.of(feeds), similarity.CLOSE).count() < 2 * len(shelves)
     circles = similarity.reader_circles(feeds).drop("user_id").distinct()
     assert circles.collect() == [(0, len(shelves))]
 
