@@ -93,18 +93,22 @@ class Groups:
     def median(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """The exact median of `value`, one row per group that has a non-null value."""
         values = rows.select(*self.keys, value).where(F.col(value).isNotNull())
+        in_one_task = F.median(value).alias(name)
         if not self.sliced:
-            return values.groupBy(*self.keys).agg(F.median(value).alias(name))
-        counts = values.groupBy(*self.keys, value).agg(F.count("*").alias("_equal"))
+            return values.groupBy(*self.keys).agg(in_one_task)
+        values = materialize(values)
+        sizes = values.groupBy(*self.keys).agg(F.count("*").alias("_size"))
+        large = materialize(sizes.where(F.col("_size") > max_group_rows(rows.sparkSession)))
+        of_small = join_groups(values, large, self.keys, "left_anti")
+        of_large = self._middle_values(join_groups(values, large, self.keys), value)
+        return of_small.unionByName(of_large).groupBy(*self.keys).agg(in_one_task)
+
+    def _middle_values(self, sized: DataFrame, value: str) -> DataFrame:
+        """The one or two distinct values in the middle of each group of `_size` rows."""
+        counts = sized.groupBy(*self.keys, "_size", value).agg(F.count("*").alias("_equal"))
         placed = self.before(counts, [value], _smaller=total("_equal"))
-        sizes = counts.groupBy(*self.keys).agg(F.sum("_equal").alias("_size"))
-        smaller, equal = F.col("_smaller"), F.col("_equal")
-        return (
-            join_groups(placed, sizes, self.keys)
-            .where(F.col("_size").between(2 * smaller, 2 * (smaller + equal)))
-            .groupBy(*self.keys)
-            .agg(F.avg(value).alias(name))
-        )
+        in_the_middle = "_size between 2 * _smaller and 2 * (_smaller + _equal)"
+        return placed.where(in_the_middle).select(*self.keys, value)
 
     def _carried(self, slices: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """For each group that continues in a slice, the aggregates of its `_earlier_slices`."""

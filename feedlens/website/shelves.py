@@ -99,4 +99,6 @@ def run_shelf_pages(
     pages_dir = output_folder(spark, "pages", output_dir)
     written = write_shelf_pages(records, tables.icons, site, pages_dir)
     html = read_texts(written).withColumnRenamed("text", "html")
-    return page_contents(records, site).join(html, "rel_path").drop("rel_path")
+    # Spark takes the pages to be as small as their paths. The left side is never broadcast.
+    described = html.join(page_contents(records, site), "rel_path", "left")
+    return described.select("user_id", "anchor", "headings", "links", "html")

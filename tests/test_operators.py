@@ -65,7 +65,8 @@ def test_running_aggregates(frame, grouped, configure, sliced):
 
 
 @pytest.mark.parametrize("sliced", [False, True])
-def test_medians(frame, grouped, sliced):
+def test_medians(frame, grouped, sliced, hot_groups):
+    grouped += [("large and even", 0, value) for value in [1, 4] * 9]
     grouped += [("even", 0, 1), ("even", 0, 4), ("even", 0, 4), ("even", 0, 1)]
     values = defaultdict(list)
     for key, _, value in grouped:

@@ -61,6 +61,12 @@ def test_recent_stars_are_fetched_by_id(spark, small_dir, explained):
         assert f"EqualTo(id,{key})" in scan
 
 
+def test_text_that_tasks_read_from_files_is_never_broadcast(spark, small_dir, explained, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    tree = explained(shelves.run_shelf_pages(spark, small_dir)).partition("\n\n")[0]
+    assert "MapInArrow" in tree.partition("BroadcastExchange")[0]
+
+
 def test_time_spans_and_prefixes_reach_the_scan(spark, small_dir, explained):
     (entries,) = scans(explained(popularity.run_trending_feeds(spark, small_dir)), "entries")
     assert "GreaterThanOrEqual(changed_at" in entries and "LessThan(changed_at" in entries
