@@ -8,6 +8,9 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_FILES_TO_MEASURE = 64
+
 MAX_LISTED_ROWS = 200
 
 # Parquet checks a list of up to this many values one by one, and a longer one only by its range.
@@ -40,6 +43,18 @@ def restricted(rows: DataFrame, column: str, others: DataFrame, other_column: st
     return matching(rows.where(F.isnotnull(column)), wanted)
 
 
+def shuffled_unless_small(rows: DataFrame, blob: str) -> DataFrame:
+    """`rows` as a join side that Spark may broadcast only if its column `blob` is truly small.
+
+    Spark goes by the size of the files, in which many copies of a large value take no room.
+    """
+    if len(rows.inputFiles()) <= MAX_FILES_TO_MEASURE:
+        (size_bytes,) = rows.agg(F.sum(F.octet_length(blob))).first()
+        if (size_bytes or 0) <= MAX_BROADCAST_BYTES:
+            return rows
+    return rows.hint("merge")
+
+
 class Lookup:
     """Finds what the id `columns` of some rows point to in other tables.
 

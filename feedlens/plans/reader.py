@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.icons import data_uri
-from feedlens.operators.joins import Lookup
+from feedlens.operators.joins import Lookup, shuffled_unless_small
 from feedlens.operators.ranking import top, top_per_group
 from feedlens.settings import BLANK_ICON, Limits, require_count
 from feedlens.sources.tables import ReaderTables, read_table, read_tables
@@ -107,7 +107,7 @@ def with_icons(rows: DataFrame, icons: DataFrame, default_icon: str = BLANK_ICON
 
     Icons are the widest values, so each is encoded once and joined after everything else.
     """
-    encoded = icons.select(
+    encoded = shuffled_unless_small(icons, "content").select(
         F.col("id").alias("icon_id"),
         data_uri("content", "mime_type").alias("feed_icon"),
         F.col("mime_type").alias("feed_icon_mime"),

@@ -8,6 +8,7 @@ from feedlens.plans import articles, popularity, reader
 from feedlens.publishing import plan
 from feedlens.website import display, shelves
 from tests.comparing import job_name
+from tests.samples import small_reader, write_tables
 
 
 @pytest.fixture
@@ -67,6 +68,14 @@ def test_text_that_tasks_read_from_files_is_never_broadcast(spark, small_dir, ex
     assert "MapInArrow" in tree.partition("BroadcastExchange")[0]
 
 
+def test_copies_of_a_large_icon_are_not_broadcast(spark, small_dir, tmp_path, explained, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    copies = [(number, "image/png", bytes(60_000)) for number in range(1200)]
+    folder = write_tables(tmp_path, small_reader() | {"icons": copies})
+    assert "SortMergeJoin" in explained(reader.run_feed_catalog(spark, folder))
+    assert "SortMergeJoin" not in explained(reader.run_feed_catalog(spark, small_dir))
+
+
 def test_time_spans_and_prefixes_reach_the_scan(spark, small_dir, explained):
     (entries,) = scans(explained(popularity.run_trending_feeds(spark, small_dir)), "entries")
     assert "GreaterThanOrEqual(changed_at" in entries and "LessThan(changed_at" in entries
