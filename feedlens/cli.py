@@ -35,6 +35,7 @@ from feedlens.website.build import build_site
 logger = logging.getLogger(__name__)
 
 OK, UNHEALTHY, REFUSED = 0, 1, 2
+JOB_PACKAGES = ("learning", "network", "plans", "publishing", "sources", "streaming", "website")
 ROWS_SHOWN = 50
 
 
@@ -124,11 +125,12 @@ def list_jobs(_: Environment, __: argparse.Namespace) -> int:
 
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every `run_<name>(spark, data_dir)` of the library, by name."""
-    modules = pkgutil.walk_packages(feedlens.__path__, f"{feedlens.__name__}.")
+    """Every `run_<name>(spark, data_dir)` that works on a feed reader's tables, by name."""
+    packages = (importlib.import_module(f"{feedlens.__name__}.{name}") for name in JOB_PACKAGES)
     return {
         name.removeprefix("run_"): job
-        for module in modules
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, job in vars(importlib.import_module(module.name)).items()
         if name.startswith("run_")
     }
