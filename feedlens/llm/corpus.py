@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedlens.settings import SettingsError
 from feedlens.sources.tables import table_location
 from feedlens.storage.files import below
+from feedlens.storage.scratch import materialize_counted
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 WORD = r"[^\x20\x09-\x0D]+"
@@ -71,3 +72,14 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 def join_side(narrow: DataFrame, rows: int) -> DataFrame:
     """A table of a few numbers per row: broadcast if it has few `rows`, and shuffled otherwise."""
     return F.broadcast(narrow) if rows <= MAX_BROADCAST_ROWS else narrow.hint("merge")
+
+
+def balanced_sample(rows: DataFrame, label: str, size: int) -> DataFrame:
+    """About `size` labelled rows, picked by the hash of `doc_id`, with an equal share per label.
+
+    A label with fewer rows than its share keeps them all.
+    """
+    per_label = rows.groupBy(label).agg(F.count("*").alias("_rows")).dropna()
+    counts, labels = materialize_counted(per_label)
+    picked = uniform(F.lit(label), "doc_id") * F.col("_rows") * labels < size
+    return rows.join(join_side(counts, labels), label).where(picked).drop("_rows")
