@@ -10,11 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedlens.llm.corpus import on_all_cores
+from feedlens.llm.corpus import named, on_all_cores
 
 CHUNK_BYTES = 1024 * 1024
 ROW_OVERHEAD_BYTES = 64
@@ -132,9 +131,9 @@ def map_chunks(
     """
     computed = StructType.fromDDL(schema)
     kept = [name for name in keep if name not in computed.names]
-    arguments = (F.col(name).alias(f"_input_{place}") for place, name in enumerate(inputs))
-    selected = rows.select(*kept, *arguments)
-    result_type = StructType([*selected.schema.fields[: len(kept)], *computed])
+    names = [*kept, *inputs]
+    selected = rows.select(*(named(name).alias(f"_{place}") for place, name in enumerate(names)))
+    result_type = StructType([*(rows.schema[name] for name in kept), *computed])
     arrow_schema = to_arrow_schema(result_type)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

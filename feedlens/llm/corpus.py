@@ -42,6 +42,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return below(folder, name)
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as the empty text."""
     return F.coalesce(text, F.lit(""))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.batches import Ragged, map_chunks
-from feedlens.llm.corpus import join_side
+from feedlens.llm.corpus import join_side, named
 from feedlens.operators.components import connected_components
 from feedlens.operators.joins import join_groups
 from feedlens.storage.scratch import materialize, materialize_counted, materialize_measured
@@ -105,12 +105,13 @@ def one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
         ids=F.count("*"),
         repeated=F.count_if("kept"),
     )
+    columns = list(map(named, docs.columns))
     ordinary = docs.join(join_side(special.select("doc_id"), measured["ids"]), "doc_id", "anti")
     if not measured["repeated"]:
-        return ordinary.select(*docs.columns)
+        return ordinary.select(*columns)
     repeated_ids = join_side(special.where("kept").select("doc_id"), measured["repeated"])
     repeated = docs.join(repeated_ids, "doc_id", "left_semi").groupBy("doc_id")
-    once = repeated.agg(F.max_by(F.struct(*docs.columns), F.xxhash64("text")).alias("row"))
+    once = repeated.agg(F.max_by(F.struct(*columns), F.xxhash64("text")).alias("row"))
     return once.select("row.*").unionByName(ordinary)
 
 

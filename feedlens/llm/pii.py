@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.batches import map_chunks
-from feedlens.llm.corpus import balanced_sample, excerpt, read_corpus
+from feedlens.llm.corpus import balanced_sample, excerpt, named, read_corpus
 from feedlens.llm.fitting import Tree, boosted_margins, fit_boosted_trees, fit_logistic, sigmoid
 from feedlens.llm.pii_examples import planted_examples
 from feedlens.llm.pii_patterns import (
@@ -141,7 +141,7 @@ def find_personal_data(
 def redact(docs: DataFrame, detector: Detector) -> DataFrame:
     """`docs` with marks such as [EMAIL] in place of all spans in `text`. Null stays null."""
     redacted = map_chunks(docs, docs.columns, lambda texts: [detector.redact(texts)], "text string")
-    return redacted.select(*docs.columns)
+    return redacted.select(*map(named, docs.columns))
 
 
 def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
