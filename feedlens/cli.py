@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 
 import feedlens
 from feedlens.environment import Environment
-from feedlens.operators.changes import ENTRY_LOG, FEED_LOG
 from feedlens.plans.refreshes import refresh_health
+from feedlens.publishing.journal import Journal
+from feedlens.publishing.plan import SKIP, is_action
 from feedlens.publishing.site import publish_site
-from feedlens.publishing.stores import FolderStore, ObjectStore, S3Store
-from feedlens.publishing.sync import NothingToPublish, sync_folder
+from feedlens.publishing.stores import FolderMirror, ObjectStore, S3Store
+from feedlens.publishing.sync import NothingToPublish, SyncResult, sync_folder
 from feedlens.session import open_session
 from feedlens.settings import SettingsError
 from feedlens.sources.database import control_totals, extract
@@ -29,6 +30,7 @@ from feedlens.sources.staging import read_stage
 from feedlens.sources.tables import ReaderTables, SourceError, has_table, read_table
 from feedlens.storage.files import below
 from feedlens.storage.scratch import qualified, scratch_folder, scratch_scope
+from feedlens.storage.table_set import TableSet
 from feedlens.streaming.refresh import Refresher, RunLog, streamed_tables
 from feedlens.website.build import build_site
 
@@ -50,7 +52,7 @@ def build(env: Environment, _: argparse.Namespace) -> int:
 def publish(env: Environment, _: argparse.Namespace) -> int:
     """Build the site, then sync PUBLIC_DIR to the store."""
     site, store, tables = env.site(), _store(env), _source(env)
-    print(publish_site(tables(), site, _site_dir(env), store, env.sync()))
+    _report(publish_site(tables(), site, _site_dir(env), store, env.sync(), _journal(env)))
     return OK
 
 
@@ -62,31 +64,31 @@ def loop(env: Environment, _: argparse.Namespace) -> int:
     stop = Event()
     for request in (signal.SIGTERM, signal.SIGINT):
         signal.signal(request, lambda *_: stop.set())
-    Refresher(tables, site, _site_dir(env), store, env.sync(), run_log).run_until(stop, interval)
+    refresher = Refresher(tables, site, _site_dir(env), store, env.sync(), run_log, _journal(env))
+    refresher.run_until(stop, interval)
     return OK
 
 
 def healthcheck(env: Environment, arguments: argparse.Namespace) -> int:
     """Exit with status 1 unless every job in the run log succeeded within two intervals."""
     interval, spark = env.interval_seconds(), open_session()
-    folder = arguments.folder or _state_dir(env)
+    folder = arguments.folder or RunLog(_state_dir(env)).heartbeats
     if not has_table(spark, folder, "refresh_runs"):
         print(f"no refresh has been logged in {folder}")
         return UNHEALTHY
     health = refresh_health(read_table(spark, folder, "refresh_runs"), arguments.as_of, interval)
-    stale = health.where("not healthy")
-    if stale.isEmpty():
-        print("every job is healthy")
-        return OK
-    stale.orderBy("last_success", "job").show(ROWS_SHOWN, truncate=False)
-    return UNHEALTHY
+    stalest = health.orderBy("healthy", "last_success", "job").take(ROWS_SHOWN)
+    for job in stalest:
+        age = "never" if job.age_seconds is None else f"{job.age_seconds} s ago"
+        print(f"{job.job} is {'healthy' if job.healthy else 'stale'}; last success: {age}")
+    return OK if all(job.healthy for job in stalest) else UNHEALTHY
 
 
 def sync(env: Environment, arguments: argparse.Namespace) -> int:
     """Sync any folder to the store, without building anything."""
     store, spark = _store(env), open_session()
     objects = arguments.inventory and read_table(spark, arguments.inventory, "remote_objects")
-    print(sync_folder(spark, arguments.folder, store, env.sync(), objects))
+    _report(sync_folder(spark, arguments.folder, store, env.sync(), objects, _journal(env)))
     return OK
 
 
@@ -97,6 +99,13 @@ def extract_database(env: Environment, arguments: argparse.Namespace) -> int:
     return OK
 
 
+def leftovers(_: Environment, arguments: argparse.Namespace) -> int:
+    """List the table versions that earlier runs left in a folder and that you can remove."""
+    for location in TableSet(open_session(), arguments.folder).leftovers():
+        print(location)
+    return OK
+
+
 def run(env: Environment, arguments: argparse.Namespace) -> int:
     """Run one ready-made job on DATA_DIR, and show or save its rows."""
     job, (data_dir,) = ready_made_jobs()[arguments.job], env.require("DATA_DIR")
@@ -163,11 +172,12 @@ def _parser() -> argparse.ArgumentParser:
     for command in (build, publish, loop):
         add(command.__name__, command)
     checking = add("healthcheck", healthcheck)
-    checking.add_argument("folder", nargs="?", help="holds refresh_runs; by default STATE_DIR")
+    checking.add_argument("folder", nargs="?", help="holds refresh_runs; by default the loop's own")
     syncing = add("sync", sync)
     syncing.add_argument("folder")
     syncing.add_argument("--inventory", help="holds remote_objects, to use instead of a listing")
     add("extract", extract_database).add_argument("folder")
+    add("leftovers", leftovers).add_argument("folder")
     add("jobs", list_jobs)
     running = add("run", run)
     running.add_argument("job", choices=ready_made_jobs(), metavar="job")
@@ -193,17 +203,30 @@ def _source(env: Environment, follow_changes: bool = False) -> Callable[[], Read
     if not env.get("DATA_DIR"):
         raise SettingsError("missing settings: DB_URL, STAGE_DIR or DATA_DIR")
     spark, folder = open_session(), env.get("DATA_DIR")
-    if follow_changes and any(has_table(spark, folder, log.name) for log in (FEED_LOG, ENTRY_LOG)):
+    if follow_changes:
         return streamed_tables(spark, folder, below(_state_dir(env), "changes"))
     return partial(ReaderTables.from_folder, spark, folder)
 
 
 def _store(env: Environment) -> ObjectStore:
     if env.get("STORE_DIR"):
-        return FolderStore(qualified(open_session(), env.get("STORE_DIR")))
+        spark = open_session()
+        return FolderMirror(qualified(spark, env.get("STORE_DIR")), scratch_folder(spark, "parts"))
     return S3Store(env.bucket())
 
 
+def _journal(env: Environment) -> Journal | None:
+    return Journal(env.get("JOURNAL_DIR")) if env.get("JOURNAL_DIR") else None
+
+
+def _report(result: SyncResult) -> None:
+    for change in result.plan.where(~is_action(SKIP)).orderBy("object_key").take(ROWS_SHOWN):
+        print(change.action, change.object_key)
+    if result.uploaded + result.deleted > ROWS_SHOWN:
+        print("and more; a journal in JOURNAL_DIR keeps all changed keys")
+    print(result)
+
+
 def _site_dir(env: Environment) -> str:
     return env.get("PUBLIC_DIR", "public")
 

@@ -90,6 +90,7 @@ class Environment:
             chat_url="CHAT_URL",
             title="SITE_TITLE",
             stylesheet_url="STYLESHEET_URL",
+            icon_url="SITE_ICON_URL",
             default_icon="DEFAULT_ICON",
         )
         return SiteSettings(*self.require("APP_URL"), limits=limits, **chosen)

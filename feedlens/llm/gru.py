@@ -16,7 +16,7 @@ MAX_GRADIENT_NORM = 1.0
 
 
 class Network(NamedTuple):
-    """The weights. Their first axes are the direction and the part: update, reset or candidate."""
+    """The weights. Their first axes are the part (update, reset, candidate) and the direction."""
 
     inputs: np.ndarray
     recurrent: np.ndarray
@@ -26,9 +26,9 @@ class Network(NamedTuple):
     @classmethod
     def random(cls, symbols: int, hidden: int, labels: int, rng: np.random.Generator) -> Network:
         """An untrained network whose units forget at different speeds."""
-        inputs = rng.normal(0, 0.5, (2, 3, symbols, hidden))
-        inputs[:, 0] += np.linspace(1, -4, hidden)
-        recurrent = rng.normal(0, hidden**-0.5, (2, 3, hidden, hidden))
+        inputs = rng.normal(0, 0.5, (3, 2, symbols, hidden))
+        inputs[0] += np.linspace(1, -4, hidden)
+        recurrent = rng.normal(0, hidden**-0.5, (3, 2, hidden, hidden))
         outputs = rng.normal(0, hidden**-0.5, (2, labels, hidden))
         return cls(*(w.astype(np.float32) for w in (inputs, recurrent, outputs, np.zeros(labels))))
 
@@ -51,8 +51,8 @@ class Network(NamedTuple):
         return float(loss), Network(d_inputs, d_recurrent, d_outputs, d_logits.sum(axis=(0, 2)))
 
     def _input_rows(self, symbols: np.ndarray) -> np.ndarray:
-        first_rows = self.inputs.shape[2] * np.arange(6).reshape(2, 3, 1)
-        return np.stack([symbols, symbols[::-1]], axis=1)[:, :, None] + first_rows
+        first_rows = self.inputs.shape[2] * np.arange(6).reshape(3, 2, 1)
+        return np.stack([symbols, symbols[::-1]], axis=1)[:, None] + first_rows
 
     def _states(self, rows: np.ndarray, tape: list | None = None) -> np.ndarray:
         """The zero state and the state after each step, by step, direction, sequence and unit."""
@@ -60,16 +60,22 @@ class Network(NamedTuple):
         table = self.inputs.reshape(-1, hidden)
         states = np.empty((len(rows) + 1, 2, rows.shape[3], hidden), table.dtype)
         states[0] = 0
-        for step, step_rows in enumerate(rows):
-            state = states[step]
-            read, recalled = table.take(step_rows, axis=0), state[:, None] @ self.recurrent
-            gates = _softsign(read[:, :2] + recalled[:, :2])
+        parts, recalled, spare = np.empty((3, 3, *states.shape[1:]), table.dtype)
+        gates, (update, reset, candidate) = parts[:2], parts
+        for step_rows, state, following in zip(rows, states, states[1:]):
+            table.take(step_rows, axis=0, out=parts, mode="clip")
+            np.matmul(state, self.recurrent, out=recalled)
+            gates += recalled[:2]
+            _softsign(gates, spare[:2])
+            gates += 1
             gates *= 0.5
-            gates += 0.5
-            candidate = _softsign(read[:, 2] + gates[:, 1] * recalled[:, 2])
-            np.add(state, gates[:, 0] * (candidate - state), out=states[step + 1])
+            candidate += np.multiply(reset, recalled[2], out=spare[0])
+            _softsign(candidate, spare[0])
+            change = np.subtract(candidate, state, out=spare[0])
+            change *= update
+            np.add(state, change, out=following)
             if tape is not None:
-                tape.append((gates[:, 0], gates[:, 1], candidate, recalled[:, 2]))
+                tape.append((*parts.copy(), recalled[2].copy()))
         return states
 
     def _probabilities(self, states: np.ndarray) -> np.ndarray:
@@ -87,13 +93,13 @@ class Network(NamedTuple):
         for step, (update, reset, candidate, recalled) in reversed(list(enumerate(tape))):
             d_state = d_state + d_states[step]
             d_candidate = d_state * update * (1 - np.abs(candidate)) ** 2
-            d_read[step, :, 0] = d_state * (candidate - states[step]) * _gate_slope(update)
-            d_read[step, :, 1] = d_candidate * recalled * _gate_slope(reset)
-            d_read[step, :, 2] = d_candidate
+            d_read[step, 0] = d_state * (candidate - states[step]) * _gate_slope(update)
+            d_read[step, 1] = d_candidate * recalled * _gate_slope(reset)
+            d_read[step, 2] = d_candidate
             d_recalled = d_read[step].copy()
-            d_recalled[:, 2] *= reset
-            d_recurrent += states[step].swapaxes(1, 2)[:, None] @ d_recalled
-            d_state = d_state * (1 - update) + (d_recalled @ self.recurrent.swapaxes(2, 3)).sum(1)
+            d_recalled[2] *= reset
+            d_recurrent += states[step].swapaxes(1, 2) @ d_recalled
+            d_state = d_state * (1 - update) + (d_recalled @ self.recurrent.swapaxes(2, 3)).sum(0)
 
         table_rows, flat_rows = self.inputs[..., 0].size, rows.ravel()
         by_unit = d_read.reshape(len(flat_rows), -1).T
@@ -119,12 +125,11 @@ def train(
     return network
 
 
-def _softsign(values: np.ndarray) -> np.ndarray:
-    """Overwrites `values`."""
-    scale = np.abs(values)
-    scale += 1
-    values /= scale
-    return values
+def _softsign(values: np.ndarray, spare: np.ndarray) -> None:
+    """Works in place, since fresh arrays at every step would push the others out of the cache."""
+    np.abs(values, out=spare)
+    spare += 1
+    values /= spare
 
 
 def _gate_slope(gate: np.ndarray) -> np.ndarray:

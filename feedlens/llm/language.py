@@ -26,7 +26,7 @@ ANY_LETTER = r"\p{L}"
 
 WINDOW_BYTES = 160
 MARGIN_BYTES = 8
-WINDOWS_AT_ONCE = 256
+WINDOWS_AT_ONCE = 512
 EXCERPT_CHARACTERS = 512
 
 

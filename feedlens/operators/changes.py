@@ -12,9 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.joins import matching
 from feedlens.sources.schemas import SCHEMAS
-from feedlens.storage.table_set import TableSet
+from feedlens.storage.keyed import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -36,39 +35,27 @@ class ChangeLog:
         """The table rows that winning changes leave behind."""
         return winners.where(F.col("op") != "delete").select(*SCHEMAS[self.table].names)
 
+    def overlaid(self, base: DataFrame, winners: DataFrame) -> DataFrame:
+        """`base` after these winning changes."""
+        untouched = base.join(winners.select("id"), "id", "left_anti")
+        return untouched.unionByName(self.surviving(winners))
+
     def applied(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         """`base` after a whole log of changes."""
-        return ChangedTable(self, base, self.winners(changes)).rows()
+        return self.overlaid(base, self.winners(changes))
 
-    def record(self, state: TableSet, name: str, changes: DataFrame) -> DataFrame:
-        """Store the changes that beat what the table `name` has for their id, and return those.
+    def record(self, stored: KeyedTable, changes: DataFrame) -> DataFrame:
+        """Store the changes that beat what is stored for their id, and return those.
 
         Deletes are kept like any other winner, so that an older change can't revive a row.
         """
         winners = self.winners(changes)
-        if name in state:
-            stored = state.read(name, changes.select(F.col(self.key).alias("id")))
-            known = stored.where(F.isnotnull("change_id")).selectExpr("id", "change_id as known")
+        if stored.exists:
+            earlier = stored.read(changes.select(F.col(self.key).alias("id")))
+            known = earlier.where(F.isnotnull("change_id")).selectExpr("id", "change_id as known")
             is_newer = F.isnull("known") | (F.col("change_id") > F.col("known"))
             winners = winners.join(known, "id", "left").where(is_newer).drop("known")
-        return state.upsert(name, winners, ["id"])
-
-
-@dataclass(frozen=True)
-class ChangedTable:
-    """A table seen through the winning changes of its log, if there are any yet."""
-
-    log: ChangeLog
-    base: DataFrame
-    winners: DataFrame | None
-
-    def rows(self, wanted: DataFrame | None = None) -> DataFrame:
-        """All current rows, or those that match a row of `wanted`; the rest is never shuffled."""
-        base = matching(self.base, wanted)
-        if self.winners is None:
-            return base
-        untouched = base.join(self.winners.select("id"), "id", "left_anti")
-        return untouched.unionByName(matching(self.log.surviving(self.winners), wanted))
+        return stored.upsert(winners)
 
 
 FEED_LOG = ChangeLog(name="feed_changes", table="feeds", key="feed_id")

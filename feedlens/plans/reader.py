@@ -57,10 +57,8 @@ def stars_per_feed(entries: DataFrame) -> DataFrame:
     return entries.where("starred").groupBy("feed_id").agg(F.count("*").alias("stars"))
 
 
-def user_counts(
-    users: DataFrame, categories: DataFrame, feeds: DataFrame, feed_stars: DataFrame
-) -> DataFrame:
-    """The rows of `user_summary`, in no order, from star counts per feed."""
+def owned_counts(categories: DataFrame, feeds: DataFrame, feed_stars: DataFrame) -> DataFrame:
+    """The feeds, stars and categories of each user_id, from star counts per feed."""
     owned = (
         feeds.select(F.col("id").alias("feed_id"), "user_id")
         .join(feed_stars, "feed_id", "left")
@@ -68,11 +66,18 @@ def user_counts(
             categories.select(F.col("id").alias("category_id"), "user_id"), allowMissingColumns=True
         )
     )
-    counts = owned.groupBy("user_id").agg(
+    return owned.groupBy("user_id").agg(
         F.count("feed_id").alias("feeds_count"),
         F.coalesce(F.sum("stars"), F.lit(0)).alias("starred_count"),
         F.count("category_id").alias("category_count"),
     )
+
+
+def user_counts(
+    users: DataFrame, categories: DataFrame, feeds: DataFrame, feed_stars: DataFrame
+) -> DataFrame:
+    """The rows of `user_summary`, in no order."""
+    counts = owned_counts(categories, feeds, feed_stars)
     names = users.select(F.col("id").alias("user_id"), F.col("username").alias("user_name"))
     return counts.where("feeds_count > 0").join(names, "user_id").select(*USER_FIELDS)
 
@@ -148,13 +153,16 @@ def newest_star_first(time: str) -> list[Column]:
     return [F.desc_nulls_first(time), F.desc("entry_id"), F.asc("icon_id")]
 
 
+def newest_feeds(tables: ReaderTables, limit: int) -> DataFrame:
+    """The rows of `recent_feeds`, not yet `with_icons`."""
+    return top(filed_feeds(_around_newest_feeds(tables, limit)), newest_feed_first(), limit)
+
+
 def recent_feeds(
     tables: ReaderTables, limit: int = Limits.new_feeds, default_icon: str = BLANK_ICON
 ) -> DataFrame:
     """The catalog rows of the subscriptions added last. Only their ids need a full scan."""
-    require_count("limit", limit)
-    newest = Lookup(tables.feeds.orderBy(F.desc("id")).limit(limit), "id")
-    rows = catalog_rows(tables.around_feeds(newest.follow("id", tables.feeds)), default_icon)
+    rows = catalog_rows(_around_newest_feeds(tables, limit).with_linked_icons(), default_icon)
     return top(rows, newest_feed_first(), limit).select("position", *rows.columns)
 
 
@@ -174,6 +182,14 @@ def starred_entries(tables: ReaderTables, default_icon: str = BLANK_ICON) -> Dat
     return star_rows(tables, default_icon).orderBy(*newest_star_first("entry_published_at"))
 
 
+def newest_stars(tables: ReaderTables, limit: int) -> DataFrame:
+    """The rows of `recent_stars`, not yet `with_icons`."""
+    nearby = _around_newest_stars(tables, limit)
+    filed = _with_owner_and_category(_linked_feeds(nearby), nearby)
+    rows = _stars(nearby.entries).join(filed, "feed_id", "left")
+    return top(rows, newest_star_first("entry_changed_at"), limit)
+
+
 def recent_stars(
     tables: ReaderTables, limit: int = Limits.new_stars, default_icon: str = BLANK_ICON
 ) -> DataFrame:
@@ -181,11 +197,7 @@ def recent_stars(
 
     They are chosen by id and time alone; text, feeds and icons are read just for the chosen ones.
     """
-    require_count("limit", limit)
-    stars = tables.entries.where("starred").orderBy(F.desc_nulls_first("changed_at"), F.desc("id"))
-    newest = Lookup(stars.limit(limit), "id", "feed_id")
-    nearby = tables.around_feeds(newest.follow("feed_id", tables.feeds))
-    rows = star_rows(replace(nearby, entries=newest.follow("id", tables.entries)), default_icon)
+    rows = star_rows(_around_newest_stars(tables, limit).with_linked_icons(), default_icon)
     return top(rows, newest_star_first("entry_changed_at"), limit).select("position", *rows.columns)
 
 
@@ -210,6 +222,20 @@ def user_top_stars(
     return described.select(*RANKED_STAR_FIELDS, "entry_id", "icon_id")
 
 
+def _around_newest_feeds(tables: ReaderTables, limit: int) -> ReaderTables:
+    require_count("limit", limit)
+    newest = Lookup(tables.feeds.orderBy(F.desc("id")).limit(limit), "id")
+    return tables.around_feeds(newest.follow("id", tables.feeds))
+
+
+def _around_newest_stars(tables: ReaderTables, limit: int) -> ReaderTables:
+    require_count("limit", limit)
+    stars = tables.entries.where("starred").orderBy(F.desc_nulls_first("changed_at"), F.desc("id"))
+    newest = Lookup(stars.limit(limit), "id", "feed_id")
+    nearby = tables.around_feeds(newest.follow("feed_id", tables.feeds))
+    return replace(nearby, entries=newest.follow("id", tables.entries))
+
+
 def _text_order(names: list[str], collation: str | None) -> list[Column]:
     return [F.asc_nulls_last(F.collate(name, collation) if collation else name) for name in names]
 

@@ -7,16 +7,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens import defaults
 from feedlens.operators.changes import ENTRY_LOG, FEED_LOG
 from feedlens.operators.tasks import spread
 from feedlens.plans.reader import with_icons
-from feedlens.publishing.stores import FolderStore, ObjectStore, list_objects
+from feedlens.publishing.stores import ObjectStore, list_objects
 from feedlens.publishing.sync import SyncResult, sync_files
 from feedlens.settings import SiteSettings, SyncSettings
 from feedlens.sources.tables import ReaderTables, read_table
 from feedlens.storage.documents import assemble_files, read_texts
-from feedlens.storage.scratch import materialize, output_folder, scratch_folder
+from feedlens.storage.scratch import materialize
 from feedlens.website.json_text import shelf_fragment
 from feedlens.website.records import outline, shelf_owner, shelf_path, shelf_records
 
@@ -34,7 +33,7 @@ def publish_shelves(
     lines = with_icons(outlined, tables.icons, site.default_icon).select(
         shelf_path(".json").alias("rel_path"), "place", shelf_fragment("\t").alias("line")
     )
-    files = materialize(assemble_files(lines, scratch_folder(lines.sparkSession, "shelves")))
+    files = materialize(assemble_files(lines))
     return sync_files(files, store, sync, allow_empty=True)
 
 
@@ -57,14 +56,10 @@ def stored_shelf_sizes(
     )
 
 
-def run_shelf_republish(
-    spark: SparkSession,
-    data_dir: str,
-    site: SiteSettings = defaults.SITE,
-    output_dir: str | None = None,
+def republish_shelves(
+    spark: SparkSession, data_dir: str, site: SiteSettings, store: ObjectStore
 ) -> DataFrame:
     """Publish all shelves, apply both change logs, and report what publishing again does."""
-    store = FolderStore(output_folder(spark, "store", output_dir))
     tables = ReaderTables.from_folder(spark, data_dir)
     publish_shelves(tables, site, store)
     before = stored_shelf_sizes(spark, store).toDF("object_key", "feeds_before", "stars_before")

@@ -44,13 +44,15 @@ class SiteSettings:
     """What the pages show and link to.
 
     `app_url` is the feed reader that subscribe links open. Feed addresses go into those links
-    as they are unless `encode_subscribe_links` is set.
+    as they are unless `encode_subscribe_links` is set. Without `stylesheet_url` or `icon_url`,
+    a build links the usual files if the site's folder has them.
     """
 
     app_url: str
     chat_url: str | None = None
     title: str = "feedlens"
     stylesheet_url: str | None = None
+    icon_url: str | None = None
     limits: Limits = Limits()
     default_icon: str = BLANK_ICON
     encode_subscribe_links: bool = False

@@ -86,14 +86,16 @@ class ReaderTables:
         return cls.by_name(lambda name: read_table(spark, data_dir, name))
 
     def around_feeds(self, feeds: DataFrame) -> ReaderTables:
-        """These feeds, with only the users, categories and icons that they point to."""
+        """These feeds, with only the users, categories and icon links that belong to them."""
         from_feeds = Lookup(feeds, "id", "user_id", "category_id")
-        links = from_feeds.follow("id", self.feed_icons, "feed_id")
         return replace(
             self,
             feeds=feeds,
             users=from_feeds.follow("user_id", self.users),
             categories=from_feeds.follow("category_id", self.categories),
-            feed_icons=links,
-            icons=Lookup(links, "icon_id").follow("icon_id", self.icons),
+            feed_icons=from_feeds.follow("id", self.feed_icons, "feed_id"),
         )
+
+    def with_linked_icons(self) -> ReaderTables:
+        """These tables, with only the icons that a link points to."""
+        return replace(self, icons=Lookup(self.feed_icons, "icon_id").follow("icon_id", self.icons))

@@ -6,15 +6,20 @@ holds no line break. The output is a table of *files*, the form that publishing
     rel_path, size_bytes, md5   as usual; md5 is the multipart ETag for a file in several pieces
     content                     the bytes of a file that is held in the row, else null
     pieces                      the locations that hold the bytes, in order, else null
+
+A document too large for one task is kept as numbered pieces in the folder `<name>.pieces`, with a
+list of them. Publishing joins them into the one object `<name>`.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import posixpath
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from math import ceil
 
 import pyarrow as pa
@@ -29,14 +34,21 @@ from feedlens.storage.files import (
     Child,
     below,
     children,
+    inside,
+    is_file,
+    is_folder,
     open_file,
     read_bytes,
+    read_chunks,
     write_file,
 )
 from feedlens.storage.scratch import materialize, materialize_counted, scratch_folder, scratch_scope
 
 FILE_SCHEMA = "rel_path string, size_bytes long, md5 string, content binary, pieces array<string>"
 PIECES_SUFFIX = ".pieces"
+PIECE_LIST = "list.json"
+# What an earlier, smaller version of a document is replaced by. It reads as JSON and as a page.
+KEPT_IN_PIECES = b'"This document is now kept in the .pieces folder beside this file."\n'
 
 # Files up to the first size are put together in a row; those beyond the second stay in pieces.
 INLINE_BYTES_SETTING = "spark.feedlens.maxInlineBytes"
@@ -53,12 +65,27 @@ _COPY_SCHEMA = (
 )
 
 
+def piece_bytes(spark: SparkSession) -> int:
+    """How much of a large output one task writes."""
+    return int(spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
+
+
 def multipart_etag(part_md5s: Iterable[str]) -> str:
     """The ETag that an S3 store gives an object uploaded in parts with these hex MD5s."""
     digests = [bytes.fromhex(md5) for md5 in part_md5s]
     return f"{hashlib.md5(b''.join(digests), usedforsecurity=False).hexdigest()}-{len(digests)}"
 
 
+def pieced_file(folder: str, rel_path: str) -> dict | None:
+    """The row of files for the document `rel_path` of a folder, if it is kept in pieces."""
+    pieces_dir = below(folder, rel_path + PIECES_SUFFIX)
+    if not is_file(below(pieces_dir, PIECE_LIST)):
+        return None
+    listed = json.loads(read_bytes(below(pieces_dir, PIECE_LIST)))
+    pieces = [inside(folder, posixpath.join(posixpath.dirname(rel_path), p)) for p in listed["pieces"]]
+    return listed | {"rel_path": rel_path, "pieces": pieces}
+
+
 def inline_files(contents: DataFrame) -> DataFrame:
     """Rows of rel_path and content as a table of files. Other columns are kept."""
     return contents.withColumns(
@@ -71,11 +98,11 @@ def inline_files(contents: DataFrame) -> DataFrame:
     )
 
 
-def assemble_files(lines: DataFrame, folder: str) -> DataFrame:
+def assemble_files(lines: DataFrame) -> DataFrame:
     """Make many files, most of them small, from their lines.
 
     Small files come back inside their rows and nothing is written for them. The few that are
-    too large for that are written to `folder` by `write_documents`.
+    too large for that are written to a scratch folder by `write_documents`.
     """
     spark = lines.sparkSession
     limit = int(spark.conf.get(INLINE_BYTES_SETTING, str(DEFAULT_INLINE_BYTES)))
@@ -88,26 +115,25 @@ def assemble_files(lines: DataFrame, folder: str) -> DataFrame:
     if not large_count:
         return files
     oversized = join_groups(lines, large, ["rel_path"], "left_semi")
-    return files.unionByName(write_documents(oversized, folder))
+    return files.unionByName(write_documents(oversized, scratch_folder(spark, "large")))
 
 
 def save_contents(files: DataFrame, folder: str) -> DataFrame:
-    """Write the files that are held in rows into `folder`, each replaced as a whole.
+    """Write each file into `folder` as one real file, which replaces any earlier one as a whole.
 
-    Returns rel_path and pieces of all files, those that were on disk already included.
+    Returns rel_path, size_bytes and pieces. Files in pieces are streamed, never held in memory.
     """
 
     def save(rows: Rows) -> Rows:
         for row in rows:
-            if {"", ".", ".."} & set(row["rel_path"].split("/")):
-                raise ValueError(f"{row['rel_path']!r} is not a path inside {folder}")
-            location = below(folder, row["rel_path"])
-            if row["content"] is not None:
-                write_file(location, [row["content"]])
-            yield {"rel_path": row["rel_path"], "pieces": row["pieces"] or [location]}
+            location = inside(folder, row["rel_path"])
+            streamed = chain.from_iterable(map(read_chunks, row["pieces"] or ()))
+            write_file(location, streamed if row["content"] is None else [row["content"]])
+            yield row | {"content": None, "pieces": [location]}
 
-    contents = files.select("rel_path", "content", "pieces")
-    return materialize(map_rows(contents, save, "rel_path string, pieces array<string>"))
+    contents = files.select("rel_path", "size_bytes", "content", "pieces")
+    schema = "rel_path string, size_bytes long, pieces array<string>"
+    return materialize(map_rows(contents, save, schema))
 
 
 def read_texts(files: DataFrame, key: str = "rel_path") -> DataFrame:
@@ -125,8 +151,7 @@ def write_documents(lines: DataFrame, folder: str, line: Column | str = "line")
 
     Spark sorts and writes the lines. Tasks then copy that text into pieces that are cut by byte
     count, so equal lines give equal pieces and checksums wherever the sort was partitioned.
-    A file of one piece is stored under its name. For a larger one the name holds a JSON list
-    of its pieces, which lie beside it in `<name>.pieces/` and concatenate to the document.
+    A file of one piece is stored under its name. Either form replaces an earlier one of the other.
 
     A sort samples its input first. Text that is costly to make is best given as the expression
     `line`, which is evaluated only once, on the sorted rows.
@@ -154,7 +179,7 @@ def write_documents(lines: DataFrame, folder: str, line: Column | str = "line")
 
 def _planned_copies(spark: SparkSession, sorted_text: str, folder: str) -> Iterator[dict]:
     """For each piece, where it goes and the byte spans of Spark's files that it is made of."""
-    wanted_bytes = int(spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
+    wanted_bytes = piece_bytes(spark)
     for document in children(sorted_text):
         if not document.name.startswith("document="):
             continue
@@ -215,14 +240,21 @@ def _next_line_start(reader: pa.NativeFile, position: int) -> int:
 
 
 def _finished_file(folder: str, rel_path: str, pieces: list) -> dict:
-    locations = [piece.target for piece in pieces]
-    if locations != [below(folder, rel_path)]:
-        names = [location.removeprefix(below(folder, "")) for location in locations]
-        write_file(below(folder, rel_path), [json.dumps({"pieces": names}, indent=1).encode()])
+    """List a document's pieces, and replace what its earlier version had beyond them."""
+    whole, locations = below(folder, rel_path), [piece.target for piece in pieces]
     md5s = [piece.md5 for piece in pieces]
-    return {
-        "rel_path": rel_path,
+    described = {
         "size_bytes": sum(piece.size for piece in pieces),
         "md5": md5s[0] if len(md5s) == 1 else multipart_etag(md5s),
-        "pieces": locations,
     }
+    pieces_dir = whole + PIECES_SUFFIX
+    if is_folder(pieces_dir):
+        names = [piece.removeprefix(posixpath.dirname(whole) + "/") for piece in locations]
+        listed = json.dumps(described | {"pieces": names}, indent=1)
+        write_file(below(pieces_dir, PIECE_LIST), [listed.encode()])
+        filled = (one.name for one in children(pieces_dir) if one.size_bytes and one.name.isdecimal())
+        for surplus in {below(pieces_dir, name) for name in filled}.difference(locations):
+            write_file(surplus, [])
+        if whole not in locations and is_file(whole):
+            write_file(whole, [KEPT_IN_PIECES])
+    return described | {"rel_path": rel_path, "pieces": locations}

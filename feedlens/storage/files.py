@@ -6,6 +6,7 @@ hdfs://, s3a:// or gs://. The path part is literal text: nothing in it is a glob
 
 from __future__ import annotations
 
+import hashlib
 import os
 import posixpath
 import re
@@ -49,6 +50,13 @@ def below(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def inside(folder: str, rel_path: str) -> str:
+    """The location of a relative path that came with the data, and so might lead elsewhere."""
+    if {"", ".", ".."} & set(rel_path.split("/")):
+        raise ValueError(f"{rel_path!r} is not a path inside {folder}")
+    return below(folder, rel_path)
+
+
 def _kind(location: str) -> fs.FileType:
     system, path = resolve(location)
     return system.get_file_info(path).type
@@ -98,6 +106,15 @@ def chunks_of(reader: pa.NativeFile) -> Iterator[bytes]:
         yield chunk
 
 
+def md5_of(reader: pa.NativeFile) -> str:
+    """The hex MD5 of an open file, which is then read from its start again."""
+    digest = hashlib.md5(usedforsecurity=False)
+    for chunk in chunks_of(reader):
+        digest.update(chunk)
+    reader.seek(0)
+    return digest.hexdigest()
+
+
 def read_chunks(location: str) -> Iterator[bytes]:
     """A file's bytes, a chunk at a time."""
     with open_file(location) as reader:

@@ -1,0 +1,123 @@
+"""Stored tables that are partitioned so that a batch reads and rewrites only what it touches."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.functions.times import HOUR
+from feedlens.operators.joins import join_groups, matching
+from feedlens.storage.scratch import materialize
+from feedlens.storage.table_set import TableSet
+
+PARTITION_ROWS_SETTING = "spark.feedlens.partitionRows"
+DEFAULT_PARTITION_ROWS = 250_000
+MAX_PARTITIONS = 50_000
+PARTITION_SPAN = 6 * HOUR
+
+
+@dataclass(frozen=True)
+class PartitionedTable(ABC):
+    """The table `name` of a set, partitioned by its column `key`."""
+
+    tables: TableSet
+    name: str
+    key: str
+
+    @property
+    def exists(self) -> bool:
+        """Whether anything has been written to it."""
+        return self.name in self.tables
+
+    def read(self, wanted: DataFrame) -> DataFrame:
+        """The rows that match a row of `wanted`, which must have `key` among its columns."""
+        return matching(self.tables.read(self.name, self._touched(wanted)), wanted)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Set all rows, and return them as stored."""
+        self._write(self.tables.partitions(self.name), rows)
+        return self.tables.read(self.name)
+
+    def upsert(
+        self, rows: DataFrame, more_keys: Sequence[str] = (), cleared: DataFrame | None = None
+    ) -> DataFrame:
+        """Replace the stored rows of every key in `rows`, and drop those of the keys in `cleared`.
+
+        A key may have several rows and may be null. Returns the new rows, as a scratch table.
+        """
+        rows, keys = materialize(rows), [self.key, *more_keys]
+        if not self.exists:
+            self.replace(rows)
+            return rows
+        gone = rows.select(*keys)
+        if cleared is not None:
+            gone = gone.union(cleared.select(*keys))
+        touched = self._touched(gone)
+        kept = join_groups(self.tables.read(self.name, touched), gone, keys, "left_anti")
+        self._write(touched, kept.unionByName(rows))
+        return rows
+
+    @abstractmethod
+    def _partition(self) -> Column:
+        """The number of a row's partition."""
+
+    def _touched(self, rows: DataFrame) -> list[int]:
+        return [number for (number,) in rows.select(self._partition()).distinct().collect()]
+
+    def _write(self, replaced: list[int], rows: DataFrame) -> None:
+        self.tables.replace_partitions(self.name, replaced, rows, self._partition())
+
+
+class KeyedTable(PartitionedTable):
+    """Partitioned by the hash of `key`, and dealt out anew whenever it may have doubled in size."""
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        size = int(self.tables.spark.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS)))
+        count = rows.count()
+        partitions = min(count // size + 1, MAX_PARTITIONS)
+        self.tables.notes[self.name] = {"partitions": partitions, "room": max(count, size)}
+        return super().replace(rows)
+
+    def upsert(
+        self, rows: DataFrame, more_keys: Sequence[str] = (), cleared: DataFrame | None = None
+    ) -> DataFrame:
+        grows = self.exists
+        rows = super().upsert(rows, more_keys, cleared)
+        if grows:
+            self._layout["room"] -= rows.count()
+        if self._layout["room"] < 0:
+            self.replace(self.tables.read(self.name))
+        return rows
+
+    @property
+    def _layout(self) -> dict[str, int]:
+        return self.tables.notes[self.name]
+
+    def _partition(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self._layout["partitions"]))
+
+    def _touched(self, rows: DataFrame) -> list[int]:
+        return super()._touched(rows) if self._layout["partitions"] > 1 else [0]
+
+    def _write(self, replaced: list[int], rows: DataFrame) -> None:
+        if self._layout["partitions"] > 1:
+            super()._write(replaced, rows)
+        else:
+            self.tables.replace(self.name, rows)
+
+
+class TimedTable(PartitionedTable):
+    """Partitioned by spans of the timestamp `key`, which is never null."""
+
+    def since(self, micros: int) -> DataFrame:
+        """All rows from the start of the span that holds this Unix time."""
+        later = (n for n in self.tables.partitions(self.name) if n >= micros // PARTITION_SPAN)
+        return self.tables.read(self.name, later)
+
+    def _partition(self) -> Column:
+        micros, span = F.unix_micros(self.key), F.lit(PARTITION_SPAN)
+        return F.call_function("div", micros - F.pmod(micros, span), span)

@@ -32,6 +32,13 @@ class OwnFolder:
             system, path = resolve(self.location)
             system.delete_dir(path)
 
+    def rename(self, spark: SparkSession, location: str) -> None:
+        """Give the finished folder its lasting name, which must still be free."""
+        own, target = map(spark._jvm.org.apache.hadoop.fs.Path, (self.location, location))
+        system = own.getFileSystem(spark._jsc.hadoopConfiguration())
+        if system.exists(target) or not system.rename(own, target):
+            raise FileExistsError(f"{self.location} can't become {location}")
+
 
 def qualified(spark: SparkSession, location: str) -> str:
     """`location` as a full URI, so that Spark and Python tasks mean the same folder by it."""

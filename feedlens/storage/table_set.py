@@ -3,28 +3,24 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedlens.operators.joins import join_groups, matching
 from feedlens.session import concurrently
 from feedlens.storage.files import below, children, is_file, read_bytes, write_file
 from feedlens.storage.scratch import OwnFolder, qualified
 
 COMMIT_FILE = "_current.json"
-MAX_UPDATES = 8
+PARTITION = "stored_partition"
 
 
 class TableSet:
     """Named tables in one folder, with a single writer.
 
     Every write goes to a new subfolder, and `commit` replaces one small file that names the
-    current subfolders. A job that stops earlier leaves the previous state as it was. A table is
-    a base plus a few updates, so an upsert costs as much as its own rows, not the table's.
+    current subfolders and holds the job's `notes`. A job that stops earlier changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -38,6 +34,7 @@ class TableSet:
         marker = below(self.folder, COMMIT_FILE)
         committed = json.loads(read_bytes(marker)) if is_file(marker) else {}
         self.batch_id: int | None = committed.get("batch_id")
+        self.notes: dict[str, dict] = committed.get("notes", {})
         self._tables: dict[str, dict] = committed.get("tables", {})
         self._committed_parts = self._parts()
 
@@ -49,104 +46,75 @@ class TableSet:
         """Whether there is no table yet."""
         return not self._tables
 
-    def read(self, name: str, wanted: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, this handle's uncommitted writes included.
+    def partitions(self, name: str) -> list[int]:
+        """The numbers of a table's partitions."""
+        return list(map(int, self._tables[name]["parts"])) if name in self else []
 
-        With `wanted`, just the rows that match one of its rows. They are picked before the base
-        meets its updates, so a few of them don't cost a shuffle of the whole table.
-        """
+    def read(self, name: str, partitions: Iterable[int] | None = None) -> DataFrame:
+        """A table or some of its partitions, this handle's uncommitted writes included."""
         if name not in self:
             raise FileNotFoundError(f"{self.folder} holds no complete table {name!r}")
-        table = self._tables[name]
-        base = matching(self._scan(table["base"], StructType.fromJson(table["schema"])), wanted)
-        if not table["updates"]:
-            return base
-        updates = self._newest_updates(table)
-        kept = join_groups(base, updates.select(*table["keys"]), table["keys"], "left_anti")
-        return kept.unionByName(matching(updates.where("_present").drop("_present"), wanted))
+        parts, schema = self._tables[name]["parts"], self._tables[name]["schema"]
+        wanted = parts if partitions is None else parts.keys() & map(str, partitions)
+        locations = (below(self.folder, parts[number]) for number in sorted(wanted))
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*locations)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Set all rows of a table, and return them as stored."""
-        base = self._write(name, rows)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "base": base, "updates": []}
+        """Set all rows of a table, as its partition 0, and return them as stored."""
+        folder = self._new_folder(name)
+        rows.write.parquet(folder.location)
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": {"0": folder.name}}
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """`replace` several tables side by side."""
         concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
-    def upsert(
-        self, name: str, rows: DataFrame, keys: Sequence[str], cleared: DataFrame | None = None
-    ) -> DataFrame:
-        """Replace the stored rows of every key in `rows`, and drop those of the keys in `cleared`.
-
-        A key may have several rows and may be null. Returns the new rows as stored.
-        """
-        if name not in self:
-            return self.replace(name, rows)
-        if len(self._tables[name]["updates"]) >= MAX_UPDATES:
-            self._compact(name)
-        update = rows.withColumn("_present", F.lit(True))
-        if cleared is not None:
-            absent = cleared.select(*keys, F.lit(False).alias("_present"))
-            update = update.unionByName(absent, allowMissingColumns=True)
-        table = self._tables[name]
-        part = self._write(name, update)
-        table.update(keys=list(keys), updates=[*table["updates"], part])
-        return self._scan_update(table, part).where("_present").drop("_present")
+    def replace_partitions(
+        self, name: str, replaced: Iterable[int], rows: DataFrame, partition: Column
+    ) -> None:
+        """Put `rows`, each in its `partition`, in place of the partitions `replaced`."""
+        folder = self._new_folder(name)
+        placed = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
+        placed.write.partitionBy(PARTITION).parquet(folder.location)
+        kept = map(str, set(self.partitions(name)).difference(replaced))
+        parts = {number: self._tables[name]["parts"][number] for number in kept}
+        parts |= {part.partition("=")[2]: part for part in self._parts_in(folder.name)}
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
 
     def commit(self, batch_id: int | None = None) -> None:
         """Make all writes visible at once, noting the stream batch that they belong to.
 
         Superseded subfolders that this handle wrote are removed one commit later, which leaves
-        readers of the previous state time to finish. Those of earlier runs are never removed.
+        readers of the previous state time to finish. Those of earlier runs become `leftovers`.
         """
         if batch_id is not None:
             self.batch_id = batch_id
-        state = json.dumps({"batch_id": self.batch_id, "tables": self._tables}, indent=1)
-        write_file(below(self.folder, COMMIT_FILE), [state.encode()])
-        in_use = self._committed_parts | self._parts()
+        state = {"batch_id": self.batch_id, "notes": self.notes, "tables": self._tables}
+        write_file(below(self.folder, COMMIT_FILE), [json.dumps(state, indent=1).encode()])
+        in_use = {part.partition("/")[0] for part in self._committed_parts | self._parts()}
         self._committed_parts = self._parts()
-        for part in [part for part in self._written if part.name not in in_use]:
-            part.remove()
-            self._written.remove(part)
+        for folder in [folder for folder in self._written if folder.name not in in_use]:
+            folder.remove()
+            self._written.remove(folder)
+
+    def leftovers(self) -> list[str]:
+        """The locations of table versions that the commit doesn't name, for a person to remove."""
+        current = self._committed_parts
+        in_use = {part.partition("/")[0] for part in current}
+        found = (child.name for child in children(self.folder) if child.is_folder)
+        versions = {name for name in found if name.rpartition("-")[0] in self}
+        partitions = {part for name in versions & in_use for part in self._parts_in(name)}
+        return sorted(below(self.folder, part) for part in versions - in_use | partitions - current)
 
     def _parts(self) -> set[str]:
-        tables = self._tables.values()
-        return {part for table in tables for part in (table["base"], *table["updates"])}
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = OwnFolder(self.folder, name)
-        self._written.append(part)
-        rows.write.parquet(part.location)
-        return part.name
-
-    def _scan(self, part: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(below(self.folder, part))
-
-    def _scan_update(self, table: dict, part: str) -> DataFrame:
-        return self._scan(part, StructType.fromJson(table["schema"]).add("_present", "boolean"))
-
-    def _newest_updates(self, table: dict) -> DataFrame:
-        """For each updated key, the rows of the last update that names it."""
-        updates = [self._scan_update(table, part) for part in table["updates"]]
-        if len(updates) == 1:
-            return updates[0]
-        numbered = reduce(
-            DataFrame.unionByName,
-            (update.withColumn("_update", F.lit(n)) for n, update in enumerate(updates)),
-        )
-        newest = numbered.groupBy(*table["keys"]).agg(F.max("_update").alias("_update"))
-        current = join_groups(numbered, newest, [*table["keys"], "_update"], "left_semi")
-        return current.drop("_update")
-
-    def _compact(self, name: str) -> None:
-        """Fold the updates into one, or into the base once they are as large as it is."""
-        table = self._tables[name]
-        if sum(map(self._size, table["updates"])) >= self._size(table["base"]):
-            self.replace(name, self.read(name))
-        else:
-            table["updates"] = [self._write(name, self._newest_updates(table))]
-
-    def _size(self, part: str) -> int:
-        return sum(child.size_bytes for child in children(below(self.folder, part)))
+        return {part for table in self._tables.values() for part in table["parts"].values()}
+
+    def _parts_in(self, name: str) -> list[str]:
+        found = children(below(self.folder, name))
+        return [below(name, child.name) for child in found if child.name.startswith(PARTITION)]
+
+    def _new_folder(self, name: str) -> OwnFolder:
+        folder = OwnFolder(self.folder, name)
+        self._written.append(folder)
+        return folder

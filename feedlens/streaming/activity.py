@@ -7,16 +7,33 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.times import MINUTE, micros_between, shifted, utc_hour
 from feedlens.operators.groups import Groups, highest
-from feedlens.operators.joins import join_groups, restricted
+from feedlens.operators.joins import join_groups
 from feedlens.plans.lookups import with_owner
 from feedlens.sources.tables import read_stream, read_table
+from feedlens.storage.keyed import KeyedTable, TimedTable
 from feedlens.storage.scratch import materialize, output_folder
-from feedlens.streaming.job import StreamJob
+from feedlens.streaming.job import StreamJob, earliest
 
 SESSION_GAP = 30 * MINUTE
 
 
-class HourlyActivity(StreamJob):
+class OwnedChanges(StreamJob):
+    """A job that attributes changes to the owners of `feeds`, which it stores once, by id."""
+
+    def __init__(self, feeds: DataFrame, state_dir: str) -> None:
+        super().__init__(feeds.sparkSession, state_dir)
+        self._feeds = feeds
+        self._owners = KeyedTable(self.state, "feed_owners", "id")
+
+    def initialize(self) -> None:
+        self._owners.replace(self._feeds.select("id", "user_id"))
+
+    def feeds_of(self, batch: DataFrame) -> DataFrame:
+        """id and user_id of the feeds that a batch names."""
+        return self._owners.read(batch.selectExpr("feed_id as id"))
+
+
+class HourlyActivity(OwnedChanges):
     """Inserted, updated and deleted entries per user and UTC hour; null is a user too.
 
     Spark's own state drops repeated changes. Each batch is counted per feed before it meets the
@@ -25,10 +42,6 @@ class HourlyActivity(StreamJob):
 
     result_table = "hourly_activity"
 
-    def __init__(self, feeds: DataFrame, state_dir: str) -> None:
-        super().__init__(feeds.sparkSession, state_dir)
-        self.feeds = feeds
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour = utc_hour("changed_at").alias("hour_start")
         changes = stream.select("change_id", "op", "feed_id", "starred", hour)
@@ -45,16 +58,16 @@ class HourlyActivity(StreamJob):
         per_feed = batch.groupBy("feed_id", "hour_start").agg(
             *(F.count_if(condition).alias(name) for name, condition in counted.items())
         )
-        feeds = restricted(self.feeds, "id", batch, "feed_id")
-        hours = with_owner(per_feed, feeds, "left").select(*key, *counted)
-        if self.result_table in self.state:
+        hours = with_owner(per_feed, self.feeds_of(batch), "left").select(*key, *counted)
+        stored = TimedTable(self.state, self.result_table, "hour_start")
+        if stored.exists:
             hours = materialize(hours)
-            hours = hours.unionByName(self.state.read(self.result_table, hours.select(*key)))
+            hours = hours.unionByName(stored.read(hours.select(*key)))
         totals = hours.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counted))
-        self.state.upsert(self.result_table, totals, key)
+        stored.upsert(totals, ["user_id"])
 
 
-class ReadingSessions(StreamJob):
+class ReadingSessions(OwnedChanges):
     """Each person's entry updates, grouped into sessions that a longer pause than `gap` ends.
 
     A late change can join two sessions. So the changes are kept, and a batch redoes a person's
@@ -62,11 +75,9 @@ class ReadingSessions(StreamJob):
     """
 
     result_table = "reading_sessions"
-    reads_table = "reads"
 
     def __init__(self, feeds: DataFrame, state_dir: str, gap_micros: int = SESSION_GAP) -> None:
-        super().__init__(feeds.sparkSession, state_dir)
-        self.feeds = feeds
+        super().__init__(feeds, state_dir)
         self.gap = gap_micros
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -74,22 +85,24 @@ class ReadingSessions(StreamJob):
         return updates.select("change_id", "feed_id", "entry_id", "starred", "changed_at")
 
     def apply(self, batch: DataFrame) -> None:
-        owned = with_owner(batch.distinct(), self.feeds).drop("feed_id")
-        arrived = self.state.upsert(self.reads_table, owned, ["change_id"])
-        if self.result_table not in self.state:
-            self.state.replace(self.result_table, self._sessions(arrived))
+        reads = TimedTable(self.state, "reads", "changed_at")
+        sessions = TimedTable(self.state, self.result_table, "session_end")
+        owned = with_owner(batch.distinct(), self.feeds_of(batch)).drop("feed_id")
+        arrived = reads.upsert(owned, ["change_id"])
+        if not sessions.exists:
+            sessions.replace(self._sessions(arrived))
             return
-        users = arrived.select("user_id")
-        earliest = arrived.groupBy("user_id").agg(F.min("changed_at").alias("since"))
-        reopened = materialize(
-            join_groups(self.state.read(self.result_table, users), earliest, ["user_id"])
-            .where(shifted("session_end", self.gap) >= F.col("since"))
-            .select("user_id", "session_start")
-        )
-        redone = earliest.union(reopened).groupBy("user_id").agg(F.min("since").alias("since"))
-        reads = join_groups(self.state.read(self.reads_table, users), redone, ["user_id"])
-        sessions = self._sessions(materialize(reads.where("changed_at >= since")))
-        self.state.upsert(self.result_table, sessions, reopened.columns, cleared=reopened)
+        first = earliest(arrived, "changed_at")
+        if first is None:
+            return
+        starts = arrived.groupBy("user_id").agg(F.min("changed_at").alias("since"))
+        recent = join_groups(sessions.since(first - self.gap), starts, ["user_id"])
+        reopened = materialize(recent.where(shifted("session_end", self.gap) >= F.col("since")))
+        starts = starts.union(reopened.select("user_id", "session_start"))
+        starts = materialize(starts.groupBy("user_id").agg(F.min("since").alias("since")))
+        theirs = join_groups(reads.since(earliest(starts, "since")), starts, ["user_id"])
+        redone = self._sessions(materialize(theirs.where("changed_at >= since")))
+        sessions.upsert(redone, ["user_id"], cleared=reopened)
 
     def _sessions(self, reads: DataFrame) -> DataFrame:
         by_user, order = Groups.measured(reads, "user_id"), ["changed_at", "change_id"]
@@ -122,11 +135,20 @@ class StarEvents(StreamJob):
     """
 
     result_table = "star_events"
-    steps_table = "star_steps"
 
     def __init__(self, entries: DataFrame, state_dir: str) -> None:
         super().__init__(entries.sparkSession, state_dir)
-        self.entries = entries
+        self._entries = entries
+        self._steps = KeyedTable(self.state, "star_steps", "entry_id")
+
+    def initialize(self) -> None:
+        stars = self._entries.where("starred").selectExpr(
+            "bigint(null) as change_id",
+            "id as entry_id",
+            "'star' as event",
+            "timestamp(null) as changed_at",
+        )
+        self._steps.replace(stars)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         event = F.when(F.col("op") == "delete", "removed").when(F.col("starred"), "star")
@@ -134,20 +156,14 @@ class StarEvents(StreamJob):
         return stream.select("change_id", "entry_id", named, "changed_at")
 
     def apply(self, batch: DataFrame) -> None:
-        arrived = self.state.upsert(self.steps_table, batch.distinct(), ["change_id"])
-        touched = arrived.select("entry_id").distinct()
-        steps = self.state.read(self.steps_table, touched)
-        starred_at_first = restricted(self.entries.where("starred"), "id", touched, "entry_id")
-        history = steps.unionByName(
-            starred_at_first.select(F.col("id").alias("entry_id"), F.lit("star").alias("event")),
-            allowMissingColumns=True,
-        )
+        touched = self._steps.upsert(batch.distinct(), ["change_id"]).select("entry_id")
+        steps = materialize(self._steps.read(touched))
         ordered = Groups.measured(steps, "entry_id").before(
-            history, ["change_id"], previous=highest(F.struct("change_id", "event"))
+            steps, ["change_id"], previous=highest(F.struct("change_id", "event"))
         )
         flips = F.col("previous.event").eqNullSafe("star") != (F.col("event") == "star")
         events = ordered.where(flips & F.isnotnull("change_id")).drop("previous")
-        self.state.upsert(self.result_table, events, ["entry_id"], cleared=touched)
+        KeyedTable(self.state, self.result_table, "entry_id").upsert(events, cleared=touched)
 
 
 def run_stream_hourly_activity(

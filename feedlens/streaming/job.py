@@ -33,6 +33,11 @@ def changes_in(batch: DataFrame, log: ChangeLog) -> DataFrame:
     return batch.where(F.col("log") == log.name).select(*SCHEMAS[log.name].names)
 
 
+def earliest(rows: DataFrame, time: str) -> int | None:
+    """The first of the rows' times, in Unix microseconds, or None if there is none."""
+    return rows.agg(F.min(F.unix_micros(time))).first()[0]
+
+
 class StreamJob(ABC):
     """Keeps the table `result_table`, and any others it needs, current from a stream.
 

@@ -9,8 +9,9 @@ from feedlens.functions.times import HOUR, micros_between, shifted
 from feedlens.operators.changes import ENTRY_LOG, FEED_LOG
 from feedlens.operators.groups import Groups, highest, lowest, total
 from feedlens.operators.joins import restricted
+from feedlens.storage.keyed import TimedTable
 from feedlens.storage.scratch import materialize, output_folder
-from feedlens.streaming.job import StreamJob, read_changes
+from feedlens.streaming.job import StreamJob, earliest, read_changes
 
 TRIAL = 48 * HOUR
 
@@ -54,7 +55,6 @@ class NewFeedStars(StreamJob):
     """`early_stars` from both change logs. Stars count even if they arrive before their feed."""
 
     result_table = "new_feed_stars"
-    events_table = "additions_and_stars"
 
     def __init__(self, spark: SparkSession, state_dir: str, trial_micros: int = TRIAL) -> None:
         super().__init__(spark, state_dir)
@@ -68,8 +68,11 @@ class NewFeedStars(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        arrived = self.state.upsert(self.events_table, batch.distinct(), ["log", "change_id"])
-        events = materialize(self.state.read(self.events_table, arrived.select("feed_id").dropna()))
+        stored = TimedTable(self.state, "additions_and_stars", "changed_at")
+        arrived = stored.upsert(batch.distinct(), ["log", "change_id"])
+        first = earliest(arrived, "changed_at")
+        recent = arrived if first is None else stored.since(first - self.trial)
+        events = materialize(restricted(recent, "feed_id", arrived, "feed_id"))
         additions = events.where(_is_addition()).select(
             "change_id", "feed_id", "user_id", F.col("changed_at").alias("added_at")
         )
@@ -77,7 +80,7 @@ class NewFeedStars(StreamJob):
             "feed_id", "entry_id", F.col("changed_at").alias("starred_at")
         )
         outcomes = early_stars(additions, stars, self.trial)
-        self.state.upsert(self.result_table, outcomes, ["change_id"])
+        TimedTable(self.state, self.result_table, "added_at").upsert(outcomes, ["change_id"])
 
 
 def _is_addition() -> Column:

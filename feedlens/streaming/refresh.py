@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from threading import Event
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,34 +16,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedlens import defaults
+from feedlens.publishing.journal import Journal
 from feedlens.publishing.site import publish_site, published_data
-from feedlens.publishing.stores import FolderStore, ObjectStore
+from feedlens.publishing.stores import FolderMirror, ObjectStore
 from feedlens.settings import REFRESH_INTERVAL_SECONDS, SiteSettings, SyncSettings, require_count
 from feedlens.sources.schemas import SCHEMAS
-from feedlens.sources.tables import ReaderTables, table_location
+from feedlens.sources.tables import ReaderTables, has_table, table_location
 from feedlens.storage.files import below, write_file
-from feedlens.storage.scratch import output_folder, scratch_scope
-from feedlens.streaming.tables import LiveStars
+from feedlens.storage.scratch import output_folder, scratch_folder, scratch_scope
+from feedlens.streaming.tables import LiveFeeds, LiveStars
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunLog:
-    """The refresh_runs table of the data folder `folder`. Its successes are the heartbeats."""
+    """The refresh_runs table of the data folder `folder`. Every run adds a file to it."""
 
     folder: str
     job: str = "site"
 
+    @property
+    def heartbeats(self) -> str:
+        """A data folder with only each job's last success and failure, for health checks."""
+        return below(self.folder, "heartbeats")
+
     def record(self, started_at: datetime, ok: bool) -> None:
         """Add a run that has just ended. A log that can't be written doesn't fail the run."""
         finished_at = datetime.now(timezone.utc)
         run = dict(job=self.job, finished_at=finished_at, ok=ok, started_at=started_at)
         schema, encoded = to_arrow_schema(SCHEMAS["refresh_runs"]), pa.BufferOutputStream()
         pq.write_table(pa.Table.from_pylist([run], schema), encoded)
-        location = below(table_location(self.folder, "refresh_runs"), f"{uuid4().hex}.parquet")
+        names = {self.folder: uuid4(), self.heartbeats: uuid5(NAMESPACE_URL, f"{self.job} {ok}")}
         try:
-            write_file(location, [encoded.getvalue()])
+            for folder, name in names.items():
+                table = table_location(folder, "refresh_runs")
+                write_file(below(table, f"{name.hex}.parquet"), [encoded.getvalue()])
         except OSError:
             logger.warning("the run log in %s can't be written", self.folder, exc_info=True)
 
@@ -50,12 +59,19 @@ class RunLog:
 def streamed_tables(
     spark: SparkSession, data_dir: str, state_dir: str
 ) -> Callable[[], ReaderTables]:
-    """A source of tables that reads what is new in a data folder's two change logs at each call."""
-    live = LiveStars(ReaderTables.from_folder(spark, data_dir), state_dir)
+    """A source of tables that reads at each call what is new in a data folder's change logs.
+
+    Each log is a stream of its own, so either may be missing or appear later.
+    """
+    base = ReaderTables.from_folder(spark, data_dir)
+    jobs = [job(base, below(state_dir, job.result_table)) for job in (LiveFeeds, LiveStars)]
 
     def current() -> ReaderTables:
-        live.catch_up_with(data_dir)
-        return live.tables()
+        logged = [job for job in jobs if has_table(spark, data_dir, job.logs[0].name)]
+        with ExitStack() as running:
+            for job in logged:
+                running.callback(job.start(job.changes(data_dir), availableNow=True).awaitTermination)
+        return replace(base, **{job.logs[0].table: job.current() for job in logged})
 
     return current
 
@@ -75,13 +91,15 @@ class Refresher:
     store: ObjectStore
     sync: SyncSettings
     run_log: RunLog
+    journal: Journal | None = None
 
     def refresh(self) -> None:
         """Refresh once and log the outcome. A failure is raised."""
         started_at, ok = datetime.now(timezone.utc), False
         try:
             with scratch_scope():
-                publish_site(self.current_tables(), self.site, self.site_dir, self.store, self.sync)
+                tables = self.current_tables()
+                publish_site(tables, self.site, self.site_dir, self.store, self.sync, self.journal)
             ok = True
         finally:
             self.run_log.record(started_at, ok)
@@ -109,7 +127,7 @@ def run_refresh_loop(
     Returns data.json as the store holds it. With the same `output_dir`, a later call resumes.
     """
     folder = output_folder(spark, "loop", output_dir)
-    store = FolderStore(below(folder, "store"))
+    store = FolderMirror(below(folder, "store"), scratch_folder(spark, "parts"))
     tables = streamed_tables(spark, data_dir, below(folder, "changes"))
     Refresher(tables, site, below(folder, "site"), store, sync, RunLog(folder)).refresh()
     return published_data(spark, store, sync)

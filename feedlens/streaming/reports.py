@@ -6,45 +6,45 @@ touches, with the same plans as the batch reports, and upserts those rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators.changes import ENTRY_LOG, FEED_LOG, ChangedTable
-from feedlens.operators.joins import restricted
+from feedlens.operators.changes import ENTRY_LOG, FEED_LOG
+from feedlens.operators.joins import join_groups
 from feedlens.operators.ranking import top
 from feedlens.plans import reader
 from feedlens.plans.lookups import with_owner
 from feedlens.sources.tables import ReaderTables
-from feedlens.storage.scratch import materialize, materialize_measured, output_folder
-from feedlens.streaming.tables import LiveStars, LiveTables
+from feedlens.storage.keyed import KeyedTable
+from feedlens.storage.scratch import materialize, materialize_counted, output_folder
+from feedlens.streaming.tables import LiveFeeds, LiveStars, ReaderJob, StarLedger
 from feedlens.streaming.top_lists import updated_top_list
 
 
-class LiveFeedCatalog(LiveTables):
+class LiveFeedCatalog(LiveFeeds):
     """`feed_catalog`, with the table `recent_feeds` beside it."""
 
-    logs = (FEED_LOG,)
     result_table = "feed_catalog"
     recent_table = "recent_feeds"
 
+    @property
+    def _catalog(self) -> KeyedTable:
+        return KeyedTable(self.state, self.result_table, "feed_id")
+
     def initialize(self) -> None:
-        catalog = reader.catalog_rows(self.base, self.default_icon)
-        stored = self.state.replace(self.result_table, catalog)
+        stored = self._catalog.replace(reader.catalog_rows(self.base, self.default_icon))
         self.state.replace(self.recent_table, self._newest(stored))
 
     def apply(self, batch: DataFrame) -> None:
-        (changed,) = self.record(batch)
-        touched = self.base.around_feeds(FEED_LOG.surviving(changed))
+        changed = self.record(batch)
+        touched = self.base.around_feeds(FEED_LOG.surviving(changed)).with_linked_icons()
         feed_ids = changed.select(F.col("id").alias("feed_id"))
         rows = reader.catalog_rows(touched, self.default_icon)
-        stored = self.state.upsert(self.result_table, rows, ["feed_id"], cleared=feed_ids)
         newest = updated_top_list(
             self.state.read(self.recent_table),
-            self._newest(stored),
+            self._newest(self._catalog.upsert(rows, cleared=feed_ids)),
             feed_ids,
             reader.newest_feed_first(),
             self.limits.new_feeds,
@@ -57,17 +57,17 @@ class LiveFeedCatalog(LiveTables):
         return listed.select("position", *catalog.columns)
 
 
-class LiveRecentStars(LiveTables):
+class LiveRecentStars(LiveStars):
     """`recent_stars`. When a listed star goes, the next one moves up, however old."""
 
-    logs = (ENTRY_LOG,)
     result_table = "recent_stars"
 
     def initialize(self) -> None:
-        self.state.replace(self.result_table, self._newest(self.base))
+        super().initialize()
+        self.state.replace(self.result_table, self._newest(self.tables()))
 
     def apply(self, batch: DataFrame) -> None:
-        (changed,) = self.record(batch)
+        changed = self.record(batch)
         newest = updated_top_list(
             self.state.read(self.result_table),
             self._newest(replace(self.base, entries=ENTRY_LOG.surviving(changed))),
@@ -82,98 +82,88 @@ class LiveRecentStars(LiveTables):
         return reader.recent_stars(tables, self.limits.new_stars, self.default_icon)
 
 
-class LiveUserSummary(LiveTables):
-    """`user_summary`. Stars are counted per feed id, so they can precede or outlast their feed."""
+class LiveUserSummary(StarLedger):
+    """`user_summary`. Every account has stored counts, to which a batch adds its differences."""
 
     result_table = "user_summary"
-    stars_table = "feed_stars"
+
+    @property
+    def _counts(self) -> KeyedTable:
+        return KeyedTable(self.state, self.result_table, "user_id")
 
     def initialize(self) -> None:
-        base = self.base
-        feed_stars = self.state.replace(self.stars_table, reader.stars_per_feed(base.entries))
-        counts = reader.user_counts(base.users, base.categories, base.feeds, feed_stars)
-        self.state.replace(self.result_table, counts)
+        super().initialize()
+        feed_stars = self.state.read(self.feeds.name).selectExpr("id as feed_id", "stars")
+        counts = reader.owned_counts(self.base.categories, self.base.feeds, feed_stars)
+        accounts = self.base.users.selectExpr("id as user_id", "username as user_name")
+        self._counts.replace(accounts.join(counts, "user_id", "left").fillna(0))
 
     def apply(self, batch: DataFrame) -> None:
-        feeds_before, entries_before = map(self.current, self.logs)
-        changed_feeds, changed_entries = self.record(batch)
-        feeds = self.current(FEED_LOG)
-        recounted = self._recount_stars(entries_before, changed_entries)
-        owned = [
-            feeds_before.rows(changed_feeds.select("id")),
-            FEED_LOG.surviving(changed_feeds),
-            feeds.rows(recounted.selectExpr("feed_id as id")),
-        ]
-        users = materialize(_distinct_values("user_id", owned).dropna())
-        their_feeds = materialize(feeds.rows(users).select("id", "user_id"))
-        counts = reader.user_counts(
-            restricted(self.base.users, "id", users, "user_id"),
-            restricted(self.base.categories, "user_id", users, "user_id"),
-            their_feeds,
-            self.state.read(self.stars_table, their_feeds.selectExpr("id as feed_id")),
+        _, before, after = self.advance(batch)
+        moves = after.selectExpr("user_id", "1 as feeds", "stars").union(
+            before.selectExpr("user_id", "-1", "-stars")
         )
-        self.state.upsert(self.result_table, counts, ["user_id"], cleared=users)
+        sums = (F.sum(name).alias(name) for name in ("feeds", "stars"))
+        net = materialize(moves.groupBy("user_id").agg(*sums).where("feeds != 0 or stars != 0"))
+        moved = {
+            "feeds_count": F.col("feeds_count") + F.col("feeds"),
+            "starred_count": F.col("starred_count") + F.col("stars"),
+        }
+        stored = self._counts.read(net.select("user_id")).join(net, "user_id")
+        self._counts.upsert(stored.withColumns(moved).select(*reader.USER_FIELDS))
+
+    def result(self) -> DataFrame:
+        return super().result().where("feeds_count > 0")
 
-    def _recount_stars(self, entries_before: ChangedTable, changed: DataFrame) -> DataFrame:
-        """Add what the changed entries gained and lost to the stored counts of their feeds."""
-        gained = reader.stars_per_feed(ENTRY_LOG.surviving(changed))
-        lost = reader.stars_per_feed(entries_before.rows(changed.select("id")))
-        moves = gained.union(lost.withColumn("stars", -F.col("stars")))
-        net = materialize(_summed_stars(moves).where("stars != 0 and feed_id is not null"))
-        earlier = self.state.read(self.stars_table, net.select("feed_id"))
-        return self.state.upsert(self.stars_table, _summed_stars(earlier.union(net)), ["feed_id"])
 
+class LiveUserTopStars(StarLedger):
+    """`user_top_stars`. The stars of a deleted feed move to the null user's list.
 
-class LiveUserTopStars(LiveStars):
-    """`user_top_stars`. The stars of a deleted feed move to the null user's list."""
+    Stars are stored by owner. A list is redone only if a star enters or leaves it, or if one of
+    its stars or their feeds changes.
+    """
 
     result_table = "user_top_stars"
 
+    @property
+    def _stars(self) -> KeyedTable:
+        return KeyedTable(self.state, "owned_stars", "user_id")
+
+    @property
+    def _lists(self) -> KeyedTable:
+        return KeyedTable(self.state, self.result_table, "user_id")
+
     def initialize(self) -> None:
         super().initialize()
-        self.state.replace(self.result_table, self._top_stars(self.tables()))
+        base = self.base
+        stars = self._stars.replace(with_owner(base.entries.where("starred"), base.feeds, "left"))
+        self._lists.replace(self._top_stars(replace(base, entries=stars)))
 
     def apply(self, batch: DataFrame) -> None:
-        feeds_before, entries_before = map(self.current, self.logs)
-        changed_feeds, changed_entries = self.record(batch)
-        feeds, entries = map(self.current, self.logs)
-        touched = [
-            entries_before.rows(changed_entries.select("id")).where("starred"),
-            ENTRY_LOG.surviving(changed_entries).where("starred"),
-            changed_feeds.selectExpr("id as feed_id"),
-        ]
-        feed_ids = materialize(_distinct_values("feed_id", touched))
-        owners = [
-            with_owner(feed_ids, table.rows(feed_ids.toDF("id")), "left")
-            for table in (feeds_before, feeds)
-        ]
-        users, measured = materialize_measured(
-            _distinct_values("user_id", owners), nobody=F.count_if(F.isnull("user_id"))
-        )
-
-        their_feeds = materialize(feeds.rows(users))
-        sources = their_feeds.selectExpr("id as feed_id")
-        if measured["nobody"]:
-            starred = reader.stars_per_feed(entries.rows()).select("feed_id")
-            gone = starred.join(feeds.rows().selectExpr("id as feed_id"), "feed_id", "left_anti")
-            sources = materialize(sources.union(gone))
-        theirs = replace(self.base.around_feeds(their_feeds), entries=entries.rows(sources))
-        self.state.upsert(self.result_table, self._top_stars(theirs), ["user_id"], cleared=users)
+        changed, before, after = self.advance(batch)
+        with_stars = before.unionByName(after).where("stars > 0")
+        owners, count = materialize_counted(with_stars.select("user_id").distinct())
+        if not count:
+            return
+        kept = self._stars.read(owners).join(changed.select("id"), "id", "left_anti")
+        new = changed.where("starred").select(*self.base.entries.columns)
+        touched = after.select(F.col("id").alias("feed_id"), F.struct("user_id").alias("now"))
+        both = kept.unionByName(new, allowMissingColumns=True)
+        owner = F.nvl2("now", "now.user_id", "user_id")
+        owned = join_groups(both, touched, ["feed_id"], "left").withColumn("user_id", owner)
+        stars = self._stars.upsert(owned.drop("now"), cleared=owners)
+
+        feeds = self.feeds.read(stars.selectExpr("feed_id as id")).where("present")
+        theirs = self.base.around_feeds(materialize(feeds.select(*self.base.feeds.columns)))
+        lists = self._top_stars(replace(theirs.with_linked_icons(), entries=stars))
+        self._lists.upsert(lists, cleared=owners)
 
     def _top_stars(self, tables: ReaderTables) -> DataFrame:
         return reader.user_top_stars(tables, self.limits.user_stars, self.default_icon)
 
 
-def _distinct_values(column: str, tables: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, (table.select(column) for table in tables)).distinct()
-
-
-def _summed_stars(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("feed_id").agg(F.sum("stars").alias("stars"))
-
-
 def _caught_up(
-    job: type[LiveTables], spark: SparkSession, data_dir: str, output_dir: str | None
+    job: type[ReaderJob], spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
     state_dir = output_folder(spark, job.result_table, output_dir)
     return job(ReaderTables.from_folder(spark, data_dir), state_dir).catch_up_with(data_dir)

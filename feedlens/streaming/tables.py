@@ -7,21 +7,24 @@ changes arrive, on repeats, or on how they are cut into batches.
 from __future__ import annotations
 
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedlens.operators.changes import ENTRY_LOG, FEED_LOG, ChangedTable, ChangeLog
-from feedlens.session import concurrently
+from feedlens.operators.changes import ENTRY_LOG, FEED_LOG, ChangeLog
+from feedlens.plans.reader import stars_per_feed
 from feedlens.settings import BLANK_ICON, Limits
 from feedlens.sources.tables import ReaderTables
+from feedlens.storage.keyed import KeyedTable
+from feedlens.storage.scratch import materialize
 from feedlens.streaming.job import StreamJob, changes_in, read_changes
 
 
-class LiveTables(StreamJob):
-    """The reader's tables with the change logs applied. Subclasses add a report on top."""
+class ReaderJob(StreamJob):
+    """A job that follows `logs` on top of the tables `base`."""
 
-    logs: tuple[ChangeLog, ...] = (FEED_LOG, ENTRY_LOG)
-    result_table = ENTRY_LOG.name
+    logs: tuple[ChangeLog, ...]
 
     def __init__(
         self,
@@ -35,43 +38,118 @@ class LiveTables(StreamJob):
         self.limits = limits
         self.default_icon = default_icon
 
-    def current(self, log: ChangeLog) -> ChangedTable:
-        """A log's table after the changes recorded so far. Later ones don't alter the result."""
-        winners = self.state.read(log.name) if log.name in self.state else None
-        return ChangedTable(log, getattr(self.base, log.table), winners)
+    def changes(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+        """The stream of a data folder's change logs."""
+        return read_changes(self.spark, data_dir, *self.logs, files_per_batch=files_per_batch)
 
-    def tables(self) -> ReaderTables:
-        """All tables after the changes recorded so far."""
-        return replace(self.base, **{log.table: self.current(log).rows() for log in self.logs})
+    def catch_up_with(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+        """`catch_up` with the change logs of a data folder."""
+        return self.catch_up(self.changes(data_dir, files_per_batch))
 
-    def record(self, batch: DataFrame) -> list[DataFrame]:
-        """Store a batch's changes, and return for each of `logs` those that took effect."""
 
-        def store(log: ChangeLog) -> DataFrame:
-            return log.record(self.state, log.name, changes_in(batch, log))
+class LiveTable(ReaderJob):
+    """The table of a single log, with that log applied. Subclasses may add a report on top."""
+
+    def current(self) -> DataFrame:
+        """The table after the changes recorded so far. Later ones don't alter the result."""
+        (log,), rows = self.logs, self._unchanged()
+        return log.overlaid(rows, self.state.read(log.name)) if log.name in self.state else rows
+
+    def tables(self) -> ReaderTables:
+        """All tables, with this one `current`."""
+        return replace(self.base, **{self.logs[0].table: self.current()})
 
-        return concurrently(self.spark, store, self.logs)
+    def record(self, batch: DataFrame) -> DataFrame:
+        """Store a batch's changes, and return those that took effect."""
+        (log,) = self.logs
+        return log.record(KeyedTable(self.state, log.name, "id"), changes_in(batch, log))
 
     def apply(self, batch: DataFrame) -> None:
         self.record(batch)
 
-    def catch_up_with(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """`catch_up` with the change logs of a data folder."""
-        changes = read_changes(self.spark, data_dir, *self.logs, files_per_batch=files_per_batch)
-        return self.catch_up(changes)
+    def _unchanged(self) -> DataFrame:
+        return getattr(self.base, self.logs[0].table)
 
 
-class LiveStars(LiveTables):
-    """Live tables for reports that read whole stars again and again, but no other entries.
+class LiveFeeds(LiveTable):
+    """The feeds."""
 
-    The starred entries are copied once, so that the far larger entries table is never read again.
-    """
+    logs = (FEED_LOG,)
+    result_table = FEED_LOG.name
 
+
+class LiveStars(LiveTable):
+    """The entries that are starred or have changed. The far larger rest is read only once."""
+
+    logs = (ENTRY_LOG,)
+    result_table = ENTRY_LOG.name
     stars_table = "first_stars"
 
     def initialize(self) -> None:
         self.state.replace(self.stars_table, self.base.entries.where("starred"))
 
-    def current(self, log: ChangeLog) -> ChangedTable:
-        table = super().current(log)
-        return replace(table, base=self.state.read(self.stars_table)) if log is ENTRY_LOG else table
+    def _unchanged(self) -> DataFrame:
+        return self.state.read(self.stars_table)
+
+
+class Advance(NamedTuple):
+    """What a batch did: the entry changes that took effect, and its feeds before and after."""
+
+    entries: DataFrame
+    feeds_before: DataFrame
+    feeds_after: DataFrame
+
+
+class StarLedger(ReaderJob):
+    """Follows both logs by id, so that a batch never goes back to the entries or the feeds.
+
+    Of an entry it keeps just its feed and its star. A feed has its row, its number of `stars`,
+    and whether it is `present`: stars can precede or outlast their feed, which then has no owner.
+    """
+
+    logs = (FEED_LOG, ENTRY_LOG)
+
+    @property
+    def entries(self) -> KeyedTable:
+        """The entries that were starred at first or have changed since."""
+        return KeyedTable(self.state, "entry_states", "id")
+
+    @property
+    def feeds(self) -> KeyedTable:
+        """Every feed id that has had a row or a star."""
+        return KeyedTable(self.state, "feed_states", "id")
+
+    def initialize(self) -> None:
+        unchanged = F.lit(None).cast("long").alias("change_id")
+        stars = self.base.entries.where("starred").select("id", "feed_id", "starred", unchanged)
+        counts = stars_per_feed(self.entries.replace(stars)).toDF("id", "stars")
+        feeds = self.base.feeds.select("*", F.lit(True).alias("present"), unchanged)
+        self.feeds.replace(feeds.join(counts, "id", "full").fillna(0, "stars"))
+
+    def advance(self, batch: DataFrame) -> Advance:
+        """Store a batch's changes."""
+        entries = self._advance_entries(changes_in(batch, ENTRY_LOG))
+        gained = entries.where("starred").selectExpr("feed_id as id", "1L as stars")
+        lost = entries.where("known.starred").selectExpr("known.feed_id", "-1L")
+        present = F.col("op") != "delete"
+        edits = FEED_LOG.winners(changes_in(batch, FEED_LOG)).withColumns(
+            {"present": present, "user_id": F.when(present, F.col("user_id")), "stars": F.lit(0)}
+        )
+        news = edits.drop("op").unionByName(gained.union(lost), allowMissingColumns=True)
+
+        before = materialize(self.feeds.read(news.select("id")))
+        row = F.struct(*before.drop("id", "stars").columns)
+        latest = F.max_by(row, F.struct("change_id", "present")).alias("row")
+        after = before.unionByName(news).groupBy("id").agg(latest, F.sum("stars").alias("stars"))
+        return Advance(entries, before, self.feeds.upsert(after.select("id", "row.*", "stars")))
+
+    def _advance_entries(self, changes: DataFrame) -> DataFrame:
+        stored = self.entries.read(changes.selectExpr("entry_id as id"))
+        changed = materialize(
+            ENTRY_LOG.winners(changes)
+            .withColumn("starred", (F.col("op") != "delete") & F.col("starred").eqNullSafe(True))
+            .join(stored.select("id", F.struct("*").alias("known")), "id", "left")
+            .where("known.change_id is null or change_id > known.change_id")
+        )
+        self.entries.upsert(changed.select(*stored.columns))
+        return changed

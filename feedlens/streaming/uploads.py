@@ -14,6 +14,7 @@ from feedlens.publishing.stores import ObjectStore, list_objects
 from feedlens.publishing.sync import sync_files
 from feedlens.settings import SyncSettings
 from feedlens.storage.documents import inline_files
+from feedlens.storage.keyed import KeyedTable
 from feedlens.storage.scratch import materialize_counted
 from feedlens.streaming.job import StreamJob
 
@@ -27,7 +28,6 @@ class FileUploads(StreamJob):
     """
 
     result_table = "upload_outcomes"
-    etags_table = "etags"
 
     def __init__(
         self, spark: SparkSession, store: ObjectStore, settings: SyncSettings, state_dir: str
@@ -35,6 +35,8 @@ class FileUploads(StreamJob):
         super().__init__(spark, state_dir)
         self.store = store
         self.settings = replace(settings, delete_orphans=False)
+        self._etags = KeyedTable(self.state, "etags", "object_key")
+        self._outcomes = KeyedTable(self.state, self.result_table, "object_key")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         arrival = F.col("_metadata.file_modification_time")
@@ -42,16 +44,16 @@ class FileUploads(StreamJob):
 
     def initialize(self) -> None:
         listing = list_objects(self.spark, self.store, self.settings.key_start)
-        self.state.replace(self.etags_table, remote_listing(listing, self.settings))
+        self._etags.replace(remote_listing(listing, self.settings))
 
     def apply(self, batch: DataFrame) -> None:
         files = _newest_versions(batch)
         keys = with_keys(batch, self.settings).select("object_key")
-        known = self.state.read(self.etags_table, keys)
+        known = self._etags.read(keys)
         plan = sync_files(files, self.store, self.settings, known, allow_empty=True).plan
         uploaded = plan.where(is_action(UPLOAD)).select("object_key", F.col("md5").alias("etag"))
-        self.state.upsert(self.etags_table, uploaded, ["object_key"])
-        self.state.upsert(self.result_table, plan.select("object_key", "action"), ["object_key"])
+        self._etags.upsert(uploaded)
+        self._outcomes.upsert(plan.select("object_key", "action"))
 
     def report(self) -> DataFrame:
         """Each file's last action, the ETag that the store holds now, and an upload's ACL."""

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import reduce
+from itertools import groupby
+from math import ceil
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +15,25 @@ from pyspark.sql import functions as F
 from feedlens import defaults
 from feedlens.functions.arrays import in_order
 from feedlens.functions.markup import glued
+from feedlens.operators.tasks import Rows, for_each_partition, task_count
 from feedlens.plans.reader import with_icons
 from feedlens.settings import SiteSettings
 from feedlens.sources.tables import ReaderTables
-from feedlens.storage.files import below, make_folder, read_bytes, write_file
-from feedlens.storage.scratch import OwnFolder, materialize, output_folder, qualified, scratch_scope
-from feedlens.storage.table_set import COMMIT_FILE
+from feedlens.storage.documents import piece_bytes
+from feedlens.storage.files import below, children, is_folder, read_bytes, write_file
+from feedlens.storage.scratch import (
+    materialize,
+    materialize_measured,
+    output_folder,
+    qualified,
+    scratch_scope,
+)
 from feedlens.website.json_text import list_item, shelf_fragment
 from feedlens.website.records import SHELVES, outline, site_records, user_key
 
+STATUS_FILE = "status.json"
+PART_NAME = re.compile(r"part-([0-9]{5,})\.jsonl")
+
 # Records are read as maps, in which a field that is null differs from one that is absent.
 RECORD = "map<string, string>"
 ITEM_TYPES = {
@@ -58,27 +72,52 @@ def site_snapshot(tables: ReaderTables, settings: SiteSettings) -> DataFrame:
 def export_site_data(tables: ReaderTables, settings: SiteSettings, export_dir: str) -> None:
     """Write one line {"item_key", "item"} per item, replacing the export in `export_dir`.
 
-    The lines go to new folders. Once all are written, `_current.json` is replaced by a map from
-    each section to its folder, so a reader never sees half an export.
+    Each section has a folder of numbered files. A rerun writes at least as many as there are, so
+    that no earlier line is left. Meanwhile the status file says that the export is incomplete.
     """
-    folder = qualified(tables.feeds.sparkSession, export_dir)
-    version = OwnFolder(folder, "export")
+    spark = tables.feeds.sparkSession
+    folder = qualified(spark, export_dir)
+
+    def write(rows: Rows) -> None:
+        for (section, number), own in groupby(rows, itemgetter("section", "file")):
+            location = below(folder, section, f"part-{number:05}.jsonl")
+            write_file(location, (row["line"] for row in own if row["line"]))
+
     with scratch_scope():
-        line = glued('{"item_key":"', F.col("item_key"), '","item":', F.col("item"), "}")
-        lines = site_snapshot(tables, settings).select("section", line)
-        lines.write.partitionBy("section").text(version.location)
-    sections = {section: f"{version.name}/section={section}" for section in ITEM_TYPES}
-    for name in sections.values():
-        make_folder(below(folder, name))
-    write_file(below(folder, COMMIT_FILE), [json.dumps(sections, indent=1).encode()])
+        line = glued('{"item_key":"', F.col("item_key"), '","item":', F.col("item"), "}\n")
+        items = site_snapshot(tables, settings).select("section", line.cast("binary").alias("line"))
+        sizes = {s: F.sum(F.when(F.col("section") == s, F.length("line"))) for s in ITEM_TYPES}
+        lines, sizes = materialize_measured(items, **sizes)
+        counts = {name: _file_count(spark, below(folder, name), sizes[name]) for name in sizes}
+        files = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
+        dealt = lines.withColumn("file", F.pmod(F.hash("line"), files[F.col("section")]))
+        sections = spark.range(1, numPartitions=1).select(F.explode(files).alias("section", "files"))
+        every_file = sections.selectExpr("section", "explode(sequence(0, files - 1)) as file")
+        placed = dealt.unionByName(every_file, allowMissingColumns=True).repartition(
+            task_count(spark, sum(counts.values())), "section", "file"
+        )
+        _set_status(folder, complete=False)
+        for_each_partition(placed.sortWithinPartitions("section", "file", "line"), write)
+        _set_status(folder, complete=True)
 
 
 def read_section(spark: SparkSession, export_dir: str, section: str) -> DataFrame:
-    """The item_key and item of every line in one section of an export."""
+    """The item_key and item of every line in one section of a complete export."""
     folder = qualified(spark, export_dir)
-    location = below(folder, json.loads(read_bytes(below(folder, COMMIT_FILE)))[section])
+    if not json.loads(read_bytes(below(folder, STATUS_FILE)))["complete"]:
+        raise FileNotFoundError(f"{export_dir} holds no complete export")
     schema = f"item_key string, item {ITEM_TYPES[section]}"
-    return spark.read.json(location, schema=schema, mode="FAILFAST")
+    return spark.read.json(below(folder, section), schema=schema, mode="FAILFAST")
+
+
+def _file_count(spark: SparkSession, section_dir: str, size_bytes: int | None) -> int:
+    names = (child.name for child in children(section_dir)) if is_folder(section_dir) else ()
+    earlier = (int(found[1]) + 1 for found in map(PART_NAME.fullmatch, names) if found)
+    return max(1, ceil((size_bytes or 0) / piece_bytes(spark)), *earlier)
+
+
+def _set_status(folder: str, complete: bool) -> None:
+    write_file(below(folder, STATUS_FILE), [json.dumps({"complete": complete}).encode()])
 
 
 def exported_records(spark: SparkSession, export_dir: str) -> DataFrame:

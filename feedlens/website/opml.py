@@ -10,30 +10,32 @@ from pyspark.sql import functions as F
 from feedlens.functions.markup import glued, html_escaped, only_if
 from feedlens.functions.text import has_text, null_if_empty
 from feedlens.sources.tables import ReaderTables
-from feedlens.storage.documents import assemble_files, read_texts, save_contents
-from feedlens.storage.scratch import materialize, output_folder, qualified
-from feedlens.website.records import feed_records, outline, shelf_owner, shelf_path
+from feedlens.storage.scratch import materialize, output_folder
+from feedlens.website.records import feed_records, outline, shelf_path
+from feedlens.website.shelf_files import write_shelf_files
 
 DOCUMENT_START = '<?xml version="1.0" encoding="UTF-8"?><opml version="2.0"><head><title>'
+EMPTY_DOCUMENT = f"{DOCUMENT_START}</title></head><body></body></opml>"
 
 # Characters that XML can't hold, not even escaped.
 NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
 
 
 def write_shelf_opml(tables: ReaderTables, opml_dir: str) -> DataFrame:
-    """Write one OPML file per account that follows anything. Returns rel_path and pieces.
+    """Write one OPML file per account that follows anything.
 
     Feeds are grouped by category title, as on the site. Those without a category come last,
-    outside any group, and those without an address are left out.
+    outside any group, and those without an address are left out. Returns the user_id,
+    rel_path, size_bytes and number of feeds of each file.
     """
-    folder = qualified(tables.feeds.sparkSession, opml_dir)
     addressed = tables.feeds.where(has_text("feed_url"))
     once_each = replace(tables, feeds=addressed, feed_icons=tables.feed_icons.limit(0))
     records = materialize(feed_records(once_each).dropna(subset="user_id"))
-    lines = outline(records).select(
-        shelf_path(".opml").alias("rel_path"), "place", _line().alias("line")
-    )
-    return save_contents(assemble_files(lines, folder), folder)
+    lines = outline(records).withColumn("line", _line())
+    written = write_shelf_files(lines, opml_dir, ".opml", EMPTY_DOCUMENT)
+    shelves = records.groupBy("user_id", shelf_path(".opml").alias("rel_path"))
+    counted = shelves.agg(F.count("*").alias("feeds")).join(written, "rel_path")
+    return counted.select("user_id", "rel_path", "size_bytes", "feeds")
 
 
 def _line() -> Column:
@@ -55,8 +57,6 @@ def _xml(text: Column | str) -> Column:
 
 
 def run_shelf_opml(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write everyone's subscriptions as an OPML file, and return the files as written."""
+    """Write everyone's subscriptions as an OPML file, and list the files."""
     tables = ReaderTables.from_folder(spark, data_dir)
-    written = read_texts(write_shelf_opml(tables, output_folder(spark, "opml", output_dir)))
-    owner = shelf_owner("rel_path").alias("user_id")
-    return written.select(owner, "rel_path", F.col("text").alias("opml"))
+    return write_shelf_opml(tables, output_folder(spark, "opml", output_dir))

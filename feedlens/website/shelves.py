@@ -11,10 +11,11 @@ from feedlens.functions.text import printed
 from feedlens.plans import reader
 from feedlens.settings import SiteSettings
 from feedlens.sources.tables import ReaderTables
-from feedlens.storage.documents import assemble_files, read_texts, save_contents
-from feedlens.storage.scratch import materialize, output_folder, qualified
+from feedlens.storage.documents import read_texts
+from feedlens.storage.scratch import materialize, output_folder
 from feedlens.website import display, html_text
 from feedlens.website.records import is_kind, outline, shelf_path, shelf_records
+from feedlens.website.shelf_files import write_shelf_files
 
 
 def user_shelves(tables: ReaderTables, settings: SiteSettings) -> DataFrame:
@@ -49,14 +50,13 @@ def write_shelf_pages(
     records: DataFrame, icons: DataFrame, settings: SiteSettings, pages_dir: str
 ) -> DataFrame:
     """Write one HTML page per shelf of `records`. Returns rel_path and pieces of each page."""
-    folder = qualified(records.sparkSession, pages_dir)
-    line = html_text.shelf_line(settings, html_text.page_start(settings), html_text.PAGE_END)
+    start, end = html_text.page_start(settings), html_text.PAGE_END
     lines = reader.with_icons(outline(records), icons, settings.default_icon).select(
-        shelf_path(".html").alias("rel_path"),
+        "user_id",
         html_text.shelf_order().alias("place"),
-        line.alias("line"),
+        html_text.shelf_line(settings, start, end).alias("line"),
     )
-    return save_contents(assemble_files(lines, folder), folder)
+    return write_shelf_files(lines, pages_dir, ".html", f"{start}<p>This shelf is gone.</p>{end}")
 
 
 def page_contents(records: DataFrame, settings: SiteSettings) -> DataFrame:

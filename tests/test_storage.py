@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.tasks import literal_rows
 from feedlens.settings import SettingsError
-from feedlens.storage import documents, files, scratch, table_set
+from feedlens.storage import documents, files, scratch
+from feedlens.storage.keyed import PARTITION_ROWS_SETTING, KeyedTable
 from feedlens.storage.table_set import TableSet
 from tests.comparing import column_of
 from tests.samples import md5
@@ -68,16 +69,17 @@ def test_tables_change_together_and_only_on_commit(spark, tmp_path):
     assert (reader.read("a").count(), reader.read("b").count(), reader.batch_id) == (2, 3, 4)
 
 
-@pytest.mark.parametrize("base_keys", [3, 3000], ids=["folded into the base", "folded together"])
-def test_upserts_behave_like_a_dictionary(spark, tmp_path, monkeypatch, base_keys):
-    monkeypatch.setattr(table_set, "MAX_UPDATES", 2)
+@pytest.mark.parametrize("base_keys", [1, 30], ids=["dealt out anew", "in many partitions"])
+def test_upserts_behave_like_a_dictionary(spark, tmp_path, configure, base_keys):
+    configure(PARTITION_ROWS_SETTING, 2)
     (tmp_path / "notes.txt").write_text("not the job's")
     dice, stored, expected = Random(2), TableSet(spark, tmp_path), {}
+    table = KeyedTable(stored, "t", "key")
 
     def upsert(values: dict) -> None:
         rows = [{"key": key, "value": value} for key in values for value in values[key]]
         keys = literal_rows(spark, [{"key": key} for key in values], "key long")
-        stored.upsert("t", literal_rows(spark, rows, "key long, value double"), ["key"], keys)
+        table.upsert(literal_rows(spark, rows, "key long, value double"), cleared=keys)
         stored.commit()
         expected.update(values)
 
@@ -90,11 +92,23 @@ def test_upserts_behave_like_a_dictionary(spark, tmp_path, monkeypatch, base_key
     wanted = literal_rows(spark, [{"key": None}, {"key": 1}], "key long")
     assert stored.read("t").count() == len(rows)
     assert set(stored.read("t").collect()) == rows
-    assert set(stored.read("t", wanted).collect()) == {row for row in rows if row[0] in (None, 1)}
+    assert set(table.read(wanted).collect()) == {row for row in rows if row[0] in (None, 1)}
+    assert stored.notes["t"]["partitions"] > 1
     assert len(list(tmp_path.glob("t-*"))) <= 5
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_versions_of_earlier_runs_are_named_but_not_removed(spark, tmp_path):
+    (tmp_path / "someone-else").mkdir()
+    versions = []
+    for _ in range(2):
+        stored = TableSet(spark, tmp_path)
+        versions.append(Path(stored.replace("t", spark.range(1)).inputFiles()[0]).parent.name)
+        stored.commit()
+    assert [Path(location).name for location in stored.leftovers()] == versions[:1]
+    assert (tmp_path / versions[0]).exists()
+
+
 def numbered_lines(spark, rel_path: str, count: int, partitions: int = 2):
     line = F.concat(F.lit("é"), F.repeat(F.col("id").cast("string"), (F.col("id") % 9).cast("int")))
     rows = spark.range(count).repartition(partitions)

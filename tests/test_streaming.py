@@ -3,7 +3,9 @@
 import os
 from contextlib import contextmanager
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
+from threading import current_thread, main_thread
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +15,7 @@ from feedlens.operators.changes import ENTRY_LOG, FEED_LOG
 from feedlens.settings import Limits
 from feedlens.sources.tables import ReaderTables, read_stream, read_table
 from feedlens.storage import table_set
+from feedlens.storage.keyed import PARTITION_ROWS_SETTING
 from feedlens.streaming import activity, health, new_feeds, reports, sql
 from feedlens.streaming.uploads import FileUploads
 from tests.comparing import assert_matches_sql, column_of, job_name
@@ -31,6 +34,14 @@ STATEMENTS = {
     reports.run_stream_user_summary: sql.FINAL_USER_SUMMARY,
     reports.run_stream_user_top_stars: sql.FINAL_USER_TOP_STARS,
 }
+PARTITIONED = (
+    activity.run_stream_hourly_activity,
+    activity.run_stream_reading_sessions,
+    activity.run_stream_star_events,
+    new_feeds.run_stream_new_feed_stars,
+    reports.run_stream_user_summary,
+    reports.run_stream_user_top_stars,
+)
 
 
 @contextmanager
@@ -55,7 +66,8 @@ def test_one_batch(spark, sample_dir, job):
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=job_name)
-def test_late_rows_and_stops_around_a_commit(spark, job, tmp_path, hot_groups):
+def test_late_rows_and_stops_around_a_commit(spark, job, tmp_path, hot_groups, configure):
+    configure(PARTITION_ROWS_SETTING, 100)
     tables, state_dir = messy_tables(), tmp_path / "state"
     folder = write_tables(tmp_path / "data", tables | {log: tables[log][::2] for log in LOGS})
     assert_matches_sql(job(spark, folder, state_dir), folder, STATEMENTS[job])
@@ -67,8 +79,49 @@ def test_late_rows_and_stops_around_a_commit(spark, job, tmp_path, hot_groups):
     assert_matches_sql(job(spark, folder, state_dir), folder, STATEMENTS[job])
 
 
-def test_the_list_of_new_feeds_follows_every_batch(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_set, "MAX_UPDATES", 1)
+def steady_reader(users: int) -> dict[str, list[tuple]]:
+    """Everyone has one feed and two stars, and every eight minutes someone adds one of each."""
+    times = [utc("2025-01-01") + timedelta(minutes=8 * user) for user in range(users)]
+    return small_reader() | {
+        "users": [(user, "name") for user in range(users)],
+        "feeds": [feed(user, user) for user in range(users)],
+        "entries": [entry(number, number // 2, True) for number in range(2 * users)],
+        FEED_LOG.name: [(n, "insert", *feed(users + n, n), time) for n, time in enumerate(times)],
+        ENTRY_LOG.name: [
+            (n, "update", *entry(2 * users + n, n, True)[:-1], time) for n, time in enumerate(times)
+        ],
+    }
+
+
+@pytest.mark.parametrize("job", PARTITIONED, ids=job_name)
+def test_a_small_batch_reads_a_bounded_part_of_the_state(spark, job, tmp_path, configure):
+    configure(PARTITION_ROWS_SETTING, 100)
+    tables, state_dir, read = steady_reader(1500), tmp_path / "state", table_set.TableSet.read
+    logs = (FEED_LOG.name, ENTRY_LOG.name)
+    folder = write_tables(tmp_path / "data", tables | {log: tables[log][:-1] for log in logs})
+    job(spark, folder, state_dir)
+    for log in logs:
+        append_rows(folder, log, tables[log][-1:])
+    # The base tables are damaged on purpose, since no batch may read them.
+    for name in ("entries", "feeds"):
+        Path(folder, f"{name}.parquet", "000.parquet").write_bytes(b"unreadable")
+
+    rows_read = []
+
+    def counted(stored, *arguments):
+        if current_thread() is not main_thread():
+            rows_read.append(read(stored, *arguments).count())
+        return read(stored, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(table_set.TableSet, "read", counted)
+        result = job(spark, folder, state_dir)
+    assert 0 < max(rows_read) <= (850 if job is new_feeds.run_stream_new_feed_stars else 250)
+    assert_matches_sql(result, write_tables(tmp_path / "whole", tables), STATEMENTS[job])
+
+
+def test_the_list_of_new_feeds_follows_every_batch(spark, tmp_path, configure):
+    configure(PARTITION_ROWS_SETTING, 3)
     folder = write_tables(tmp_path / "data", small_reader())
     job = reports.LiveFeedCatalog(
         ReaderTables.from_folder(spark, folder), tmp_path / "state", Limits(new_feeds=3)
