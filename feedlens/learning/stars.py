@@ -17,7 +17,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.text import words
 from feedlens.functions.times import instant
 from feedlens.learning.bayes import each_word
 from feedlens.learning.models import Model, report_evaluation
@@ -39,11 +38,12 @@ RATES = {
 
 # One in this many entries is kept out of the rates that the regression is fitted on.
 CHECK_SHARE = 4
-MIN_CHECKS_PER_OUTCOME = 50
 
-# A word joins the model if its effect is this many standard errors, up to a number of words.
+# The regression also sees this many imagined entries that are starred just at their feed's rate.
+PRIOR_CHECKS = 100
+
+# A word joins the model if its effect is this many standard errors.
 MIN_WORD_SIGNIFICANCE = 3.5
-MAX_WORDS = 500
 
 # Learned numbers keep this many decimals, so the order of floating-point sums doesn't show.
 DECIMALS = 4
@@ -75,14 +75,13 @@ class StarModel(Model):
             .join(labelled_feeds(feeds, categories), "feed_id", "full")
             .fillna(0, ["entries", "stars", "check_entries", "check_stars"])
             .drop("title", "site_url"),
-            **{name: F.sum(name) for name in ("entries", "stars", "check_entries", "check_stars")},
+            feeds=F.count("*"),
+            **{name: F.sum(name) for name in ("entries", "stars")},
         )
         totals = {name: total or 0 for name, total in totals.items()}
         overall_rate = F.lit((totals["stars"] + 1) / (totals["entries"] + 2))
         counts = counts.withColumn("overall_rate", overall_rate)
-        rarer_outcome = min(totals["check_stars"], totals["check_entries"] - totals["check_stars"])
-        can_fit = rarer_outcome >= MIN_CHECKS_PER_OUTCOME
-        odds = _fitted_odds(counts) if can_fit else F.col("feed_rate")
+        odds = _fitted_odds(counts, totals["feeds"]) if totals["feeds"] else F.lit(0.0)
         feed_odds = materialize(_with_rates(counts).select("feed_id", odds.alias("odds")))
         default_odds = entries.sparkSession.range(1, numPartitions=1).select(
             _log_odds(overall_rate).alias("odds")
@@ -91,14 +90,11 @@ class StarModel(Model):
 
     def predict(self, entries: DataFrame) -> DataFrame:
         """The entries with the `probability` of a star."""
-        odds = F.coalesce("odds", F.lit(self.default_odds.first().odds))
-        shifts = dict(self.word_shifts.collect())
-        if shifts:
-            by_word = F.map_from_arrays(F.lit(list(shifts)), F.lit(list(shifts.values())))
-            # A map is searched entry by entry, so a set test sorts out the other words first.
-            telling = F.array_distinct(F.filter(words("title"), lambda word: word.isin(*shifts)))
-            odds = F.aggregate(telling, odds, lambda so_far, word: so_far + by_word[word])
-        scored = entries.join(self.feed_odds, "feed_id", "left")
+        telling = entries.select("id", each_word("title")).join(self.word_shifts, "word")
+        shifts = telling.groupBy("id").agg(F.sum("shift").cast("double").alias("shift"))
+        scored = entries.join(shifts, "id", "left").join(self.feed_odds, "feed_id", "left")
+        of_feed = F.coalesce("odds", F.lit(self.default_odds.first().odds))
+        odds = of_feed + F.coalesce("shift", F.lit(0.0))
         return scored.select(*entries.columns, _probability(odds).alias("probability"))
 
 
@@ -153,11 +149,16 @@ def _with_rates(counts: DataFrame) -> DataFrame:
     return rated.withColumns({name: _log_odds(F.col(name)) for name in RATES})
 
 
-def _fitted_odds(counts: DataFrame) -> Column:
-    """The weighted sum of rates that best predicts the entries those rates haven't seen."""
+def _fitted_odds(counts: DataFrame, feeds: int) -> Column:
+    """The weighted sum of rates that best predicts the entries those rates haven't seen.
+
+    The fewer such entries there are, the more the imagined ones pull it to the feed's own rate.
+    """
     unchecked = {name: F.col(name) - F.col(f"check_{name}") for name in ("entries", "stars")}
-    outcomes = "stack(2, 1d, check_stars, 0d, check_entries - check_stars) as (label, weight)"
-    examples = _with_rates(counts.withColumns(unchecked)).selectExpr(*RATES, outcomes)
+    entries = F.col("check_entries") + PRIOR_CHECKS / feeds
+    stars = F.col("check_stars") + PRIOR_CHECKS / feeds * _probability(F.col("feed_rate"))
+    outcomes = F.posexplode(F.array(entries - stars, stars)).alias("label", "weight")
+    examples = _with_rates(counts.withColumns(unchecked)).select(*RATES, outcomes)
     assembler = VectorAssembler(inputCols=list(RATES), outputCol="features")
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5)
     fitted = regression.fit(assembler.transform(materialize(examples.where("weight > 0"))))
@@ -176,12 +177,10 @@ def _word_shifts(entries: DataFrame, feed_odds: DataFrame) -> DataFrame:
         .select("starred", "odds", each_word("title"))
         .groupBy("word")
         .agg(
-            F.round(surplus / variance, DECIMALS).alias("shift"),
+            (surplus / variance).cast(f"decimal(16, {DECIMALS})").alias("shift"),
             F.round(F.abs(surplus) / F.sqrt(variance), DECIMALS).alias("significance"),
         )
         .where(F.col("significance") >= MIN_WORD_SIGNIFICANCE)
-        .orderBy(F.desc("significance"), "word")
-        .limit(MAX_WORDS)
         .drop("significance")
     )
 
