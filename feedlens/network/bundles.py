@@ -2,78 +2,106 @@
 
 from __future__ import annotations
 
-from math import ceil
+from math import ceil, isqrt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.network.follows import FollowGraph, follows, shelf_sizes
-from feedlens.network.related import ordinary_shelf_size
-from feedlens.operators.blocks import blocked_self_join, suffixed
+from feedlens.network.follows import (
+    FollowGraph,
+    followers_of_both,
+    follows,
+    ordinary_shelf_size,
+    with_shelf_size,
+)
+from feedlens.operators.blocks import blocked_join, blocked_self_join, suffixed
 from feedlens.sources.tables import read_table
 from feedlens.storage.scratch import materialize
 
 MAX_SHELVES_SET_ASIDE = 100
 
+# A set's addresses are always named from the rarest to the most popular.
+PAIR = ["address_a", "address_b"]
+TRIPLE = [*PAIR, "address_c"]
+
 
 def feed_bundles(feeds: DataFrame, min_followers: int = 5, one_in: int = 1000) -> DataFrame:
     """All pairs and triples that at least `min_followers`, and one in `one_in` users, follow.
 
     `lift` is how much more often a set is followed than chance would have it. The search goes
-    level by level (Agrawal and Srikant, 1994): only frequent addresses make pairs, and only
-    frequent pairs make triples. Each pair hangs on its rarer address, which keeps the number of
-    pairs that meet at one address small.
+    level by level (Agrawal and Srikant, 1994): only frequent addresses make pairs, and only three
+    frequent pairs make a triple.
     """
     graph = FollowGraph.of(follows(feeds))
     users = graph.edges.select("user_id").distinct().count()
     support = max(min_followers, ceil(users / one_in))
     is_frequent = F.col("followers") >= support
 
-    held = materialize(_held_pairs(graph.edges.where(is_frequent), support))
-    pairs = held.select("rarer", F.col("other").alias("other_a"))
-    triples = blocked_self_join(held, ["user_id", "rarer"]).where("other_a < other_b")
-    bundles = (
-        pairs.unionByName(triples.drop("user_id"), allowMissingColumns=True)
-        .toDF("address_1", "address_2", "address_3")
-        .groupBy("address_1", "address_2", "address_3")
-        .agg(F.count("*").alias("followers"))
-        .where(is_frequent)
-    )
+    def frequent(held: DataFrame, members: list[str]) -> DataFrame:
+        return held.groupBy(*members).agg(F.count("*").alias("followers")).where(is_frequent)
+
+    edges = materialize(with_shelf_size(graph.edges.where(is_frequent)))
+    held = materialize(_held_pairs(edges, support))
+    pairs = materialize(frequent(held, PAIR))
+    triples = frequent(_held_triples(edges, held, pairs.select(*PAIR)), TRIPLE)
+    bundles = pairs.unionByName(triples, allowMissingColumns=True)
 
     lift = F.col("followers") / users
-    for member in ("_1", "_2", "_3"):
+    for member in ("_a", "_b", "_c"):
         addresses = suffixed(graph.addresses.where(is_frequent), member)
         bundles = bundles.join(addresses, f"address{member}", "left")
         lift /= F.coalesce(F.col(f"followers{member}") / users, F.lit(1.0))
-    urls = F.array_sort(F.array("feed_url_1", "feed_url_2", "feed_url_3"))
+    urls = F.array_sort(F.array("feed_url_a", "feed_url_b", "feed_url_c"))
     named = (urls[index].alias(f"url_{index + 1}") for index in range(3))
     return bundles.select(*named, "followers", lift.alias("lift"))
 
 
 def _held_pairs(edges: DataFrame, support: int) -> DataFrame:
-    """user_id, rarer and other, for every follower of every pair that may be frequent.
+    """Every pair that may be frequent, with the user_id and shelf `size` of each follower.
 
     The hugest shelves are set aside, fewer of them than `support`. They can't make a pair
     frequent on their own, so they aren't expanded, only asked about the others' pairs.
     """
-    sizes = shelf_sizes(edges).where(F.col("size") > ordinary_shelf_size(edges.sparkSession))
-    hugest = sizes.orderBy(F.desc("size"), "user_id").take(min(support - 1, MAX_SHELVES_SET_ASIDE))
+    huge = edges.where(F.col("size") > ordinary_shelf_size(edges.sparkSession))
+    by_size = huge.select("user_id", "size").distinct().orderBy(F.desc("size"), "user_id")
+    hugest = by_size.take(min(support - 1, MAX_SHELVES_SET_ASIDE))
     is_aside = F.col("user_id").isin([shelf.user_id for shelf in hugest])
 
-    held = (
-        blocked_self_join(edges.where(~is_aside), ["user_id"])
-        .where("followers_a < followers_b or (followers_a = followers_b and address_a < address_b)")
-        .select("user_id", F.col("address_a").alias("rarer"), F.col("address_b").alias("other"))
-    )
-    counted = held.groupBy("rarer", "other").count()
+    paired = blocked_self_join(edges.where(~is_aside), ["user_id", "size"])
+    held = paired.where(_rarity("_a") < _rarity("_b")).select(*PAIR, "user_id", "size")
+    counted = held.groupBy(*PAIR).count()
     candidates = materialize(counted.where(F.col("count") + len(hugest) >= support).drop("count"))
-    held = held.join(candidates, ["rarer", "other"], "left_semi")
+    held = held.join(candidates, PAIR, "left_semi")
     if not hugest:
         return held
-    aside = edges.where(is_aside).select("user_id", "address")
-    asked = candidates.join(aside.toDF("user_id", "rarer"), "rarer")
-    confirmed = asked.join(aside.toDF("user_id", "other"), ["user_id", "other"], "left_semi")
-    return held.unionByName(confirmed)
+    return held.union(followers_of_both(candidates, edges.where(is_aside)).select(*held.columns))
+
+
+def _held_triples(edges: DataFrame, held: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every triple of three frequent `pairs`, once per follower.
+
+    Only small shelves list their own triples. The others are asked about the candidates that
+    extend a pair of theirs, so a shelf never costs more than there are candidates.
+    """
+    closing = pairs.toDF(*TRIPLE[1:])
+    candidates = materialize(_sharing_rarest(pairs).join(closing, TRIPLE[1:], "left_semi"))
+    is_small = F.col("size") <= isqrt(ordinary_shelf_size(edges.sparkSession))
+    listed = _sharing_rarest(held.where(is_small), "user_id").join(candidates, TRIPLE, "left_semi")
+    asked = blocked_join(held.where(~is_small), candidates, PAIR)
+    third = edges.select("user_id", F.col("address").alias("address_c"))
+    confirmed = asked.join(third, ["user_id", "address_c"], "left_semi")
+    return listed.select(*TRIPLE).union(confirmed.select(*TRIPLE))
+
+
+def _sharing_rarest(pairs: DataFrame, *keys: str) -> DataFrame:
+    """Triples from two pairs with the same rarer address, at which only few pairs meet."""
+    pairs = pairs.select(*keys, *PAIR)
+    others = pairs.withColumnRenamed("address_b", "address_c")
+    return blocked_join(pairs, others, [*keys, "address_a"]).where("address_b != address_c")
+
+
+def _rarity(member: str) -> Column:
+    return F.array(f"followers{member}", f"address{member}")
 
 
 def run_feed_bundles(spark: SparkSession, data_dir: str) -> DataFrame:

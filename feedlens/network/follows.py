@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import has_text
+from feedlens.operators.blocks import blocked_join
+from feedlens.operators.groups import max_group_rows
 from feedlens.operators.joins import join_groups
 from feedlens.storage.scratch import materialize
 
@@ -60,3 +63,18 @@ def shelf_sizes(edges: DataFrame) -> DataFrame:
 def with_shelf_size(edges: DataFrame) -> DataFrame:
     """The edges, each with its user's `size`."""
     return join_groups(edges, shelf_sizes(edges), ["user_id"])
+
+
+def ordinary_shelf_size(spark: SparkSession) -> int:
+    """The largest shelf whose addresses may simply be held in a row, or paired with each other."""
+    return isqrt(5 * max_group_rows(spark))
+
+
+def followers_of_both(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each pair of address_a and address_b, with the edge of every user who follows both.
+
+    Looking pairs up costs a huge shelf far less than pairing up all of its addresses.
+    """
+    asked = blocked_join(pairs, edges.withColumnRenamed("address", "address_a"), ["address_a"])
+    second = edges.select("user_id", F.col("address").alias("address_b"))
+    return asked.join(second, ["user_id", "address_b"], "left_semi")

@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.network.follows import ordinary_shelf_size
 from feedlens.network.shelves import MIN_SHARED, SUMMARY, Shelves
 from feedlens.operators.blocks import blocked_self_join
 from feedlens.operators.joins import join_groups
@@ -22,36 +23,52 @@ from feedlens.storage.scratch import materialize
 # 6% of those at most, and far fewer in practice, as small shelves also meet across bands.
 BANDS = 40
 
-# The bands are drawn from a sketch of a shelf's lowest hashes, which bounds the size of a row.
-SKETCH_SIZE = 900
-
 # A bucket with more shelves than this is split before they are compared.
 CROWDED_BUCKET = 64
 
 
 def probable_pairs(shelves: Shelves, threshold: Fraction) -> DataFrame:
     """Most pairs of different shelves at or above `threshold`, and no others."""
-    shareable = shelves.contents.where("followers > 1").drop("followers")
-    lowest = top_per_group(shareable, ["shelf"], [F.xxhash64("address")], SKETCH_SIZE)
-    sketches = lowest.groupBy("shelf").agg(F.collect_list("address").alias("sketch"))
-    drawn = materialize(
-        sketches.where(F.size("sketch") >= MIN_SHARED)
-        .join(shelves.summaries, "shelf")
-        .select(*SUMMARY, F.explode(_drawn_pairs("sketch")).alias("pair"))
+    bucketed = materialize(_in_buckets(materialize(drawn_pairs(shelves)), _shareable(shelves)))
+    return shelves.verified(blocked_self_join(bucketed, ["bucket"]), threshold)
+
+
+def drawn_pairs(shelves: Shelves) -> DataFrame:
+    """Each shelf's summary, with every pair of its addresses `a` < `b` that wins a band.
+
+    A shelf that is too large for a row brings just the winners of its bands into that row.
+    """
+    held = _shareable(shelves).join(shelves.summaries, "shelf")
+    bound = ordinary_shelf_size(held.sparkSession)
+    if shelves.largest > bound:
+        banded = held.where(F.col("size") > bound).withColumn("band", F.explode(_bands()))
+        winners = top_per_group(banded, ["shelf", "band"], [F.xxhash64("band", "address")], 2)
+        held = held.where(F.col("size") <= bound).union(winners.select(*held.columns))
+    return (
+        held.groupBy(*SUMMARY)
+        .agg(F.collect_set("address").alias("addresses"))
+        .where(F.size("addresses") >= MIN_SHARED)
+        .select(*SUMMARY, F.explode(_lowest_pairs("addresses")).alias("pair"))
         .selectExpr(*SUMMARY, "pair[0] as a", "pair[1] as b")
     )
-    bucketed = materialize(_in_buckets(drawn, shareable))
-    return shelves.verified(blocked_self_join(bucketed, ["bucket"]), threshold)
 
 
-def _drawn_pairs(members: str) -> Column:
+def _shareable(shelves: Shelves) -> DataFrame:
+    return shelves.contents.where("followers > 1").drop("followers")
+
+
+def _bands() -> Column:
+    return F.sequence(F.lit(1), F.lit(BANDS))
+
+
+def _lowest_pairs(members: str) -> Column:
     """The distinct pairs of an array's members that hash lowest in some band, each one sorted."""
 
     def lowest_two(band: Column) -> Column:
         hashed = F.transform(members, lambda one: F.struct(F.xxhash64(band, one), one.alias("one")))
         return F.sort_array(F.slice(F.sort_array(hashed), 1, 2).getField("one"))
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lowest_two))
+    return F.array_distinct(F.transform(_bands(), lowest_two))
 
 
 def _in_buckets(drawn: DataFrame, contents: DataFrame) -> DataFrame:

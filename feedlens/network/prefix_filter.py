@@ -8,13 +8,16 @@ popular addresses, which would pair up everyone, never make a candidate.
 from __future__ import annotations
 
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.network.shelves import SUMMARY, Shelves, reaches, suffices
 from feedlens.operators.blocks import blocked_join, suffixed
-from feedlens.operators.groups import Groups, Running, max_group_rows, total
+from feedlens.operators.components import both_directions
+from feedlens.operators.groups import Running, total
+from feedlens.operators.joins import join_groups
 from feedlens.operators.ranking import top_per_group
 from feedlens.storage.scratch import materialize
 
@@ -22,6 +25,18 @@ from feedlens.storage.scratch import materialize
 REST_HASHES = ("rest_high", "rest_low")
 
 
+class Tails(NamedTuple):
+    """Who resembles whom, told by groups instead of pairs.
+
+    A `tail` stands for all shelves of one size that are equal from some address onward. `members`
+    has its shelves, with their `size` and the number of addresses `left` in it. `links` has the
+    tails whose shelves all resemble those of an `other`. Just one link joins two similar shelves.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def similar_pairs(shelves: Shelves, threshold: Fraction) -> DataFrame:
     """All pairs of different shelves at or above `threshold`."""
     prefixes = _prefixes(shelves, threshold)
@@ -40,16 +55,49 @@ def linking_pairs(shelves: Shelves, threshold: Fraction) -> DataFrame:
     return shelves.verified(_meetings(materialize(stand_ins), prefixes, threshold), threshold)
 
 
+def linked_tails(shelves: Shelves, threshold: Fraction) -> Tails:
+    """The `similar_pairs` as links between tails, so that a crowd of near copies takes a few rows.
+
+    Going from the most popular address that two similar shelves share to the rarest, there is
+    one at which they have shared just enough. Their tails from there on are linked.
+    """
+
+    def just_enough(sizes: Column) -> Column:
+        left = F.col("left")
+        return reaches(left, sizes - left, threshold) & ~reaches(left - 1, sizes - left + 1, threshold)
+
+    def tail_of(shelf: str) -> Column:
+        return F.struct(F.col(shelf).alias("shelf"), "address")
+
+    prefixes, keys = _prefixes(shelves, threshold), ["address", *REST_HASHES, "size"]
+    firsts = prefixes.groupBy(*keys).agg(F.min("shelf").alias("first"), F.count("*").alias("shelves"))
+    members = materialize(join_groups(prefixes, firsts, keys).withColumn("tail", tail_of("first")))
+    stand_ins = members.where("shelf = first")
+
+    shared = shelves.overlaps(_meetings(stand_ins, stand_ins, threshold), threshold)
+    counted = shelves.groups("shelf_a", "shelf_b").numbered(shared, _most_popular_first(), "left")
+    between = counted.where(just_enough(F.col("sizes"))).select(
+        tail_of("shelf_a").alias("tail"), tail_of("shelf_b").alias("other")
+    )
+    within = stand_ins.where((F.col("shelves") > 1) & just_enough(2 * F.col("size")))
+    links = materialize(both_directions(between, "tail", "other").union(within.select("tail", "tail")))
+    linked = members.select("tail", "shelf", "size", "left").join(links, "tail", "left_semi")
+    return Tails(materialize(linked), links)
+
+
+def _most_popular_first() -> list[Column]:
+    return [F.desc("followers"), F.desc("address")]
+
+
 def _prefixes(shelves: Shelves, threshold: Fraction) -> DataFrame:
     """The addresses at which a shelf can first meet a similar one.
 
     `left` counts an address and those after it: the most that can be shared from there on.
     """
     items = shelves.contents.join(shelves.summaries, "shelf").where("followers > 1")
-    by_shelf = Groups(("shelf",), sliced=shelves.largest > max_group_rows(items.sparkSession))
-    ranked = by_shelf.before(
+    ranked = shelves.groups("shelf").before(
         items,
-        [F.desc("followers"), F.desc("address")],
+        _most_popular_first(),
         left=total(F.lit(1)),
         **{name: Running(F.xxhash64(F.lit(name), "address"), F.bit_xor) for name in REST_HASHES},
     ).withColumn("left", F.col("left") + 1)

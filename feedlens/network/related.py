@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from math import isqrt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.network.follows import FollowGraph, follows, set_fingerprint, with_shelf_size
+from feedlens.network.follows import (
+    FollowGraph,
+    follows,
+    ordinary_shelf_size,
+    set_fingerprint,
+    with_shelf_size,
+)
 from feedlens.operators.blocks import blocked_join, blocked_self_join, suffixed
 from feedlens.operators.components import both_directions
-from feedlens.operators.groups import max_group_rows
 from feedlens.operators.ranking import top_per_group
 from feedlens.sources.tables import read_table
 from feedlens.storage.scratch import materialize, materialize_measured
@@ -19,11 +22,6 @@ MIN_SHARED = 2
 PAIR = ["address_a", "address_b"]
 
 
-def ordinary_shelf_size(spark: SparkSession) -> int:
-    """The largest shelf whose addresses may simply be paired with each other."""
-    return isqrt(5 * max_group_rows(spark))
-
-
 def related_addresses(graph: FollowGraph, limit: int) -> DataFrame:
     """Each address's `limit` most similar ones, exactly, among those it shares two followers with.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedlens.network.follows import FollowGraph, follows, set_fingerprint
 from feedlens.operators.blocks import blocked_join, suffixed
-from feedlens.operators.groups import max_group_rows
+from feedlens.operators.groups import Groups, max_group_rows
 from feedlens.operators.joins import join_groups
 from feedlens.storage.scratch import materialize, materialize_measured
 
@@ -80,11 +80,12 @@ class Shelves:
         """shelf, address and followers. Users who aren't a shelf's name are included, unused."""
         return self.graph.edges.withColumnRenamed("user_id", "shelf")
 
-    def verified(self, meetings: DataFrame, threshold: Fraction) -> DataFrame:
-        """shelf_a, shelf_b, shared and similarity of the candidates that are truly similar.
+    def overlaps(self, meetings: DataFrame, threshold: Fraction) -> DataFrame:
+        """shelf_a, shelf_b, their `sizes` together, and each address and its followers on both.
 
         `meetings` holds two summaries, with '_a' and '_b'. A pair may meet many times, but is
         only considered where shelf_a is the smaller one, whose addresses are then looked up.
+        Pairs whose summaries rule `threshold` out are left out.
         """
         # Every bit in which two bitmaps differ proves an address that only one shelf has.
         differing = sum(F.expr(f"bit_count({word}_a ^ {word}_b)") for word in BITMAP_WORDS)
@@ -96,17 +97,24 @@ class Shelves:
             .select("shelf_a", "shelf_b", both_sizes.alias("sizes"))
             .distinct()
         )
-        held = self.contents.select("shelf", "address")
+        on_a, on_b = (self.contents.withColumnRenamed("shelf", f"shelf_{side}") for side in "ab")
+        return candidates.join(on_a, "shelf_a").join(on_b, ["shelf_b", "address"], "left_semi")
+
+    def verified(self, meetings: DataFrame, threshold: Fraction) -> DataFrame:
+        """shelf_a, shelf_b, shared and similarity of the `overlaps` that are truly similar."""
         shared, either = F.col("shared"), F.col("sizes") - F.col("shared")
         return (
-            candidates.join(suffixed(held, "_a", ["address"]), "shelf_a")
-            .join(suffixed(held, "_b", ["address"]), ["shelf_b", "address"], "left_semi")
+            self.overlaps(meetings, threshold)
             .groupBy("shelf_a", "shelf_b", "sizes")
             .agg(F.count("*").alias("shared"))
             .where(reaches(shared, either, threshold))
             .select("shelf_a", "shelf_b", shared, (shared / either).alias("similarity"))
         )
 
+    def groups(self, *keys: str) -> Groups:
+        """Groups that hold no more rows than a shelf has addresses."""
+        return Groups(keys, sliced=self.largest > max_group_rows(self.owners.sparkSession))
+
     def user_pairs(self, pairs: DataFrame) -> DataFrame:
         """Verified pairs as pairs of their owners, plus the owners of one and the same shelf."""
         same = self.comparable.where("copies > 1").selectExpr(

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.network.minhash import probable_pairs
-from feedlens.network.prefix_filter import linking_pairs, similar_pairs
+from feedlens.network.prefix_filter import Tails, linked_tails, linking_pairs, similar_pairs
 from feedlens.network.shelves import MIN_SHARED, Shelves
-from feedlens.operators.blocks import suffixed
-from feedlens.operators.components import both_directions, connected_components
+from feedlens.operators.blocks import blocked_join
+from feedlens.operators.components import connected_components
+from feedlens.operators.groups import Groups
 from feedlens.operators.joins import join_groups
 from feedlens.operators.ranking import top_per_group
 from feedlens.sources.tables import read_table
+from feedlens.storage.scratch import materialize
 
 # How much of the addresses that either of two people follows they must share.
 CLOSE = Fraction(1, 2)
@@ -37,27 +39,50 @@ def feed_suggestions(feeds: DataFrame, limit: int = 10) -> DataFrame:
     """For each person, the addresses that most of their close neighbours follow and they don't.
 
     Neighbours are the partners in `similar_readers`, and `via_user_id` is the lowest who follows
-    the address. Ties go by its followers overall. The lists are made once per distinct shelf.
+    the address. Ties go by its followers overall. Neighbours are never paired up: their addresses
+    are counted and short-listed once per tail, and a shelf merges the short lists of its tails.
     """
     shelves = Shelves.of(feeds)
-    neighbours = both_directions(similar_pairs(shelves, CLOSE), "shelf_a", "shelf_b").join(
-        shelves.comparable.select(F.col("shelf").alias("shelf_b"), "copies"), "shelf_b"
-    )
-    held = shelves.contents.select("shelf", "address")
+    tails = linked_tails(shelves, CLOSE)
+    order = [F.desc("neighbours"), F.desc("followers"), "feed_url"]
+    offers = materialize(_offers(shelves, tails).join(shelves.graph.addresses, "address"))
+    ranked = Groups.measured(offers, "tail").numbered(offers, order, "place")
+    short_lists = ranked.where(F.col("place") <= F.col("size") + limit)
     candidates = (
-        neighbours.join(suffixed(held, "_b", ["address"]), "shelf_b")
-        .groupBy(F.col("shelf_a").alias("shelf"), "address")
-        .agg(F.sum("copies").alias("neighbours"), F.min("shelf_b").alias("via_user_id"))
-        .join(held, ["shelf", "address"], "left_anti")
-        .join(shelves.graph.addresses, "address")
+        join_groups(tails.members.select("tail", "shelf"), short_lists, ["tail"])
+        .groupBy("shelf", "address", "feed_url", "followers")
+        .agg(F.max("neighbours").alias("neighbours"), F.min("via_user_id").alias("via_user_id"))
+        .join(shelves.contents, ["shelf", "address"], "left_anti")
     )
-    order = [F.desc("neighbours"), F.desc("followers"), "feed_url"]
     listed = top_per_group(candidates, ["shelf"], order, limit)
     return join_groups(shelves.owners, listed, ["shelf"]).select(
         "user_id", "position", "feed_url", "neighbours", "followers", "via_user_id"
     )
 
 
+def _offers(shelves: Shelves, tails: Tails) -> DataFrame:
+    """Each address that a tail's links lead to, counted over that tail and all its shorter ones.
+
+    So of a shelf's tails, the longest that is offered an address has its full count.
+    """
+    merged = F.sum("neighbours").alias("neighbours"), F.min("via_user_id").alias("via_user_id")
+    people = shelves.comparable.selectExpr("shelf", "copies as neighbours", "shelf as via_user_id")
+    held = tails.members.join(people, "shelf").join(shelves.contents, "shelf")
+    given = held.groupBy(F.col("tail").alias("other"), "address").agg(*merged)
+    passed_on = blocked_join(materialize(given), tails.links, ["other"])
+    received = materialize(passed_on.groupBy("tail", "address").agg(*merged))
+
+    others = tails.members.selectExpr("shelf", "tail as shorter", "left as shorter_left")
+    chains = tails.members.where("shelf = tail.shelf").join(others, "shelf")
+    return (
+        received.select("tail", "address")
+        .join(chains.where("shorter_left <= left"), "tail")
+        .join(received.withColumnRenamed("tail", "shorter"), ["shorter", "address"])
+        .groupBy("tail", "size", "address")
+        .agg(*merged)
+    )
+
+
 def reader_circles(feeds: DataFrame) -> DataFrame:
     """Everyone's circle: the people linked to them by a chain of close shelves."""
     shelves = Shelves.of(feeds)

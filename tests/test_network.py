@@ -1,16 +1,31 @@
 """Likeness, circles, ranks and identities in the network of people and feeds."""
 
 from collections import Counter, defaultdict
+from math import comb
 from random import Random
 
 import pytest
 
-from feedlens.network import bundles, communities, identity, outside, rank, related, similarity, sql
+from feedlens.network import (
+    bundles,
+    communities,
+    follows,
+    identity,
+    outside,
+    prefix_filter,
+    rank,
+    related,
+    similarity,
+    sql,
+)
+from feedlens.network.minhash import drawn_pairs
 from feedlens.network.prefix_filter import linking_pairs
 from feedlens.network.shelves import Shelves
+from feedlens.operators import blocks
+from feedlens.operators.groups import GROUP_ROWS_SETTING
 from feedlens.operators.tasks import literal_rows
 from feedlens.sources.tables import read_table
-from tests.comparing import assert_matches_sql, job_name, rows_of, sql_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, job_name, rows_of, sql_rows
 from tests.samples import feed, write_tables
 
 STATEMENTS = {
@@ -25,6 +40,21 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture
+def matches(monkeypatch) -> list[int]:
+    """Collects how many rows each many-to-many join gives."""
+    counts, join = [], blocks.blocked_join
+
+    def counted(*arguments):
+        joined = join(*arguments)
+        counts.append(joined.count())
+        return joined
+
+    for module in (blocks, bundles, follows, prefix_filter, similarity):
+        monkeypatch.setattr(module, "blocked_join", counted)
+    return counts
+
+
 def folder_of_shelves(folder, shelves: list[list]) -> str:
     follows = [(user, str(url)) for user, shelf in enumerate(shelves) for url in shelf]
     feeds = [feed(number, user, url=url) for number, (user, url) in enumerate(follows)]
@@ -56,12 +86,47 @@ def test_barely_similar_readers_are_found_among_a_crowd_with_the_same_two_feeds(
     assert_most_loose_pairs_are_found(spark, folder_of_shelves(tmp_path, shelves))
 
 
-def test_loosely_similar_shelves_are_found_when_they_outgrow_their_sketches(spark, tmp_path):
+def test_loosely_similar_shelves_are_found_when_they_outgrow_a_row(spark, tmp_path):
     spans = (range(1500), range(700, 2200))
     shelves = [[f"{couple}/{n}" for n in span] for couple in range(10) for span in spans]
     assert_most_loose_pairs_are_found(spark, folder_of_shelves(tmp_path, shelves * 2))
 
 
+def test_every_address_of_a_large_shelf_takes_part_in_every_band(spark, tmp_path, configure):
+    folder = folder_of_shelves(tmp_path, [range(3000), range(1, 3001)])
+    shelves = Shelves.of(read_table(spark, folder, "feeds"))
+    band_by_band = rows_of(drawn_pairs(shelves))
+    configure(GROUP_ROWS_SETTING, 10_000_000)
+    assert band_by_band
+    assert_same_rows(band_by_band, rows_of(drawn_pairs(shelves)))
+
+
+def test_a_crowd_of_near_copies_gets_suggestions_in_linear_work(spark, tmp_path, matches):
+    pack = [f"pack {number}" for number in range(10)]
+    shelves = [
+        [*pack, f"trio {user // 3:04}", *(f"own {user}/{n}" for n in range(user % 4))]
+        for user in range(3000)
+    ]
+    suggested = similarity.run_feed_suggestions(spark, folder_of_shelves(tmp_path, shelves))
+    assert sorted(suggested.collect()) == [
+        (user, position, f"trio {trio:04}", 3, 3, 3 * trio)
+        for user in range(len(shelves))
+        for position, trio in enumerate([n for n in range(11) if n != user // 3][:10], 1)
+    ]
+    assert sum(matches) < 20 * len(shelves)
+
+
+def test_a_huge_shelf_is_only_asked_about_triples_of_frequent_pairs(spark, tmp_path, matches):
+    pairs = [[f"news {a}", f"blog {b}"] for a in range(20) for b in range(20)]
+    everything = {url for pair in pairs for url in pair}
+    folder = folder_of_shelves(tmp_path, [*pairs, ["news 0", "blog 0", "blog 1"]] * 4 + [everything])
+    found = bundles.run_feed_bundles(spark, folder)
+    assert_matches_sql(found, folder, sql.FEED_BUNDLES)
+    assert found.dropna().count() == 1
+    *_, asked_of_large_shelves = matches
+    assert asked_of_large_shelves == 20 < comb(len(everything), 3) / 400
+
+
 def test_a_crowd_of_near_copies_forms_a_circle_without_being_paired_up(spark, tmp_path):
     shelves = [[*"starter pack", user // 3, f"own {user}"] for user in range(3000)]
     feeds = read_table(spark, folder_of_shelves(tmp_path, shelves), "feeds")
@@ -70,14 +135,21 @@ def test_a_crowd_of_near_copies_forms_a_circle_without_being_paired_up(spark, tm
     assert circles.collect() == [(0, len(shelves))]
 
 
-def test_links_connect_exactly_the_shelves_that_all_pairs_do(spark, tmp_path):
+@pytest.mark.parametrize(
+    "job", [similarity.run_reader_circles, similarity.run_feed_suggestions], ids=job_name
+)
+def test_stand_ins_give_exactly_what_all_pairs_do(spark, tmp_path, job):
     dice = Random(8)
     shelves = [
         [f"{user % 40}/{int(dice.expovariate(0.25))}" for _ in range(dice.randint(3, 9))]
         for user in range(600)
     ]
+    shelves += [
+        [*dice.sample("abcdefghij", dice.randint(6, 10)), *dice.sample(range(150), dice.randint(0, 6))]
+        for _ in range(150)
+    ]
     folder = folder_of_shelves(tmp_path, shelves)
-    assert_matches_sql(similarity.run_reader_circles(spark, folder), folder, sql.READER_CIRCLES)
+    assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
 
 
 def test_related_feeds_count_huge_shelves_exactly(spark, tmp_path, hot_groups):
