@@ -8,37 +8,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.learning.models import Model, report_evaluation
-from feedlens.network.follows import FollowGraph, follows, shelf_sizes
-from feedlens.network.related import related_addresses
+from feedlens.network.follows import (
+    FollowGraph,
+    followers_of_both,
+    follows,
+    shelf_sizes,
+    with_shelf_size,
+)
+from feedlens.operators.blocks import blocked_self_join, suffixed
 from feedlens.operators.groups import WHOLE_TABLE, Groups
 from feedlens.operators.joins import join_groups
 from feedlens.operators.ranking import top_per_group
 from feedlens.sources.tables import read_table
-from feedlens.storage.scratch import materialize, output_folder
+from feedlens.storage.scratch import materialize, materialize_measured, output_folder
 
 FOLLOW = ["user_id", "feed_url"]
 LIST_LENGTH = 10
 MIN_FOLLOWS_TO_HOLD_OUT = 5
 
-# The size of the model: how many related addresses it remembers for each address.
-NEIGHBOURS = 20
+# A step to another address counts if it happens at least once in this many times.
+RAREST_STEP = 200
 
 # Chances are counted as if every address had this many more followers who took nothing else.
 PRIOR_FOLLOWERS = 5
 
 # How much a shelf's own evidence weighs against plain popularity.
-PERSONAL_WEIGHT = 2.0
+PERSONAL_WEIGHT = 20.0
 
-# Chances are stored in whole millionths, so that their sums don't depend on their order.
-CHANCE_UNIT = 1_000_000
+# Chances are stored in whole billionths, so that their sums don't depend on their order.
+CHANCE_UNIT = 1_000_000_000
 
 
 @dataclass(frozen=True)
 class FeedRecommender(Model):
-    """An item-to-item model (Deshpande and Karypis, 2004) on top of plain popularity.
+    """A random walk between addresses (Cooper et al., 2014) on top of plain popularity.
 
-    `neighbours` has the `chance` that a follower of feed_url follows related_url too.
-    `popularity` has every address's `share` of all users, and its `rank` by that.
+    `neighbours` has the `chance` of a step from feed_url, by way of a random follower and a random
+    address on their shelf, to related_url. `popularity` has every address's `share` of all users,
+    and its `rank` by that.
     """
 
     neighbours: DataFrame
@@ -48,12 +55,10 @@ class FeedRecommender(Model):
     def fit(cls, followed: DataFrame) -> FeedRecommender:
         """Learn from rows of `follows`."""
         graph = FollowGraph.of(followed)
-        chance = CHANCE_UNIT * F.col("shared") / (F.col("followers_a") + PRIOR_FOLLOWERS)
-        neighbours = related_addresses(graph, NEIGHBOURS).select(
-            F.col("feed_url_a").alias("feed_url"),
-            F.col("feed_url_b").alias("related_url"),
-            chance.cast("long").alias("chance"),
-        )
+        steps = _likely_steps(graph)
+        for end in ("_a", "_b"):
+            steps = steps.join(suffixed(graph.addresses, end), f"address{end}")
+        neighbours = steps.selectExpr("feed_url_a as feed_url", "feed_url_b as related_url", "chance")
         users = followed.agg(F.count_distinct("user_id")).scalar()
         ranked = WHOLE_TABLE.numbered(graph.addresses, [F.desc("followers"), "feed_url"], "rank")
         share = (F.col("followers") / users).alias("share")
@@ -125,6 +130,32 @@ def feed_recommendations(feeds: DataFrame, model_dir: str, limit: int = LIST_LEN
     return recommended
 
 
+def _likely_steps(graph: FollowGraph) -> DataFrame:
+    """address_a, address_b and `chance` of every step that counts, between shared addresses.
+
+    Huge shelves together give less than half the chance that a step needs. So only the others
+    are paired up, and the huge ones are asked about the steps that have the other half.
+    """
+    step, is_huge = ["address_a", "followers_a", "address_b"], F.col("size") > 2 * RAREST_STEP
+    edges, measured = materialize_measured(
+        with_shelf_size(graph.edges).where("followers > 1"), on_huge_shelves=F.count_if(is_huge)
+    )
+    vote = F.expr(f"{CHANCE_UNIT} div size").alias("votes")
+    chance = F.expr(f"votes div (followers_a + {PRIOR_FOLLOWERS})")
+
+    def at_least(one_in: int, votes: DataFrame) -> DataFrame:
+        summed = votes.groupBy(*step).agg(F.sum("votes").alias("votes"))
+        return summed.where(chance * one_in >= CHANCE_UNIT)
+
+    paired = blocked_self_join(edges.where(~is_huge), ["user_id", "size"])
+    votes = paired.where("address_a != address_b").select(*step, vote)
+    if measured["on_huge_shelves"]:
+        votes = materialize(at_least(2 * RAREST_STEP, votes))
+        asked = followers_of_both(votes.select(*step), edges.where(is_huge))
+        votes = votes.union(asked.select(*step, vote))
+    return at_least(RAREST_STEP, votes).select("address_a", "address_b", chance.alias("chance"))
+
+
 def _best(candidates: DataFrame, limit: int) -> DataFrame:
     listed = top_per_group(candidates, ["user_id"], [F.desc("score"), "rank"], limit)
     return listed.select("user_id", "position", "feed_url", "score")

@@ -1,6 +1,7 @@
 """The models: held-out quality, odd input, and the same rows after loading."""
 
 from collections import Counter, defaultdict
+from itertools import permutations
 from random import Random
 
 import numpy as np
@@ -16,7 +17,7 @@ from feedlens.network.follows import follows
 from feedlens.plans.lookups import labelled_feeds
 from feedlens.sources.tables import read_table, read_tables
 from tests.comparing import assert_same_rows, rows_of, sql_rows
-from tests.samples import feed, md5, utc, write_tables
+from tests.samples import entry, feed, md5, utc, write_tables
 
 
 def test_recommendations_are_full_personal_and_beat_popularity(spark, data_dir, tmp_path):
@@ -52,6 +53,23 @@ def test_recommendations_are_full_personal_and_beat_popularity(spark, data_dir,
     assert_same_rows(rows_of(loaded.recommend(remaining)), rows)
 
 
+def test_every_likely_step_counts_with_the_votes_of_huge_shelves_too(spark, tmp_path):
+    shelves = [range(40)] * 5 + [range(30, 100)] * 3 + [range(450)] * 2
+    followed = [(user, str(url)) for user, shelf in enumerate(shelves) for url in shelf]
+    rows = [feed(number, user, url=url) for number, (user, url) in enumerate(followed)]
+    feeds = read_table(spark, write_tables(tmp_path, {"feeds": rows}), "feeds")
+
+    def chance(start: int, end: int) -> int:
+        holders = [shelf for shelf in shelves if start in shelf]
+        votes = sum(recommender.CHANCE_UNIT // len(shelf) for shelf in holders if end in shelf)
+        return votes // (len(holders) + recommender.PRIOR_FOLLOWERS)
+
+    steps = [(str(a), str(b), chance(a, b)) for a, b in permutations(range(110), 2)]
+    likely = [step for step in steps if step[2] * recommender.RAREST_STEP >= recommender.CHANCE_UNIT]
+    assert sum(start == "0" for start, *_ in likely) == 39
+    assert sorted(recommender.FeedRecommender.fit(follows(feeds)).neighbours.collect()) == sorted(likely)
+
+
 def test_star_predictions_rank_stars_high_without_peeking(spark, sample_dir, tmp_path):
     entries, *others = read_tables(spark, sample_dir, "entries", "feeds", "categories")
     predicted = stars.star_predictions(entries, *others, tmp_path)
@@ -89,6 +107,24 @@ def test_a_telling_title_word_raises_the_probability(spark, tmp_path):
     assert otters.probability > 0.5 > taxes.probability
 
 
+def test_every_telling_word_counts_however_many_there_are(spark, tmp_path):
+    old, new = utc("2024-01-01"), utc("2024-12-01")
+    entries = [
+        (n, 1, n % 2 == 0, None, f"word{n % 700}", None, old if n >= 700 else new, None)
+        for n in range(700 * 50)
+    ]
+    folder = write_tables(tmp_path, {"feeds": [feed(1, 1)], "entries": entries})
+    rows = stars.run_star_prediction(spark, folder).collect()
+    assert len(rows) == 700
+    assert all(abs(row.probability - row.starred) < 0.35 for row in rows)
+
+
+def test_a_handful_of_entries_without_a_star_still_gives_a_model(spark, tmp_path):
+    entries = [entry(n, 1, False) for n in range(8)] + [entry(8, 1, True, "2024-12-01")]
+    folder = write_tables(tmp_path, {"feeds": [feed(1, 1), feed(2, 1)], "entries": entries})
+    assert 0.01 < stars.run_star_prediction(spark, folder).first().probability < 0.2
+
+
 def test_suggested_categories_are_mostly_the_chosen_ones(spark, sample_dir, tmp_path):
     suggestions = categories.run_category_suggestion(spark, sample_dir, tmp_path)
     accuracy = np.mean([row.label == row.suggested for row in suggestions.dropna().collect()])
