@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.text import web_host
 from feedlens.functions.times import micros_between, utc_day, whole_seconds
-from feedlens.operators.frequent import frequent_values
 from feedlens.plans.lookups import dated_stars, feed_addresses, labelled_feeds, with_owner
 from feedlens.sources.tables import read_tables
-from feedlens.storage.scratch import output_folder
+from feedlens.storage.scratch import materialize, output_folder
 from feedlens.storage.table_set import TableSet
 
 # 2^14 HyperLogLog registers: at most 16 KiB per sketch, with a standard error near 0.8%.
@@ -89,16 +88,15 @@ def star_delay(entries: DataFrame, feeds: DataFrame, categories: DataFrame) -> D
 
 
 def busiest_feeds(entries: DataFrame, feeds: DataFrame, one_in: int = 500) -> DataFrame:
-    """Every address with at least one in `one_in` of all entries, and none with under 3/4 of that.
+    """Every address with at least one in `one_in` of all entries.
 
-    `entry_count` is too low by at most a quarter of that share; `total_entries` is exact.
+    Entries are counted per feed where they are read, after which exact sums cost no more than
+    estimates would.
     """
-    per_feed = entries.groupBy("feed_id").agg(F.count("*").alias("entry_count"))
-    addressed = per_feed.join(feed_addresses(feeds), "feed_id")
-    estimates = frequent_values(addressed, "feed_url", "entry_count", counters=4 * one_in)
-    total = estimates.agg(F.sum("entry_count")).scalar()
-    may_be_busy = F.col("entry_count") * (4 * one_in) >= 3 * total
-    return estimates.where(F.isnotnull("feed_url") & may_be_busy).withColumn("total_entries", total)
+    per_feed = entries.groupBy("feed_id").count().join(feed_addresses(feeds), "feed_id")
+    counts = materialize(per_feed.groupBy("feed_url").agg(F.sum("count").alias("entry_count")))
+    total = counts.agg(F.sum("entry_count")).scalar()
+    return counts.where(F.col("entry_count") * one_in >= total).withColumn("total_entries", total)
 
 
 def _distinct(value: Column) -> Column:
