@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -10,58 +13,120 @@ from pyspark.sql import functions as F
 from feedlens.operators.groups import Groups, max_group_rows
 from feedlens.storage.scratch import materialize, materialize_counted
 
+PASSES_BEFORE_CONTRACTING = 6
+EDGE = ("source", "target", "length", "region", "contracted")
+
 
 def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """`node` and `distance` of everything that `edges` lead to from the nodes of `starts`.
 
     `edges` has source, target and region, where most paths stay within a region. The edges are
-    packed into blocks of bounded size, which keep small regions whole and cut large ones in the
-    order of their sources. In each pass, every block that has news from another one searches as
-    far as its own edges lead. A long chain within a block thus takes one pass, not one per link.
+    packed into blocks of bounded size, which keep small regions whole. In each pass, every block
+    that has news from another one searches as far as its own edges lead.
+
+    A chain that hops between blocks would take a pass per link. So if a few passes don't finish
+    the search, the chains among the unreached nodes are contracted before it goes on.
     """
-    blocks = materialize(_in_blocks(edges))
-    known = materialize(starts.selectExpr("node", "0L as distance", "-1L as just_found_in"))
+    edges = edges.withColumns({"length": F.lit(1).cast("long"), "contracted": F.lit(False)})
+    known, bypassed = materialize(starts.selectExpr("node", "0L as distance")), []
     while True:
-        news = known.dropna(subset="just_found_in").withColumnRenamed("node", "source")
-        informed = blocks.join(news, "source").where("block != just_found_in")
+        blocks = materialize(_in_blocks(edges))
+        known, finished = _search(blocks, known)
+        if finished:
+            break
+        known = materialize(known)
+        edges, rounds = _contracted(blocks, known)
+        bypassed += rounds
+    for ways_in in reversed(bypassed):
+        arrivals = ways_in.join(known.toDF("source", "distance"), "source")
+        reached = arrivals.selectExpr("target as node", "distance + length as distance")
+        known = known.union(materialize(_shortest([reached])))
+    return known
+
+
+def _in_blocks(edges: DataFrame) -> DataFrame:
+    spark = edges.sparkSession
+    edges, count = materialize_counted(edges)
+    limit = max_group_rows(spark)
+    block_count = max(count // limit + 1, spark.sparkContext.defaultParallelism)
+    order = [F.desc("contracted"), "source", "target"]
+    placed = Groups.measured(edges, "region").numbered(edges, order, "place")
+    block = F.pmod(F.xxhash64("region", F.ceil(F.col("place") / limit)), F.lit(block_count))
+    return placed.select(*EDGE, block.alias("block"))
+
+
+def _search(blocks: DataFrame, known: DataFrame) -> tuple[DataFrame, bool]:
+    """The distances after a few passes, and whether they are final. A pass writes only its news."""
+    found, news = [known], known.withColumn("found_in", F.lit(-1).cast("long"))
+    for _ in range(PASSES_BEFORE_CONTRACTING):
+        informed = blocks.join(news, F.col("source") == F.col("node")).where("block != found_in")
         busy, busy_count = materialize_counted(informed.select("block").distinct())
-        distances = known.select("node", "distance")
+        distances = _shortest(found)
         if not busy_count:
-            return distances
-        found = (
-            blocks.join(busy, "block", "left_semi")
+            return distances, True
+        news = materialize(
+            blocks.select("source", "target", "length", "block")
+            .join(busy, "block", "left_semi")
             .join(distances.toDF("source", "source_distance"), "source", "left")
             .join(distances.toDF("target", "target_distance"), "target", "left")
             .groupBy("block")
-            .applyInPandas(_search_block, known.schema.toNullable())
+            .applyInPandas(_search_block, news.schema.toNullable())
         )
-        known = materialize(
-            found.unionByName(distances, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.min("distance").alias("distance"),
-                F.min_by("just_found_in", "distance").alias("just_found_in"),
-            )
+        found.append(news.drop("found_in"))
+    return _shortest(found), False
+
+
+def _shortest(found: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, found).groupBy("node").agg(F.min("distance").alias("distance"))
+
+
+def _contracted(edges: DataFrame, known: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The edges with unreached nodes bypassed, and for each round the edges into those it removed.
+
+    A round takes a third of the nodes out of every chain, whether it's linked one way or both.
+    """
+    for end in ("source", "target"):
+        edges = edges.join(known.toDF(end, f"{end}_distance"), end, "left")
+    edges = materialize(edges.withColumn("unreached", F.isnull("target_distance")))
+    is_open = F.isnull("source_distance") | F.col("unreached")
+    remaining, count = materialize_counted(edges.where(is_open))
+    rounds = []
+    while count > max_group_rows(edges.sparkSession):
+        ways_in = materialize(_into_simple_nodes(remaining.where("unreached"), seed=count))
+        before = ways_in.selectExpr("target as source", "struct(source, region, length) as before")
+        shortened, new_count = materialize_counted(
+            remaining.join(ways_in, "target", "left_anti")
+            .join(before, "source", "left")
+            .withColumns({name: F.nvl2("before", f"before.{name}", name) for name in ("source", "region")})
+            .where("source != target")
+            .groupBy("source", "target", "region", "unreached")
+            .agg(F.min(F.expr("length + coalesce(before.length, 0)")).alias("length"))
         )
+        if new_count >= count:
+            break
+        rounds.append(ways_in)
+        remaining, count = shortened, new_count
+    contracted = remaining.withColumn("contracted", F.lit(True)).select(*EDGE)
+    return edges.where(~is_open).select(*EDGE).union(contracted), rounds
 
 
-def _in_blocks(edges: DataFrame) -> DataFrame:
-    spark = edges.sparkSession
-    edges, count = materialize_counted(edges)
-    limit = max_group_rows(spark)
-    block_count = max(count // limit + 1, spark.sparkContext.defaultParallelism)
-    placed = Groups.measured(edges, "region").numbered(edges, ["source", "target"], "place")
-    block = F.pmod(F.xxhash64("region", F.ceil(F.col("place") / limit)), F.lit(block_count))
-    return placed.select("source", "target", block.alias("block"))
+def _into_simple_nodes(edges: DataFrame, seed: int) -> DataFrame:
+    """The edges into some random nodes that have at most two, and no edge between them."""
+    source_hash, target_hash = (F.xxhash64(F.lit(seed), end) for end in ("source", "target"))
+    is_simple = (F.count("*") <= 2) & F.every(target_hash < source_hash)
+    nodes = edges.groupBy("target").agg(is_simple.alias("simple")).where("simple")
+    ways_in = edges.join(nodes, "target", "left_semi")
+    return ways_in.join(ways_in.selectExpr("source as target"), "target", "left_anti")
 
 
 def _search_block(edges: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search from the nodes with a known distance. Returns the improvements."""
+    """Relax the edges outward from the nodes with a known distance. Returns the improvements."""
     codes, nodes = pd.factorize(pd.concat([edges["source"], edges["target"]]))
     given = np.empty(len(nodes))
     given[codes] = pd.concat([edges["source_distance"], edges["target_distance"]]).fillna(np.inf)
     sources, targets = np.split(codes, 2)
-    targets = targets[np.argsort(sources, kind="stable")]
+    by_source = np.argsort(sources, kind="stable")
+    targets, lengths = targets[by_source], edges["length"].to_numpy()[by_source]
     degree = np.bincount(sources, minlength=len(nodes))
     first_edge = np.cumsum(degree) - degree
 
@@ -70,10 +135,11 @@ def _search_block(edges: pd.DataFrame) -> pd.DataFrame:
     while len(frontier):
         fan_out = degree[frontier]
         skipped = np.repeat(first_edge[frontier] - (np.cumsum(fan_out) - fan_out), fan_out)
-        reached = targets[skipped + np.arange(len(skipped))]
-        offered = np.repeat(distance[frontier] + 1, fan_out)
+        followed = skipped + np.arange(len(skipped))
+        reached = targets[followed]
+        offered = np.repeat(distance[frontier], fan_out) + lengths[followed]
         frontier = np.unique(reached[offered < distance[reached]])
         np.minimum.at(distance, reached, offered)
     improved = distance < given
     found = pd.DataFrame({"node": nodes[improved], "distance": distance[improved].astype("int64")})
-    return found.assign(just_found_in=edges["block"].iloc[0])
+    return found.assign(found_in=edges["block"].iloc[0])

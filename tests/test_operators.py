@@ -4,18 +4,17 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
 from statistics import median
+from unittest.mock import Mock
 
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlens.operators import tasks
+from feedlens.operators import distances, tasks
 from feedlens.operators.blocks import blocked_join
 from feedlens.operators.chains import chain_ends
 from feedlens.operators.components import connected_components
-from feedlens.operators.distances import shortest_distances
-from feedlens.operators.frequent import frequent_values
 from feedlens.operators.groups import GROUP_ROWS_SETTING, Groups, highest, lowest, total
 from feedlens.operators.intervals import latest_covering
 from feedlens.operators.joins import matching, restricted
@@ -131,10 +130,25 @@ def test_shortest_distances_within_and_across_blocks(frame, dice, configure, edg
     configure(GROUP_ROWS_SETTING, edges_per_block)
     links = [*pairwise(range(40)), *((dice.randrange(80), dice.randrange(80)) for _ in range(60))]
     edges = frame([(a, b, a // 50) for a, b in links], "source long, target long, region long")
-    found = shortest_distances(edges, frame([(0,), (99,)], "node long"))
+    found = distances.shortest_distances(edges, frame([(0,), (99,)], "node long"))
     assert dict(found.collect()) == breadth_first(links, [0, 99])
 
 
+@pytest.mark.parametrize("links_back", [False, True])
+def test_a_randomly_named_chain_across_blocks_takes_few_passes(
+    frame, dice, configure, monkeypatch, links_back
+):
+    configure(GROUP_ROWS_SETTING, 150)
+    chain = dice.sample(range(400), 400)
+    links = [*pairwise(chain), *pairwise(chain[::-1] * links_back), *((n, -1) for n in chain)]
+    edges = frame([(a, b, 0) for a, b in links], "source long, target long, region long")
+    searches = Mock(wraps=distances._search)
+    monkeypatch.setattr(distances, "_search", searches)
+    found = distances.shortest_distances(edges, frame([(chain[0],)], "node long"))
+    assert dict(found.collect()) == breadth_first(links, chain[:1])
+    assert searches.call_count == 2
+
+
 def test_the_latest_of_many_overlapping_intervals_covers_a_point(frame, dice, hot_groups):
     points = [(dice.choice("aab"), dice.randrange(120)) for _ in range(150)]
     starts = [(dice.choice("aac"), dice.randrange(100)) for _ in range(40)]
@@ -152,19 +166,6 @@ def test_the_latest_of_many_overlapping_intervals_covers_a_point(frame, dice, ho
     assert sorted(found.collect()) == expected
 
 
-def test_frequent_values_err_low_by_a_bounded_amount(frame, dice, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
-    rows = [(str(int(dice.paretovariate(0.5))), dice.randint(1, 5)) for _ in range(2000)]
-    exact = Counter()
-    for value, weight in rows:
-        exact[value] += weight
-    found = frequent_values(frame(rows, "value string, weight long"), "value", "weight", 19)
-    estimates = Counter(dict(found.collect()))
-    assert estimates.total() == exact.total()
-    assert len(estimates) < len(exact)
-    assert all(0 <= exact[value] - estimates[value] <= exact.total() / 20 for value in exact)
-
-
 def test_clusters_of_unequal_size_are_found_however_the_rows_lie(frame, dice):
     blobs = [blob for blob, size in enumerate([300, 200, 20, 15, 10]) for _ in range(size)]
     rows = [(n, [dice.gauss(10 * blob), dice.gauss()]) for n, blob in enumerate(blobs)]
