@@ -15,13 +15,15 @@ from pyspark.sql.types import StructType
 from feedlens.storage.scratch import materialize_measured
 
 Rows = Iterator[dict]
+Batches = Iterator[pa.RecordBatch]
 
 MAX_TASKS = 100_000
 ITEMS_PER_TASK = 10_000
 ITEMS_BEFORE_SPREADING = 1000
 BYTES_PER_TASK = 256 * 1024 * 1024
 BATCH_ROWS = 4096
-BATCH_BYTES = 32 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def literal_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
@@ -49,6 +51,25 @@ def one_per_task(rows: DataFrame, count: int) -> DataFrame:
     return numbered.repartitionById(tasks, "_task").drop("_task")
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` with batches of a few megabytes, unless the session has chosen another size.
+
+    A task holds each batch several times over, all of it outside the executor's heap. With long
+    texts, batches of Spark's default size would outgrow the room that executors have there.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_rows(rows: DataFrame, work: Callable[[Rows], Iterable[dict]], schema: str) -> DataFrame:
     """Run `work` once per partition, on dicts that travel in Arrow batches of bounded size.
 
@@ -57,7 +78,7 @@ def map_rows(rows: DataFrame, work: Callable[[Rows], Iterable[dict]], schema: st
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         pending, size = [], 0
         for result in work(row for batch in batches for row in batch.to_pylist()):
             pending.append(result)
@@ -68,7 +89,7 @@ def map_rows(rows: DataFrame, work: Callable[[Rows], Iterable[dict]], schema: st
         if pending:
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-    return rows.mapInArrow(run, result_type)
+    return map_batches(rows, run, result_type)
 
 
 def for_each_partition(rows: DataFrame, action: Callable[[Rows], None]) -> None:
