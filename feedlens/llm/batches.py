@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedlens.llm.corpus import named, on_all_cores
+from feedlens.operators.tasks import Batches, map_batches
 
 CHUNK_BYTES = 1024 * 1024
 ROW_OVERHEAD_BYTES = 64
@@ -136,10 +137,10 @@ def map_chunks(
     result_type = StructType([*(rows.schema[name] for name in kept), *computed])
     arrow_schema = to_arrow_schema(result_type)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for chunk in chunks(batch, len(kept), chunk_bytes):
                 columns = [*chunk.columns[: len(kept)], *compute(*chunk.columns[len(kept) :])]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
-    return on_all_cores(selected).mapInArrow(run, result_type)
+    return map_batches(on_all_cores(selected), run, result_type)
