@@ -6,7 +6,8 @@ exponential. Both directions run as one array, and many sequences run side by si
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,16 @@ ADAM_DECAYS = (0.9, 0.99)
 MAX_GRADIENT_NORM = 1.0
 
 
+class Step(NamedTuple):
+    """What one step works out, each by direction, sequence and unit."""
+
+    update: np.ndarray
+    reset: np.ndarray
+    candidate: np.ndarray
+    recalled: np.ndarray
+    state: np.ndarray
+
+
 class Network(NamedTuple):
     """The weights. Their first axes are the part (update, reset, candidate) and the direction."""
 
@@ -32,79 +43,88 @@ class Network(NamedTuple):
         outputs = rng.normal(0, hidden**-0.5, (2, labels, hidden))
         return cls(*(w.astype(np.float32) for w in (inputs, recurrent, outputs, np.zeros(labels))))
 
-    def label(self, symbols: np.ndarray) -> np.ndarray:
-        """Probabilities by position, label and sequence, for symbols by position and sequence."""
-        return self._probabilities(self._states(self._input_rows(symbols)))
+    def label(self, symbols: np.ndarray, margin: int = 0) -> np.ndarray:
+        """Probabilities by position, label and sequence, for symbols by position and sequence.
+
+        The first and last `margin` symbols only give context, and get no labels.
+        """
+        rows = self._input_rows(symbols)[: len(symbols) - margin]
+        shape = len(rows) - margin, 2, len(self.bias), symbols.shape[1]
+        by_direction = np.empty(shape, self.bias.dtype)
+        for logits, step in zip(by_direction, islice(self._steps(rows), margin, None)):
+            np.matmul(self.outputs, step.state.swapaxes(1, 2), out=logits)
+        return self._probabilities(by_direction)
 
     def gradient(self, symbols: np.ndarray, targets: np.ndarray) -> tuple[float, Network]:
         """The cross entropy with weighted `targets`, shaped like labels, and its gradient."""
-        rows, tape = self._input_rows(symbols), []
-        states = self._states(rows, tape)
-        probabilities = self._probabilities(states)
+        rows = self._input_rows(symbols)
+        tape = [Step(*map(np.copy, step)) for step in self._steps(rows)]
+        states = np.stack([step.state for step in tape])
+        probabilities = self._probabilities(self.outputs @ states.swapaxes(2, 3))
         loss = -(targets * np.log(probabilities + 1e-30)).sum()
 
         d_logits = probabilities * targets.sum(axis=1, keepdims=True) - targets
         by_direction = np.stack([d_logits, d_logits[::-1]], axis=1)
         d_states = by_direction.swapaxes(2, 3) @ self.outputs
-        d_inputs, d_recurrent = self._through_time(rows, states, tape, d_states)
-        d_outputs = (by_direction @ states[1:]).sum(axis=0)
+        d_inputs, d_recurrent = self._through_time(rows, tape, d_states)
+        d_outputs = (by_direction @ states).sum(axis=0)
         return float(loss), Network(d_inputs, d_recurrent, d_outputs, d_logits.sum(axis=(0, 2)))
 
     def _input_rows(self, symbols: np.ndarray) -> np.ndarray:
-        first_rows = self.inputs.shape[2] * np.arange(6).reshape(3, 2, 1)
-        return np.stack([symbols, symbols[::-1]], axis=1)[:, None] + first_rows
-
-    def _states(self, rows: np.ndarray, tape: list | None = None) -> np.ndarray:
-        """The zero state and the state after each step, by step, direction, sequence and unit."""
-        hidden = self.inputs.shape[3]
-        table = self.inputs.reshape(-1, hidden)
-        states = np.empty((len(rows) + 1, 2, rows.shape[3], hidden), table.dtype)
-        states[0] = 0
-        parts, recalled, spare = np.empty((3, 3, *states.shape[1:]), table.dtype)
-        gates, (update, reset, candidate) = parts[:2], parts
-        for step_rows, state, following in zip(rows, states, states[1:]):
-            table.take(step_rows, axis=0, out=parts, mode="clip")
+        """What each direction reads at each step, as rows of a part's input weights."""
+        return np.stack([symbols, symbols[::-1]], axis=1) + [[0], [self.inputs.shape[2]]]
+
+    def _steps(self, rows: np.ndarray) -> Iterator[Step]:
+        """Each step overwrites the one before it, so that all arrays stay in the cache."""
+        table = self.inputs.reshape(3, -1, self.inputs.shape[3])
+        parts, recalled = np.empty((2, 3, *rows.shape[1:], table.shape[2]), table.dtype)
+        gates, spare, state = parts[:2], recalled[:2], np.zeros_like(parts[0])
+        step = Step(*parts, recalled[2], state)
+        update, reset, candidate = parts
+        for step_rows in rows:
+            table.take(step_rows, axis=1, out=parts, mode="clip")
             np.matmul(state, self.recurrent, out=recalled)
             gates += recalled[:2]
-            _softsign(gates, spare[:2])
+            _softsign(gates, spare)
             gates += 1
             gates *= 0.5
-            candidate += np.multiply(reset, recalled[2], out=spare[0])
+            candidate += np.multiply(reset, step.recalled, out=spare[0])
             _softsign(candidate, spare[0])
             change = np.subtract(candidate, state, out=spare[0])
             change *= update
-            np.add(state, change, out=following)
-            if tape is not None:
-                tape.append((*parts.copy(), recalled[2].copy()))
-        return states
+            state += change
+            yield step
 
-    def _probabilities(self, states: np.ndarray) -> np.ndarray:
-        by_direction = self.outputs @ states[1:].swapaxes(2, 3)
-        logits = by_direction[:, 0] + by_direction[::-1, 1] + self.bias[:, None]
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+    def _probabilities(self, by_direction: np.ndarray) -> np.ndarray:
+        logits = by_direction[:, 0] + by_direction[::-1, 1]
+        logits += self.bias[:, None]
+        logits -= logits.max(axis=1, keepdims=True)
+        odds = np.exp(logits, out=logits)
+        odds /= odds.sum(axis=1, keepdims=True)
+        return odds
 
     def _through_time(
-        self, rows: np.ndarray, states: np.ndarray, tape: list, d_states: np.ndarray
+        self, rows: np.ndarray, tape: list[Step], d_states: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Backpropagate from the last step to the first, into the input and recurrent weights."""
-        d_read = np.empty((*rows.shape, states.shape[3]), states.dtype)
+        d_read = np.empty((3, *d_states.shape), d_states.dtype)
         d_recurrent, d_state = np.zeros_like(self.recurrent), 0
-        for step, (update, reset, candidate, recalled) in reversed(list(enumerate(tape))):
-            d_state = d_state + d_states[step]
+        for at, (update, reset, candidate, recalled, state) in reversed(list(enumerate(tape))):
+            earlier = tape[at - 1].state if at else np.zeros_like(state)
+            d_state = d_state + d_states[at]
             d_candidate = d_state * update * (1 - np.abs(candidate)) ** 2
-            d_read[step, 0] = d_state * (candidate - states[step]) * _gate_slope(update)
-            d_read[step, 1] = d_candidate * recalled * _gate_slope(reset)
-            d_read[step, 2] = d_candidate
-            d_recalled = d_read[step].copy()
+            d_read[0, at] = d_state * (candidate - earlier) * _gate_slope(update)
+            d_read[1, at] = d_candidate * recalled * _gate_slope(reset)
+            d_read[2, at] = d_candidate
+            d_recalled = d_read[:, at].copy()
             d_recalled[2] *= reset
-            d_recurrent += states[step].swapaxes(1, 2) @ d_recalled
+            d_recurrent += earlier.swapaxes(1, 2) @ d_recalled
             d_state = d_state * (1 - update) + (d_recalled @ self.recurrent.swapaxes(2, 3)).sum(0)
 
-        table_rows, flat_rows = self.inputs[..., 0].size, rows.ravel()
-        by_unit = d_read.reshape(len(flat_rows), -1).T
-        d_inputs = np.stack([np.bincount(flat_rows, unit, table_rows) for unit in by_unit], axis=1)
-        return d_inputs.reshape(self.inputs.shape).astype(states.dtype), d_recurrent
+        by_unit = d_read.reshape(3, rows.size, -1).swapaxes(1, 2)
+        table_rows = 2 * self.inputs.shape[2]
+        sums = [[np.bincount(rows.ravel(), unit, table_rows) for unit in part] for part in by_unit]
+        return np.array(sums, d_read.dtype).swapaxes(1, 2).reshape(self.inputs.shape), d_recurrent
 
 
 def train(

@@ -59,8 +59,9 @@ class LanguageModel:
             rows = all_rows[first : first + WINDOWS_AT_ONCE]
             starts = places[first : first + WINDOWS_AT_ONCE] * WINDOW_BYTES - MARGIN_BYTES
             windows = _windows(content, rows, starts, WINDOW_BYTES + 2 * MARGIN_BYTES)
-            labelled = self.network.label(windows) * LETTER[windows][:, None]
-            np.add.at(pooled, rows, labelled[MARGIN_BYTES:-MARGIN_BYTES].sum(axis=0).T)
+            labelled = self.network.label(windows, MARGIN_BYTES)
+            labelled *= LETTER.astype(np.float32).take(windows[MARGIN_BYTES:-MARGIN_BYTES, None])
+            np.add.at(pooled, rows, labelled.sum(axis=0).T)
         return pooled / np.maximum(pooled.sum(axis=1, keepdims=True), 1e-9)
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -129,10 +130,10 @@ def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _windows(content: Ragged, rows: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Bytes by position and window, with A-Z in lower case and zeros outside of the text."""
-    places = starts + np.arange(length)[:, None]
     first, end = content.offsets[rows], content.offsets[rows + 1]
-    inside = (places >= 0) & (places < end - first)
-    return LOWER_CASE[content.values.take(first + places, mode="clip")] * inside
+    places = first + starts + np.arange(length)[:, None]
+    inside = (places >= first) & (places < end)
+    return LOWER_CASE.take(content.values.take(places, mode="clip")) * inside
 
 
 def _batches(
