@@ -1,216 +1,173 @@
 """An adaptive context-mixing range coder for blocks of token ids.
 
-An id's probability is a weighted sum of four predictions:
+An id's probability is a weighted sum of three predictions:
 
 - orders 2 and 1 each guess the id that last followed the same two ids, or the same id;
-- order 0 goes by how often the id occurred, as counted at a few fixed points of the block;
-- a uniform share covers the ids that order 0 hasn't counted yet.
+- order 0 goes by how often each id has occurred, and leaves a little for those that haven't.
 
 The weights are learned by online expectation maximisation, in sets that are chosen by how often
-each guess has been right in a row. Every block starts from nothing, so it can be decoded alone,
-and many blocks are coded side by side, one to each lane of numpy arrays.
+each guess has been right in a row. Every block starts from nothing, so it can be decoded alone.
+
+A block is cut into lanes of consecutive ids, which numpy codes side by side. Each lane has its own
+range and context, but all feed one model, which thus learns fast and fits the processor's cache.
+A block's code is the number of 32-bit words in each lane, followed by the words, lane by lane.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import pairwise, product
+from itertools import product
 
 import numpy as np
 
-BLOCK_IDS = 2048
-MAX_VOCABULARY = 1 << 18
+BLOCK_IDS = 1 << 21
 
 # These values define the format: a change to any of them makes stored blocks unreadable.
-RECOUNTS = (0, 32, 128, 384, 896)
+LANE_IDS = 512
+RECOUNT_STEPS = frozenset({1, 2, 4, 8, 16, 32, 64, 128, 256, 384})
+STEPS_PER_REWEIGHING = 16
 PRIOR_BY_STREAK = (0.0, 0.1, 1.0, 12.0)
-PRIOR_OF_COUNTS, PRIOR_OF_UNIFORM = 2.0, 1.0
-STEPS_PER_REWEIGHING = 8
+PRIOR_OF_COUNTS = 3.0
 HASH_MULTIPLIER = 0x9E3779B1
-SLOT_BITS = 10
-SHARE_BITS = 28
+PAIR_BITS = 16
+PAIR_SLOTS = 1 << PAIR_BITS
+MAX_PLACES = 1 << 16
+PLACE_BITS = 4
 
-COUNT_BITS = 12
 WORD_BITS = 32
 FULL_RANGE = (1 << 64) - 1
 
 
-def encode_blocks(blocks: Sequence[np.ndarray], vocabulary: int) -> list[bytes]:
-    """The code of each block of at most BLOCK_IDS ids below `vocabulary`."""
-    lanes, steps = len(blocks), max(map(len, blocks))
-    model = _Mixture(lanes, steps, vocabulary)
-    for lane, block in enumerate(blocks):
-        model.ids[: len(block), lane] = block
-    if not 0 <= model.ids.min() <= model.ids.max() < vocabulary <= MAX_VOCABULARY:
-        raise ValueError(f"ids must lie within a vocabulary of at most {MAX_VOCABULARY}")
+def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
+    """The code of one or more ids below `vocabulary`."""
+    if not 0 <= ids.min() <= ids.max() < vocabulary:
+        raise ValueError(f"ids must lie within the vocabulary of {vocabulary}")
+    model = _Mixture(len(ids), vocabulary)
+    steps, lanes = model.ids.shape
+    model.ids[:] = np.pad(ids, (0, steps * lanes - len(ids))).reshape(lanes, steps).T
 
     words = np.zeros((steps + 2, lanes), np.uint32)
     cursors, written = np.arange(lanes), words.ravel()
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, FULL_RANGE, np.uint64)
-    for first, end in _stretches(steps):
-        model.recount(first, known=end)
-        for step in range(first, end):
-            model.predict()
-            start, size = model.observe(step)
-            width >>= SHARE_BITS
-            raised = low + width * start
-            carrying = cursors[raised < low]
-            while len(carrying):
-                carrying -= lanes
-                written[carrying] += 1
-                carrying = carrying[written[carrying] == 0]
-            low = raised
-            width *= size
-            (narrow,) = (width < 1 << WORD_BITS).nonzero()
-            at, settled = cursors[narrow], low[narrow]
-            written[at], low[narrow] = settled >> WORD_BITS, settled << WORD_BITS
-            cursors[narrow] = at + lanes
-            width[narrow] <<= WORD_BITS
+    for step in range(steps):
+        width //= model.predict(step)
+        start, size = model.observe(step)
+        raised = low + width * start
+        carrying = cursors[raised < low]
+        while len(carrying):
+            carrying -= lanes
+            written[carrying] += 1
+            carrying = carrying[written[carrying] == 0]
+        low = raised
+        width *= size
+        (narrow,) = (width < 1 << WORD_BITS).nonzero()
+        at, settled = cursors[narrow], low[narrow]
+        written[at], low[narrow] = settled >> WORD_BITS, settled << WORD_BITS
+        cursors[narrow] = at + lanes
+        width[narrow] <<= WORD_BITS
     written[cursors], written[cursors + lanes] = low >> WORD_BITS, low
     used = cursors // lanes + 2
-    by_lane = words[: used.max()].T.astype("<u4", order="C")
-    return [code[:count].tobytes() for code, count in zip(by_lane, used)]
-
-
-def decode_blocks(
-    codes: Sequence[bytes], lengths: Sequence[int], vocabulary: int
-) -> list[np.ndarray]:
-    """The ids of blocks with these codes and lengths, in any selection and order."""
-    lanes, steps = len(codes), max(lengths)
-    model = _Mixture(lanes, steps, vocabulary)
-    words = np.frombuffer(b"".join(codes), "<u4")
-    cursors = np.cumsum([0, *map(len, codes[:-1])]) // 4 + 2
+    by_lane = words[: used.max()].T[np.arange(used.max()) < used[:, None]]
+    return used.astype("<u2").tobytes() + by_lane.astype("<u4").tobytes()
+
+
+def decode_block(code: bytes, length: int, vocabulary: int) -> np.ndarray:
+    """The `length` ids that a code stands for."""
+    model = _Mixture(length, vocabulary)
+    steps, lanes = model.ids.shape
+    used = np.frombuffer(code, "<u2", lanes).astype(np.intp)
+    words, cursors = np.frombuffer(code[2 * lanes :], "<u4"), np.cumsum(used) - used + 2
     above_low = words[cursors - 2].astype(np.uint64) << WORD_BITS | words[cursors - 1]
     width = np.full(lanes, FULL_RANGE, np.uint64)
-    for first, end in _stretches(steps):
-        model.recount(first, known=first)
-        for step in range(first, end):
-            model.predict()
-            width >>= SHARE_BITS
-            model.locate(step, (above_low // width).astype(np.int32) & (1 << SHARE_BITS) - 1)
-            start, size = model.observe(step)
-            above_low -= width * start
-            width *= size
-            (narrow,) = (width < 1 << WORD_BITS).nonzero()
-            at = cursors[narrow]
-            above_low[narrow] = above_low[narrow] << WORD_BITS | words.take(at, mode="clip")
-            cursors[narrow] = at + 1
-            width[narrow] <<= WORD_BITS
-    return [model.ids[:length, lane].copy() for lane, length in enumerate(lengths)]
-
-
-def _stretches(steps: int) -> list[tuple[int, int]]:
-    return list(pairwise([*(at for at in RECOUNTS if at < steps), steps]))
+    for step in range(steps):
+        width //= model.predict(step)
+        model.locate(step, (above_low // width).astype(np.int32))
+        start, size = model.observe(step)
+        above_low -= width * start
+        width *= size
+        (narrow,) = (width < 1 << WORD_BITS).nonzero()
+        at = cursors[narrow]
+        above_low[narrow] = above_low[narrow] << WORD_BITS | words.take(at, mode="clip")
+        cursors[narrow] = at + 1
+        width[narrow] <<= WORD_BITS
+    return model.ids.T.ravel()[:length]
 
 
 class _Mixture:
-    """The model that encoder and decoder keep in step.
+    """The model that encoder and decoder keep in step. `ids` holds the block by step and lane.
 
-    Ids lie on a line of places: first the counted ids in sorted order, once per occurrence, then
-    the whole vocabulary. An id's span is where its places end and how often it was counted. Each
-    place holds one unit of order 0 or of the uniform share, and the last place of a guessed id
-    also holds the unit of that guess. A guess is the step at which its id came, and its streak.
+    Order 0 lays all ids out on a line: first a few places for each frequent one, then one unit for
+    every id of the vocabulary. A guess widens the interval of its id by the units of its weight.
+    It's stored as its id times four plus its streak.
     """
 
-    def __init__(self, lanes: int, steps: int, vocabulary: int) -> None:
-        self.vocabulary = vocabulary
-        self.lanes = np.arange(lanes, dtype=np.int32)
-        self.ids, self.spans = np.zeros((2, steps, lanes), np.int32)
-        self.guesses = np.zeros(2 * lanes << SLOT_BITS, np.int16)
-        self.tables = np.arange(2 * lanes, dtype=np.uint32).reshape(2, lanes) << SLOT_BITS
-        self.slots = self.tables.astype(np.intp)
-        self.contexts = np.zeros((2, lanes), np.uint32)
-        prior = list(product(PRIOR_BY_STREAK, PRIOR_BY_STREAK, [PRIOR_OF_COUNTS], [PRIOR_OF_UNIFORM]))
-        self.weights = self.prior = np.tile(np.array(prior, np.float32).T, lanes)
-        self.first_states = self.lanes * len(prior)
-
-    def recount(self, counted: int, known: int) -> None:
-        """Count each lane's first ids anew, and find the spans of all that are `known`."""
-        self.counted = counted
-        self.weights = (self.weights + self.prior) / 2
-        self.units_by_state = self._as_units(self.weights).T.copy()
-
-        line = self.ids[:counted].T.copy()
-        line.sort()
-        is_last = np.ones(line.shape, bool)
-        is_last[:, :-1] = line[:, 1:] != line[:, :-1]
-        lasts = np.flatnonzero(is_last).astype(np.int32)
-        distinct, counts = line.take(lasts), np.diff(lasts, prepend=np.int32(-1))
-        spans = lasts % max(counted, 1) + 1 << COUNT_BITS | counts
-        if known == counted:
-            self.line = np.repeat(np.column_stack([distinct, spans]), counts, axis=0)
-
-        span_of = np.arange(counted + 1, counted + 1 + self.vocabulary, dtype=np.int32) << COUNT_BITS
-        uncounted = span_of.take(distinct)
-        bounds = np.searchsorted(lasts, np.arange(len(line) + 1) * counted).tolist()
-        for lane, (first, end) in enumerate(pairwise(bounds)):
-            own = distinct[first:end].astype(np.intp)
-            span_of[own] = spans[first:end]
-            self.spans[:known, lane] = span_of.take(self.ids[:known, lane])
-            span_of[own] = uncounted[first:end]
-
-    def predict(self) -> None:
-        """Look up both guesses, and the `units` of the four predictions for their streaks."""
-        entries = self.guesses.take(self.slots).astype(np.int32)
-        self.streaks = entries & 3
-        self.guessed = self.spans.take((entries >> 2) * len(self.lanes) + self.lanes) >> COUNT_BITS
-        self.states = self.first_states + self.streaks[0] * 4 + self.streaks[1]
-        self.units = self.units_by_state.take(self.states, axis=0).T.copy()
+    def __init__(self, length: int, vocabulary: int) -> None:
+        lanes = -(-length // LANE_IDS)
+        self.ids = np.empty((-(-length // lanes), lanes), np.int32)
+        self._counts, self._counted_steps = np.zeros(vocabulary, np.int64), 0
+        self._guesses = np.zeros(PAIR_SLOTS + vocabulary, np.int32)
+        self._slots = np.repeat([[0], [PAIR_SLOTS]], lanes, axis=1)
+        self._last_hash = np.zeros(lanes, np.uint32)
+        self._prior = np.array([*product(PRIOR_BY_STREAK, PRIOR_BY_STREAK, [PRIOR_OF_COUNTS])]).T
+        self._weights = self._prior
+        self._recount(0)
+
+    def predict(self, step: int) -> np.ndarray:
+        """Look up both guesses and their weights, and return the size of all intervals together."""
+        if step in RECOUNT_STEPS:
+            self._recount(step)
+        entries = self._guesses.take(self._slots)
+        self._streaks, self._guessed = entries & 3, self._starts.take(entries >> 2)
+        self._sets = (self._streaks[0] * 4 + self._streaks[1]).astype(np.intp)
+        self._units = self._units_by_set.take(self._sets, axis=1)
+        return (self._units[0] + self._units[1] + self._line_units).astype(np.uint64)
 
     def locate(self, step: int, targets: np.ndarray) -> None:
         """Fill in, at `step`, the ids whose intervals hold `targets`."""
-        order_2, order_1, order_0, uniform = self.units
-        into_guess = targets + 1 - self._units_before(self.guessed)
-        swapped = self.guessed[1] - self.guessed[0] >> 31
-        into_guess[0] -= order_1 & swapped
-        into_guess[1] -= order_2 & ~swapped
-        of_guesses = np.minimum(into_guess & ~(into_guess >> 31), self.units[:2])
+        into_guess = targets - self._guessed
+        swapped = self._guessed[1] - self._guessed[0] >> 31
+        into_guess[0] -= self._units[1] & swapped
+        into_guess[1] -= self._units[0] & ~swapped
+        of_guesses = np.minimum(into_guess & ~(into_guess >> 31), self._units)
         on_line = targets - of_guesses[0] - of_guesses[1]
-
-        beyond = on_line - order_0 * self.counted
-        (novel,) = (beyond >= 0).nonzero()
-        if self.counted:
-            places = self.lanes * self.counted + on_line // order_0
-            self.ids[step], self.spans[step] = self.line.take(places, axis=0, mode="clip").T
-        ids = np.minimum(beyond[novel] // uniform[novel], self.vocabulary - 1)
-        self.ids[step][novel] = ids
-        self.spans[step][novel] = ids + (self.counted + 1) << COUNT_BITS
+        places = np.maximum(on_line >> PLACE_BITS, on_line - (self._line_units - len(self._line)))
+        self._line.take(places, out=self.ids[step], mode="clip")
 
     def observe(self, step: int) -> tuple[np.ndarray, np.ndarray]:
         """Learn from the ids at `step`, and return the start and size of their intervals."""
-        ends, counts = self.spans[step] >> COUNT_BITS, self.spans[step] & (1 << COUNT_BITS) - 1
-        held = np.empty_like(self.units)
-        held[:2], held[2], held[3] = self.guessed == ends, counts, counts == 0
-        passed = self.units[:2] & self.guessed - ends >> 31
-        start = self._units_before(ends - counts - held[3]) + passed[0] + passed[1]
-        shares = held * self.units
-        size = shares[0] + shares[1] + shares[2] + shares[3]
-        if step % STEPS_PER_REWEIGHING == 0:
-            self._reweigh(shares.astype(np.float32) / size.astype(np.float32))
-
-        streaks = self.streaks * held[:2] + 1
-        self.guesses[self.slots] = (streaks - (streaks >> 2) | step << 2).astype(np.int16)
-        last = self.ids[step].view(np.uint32)
-        self.contexts[0], self.contexts[1] = self.contexts[1] + last, last
-        self.contexts *= HASH_MULTIPLIER
-        self.slots = (self.tables + (self.contexts >> 32 - SLOT_BITS)).astype(np.intp)
+        ids = self.ids[step]
+        indices = ids.astype(np.intp)
+        on_line, by_count = self._starts.take(indices), self._sizes.take(indices)
+        right = (self._guessed == on_line).astype(np.int32)
+        by_guess, passed = self._units * right, self._units & self._guessed - on_line >> 31
+        start, size = on_line + passed[0] + passed[1], by_count + by_guess[0] + by_guess[1]
+        if step % STEPS_PER_REWEIGHING == 1:
+            shares = (part / size for part in (*by_guess, by_count))
+            sums = [np.bincount(self._sets, share, self._prior.shape[1]) for share in shares]
+            self._set_weights(self._weights + sums)
+
+        streaks = self._streaks * right + 1
+        self._guesses.put(self._slots, streaks - (streaks >> 2) | ids << 2)
+        pair_hash = (self._last_hash + ids.view(np.uint32)) * HASH_MULTIPLIER
+        self._slots[0], self._slots[1] = pair_hash >> 32 - PAIR_BITS, indices + PAIR_SLOTS
+        self._last_hash = ids.view(np.uint32) * HASH_MULTIPLIER
         return start.astype(np.uint64), size.astype(np.uint64)
 
-    def _reweigh(self, responsibilities: np.ndarray) -> None:
-        weights = self.weights.take(self.states, axis=1) + responsibilities
-        self.weights[:, self.states] = weights
-        self.units_by_state[self.states] = self._as_units(weights).T
-
-    def _as_units(self, weights: np.ndarray) -> np.ndarray:
-        """Every place gets at least one unit, and a few are left over for errors of rounding."""
-        places = np.array([[1], [1], [max(self.counted, 1)], [self.vocabulary]], np.float32)
-        shared = (1 << SHARE_BITS) - self.vocabulary - 1024
-        whole = weights[0] + weights[1] + weights[2] + weights[3]
-        units = (weights / whole * (shared / places)).astype(np.int32)
-        units[3] += 1
-        return units
-
-    def _units_before(self, places: np.ndarray) -> np.ndarray:
-        beyond = places - self.counted
-        beyond &= ~(beyond >> 31)
-        return self.units[2] * (places - beyond) + self.units[3] * beyond
+    def _recount(self, step: int) -> None:
+        """Lay out order 0 anew from all ids before `step`, and let the weights forget a half."""
+        every_id = np.arange(len(self._counts), dtype=np.int32)
+        self._counts += np.bincount(self.ids[self._counted_steps : step].ravel(), None, len(every_id))
+        self._counted_steps, counted = step, max(self._counts.sum(), MAX_PLACES)
+        places = ((self._counts * MAX_PLACES + counted // 2) // counted).astype(np.int32)
+        sizes = places << PLACE_BITS
+        ends = np.cumsum(sizes, dtype=np.int32)
+        self._line = np.concatenate([every_id.repeat(places), every_id])
+        self._line_units = int(ends[-1]) + len(every_id)
+        self._starts = np.where(places, ends - sizes, ends[-1] + every_id)
+        self._sizes = np.maximum(sizes, 1)
+        self._set_weights((self._weights + self._prior) / 2)
+
+    def _set_weights(self, weights: np.ndarray) -> None:
+        """A guess gets as many units as make up its share, short of overflowing 31 bits."""
+        self._weights = weights
+        units = weights[:2] / weights[2] * self._line_units
+        self._units_by_set = np.minimum(units, 1 << 28).astype(np.int32)

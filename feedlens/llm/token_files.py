@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.batches import Ragged, chunks, offsets_of
 from feedlens.llm.corpus import read_corpus, tokenizer_file
-from feedlens.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
+from feedlens.llm.range_coder import BLOCK_IDS, decode_block, encode_block
 from feedlens.llm.shards import DatasetError, KeyRanges, commit, committed, require_uncommitted
 from feedlens.llm.tokenizing import CachingTokenizer
-from feedlens.operators.tasks import one_per_task
+from feedlens.operators.tasks import Batches, map_batches, one_per_task
 from feedlens.storage.files import below, open_file, read_bytes, write_file
 from feedlens.storage.scratch import output_folder, qualified
 
-MAGIC = b"FLTOKEN1"
+MAGIC = b"FLTOKEN2"
 # A block's number of ids, the size and CRC-32 of its code, and the CRC-32 of its ids.
 BLOCK_HEAD = "<IIII"
 INDEX_ROW = np.dtype([("doc_id", "<i8"), ("null_id", "?"), ("n_tokens", "<i8")])
@@ -40,34 +40,38 @@ DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 
 RANGE_BYTES = 128 * 1024 * 1024
 TEXT_CHUNK_BYTES = 6 * 1024 * 1024
-BLOCKS_AT_ONCE = 3000
 
 
 def write_tokens(
-    docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, range_bytes: int = RANGE_BYTES
+    docs: DataFrame,
+    folder: str,
+    tokenizer: str,
+    end_id: int = 0,
+    range_bytes: int = RANGE_BYTES,
+    block_ids: int = BLOCK_IDS,
 ) -> DataFrame:
     """Encode every text with the tokenizer file `tokenizer`, write the ids, return the manifest.
 
-    Each document ends with `end_id`, and a file holds about `range_bytes` of text. A null text is
-    the end id alone. Null ids come first, and rows with equal ids are all written, in the order
-    of their texts. Other columns are ignored. An empty table gives an empty manifest. A finished
-    dataset is refused.
+    Each document ends with `end_id`. A file holds about `range_bytes` of text, in blocks of
+    `block_ids`. A null text is the end id alone. Null ids come first, and rows with equal ids are
+    all written, in the order of their texts. Other columns are ignored. An empty table gives an
+    empty manifest. A finished dataset is refused.
     """
     spark = docs.sparkSession
     folder = qualified(spark, folder)
     require_uncommitted(folder)
     definition = read_bytes(tokenizer).decode()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         for first in batches:
             name = f"tokens-{first['range'][0].as_py():06}.bin"
-            file = _FileWriter(CachingTokenizer(definition), end_id)
+            file = _FileWriter(CachingTokenizer(definition), end_id, block_ids)
             write_file(below(folder, name), file.contents(chain([first], batches)))
             yield pa.RecordBatch.from_pylist([{"name": name, **file.totals()}])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     ranges = KeyRanges.measured(texts, "doc_id", F.octet_length("text"), range_bytes)
-    commit(ranges.sort(texts, "doc_id", "text").mapInArrow(write, MANIFEST_SCHEMA), folder)
+    commit(map_batches(ranges.sort(texts, "doc_id", "text"), write, MANIFEST_SCHEMA), folder)
     return committed(spark, folder, MANIFEST_SCHEMA)
 
 
@@ -81,7 +85,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     # A manifest has one row per range, so at most MAX_TASKS.
     start = F.sum("tokens").over(Window.orderBy("name")) - F.col("tokens")
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         for file in chain.from_iterable(batch.to_pylist() for batch in batches):
             try:
                 yield from _read_file(below(folder, file["name"]), file["start"], file["tokens"])
@@ -89,7 +93,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 raise DatasetError(f"{file['name']} is damaged: {error}") from error
 
     files = one_per_task(manifest.withColumn("start", start), manifest.count())
-    return files.mapInArrow(read, DOCUMENT_SCHEMA)
+    return map_batches(files, read, DOCUMENT_SCHEMA)
 
 
 def run_token_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,16 +107,17 @@ def run_token_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 class _FileWriter:
     """Turns sorted batches of documents into the bytes of one file."""
 
-    def __init__(self, tokenizer: CachingTokenizer, end_id: int) -> None:
-        self._tokenizer, self._end_id = tokenizer, end_id
+    def __init__(self, tokenizer: CachingTokenizer, end_id: int, block_ids: int) -> None:
+        self._tokenizer, self._end_id, self._block_ids = tokenizer, end_id, block_ids
         self._vocabulary = max(tokenizer.vocabulary, end_id + 1)
         self._index: list[np.ndarray] = []
 
     def contents(self, batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
         parts = (part for batch in batches for part in chunks(batch, "text", TEXT_CHUNK_BYTES))
-        for ids in _regrouped(map(self._encoded, parts), BLOCKS_AT_ONCE * BLOCK_IDS):
-            blocks = np.split(ids, range(BLOCK_IDS, len(ids), BLOCK_IDS))
-            yield b"".join(map(_stored_block, blocks, encode_blocks(blocks, self._vocabulary)))
+        for ids in _regrouped(map(self._encoded, parts), self._block_ids):
+            code = encode_block(ids, self._vocabulary)
+            yield struct.pack(BLOCK_HEAD, len(ids), len(code), zlib.crc32(code), zlib.crc32(ids))
+            yield code
         index = np.concatenate(self._index)
         yield index.tobytes()
         yield struct.pack(FOOTER, len(index), self._vocabulary, zlib.crc32(index.tobytes()), MAGIC)
@@ -128,10 +133,6 @@ class _FileWriter:
         return np.insert(ids.values, ids.offsets[1:], self._end_id)
 
 
-def _stored_block(ids: np.ndarray, code: bytes) -> bytes:
-    return struct.pack(BLOCK_HEAD, len(ids), len(code), zlib.crc32(code), zlib.crc32(ids)) + code
-
-
 def _regrouped(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
     """The same ids, `size` at a time, in one buffer that is filled again for each group."""
     group, filled = np.empty(size, "<i4"), 0
@@ -146,7 +147,7 @@ def _regrouped(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
         yield group[:filled]
 
 
-def _read_file(location: str, start: int, tokens: int) -> Iterator[pa.RecordBatch]:
+def _read_file(location: str, start: int, tokens: int) -> Batches:
     """Whole documents, as soon as the blocks that hold them are decoded."""
     with open_file(location) as file:
         index, vocabulary = _read_index(file)
@@ -156,7 +157,7 @@ def _read_file(location: str, start: int, tokens: int) -> Iterator[pa.RecordBatc
         first, pending = 0, np.empty(0, "<i4")
         while first < len(index):
             unread = tokens - offsets[first] - len(pending)
-            pending = np.concatenate([pending, *_read_blocks(file, unread, vocabulary)])
+            pending = np.concatenate([pending, _read_block(file, unread, vocabulary)])
             end = np.searchsorted(offsets, offsets[first] + len(pending), "right") - 1
             docs, bounds = index[first:end], offsets[first : end + 1] - offsets[first]
             columns = {
@@ -179,18 +180,14 @@ def _read_index(file: pa.NativeFile) -> tuple[np.ndarray, int]:
     return np.frombuffer(index, INDEX_ROW), vocabulary
 
 
-def _read_blocks(file: pa.NativeFile, unread: int, vocabulary: int) -> list[np.ndarray]:
-    codes, lengths, checksums = [], [], []
-    for left in range(unread, 0, -BLOCK_IDS)[:BLOCKS_AT_ONCE]:
-        length, size, of_code, of_ids = _read_fields(file, BLOCK_HEAD)
-        _require(length == min(left, BLOCK_IDS) and size < file.size(), "a block has a wrong head")
-        codes.append(file.read(size))
-        _require(zlib.crc32(codes[-1]) == of_code, "a block's code has a wrong checksum")
-        lengths.append(length)
-        checksums.append(of_ids)
-    blocks = decode_blocks(codes, lengths, vocabulary)
-    _require(list(map(zlib.crc32, blocks)) == checksums, "a block's ids have a wrong checksum")
-    return blocks
+def _read_block(file: pa.NativeFile, unread: int, vocabulary: int) -> np.ndarray:
+    length, size, of_code, of_ids = _read_fields(file, BLOCK_HEAD)
+    _require(0 < length <= unread and size < file.size(), "a block has a wrong head")
+    code = file.read(size)
+    _require(zlib.crc32(code) == of_code, "a block's code has a wrong checksum")
+    ids = decode_block(code, length, vocabulary)
+    _require(zlib.crc32(ids) == of_ids, "a block's ids have a wrong checksum")
+    return ids
 
 
 def _read_fields(file: pa.NativeFile, layout: str) -> tuple:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from feedlens.llm.batches import Ragged, byte_set, offsets_of
+from feedlens.llm.words import hashed_spans
 
 MAX_CACHED_BYTES = 64 * 1024 * 1024
-WORDS_PER_TEXT = 256
-TEXTS_PER_CALL = 256
+CACHE_SLOTS = 1 << 22
+WORDS_PER_TEXT = 64
 NO_SPACE, LETTER = 1, 2
 
 
@@ -58,17 +61,29 @@ class CachingTokenizer:
         return Ragged(ids.values.view(np.int32), ids.offsets[first_words] // 4)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+        self._places = np.zeros(CACHE_SLOTS, np.int32)
 
     def _remember(self, words: pa.Array) -> np.ndarray:
-        """Add distinct words to the cache unless it has them, and return their places in it."""
-        matches = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        unseen = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unseen))
-        self._words = pa.concat_arrays([self._words, unseen])
-        self._ids = pa.concat_arrays([self._ids, self._ids_of_words(Ragged.of_texts(unseen))])
+        """Add distinct words to the cache unless it has them, and return their places in it.
+
+        A word's hash gives it two slots to note its place in. One that finds both taken evicts
+        another word, which is then simply encoded again.
+        """
+        content, offsets = Ragged.of_texts(words)
+        hashes = hashed_spans(content, offsets[:-1], offsets[1:])
+        slots = (hashes.view(np.uint32) % CACHE_SLOTS).reshape(-1, 2).T
+        places, unseen = np.zeros(len(words), np.int32), np.arange(len(words))
+        for slot in slots:
+            places[unseen] = self._places.take(slot[unseen])
+            unseen = unseen[pc.not_equal(self._words.take(places[unseen]), words.take(unseen))]
+        places[unseen] = len(self._words) + np.arange(len(unseen))
+        first, second = slots[:, unseen]
+        self._places[np.where(self._places[first], second, first)] = places[unseen]
+
+        new_words = words.take(unseen)
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, self._ids_of_words(Ragged.of_texts(new_words))])
         return places
 
     def _ids_of_words(self, words: Ragged) -> pa.Array:
@@ -80,11 +95,9 @@ class CachingTokenizer:
         return Ragged(ids, firsts).to_binary()
 
     def _through_library(self, texts: pa.Array) -> Ragged:
-        ids = []
-        for first in range(0, len(texts), TEXTS_PER_CALL):
-            some = texts[first : first + TEXTS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids += [np.array(text.ids, np.int32) for text in encoded]
+        """One text per call, since the library would spread more over all cores of the executor."""
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text])[0].ids, np.int32) for text in texts.to_pylist()]
         return Ragged.of_lists(pa.array(ids, pa.large_list(pa.int32())))
 
 

@@ -35,7 +35,7 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray = NOT_BLANK) -> Ragged:
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[offsets] = False
     starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-    hashes = _hashed_spans(LOWER_CASE.take(content), starts, lasts + 1)
+    hashes = hashed_spans(LOWER_CASE.take(content), starts, lasts + 1)
     return Ragged(hashes, np.searchsorted(starts, offsets))
 
 
@@ -59,7 +59,7 @@ def shingles(words: Ragged, width: int) -> Ragged:
     return Ragged(hashes, offsets_of(counts))
 
 
-def _hashed_spans(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hashed_spans(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Spans are read eight bytes at a time, and each read is hashed with the length left."""
     padded = np.concatenate([content, np.zeros(8, np.uint8)])
     eight_from = np.ndarray(len(content), "<u8", padded, strides=(1,))

@@ -11,9 +11,9 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from feedlens.llm import token_files, tokenizing
+from feedlens.llm import tokenizing
 from feedlens.llm.corpus import tokenizer_file
-from feedlens.llm.range_coder import BLOCK_IDS, MAX_VOCABULARY, decode_blocks, encode_blocks
+from feedlens.llm.range_coder import BLOCK_IDS, LANE_IDS, decode_block, encode_block
 from feedlens.llm.shards import DatasetError
 from feedlens.llm.token_files import read_tokens, run_token_files, write_tokens
 from tests.comparing import rows_of
@@ -58,17 +58,23 @@ def test_any_tokenizer_works_and_a_full_cache_starts_anew(name, monkeypatch):
         assert encoded == [ids_of(library, text) for text in ODD_TEXTS]
 
 
-@pytest.mark.parametrize("size", [1, 300, MAX_VOCABULARY])
-def test_blocks_decode_alone_and_in_any_company(size):
+def test_words_that_share_their_slots_keep_their_own_ids(library, monkeypatch):
+    monkeypatch.setattr(tokenizing, "CACHE_SLOTS", 16)
+    caching = tokenizing.CachingTokenizer(library.to_str())
+    for text in (prose(0, 300), prose(1, 300), prose(0, 300)):
+        assert caching.encode(pa.array([text])).values.tolist() == ids_of(library, text)
+
+
+@pytest.mark.parametrize("size", [1, 300, 1 << 18])
+def test_blocks_of_any_length_decode_alone(size):
     rng = np.random.default_rng(size)
-    blocks = [rng.integers(size, size=BLOCK_IDS), np.full(BLOCK_IDS, size - 1), np.zeros(1, int)]
-    blocks += [rng.zipf(1.3, rng.integers(1, BLOCK_IDS)) % size for _ in range(200)]
-    codes = [*encode_blocks(blocks[:-1], size), *encode_blocks(blocks[-1:], size)]
-    for chosen in (slice(None, None, -1), slice(7, 8)):
-        decoded = decode_blocks(codes[chosen], list(map(len, blocks[chosen])), size)
-        assert all(map(np.array_equal, decoded, blocks[chosen]))
+    surprises = rng.integers(size, size=BLOCK_IDS) * (rng.random(BLOCK_IDS) < 1e-5)
+    blocks = [rng.integers(size, size=300_000), np.full(5000, size - 1), surprises]
+    lengths = [1, 2, LANE_IDS, LANE_IDS + 1, *rng.integers(1, 50_000, size=8)]
+    for ids in [*blocks, *(rng.zipf(1.3, length) % size for length in lengths)]:
+        assert np.array_equal(decode_block(encode_block(ids, size), len(ids), size), ids)
     with pytest.raises(ValueError, match="vocabulary"):
-        encode_blocks([np.array([size])], size)
+        encode_block(np.array([size]), size)
 
 
 def test_each_order_shortens_the_code_of_what_only_it_can_predict():
@@ -77,10 +83,10 @@ def test_each_order_shortens_the_code_of_what_only_it_can_predict():
     blocks = [
         rng.integers(50_000, size=BLOCK_IDS),
         rng.choice(few, BLOCK_IDS),
-        np.repeat(rng.choice(rng.integers(50_000, size=64), BLOCK_IDS // 2), 2) + [0, 1] * 1024,
+        (rng.choice(rng.integers(50_000, size=64), (BLOCK_IDS // 2, 1)) + [0, 1]).ravel(),
         np.resize(few[[0, 0, 1, 0, 2, 0, 3, 1, 1, 2, 1, 3, 2, 2, 3, 3]], BLOCK_IDS),
     ]
-    noise, order_0, order_1, order_2 = (8 * len(c) / BLOCK_IDS for c in encode_blocks(blocks, 50_257))
+    noise, order_0, order_1, order_2 = (8 * len(encode_block(b, 50_257)) / len(b) for b in blocks)
     assert noise < 16.5 and order_0 < 3 and order_1 < 5.5 and order_2 < 0.7
 
 
@@ -93,10 +99,9 @@ def test_the_sample_reads_back_as_one_stream(spark, sample_dir, library):
     assert sorted(run_token_files(spark, sample_dir).collect()) == expected
 
 
-def test_odd_rows_across_files_and_damage(spark, tmp_path, vocabulary, library, monkeypatch):
-    monkeypatch.setattr(token_files, "BLOCKS_AT_ONCE", 16)
+def test_odd_rows_across_files_and_damage(spark, tmp_path, vocabulary, library):
     rows = [*odd_rows(), *((n * 7919 % 401 - 200, prose(n, 90)) for n in range(400))]
-    manifest = write_tokens(documents(spark, rows), tmp_path, vocabulary, 50_256, 200_000)
+    manifest = write_tokens(documents(spark, rows), tmp_path, vocabulary, 50_256, 200_000, 30_000)
     assert manifest.count() > 1
     rows.sort(key=lambda row: (row[0] is not None, row[0]))
     read, start = rows_of(read_tokens(spark, tmp_path)), 0
