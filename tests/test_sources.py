@@ -1,6 +1,7 @@
 """Staging exports, extracting a database, and importing other groups' dumps."""
 
 import json
+from math import ceil
 from pathlib import Path
 
 import pyarrow as pa
@@ -92,6 +93,8 @@ def test_an_extract_is_exact_however_the_read_is_divided(spark, messy_dir, tmp_p
         assert_holds_tables_of(extract(spark, database, tmp_path / "extract"), messy_dir)
     stars = extract(spark, database, tmp_path / "extract", only_stars=True).entries
     assert_matches_sql(stars, messy_dir, "FROM entries WHERE starred")
+    reads_of_stars = database.table(spark, "entries", "starred").rdd.getNumPartitions()
+    assert reads_of_stars == ceil(stars.count() / database.rows_per_read) < reads
 
 
 def test_a_database_needs_an_address():
