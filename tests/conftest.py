@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
@@ -12,14 +10,13 @@ from pyspark.sql import SparkSession
 
 import tests
 from feedlens.operators.groups import GROUP_ROWS_SETTING
-from feedlens.session import open_session
 from tests.samples import messy_tables, small_reader, write_tables
+from tests.surroundings import sample_folder, started_session
 
 cloudpickle.register_pickle_by_value(tests)
 
 # On a few rows, planning and compiling take far longer than running, so both are cut down.
 QUICK_SETTINGS = {
-    "spark.buffer.pageSize": "1m",
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.codegen.factoryMode": "NO_CODEGEN",
@@ -35,10 +32,9 @@ AWKWARD_ZONE = "America/St_Johns"
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
-    session = open_session("local[4,2]", QUICK_SETTINGS | shared)
-    session.conf.set("spark.sql.session.timeZone", AWKWARD_ZONE)
-    session.sparkContext.setLogLevel("OFF")
+    session = started_session(tmp_path_factory.mktemp("shared"))
+    for name, value in {**QUICK_SETTINGS, "spark.sql.session.timeZone": AWKWARD_ZONE}.items():
+        session.conf.set(name, value)
     yield session
     session.stop()
 
@@ -68,7 +64,7 @@ def hot_groups(configure) -> None:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder()
 
 
 @pytest.fixture(scope="session")
