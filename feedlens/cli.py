@@ -25,6 +25,7 @@ from feedlens.publishing.stores import FolderMirror, ObjectStore, S3Store
 from feedlens.publishing.sync import NothingToPublish, SyncResult, sync_folder
 from feedlens.session import open_session
 from feedlens.settings import SettingsError
+from feedlens.sources.capture import capture_changes
 from feedlens.sources.database import control_totals, extract
 from feedlens.sources.staging import read_stage
 from feedlens.sources.tables import ReaderTables, SourceError, has_table, read_table
@@ -99,6 +100,13 @@ def extract_database(env: Environment, arguments: argparse.Namespace) -> int:
     return OK
 
 
+def capture(_: Environment, arguments: argparse.Namespace) -> int:
+    """Add the differences between two extracts to the change logs of a data folder."""
+    changes = capture_changes(open_session(), arguments.earlier, arguments.later, arguments.folder)
+    changes.groupBy("table_name", "op").count().orderBy("table_name", "op").show()
+    return OK
+
+
 def leftovers(_: Environment, arguments: argparse.Namespace) -> int:
     """List the table versions that earlier runs left in a folder and that you can remove."""
     for location in TableSet(open_session(), arguments.folder).leftovers():
@@ -177,6 +185,9 @@ def _parser() -> argparse.ArgumentParser:
     syncing.add_argument("folder")
     syncing.add_argument("--inventory", help="holds remote_objects, to use instead of a listing")
     add("extract", extract_database).add_argument("folder")
+    capturing = add("capture", capture)
+    for name in ("earlier", "later", "folder"):
+        capturing.add_argument(name)
     add("leftovers", leftovers).add_argument("folder")
     add("jobs", list_jobs)
     running = add("run", run)

@@ -17,6 +17,7 @@ from feedlens.sources.schemas import SCHEMAS
 from feedlens.sources.tables import has_table, read_table, table_location
 from feedlens.storage.files import below, is_file, read_bytes, write_file
 from feedlens.storage.scratch import materialize_measured, qualified
+from feedlens.storage.table_set import TableSet
 
 # The one column besides the id that a delete carries.
 PARENTS = {FEED_LOG: "user_id", ENTRY_LOG: "feed_id"}
@@ -55,7 +56,7 @@ def capture_changes(
     """
     log_dir, captured_at = qualified(spark, log_dir), captured_at or datetime.now(timezone.utc)
     folders = [qualified(spark, folder) for folder in (earlier_dir, later_dir)]
-    extracts = {log: [read_table(spark, folder, log.table) for folder in folders] for log in PARENTS}
+    extracts = {log: [_extracted(spark, folder, log.table) for folder in folders] for log in PARENTS}
 
     def capture(log: ChangeLog) -> DataFrame:
         found = differences(*extracts[log], PARENTS[log])
@@ -77,6 +78,12 @@ def capture_changes(
     return reduce(DataFrame.union, map(capture, PARENTS))
 
 
+def _extracted(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of a database extract, of a stage, or of a plain data folder."""
+    stored = TableSet(spark, folder)
+    return stored.read(name) if name in stored else read_table(spark, folder, name)
+
+
 def _reserve_ids(spark: SparkSession, log_dir: str, log: ChangeLog, count: int) -> int:
     """Set aside `count` ids above all that are logged or reserved; return the one before them."""
     counter = below(log_dir, "_captures", log.name, "last_id")

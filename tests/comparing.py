@@ -10,8 +10,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from feedlens.sources.schemas import SCHEMAS
-
 
 def rows_of(frame: DataFrame) -> list[dict]:
     """A DataFrame's rows, with times as UTC instants whatever the session's zone."""
@@ -41,11 +39,9 @@ def breadth_first(links: list[tuple], starts: list) -> dict:
 def sql_rows(data_dir: str, statement: str) -> list[dict]:
     """The rows that DuckDB gives for a statement over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            table = Path(data_dir, f"{name}.parquet")
-            if table.exists():
-                files = table / "*.parquet" if table.is_dir() else table
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
         result = database.sql(statement)
         return _in_utc([dict(zip(result.columns, row)) for row in result.fetchall()])
 

@@ -104,6 +104,12 @@ def write_tree(folder: Path, files: Mapping[str, bytes]) -> str:
     return str(folder)
 
 
+def read_tree(folder: Path) -> dict[str, bytes]:
+    """All files below a real folder."""
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {path.relative_to(folder).as_posix(): path.read_bytes() for path in files}
+
+
 def feed(feed_id, user_id, category_id=None, title="feed", url=None) -> tuple:
     """A row of the feeds table."""
     address = url or f"https://f.example/{feed_id}"

@@ -1,6 +1,7 @@
 """The commands, and the settings that they read from the environment."""
 
 import os
+import re
 import signal
 from pathlib import Path
 
@@ -8,11 +9,21 @@ import pytest
 
 from feedlens import cli
 from feedlens.environment import Environment
-from feedlens.publishing.stores import FolderStore, list_objects
+from feedlens.publishing.journal import Journal
 from feedlens.settings import Limits, SettingsError
 from feedlens.streaming import refresh
-from tests.comparing import column_of
-from tests.samples import md5, utc, write_tables, write_tree
+from feedlens.website.html_text import about_page
+from tests.comparing import column_of, sql_rows
+from tests.samples import (
+    append_rows,
+    entry,
+    md5,
+    read_tree,
+    small_reader,
+    utc,
+    write_tables,
+    write_tree,
+)
 
 
 @pytest.fixture
@@ -31,20 +42,48 @@ def command(spark, small_dir, tmp_path, monkeypatch):
         signal.signal(number, handler)
 
 
-def stored_keys(spark, tmp_path) -> list[str]:
-    return sorted(column_of(list_objects(spark, FolderStore(tmp_path / "store")), "object_key"))
-
-
 def test_the_default_command_builds(command, tmp_path):
     assert command() == cli.OK
     assert sorted(os.listdir(tmp_path / "public")) == ["about.html", "data.json", "index.html"]
 
 
-def test_publish_reports_its_counts(command, spark, tmp_path, capsys):
-    write_tree(tmp_path / "public", {"a.css": b""})
-    assert command("publish", S3_PREFIX="/www/") == cli.OK
-    assert "uploaded 4, skipped 0, deleted 0" in capsys.readouterr().out
-    assert stored_keys(spark, tmp_path)[:2] == ["www/a.css", "www/about.html"]
+def test_a_site_named_like_a_menu_item_keeps_its_home_link():
+    site = Environment({"APP_URL": "https://reader.example", "SITE_TITLE": "Reader"}).site()
+    assert '<a href="/">Reader</a><a href="https://reader.example">Reader</a>' in about_page(site)
+
+
+def test_publish_gives_a_preview_and_names_the_changed_keys(command, spark, tmp_path, capsys):
+    write_tree(tmp_path / "public", {"css/main.css": b"", "favicon.ico": b""})
+    journal = Journal(str(tmp_path / "journal"))
+    assert command("publish", S3_PREFIX="/www/", JOURNAL_DIR=journal.folder) == cli.OK
+    built = read_tree(tmp_path / "public")
+    keys = [f"www/{path}" for path in sorted(built)]
+    shown = [*(f"upload {key}" for key in keys), "uploaded 5, skipped 0, deleted 0"]
+    assert capsys.readouterr().out.splitlines() == shown
+    assert sorted(column_of(journal.read(spark), "object_key")) == keys
+    assert read_tree(tmp_path / "store" / "www") == built
+    assert b'href="/css/main.css"><link rel="icon" href="/favicon.ico">' in built["index.html"]
+
+
+def test_leftovers_are_the_table_versions_of_earlier_runs(command, tmp_path, capsys):
+    stage = tmp_path / "stage"
+    command("run", "source_staging", "--output-dir", str(stage))
+    earlier = sorted(f"file:{path}" for path in stage.iterdir() if path.is_dir())
+    write_tree(stage, {"notes/mine.txt": b""})
+    command("run", "source_staging", "--output-dir", str(stage))
+    capsys.readouterr()
+    assert command("leftovers", str(stage)) == cli.OK
+    assert capsys.readouterr().out.splitlines() == earlier
+
+
+def test_changes_are_captured_between_a_stage_and_a_data_folder(command, tmp_path):
+    stage, logs = str(tmp_path / "stage"), str(tmp_path / "logs")
+    command("run", "source_staging", "--output-dir", stage)
+    later = small_reader()
+    later["entries"].pop()
+    assert command("capture", stage, write_tables(tmp_path / "later", later), logs) == cli.OK
+    logged = sql_rows(logs, "SELECT op, entry_id, feed_id FROM entry_changes")
+    assert logged == [{"op": "delete", "entry_id": 9, "feed_id": 999}]
 
 
 def test_a_sync_can_trust_an_inventory_instead_of_listing(command, tmp_path, capsys):
@@ -54,8 +93,8 @@ def test_a_sync_can_trust_an_inventory_instead_of_listing(command, tmp_path, cap
     assert "uploaded 1, skipped 1, deleted 0" in capsys.readouterr().out
 
 
-def test_a_signal_ends_the_loop_after_its_refresh_which_makes_it_healthy(
-    command, spark, tmp_path, monkeypatch
+def test_the_loop_follows_a_single_log_becomes_healthy_and_ends_on_a_signal(
+    command, tmp_path, monkeypatch, capsys
 ):
     publish_site = refresh.publish_site
 
@@ -65,9 +104,15 @@ def test_a_signal_ends_the_loop_after_its_refresh_which_makes_it_healthy(
 
     monkeypatch.setattr(refresh, "publish_site", signalled)
     assert command("healthcheck") == cli.UNHEALTHY
-    assert command("loop") == cli.OK
-    assert stored_keys(spark, tmp_path) == ["about.html", "data.json", "index.html"]
+    only_log = {"entry_changes": [(1, "insert", *entry(77, 100, True))]}
+    for name, rows in (small_reader() | only_log).items():
+        append_rows(tmp_path / "data", name, rows)
+    assert command("loop", DATA_DIR=str(tmp_path / "data")) == cli.OK
+    stored = read_tree(tmp_path / "store")
+    assert sorted(stored) == ["about.html", "data.json", "index.html"]
+    assert b"post 77" in stored["index.html"]
     assert command("healthcheck") == cli.OK
+    assert re.search(r"site is healthy; last success: \d+ s ago", capsys.readouterr().out)
     assert command("healthcheck", "--as-of", "2200-01-01T00:00Z") == cli.UNHEALTHY
 
 

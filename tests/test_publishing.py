@@ -1,6 +1,7 @@
 """Planning, carrying out and auditing syncs."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -8,17 +9,18 @@ from pyspark.sql import functions as F
 
 from feedlens.defaults import SITE, SYNC
 from feedlens.publishing import audits, plan, shelves, site, sql
-from feedlens.publishing.stores import FolderStore, Headers, list_objects
+from feedlens.publishing.journal import Journal
+from feedlens.publishing.stores import FolderMirror, Headers
 from feedlens.publishing.sync import NothingToPublish, sync_folder
 from feedlens.settings import BucketSettings, SettingsError, SyncSettings
 from feedlens.sources.folders import scan_folder
 from feedlens.sources.tables import ReaderTables
 from feedlens.storage.documents import INLINE_BYTES_SETTING, PIECE_BYTES_SETTING, inline_files
-from feedlens.storage.files import read_bytes
+from feedlens.website.build import build_site
 from tests.comparing import assert_matches_sql, job_name, sql_rows
 from tests.expected_site import parsed, site_document
 from tests.fake_bucket import CrashingBucket, FakeBucket
-from tests.samples import write_tree
+from tests.samples import md5, read_tree, write_tree
 
 STATEMENTS = {
     audits.run_bucket_usage: sql.BUCKET_USAGE,
@@ -146,17 +148,15 @@ def test_finishing_an_upload_in_parts_can_be_retried(bucket):
     assert bucket.bodies()["big"] == b"abab"
 
 
-def test_a_folder_can_stand_in_for_a_bucket(spark, folder, tmp_path):
-    store = FolderStore(tmp_path / "store")
-    for key, body in (STORED | ORPHANS | FOREIGN).items():
-        store.put(key, pa.BufferReader(body), Headers(None, None))
-    result = sync_folder(spark, folder, store, SYNC)
-    stored = list_objects(spark, store).collect()
-    assert {row.object_key: read_bytes(*row.pieces) for row in stored} == MIRRORED
-    report = {row.object_key: row for row in site.store_report(result, store).collect()}
-    skipped, added = report["site/index.html"], report["site/EMPTY"]
-    assert (skipped.uploaded, skipped.content_type) == (False, None)
-    assert (added.uploaded, added.size_bytes) == (True, 0)
+def test_a_mirror_holds_files_under_their_own_paths_and_removes_none(spark, folder, tmp_path):
+    others = {"site/old.html": b"x", "site2/keep.html": b"x"}
+    store = FolderMirror(write_tree(tmp_path / "preview", STORED | others), tmp_path / "parts")
+    assert counts(sync_folder(spark, folder, store, SYNC)) == (3, 1, 0)
+    mirrored = {f"site/{path}": content for path, content in PUBLISHED.items()}
+    assert read_tree(tmp_path / "preview") == mirrored | others
+    assert counts(sync_folder(spark, folder, store, SYNC)) == (0, 4, 0)
+    with pytest.raises(ValueError, match="not a path inside"):
+        store.put("../outside", pa.BufferReader(b""), Headers(None, None))
 
 
 def test_publishing_joins_pieces_and_repeats_nothing(spark, small_dir, folder, bucket, configure):
@@ -171,6 +171,46 @@ def test_publishing_joins_pieces_and_repeats_nothing(spark, small_dir, folder, b
     assert counts(site.publish_site(tables, SITE, folder, bucket.store, SYNC)) == (0, 6, 0)
 
 
+def test_building_and_then_syncing_stores_what_publishing_does(
+    spark, messy_dir, small_dir, tmp_path, configure
+):
+    configure(PIECE_BYTES_SETTING, 4000)
+    larger, tables = (ReaderTables.from_folder(spark, data) for data in (messy_dir, small_dir))
+    published, synced = FakeBucket(tmp_path / "published"), FakeBucket(tmp_path / "synced")
+    site.publish_site(tables, SITE, str(tmp_path / "fresh"), published.store, SYNC)
+    for state in (larger, tables):
+        build_site(state, SITE, str(tmp_path / "reused"))
+    sync_folder(spark, str(tmp_path / "reused"), synced.store, SYNC)
+    assert synced.objects() == published.objects()
+    assert synced.bodies()["site/index.html"].startswith(b"<!DOCTYPE html>")
+
+
+def test_a_journal_keeps_each_run_and_survives_a_stopped_one(spark, folder, bucket, tmp_path):
+    journal = Journal(str(tmp_path / "journal"))
+    with pytest.raises(Exception, match="AccessDenied"):
+        refusing = FakeBucket(bucket.folder, locked=["site/"])
+        sync_folder(spark, folder, refusing.store, SYNC, journal=journal)
+    with pytest.raises(FileNotFoundError):
+        journal.read(spark)
+    for repeated in (journal, replace(journal, run=1), journal):
+        sync_folder(spark, folder, bucket.store, SYNC, journal=repeated)
+    write_tree(Path(folder), {"EMPTY": b"filled"})
+    sync_folder(spark, folder, bucket.store, SYNC, journal=journal)
+
+    def described(bodies: dict[str, bytes], key: str) -> tuple:
+        return (md5(bodies[key]), len(bodies[key])) if key in bodies else (None, None)
+
+    before = STORED | ORPHANS | FOREIGN
+    first_run = [
+        (1, key, "upload" if key in MIRRORED else "delete")
+        + (*described(before, key), *described(MIRRORED, key))
+        for key in sorted(before | MIRRORED)
+        if before.get(key) != MIRRORED.get(key)
+    ]
+    third_run = [(3, "site/EMPTY", "upload", md5(b""), 0, md5(b"filled"), 6)]
+    assert sorted(journal.read(spark).collect()) == first_run + third_run
+
+
 def test_a_failed_build_publishes_nothing(spark, small_dir, folder, bucket):
     tables = ReaderTables.from_folder(spark, small_dir)
     unreadable = tables.users.withColumn("username", F.raise_error("bad block").cast("string"))
@@ -191,5 +231,15 @@ def test_shelves_of_any_size_become_json_objects(spark, messy_dir, tmp_path, con
     assert headers == {("application/json; charset=utf-8", "public, max-age=300")}
 
 
-def test_only_changed_shelves_are_published_again(spark, data_dir):
-    assert_matches_sql(shelves.run_shelf_republish(spark, data_dir), data_dir, sql.SHELF_CHANGES)
+class DeletingMirror(FolderMirror):
+    can_delete = True
+
+    def delete(self, keys):
+        for key in keys:
+            Path(self.folder, key).unlink(missing_ok=True)
+
+
+def test_only_changed_shelves_are_published_again(spark, data_dir, tmp_path):
+    store = DeletingMirror(tmp_path / "store", tmp_path / "parts")
+    changes = shelves.republish_shelves(spark, data_dir, SITE, store)
+    assert_matches_sql(changes, data_dir, sql.SHELF_CHANGES)
