@@ -1,14 +1,16 @@
 """The properties of physical plans that let the jobs scale."""
 
 import re
+from itertools import batched
 
 import pytest
 
 from feedlens.plans import articles, popularity, reader
 from feedlens.publishing import plan
+from feedlens.sources.tables import ReaderTables
 from feedlens.website import display, shelves
 from tests.comparing import job_name
-from tests.samples import small_reader, write_tables
+from tests.samples import append_rows, entry, feed, small_reader, write_tables
 
 
 @pytest.fixture
@@ -82,3 +84,25 @@ def test_time_spans_and_prefixes_reach_the_scan(spark, small_dir, explained):
     text = explained(plan.run_orphan_objects(spark, small_dir))
     assert "StringStartsWith(object_key,site/)" in scans(text, "remote_objects")[0]
     assert "content" not in scans(text, "site_files")[0]
+
+
+@pytest.mark.parametrize(
+    ("report", "hot_key"),
+    [(reader.star_rows, "feed_id"), (reader.catalog_rows, "icon_id")],
+    ids=["a hot feed", "feeds without an icon"],
+)
+def test_adaptive_execution_splits_a_hot_join(spark, tmp_path, capsys, configure, report, hot_key):
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.adaptive.enabled", True)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
+    folder = write_tables(tmp_path, small_reader())
+    for numbers in batched(range(1000, 5000), 1000):
+        append_rows(folder, "feeds", [feed(n, n, n) for n in numbers])
+        append_rows(folder, "feed_icons", [(n, n) for n in numbers[::2]])
+        append_rows(folder, "entries", [entry(n, n if n % 2 else 100, True) for n in numbers])
+    rows = report(ReaderTables.from_folder(spark, folder))
+    assert len(rows.collect()) == 4008
+    rows.explain()
+    assert re.search(rf"Join\(skew=true\) \[{hot_key}#", capsys.readouterr().out)

@@ -6,12 +6,12 @@ from threading import Event
 import pytest
 
 from feedlens.defaults import SITE, SYNC
-from feedlens.publishing.stores import FolderStore
+from feedlens.publishing.stores import FolderMirror
 from feedlens.sources.tables import read_table
 from feedlens.streaming import refresh
 from tests.comparing import column_of, rows_of
 from tests.expected_site import assert_lists_document, site_document
-from tests.samples import append_rows, messy_tables, write_tables
+from tests.samples import append_rows, messy_tables, utc, write_tables
 
 LOGS = ("feed_changes", "entry_changes")
 
@@ -25,8 +25,8 @@ def unreachable_store(*_):
 
 
 def refresher(folder) -> refresh.Refresher:
-    log = refresh.RunLog(str(folder))
-    return refresh.Refresher(nullcontext, SITE, str(folder), FolderStore(folder), SYNC, log)
+    store, log = FolderMirror(folder, folder), refresh.RunLog(str(folder))
+    return refresh.Refresher(nullcontext, SITE, str(folder), store, SYNC, log)
 
 
 def test_changes_read_by_a_failed_refresh_are_published_by_the_next(spark, tmp_path, monkeypatch):
@@ -59,3 +59,11 @@ def test_a_heartbeat_that_cannot_be_written_is_only_a_warning(tmp_path, monkeypa
     monkeypatch.setattr(refresh, "publish_site", lambda *_: None)
     refresher(tmp_path).refresh()
     assert "can't be written" in caplog.text
+
+
+def test_health_checks_read_two_rows_per_job_however_long_it_has_run(spark, tmp_path):
+    log = refresh.RunLog(str(tmp_path))
+    for ok in [True, False] * 5:
+        log.record(utc("2025-01-01"), ok)
+    assert len(outcomes(spark, log.folder)) == 10
+    assert outcomes(spark, log.heartbeats) == [True, False]

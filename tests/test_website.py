@@ -12,7 +12,7 @@ from feedlens.settings import Limits, SettingsError, SiteSettings
 from feedlens.sources.tables import ReaderTables, SourceError
 from feedlens.storage.documents import INLINE_BYTES_SETTING, PIECE_BYTES_SETTING
 from feedlens.website import build, display, export, opml, shelves, sql
-from tests.comparing import assert_matches_sql, rows_of, sql_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, job_name, rows_of, sql_rows
 from tests.expected_site import (
     Page,
     assert_lists_document,
@@ -22,7 +22,7 @@ from tests.expected_site import (
     site_document,
     site_items,
 )
-from tests.samples import write_tree
+from tests.samples import feed, read_tree, small_reader, write_tables, write_tree
 
 
 def built(spark, data_dir: str, folder: Path, settings: SiteSettings = SITE) -> dict[str, str]:
@@ -54,7 +54,7 @@ def test_a_large_data_file_is_kept_in_ordered_pieces(spark, messy_dir, tmp_path,
     configure(PIECE_BYTES_SETTING, 20_000)
     configure("spark.sql.files.maxPartitionBytes", 9000)
     rows = rows_of(build.run_site_build(spark, messy_dir, output_dir=tmp_path))
-    pieces = json.loads((tmp_path / "data.json").read_text())["pieces"]
+    pieces = json.loads((tmp_path / "data.json.pieces" / "list.json").read_text())["pieces"]
     document = site_document(messy_dir)
     assert len(pieces) > 3
     assert parsed(b"".join((tmp_path / name).read_bytes() for name in pieces)) == document
@@ -79,10 +79,10 @@ def test_a_rebuild_gives_the_same_bytes_and_keeps_other_files(
     spark, small_dir, small_site, tmp_path, configure
 ):
     configure("spark.sql.shuffle.partitions", 5)
-    write_tree(tmp_path, {"index.html": b"outdated", "css/main.css": b"kept"})
+    write_tree(tmp_path, {"index.html": b"outdated", "css/print.css": b"kept"})
     assert built(spark, small_dir, tmp_path) == small_site
     names = {path.name for path in tmp_path.rglob("*")}
-    assert names == {*build.BUILT_FILES, "css", "main.css"}
+    assert names == {*build.BUILT_FILES, "css", "print.css"}
 
 
 def test_settings_shape_the_site(spark, small_dir, small_site, tmp_path):
@@ -123,9 +123,8 @@ def test_an_export_replaces_the_last_and_holds_every_item(spark, small_dir, mess
     records = export.run_site_data_export(spark, messy_dir, output_dir=tmp_path)
     assert_matches_sql(records, messy_dir, sql.EXPORTED_RECORDS)
     lines = {
-        (section, line["item_key"]): line["item"]
-        for section, folder in json.loads((tmp_path / "_current.json").read_text()).items()
-        for part in (tmp_path / folder).glob("part-*")
+        (part.parent.name, line["item_key"]): line["item"]
+        for part in tmp_path.glob("*/*")
         for line in map(parsed, part.read_bytes().splitlines())
     }
     assert lines == site_items(site_document(messy_dir))
@@ -150,6 +149,7 @@ def test_nested_shelves(spark, small_dir):
 
 def test_every_shelf_gets_a_page_however_large(spark, messy_dir, tmp_path, configure):
     configure(INLINE_BYTES_SETTING, 15_000)
+    configure(PIECE_BYTES_SETTING, 5000)
     pages = rows_of(shelves.run_shelf_pages(spark, messy_dir, output_dir=tmp_path))
     expected = dict(site_document(messy_dir)["user_data"])
     assert len(pages) == len(expected)
@@ -164,10 +164,16 @@ def test_every_shelf_gets_a_page_however_large(spark, messy_dir, tmp_path, confi
         assert row["headings"] == list(map(str, titles))
 
 
-def test_opml_files_list_each_subscription_once_under_its_category(spark, data_dir):
+def test_opml_files_of_any_size_list_each_subscription_once_under_its_category(
+    spark, data_dir, tmp_path, configure
+):
+    configure(INLINE_BYTES_SETTING, 6000)
+    configure(PIECE_BYTES_SETTING, 4000)
     listed = []
-    for row in opml.run_shelf_opml(spark, data_dir).orderBy("user_id").collect():
-        for group in ElementTree.fromstring(row.opml).find("body"):
+    for row in opml.run_shelf_opml(spark, data_dir, tmp_path).orderBy("user_id").collect():
+        document = (tmp_path / row.rel_path).read_bytes()
+        assert (row.size_bytes, row.feeds) == (len(document), document.count(b" xmlUrl="))
+        for group in ElementTree.fromstring(document).find("body"):
             title = None if group.get("xmlUrl") else group.get("text")
             listed += [(row.user_id, title, one.get("xmlUrl")) for one in list(group) or [group]]
     expected = sql_rows(
@@ -178,3 +184,27 @@ def test_opml_files_list_each_subscription_once_under_its_category(spark, data_d
            WHERE f.feed_url <> '' ORDER BY u.id, c.title, f.title, f.id""",
     )
     assert listed == [tuple(row.values()) for row in expected]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [build.run_site_build, export.run_site_data_export, opml.run_shelf_opml, shelves.run_shelf_pages],
+    ids=job_name,
+)
+def test_a_rerun_leaves_nothing_of_a_deleted_user(spark, small_dir, tmp_path, configure, job):
+    configure(PIECE_BYTES_SETTING, 8000)
+    tables, folder = small_reader(), tmp_path / "output"
+    tables["users"].append((5, "leaver"))
+    tables["feeds"] += [feed(500 + number, 5, title="a leaver's feed") for number in range(60)]
+    foreign = {"005/notes.html": b"mine", "users/notes.txt": b"", "5.opml": b"mine"}
+    write_tree(folder, foreign)
+    job(spark, write_tables(tmp_path / "earlier", tables), output_dir=folder)
+    earlier = read_tree(folder)
+    assert any(b"leaver" in content for content in earlier.values())
+
+    rows = rows_of(job(spark, small_dir, output_dir=folder))
+    assert_same_rows(rows, rows_of(job(spark, small_dir, output_dir=tmp_path / "fresh")))
+    files = read_tree(folder)
+    assert files.keys() == earlier.keys() | read_tree(tmp_path / "fresh").keys()
+    assert foreign.items() <= files.items()
+    assert not any(b"leaver" in content for content in files.values())
