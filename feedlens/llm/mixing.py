@@ -22,6 +22,9 @@ from feedlens.operators.joins import join_groups
 from feedlens.settings import SettingsError
 from feedlens.storage.scratch import materialize, materialize_measured
 
+# What tells documents apart. `version` is the hash of the text.
+IDENTITY = ("doc_id", "source", "version")
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -51,21 +54,20 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     `taken`, `source` and `copies`. A source misses its target by at most half a document.
 
     A null text has size 0, and a document of size 0 is never taken. Null is a source, and an id,
-    like any other. Rows equal in id, source and size are rounded together as one document. Other
+    like any other. Rows equal in id, source and text are rounded together as one document. Other
     columns are ignored, and an empty table gives no rows.
     """
-    every_row = F.explode(F.sequence(F.lit(1), "rows"))
+    sized = _sized(docs)
+    decided = join_groups(sized.select(*IDENTITY), _decide(sized, recipe), IDENTITY)
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    decided = _decide(docs, recipe).withColumn("rows", every_row)
     return decided.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows of `docs`, with all their columns, each as often as `plan_mix` takes it."""
-    keys = ["doc_id", "source", "size"]
-    taken = _decide(docs, recipe).where("copies > 0").select(*keys, "copies")
-    keyed = docs.select("doc_id", "source", _size(), F.struct("*").alias("row"))
-    repeated = join_groups(keyed, taken.hint("shuffle_hash"), keys)
+    taken = _decide(_sized(docs), recipe).where("copies > 0").select(*IDENTITY, "copies")
+    rows = _identified(docs, F.struct("*").alias("row"))
+    repeated = join_groups(rows, taken.hint("shuffle_hash"), IDENTITY)
     return repeated.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
@@ -74,22 +76,24 @@ def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_corpus(spark, data_dir, "documents"))
 
 
-def _size() -> Column:
-    return F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long").alias("size")
+def _identified(docs: DataFrame, value: Column) -> DataFrame:
+    return docs.select("doc_id", "source", F.xxhash64("text").alias("version"), value)
+
+
+def _sized(docs: DataFrame) -> DataFrame:
+    size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")
+    return materialize(_identified(docs, size.alias("size")))
 
 
-def _decide(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per distinct id, source and size, with its number of `rows` and their `copies`."""
-    sized = docs.select("doc_id", "source", _size())
-    units = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")))
+def _decide(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """One row per distinct IDENTITY, with its number of `rows` and their `copies`."""
+    units = sized.groupBy(*IDENTITY).agg(F.max("size").alias("size"), F.count("*").alias("rows"))
     sources, measured = materialize_measured(
-        units.groupBy("source").agg(
-            F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").alias("units")
-        ),
+        sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("units")),
         sources=F.count("*"),
         most_units=F.coalesce(F.max("units"), F.lit(0)),
     )
-    all_sources = Groups((), sliced=measured["sources"] > max_group_rows(docs.sparkSession))
+    all_sources = Groups((), sliced=measured["sources"] > max_group_rows(sized.sparkSession))
     targets = _targets(_weighted(sources, all_sources, recipe), all_sources, recipe)
 
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -99,7 +103,7 @@ def _decide(docs: DataFrame, recipe: Recipe) -> DataFrame:
         carried.alias("unit"),
         words.alias("words"),
         ((rate - F.floor(rate)) * words).alias("mass"),
-        F.pmod(F.xxhash64(F.lit(recipe.seed), "doc_id", "size"), "units").alias("node"),
+        F.pmod(F.xxhash64(F.lit(recipe.seed), "doc_id", "version"), "units").alias("node"),
     )
     # Only the document left open at a source's root is still fractional here.
     extra = (2 * F.col("mass") > F.col("words")).cast("long")
@@ -144,7 +148,7 @@ def _reduce_tree(leaves: DataFrame, nodes: int, recipe: Recipe) -> DataFrame:
     is_open = (F.col("mass") > 0) & (F.col("mass") < F.col("words"))
     settled, contenders = [], leaves
     while True:
-        coin = uniform(F.lit(recipe.seed), F.lit(len(settled)), "unit.doc_id", "unit.size")
+        coin = uniform(F.lit(recipe.seed), F.lit(len(settled)), "unit.doc_id", "unit.version")
         parent = F.expr(f"node div {recipe.fan_in}").alias("node")
         members = F.sort_array(F.collect_list(F.struct("unit", "words", "mass", coin.alias("coin"))))
         groups = contenders.groupBy("unit.source", parent).agg(members.alias("members"))

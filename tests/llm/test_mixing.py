@@ -71,6 +71,11 @@ def test_short_and_long_documents_keep_their_chances(spark):
         assert taken / 3000 == pytest.approx(0.3, abs=0.03)
 
 
+def test_texts_without_ids_are_rounded_one_by_one(spark):
+    docs = documents(spark, [(None, f"text {n}", "en", "only") for n in range(40)])
+    assert mix(docs, Recipe(budget=0.5)).count() == 20
+
+
 def test_sources_without_a_named_weight_are_left_out(spark):
     docs = documents(spark, [(1, "a b", "en", "x"), (2, "a b", "en", None), (3, "a b", "en", "y")])
     plan = plan_mix(docs, Recipe({"x": 1, None: 5}, budget=10, max_copies=3))
