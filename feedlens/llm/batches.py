@@ -124,7 +124,6 @@ def map_chunks(
     compute: Callable[..., Sequence],
     schema: str,
     inputs: Sequence[str] = ("text",),
-    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """The columns `keep`, then those that `compute` returns for chunks of the columns `inputs`.
 
@@ -139,7 +138,7 @@ def map_chunks(
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            for chunk in chunks(batch, len(kept), chunk_bytes):
+            for chunk in chunks(batch, len(kept), CHUNK_BYTES):
                 columns = [*chunk.columns[: len(kept)], *compute(*chunk.columns[len(kept) :])]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 

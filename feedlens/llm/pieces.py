@@ -28,7 +28,6 @@ UNKNOWN_PENALTY = 10
 SCORE_UNITS = 1 << 20
 
 N_BEST = 3
-CHUNK_BYTES = 2 * 1024 * 1024
 
 
 class PieceModel:
@@ -151,7 +150,7 @@ def encode_pieces(
         "n_pieces long, ids array<int>, alternatives array<array<int>>, scores array<double>, "
         "round_trip boolean"
     )
-    return map_chunks(docs, keep, encode, schema, chunk_bytes=CHUNK_BYTES)
+    return map_chunks(docs, keep, encode, schema)
 
 
 def decode_pieces(
