@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from feedlens.llm.batches import Ragged, byte_set, offsets_of
 from feedlens.llm.words import hashed_spans
@@ -17,6 +17,10 @@ CACHE_SLOTS = 1 << 22
 WORDS_PER_TEXT = 64
 NO_SPACE, LETTER = 1, 2
 
+# How a byte-level vocabulary writes a blank, and the words that its pattern never splits further.
+BLANK = "Ġ"
+PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ſΑ-Ρα-ωЀ-џ]+$"
+
 
 class CachingTokenizer:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
@@ -30,27 +34,21 @@ class CachingTokenizer:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.vocabulary = tokenizer.get_vocab_size()
-
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        added_texts = Ragged.of_texts(pa.array([token.content for token in added], pa.string()))
-        self._by_words = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and None not in map(tokenizer.token_to_id, splitter.alphabet())
-            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-            and all(token.content.isascii() for token in added)
-            and not CUTS_AFTER[added_texts.values].any()
-        )
-        tokens = map(tokenizer.id_to_token, range(self.vocabulary))
-        self._token_bytes = np.array([len(token or "") for token in tokens])
+        tokens = [tokenizer.id_to_token(number) or "" for number in range(self.vocabulary)]
+        self._token_bytes = np.array(list(map(len, tokens)))
+        self._by_words = _encodes_word_by_word(tokenizer)
+        self._for_plain_words = tokenizer
+        if self._by_words and not any(BLANK in token.lstrip(BLANK) for token in tokens):
+            # No merge reaches across a blank, so plain words stay apart without the slow pattern.
+            self._for_plain_words = Tokenizer(tokenizer.model)
+            unsplit = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            self._for_plain_words.pre_tokenizer = unsplit
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. Null has none."""
         if not self._by_words:
-            return self._through_library(texts.fill_null(""))
+            return _through_library(self._tokenizer, texts.fill_null(""))
         if self._words.nbytes + self._ids.nbytes > MAX_CACHED_BYTES:
             self._forget()
         content = Ragged.of_texts(texts)
@@ -61,7 +59,8 @@ class CachingTokenizer:
         return Ragged(ids.values.view(np.int32), ids.offsets[first_words] // 4)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+        self._words = pa.array([""], pa.large_string())
+        self._ids = pa.array([b""], pa.large_binary())
         self._places = np.zeros(CACHE_SLOTS, np.int32)
 
     def _remember(self, words: pa.Array) -> np.ndarray:
@@ -77,34 +76,64 @@ class CachingTokenizer:
         for slot in slots:
             places[unseen] = self._places.take(slot[unseen])
             unseen = unseen[pc.not_equal(self._words.take(places[unseen]), words.take(unseen))]
-        places[unseen] = len(self._words) + np.arange(len(unseen))
+        places[unseen] = self._add(words.take(unseen))
         first, second = slots[:, unseen]
         self._places[np.where(self._places[first], second, first)] = places[unseen]
+        return places
 
-        new_words = words.take(unseen)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._ids_of_words(Ragged.of_texts(new_words))])
+    def _add(self, words: pa.Array) -> np.ndarray:
+        """Encode words and append them, the plain ones first. Returns their places."""
+        is_plain = np.asarray(pc.match_substring_regex(words, PLAIN_WORD))
+        plain, others = words.filter(is_plain), words.filter(~is_plain)
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain))
+        places += len(self._words) - 1
+        ids = map(self._ids_of_words, (plain, others), (self._for_plain_words, self._tokenizer))
+        self._words = pa.concat_arrays([self._words, plain, others])
+        self._ids = pa.concat_arrays([self._ids, *ids])
         return places
 
-    def _ids_of_words(self, words: Ragged) -> pa.Array:
+    def _ids_of_words(self, words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
         """A call costs more than a word, so words are joined wherever they'd be split again."""
+        words = Ragged.of_texts(words)
         splits = np.concatenate([[False], _word_boundaries(words), [False]])[words.offsets]
         splits[::WORDS_PER_TEXT] = False
-        ids = self._through_library(Ragged(words.values, words.offsets[~splits]).to_texts()).values
+        joined = Ragged(words.values, words.offsets[~splits]).to_texts()
+        ids = _through_library(tokenizer, joined).values
         firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets)
         return Ragged(ids, firsts).to_binary()
 
-    def _through_library(self, texts: pa.Array) -> Ragged:
-        """One text per call, since the library would spread more over all cores of the executor."""
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        ids = [np.array(encode([text])[0].ids, np.int32) for text in texts.to_pylist()]
-        return Ragged.of_lists(pa.array(ids, pa.large_list(pa.int32())))
+
+def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether it's plain byte-level BPE, with no added token that a cut could fall into."""
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(model, models.BPE)
+        and not (model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and all(token.content.isascii() and not token.content.isalpha() for token in added)
+        and not any(CUTS_AFTER[byte] for token in added for byte in token.content.encode())
+    )
+
+
+def _through_library(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
+    """One text per call, since the library would spread more over all cores of the executor."""
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    ids = [encode([text])[0].ids for text in texts.to_pylist()]
+    return Ragged.of_lists(pa.array(ids, pa.large_list(pa.int32())))
 
 
 def _word_boundaries(texts: Ragged) -> np.ndarray:
     """The byte pairs within which a byte-level pre-tokenizer splits, whatever surrounds them."""
+    cuts = np.frombuffer(texts.values[2:].tobytes().translate(CUTS_AFTER), np.uint8)
+    (before,) = (cuts != 0).nonzero()
     between = np.zeros(max(len(texts.values) - 1, 0), bool)
-    between[1:] = ENDINGS.take(texts.byte_pairs[:-1]) & CUTS_AFTER.take(texts.values[2:])
+    between[1:][before] = (ENDINGS.take(texts.byte_pairs.take(before)) & cuts.take(before)) != 0
     return between
 
 
