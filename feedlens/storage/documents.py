@@ -59,7 +59,7 @@ DEFAULT_PIECE_BYTES = 128 * 1024 * 1024
 # Object stores accept this many parts for one object.
 MAX_PIECES = 10_000
 
-_PART_NAME = re.compile(r"part-(\d+)-.*[.-]c(\d+)\.txt")
+_PART_NAME = re.compile(r"chapter=(\d+)/part-(\d+)-.*[.-]c(\d+)\.txt")
 _COPY_SCHEMA = (
     "rel_path string, target string, spans array<struct<source: string, start: long, end: long>>"
 )
@@ -146,24 +146,27 @@ def read_texts(files: DataFrame, key: str = "rel_path") -> DataFrame:
     return map_rows(files.select(key, "pieces"), read, f"{key} string, text string")
 
 
-def write_documents(lines: DataFrame, folder: str, line: Column | str = "line") -> DataFrame:
-    """Write a few files of any size into `folder`, and return them as a table of files.
+def write_documents(lines: DataFrame, folder: str) -> DataFrame:
+    """Write a few files of any size into `folder`, and return them as a table of files."""
+    ranged = lines.repartitionByRange("rel_path", "place")
+    return write_chapters(ranged.withColumn("chapter", F.lit(0)), folder, "line")
 
-    Spark sorts and writes the lines. Tasks then copy that text into pieces that are cut by byte
-    count, so equal lines give equal pieces and checksums wherever the sort was partitioned.
-    A file of one piece is stored under its name. Either form replaces an earlier one of the other.
 
-    A sort samples its input first. Text that is costly to make is best given as the expression
-    `line`, which is evaluated only once, on the sorted rows.
+def write_chapters(ranged: DataFrame, folder: str, line: Column | str) -> DataFrame:
+    """`write_documents` for lines that lie in ranges of `place` within each numbered `chapter`.
+
+    Spark sorts and writes the lines. Tasks then copy that text into pieces that are cut by byte
+    count, so equal lines give equal pieces and checksums wherever the ranges end. A file of one
+    piece is stored under its name. Either form replaces an earlier one of the other.
     """
-    spark = lines.sparkSession
+    spark = ranged.sparkSession
     with scratch_scope():
         sorted_text = scratch_folder(spark, "sorted")
         (
-            lines.withColumn("document", F.hex("rel_path"))
-            .orderBy("document", "place")
-            .select("document", line)
-            .write.partitionBy("document")
+            ranged.withColumn("document", F.hex("rel_path"))
+            .sortWithinPartitions("document", "chapter", "place")
+            .select("document", "chapter", line)
+            .write.partitionBy("document", "chapter")
             .text(sorted_text, compression="none")
         )
         copies = list(_planned_copies(spark, sorted_text, folder))
@@ -185,7 +188,7 @@ def _planned_copies(spark: SparkSession, sorted_text: str, folder: str) -> Itera
             continue
         rel_path = bytes.fromhex(document.name.removeprefix("document=")).decode()
         source = below(sorted_text, document.name)
-        parts = _in_written_order(children(source))
+        parts = _in_written_order(source)
         step = max(wanted_bytes, ceil(sum(part.size_bytes for part in parts) / MAX_PIECES))
         spans, offset = defaultdict(list), 0
         for part in parts:
@@ -199,10 +202,14 @@ def _planned_copies(spark: SparkSession, sorted_text: str, folder: str) -> Itera
             yield dict(rel_path=rel_path, target=below(folder, name), spans=piece_spans)
 
 
-def _in_written_order(files: Iterable[Child]) -> list[Child]:
-    """Spark's text files by task and file number. Names don't sort beyond 99,999 tasks."""
-    named = ((_PART_NAME.fullmatch(file.name), file) for file in files)
-    numbered = {(int(name[1]), int(name[2])): file for name, file in named if name}
+def _in_written_order(folder: str) -> list[Child]:
+    """Spark's text files by chapter, task and file number. Names don't sort beyond 99,999 tasks."""
+    numbered = {
+        tuple(map(int, found.groups())): file._replace(name=found[0])
+        for chapter in children(folder)
+        for file in children(below(folder, chapter.name))
+        if (found := _PART_NAME.fullmatch(below(chapter.name, file.name)))
+    }
     return [numbered[number] for number in sorted(numbered)]
 
 

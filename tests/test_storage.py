@@ -1,6 +1,5 @@
 """Shared folders, committed tables and large text files."""
 
-import json
 from pathlib import Path
 from random import Random
 
@@ -132,8 +131,8 @@ def test_pieces_do_not_depend_on_how_the_sort_was_partitioned(spark, tmp_path, c
         assert written.md5 == documents.multipart_etag(map(md5, pieces))
         checksums.add(written.md5)
     assert len(checksums) == 1
-    index = json.loads((tmp_path / "deep/big.txt").read_text())
-    assert [str(tmp_path / name) for name in index["pieces"]] == written.pieces
+    listed = documents.pieced_file(str(tmp_path), "deep/big.txt")
+    assert listed | {"content": None} == written.asDict()
 
 
 def test_lines_keep_their_order_when_file_numbers_outgrow_their_padding(spark, tmp_path, configure):
@@ -146,7 +145,7 @@ def test_lines_keep_their_order_when_file_numbers_outgrow_their_padding(spark, t
 def test_a_file_too_large_for_a_row_is_written_apart(spark, tmp_path, configure):
     configure(documents.INLINE_BYTES_SETTING, 200)
     lines = numbered_lines(spark, "large", 300).union(numbered_lines(spark, "small", 5))
-    made = documents.assemble_files(lines, str(tmp_path))
+    made = documents.assemble_files(lines)
     assert column_of(made.where("content is not null"), "rel_path") == ["small"]
     documents.save_contents(made, str(tmp_path))
     assert Path(tmp_path, "large").read_bytes() == text_of(300)
