@@ -109,9 +109,10 @@ def test_a_small_batch_reads_a_bounded_part_of_the_state(spark, job, tmp_path, c
     rows_read = []
 
     def counted(stored, *arguments):
+        rows = read(stored, *arguments)
         if current_thread() is not main_thread():
-            rows_read.append(read(stored, *arguments).count())
-        return read(stored, *arguments)
+            rows_read.append(rows.count())
+        return rows
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(table_set.TableSet, "read", counted)
