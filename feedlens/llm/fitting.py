@@ -20,7 +20,8 @@ def fit_logistic(features: np.ndarray, outcomes: np.ndarray, penalty: float) ->
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights
-        return (np.logaddexp(0, margins) - outcomes * margins).sum() + penalty / 2 * weights @ weights
+        misfits = np.logaddexp(0, margins) - outcomes * margins
+        return misfits.sum() + penalty / 2 * weights @ weights
 
     weights = np.zeros(features.shape[1])
     for _ in range(MAX_NEWTON_STEPS):

@@ -130,7 +130,7 @@ class Network(NamedTuple):
 def train(
     network: Network, batches: Iterable[tuple[np.ndarray, np.ndarray]], rates: Iterable[float]
 ) -> Network:
-    """The network after one clipped Adam step per learning rate and batch of symbols and targets."""
+    """The network after a clipped Adam step per learning rate and batch of symbols and targets."""
     network = Network(*map(np.copy, network))
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in ADAM_DECAYS)
     for step, (rate, batch) in enumerate(zip(rates, batches), 1):

@@ -53,7 +53,12 @@ class Lattice:
     """
 
     def __init__(
-        self, words: Ragged, starts: np.ndarray, ends: np.ndarray, ids: np.ndarray, scores: np.ndarray
+        self,
+        words: Ragged,
+        starts: np.ndarray,
+        ends: np.ndarray,
+        ids: np.ndarray,
+        scores: np.ndarray,
     ) -> None:
         order = np.argsort(ends, kind="stable")
         self._bounds = words.offsets
@@ -66,7 +71,7 @@ class Lattice:
         self.best_paths, self.detours = self._traced_back(ends)
 
     def ranked_paths(self, words: Sequence[int]) -> Iterator[tuple[int, list[list[int]]]]:
-        """Every way to spell `words` one after another, best first: its loss and each word's ids."""
+        """Every way to spell `words` in a row, best first: its loss and each word's ids."""
         word_starts = self._bounds[words].tolist()
         word_ends = self._bounds[np.add(words, 1, dtype=np.intp)].tolist()
         serial = count(0, -1)
@@ -75,7 +80,7 @@ class Lattice:
             loss, word, end, _, taken = heapq.heappop(queue)
             if end > word_starts[word]:
                 into = slice(self._first_into[end], self._first_into[end + 1])
-                edges = (column[into].tolist() for column in (self._losses, self._starts, self._ids))
+                edges = (part[into].tolist() for part in (self._losses, self._starts, self._ids))
                 for extra, start, piece in zip(*edges):
                     path = (word, piece, taken)
                     heapq.heappush(queue, (loss + extra, word, start, next(serial), path))

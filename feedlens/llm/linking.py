@@ -78,8 +78,8 @@ def similarity_classes(
         F.max_by(F.struct("size", "digest", "keys"), "version").alias("sketch"),
         F.count("*").alias("rows"),
     )
-    linkable = F.when(F.isnotnull("doc_id"), F.col("digest"))
-    sketches = materialize(by_id.select("doc_id", "sketch.*", "rows").withColumn("digest", linkable))
+    digest = F.when(F.isnotnull("doc_id"), F.col("digest"))
+    sketches = materialize(by_id.select("doc_id", "sketch.*", "rows").withColumn("digest", digest))
 
     equal_sets = sketches.dropna(subset="digest").groupBy("digest", "size")
     distinct = equal_sets.agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
@@ -147,8 +147,7 @@ def _confirmed_edges(
         join_groups(sized, grids, ["cell"]).withColumn("block", F.pmod(F.hash("doc_id"), "blocks")),
         crowded=F.count_if(F.col("blocks") > 1),
     )
-    own_block = F.array("block").alias("tile")
-    small = members.where("blocks = 1").select("cell", own_block, "doc_id", F.lit(False).alias("hub"))
+    small = members.where("blocks = 1").withColumns({"tile": F.array("block"), "hub": F.lit(False)})
     roots = _roots(small, sets, percent)
     if measured["crowded"]:
         roots = roots.unionByName(_roots_in_crowds(members.where("blocks > 1"), sets, percent))
@@ -187,7 +186,8 @@ def _roots_in_crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataF
         strays.withColumn("stray", F.lit(True))
     )
     packs = both.groupBy("cell").agg(packed.alias("packs")).where("packs > 0")
-    own_pack, every_pack = F.pmod(F.hash("doc_id"), "packs"), F.sequence(F.lit(0), F.col("packs") - 1)
+    own_pack = F.pmod(F.hash("doc_id"), "packs")
+    every_pack = F.sequence(F.lit(0), F.col("packs") - 1)
     tiles = F.when(F.col("stray"), F.transform(every_block, lambda block: F.array(block, own_pack)))
     tiles = tiles.otherwise(F.transform(every_pack, lambda pack: F.array("block", pack)))
     across = join_groups(both, packs, ["cell"]).withColumn("tile", F.explode(tiles))
@@ -221,7 +221,8 @@ def _intersections(sets: Ragged) -> np.ndarray:
     rare_columns, rare_holders = columns[~common], holders[~common]
     for gap in range(1, min(count, MAX_SPARSE_HOLDERS)):
         same = np.flatnonzero(rare_columns[gap:] == rare_columns[:-gap])
-        np.add.at(shared.ravel(), rare_holders[same] * count + rare_holders[same + gap], np.int32(1))
+        pairs = rare_holders[same] * count + rare_holders[same + gap]
+        np.add.at(shared.ravel(), pairs, np.int32(1))
 
     columns, holders = np.cumsum(is_common)[columns[common]] - 1, holders[common]
     for first in range(0, is_common.sum(), DENSE_COLUMNS):

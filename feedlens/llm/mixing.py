@@ -88,8 +88,9 @@ def _sized(docs: DataFrame) -> DataFrame:
 def _decide(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per distinct IDENTITY, with its number of `rows` and their `copies`."""
     units = sized.groupBy(*IDENTITY).agg(F.max("size").alias("size"), F.count("*").alias("rows"))
+    totals = F.sum("size").alias("source_size"), F.count("*").alias("units")
     sources, measured = materialize_measured(
-        sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("units")),
+        sized.groupBy("source").agg(*totals),
         sources=F.count("*"),
         most_units=F.coalesce(F.max("units"), F.lit(0)),
     )
@@ -150,7 +151,8 @@ def _reduce_tree(leaves: DataFrame, nodes: int, recipe: Recipe) -> DataFrame:
     while True:
         coin = uniform(F.lit(recipe.seed), F.lit(len(settled)), "unit.doc_id", "unit.version")
         parent = F.expr(f"node div {recipe.fan_in}").alias("node")
-        members = F.sort_array(F.collect_list(F.struct("unit", "words", "mass", coin.alias("coin"))))
+        member = F.struct("unit", "words", "mass", coin.alias("coin"))
+        members = F.sort_array(F.collect_list(member))
         groups = contenders.groupBy("unit.source", parent).agg(members.alias("members"))
         traded = groups.select("node", F.inline(_trade_in_turn(F.col("members")))).drop("coin")
         nodes = -(-nodes // recipe.fan_in)

@@ -84,7 +84,8 @@ class PieceModel:
                 parts = zip(map(slice, *unchanged), [*spelled, []])
                 others.append([part for same, own in parts for part in (ids[same], np.int32(own))])
                 losses.append(loss)
-            scores.append([(int(totals[end] - totals[first]) - loss) / SCORE_UNITS for loss in losses])
+            best = int(totals[end] - totals[first])
+            scores.append([(best - loss) / SCORE_UNITS for loss in losses])
 
         sequences = pa.array(map(np.concatenate, others), pa.list_(pa.int32()))
         alternatives = Ragged(sequences, offsets_of([len(own) - 1 for own in scores]))
@@ -105,7 +106,8 @@ class PieceModel:
         if not text:
             return ""
         marked, plain = self._processor.normalize(text), self._prefix + text
-        return plain if marked == plain.replace(" ", SPACE_MARK) else marked.replace(SPACE_MARK, " ")
+        unchanged = marked == plain.replace(" ", SPACE_MARK)
+        return plain if unchanged else marked.replace(SPACE_MARK, " ")
 
     def _lattice(self, words: Ragged) -> Lattice:
         """A character that is no piece is spelled in bytes, or else is the unknown piece."""
@@ -120,7 +122,8 @@ class PieceModel:
             firsts = firsts[owners] + places
             fallback = firsts, firsts + 1, self._byte_ids[words.values[firsts]]
         else:
-            fallback = firsts, firsts + missing[firsts], np.full_like(firsts, self._processor.unk_id())
+            unknown = np.full_like(firsts, self._processor.unk_id())
+            fallback = firsts, firsts + missing[firsts], unknown
         starts, ends, ids = map(np.concatenate, zip(fallback, (starts, ends, ids)))
         return Lattice(words, starts, ends, ids.astype(np.int32), self.scores)
 

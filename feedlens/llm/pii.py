@@ -79,7 +79,7 @@ class Detector:
         return base, spans
 
     def redact(self, texts: pa.Array) -> list[str | None]:
-        """Each text with its spans replaced by their kind in brackets, overlapping ones together."""
+        """Each text with its spans replaced by their kind in brackets, overlapping ones as one."""
         return list(map(_redacted, texts.to_pylist(), self.find(texts)[1]))
 
 
@@ -109,10 +109,9 @@ def fit_detector(
     costs = np.where(outcomes[held], training.miss_cost * ~flagged, flagged)
     # On a tie, the threshold nearest to the one that exact probabilities would call for wins.
     remoteness = np.abs(THRESHOLDS - 1 / (1 + training.miss_cost))
-    thresholds = {
-        kind: float(THRESHOLDS[np.lexsort([remoteness, costs[:, kinds[held] == place].sum(axis=1)])[0]])
-        for place, kind in enumerate(KINDS)
-    }
+    by_kind = (costs[:, kinds[held] == place].sum(axis=1) for place in range(len(KINDS)))
+    cheapest = [np.lexsort([remoteness, cost])[0] for cost in by_kind]
+    thresholds = dict(zip(KINDS, THRESHOLDS[cheapest].tolist()))
     return Detector(trees, tuple(calibration), thresholds)
 
 

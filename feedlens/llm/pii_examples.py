@@ -19,7 +19,11 @@ PLACEHOLDERS = {
 
 # What each format is, how often a cue word announces it, and the formats.
 FORMATS = (
-    ("email", 0.3, ("~.##@~.com", "~ [at] ~ [dot] org", "~(at)~.de", "~ at ~ dot com", "~ @ ~.net")),
+    (
+        "email",
+        0.3,
+        ("~.##@~.com", "~ [at] ~ [dot] org", "~(at)~.de", "~ at ~ dot com", "~ @ ~.net"),
+    ),
     ("ip", 0.3, ("1##.##.1##.#", "##[.]1##[.]#[.]##", "2###:%%%::%%%%:#", "2###" + ":%%%%" * 7)),
     ("card", 0.3, ("#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####")),
     ("card", 0.6, ("####.####.####.####", "37## ###### #####", "3" + "#" * 14, "#" * 16)),
@@ -33,7 +37,11 @@ FORMATS = (
     ("number", 0.2, ("978" + "#" * 10, "19## 19## 20## 20##", "## ### ###", "##.###.###")),
     ("number", 0.0, ("#" * 7, "#" * 8, "#" * 9, "#" * 10, "#" * 12, "#." + "#" * 16, "$########")),
     ("code", 0.4, ("%" * 32, "%" * 40, "%" * 64, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%")),
-    ("code", 0.1, ("1#:##:##", "1" + "#" * 12, "#.#.9##.##", "~-~-~-~-20##", "~_~_~_~#", "# @ #.##")),
+    (
+        "code",
+        0.1,
+        ("1#:##:##", "1" + "#" * 12, "#.#.9##.##", "~-~-~-~-20##", "~_~_~_~#", "# @ #.##"),
+    ),
     ("code", 0.0, ("https://~.org/~/" + "#" * 16, "https://~.com/" + "*" * 24, "20##-0#-1# 1#:##")),
 )
 ANNOUNCEMENTS = (("{} ", ""), ("{}: ", ""), ("{} is ", ""), ('{} = "', '"'), ("{}=", ""))
@@ -50,7 +58,8 @@ def planted_examples(
     """
     rng = Random(seed)
     for _ in range(count):
-        words = [word for word in rng.choice(passages or [""]).split() if not re.search(r"[\d@]", word)]
+        passage = rng.choice(passages or [""])
+        words = [word for word in passage.split() if not re.search(r"[\d@]", word)]
         text, spans = "", []
         for _ in range(rng.randint(1, 3)):
             gap = rng.choice((0, 2, 4, 6, 8))

@@ -55,7 +55,8 @@ class Ranker:
 
     def strength(self, features: Column | str) -> Column:
         """The strength of each document with these features."""
-        terms = F.zip_with(features, F.lit(list(self.weights)), lambda value, weight: value * weight)
+        weights = F.lit(list(self.weights))
+        terms = F.zip_with(features, weights, lambda value, weight: value * weight)
         return F.aggregate(terms, F.lit(-self.offset), lambda total, term: total + term)
 
 
@@ -184,7 +185,8 @@ def score_quality(
     odds_against = F.exp(cutoff - F.col("strength") + log(1 / ACCEPTED_SCORE - 1))
     scored = strengths.withColumn("score", 1 / (1 + odds_against))
     predicted = (F.col("score") >= ACCEPTED_SCORE).cast("int").alias("predicted")
-    return scored.select("doc_id", "score", predicted, "strength", F.lit(share_below).alias("quantile"))
+    reached_quantile = F.lit(share_below).alias("quantile")
+    return scored.select("doc_id", "score", predicted, "strength", reached_quantile)
 
 
 def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,7 +155,8 @@ class _Mixture:
     def _recount(self, step: int) -> None:
         """Lay out order 0 anew from all ids before `step`, and let the weights forget a half."""
         every_id = np.arange(len(self._counts), dtype=np.int32)
-        self._counts += np.bincount(self.ids[self._counted_steps : step].ravel(), None, len(every_id))
+        uncounted = self.ids[self._counted_steps : step].ravel()
+        self._counts += np.bincount(uncounted, minlength=len(every_id))
         self._counted_steps, counted = step, max(self._counts.sum(), MAX_PLACES)
         places = ((self._counts * MAX_PLACES + counted // 2) // counted).astype(np.int32)
         sizes = places << PLACE_BITS

@@ -92,7 +92,7 @@ class SpotSigs:
         possible &= 100 * shorter >= self.percent * longer
         shared = np.zeros(len(possible), np.int64)
         for row in np.flatnonzero(possible):
-            pair = (sets.values[sets.offsets[row] : sets.offsets[row + 1]] for sets in (ones, others))
+            pair = (own.values[own.offsets[row] : own.offsets[row + 1]] for own in (ones, others))
             shared[row] = len(np.intersect1d(*pair, assume_unique=True))
         either = shorter + longer - shared
         alike = 100 * shared >= self.percent * either

@@ -100,7 +100,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All records of a dataset that `write_archives` committed. Other files in it are ignored."""
     folder = qualified(spark, folder)
     location = F.concat(F.lit(below(folder, "")), "name").alias("location")
-    return read_archive_files(committed(spark, folder, MANIFEST_SCHEMA).select(location, "size_bytes"))
+    manifest = committed(spark, folder, MANIFEST_SCHEMA)
+    return read_archive_files(manifest.select(location, "size_bytes"))
 
 
 def read_archive_files(files: DataFrame) -> DataFrame:

@@ -41,8 +41,8 @@ SYLLABLES = {
 
 def prose(seed: int, words: int, lang: str = "en") -> str:
     """Words of one to four syllables of a language."""
-    rng = Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    rng, syllables = Random(seed), SYLLABLES[lang]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))
 
 
 def edited(text: str, seed: int, changes: int) -> str:

@@ -50,7 +50,7 @@ def test_stopping_early_changes_no_signature():
 
 def test_estimates_are_unbiased_and_vary_less_than_those_of_plain_minhash():
     unions = np.random.default_rng(0).integers(1 << 63, size=(1500, 40), dtype=np.uint64)
-    ones, others = (signatures(ragged(list(side)), 128) for side in (unions[:, :30], unions[:, 10:]))
+    ones, others = (signatures(ragged([*side]), 128) for side in (unions[:, :30], unions[:, 10:]))
     estimates = (ones == others).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.6 * 0.5 * 0.5 / 128
@@ -71,7 +71,7 @@ def test_crowds_chains_and_shared_passages_match_brute_force(spark, block_elemen
     offshoots = [edited(original, seed, 5) for seed in range(200, 230)]
     texts = [
         *(edited(original, seed, seed % 8) for seed in range(120)),
-        *(edited(text, seed + step, 1) for seed, text in enumerate(offshoots) for step in (300, 400)),
+        *(edited(text, n + step, 1) for n, text in enumerate(offshoots) for step in (300, 400)),
         *(f"{passage} {prose(seed, seed % 40)}" for seed in range(500, 560)),
         *(" ".join(long[at : at + 94]) for at in range(0, 150, 10)),
         *(" ".join(long[at : at + 93]) for at in range(250, 300, 10)),

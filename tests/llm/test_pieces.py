@@ -22,7 +22,7 @@ from tests.comparing import column_of, rows_of
 from tests.llm.corpora import documents, odd_rows, stored_rows, table
 
 # A made-up unigram vocabulary, in which an underscore stands for the space mark.
-UNIGRAM_SCORES = {"_": -2.1, "a": -2.33, "b": -2.71, "ab": -3.9, "_a": -3.17, "ba": -4.6, "_aba": -7.3}
+UNIGRAM_SCORES = dict(_=-2.1, a=-2.33, b=-2.71, ab=-3.9, _a=-3.17, ba=-4.6, _aba=-7.3)
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +94,8 @@ def test_the_library_decodes_the_sample_and_its_ids_decode_here(spark, sample_di
     assert sorted(row["doc_id"] for row in rows) == sorted(texts)
     for row in rows:
         assert row["round_trip"] and row["n_pieces"] == len(row["ids"])
-        assert set(map(library.decode, [row["ids"], *row["alternatives"]])) == {texts[row["doc_id"]]}
+        decoded = set(map(library.decode, [row["ids"], *row["alternatives"]]))
+        assert decoded == {texts[row["doc_id"]]}
     merged = pa.array(library.encode(list(texts.values())))
     assert model.decode(merged).to_pylist() == list(texts.values())
 

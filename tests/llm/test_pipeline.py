@@ -12,7 +12,8 @@ from tests.llm.corpora import SYLLABLES, documents, edited, odd_rows, prose
 
 
 def test_planted_and_odd_rows_through_all_stages(spark):
-    clean = [(n, prose(n + 10, 150, lang), lang, f"s{n % 4}") for n, lang in enumerate([*SYLLABLES] * 20)]
+    languages = enumerate([*SYLLABLES] * 20)
+    clean = [(n, prose(n + 10, 150, lang), lang, f"s{n % 4}") for n, lang in languages]
     # The address is made up.
     private = (102, f"{prose(102, 80)} jo@example.com", None, "s0")
     copies = [(100, *clean[0][1:]), (101, edited(clean[1][1], 0, 1), *clean[1][2:])]

@@ -21,8 +21,10 @@ def test_noisy_preferences_reveal_the_true_weights(spark):
     rng, width = np.random.default_rng(0), text_features(pa.array([""])).shape[1]
     features, weights = rng.normal(size=(300, width)), rng.normal(0, 0.4, width)
     pairs = rng.integers(300, size=(8000, 2))
-    first_wins = rng.random(8000) < sigmoid((features[pairs[:, 0]] - features[pairs[:, 1]]) @ weights)
-    preferences = [*np.where(first_wins[:, None], pairs, pairs[:, ::-1]).tolist(), (1, 777), (None, 2)]
+    leads = (features[pairs[:, 0]] - features[pairs[:, 1]]) @ weights
+    first_wins = rng.random(8000) < sigmoid(leads)
+    preferences = np.where(first_wins[:, None], pairs, pairs[:, ::-1]).tolist()
+    preferences += [(1, 777), (None, 2)]
     ranker = fit_ranker(
         table(spark, enumerate(features.tolist()), "doc_id long, features array<float>"),
         table(spark, preferences, "winner long, loser long"),

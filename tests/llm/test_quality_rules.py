@@ -71,8 +71,8 @@ def test_the_binomial_tail_is_exact(spark):
 def test_no_stratum_exceeds_the_risk_although_stricter_cutoffs_would_err_less(spark):
     rng, guarantee = Random(0), Guarantee(false_rejection=0.2)
     scales = {f"s{n}": 1 + n / 10 for n in range(40)}
-    rows = [(name, scale * rng.random(), True) for name, scale in scales.items() for _ in range(150)]
-    rows += [(name, scale * rng.random(), False) for name, scale in scales.items() for _ in range(400)]
+    rows = [(name, scales[name] * rng.random(), True) for name in scales for _ in range(150)]
+    rows += [(name, scales[name] * rng.random(), False) for name in scales for _ in range(400)]
     rows += [("too few", 0.1, True)] * 25 + [("too few", 9.0, False)] * 25
     cutoffs = rows_of(calibrate(table(spark, rows, HOLDOUT_SCHEMA), guarantee))
     assert {row["stratum"] for row in cutoffs} == set(scales)

@@ -19,6 +19,7 @@ from feedlens.llm.warc import (
 from feedlens.llm.warc_records import compressed_record, read_records
 from tests.comparing import rows_of
 from tests.llm.corpora import prose, stored_rows, table
+from tests.samples import read_tree
 
 PAGE_SCHEMA = "page_id long, url string, html string"
 SMALL_FILES = ArchiveLayout(range_bytes=60_000, file_bytes=8000)
@@ -60,7 +61,7 @@ def test_odd_pages_round_trip_in_the_same_bytes_however_partitioned(spark, tmp_p
     first, second = tmp_path / "first", tmp_path / "second"
     manifest = rows_of(write_archives(table(spark, PAGES, PAGE_SCHEMA), first, SMALL_FILES))
     write_archives(table(spark, PAGES[::-1], PAGE_SCHEMA).repartition(7), second, SMALL_FILES)
-    files, again = ({f.name: f.read_bytes() for f in folder.iterdir()} for folder in (first, second))
+    files, again = read_tree(first), read_tree(second)
     assert files == again
     assert len({entry["name"].split("-")[1] for entry in manifest}) > 1
     for entry in manifest:
@@ -104,7 +105,8 @@ def test_an_uncompressed_archive_of_another_writer(spark, tmp_path):
     head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Date: one\r\n two\r\nContent-Length: 2\r\n\r\n"
     (tmp_path / "a.warc").write_bytes(head + b"hi\r\n\r\n")
     records = read_archive_files(table(spark, [(str(tmp_path / "a.warc"),)], "location string"))
-    assert records.select("record_type", "date", "payload").collect() == [("resource", "one two", b"hi")]
+    found = records.select("record_type", "date", "payload").collect()
+    assert found == [("resource", "one two", b"hi")]
 
 
 def test_an_empty_table(spark, tmp_path):
