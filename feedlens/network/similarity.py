@@ -86,7 +86,7 @@ def _offers(shelves: Shelves, tails: Tails) -> DataFrame:
 def reader_circles(feeds: DataFrame) -> DataFrame:
     """Everyone's circle: the people linked to them by a chain of close shelves."""
     shelves = Shelves.of(feeds)
-    components = connected_components(linking_pairs(shelves, CLOSE).select("shelf_a", "shelf_b"))
+    components = connected_components(linking_pairs(shelves, CLOSE).select("shelf_b", "shelf_a"))
     unlinked = F.when(F.col("size") >= MIN_SHARED, F.col("shelf")).otherwise(F.col("user_id"))
     members = shelves.owners.join(components.toDF("shelf", "component"), "shelf", "left").select(
         "user_id", F.coalesce("component", unlinked).alias("circle_id")

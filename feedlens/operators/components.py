@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.joins import join_groups
@@ -22,12 +22,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Todor, 2020): each step merges every node into the neighbour with the lowest hash. The
     graph shrinks by a constant factor per step whatever its shape, so a chain of n nodes takes
     about log n steps, and a node's neighbours are only ever reduced to a minimum.
+
+    The first step prefers each edge's second node. A crowd that points at one hub is then merged
+    at once, where hashes would only halve it.
     """
-    remaining, count = materialize_counted(_simplified(edges))
+    remaining, count = materialize_counted(edges.toDF("a", "b").where("a != b"))
     labels = remaining.limit(0).toDF("node", "leader")
     merges = []
     while count:
-        leaders = materialize(_leaders(remaining, seed=len(merges)))
+        leaders = materialize(_leaders(remaining, step=len(merges)))
         merges.append(leaders)
         ends = remaining.join(leaders.toDF("a", "leader_a"), "a")
         ends = ends.join(leaders.toDF("b", "leader_b"), "b")
@@ -44,8 +47,10 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return ordered.where("a != b").distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
-    lower_end = F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b"))
-    by_node = both_directions(edges, "a", "b").groupBy(F.col("a").alias("node"))
-    return by_node.agg(F.min_by(lower_end, F.least(hash_a, hash_b)).alias("leader"))
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(step), node)
+
+    preferred = F.when(F.lit(step > 0) & (rank("a") < rank("b")), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), preferred.alias("leader"))
+    return offers.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader"))

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlens.operators import distances, tasks
+from feedlens.operators import components, distances, tasks
 from feedlens.operators.blocks import blocked_join
 from feedlens.operators.chains import chain_ends
 from feedlens.operators.components import connected_components
@@ -118,6 +118,14 @@ def test_components_of_a_long_chain_a_star_and_loops(frame, dice):
     assert found == dict.fromkeys(chain, 100) | dict.fromkeys(range(5, 50), 5) | {1: 1, 2: 1}
 
 
+def test_crowds_that_point_at_their_hubs_are_merged_in_one_step(frame, monkeypatch):
+    steps = Mock(wraps=components._leaders)
+    monkeypatch.setattr(components, "_leaders", steps)
+    edges = frame([(n, 500 + n % 2) for n in range(1000)], "member long, hub long")
+    assert dict(connected_components(edges).collect()) == {n: n % 2 for n in range(1000)}
+    assert steps.call_count == 1
+
+
 def test_chains_end_or_run_into_loops(frame):
     looping = [(100, 101), (101, 102), (102, 103), (103, 101), (200, 201), (201, 200)]
     ends = chain_ends(frame([*pairwise(range(70)), *looping], "node long, next long"))
