@@ -169,7 +169,7 @@ def _roots_in_crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     members = materialize(counted.withColumn("slack", slack))
     hubs = members.groupBy("cell").agg(F.max(F.struct("slack", "doc_id")).alias("best"))
     members = join_groups(members, hubs, ["cell"]).where("slack + best.slack >= 0")
-    members = members.withColumn("hub", F.col("doc_id") == F.col("best.doc_id"))
+    members = materialize(members.withColumn("hub", F.col("doc_id") == F.col("best.doc_id")))
 
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     visited = F.explode(F.when(F.col("hub"), every_block).otherwise(F.array("block")))
