@@ -117,7 +117,7 @@ def read_archive_files(files: DataFrame) -> DataFrame:
             with open_file(file["location"]) as stored:
                 if file.get("size_bytes") not in (None, stored.size()):
                     raise DatasetError(f"{name} doesn't have the size that its manifest states")
-                stream = gzip.open(stored) if name.endswith(".gz") else io.BufferedReader(stored)
+                stream = io.BufferedReader(gzip.open(stored) if name.endswith(".gz") else stored)
                 try:
                     yield from (record | {"archive": name} for record in read_records(stream))
                 except (DatasetError, EOFError, gzip.BadGzipFile, zlib.error) as error:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import base64
 import hashlib
+import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import product
 from typing import BinaryIO
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
@@ -16,11 +17,13 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]~"
 GZIP_WINDOW_BITS = 31
 BLANK_LINE = b"\r\n\r\n"
+BASE32_PAIRS = ["".join(pair) for pair in product(string.ascii_uppercase + "234567", repeat=2)]
 
 
 def digest(content: bytes) -> str:
-    """The SHA-1 of `content` in upper-case base32."""
-    return base64.b32encode(hashlib.sha1(content).digest()).decode()
+    """The SHA-1 of `content` in upper-case base32, which `base64` takes longer to write."""
+    number = int.from_bytes(hashlib.sha1(content).digest())
+    return "".join([BASE32_PAIRS[number >> shift & 1023] for shift in range(150, -1, -10)])
 
 
 def record_id(*identity: object) -> str:
@@ -88,9 +91,9 @@ def _head(first_line: str, fields: dict[str, object]) -> bytes:
     return "\r\n".join([first_line, *lines]).encode() + BLANK_LINE
 
 
-def _fields(lines: Iterator[bytes]) -> dict[str, str]:
+def _fields(lines: Iterable[bytes]) -> dict[str, str]:
     fields, name = {}, ""
-    for line in (line.decode(errors="replace") for line in lines):
+    for line in b"\n".join(lines).decode(errors="replace").split("\n"):
         if name and line.startswith((" ", "\t")):
             fields[name] += f" {line.strip()}"
         else:
