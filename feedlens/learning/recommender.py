@@ -15,7 +15,7 @@ from feedlens.network.follows import (
     shelf_sizes,
     with_shelf_size,
 )
-from feedlens.operators.blocks import blocked_self_join, suffixed
+from feedlens.operators.blocks import blocked_self_join
 from feedlens.operators.groups import WHOLE_TABLE, Groups
 from feedlens.operators.joins import join_groups
 from feedlens.operators.ranking import top_per_group
@@ -55,10 +55,13 @@ class FeedRecommender(Model):
     def fit(cls, followed: DataFrame) -> FeedRecommender:
         """Learn from rows of `follows`."""
         graph = FollowGraph.of(followed)
-        steps = _likely_steps(graph)
-        for end in ("_a", "_b"):
-            steps = steps.join(suffixed(graph.addresses, end), f"address{end}")
-        neighbours = steps.selectExpr("feed_url_a as feed_url", "feed_url_b as related_url", "chance")
+        urls = graph.addresses.select("address", "feed_url")
+        neighbours = (
+            _likely_steps(graph)
+            .join(urls.toDF("address_a", "feed_url"), "address_a")
+            .join(urls.toDF("address_b", "related_url"), "address_b")
+            .select("feed_url", "related_url", "chance")
+        )
         users = followed.agg(F.count_distinct("user_id")).scalar()
         ranked = WHOLE_TABLE.numbered(graph.addresses, [F.desc("followers"), "feed_url"], "rank")
         share = (F.col("followers") / users).alias("share")

@@ -63,14 +63,16 @@ def linked_tails(shelves: Shelves, threshold: Fraction) -> Tails:
     """
 
     def just_enough(sizes: Column) -> Column:
-        left = F.col("left")
-        return reaches(left, sizes - left, threshold) & ~reaches(left - 1, sizes - left + 1, threshold)
+        shared, either = F.col("left"), sizes - F.col("left")
+        return reaches(shared, either, threshold) & ~reaches(shared - 1, either + 1, threshold)
 
     def tail_of(shelf: str) -> Column:
         return F.struct(F.col(shelf).alias("shelf"), "address")
 
     prefixes, keys = _prefixes(shelves, threshold), ["address", *REST_HASHES, "size"]
-    firsts = prefixes.groupBy(*keys).agg(F.min("shelf").alias("first"), F.count("*").alias("shelves"))
+    firsts = prefixes.groupBy(*keys).agg(
+        F.min("shelf").alias("first"), F.count("*").alias("shelves")
+    )
     members = materialize(join_groups(prefixes, firsts, keys).withColumn("tail", tail_of("first")))
     stand_ins = members.where("shelf = first")
 
@@ -79,8 +81,9 @@ def linked_tails(shelves: Shelves, threshold: Fraction) -> Tails:
     between = counted.where(just_enough(F.col("sizes"))).select(
         tail_of("shelf_a").alias("tail"), tail_of("shelf_b").alias("other")
     )
-    within = stand_ins.where((F.col("shelves") > 1) & just_enough(2 * F.col("size")))
-    links = materialize(both_directions(between, "tail", "other").union(within.select("tail", "tail")))
+    within = stand_ins.where("shelves > 1").where(just_enough(2 * F.col("size")))
+    both_ways = both_directions(between, "tail", "other")
+    links = materialize(both_ways.union(within.select("tail", "tail")))
     linked = members.select("tail", "shelf", "size", "left").join(links, "tail", "left_semi")
     return Tails(materialize(linked), links)
 

@@ -97,7 +97,8 @@ def _contracted(edges: DataFrame, known: DataFrame) -> tuple[DataFrame, list[Dat
         shortened, new_count = materialize_counted(
             remaining.join(ways_in, "target", "left_anti")
             .join(before, "source", "left")
-            .withColumns({name: F.nvl2("before", f"before.{name}", name) for name in ("source", "region")})
+            .withColumn("source", F.nvl2("before", "before.source", "source"))
+            .withColumn("region", F.nvl2("before", "before.region", "region"))
             .where("source != target")
             .groupBy("source", "target", "region", "unreached")
             .agg(F.min(F.expr("length + coalesce(before.length, 0)")).alias("length"))

@@ -30,7 +30,7 @@ def abandoned_ids(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The ids that have to go, by the table that they belong to.
 
     An account is deleted if it owns something but has no row. Its feeds go even if they were its
-    own only at some time, and so do entries that were ever in them. An icon goes with its last link.
+    own only at some time, as do entries that were ever in them. An icon goes with its last link.
     """
 
     def ownerless(rows: DataFrame) -> DataFrame:

@@ -404,7 +404,8 @@ WITH gone_feeds AS (
     SELECT id FROM (SELECT id, user_id FROM feeds UNION SELECT feed_id, user_id FROM feed_changes)
     WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM users)
 ), gone_entries AS (
-    SELECT id FROM (SELECT id, feed_id FROM entries UNION SELECT entry_id, feed_id FROM entry_changes)
+    SELECT id
+    FROM (SELECT id, feed_id FROM entries UNION SELECT entry_id, feed_id FROM entry_changes)
     WHERE feed_id IN (FROM gone_feeds)
 ), gone_icons AS (
     SELECT icon_id FROM feed_icons GROUP BY icon_id HAVING bool_and(feed_id IN (FROM gone_feeds))
@@ -415,7 +416,8 @@ WITH gone_feeds AS (
     UNION ALL SELECT 'feed_icons', feed_id FROM feed_icons WHERE feed_id IN (FROM gone_feeds)
     UNION ALL SELECT 'feed_changes', feed_id FROM feed_changes WHERE feed_id IN (FROM gone_feeds)
     UNION ALL SELECT 'entries', id FROM entries WHERE id IN (FROM gone_entries)
-    UNION ALL SELECT 'entry_changes', entry_id FROM entry_changes WHERE entry_id IN (FROM gone_entries)
+    UNION ALL SELECT 'entry_changes', entry_id FROM entry_changes
+    WHERE entry_id IN (FROM gone_entries)
     UNION ALL SELECT 'icons', id FROM icons WHERE id IN (FROM gone_icons)
 )
 SELECT *, count(*) AS removed_rows FROM removed GROUP BY table_name, row_id"""

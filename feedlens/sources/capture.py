@@ -56,7 +56,7 @@ def capture_changes(
     """
     log_dir, captured_at = qualified(spark, log_dir), captured_at or datetime.now(timezone.utc)
     folders = [qualified(spark, folder) for folder in (earlier_dir, later_dir)]
-    extracts = {log: [_extracted(spark, folder, log.table) for folder in folders] for log in PARENTS}
+    extracts = {log: [_extracted(spark, one, log.table) for one in folders] for log in PARENTS}
 
     def capture(log: ChangeLog) -> DataFrame:
         found = differences(*extracts[log], PARENTS[log])
@@ -89,7 +89,8 @@ def _reserve_ids(spark: SparkSession, log_dir: str, log: ChangeLog, count: int)
     counter = below(log_dir, "_captures", log.name, "last_id")
     after = int(read_bytes(counter)) if is_file(counter) else 0
     if has_table(spark, log_dir, log.name):
-        after = max(after, read_table(spark, log_dir, log.name).agg(F.max("change_id")).first()[0] or 0)
+        (last_logged,) = read_table(spark, log_dir, log.name).agg(F.max("change_id")).first()
+        after = max(after, last_logged or 0)
     write_file(counter, [str(after + count).encode()])
     return after
 
@@ -98,8 +99,9 @@ def _append(numbered: DataFrame, log_dir: str, log: ChangeLog, after: int, time:
     spark, changed_at = numbered.sparkSession, instant(time)
     if "changed_at" in numbered.columns:
         changed_at = F.when(F.col("op") == "delete", changed_at).otherwise(F.col("changed_at"))
-    added = {"change_id": F.col("change_id") + after, log.key: F.col("id"), "changed_at": changed_at}
-    rows = numbered.withColumns(added).select(*SCHEMAS[log.name].names)
+    added = {"change_id": F.col("change_id") + after, "changed_at": changed_at}
+    rows = numbered.withColumns(added).withColumnRenamed("id", log.key)
+    rows = rows.select(*SCHEMAS[log.name].names)
     if has_table(spark, log_dir, log.name):
         logged = read_table(spark, log_dir, log.name).where(F.col("change_id") > after)
         rows = rows.join(logged, "change_id", "left_anti")

@@ -48,11 +48,14 @@ def _differences(table: str, parent: str) -> str:
     edited = ", ".join(f"if(a.{name} IS DISTINCT FROM b.{name}, ['{name}'], [])" for name in names)
     return f"""
     SELECT '{table}' AS table_name, coalesce(a.id, b.id) AS id,
-           CASE WHEN a.id IS NULL THEN 'insert' WHEN b.id IS NULL THEN 'delete' ELSE 'update' END AS op,
+           CASE WHEN a.id IS NULL THEN 'insert' WHEN b.id IS NULL THEN 'delete'
+                ELSE 'update' END AS op,
            if(op = 'update', flatten([{edited}]), []) AS changed_columns,
            if(op = 'delete', a.{parent}, b.{parent}) AS parent_id
     FROM {table} a FULL JOIN ({after_changes(f"FROM {table}", table)}) b ON a.id = b.id
     WHERE op <> 'update' OR changed_columns <> []"""
 
 
-CAPTURED_CHANGES = f"{_differences('feeds', 'user_id')} UNION ALL {_differences('entries', 'feed_id')}"
+CAPTURED_CHANGES = " UNION ALL ".join(
+    [_differences("feeds", "user_id"), _differences("entries", "feed_id")]
+)

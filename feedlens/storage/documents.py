@@ -82,7 +82,7 @@ def pieced_file(folder: str, rel_path: str) -> dict | None:
     if not is_file(below(pieces_dir, PIECE_LIST)):
         return None
     listed = json.loads(read_bytes(below(pieces_dir, PIECE_LIST)))
-    pieces = [inside(folder, posixpath.join(posixpath.dirname(rel_path), p)) for p in listed["pieces"]]
+    pieces = [inside(posixpath.dirname(pieces_dir), name) for name in listed["pieces"]]
     return listed | {"rel_path": rel_path, "pieces": pieces}
 
 
@@ -259,8 +259,9 @@ def _finished_file(folder: str, rel_path: str, pieces: list) -> dict:
         names = [piece.removeprefix(posixpath.dirname(whole) + "/") for piece in locations]
         listed = json.dumps(described | {"pieces": names}, indent=1)
         write_file(below(pieces_dir, PIECE_LIST), [listed.encode()])
-        filled = (one.name for one in children(pieces_dir) if one.size_bytes and one.name.isdecimal())
-        for surplus in {below(pieces_dir, name) for name in filled}.difference(locations):
+        numbered = (one for one in children(pieces_dir) if one.name.isdecimal())
+        filled = {below(pieces_dir, one.name) for one in numbered if one.size_bytes}
+        for surplus in filled.difference(locations):
             write_file(surplus, [])
         if whole not in locations and is_file(whole):
             write_file(whole, [KEPT_IN_PIECES])

@@ -70,7 +70,8 @@ def streamed_tables(
         logged = [job for job in jobs if has_table(spark, data_dir, job.logs[0].name)]
         with ExitStack() as running:
             for job in logged:
-                running.callback(job.start(job.changes(data_dir), availableNow=True).awaitTermination)
+                stream = job.start(job.changes(data_dir), availableNow=True)
+                running.callback(stream.awaitTermination)
         return replace(base, **{job.logs[0].table: job.current() for job in logged})
 
     return current

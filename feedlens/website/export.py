@@ -91,7 +91,7 @@ def export_site_data(tables: ReaderTables, settings: SiteSettings, export_dir: s
         counts = {name: _file_count(spark, below(folder, name), sizes[name]) for name in sizes}
         files = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
         dealt = lines.withColumn("file", F.pmod(F.hash("line"), files[F.col("section")]))
-        sections = spark.range(1, numPartitions=1).select(F.explode(files).alias("section", "files"))
+        sections = spark.tvf.explode(files).toDF("section", "files")
         every_file = sections.selectExpr("section", "explode(sequence(0, files - 1)) as file")
         placed = dealt.unionByName(every_file, allowMissingColumns=True).repartition(
             task_count(spark, sum(counts.values())), "section", "file"

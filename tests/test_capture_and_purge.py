@@ -32,7 +32,8 @@ def test_captured_logs_lead_from_one_extract_to_the_next_and_back(
 
     def assert_logs_lead_to(data_dir: str) -> list[list[dict]]:
         for log in LOGS:
-            rows, changes = read_table(spark, messy_dir, log.table), read_table(spark, log_dir, log.name)
+            rows = read_table(spark, messy_dir, log.table)
+            changes = read_table(spark, log_dir, log.name)
             assert_matches_sql(log.applied(rows, changes), data_dir, f"FROM {log.table}")
         return [sql_rows(log_dir, f"FROM {log.name} ORDER BY change_id") for log in LOGS]
 
@@ -56,7 +57,8 @@ def test_a_capture_needs_both_extracts(spark, messy_dir, tmp_path):
 
 
 def test_a_purge_drops_exactly_the_rows_that_it_reports(spark, data_dir, tmp_path):
-    assert_matches_sql(purge.run_account_purge(spark, data_dir, tmp_path), data_dir, sql.PURGED_ROWS)
+    removed = purge.run_account_purge(spark, data_dir, tmp_path)
+    assert_matches_sql(removed, data_dir, sql.PURGED_ROWS)
     for name, (row_id, _) in purge.ROW_IDS.items():
         gone = f"SELECT row_id FROM ({sql.PURGED_ROWS}) WHERE table_name = '{name}'"
         rest = f"FROM {name} WHERE {row_id} NOT IN ({gone})"

@@ -65,9 +65,11 @@ def test_every_likely_step_counts_with_the_votes_of_huge_shelves_too(spark, tmp_
         return votes // (len(holders) + recommender.PRIOR_FOLLOWERS)
 
     steps = [(str(a), str(b), chance(a, b)) for a, b in permutations(range(110), 2)]
-    likely = [step for step in steps if step[2] * recommender.RAREST_STEP >= recommender.CHANCE_UNIT]
+    needed = recommender.CHANCE_UNIT / recommender.RAREST_STEP
+    likely = [step for step in steps if step[2] >= needed]
     assert sum(start == "0" for start, *_ in likely) == 39
-    assert sorted(recommender.FeedRecommender.fit(follows(feeds)).neighbours.collect()) == sorted(likely)
+    model = recommender.FeedRecommender.fit(follows(feeds))
+    assert sorted(model.neighbours.collect()) == sorted(likely)
 
 
 def test_star_predictions_rank_stars_high_without_peeking(spark, sample_dir, tmp_path):

@@ -119,7 +119,8 @@ def test_a_crowd_of_near_copies_gets_suggestions_in_linear_work(spark, tmp_path,
 def test_a_huge_shelf_is_only_asked_about_triples_of_frequent_pairs(spark, tmp_path, matches):
     pairs = [[f"news {a}", f"blog {b}"] for a in range(20) for b in range(20)]
     everything = {url for pair in pairs for url in pair}
-    folder = folder_of_shelves(tmp_path, [*pairs, ["news 0", "blog 0", "blog 1"]] * 4 + [everything])
+    shelves = [*pairs, ["news 0", "blog 0", "blog 1"]] * 4
+    folder = folder_of_shelves(tmp_path, [*shelves, everything])
     found = bundles.run_feed_bundles(spark, folder)
     assert_matches_sql(found, folder, sql.FEED_BUNDLES)
     assert found.dropna().count() == 1
@@ -145,7 +146,7 @@ def test_stand_ins_give_exactly_what_all_pairs_do(spark, tmp_path, job):
         for user in range(600)
     ]
     shelves += [
-        [*dice.sample("abcdefghij", dice.randint(6, 10)), *dice.sample(range(150), dice.randint(0, 6))]
+        dice.sample("abcdefghij", dice.randint(6, 10)) + dice.sample(range(150), dice.randint(0, 6))
         for _ in range(150)
     ]
     folder = folder_of_shelves(tmp_path, shelves)

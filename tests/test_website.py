@@ -188,7 +188,12 @@ def test_opml_files_of_any_size_list_each_subscription_once_under_its_category(
 
 @pytest.mark.parametrize(
     "job",
-    [build.run_site_build, export.run_site_data_export, opml.run_shelf_opml, shelves.run_shelf_pages],
+    [
+        build.run_site_build,
+        export.run_site_data_export,
+        opml.run_shelf_opml,
+        shelves.run_shelf_pages,
+    ],
     ids=job_name,
 )
 def test_a_rerun_leaves_nothing_of_a_deleted_user(spark, small_dir, tmp_path, configure, job):
