@@ -108,7 +108,8 @@ def read_archive_files(files: DataFrame) -> DataFrame:
     """All records of any .warc or .warc.gz files, given by `location` and perhaps `size_bytes`.
 
     A task streams each file. A wrong size or digest, or a cut-off record, fails the job. A revisit
-    has no `payload`, but the size and digest of the one that it refers to.
+    has no `payload`, but the size and digest of the one that it refers to. Other columns of
+    `files` are ignored.
     """
 
     def read(assigned: Rows) -> Rows:
@@ -123,6 +124,7 @@ def read_archive_files(files: DataFrame) -> DataFrame:
                 except (DatasetError, EOFError, gzip.BadGzipFile, zlib.error) as error:
                     raise DatasetError(f"{name} is damaged: {error}") from error
 
+    files = files.select(*(name for name in ("location", "size_bytes") if name in files.columns))
     return map_rows(one_per_task(files, files.count()), read, RECORD_SCHEMA)
 
 
