@@ -13,13 +13,14 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.batches import Ragged, byte_set, map_chunks
 from feedlens.llm.corpus import balanced_sample, in_fold, read_corpus
 from feedlens.llm.fitting import fit_logistic
 from feedlens.llm.words import shingles, word_hashes
+from feedlens.operators.groups import Groups
 from feedlens.storage.scratch import materialize
 
 ACCEPTED_SCORE = 0.3
@@ -95,8 +96,8 @@ def label_preferences(labels: DataFrame, max_pairs: int) -> DataFrame:
     Each labelled document of a bounded sample meets a few documents with the other label.
     """
     sample = balanced_sample(labels, "quality", max_pairs // PARTNERS)
-    shuffled = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    seated = materialize(sample.withColumn("seat", F.row_number().over(shuffled) - 1))
+    by_label = Groups(("quality",), sliced=True)
+    seated = materialize(by_label.numbered(sample, [F.xxhash64("doc_id"), "doc_id"], "seat"))
     good = F.col("quality") == 1
     bad_seats, good_seats = seated.agg(F.count_if(~good), F.count_if(good)).first()
 
@@ -105,7 +106,7 @@ def label_preferences(labels: DataFrame, max_pairs: int) -> DataFrame:
     visits = turns.select(
         F.col("doc_id").alias("visitor"),
         (1 - F.col("quality")).alias("quality"),
-        F.try_mod(F.col("seat") * PARTNERS + F.col("turn"), facing).alias("seat"),
+        (F.try_mod((F.col("seat") - 1) * PARTNERS + F.col("turn"), facing) + 1).alias("seat"),
     )
     pair = F.when(good, F.array("doc_id", "visitor")).otherwise(F.array("visitor", "doc_id"))
     met = seated.join(visits, ["quality", "seat"])
