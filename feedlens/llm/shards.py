@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedlens.llm.corpus import uniform
 from feedlens.operators.tasks import MAX_TASKS
 from feedlens.storage.files import below, is_file, write_file
-from feedlens.storage.scratch import materialize_measured
+from feedlens.storage.scratch import materialize, materialize_measured
 
 MANIFEST = "manifest.jsonl"
 SAMPLES_PER_RANGE = 32
@@ -82,7 +82,7 @@ def commit(files: DataFrame, folder: str) -> None:
     Tasks write under temporary names and rename, and a retried one writes the same bytes again.
     Readers go by the manifest alone, so they see all of a dataset or none of it.
     """
-    entries = files.toArrow().sort_by("name").to_pylist()
+    entries = (row.asDict() for row in materialize(files).orderBy("name").toLocalIterator())
     write_file(below(folder, MANIFEST), (f"{json.dumps(entry)}\n".encode() for entry in entries))
 
 
