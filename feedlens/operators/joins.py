@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -43,10 +44,12 @@ def restricted(rows: DataFrame, column: str, others: DataFrame, other_column: st
     return matching(rows.where(F.isnotnull(column)), wanted)
 
 
+@lru_cache(maxsize=8)
 def shuffled_unless_small(rows: DataFrame, blob: str) -> DataFrame:
     """`rows` as a join side that Spark may broadcast only if its column `blob` is truly small.
 
     Spark goes by the size of the files, in which many copies of a large value take no room.
+    A table that is joined again and again is measured once.
     """
     if len(rows.inputFiles()) <= MAX_FILES_TO_MEASURE:
         (size_bytes,) = rows.agg(F.sum(F.octet_length(blob))).first()
