@@ -35,8 +35,8 @@ def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
         if finished:
             break
         known = materialize(known)
-        edges, rounds = _contracted(blocks, known)
-        bypassed += rounds
+        edges, steps = _contracted(blocks, known)
+        bypassed += steps
     for ways_in in reversed(bypassed):
         arrivals = ways_in.join(known.toDF("source", "distance"), "source")
         reached = arrivals.selectExpr("target as node", "distance + length as distance")
@@ -81,16 +81,16 @@ def _shortest(found: Sequence[DataFrame]) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, known: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """The edges with unreached nodes bypassed, and for each round the edges into those it removed.
+    """The edges with unreached nodes bypassed, and for each step the edges into those it removed.
 
-    A round takes a third of the nodes out of every chain, whether it's linked one way or both.
+    A step takes a third of the nodes out of every chain, whether it's linked one way or both.
     """
     for end in ("source", "target"):
         edges = edges.join(known.toDF(end, f"{end}_distance"), end, "left")
     edges = materialize(edges.withColumn("unreached", F.isnull("target_distance")))
     is_open = F.isnull("source_distance") | F.col("unreached")
     remaining, count = materialize_counted(edges.where(is_open))
-    rounds = []
+    steps = []
     while count > max_group_rows(edges.sparkSession):
         ways_in = materialize(_into_simple_nodes(remaining.where("unreached"), seed=count))
         before = ways_in.selectExpr("target as source", "struct(source, region, length) as before")
@@ -105,10 +105,10 @@ def _contracted(edges: DataFrame, known: DataFrame) -> tuple[DataFrame, list[Dat
         )
         if new_count >= count:
             break
-        rounds.append(ways_in)
+        steps.append(ways_in)
         remaining, count = shortened, new_count
     contracted = remaining.withColumn("contracted", F.lit(True)).select(*EDGE)
-    return edges.where(~is_open).select(*EDGE).union(contracted), rounds
+    return edges.where(~is_open).select(*EDGE).union(contracted), steps
 
 
 def _into_simple_nodes(edges: DataFrame, seed: int) -> DataFrame:
