@@ -8,27 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.learning.models import Model, report_evaluation
-from feedlens.network.follows import (
-    FollowGraph,
-    followers_of_both,
-    follows,
-    shelf_sizes,
-    with_shelf_size,
-)
-from feedlens.operators.blocks import blocked_self_join
+from feedlens.network.follows import FollowGraph, follows, shelf_sizes, with_shelf_size
+from feedlens.operators.blocks import blocked_join, blocked_self_join
 from feedlens.operators.groups import WHOLE_TABLE, Groups
 from feedlens.operators.joins import join_groups
 from feedlens.operators.ranking import top_per_group
 from feedlens.sources.tables import read_table
-from feedlens.storage.scratch import materialize, materialize_measured, output_folder
+from feedlens.storage.scratch import materialize, output_folder
 
 FOLLOW = ["user_id", "feed_url"]
 LIST_LENGTH = 10
 MIN_FOLLOWS_TO_HOLD_OUT = 5
 
-# A step to another address counts if it happens at least once in this many times.
-RAREST_STEP = 200
-
 # Chances are counted as if every address had this many more followers who took nothing else.
 PRIOR_FOLLOWERS = 5
 
@@ -57,7 +48,7 @@ class FeedRecommender(Model):
         graph = FollowGraph.of(followed)
         urls = graph.addresses.select("address", "feed_url")
         neighbours = (
-            _likely_steps(graph)
+            _steps(graph)
             .join(urls.toDF("address_a", "feed_url"), "address_a")
             .join(urls.toDF("address_b", "related_url"), "address_b")
             .select("feed_url", "related_url", "chance")
@@ -70,35 +61,44 @@ class FeedRecommender(Model):
     def candidates(self, followed: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
         """user_id, feed_url, `score` and popularity `rank` of all that could make a user's list.
 
-        An address that no follow points to scores by popularity alone. Of those, a user with n
-        follows needs just the n + `limit` most popular, which are dealt out one per follow.
+        Every step from every follow is summed, however small its chance. An address that no follow
+        points to scores by popularity alone, so only the `popular` ones of those can be listed.
         """
-        sizes = shelf_sizes(followed)
-        related = followed.join(self.neighbours, "feed_url").select(
-            "user_id", F.col("related_url").alias("feed_url"), "chance"
+        # A rank stands for its address while the many steps are shuffled.
+        ranks = self.popularity.select("feed_url", "rank")
+        own = materialize(followed.join(ranks, "feed_url").select("user_id", "rank"))
+        steps = materialize(
+            self.neighbours.join(ranks.toDF("feed_url", "start"), "feed_url")
+            .join(ranks.toDF("related_url", "rank"), "related_url")
+            .select("start", "rank", "chance")
         )
-        numbered = Groups.measured(followed, "user_id").numbered(followed, ["feed_id"], "number")
-        ranks = sizes.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(limit))).alias("rank"))
-        ranks = ranks.union(numbered.select("user_id", F.col("number") + limit))
-        popular = ranks.join(self.popularity, "rank").select(*FOLLOW, F.lit(0))
-        own = followed.select(*FOLLOW, F.lit(None))
+        related = blocked_join(own.toDF("user_id", "start"), steps, ["start"])
         unfollowed = (
-            related.union(popular)
-            .union(own)
-            .groupBy(*FOLLOW)
+            related.select("user_id", "rank", "chance")
+            .union(_leading_ranks(followed, limit).withColumn("chance", F.lit(0)))
+            .union(own.withColumn("chance", F.lit(None)))
+            .groupBy("user_id", "rank")
             .agg(F.sum("chance").alias("chances"), F.bool_or(F.isnull("chance")).alias("is_own"))
             .where("not is_own")
         )
         personal = PERSONAL_WEIGHT * F.col("chances") / CHANCE_UNIT / F.sqrt("size")
         return (
-            join_groups(unfollowed, sizes, ["user_id"])
-            .join(self.popularity, "feed_url")
+            join_groups(unfollowed, shelf_sizes(followed), ["user_id"])
+            .join(self.popularity, "rank")
             .select(*FOLLOW, (F.col("share") + personal).alias("score"), "rank")
         )
 
+    def popular(self, followed: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
+        """user_id and feed_url of everyone's `limit` most popular addresses that they lack."""
+        leading = _leading_ranks(followed, limit).join(self.popularity, "rank")
+        unfollowed = leading.join(followed, FOLLOW, "left_anti")
+        return top_per_group(unfollowed, ["user_id"], ["rank"], limit).select(*FOLLOW)
+
     def recommend(self, followed: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
         """Everyone's best `limit` addresses among those they don't follow."""
-        return _best(self.candidates(followed, limit), limit)
+        candidates = self.candidates(followed, limit)
+        listed = top_per_group(candidates, ["user_id"], [F.desc("score"), "rank"], limit)
+        return listed.select("user_id", "position", "feed_url", "score")
 
 
 def hold_out_newest(followed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -118,13 +118,9 @@ def feed_recommendations(feeds: DataFrame, model_dir: str, limit: int = LIST_LEN
     """
     remaining, held_out = hold_out_newest(follows(feeds))
     model = FeedRecommender.fit(remaining).save(model_dir)
-    candidates = materialize(model.candidates(remaining, limit))
-    recommended = _best(candidates, limit)
+    recommended = materialize(model.recommend(remaining, limit))
 
-    lists = {
-        "hit_rate": recommended,
-        "popularity_hit_rate": top_per_group(candidates, ["user_id"], ["rank"], limit),
-    }
+    lists = {"hit_rate": recommended, "popularity_hit_rate": model.popular(remaining, limit)}
     for name, listed in lists.items():
         held_out = held_out.join(listed.select(*FOLLOW, F.lit(1.0).alias(name)), FOLLOW, "left")
     rates = (F.avg(name).alias(name) for name in lists)
@@ -133,35 +129,23 @@ def feed_recommendations(feeds: DataFrame, model_dir: str, limit: int = LIST_LEN
     return recommended
 
 
-def _likely_steps(graph: FollowGraph) -> DataFrame:
-    """address_a, address_b and `chance` of every step that counts, between shared addresses.
-
-    Huge shelves together give less than half the chance that a step needs. So only the others
-    are paired up, and the huge ones are asked about the steps that have the other half.
-    """
-    step, is_huge = ["address_a", "followers_a", "address_b"], F.col("size") > 2 * RAREST_STEP
-    edges, measured = materialize_measured(
-        with_shelf_size(graph.edges).where("followers > 1"), on_huge_shelves=F.count_if(is_huge)
+def _steps(graph: FollowGraph) -> DataFrame:
+    """address_a, address_b and `chance` of a step, for all addresses that share a shelf."""
+    edges = materialize(with_shelf_size(graph.edges))
+    paired = blocked_self_join(edges, ["user_id", "size"]).where("address_a != address_b")
+    summed = paired.groupBy("address_a", "followers_a", "address_b").agg(
+        F.sum(F.expr(f"{CHANCE_UNIT} div size")).alias("votes")
     )
-    vote = F.expr(f"{CHANCE_UNIT} div size").alias("votes")
     chance = F.expr(f"votes div (followers_a + {PRIOR_FOLLOWERS})")
-
-    def at_least(one_in: int, votes: DataFrame) -> DataFrame:
-        summed = votes.groupBy(*step).agg(F.sum("votes").alias("votes"))
-        return summed.where(chance * one_in >= CHANCE_UNIT)
-
-    paired = blocked_self_join(edges.where(~is_huge), ["user_id", "size"])
-    votes = paired.where("address_a != address_b").select(*step, vote)
-    if measured["on_huge_shelves"]:
-        votes = materialize(at_least(2 * RAREST_STEP, votes))
-        asked = followers_of_both(votes.select(*step), edges.where(is_huge))
-        votes = votes.union(asked.select(*step, vote))
-    return at_least(RAREST_STEP, votes).select("address_a", "address_b", chance.alias("chance"))
+    return summed.select("address_a", "address_b", chance.alias("chance"))
 
 
-def _best(candidates: DataFrame, limit: int) -> DataFrame:
-    listed = top_per_group(candidates, ["user_id"], [F.desc("score"), "rank"], limit)
-    return listed.select("user_id", "position", "feed_url", "score")
+def _leading_ranks(followed: DataFrame, limit: int) -> DataFrame:
+    """user_id and `rank` up to n + `limit` for a user with n follows, dealt out one per follow."""
+    numbered = Groups.measured(followed, "user_id").numbered(followed, ["feed_id"], "number")
+    first = F.explode(F.sequence(F.lit(0), F.lit(limit))).alias("rank")
+    ranks = shelf_sizes(followed).select("user_id", first)
+    return ranks.union(numbered.select("user_id", F.col("number") + limit))
 
 
 def run_feed_recommender(

@@ -53,7 +53,7 @@ def test_recommendations_are_full_personal_and_beat_popularity(spark, data_dir,
     assert_same_rows(rows_of(loaded.recommend(remaining)), rows)
 
 
-def test_every_likely_step_counts_with_the_votes_of_huge_shelves_too(spark, tmp_path):
+def test_every_step_counts_with_the_votes_of_huge_shelves_too(spark, tmp_path):
     shelves = [range(40)] * 5 + [range(30, 100)] * 3 + [range(450)] * 2
     followed = [(user, str(url)) for user, shelf in enumerate(shelves) for url in shelf]
     rows = [feed(number, user, url=url) for number, (user, url) in enumerate(followed)]
@@ -64,12 +64,35 @@ def test_every_likely_step_counts_with_the_votes_of_huge_shelves_too(spark, tmp_
         votes = sum(recommender.CHANCE_UNIT // len(shelf) for shelf in holders if end in shelf)
         return votes // (len(holders) + recommender.PRIOR_FOLLOWERS)
 
-    steps = [(str(a), str(b), chance(a, b)) for a, b in permutations(range(110), 2)]
-    needed = recommender.CHANCE_UNIT / recommender.RAREST_STEP
-    likely = [step for step in steps if step[2] >= needed]
-    assert sum(start == "0" for start, *_ in likely) == 39
+    steps = [(str(a), str(b), chance(a, b)) for a, b in permutations(range(450), 2)]
     model = recommender.FeedRecommender.fit(follows(feeds))
-    assert sorted(model.neighbours.collect()) == sorted(likely)
+    assert sorted(model.neighbours.collect()) == sorted(steps)
+
+
+def test_lists_sum_rare_steps_and_those_to_addresses_with_one_follower(spark, tmp_path, hot_groups):
+    rng = Random(0)
+    shelves = [{"hot", *map(str, rng.sample(range(120), rng.randint(1, 30)))} for _ in range(20)]
+    followed = [(user, url) for user, shelf in enumerate(shelves) for url in sorted(shelf)]
+    rows = [feed(number, user, url=url) for number, (user, url) in enumerate(followed)]
+    followers = Counter(url for _, url in followed)
+    assert 1 in followers.values()
+    votes = Counter()
+    for shelf in shelves:
+        votes.update(dict.fromkeys(permutations(shelf, 2), recommender.CHANCE_UNIT // len(shelf)))
+
+    def score(shelf: set[str], url: str) -> float:
+        steps = (votes[own, url] // (followers[own] + recommender.PRIOR_FOLLOWERS) for own in shelf)
+        personal = recommender.PERSONAL_WEIGHT * sum(steps) / recommender.CHANCE_UNIT
+        return followers[url] / len(shelves) + personal / len(shelf) ** 0.5
+
+    expected = {
+        (user, url): score(shelf, url)
+        for user, shelf in enumerate(shelves)
+        for url in followers.keys() - shelf
+    }
+    table = follows(read_table(spark, write_tables(tmp_path, {"feeds": rows}), "feeds"))
+    listed = recommender.FeedRecommender.fit(table).recommend(table, len(followers)).collect()
+    assert {(row.user_id, row.feed_url): row.score for row in listed} == pytest.approx(expected)
 
 
 def test_star_predictions_rank_stars_high_without_peeking(spark, sample_dir, tmp_path):
