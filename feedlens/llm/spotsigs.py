@@ -43,17 +43,20 @@ class SpotSigs:
     """A signature holds an anchor and `chain` content words, taking every `distance`-th one.
 
     Words are runs of letters and digits, with A-Z in lower case. A chain ends early with the text.
-    In a text without any of the `anchors`, every word is one. Likeness counts from `percent` on.
+    In a stretch without any of the `anchors`, every word is one if the stretch has `gap` words or
+    more, or at least half of the text's content words. Stretches also end at the edges of a line
+    with anchors, so that a menu never joins the prose beside it. Likeness counts from `percent` on.
     """
 
     anchors: tuple[str, ...] = COMMON_WORDS
     chain: int = 3
     distance: int = 1
     percent: int = 80
+    gap: int = 16
 
     def __post_init__(self) -> None:
-        if min(self.chain, self.distance) < 1 or not 0 < self.percent <= 100:
-            raise SettingsError("chain and distance must be positive, and percent 1 to 100")
+        if min(self.chain, self.distance, self.gap) < 1 or not 0 < self.percent <= 100:
+            raise SettingsError("chain, distance and gap must be positive, and percent 1 to 100")
 
     @property
     def partition_starts(self) -> list[int]:
@@ -69,13 +72,16 @@ class SpotSigs:
 
     def sets(self, texts: pa.Array) -> Ragged:
         """Each text's distinct signatures."""
-        words = word_hashes(texts, LETTER_OR_DIGIT)
+        octets = Ragged.of_texts(texts)
+        parts, first_lines = octets.cut(octets.values[:-1] == ord("\n"))
+        lines = word_hashes(parts, LETTER_OR_DIGIT)
+        words = Ragged(lines.values, lines.offsets[first_lines])
         rows = words.rows
         anchors = word_hashes(pa.array(self.anchors, pa.string()), LETTER_OR_DIGIT).values
         is_common = np.asarray(pc.is_in(words.values, pa.array(anchors)))
-        spots = np.flatnonzero(is_common | (words.where(is_common).lengths == 0)[rows])
-
         content = words.where(~is_common)
+        spots = np.flatnonzero(is_common | self._in_gap(words, lines, is_common))
+
         following, ends = np.cumsum(~is_common)[spots], content.offsets[rows[spots] + 1]
         steps = range(self.distance - 1, self.chain * self.distance, self.distance)
         hashes = chained(mixed(words.values[spots]), content.values, following, ends, steps)
@@ -118,6 +124,18 @@ class SpotSigs:
         placed = indexed.withColumn("partition", F.explode(F.sequence(own, own + 1)))
         return placed.select(F.xxhash64("partition", "signature").alias("bucket"), "doc_id")
 
+    def _in_gap(self, words: Ragged, lines: Ragged, is_common: np.ndarray) -> np.ndarray:
+        """Whether each word lies in a stretch that anchors itself, or opens such a stretch."""
+        opens = np.append(is_common, True)
+        prose = np.flatnonzero(lines.where(is_common).lengths)
+        opens[words.offsets] = opens[lines.offsets[prose]] = opens[lines.offsets[prose + 1]] = True
+        bounds = np.flatnonzero(opens)
+        starts, spans = bounds[:-1], np.diff(bounds)
+        lengths = spans - is_common[starts]
+        rows = np.searchsorted(words.offsets, starts, "right") - 1
+        n_content = words.lengths - words.where(is_common).lengths
+        return np.repeat((lengths >= self.gap) | (2 * lengths >= n_content[rows]), spans)
+
 
 def fingerprints(
     docs: DataFrame,

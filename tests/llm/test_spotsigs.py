@@ -1,6 +1,7 @@
 """Fingerprints, their likeness and their classes equal those worked out on plain word tuples."""
 
 import re
+from itertools import groupby
 
 import pyarrow as pa
 import pytest
@@ -12,18 +13,24 @@ from feedlens.llm.spotsigs import SpotSigs, fingerprints, matching_classes
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, components, documents, edited, odd_rows, prose
 
-TEXTS = st.lists(st.sampled_from(["the", "The", "of,", "cat", "dog!", "é", "7", "-"])).map(" ".join)
+PIECES = ["the", "The", "of,", "cat", "dog!", "é", "7", "-", "\n"]
+TEXTS = st.lists(st.sampled_from(PIECES)).map(" ".join)
 
 
 def spots(text: str | None, method: SpotSigs) -> set[tuple]:
-    words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").encode().lower().decode())
-    content = [word for word in words if word not in method.anchors]
+    words = []
+    for line in (text or "").encode().lower().decode().split("\n"):
+        own = re.findall(r"[a-z0-9\x80-\U0010ffff]+", line)
+        words += [None, *own, None] if set(own) & set(method.anchors) else own
+    content = [word for word in words if word and word not in method.anchors]
     found, passed = set(), 0
-    for word in words:
-        passed += word not in method.anchors
-        if word in method.anchors or len(content) == len(words):
-            following = content[passed : passed + method.chain * method.distance]
-            found.add((word, *following[method.distance - 1 :: method.distance]))
+    for is_common, group in groupby(words, lambda word: word and word in method.anchors):
+        stretch = list(filter(None, group))
+        for word in stretch:
+            passed += not is_common
+            if is_common or len(stretch) >= min(method.gap, len(content) / 2):
+                following = content[passed : passed + method.chain * method.distance]
+                found.add((word, *following[method.distance - 1 :: method.distance]))
     return found
 
 
@@ -36,7 +43,11 @@ def likeness(one: set, other: set, percent: int) -> float:
 @given(
     st.lists(st.tuples(TEXTS, TEXTS), min_size=1),
     st.builds(
-        SpotSigs, chain=st.integers(1, 3), distance=st.integers(1, 2), percent=st.integers(1, 100)
+        SpotSigs,
+        chain=st.integers(1, 3),
+        distance=st.integers(1, 2),
+        percent=st.integers(1, 100),
+        gap=st.integers(1, 16),
     ),
 )
 def test_pruning_never_changes_a_likeness(pairs, method):
@@ -45,6 +56,21 @@ def test_pruning_never_changes_a_likeness(pairs, method):
     assert found.tolist() == expected
 
 
+@pytest.mark.parametrize("length, place", [(100, 0), (100, 20), (100, 50), (100, 100), (8, 4)])
+def test_one_common_word_leaves_the_signatures_of_the_rest(length, place):
+    words = [f"item{number}" for number in range(length)]
+    texts = " ".join(words), " ".join([*words[:place], "the", *words[place:]])
+    plain, anchored = (set(SpotSigs().sets(pa.array([text])).values) for text in texts)
+    assert len(plain) == length and plain < anchored
+
+
+def test_a_list_is_recognised_when_prose_replaces_half_of_it():
+    method, words = SpotSigs(), [f"item{number}" for number in range(100)]
+    texts = "\n".join(words), "\n".join([*words[:50], prose(0, 80)])
+    whole, halved = (set(method.sets(pa.array([text])).values) for text in texts)
+    assert len(whole & halved) == 50 - method.chain
+
+
 def test_fingerprints_of_odd_rows_ignore_menus_but_not_the_end_of_a_text(spark):
     method = SpotSigs(percent=5)
     docs = documents(spark, odd_rows()).withColumns(
