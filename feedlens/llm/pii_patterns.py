@@ -44,6 +44,9 @@ GENERATORS = (
 # Generators start at every token, so that their spans overlap, but only this near to a trigger.
 REACH = 128
 
+# A secret may be of any length, so each whole run is proposed too. It's read once, from its start.
+WHOLE_RUN = r"(?<![\w-])[_-]*+(?=[a-z_-]*+\d)(?=[\d_-]*+[a-z])([\w-]{20,}+)"
+
 # Words that announce each kind, and words that announce a harmless look-alike.
 CUES = {
     "email": ("email", "mail", "contact", "write", "courriel", "correo"),
@@ -100,9 +103,10 @@ def luhn_remainder(digits: str) -> int:
 
 
 def candidate_spans(text: str) -> list[Span]:
-    """Everything that any generator matches from the start of a token to the end of one."""
+    """Whole runs, and all that a generator matches from the start of a token to the end of one."""
     starts = list(_token_starts(text))
-    found = set()
+    runs = re.finditer(WHOLE_RUN, text, re.ASCII | re.IGNORECASE)
+    found = {Span("secret", *run.span(1)) for run in runs}
     for kind, pattern in GENERATORS:
         match_at = re.compile(rf"(?:{pattern})(?![a-z\d])", re.ASCII | re.IGNORECASE).match
         found.update(Span(kind, *match.span()) for at in starts if (match := match_at(text, at)))
