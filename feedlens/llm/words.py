@@ -1,4 +1,4 @@
-"""Words, and runs of words, as 64-bit hashes."""
+"""Words as strings, and words and runs of words as 64-bit hashes."""
 
 from __future__ import annotations
 
@@ -39,6 +39,17 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray = NOT_BLANK) -> Ragged:
     return Ragged(hashes, np.searchsorted(starts, offsets))
 
 
+def lower_case_runs(content: Ragged, inside: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """The longest runs of the bytes marked `inside`, A-Z in lower case, and each text's first."""
+    continues = np.zeros(len(inside) + 1, bool)
+    continues[1:] = inside
+    continues[content.offsets] = False
+    opens = inside & ~continues[:-1]
+    letters = LOWER_CASE.take(content.values[inside])
+    runs = Ragged(letters, np.append(np.flatnonzero(opens[inside]), len(letters)))
+    return runs, np.searchsorted(np.flatnonzero(opens), content.offsets)
+
+
 def chained(
     seeds: np.ndarray, words: np.ndarray, firsts: np.ndarray, ends: np.ndarray, steps: range
 ) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from itertools import combinations
 from random import Random
@@ -92,3 +93,31 @@ def components(sets: dict[int, set], percent: int) -> dict[int, int]:
             if low != high:
                 smallest = {key: low if found == high else found for key, found in smallest.items()}
     return smallest
+
+
+def letter_runs(text: str | None) -> list[str]:
+    """Runs of ASCII and Latin-1 letters, with only A-Z in lower case."""
+    return re.findall("[a-z\xc0-\xff]+", (text or "").encode().lower().decode())
+
+
+def variant_rows(counts: dict[str, int]) -> list[tuple]:
+    """Word, form, root, n, n_near and form_n, from trying to drop every letter of every word."""
+    near, with_gap = {word: set() for word in counts}, defaultdict(list)
+    for word in counts:
+        for place in range(len(word)):
+            rest = word[:place] + word[place + 1 :]
+            alike = with_gap[place, hash(rest)]
+            for other in [*alike, *near.keys() & {rest}]:
+                near[word].add(other)
+                near[other].add(word)
+            alike.append(word)
+    best = {word: min(near[word], key=lambda w: (-counts[w], w), default=word) for word in counts}
+    forms = {word: form for word, form in best.items() if counts[form] >= 2 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return sorted(
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    )
