@@ -26,3 +26,30 @@ WITH RECURSIVE worded AS (
 SELECT doc_id, (SELECT count(*) FROM shingled s WHERE s.doc_id = r.doc_id) AS n_shingles,
        min(other) AS component_id, min(other) = doc_id AS kept
 FROM reached r GROUP BY doc_id"""
+
+BEST_MATCHES = r"""
+WITH texts AS (
+    SELECT true AS is_document, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT DISTINCT false, item_id, text FROM benchmark
+), terms AS (
+    SELECT is_document, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE is_document GROUP BY id, term
+), totals AS (
+    SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS terms FROM postings
+), scores AS (
+    SELECT q.id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 12 * (75 + (25 * n * documents) // terms)))
+    )::BIGINT AS score
+    FROM terms q JOIN postings USING (term), totals WHERE NOT is_document GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20"""
