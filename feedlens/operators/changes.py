@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.sources.schemas import SCHEMAS
-from feedlens.storage.keyed import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -44,18 +43,15 @@ class ChangeLog:
         """`base` after a whole log of changes."""
         return self.overlaid(base, self.winners(changes))
 
-    def record(self, stored: KeyedTable, changes: DataFrame) -> DataFrame:
-        """Store the changes that beat what is stored for their id, and return those.
+    def merged(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
+        """Of two tables of winning changes, the later change of each id. A null change_id loses.
 
         Deletes are kept like any other winner, so that an older change can't revive a row.
         """
-        winners = self.winners(changes)
-        if stored.exists:
-            earlier = stored.read(changes.select(F.col(self.key).alias("id")))
-            known = earlier.where(F.isnotnull("change_id")).selectExpr("id", "change_id as known")
-            is_newer = F.isnull("known") | (F.col("change_id") > F.col("known"))
-            winners = winners.join(known, "id", "left").where(is_newer).drop("known")
-        return stored.upsert(winners)
+        known = stored.selectExpr("id as other_id", "change_id as other_change").dropna()
+        is_outdated = F.expr("id = other_id and change_id <= other_change")
+        newer = winners.join(known, is_outdated, "left_anti")
+        return stored.join(newer.select("id"), "id", "left_anti").unionByName(newer)
 
 
 FEED_LOG = ChangeLog(name="feed_changes", table="feeds", key="feed_id")

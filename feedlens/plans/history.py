@@ -15,8 +15,7 @@ from feedlens.operators.changes import ENTRY_LOG
 from feedlens.operators.groups import Groups, highest, lowest
 from feedlens.operators.joins import restricted
 from feedlens.sources.tables import read_tables
-from feedlens.storage.keyed import KeyedTable
-from feedlens.storage.scratch import output_folder, scratch_scope
+from feedlens.storage.scratch import output_folder
 from feedlens.storage.table_set import TableSet
 
 HISTORY = "subscription_history"
@@ -27,25 +26,25 @@ FEED_VALUES = ("user_id", "category_id", "title", "feed_url", "site_url")
 class StoredEntries:
     """A stored copy of the entries table that takes batches of changes, in any order.
 
-    A merge rewrites only the partitions that hold its ids. Deleted ids stay as markers. Until a
-    merge commits, readers see the state before it, and running it again is harmless.
+    A merge joins the table with the batch and writes it anew, so it suits large batches; small and
+    frequent ones are a job for `streaming.tables`. Deleted ids stay as markers. Until a merge
+    commits, readers see the state before it, and running it again is harmless.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.state = TableSet(spark, folder)
-        self._entries = KeyedTable(self.state, ENTRY_LOG.table, "id")
 
     def create(self, entries: DataFrame) -> None:
         """Store the rows that changes apply to, in place of anything stored before."""
         unchanged = {"change_id": F.lit(None).cast("long"), "op": F.lit("insert")}
-        self._entries.replace(entries.withColumns(unchanged))
+        self.state.replace(ENTRY_LOG.table, entries.withColumns(unchanged))
         self.state.commit()
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of inserts, updates and deletes."""
         self.state.reload()
-        with scratch_scope():
-            ENTRY_LOG.record(self._entries, changes)
+        merged = ENTRY_LOG.merged(self.state.read(ENTRY_LOG.table), ENTRY_LOG.winners(changes))
+        self.state.replace(ENTRY_LOG.table, merged)
         self.state.commit()
 
     def read(self) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.operators.joins import Lookup
 from feedlens.settings import require_present
 from feedlens.sources.schemas import READER_KEYS, SCHEMAS
+from feedlens.storage.batch_log import NO_FILE_IS_TOO_OLD
 from feedlens.storage.files import below, is_file, is_folder
 from feedlens.storage.scratch import qualified
 
@@ -53,8 +54,7 @@ def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One table as a stream: the files that it holds now, then those that are added to it."""
-    # By default Spark would ignore a late file that is a week older than the newest one.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**NO_FILE_IS_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     location = qualified(spark, table_location(data_dir, name))

@@ -1,11 +1,11 @@
-"""Parquet tables that a job changes together, all or nothing."""
+"""Parquet tables that a job replaces together, all or nothing."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedlens.session import concurrently
@@ -13,14 +13,13 @@ from feedlens.storage.files import below, children, is_file, read_bytes, write_f
 from feedlens.storage.scratch import OwnFolder, qualified
 
 COMMIT_FILE = "_current.json"
-PARTITION = "stored_partition"
 
 
 class TableSet:
     """Named tables in one folder, with a single writer.
 
-    Every write goes to a new subfolder, and `commit` replaces one small file that names the
-    current subfolders and holds the job's `notes`. A job that stops earlier changes nothing.
+    A table is a plain Parquet folder under a new name, and `commit` replaces one small file that
+    points to the current ones and holds the job's `notes`. A job that stops before changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -36,52 +35,41 @@ class TableSet:
         self.batch_id: int | None = committed.get("batch_id")
         self.notes: dict[str, dict] = committed.get("notes", {})
         self._tables: dict[str, dict] = committed.get("tables", {})
-        self._committed_parts = self._parts()
+        self._committed = self._subfolders()
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    @property
+    def names(self) -> list[str]:
+        """The names of all tables."""
+        return list(self._tables)
+
     @property
     def is_empty(self) -> bool:
         """Whether there is no table yet."""
         return not self._tables
 
-    def partitions(self, name: str) -> list[int]:
-        """The numbers of a table's partitions."""
-        return list(map(int, self._tables[name]["parts"])) if name in self else []
-
-    def read(self, name: str, partitions: Iterable[int] | None = None) -> DataFrame:
-        """A table or some of its partitions, this handle's uncommitted writes included."""
+    def read(self, name: str, *alike: str) -> DataFrame:
+        """A table, or several with the same columns, this handle's uncommitted writes included."""
         if name not in self:
             raise FileNotFoundError(f"{self.folder} holds no complete table {name!r}")
-        parts, schema = self._tables[name]["parts"], self._tables[name]["schema"]
-        wanted = parts if partitions is None else parts.keys() & map(str, partitions)
-        locations = (below(self.folder, parts[number]) for number in sorted(wanted))
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*locations)
+        reader = self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"]))
+        subfolders = (self._tables[table]["subfolder"] for table in (name, *alike))
+        return reader.parquet(*(below(self.folder, subfolder) for subfolder in subfolders))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Set all rows of a table, as its partition 0, and return them as stored."""
-        folder = self._new_folder(name)
+        """Set all rows of a table, and return them as stored."""
+        folder = OwnFolder(self.folder, name)
+        self._written.append(folder)
         rows.write.parquet(folder.location)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": {"0": folder.name}}
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "subfolder": folder.name}
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """`replace` several tables side by side."""
         concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
-    def replace_partitions(
-        self, name: str, replaced: Iterable[int], rows: DataFrame, partition: Column
-    ) -> None:
-        """Put `rows`, each in its `partition`, in place of the partitions `replaced`."""
-        folder = self._new_folder(name)
-        placed = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
-        placed.write.partitionBy(PARTITION).parquet(folder.location)
-        kept = map(str, set(self.partitions(name)).difference(replaced))
-        parts = {number: self._tables[name]["parts"][number] for number in kept}
-        parts |= {part.partition("=")[2]: part for part in self._parts_in(folder.name)}
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
-
     def commit(self, batch_id: int | None = None) -> None:
         """Make all writes visible at once, noting the stream batch that they belong to.
 
@@ -92,29 +80,16 @@ class TableSet:
             self.batch_id = batch_id
         state = {"batch_id": self.batch_id, "notes": self.notes, "tables": self._tables}
         write_file(below(self.folder, COMMIT_FILE), [json.dumps(state, indent=1).encode()])
-        in_use = {part.partition("/")[0] for part in self._committed_parts | self._parts()}
-        self._committed_parts = self._parts()
+        in_use, self._committed = self._committed | self._subfolders(), self._subfolders()
         for folder in [folder for folder in self._written if folder.name not in in_use]:
             folder.remove()
             self._written.remove(folder)
 
     def leftovers(self) -> list[str]:
         """The locations of table versions that the commit doesn't name, for a person to remove."""
-        current = self._committed_parts
-        in_use = {part.partition("/")[0] for part in current}
         found = (child.name for child in children(self.folder) if child.is_folder)
         versions = {name for name in found if name.rpartition("-")[0] in self}
-        partitions = {part for name in versions & in_use for part in self._parts_in(name)}
-        return sorted(below(self.folder, part) for part in versions - in_use | partitions - current)
-
-    def _parts(self) -> set[str]:
-        return {part for table in self._tables.values() for part in table["parts"].values()}
-
-    def _parts_in(self, name: str) -> list[str]:
-        found = children(below(self.folder, name))
-        return [below(name, child.name) for child in found if child.name.startswith(PARTITION)]
+        return sorted(below(self.folder, name) for name in versions - self._committed)
 
-    def _new_folder(self, name: str) -> OwnFolder:
-        folder = OwnFolder(self.folder, name)
-        self._written.append(folder)
-        return folder
+    def _subfolders(self) -> set[str]:
+        return {table["subfolder"] for table in self._tables.values()}

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import MINUTE, micros_between, shifted, utc_hour
@@ -10,99 +13,124 @@ from feedlens.operators.groups import Groups, highest
 from feedlens.operators.joins import join_groups
 from feedlens.plans.lookups import with_owner
 from feedlens.sources.tables import read_stream, read_table
-from feedlens.storage.keyed import KeyedTable, TimedTable
+from feedlens.storage.batch_log import BatchLog, latest
 from feedlens.storage.scratch import materialize, output_folder
-from feedlens.streaming.job import StreamJob, earliest
+from feedlens.streaming.job import Step, StreamJob, appending, earliest, recalling, side_by_side
 
 SESSION_GAP = 30 * MINUTE
 
+HOURLY_COUNTS = {
+    "inserts": "op = 'insert'",
+    "updates": "op = 'update'",
+    "deletes": "op = 'delete'",
+    "starred_changes": "op != 'delete' and starred",
+}
+
 
 class OwnedChanges(StreamJob):
-    """A job that attributes changes to the owners of `feeds`, which it stores once, by id."""
+    """A job that attributes changes to the owners of `feeds`, which it keeps in Spark's state."""
 
     def __init__(self, feeds: DataFrame, state_dir: str) -> None:
         super().__init__(feeds.sparkSession, state_dir)
         self._feeds = feeds
-        self._owners = KeyedTable(self.state, "feed_owners", "id")
 
-    def initialize(self) -> None:
-        self._owners.replace(self._feeds.select("id", "user_id"))
+    @abstractmethod
+    def attributed(self, changes: DataFrame, feeds: DataFrame) -> DataFrame:
+        """What to log for a batch of new changes, given the id and user_id of their feeds."""
 
-    def feeds_of(self, batch: DataFrame) -> DataFrame:
-        """id and user_id of the feeds that a batch names."""
-        return self._owners.read(batch.selectExpr("feed_id as id"))
+    def attributing(self, log: BatchLog, changes: DataFrame) -> Step:
+        """The step that drops repeated changes, and logs the others as `attributed`."""
+        owners = self.log("feed_owners", lambda: self._feeds.select("id", "user_id")).stream()
+        new, feed_ids = changes.dropDuplicates(["change_id"]), changes.selectExpr("feed_id as id")
+        return recalling(log, new, feed_ids, owners, self.attributed)
 
 
 class HourlyActivity(OwnedChanges):
     """Inserted, updated and deleted entries per user and UTC hour; null is a user too.
 
-    Spark's own state drops repeated changes. Each batch is counted per feed before it meets the
-    feeds table, which a stream-static join couldn't do, and is then added to the stored hours.
+    Each batch is counted per feed before it meets the owners, so a busy feed is a single row.
     """
 
-    result_table = "hourly_activity"
+    name = "hourly_activity"
+    columns = "user_id long, hour_start timestamp" + "".join(f", {n} long" for n in HOURLY_COUNTS)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def steps(self, changes: DataFrame) -> list[Step]:
         hour = utc_hour("changed_at").alias("hour_start")
-        changes = stream.select("change_id", "op", "feed_id", "starred", hour)
-        return changes.dropDuplicates(["change_id"])
-
-    def apply(self, batch: DataFrame) -> None:
-        op, key = F.col("op"), ["user_id", "hour_start"]
-        counted = {
-            "inserts": op == "insert",
-            "updates": op == "update",
-            "deletes": op == "delete",
-            "starred_changes": (op != "delete") & F.col("starred"),
-        }
-        per_feed = batch.groupBy("feed_id", "hour_start").agg(
-            *(F.count_if(condition).alias(name) for name, condition in counted.items())
-        )
-        hours = with_owner(per_feed, self.feeds_of(batch), "left").select(*key, *counted)
-        stored = TimedTable(self.state, self.result_table, "hour_start")
-        if stored.exists:
-            hours = materialize(hours)
-            hours = hours.unionByName(stored.read(hours.select(*key)))
-        totals = hours.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counted))
-        stored.upsert(totals, ["user_id"])
+        narrow = changes.select("change_id", "op", "feed_id", "starred", hour)
+        increments = self.empty_log("increments", self.columns)
+        totals = Step(_summed_by_hour(increments.stream()), self._hours.append)
+        return [self.attributing(increments, narrow), totals]
+
+    def attributed(self, changes: DataFrame, feeds: DataFrame) -> DataFrame:
+        counts = (F.count_if(F.expr(test)).alias(name) for name, test in HOURLY_COUNTS.items())
+        per_feed = changes.groupBy("feed_id", "hour_start").agg(*counts)
+        return _summed_by_hour(with_owner(per_feed, feeds, "left"))
+
+    def result(self) -> DataFrame:
+        return latest(self._hours.read(), "user_id", "hour_start")
+
+    @cached_property
+    def _hours(self) -> BatchLog:
+        return self.empty_log(self.name, self.columns)
 
 
 class ReadingSessions(OwnedChanges):
     """Each person's entry updates, grouped into sessions that a longer pause than `gap` ends.
 
-    A late change can join two sessions. So the changes are kept, and a batch redoes a person's
-    sessions from the first one that it could touch.
+    A late change can join two sessions, which Spark's session windows allow only with a watermark
+    or by putting out all sessions every time. So a batch redoes a person's sessions from the first
+    one that it could touch, and logs those that were absorbed with no changes. Both logs repeat
+    their time as `micros`, by which Parquet skips all earlier files.
     """
 
-    result_table = "reading_sessions"
+    name = "reading_sessions"
+    key = ("user_id", "session_start")
 
     def __init__(self, feeds: DataFrame, state_dir: str, gap_micros: int = SESSION_GAP) -> None:
         super().__init__(feeds, state_dir)
         self.gap = gap_micros
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        updates = stream.where(F.col("op") == "update")
-        return updates.select("change_id", "feed_id", "entry_id", "starred", "changed_at")
-
-    def apply(self, batch: DataFrame) -> None:
-        reads = TimedTable(self.state, "reads", "changed_at")
-        sessions = TimedTable(self.state, self.result_table, "session_end")
-        owned = with_owner(batch.distinct(), self.feeds_of(batch)).drop("feed_id")
-        arrived = reads.upsert(owned, ["change_id"])
-        if not sessions.exists:
-            sessions.replace(self._sessions(arrived))
-            return
+    def steps(self, changes: DataFrame) -> list[Step]:
+        updates = changes.where(F.col("op") == "update")
+        updates = updates.select("change_id", "feed_id", "entry_id", "starred", "changed_at")
+        redoing = appending(self._log, self._reads.stream(), self._redone)
+        return [self.attributing(self._reads, updates), redoing]
+
+    def attributed(self, changes: DataFrame, feeds: DataFrame) -> DataFrame:
+        return with_owner(changes, feeds).withColumn("micros", F.unix_micros("changed_at"))
+
+    def result(self) -> DataFrame:
+        return self._standing(self._log.read())
+
+    @cached_property
+    def _reads(self) -> BatchLog:
+        columns = "change_id long, entry_id long, starred boolean, changed_at timestamp"
+        return self.empty_log("reads", f"user_id long, {columns}, micros long")
+
+    @cached_property
+    def _log(self) -> BatchLog:
+        times = "session_start timestamp, session_end timestamp"
+        counts = "changes long, entry_count long, starred_entries long"
+        return self.empty_log(self.name, f"user_id long, {times}, {counts}, micros long")
+
+    def _standing(self, logged: DataFrame) -> DataFrame:
+        return latest(logged, *self.key).where("changes > 0").drop("micros")
+
+    def _redone(self, arrived: DataFrame) -> DataFrame | None:
         first = earliest(arrived, "changed_at")
         if first is None:
-            return
+            return None
         starts = arrived.groupBy("user_id").agg(F.min("changed_at").alias("since"))
-        recent = join_groups(sessions.since(first - self.gap), starts, ["user_id"])
-        reopened = materialize(recent.where(shifted("session_end", self.gap) >= F.col("since")))
-        starts = starts.union(reopened.select("user_id", "session_start"))
+        recent = self._standing(self._log.read().where(F.col("micros") >= first - self.gap))
+        reaches = shifted("session_end", self.gap) >= F.col("since")
+        reopened = materialize(join_groups(recent, starts, ["user_id"]).where(reaches))
+        starts = starts.union(reopened.select(*self.key))
         starts = materialize(starts.groupBy("user_id").agg(F.min("since").alias("since")))
-        theirs = join_groups(reads.since(earliest(starts, "since")), starts, ["user_id"])
-        redone = self._sessions(materialize(theirs.where("changed_at >= since")))
-        sessions.upsert(redone, ["user_id"], cleared=reopened)
+        reads = self._reads.read().where(F.col("micros") >= earliest(starts, "since"))
+        theirs = join_groups(reads, starts, ["user_id"]).where("changed_at >= since")
+        emptied = reopened.select(*self.key, "session_end", F.lit(0).alias("changes"))
+        sessions = side_by_side(self._sessions(materialize(theirs)), emptied)
+        return sessions.withColumn("micros", F.unix_micros("session_end"))
 
     def _sessions(self, reads: DataFrame) -> DataFrame:
         by_user, order = Groups.measured(reads, "user_id"), ["changed_at", "change_id"]
@@ -131,46 +159,58 @@ class ReadingSessions(OwnedChanges):
 class StarEvents(StreamJob):
     """A log of the changes that set or ended a star: 'star', 'unstar', or 'removed' by a delete.
 
-    A late change takes its place by change_id, and the events of its entry are worked out anew.
+    Spark's state holds an id, a time and a word for each change of an entry. So a late change takes
+    its place by change_id, and the events of its entry are logged anew.
     """
 
-    result_table = "star_events"
+    name = "star_events"
 
     def __init__(self, entries: DataFrame, state_dir: str) -> None:
         super().__init__(entries.sparkSession, state_dir)
         self._entries = entries
-        self._steps = KeyedTable(self.state, "star_steps", "entry_id")
-
-    def initialize(self) -> None:
-        stars = self._entries.where("starred").selectExpr(
-            "bigint(null) as change_id",
-            "id as entry_id",
-            "'star' as event",
-            "timestamp(null) as changed_at",
+
+    def steps(self, changes: DataFrame) -> list[Step]:
+        stars = self.log("first_stars", lambda: self._entries.where("starred").select("id"))
+        kind = F.when(F.col("op") == "delete", "removed").when(F.col("starred"), "star")
+        event = kind.otherwise("unstar").alias("event")
+        steps = side_by_side(
+            stars.stream().selectExpr("id as entry_id", "'star' as event"),
+            changes.select("entry_id", "change_id", "changed_at", event),
         )
-        self._steps.replace(stars)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        event = F.when(F.col("op") == "delete", "removed").when(F.col("starred"), "star")
-        named = event.otherwise("unstar").alias("event")
-        return stream.select("change_id", "entry_id", named, "changed_at")
-
-    def apply(self, batch: DataFrame) -> None:
-        touched = self._steps.upsert(batch.distinct(), ["change_id"]).select("entry_id")
-        steps = materialize(self._steps.read(touched))
-        ordered = Groups.measured(steps, "entry_id").before(
-            steps, ["change_id"], previous=highest(F.struct("change_id", "event"))
+        history = F.sort_array(F.collect_set(F.struct("change_id", "event", "changed_at")))
+
+        def flips(step: Column, place: Column) -> Column:
+            was_starred = F.get("history", place - 1)["event"].eqNullSafe("star")
+            return step["change_id"].isNotNull() & (was_starred != (step["event"] == "star"))
+
+        events = (
+            steps.groupBy("entry_id")
+            .agg(history.alias("history"))
+            .where("element_at(history, -1).change_id is not null")
+            .select("entry_id", F.inline_outer(F.filter("history", flips)))
         )
-        flips = F.col("previous.event").eqNullSafe("star") != (F.col("event") == "star")
-        events = ordered.where(flips & F.isnotnull("change_id")).drop("previous")
-        KeyedTable(self.state, self.result_table, "entry_id").upsert(events, cleared=touched)
+        return [Step(events, self._events.append)]
+
+    def result(self) -> DataFrame:
+        return latest(self._events.read(), "entry_id").dropna(subset="event")
+
+    @cached_property
+    def _events(self) -> BatchLog:
+        """An entry without events has one blank row, which cancels any that it had before."""
+        columns = "change_id long, entry_id long, event string, changed_at timestamp"
+        return self.empty_log(self.name, columns)
+
+
+def _summed_by_hour(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in HOURLY_COUNTS)
+    return counts.groupBy("user_id", "hour_start").agg(*sums)
 
 
 def run_stream_hourly_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count the entry changes that have arrived, per user and hour."""
-    state_dir = output_folder(spark, HourlyActivity.result_table, output_dir)
+    state_dir = output_folder(spark, HourlyActivity.name, output_dir)
     job = HourlyActivity(read_table(spark, data_dir, "feeds"), state_dir)
     return job.catch_up(read_stream(spark, data_dir, "entry_changes"))
 
@@ -179,7 +219,7 @@ def run_stream_reading_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Group the reading and starring that has arrived into sessions."""
-    state_dir = output_folder(spark, ReadingSessions.result_table, output_dir)
+    state_dir = output_folder(spark, ReadingSessions.name, output_dir)
     job = ReadingSessions(read_table(spark, data_dir, "feeds"), state_dir)
     return job.catch_up(read_stream(spark, data_dir, "entry_changes"))
 
@@ -188,6 +228,6 @@ def run_stream_star_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the entry changes that have arrived into a log of stars being set and removed."""
-    state_dir = output_folder(spark, StarEvents.result_table, output_dir)
+    state_dir = output_folder(spark, StarEvents.name, output_dir)
     job = StarEvents(read_table(spark, data_dir, "entries"), state_dir)
     return job.catch_up(read_stream(spark, data_dir, "entry_changes"))

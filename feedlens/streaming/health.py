@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.joins import join_groups
+from feedlens.operators.tasks import literal_rows
 from feedlens.plans.refreshes import is_failure, is_healthy, last_success
 from feedlens.settings import REFRESH_INTERVAL_SECONDS, require_count
 from feedlens.sources.tables import read_stream
+from feedlens.storage.files import below
 from feedlens.storage.scratch import output_folder
-from feedlens.streaming.job import StreamJob
+from feedlens.storage.table_set import TableSet
+from feedlens.streaming.job import Step, StreamJob, replacing
 
 
 class LiveRefreshHealth(StreamJob):
@@ -21,7 +24,7 @@ class LiveRefreshHealth(StreamJob):
     a late copy of it can count.
     """
 
-    result_table = "refresh_health"
+    name = "refresh_health"
     jobs_table = "jobs"
     failures_table = "open_failures"
 
@@ -31,8 +34,19 @@ class LiveRefreshHealth(StreamJob):
         require_count("interval_seconds", interval_seconds)
         super().__init__(spark, state_dir)
         self.interval_seconds = interval_seconds
+        self.state = TableSet(spark, below(self.state_dir, "tables"))
 
-    def apply(self, batch: DataFrame) -> None:
+    def steps(self, runs: DataFrame) -> list[Step]:
+        return [replacing(self.state, runs, self._update)]
+
+    def result(self) -> DataFrame:
+        committed = TableSet(self.spark, self.state.folder)
+        if committed.is_empty:
+            columns = "job string, last_success timestamp, healthy boolean, failures_since long"
+            return literal_rows(self.spark, [], columns)
+        return committed.read(self.name)
+
+    def _update(self, batch: DataFrame) -> None:
         seen = batch.groupBy("job").agg(
             last_success().alias("last_success"), F.max("finished_at").alias("last_finish")
         )
@@ -58,7 +72,7 @@ class LiveRefreshHealth(StreamJob):
             is_healthy(age, self.interval_seconds).alias("healthy"),
             F.coalesce("count", F.lit(0)).alias("failures_since"),
         )
-        self.state.replace(self.result_table, health)
+        self.state.replace(self.name, health)
 
     def _with_stored(self, name: str, rows: DataFrame) -> DataFrame:
         return rows.unionByName(self.state.read(name)) if name in self.state else rows
@@ -68,6 +82,6 @@ def run_stream_refresh_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored health of all sites up to date with the run log, and return it."""
-    state_dir = output_folder(spark, LiveRefreshHealth.result_table, output_dir)
+    state_dir = output_folder(spark, LiveRefreshHealth.name, output_dir)
     job = LiveRefreshHealth(spark, state_dir)
     return job.catch_up(read_stream(spark, data_dir, "refresh_runs"))

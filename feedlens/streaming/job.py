@@ -1,36 +1,99 @@
-"""What all streaming jobs share: stored tables that move forward one whole batch at a time."""
+"""What all streaming jobs share.
+
+A job is a short chain of streaming queries in update mode. What a query has to know about a key
+lies in Spark's state store, and each batch appends the rows that it changed to a `BatchLog`, which
+the next query reads as its stream. So a batch writes in proportion to its own size, however large
+the state has become. No watermark is set, as rows count however late they come.
+"""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.operators.changes import ChangeLog
-from feedlens.sources.schemas import SCHEMAS
-from feedlens.sources.tables import read_stream
+from feedlens.operators.tasks import literal_rows
+from feedlens.storage.batch_log import BatchLog
 from feedlens.storage.files import below
 from feedlens.storage.scratch import materialize, qualified, scratch_scope
 from feedlens.storage.table_set import TableSet
 
 
-def read_changes(
-    spark: SparkSession, data_dir: str, *logs: ChangeLog, files_per_batch: int | None = None
-) -> DataFrame:
-    """Change logs as one stream, so that a job sees and commits them together."""
-    streams = (
-        read_stream(spark, data_dir, log.name, files_per_batch).withColumn("log", F.lit(log.name))
-        for log in logs
-    )
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+@dataclass(frozen=True)
+class Step:
+    """One streaming query. After a stop Spark replays its last batch, which `write` must allow for.
+
+    A step that is `fed_back` reads its own log. Every batch then begins with what the one before it
+    wrote, so that the state can hold both a key's newest value and the one last reported.
+    """
+
+    plan: DataFrame
+    write: Callable[[DataFrame, int], None]
+    fed_back: bool = False
+
+
+def appending(
+    log: BatchLog, plan: DataFrame, finish: Callable[[DataFrame], DataFrame | None]
+) -> Step:
+    """Append what `finish` makes of each batch, in plans that adaptive execution can rebalance."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            # Even a batch that is skipped must be read, for Spark to commit its own state.
+            rows = materialize(batch, log.spark)
+            if batch_id not in log and (finished := finish(rows)) is not None:
+                log.append(finished, batch_id)
 
+    return Step(plan, write)
 
-def changes_in(batch: DataFrame, log: ChangeLog) -> DataFrame:
-    """One log's rows in a batch of `read_changes`."""
-    return batch.where(F.col("log") == log.name).select(*SCHEMAS[log.name].names)
+
+def recalling(
+    log: BatchLog,
+    news: DataFrame,
+    keys: DataFrame,
+    memory: DataFrame,
+    finish: Callable[[DataFrame, DataFrame], DataFrame],
+    fed_back: bool = False,
+) -> Step:
+    """`appending`, with a lookup in the state store in place of a join with a whole table.
+
+    `memory` is the stream of a log. `finish` receives a batch of `news`, and the last row of
+    `memory` for at least each of that batch's `keys`.
+    """
+    told = memory.select(*keys.columns, F.struct("*").alias("recalled"))
+    last = F.max_by("recalled", "recalled.batch").alias("recalled")
+    recalled = side_by_side(keys, told).groupBy(*keys.columns).agg(last).select("recalled").dropna()
+
+    def split(rows: DataFrame) -> DataFrame | None:
+        arrived = rows.where("recalled is null").drop("recalled")
+        known = rows.where("recalled is not null").select("recalled.*").drop("batch")
+        return None if arrived.isEmpty() else finish(arrived, known)
+
+    return replace(appending(log, side_by_side(news, recalled), split), fed_back=fed_back)
+
+
+def replacing(tables: TableSet, plan: DataFrame, apply: Callable[[DataFrame], None]) -> Step:
+    """Let `apply` replace small `tables` after each batch, and commit them with the batch's id."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tables.reload()
+        with scratch_scope():
+            rows = materialize(batch, tables.spark)
+            if batch_id != tables.batch_id:
+                apply(rows)
+                tables.commit(batch_id)
+
+    return Step(plan, write)
+
+
+def side_by_side(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables or streams, with nulls in the columns that only others have."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
 def earliest(rows: DataFrame, time: str) -> int | None:
@@ -39,61 +102,53 @@ def earliest(rows: DataFrame, time: str) -> int | None:
 
 
 class StreamJob(ABC):
-    """Keeps the table `result_table`, and any others it needs, current from a stream.
+    """Keeps a result current. Its logs and Spark's checkpoints lie in `state_dir`."""
 
-    All that a batch changes is committed at once, together with the batch's id. After a stop,
-    Spark replays the last batch: it is skipped if it was committed, and otherwise starts from
-    the same state as before. No watermark is set, as rows count however late they come.
-    """
-
-    result_table: str
+    name: str
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
-        self.spark = spark
-        self.state = TableSet(spark, below(str(state_dir), "tables"))
-        self._progress_dir = below(qualified(spark, state_dir), "progress")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming plan whose batches `apply` receives."""
-        return stream
-
-    def initialize(self) -> None:
-        """Write the tables as they are before the first batch. Runs once per state folder."""
+        self.spark, self.state_dir = spark, qualified(spark, state_dir)
 
     @abstractmethod
-    def apply(self, batch: DataFrame) -> None:
-        """Write what one batch changes to `self.state`."""
-
-    def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
-        """Start or resume the job, for instance with processingTime='1 minute'."""
-        self.state.reload()
-        if self.state.is_empty:
-            with scratch_scope():
-                self.initialize()
-                self.state.commit()
-        writer = (
-            self.prepare(stream)
-            .writeStream.foreachBatch(self._process)
-            .option("checkpointLocation", self._progress_dir)
-        )
-        return (writer.trigger(**trigger) if trigger else writer).start()
-
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived, stop, and return the stored result."""
-        self.start(stream, availableNow=True).awaitTermination()
-        if self.result_table not in self.state:
-            self._process(self.spark.createDataFrame([], self.prepare(stream).schema), None)
-        return self.result()
+    def steps(self, *streams: DataFrame) -> list[Step]:
+        """The job's queries. Each reads `streams` or the logs of those before it."""
 
+    @abstractmethod
     def result(self) -> DataFrame:
-        """The result as of the last committed batch."""
-        return TableSet(self.spark, self.state.folder).read(self.result_table)
+        """The result as of the last finished batch."""
+
+    def start(self, *streams: DataFrame, interval: str = "1 second") -> list[StreamingQuery]:
+        """Start or resume all steps, each of which looks for new rows at this interval."""
+        steps = enumerate(self.steps(*streams))
+        return [self._started(number, step, processingTime=interval) for number, step in steps]
+
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
+        """Take all that has arrived through one step after the other, and return the result."""
+        for number, step in enumerate(self.steps(*streams)):
+            if not step.fed_back:
+                self._started(number, step, availableNow=True).awaitTermination()
+                continue
+            # A query that fixed its files at the start would miss those that it writes itself.
+            query = self._started(number, step, processingTime="0 seconds")
+            try:
+                query.processAllAvailable()
+            finally:
+                query.stop()
+        return self.result()
 
-    def _process(self, batch: DataFrame, batch_id: int | None) -> None:
-        self.state.reload()
-        with scratch_scope():
-            # Even a batch that is skipped must be read, for Spark to commit its own state.
-            rows = materialize(batch, self.spark)
-            if batch_id is None or batch_id != self.state.batch_id:
-                self.apply(rows)
-                self.state.commit(batch_id)
+    def log(self, name: str, first: Callable[[], DataFrame]) -> BatchLog:
+        """One of the job's logs, with the rows that it starts from."""
+        return BatchLog(self.spark, below(self.state_dir, name), first)
+
+    def empty_log(self, name: str, columns: str) -> BatchLog:
+        """One of the job's logs that starts without rows."""
+        return self.log(name, lambda: literal_rows(self.spark, [], columns))
+
+    def _started(self, number: int, step: Step, **trigger: bool | str) -> StreamingQuery:
+        return (
+            step.plan.writeStream.outputMode("update")
+            .foreachBatch(step.write)
+            .option("checkpointLocation", below(self.state_dir, "checkpoints", str(number)))
+            .trigger(**trigger)
+            .start()
+        )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from feedlens.functions.times import HOUR, micros_between, shifted
 from feedlens.operators.changes import ENTRY_LOG, FEED_LOG
 from feedlens.operators.groups import Groups, highest, lowest, total
 from feedlens.operators.joins import restricted
-from feedlens.storage.keyed import TimedTable
+from feedlens.sources.tables import read_stream
+from feedlens.storage.batch_log import BatchLog, latest
 from feedlens.storage.scratch import materialize, output_folder
-from feedlens.streaming.job import StreamJob, earliest, read_changes
+from feedlens.streaming.job import Step, StreamJob, appending, earliest, side_by_side
 
 TRIAL = 48 * HOUR
 
@@ -52,44 +55,59 @@ def _mark(time: Column, step: int) -> Column:
 
 
 class NewFeedStars(StreamJob):
-    """`early_stars` from both change logs. Stars count even if they arrive before their feed."""
+    """`early_stars` from both change logs. Stars count even if they arrive before their feed.
+
+    Spark's state drops repeats. A batch then redoes the additions of its own feeds, from a trial
+    before its first change on. By the column `micros`, Parquet skips all earlier files.
+    """
 
-    result_table = "new_feed_stars"
+    name = "new_feed_stars"
 
     def __init__(self, spark: SparkSession, state_dir: str, trial_micros: int = TRIAL) -> None:
         super().__init__(spark, state_dir)
         self.trial = trial_micros
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        is_star = (F.col("op") != "delete") & F.col("starred")
-        wanted = F.when(_is_addition(), F.col("op") == "insert").otherwise(is_star)
-        return stream.where(wanted).select(
-            "log", "change_id", "feed_id", "user_id", "entry_id", "changed_at"
-        )
-
-    def apply(self, batch: DataFrame) -> None:
-        stored = TimedTable(self.state, "additions_and_stars", "changed_at")
-        arrived = stored.upsert(batch.distinct(), ["log", "change_id"])
+    def steps(self, feed_changes: DataFrame, entry_changes: DataFrame) -> list[Step]:
+        shared = "change_id", "feed_id", "changed_at", F.unix_micros("changed_at").alias("micros")
+        additions = feed_changes.where("op = 'insert'").select(*shared, "user_id")
+        stars = entry_changes.where("op != 'delete' and starred").select(*shared, "entry_id")
+        events = side_by_side(additions, stars).dropDuplicates(["change_id", "entry_id"])
+        redoing = appending(self._outcomes, self._events.stream(), self._redone)
+        return [Step(events, self._events.append), redoing]
+
+    def result(self) -> DataFrame:
+        return latest(self._outcomes.read(), "change_id")
+
+    @cached_property
+    def _events(self) -> BatchLog:
+        """Stars, and additions, which have no entry_id."""
+        ids = "change_id long, feed_id long, user_id long, entry_id long"
+        return self.empty_log("additions_and_stars", f"{ids}, changed_at timestamp, micros long")
+
+    @cached_property
+    def _outcomes(self) -> BatchLog:
+        addition = "change_id long, feed_id long, user_id long, added_at timestamp"
+        stars = "starred_entries long, first_star_at timestamp"
+        return self.empty_log(self.name, f"{addition}, {stars}")
+
+    def _redone(self, arrived: DataFrame) -> DataFrame | None:
         first = earliest(arrived, "changed_at")
-        recent = arrived if first is None else stored.since(first - self.trial)
+        if first is None:
+            return None
+        recent = self._events.read().where(F.col("micros") >= first - self.trial)
         events = materialize(restricted(recent, "feed_id", arrived, "feed_id"))
-        additions = events.where(_is_addition()).select(
+        additions = events.where("entry_id is null").select(
             "change_id", "feed_id", "user_id", F.col("changed_at").alias("added_at")
         )
-        stars = events.where(~_is_addition()).select(
+        stars = events.where("entry_id is not null").select(
             "feed_id", "entry_id", F.col("changed_at").alias("starred_at")
         )
-        outcomes = early_stars(additions, stars, self.trial)
-        TimedTable(self.state, self.result_table, "added_at").upsert(outcomes, ["change_id"])
-
-
-def _is_addition() -> Column:
-    return F.col("log") == FEED_LOG.name
+        return early_stars(additions, stars, self.trial)
 
 
 def run_stream_new_feed_stars(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Tell for each new subscription which stars it has earned in its first two days."""
-    job = NewFeedStars(spark, output_folder(spark, NewFeedStars.result_table, output_dir))
-    return job.catch_up(read_changes(spark, data_dir, FEED_LOG, ENTRY_LOG))
+    job = NewFeedStars(spark, output_folder(spark, NewFeedStars.name, output_dir))
+    return job.catch_up(*(read_stream(spark, data_dir, log.name) for log in (FEED_LOG, ENTRY_LOG)))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from threading import Event
@@ -17,8 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedlens import defaults
 from feedlens.publishing.journal import Journal
+from feedlens.publishing.releases import Releases
 from feedlens.publishing.site import publish_site, published_data
 from feedlens.publishing.stores import FolderMirror, ObjectStore
+from feedlens.session import concurrently
 from feedlens.settings import REFRESH_INTERVAL_SECONDS, SiteSettings, SyncSettings, require_count
 from feedlens.sources.schemas import SCHEMAS
 from feedlens.sources.tables import ReaderTables, has_table, table_location
@@ -64,15 +65,12 @@ def streamed_tables(
     Each log is a stream of its own, so either may be missing or appear later.
     """
     base = ReaderTables.from_folder(spark, data_dir)
-    jobs = [job(base, below(state_dir, job.result_table)) for job in (LiveFeeds, LiveStars)]
+    jobs = [job(base, below(state_dir, job.name)) for job in (LiveFeeds, LiveStars)]
 
     def current() -> ReaderTables:
         logged = [job for job in jobs if has_table(spark, data_dir, job.logs[0].name)]
-        with ExitStack() as running:
-            for job in logged:
-                stream = job.start(job.changes(data_dir), availableNow=True)
-                running.callback(stream.awaitTermination)
-        return replace(base, **{job.logs[0].table: job.current() for job in logged})
+        tables = concurrently(spark, lambda job: job.catch_up_with(data_dir), logged)
+        return replace(base, **{job.logs[0].table: rows for job, rows in zip(logged, tables)})
 
     return current
 
@@ -89,7 +87,7 @@ class Refresher:
     current_tables: Callable[[], ReaderTables]
     site: SiteSettings
     site_dir: str
-    store: ObjectStore
+    store: ObjectStore | Releases
     sync: SyncSettings
     run_log: RunLog
     journal: Journal | None = None

@@ -1,56 +1,66 @@
 """The site's reports, kept current from the change logs.
 
-Each job starts from the full report. A batch then recomputes only the feeds or users that it
-touches, with the same plans as the batch reports, and upserts those rows.
+A batch works out only the feeds or users that it touches, and appends their new rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.changes import ENTRY_LOG, FEED_LOG
-from feedlens.operators.joins import join_groups
 from feedlens.operators.ranking import top
 from feedlens.plans import reader
-from feedlens.plans.lookups import with_owner
-from feedlens.sources.tables import ReaderTables
-from feedlens.storage.keyed import KeyedTable
-from feedlens.storage.scratch import materialize, materialize_counted, output_folder
-from feedlens.streaming.tables import LiveFeeds, LiveStars, ReaderJob, StarLedger
-from feedlens.streaming.top_lists import updated_top_list
-
-
-class LiveFeedCatalog(LiveFeeds):
-    """`feed_catalog`, with the table `recent_feeds` beside it."""
-
-    result_table = "feed_catalog"
-    recent_table = "recent_feeds"
-
-    @property
-    def _catalog(self) -> KeyedTable:
-        return KeyedTable(self.state, self.result_table, "feed_id")
-
-    def initialize(self) -> None:
-        stored = self._catalog.replace(reader.catalog_rows(self.base, self.default_icon))
-        self.state.replace(self.recent_table, self._newest(stored))
-
-    def apply(self, batch: DataFrame) -> None:
-        changed = self.record(batch)
-        touched = self.base.around_feeds(FEED_LOG.surviving(changed)).with_linked_icons()
-        feed_ids = changed.select(F.col("id").alias("feed_id"))
-        rows = reader.catalog_rows(touched, self.default_icon)
-        newest = updated_top_list(
-            self.state.read(self.recent_table),
-            self._newest(self._catalog.upsert(rows, cleared=feed_ids)),
-            feed_ids,
-            reader.newest_feed_first(),
-            self.limits.new_feeds,
-            lambda: self._newest(self.state.read(self.result_table)),
-        )
-        self.state.replace(self.recent_table, newest)
+from feedlens.storage.batch_log import BatchLog, after_first_rows, latest
+from feedlens.storage.files import below
+from feedlens.storage.table_set import TableSet
+from feedlens.streaming.job import Step, appending, replacing, side_by_side
+from feedlens.streaming.tables import LiveStars, ReaderJob
+from feedlens.streaming.top_lists import StoredTopList
+
+
+class LiveFeedCatalog(ReaderJob):
+    """`feed_catalog`, with the list `recent_feeds` beside it."""
+
+    name = "feed_catalog"
+    logs = (FEED_LOG,)
+
+    @cached_property
+    def recent_feeds(self) -> StoredTopList:
+        """The catalog's newest rows."""
+        tables = TableSet(self.spark, below(self.state_dir, "recent_feeds"))
+        order, limit = reader.newest_feed_first(), self.limits.new_feeds
+        return StoredTopList(tables, order, limit, lambda: self._newest(self.result()))
+
+    def steps(self, changes: DataFrame) -> list[Step]:
+        described = after_first_rows(self._catalog.stream())
+        return [
+            appending(self._catalog, FEED_LOG.winners(changes), self._described),
+            replacing(self.recent_feeds.tables, described, self._update_recent_feeds),
+        ]
+
+    def result(self) -> DataFrame:
+        return self._catalog.current("feed_id").where("subscribed").drop("subscribed")
+
+    @cached_property
+    def _catalog(self) -> BatchLog:
+        def first() -> DataFrame:
+            rows = reader.catalog_rows(self.base, self.default_icon)
+            return rows.withColumn("subscribed", F.lit(True))
+
+        return self.log(self.name, first)
+
+    def _described(self, winners: DataFrame) -> DataFrame:
+        touched = self.base.around_feeds(FEED_LOG.surviving(winners)).with_linked_icons()
+        states = winners.selectExpr("id as feed_id", "op != 'delete' as subscribed")
+        return states.join(reader.catalog_rows(touched, self.default_icon), "feed_id", "left")
+
+    def _update_recent_feeds(self, described: DataFrame) -> None:
+        rows = latest(described, "feed_id").where("subscribed").drop("subscribed")
+        self.recent_feeds.update(self._newest(rows), described.select("feed_id").distinct())
 
     def _newest(self, catalog: DataFrame) -> DataFrame:
         listed = top(catalog, reader.newest_feed_first(), self.limits.new_feeds)
@@ -60,138 +70,115 @@ class LiveFeedCatalog(LiveFeeds):
 class LiveRecentStars(LiveStars):
     """`recent_stars`. When a listed star goes, the next one moves up, however old."""
 
-    result_table = "recent_stars"
-
-    def initialize(self) -> None:
-        super().initialize()
-        self.state.replace(self.result_table, self._newest(self.tables()))
-
-    def apply(self, batch: DataFrame) -> None:
-        changed = self.record(batch)
-        newest = updated_top_list(
-            self.state.read(self.result_table),
-            self._newest(replace(self.base, entries=ENTRY_LOG.surviving(changed))),
-            changed.select(F.col("id").alias("entry_id")),
-            reader.newest_star_first("entry_changed_at"),
-            self.limits.new_stars,
-            lambda: self._newest(self.tables()),
-        )
-        self.state.replace(self.result_table, newest)
+    name = "recent_stars"
 
-    def _newest(self, tables: ReaderTables) -> DataFrame:
-        return reader.recent_stars(tables, self.limits.new_stars, self.default_icon)
+    def steps(self, changes: DataFrame) -> list[Step]:
+        listing = replacing(self._list.tables, self.winners.stream(), self._update)
+        return [*super().steps(changes), listing]
 
+    def result(self) -> DataFrame:
+        return self._list.read()
 
-class LiveUserSummary(StarLedger):
-    """`user_summary`. Every account has stored counts, to which a batch adds its differences."""
+    @cached_property
+    def _list(self) -> StoredTopList:
+        tables = TableSet(self.spark, below(self.state_dir, self.name))
+        order, limit = reader.newest_star_first("entry_changed_at"), self.limits.new_stars
+        return StoredTopList(tables, order, limit, lambda: self._newest(self.table()))
 
-    result_table = "user_summary"
+    def _update(self, winners: DataFrame) -> None:
+        arrivals = self._newest(ENTRY_LOG.surviving(latest(winners, "id")))
+        self._list.update(arrivals, winners.selectExpr("id as entry_id").distinct())
 
-    @property
-    def _counts(self) -> KeyedTable:
-        return KeyedTable(self.state, self.result_table, "user_id")
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        tables = replace(self.base, entries=entries)
+        return reader.recent_stars(tables, self.limits.new_stars, self.default_icon)
 
-    def initialize(self) -> None:
-        super().initialize()
-        feed_stars = self.state.read(self.feeds.name).selectExpr("id as feed_id", "stars")
-        counts = reader.owned_counts(self.base.categories, self.base.feeds, feed_stars)
-        accounts = self.base.users.selectExpr("id as user_id", "username as user_name")
-        self._counts.replace(accounts.join(counts, "user_id", "left").fillna(0))
 
-    def apply(self, batch: DataFrame) -> None:
-        _, before, after = self.advance(batch)
-        moves = after.selectExpr("user_id", "1 as feeds", "stars").union(
-            before.selectExpr("user_id", "-1", "-stars")
-        )
-        sums = (F.sum(name).alias(name) for name in ("feeds", "stars"))
-        net = materialize(moves.groupBy("user_id").agg(*sums).where("feeds != 0 or stars != 0"))
-        moved = {
-            "feeds_count": F.col("feeds_count") + F.col("feeds"),
-            "starred_count": F.col("starred_count") + F.col("stars"),
-        }
-        stored = self._counts.read(net.select("user_id")).join(net, "user_id")
-        self._counts.upsert(stored.withColumns(moved).select(*reader.USER_FIELDS))
+class LiveUserSummary(ReaderJob):
+    """`user_summary`. Differences flow from entries to their feeds, and from feeds to their owners.
 
-    def result(self) -> DataFrame:
-        return super().result().where("feeds_count > 0")
+    A feed's stars are counted whether or not it exists, so they can precede or outlast it.
+    """
 
+    name = "user_summary"
+    logs = (FEED_LOG, ENTRY_LOG)
 
-class LiveUserTopStars(StarLedger):
-    """`user_top_stars`. The stars of a deleted feed move to the null user's list.
+    def steps(self, feed_changes: DataFrame, entry_changes: DataFrame) -> list[Step]:
+        stars, by_entry = self.star_moves(entry_changes, ["feed_id"])
+        feeds = self.log("feed_totals", self._first_totals)
+        totals = _changed_totals(feed_changes, stars.stream(), feeds.stream())
+        counts = _user_counts(self.log("accounts", self._accounts).stream(), feeds.stream())
+        by_feed, by_user = Step(totals, feeds.append, fed_back=True), Step(counts, self._log.append)
+        return [by_entry, by_feed, by_user]
 
-    Stars are stored by owner. A list is redone only if a star enters or leaves it, or if one of
-    its stars or their feeds changes.
-    """
+    def result(self) -> DataFrame:
+        return latest(self._log.read(), "user_id").where("feeds_count > 0")
+
+    @cached_property
+    def _log(self) -> BatchLog:
+        counts = "feeds_count long, starred_count long, category_count long"
+        return self.empty_log(self.name, f"user_id long, user_name string, {counts}")
+
+    def _first_totals(self) -> DataFrame:
+        return self.base.feeds.selectExpr(
+            "id as feed_id",
+            "null::struct<user_id long, stars long> as was",
+            "struct(user_id, 0L as stars) as now",
+        )
 
-    result_table = "user_top_stars"
-
-    @property
-    def _stars(self) -> KeyedTable:
-        return KeyedTable(self.state, "owned_stars", "user_id")
-
-    @property
-    def _lists(self) -> KeyedTable:
-        return KeyedTable(self.state, self.result_table, "user_id")
-
-    def initialize(self) -> None:
-        super().initialize()
-        base = self.base
-        stars = self._stars.replace(with_owner(base.entries.where("starred"), base.feeds, "left"))
-        self._lists.replace(self._top_stars(replace(base, entries=stars)))
-
-    def apply(self, batch: DataFrame) -> None:
-        changed, before, after = self.advance(batch)
-        with_stars = before.unionByName(after).where("stars > 0")
-        owners, count = materialize_counted(with_stars.select("user_id").distinct())
-        if not count:
-            return
-        kept = self._stars.read(owners).join(changed.select("id"), "id", "left_anti")
-        new = changed.where("starred").select(*self.base.entries.columns)
-        touched = after.select(F.col("id").alias("feed_id"), F.struct("user_id").alias("now"))
-        both = kept.unionByName(new, allowMissingColumns=True)
-        owner = F.nvl2("now", "now.user_id", "user_id")
-        owned = join_groups(both, touched, ["feed_id"], "left").withColumn("user_id", owner)
-        stars = self._stars.upsert(owned.drop("now"), cleared=owners)
-
-        feeds = self.feeds.read(stars.selectExpr("feed_id as id")).where("present")
-        theirs = self.base.around_feeds(materialize(feeds.select(*self.base.feeds.columns)))
-        lists = self._top_stars(replace(theirs.with_linked_icons(), entries=stars))
-        self._lists.upsert(lists, cleared=owners)
-
-    def _top_stars(self, tables: ReaderTables) -> DataFrame:
-        return reader.user_top_stars(tables, self.limits.user_stars, self.default_icon)
-
-
-def _caught_up(
-    job: type[ReaderJob], spark: SparkSession, data_dir: str, output_dir: str | None
-) -> DataFrame:
-    state_dir = output_folder(spark, job.result_table, output_dir)
-    return job(ReaderTables.from_folder(spark, data_dir), state_dir).catch_up_with(data_dir)
+    def _accounts(self) -> DataFrame:
+        categories = self.base.categories.groupBy(F.col("user_id").alias("id")).count()
+        return self.base.users.join(categories, "id", "left").selectExpr(
+            "id as user_id", "username as user_name", "coalesce(count, 0) as category_count"
+        )
+
+
+def _changed_totals(changes: DataFrame, star_moves: DataFrame, reported: DataFrame) -> DataFrame:
+    """Each feed's owner and number of stars `now`, where they differ from what `was` reported."""
+    owner = F.when(F.col("op") != "delete", F.col("user_id")).alias("user_id")
+    news = side_by_side(
+        changes.select("feed_id", F.struct("change_id", owner).alias("edit")),
+        star_moves.where("star is not null").selectExpr("star.feed_id", "1L as stars"),
+        star_moves.where("was is not null").selectExpr("was.feed_id", "-1L as stars"),
+        reported.select("feed_id", "batch", "now"),
+    )
+    totals = news.groupBy("feed_id").agg(
+        F.max("edit").alias("edit"),
+        F.coalesce(F.sum("stars"), F.lit(0)).alias("stars"),
+        F.max_by("now", "batch").alias("was"),
+    )
+    now = F.struct(F.nvl2("edit", "edit.user_id", "was.user_id").alias("user_id"), "stars")
+    return totals.select("feed_id", "was", now.alias("now")).where("not was <=> now")
+
+
+def _user_counts(accounts: DataFrame, totals: DataFrame) -> DataFrame:
+    news = side_by_side(
+        accounts.drop("batch"),
+        totals.selectExpr("now.user_id", "1L as feeds_count", "now.stars as starred_count"),
+        totals.selectExpr("was.user_id", "-1L as feeds_count", "-was.stars as starred_count"),
+    )
+    sums = (F.sum(name).alias(name) for name in ("feeds_count", "starred_count", "category_count"))
+    counts = news.dropna(subset="user_id").groupBy("user_id")
+    named = counts.agg(F.max("user_name").alias("user_name"), *sums)
+    return named.dropna(subset=["feeds_count", "category_count"])
 
 
 def run_stream_feed_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored subscription catalog up to date with the feed changes, and return it."""
-    return _caught_up(LiveFeedCatalog, spark, data_dir, output_dir)
+    return LiveFeedCatalog.caught_up(spark, data_dir, output_dir)
 
 
 def run_stream_recent_stars(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored list of newest stars up to date with the entry changes, and return it."""
-    return _caught_up(LiveRecentStars, spark, data_dir, output_dir)
+    return LiveRecentStars.caught_up(spark, data_dir, output_dir)
 
 
 def run_stream_user_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring everyone's stored counts up to date with both change logs, and return them."""
-    return _caught_up(LiveUserSummary, spark, data_dir, output_dir)
-
-
-def run_stream_user_top_stars(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Bring everyone's stored newest stars up to date with both change logs, and return them."""
-    return _caught_up(LiveUserTopStars, spark, data_dir, output_dir)
+    return LiveUserSummary.caught_up(spark, data_dir, output_dir)

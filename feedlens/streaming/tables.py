@@ -1,24 +1,24 @@
 """The reader's tables, kept current from the change logs.
 
-The winning change of every id is stored, so the tables don't depend on the order in which
+Spark's state holds the winning change of every id, so the tables don't depend on the order in which
 changes arrive, on repeats, or on how they are cut into batches.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-from typing import NamedTuple
+from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.changes import ENTRY_LOG, FEED_LOG, ChangeLog
-from feedlens.plans.reader import stars_per_feed
 from feedlens.settings import BLANK_ICON, Limits
-from feedlens.sources.tables import ReaderTables
-from feedlens.storage.keyed import KeyedTable
-from feedlens.storage.scratch import materialize
-from feedlens.streaming.job import StreamJob, changes_in, read_changes
+from feedlens.sources.schemas import SCHEMAS
+from feedlens.sources.tables import ReaderTables, read_stream
+from feedlens.storage.batch_log import BatchLog, latest
+from feedlens.storage.scratch import output_folder
+from feedlens.streaming.job import Step, StreamJob, side_by_side
 
 
 class ReaderJob(StreamJob):
@@ -38,34 +38,69 @@ class ReaderJob(StreamJob):
         self.limits = limits
         self.default_icon = default_icon
 
-    def changes(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """The stream of a data folder's change logs."""
-        return read_changes(self.spark, data_dir, *self.logs, files_per_batch=files_per_batch)
+    @classmethod
+    def caught_up(cls, spark: SparkSession, data_dir: str, state_dir: str | None) -> DataFrame:
+        """The job's result for a data folder. With the same `state_dir`, a later call resumes."""
+        base = ReaderTables.from_folder(spark, data_dir)
+        return cls(base, output_folder(spark, cls.name, state_dir)).catch_up_with(data_dir)
+
+    def changes(self, data_dir: str, files_per_batch: int | None = None) -> list[DataFrame]:
+        """The streams of a data folder's change logs."""
+        return [read_stream(self.spark, data_dir, log.name, files_per_batch) for log in self.logs]
 
     def catch_up_with(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """`catch_up` with the change logs of a data folder."""
-        return self.catch_up(self.changes(data_dir, files_per_batch))
+        return self.catch_up(*self.changes(data_dir, files_per_batch))
+
+    def star_moves(self, changes: DataFrame, columns: Sequence[str]) -> tuple[BatchLog, Step]:
+        """A log of the stars that come, change or go, and the step that fills it.
+
+        `was` holds the feed_id under which an entry was starred before, and `star` its `columns`
+        now. Either is null where there is no star. The log starts with the stars of `base`.
+        """
+        star = F.when(F.col("starred"), F.struct(*columns)).alias("star")
+
+        def first_stars() -> DataFrame:
+            nothing = F.expr("bigint(null) change_id"), F.expr("null::struct<feed_id long> was")
+            return self.base.entries.where("starred").select("id", *nothing, star)
+
+        log = self.log("star_moves", first_stars)
+        place = F.when(F.isnotnull("star"), F.struct("star.feed_id")).alias("place")
+        reported = log.stream().select("id", F.struct("change_id", place).alias("reported"))
+        entries = changes.withColumnRenamed("entry_id", "id")
+        entries = entries.withColumn("starred", F.expr("op != 'delete' and starred"))
+        arrived = entries.select("id", F.struct("change_id", star).alias("newest"))
+        newest = F.max_by("newest", "newest.change_id").alias("newest")
+        moves = (
+            side_by_side(arrived, reported)
+            .groupBy("id")
+            .agg(newest, F.max("reported").alias("reported"))
+            .where("not newest.change_id <=> reported.change_id")
+            .selectExpr("id", "newest.change_id", "reported.place as was", "newest.star")
+            .where("was is not null or star is not null")
+        )
+        return log, Step(moves, log.append, fed_back=True)
 
 
 class LiveTable(ReaderJob):
     """The table of a single log, with that log applied. Subclasses may add a report on top."""
 
-    def current(self) -> DataFrame:
-        """The table after the changes recorded so far. Later ones don't alter the result."""
-        (log,), rows = self.logs, self._unchanged()
-        return log.overlaid(rows, self.state.read(log.name)) if log.name in self.state else rows
+    @cached_property
+    def winners(self) -> BatchLog:
+        """The winning change of each id, again whenever a batch names that id."""
+        (log,) = self.logs
+        columns = f"{SCHEMAS[log.table].toDDL()}, change_id long, op string"
+        return self.empty_log("winning_changes", columns)
 
-    def tables(self) -> ReaderTables:
-        """All tables, with this one `current`."""
-        return replace(self.base, **{self.logs[0].table: self.current()})
+    def steps(self, changes: DataFrame) -> list[Step]:
+        return [Step(self.logs[0].winners(changes), self.winners.append)]
 
-    def record(self, batch: DataFrame) -> DataFrame:
-        """Store a batch's changes, and return those that took effect."""
-        (log,) = self.logs
-        return log.record(KeyedTable(self.state, log.name, "id"), changes_in(batch, log))
+    def result(self) -> DataFrame:
+        return self.table()
 
-    def apply(self, batch: DataFrame) -> None:
-        self.record(batch)
+    def table(self) -> DataFrame:
+        """The table after the changes taken in so far. Later ones don't alter the result."""
+        return self.logs[0].overlaid(self._unchanged(), latest(self.winners.read(), "id"))
 
     def _unchanged(self) -> DataFrame:
         return getattr(self.base, self.logs[0].table)
@@ -74,82 +109,16 @@ class LiveTable(ReaderJob):
 class LiveFeeds(LiveTable):
     """The feeds."""
 
+    name = "feeds"
     logs = (FEED_LOG,)
-    result_table = FEED_LOG.name
 
 
 class LiveStars(LiveTable):
     """The entries that are starred or have changed. The far larger rest is read only once."""
 
+    name = "stars"
     logs = (ENTRY_LOG,)
-    result_table = ENTRY_LOG.name
-    stars_table = "first_stars"
-
-    def initialize(self) -> None:
-        self.state.replace(self.stars_table, self.base.entries.where("starred"))
 
     def _unchanged(self) -> DataFrame:
-        return self.state.read(self.stars_table)
-
-
-class Advance(NamedTuple):
-    """What a batch did: the entry changes that took effect, and its feeds before and after."""
-
-    entries: DataFrame
-    feeds_before: DataFrame
-    feeds_after: DataFrame
-
-
-class StarLedger(ReaderJob):
-    """Follows both logs by id, so that a batch never goes back to the entries or the feeds.
-
-    Of an entry it keeps just its feed and its star. A feed has its row, its number of `stars`,
-    and whether it is `present`: stars can precede or outlast their feed, which then has no owner.
-    """
-
-    logs = (FEED_LOG, ENTRY_LOG)
-
-    @property
-    def entries(self) -> KeyedTable:
-        """The entries that were starred at first or have changed since."""
-        return KeyedTable(self.state, "entry_states", "id")
-
-    @property
-    def feeds(self) -> KeyedTable:
-        """Every feed id that has had a row or a star."""
-        return KeyedTable(self.state, "feed_states", "id")
-
-    def initialize(self) -> None:
-        unchanged = F.lit(None).cast("long").alias("change_id")
-        stars = self.base.entries.where("starred").select("id", "feed_id", "starred", unchanged)
-        counts = stars_per_feed(self.entries.replace(stars)).toDF("id", "stars")
-        feeds = self.base.feeds.select("*", F.lit(True).alias("present"), unchanged)
-        self.feeds.replace(feeds.join(counts, "id", "full").fillna(0, "stars"))
-
-    def advance(self, batch: DataFrame) -> Advance:
-        """Store a batch's changes."""
-        entries = self._advance_entries(changes_in(batch, ENTRY_LOG))
-        gained = entries.where("starred").selectExpr("feed_id as id", "1L as stars")
-        lost = entries.where("known.starred").selectExpr("known.feed_id", "-1L")
-        present = F.col("op") != "delete"
-        edits = FEED_LOG.winners(changes_in(batch, FEED_LOG)).withColumns(
-            {"present": present, "user_id": F.when(present, F.col("user_id")), "stars": F.lit(0)}
-        )
-        news = edits.drop("op").unionByName(gained.union(lost), allowMissingColumns=True)
-
-        before = materialize(self.feeds.read(news.select("id")))
-        row = F.struct(*before.drop("id", "stars").columns)
-        latest = F.max_by(row, F.struct("change_id", "present")).alias("row")
-        after = before.unionByName(news).groupBy("id").agg(latest, F.sum("stars").alias("stars"))
-        return Advance(entries, before, self.feeds.upsert(after.select("id", "row.*", "stars")))
-
-    def _advance_entries(self, changes: DataFrame) -> DataFrame:
-        stored = self.entries.read(changes.selectExpr("entry_id as id"))
-        changed = materialize(
-            ENTRY_LOG.winners(changes)
-            .withColumn("starred", (F.col("op") != "delete") & F.col("starred").eqNullSafe(True))
-            .join(stored.select("id", F.struct("*").alias("known")), "id", "left")
-            .where("known.change_id is null or change_id > known.change_id")
-        )
-        self.entries.upsert(changed.select(*stored.columns))
-        return changed
+        stars = self.log("first_stars", lambda: self.base.entries.where("starred"))
+        return stars.read().drop("batch")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,32 +11,46 @@ from pyspark.sql import functions as F
 from feedlens.operators.joins import restricted
 from feedlens.operators.ranking import top
 from feedlens.storage.scratch import materialize_measured
+from feedlens.storage.table_set import TableSet
 
+LIST = "list"
 
-def updated_top_list(
-    stored: DataFrame,
-    arrivals: DataFrame,
-    changed_keys: DataFrame,
-    order: Sequence[Column],
-    limit: int,
-    from_scratch: Callable[[], DataFrame],
-) -> DataFrame:
-    """The `stored` list without its rows of `changed_keys`, merged with a batch's own top list.
-
-    Nothing unlisted can come before the old list's last row. So the list is made `from_scratch`
-    only when fewer than `limit` valid rows are left down to that point.
-    """
-    (key,) = changed_keys.columns
-    listed = stored.withColumn("listed", F.lit(True))
-    outdated = restricted(changed_keys, key, listed, key).withColumn("outdated", F.lit(True))
-    both = listed.join(outdated, key, "left").unionByName(arrivals, allowMissingColumns=True)
-    merged, measured = materialize_measured(
-        top(both, [*order, F.asc_nulls_first("listed")], 2 * limit),
-        listed_rows=F.count("listed"),
-        outdated_rows=F.count("outdated"),
-        certain_rows=F.max(F.when(F.col("listed"), F.col("position"))),
-    )
-    was_full = measured["listed_rows"] == limit > 0
-    if was_full and measured["certain_rows"] - measured["outdated_rows"] < limit:
-        return from_scratch()
-    return top(merged.where(F.isnull("outdated")), order, limit).select(*arrivals.columns)
+
+@dataclass(frozen=True)
+class StoredTopList:
+    """The first `limit` rows of a changing table, which `from_scratch` finds by a full search."""
+
+    tables: TableSet
+    order: Sequence[Column]
+    limit: int
+    from_scratch: Callable[[], DataFrame]
+
+    def read(self) -> DataFrame:
+        """The list as of the last committed batch."""
+        committed = TableSet(self.tables.spark, self.tables.folder)
+        return committed.read(LIST) if LIST in committed else self.from_scratch()
+
+    def update(self, arrivals: DataFrame, changed_keys: DataFrame) -> None:
+        """Drop the rows of `changed_keys`, and merge in a batch's own top list."""
+        merged = self._merged(arrivals, changed_keys) if LIST in self.tables else None
+        self.tables.replace(LIST, self.from_scratch() if merged is None else merged)
+
+    def _merged(self, arrivals: DataFrame, changed_keys: DataFrame) -> DataFrame | None:
+        """Nothing unlisted can come before the old list's last row.
+
+        So the new list is unknown only if fewer than `limit` valid rows are left down to there.
+        """
+        (key,), order, limit = changed_keys.columns, self.order, self.limit
+        listed = self.tables.read(LIST).withColumn("listed", F.lit(True))
+        outdated = restricted(changed_keys, key, listed, key).withColumn("outdated", F.lit(True))
+        both = listed.join(outdated, key, "left").unionByName(arrivals, allowMissingColumns=True)
+        merged, measured = materialize_measured(
+            top(both, [*order, F.asc_nulls_first("listed")], 2 * limit),
+            listed_rows=F.count("listed"),
+            outdated_rows=F.count("outdated"),
+            certain_rows=F.max(F.when(F.col("listed"), F.col("position"))),
+        )
+        was_full = measured["listed_rows"] == limit > 0
+        if was_full and measured["certain_rows"] - measured["outdated_rows"] < limit:
+            return None
+        return top(merged.where(F.isnull("outdated")), order, limit).select(*arrivals.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,21 +14,21 @@ from feedlens.publishing.plan import UPLOAD, is_action, remote_listing, with_key
 from feedlens.publishing.stores import ObjectStore, list_objects
 from feedlens.publishing.sync import sync_files
 from feedlens.settings import SyncSettings
+from feedlens.storage.batch_log import BatchLog, after_first_rows, latest
 from feedlens.storage.documents import inline_files
-from feedlens.storage.keyed import KeyedTable
 from feedlens.storage.scratch import materialize_counted
-from feedlens.streaming.job import StreamJob
+from feedlens.streaming.job import Step, StreamJob, recalling
 
 
 class FileUploads(StreamJob):
     """Uploads the new and changed files of a file stream with rel_path and content.
 
-    Nothing is ever deleted. The store is listed once, at the start; after that the job keeps its
-    own table of ETags, which a batch changes only when it commits. So a replayed batch decides
-    as it did the first time, although some of its uploads may have happened already.
+    Nothing is ever deleted. The store is listed once, at the start; after that its ETags are in
+    Spark's state, where a batch's uploads show only once it has been logged. So a replayed batch
+    decides as it did the first time, although some of its uploads may have happened already.
     """
 
-    result_table = "upload_outcomes"
+    name = "upload_outcomes"
 
     def __init__(
         self, spark: SparkSession, store: ObjectStore, settings: SyncSettings, state_dir: str
@@ -35,25 +36,28 @@ class FileUploads(StreamJob):
         super().__init__(spark, state_dir)
         self.store = store
         self.settings = replace(settings, delete_orphans=False)
-        self._etags = KeyedTable(self.state, "etags", "object_key")
-        self._outcomes = KeyedTable(self.state, self.result_table, "object_key")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        arrival = F.col("_metadata.file_modification_time")
-        return inline_files(stream.select("rel_path", "content", arrival.alias("arrived_at")))
-
-    def initialize(self) -> None:
-        listing = list_objects(self.spark, self.store, self.settings.key_start)
-        self._etags.replace(remote_listing(listing, self.settings))
-
-    def apply(self, batch: DataFrame) -> None:
-        files = _newest_versions(batch)
-        keys = with_keys(batch, self.settings).select("object_key")
-        known = self._etags.read(keys)
-        plan = sync_files(files, self.store, self.settings, known, allow_empty=True).plan
-        uploaded = plan.where(is_action(UPLOAD)).select("object_key", F.col("md5").alias("etag"))
-        self._etags.upsert(uploaded)
-        self._outcomes.upsert(plan.select("object_key", "action"))
+
+    def steps(self, files: DataFrame) -> list[Step]:
+        arrival = F.col("_metadata.file_modification_time").alias("arrived_at")
+        files = inline_files(files.select("rel_path", "content", arrival))
+        keys, known = with_keys(files, self.settings).select("object_key"), self._log.stream()
+        return [recalling(self._log, files, keys, known, self._upload, fed_back=True)]
+
+    def result(self) -> DataFrame:
+        return latest(after_first_rows(self._log.read()), "object_key").drop("etag")
+
+    @cached_property
+    def _log(self) -> BatchLog:
+        def listing() -> DataFrame:
+            objects = list_objects(self.spark, self.store, self.settings.key_start)
+            return remote_listing(objects, self.settings).selectExpr("*", "string(null) as action")
+
+        return self.log(self.name, listing)
+
+    def _upload(self, files: DataFrame, known: DataFrame) -> DataFrame:
+        newest = _newest_versions(files)
+        plan = sync_files(newest, self.store, self.settings, known, allow_empty=True).plan
+        return plan.select("object_key", F.col("md5").alias("etag"), "action")
 
     def report(self) -> DataFrame:
         """Each file's last action, the ETag that the store holds now, and an upload's ACL."""

@@ -1,11 +1,14 @@
 """Every stream ends with what its batch SQL gives, however its input is cut and interrupted."""
 
 import os
+from collections import Counter
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
+from itertools import count
 from pathlib import Path
-from threading import current_thread, main_thread
+from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,9 +17,9 @@ from feedlens.defaults import SYNC
 from feedlens.operators.changes import ENTRY_LOG, FEED_LOG
 from feedlens.settings import Limits
 from feedlens.sources.tables import ReaderTables, read_stream, read_table
-from feedlens.storage import table_set
-from feedlens.storage.keyed import PARTITION_ROWS_SETTING
-from feedlens.streaming import activity, health, new_feeds, reports, sql
+from feedlens.storage.scratch import OwnFolder
+from feedlens.storage.table_set import TableSet
+from feedlens.streaming import activity, health, new_feeds, reports, sql, top_stars
 from feedlens.streaming.uploads import FileUploads
 from tests.comparing import assert_matches_sql, column_of, job_name
 from tests.fake_bucket import FakeBucket
@@ -32,32 +35,50 @@ STATEMENTS = {
     reports.run_stream_feed_catalog: sql.FINAL_FEED_CATALOG,
     reports.run_stream_recent_stars: sql.FINAL_RECENT_STARS,
     reports.run_stream_user_summary: sql.FINAL_USER_SUMMARY,
-    reports.run_stream_user_top_stars: sql.FINAL_USER_TOP_STARS,
+    top_stars.run_stream_user_top_stars: sql.FINAL_USER_TOP_STARS,
 }
-PARTITIONED = (
+KEYED = (
     activity.run_stream_hourly_activity,
     activity.run_stream_reading_sessions,
     activity.run_stream_star_events,
     new_feeds.run_stream_new_feed_stars,
+    reports.run_stream_feed_catalog,
     reports.run_stream_user_summary,
-    reports.run_stream_user_top_stars,
+    top_stars.run_stream_user_top_stars,
 )
 
 
 @contextmanager
-def stopped_at_commit(after_writing: bool):
-    """Expects the stream inside to fail right before, or right after, it commits a batch."""
-    commit = table_set.TableSet.commit
+def stopping_around_commits():
+    """Makes each batch of each step fail right before it shows its rows, and then right after."""
+    attempts = Counter()
 
-    def stop(tables, batch_id=None):
-        if after_writing:
-            commit(tables, batch_id)
-        raise InterruptedError("the job was stopped")
+    def interrupted(commit):
+        def attempt(*arguments):
+            attempts[batch := arguments[-1]] += 1
+            if attempts[batch] > 1:
+                commit(*arguments)
+            raise InterruptedError("the job was stopped")
+
+        return attempt
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(table_set.TableSet, "commit", stop)
-        with pytest.raises(StreamingQueryException, match="the job was stopped"):
-            yield
+        patch.setattr(OwnFolder, "rename", interrupted(OwnFolder.rename))
+        patch.setattr(TableSet, "commit", interrupted(TableSet.commit))
+        yield attempts
+
+
+def through_stops(run):
+    """What `run` returns once it has been restarted after every stop."""
+    with stopping_around_commits() as attempts:
+        while True:
+            try:
+                result = run()
+            except StreamingQueryException as error:
+                assert "the job was stopped" in str(error) and max(attempts.values()) <= 2
+            else:
+                assert set(attempts.values()) == {2}
+                return result
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=job_name)
@@ -66,17 +87,14 @@ def test_one_batch(spark, sample_dir, job):
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=job_name)
-def test_late_rows_and_stops_around_a_commit(spark, job, tmp_path, hot_groups, configure):
-    configure(PARTITION_ROWS_SETTING, 100)
+def test_late_rows_and_stops_around_a_commit(spark, job, tmp_path, hot_groups):
     tables, state_dir = messy_tables(), tmp_path / "state"
     folder = write_tables(tmp_path / "data", tables | {log: tables[log][::2] for log in LOGS})
     assert_matches_sql(job(spark, folder, state_dir), folder, STATEMENTS[job])
     for log in LOGS:
         append_rows(folder, log, tables[log][1::2])
-    for after_writing in (False, True):
-        with stopped_at_commit(after_writing):
-            job(spark, folder, state_dir)
-    assert_matches_sql(job(spark, folder, state_dir), folder, STATEMENTS[job])
+    result = through_stops(lambda: job(spark, folder, state_dir))
+    assert_matches_sql(result, folder, STATEMENTS[job])
 
 
 def steady_reader(users: int) -> dict[str, list[tuple]]:
@@ -93,36 +111,90 @@ def steady_reader(users: int) -> dict[str, list[tuple]]:
     }
 
 
-@pytest.mark.parametrize("job", PARTITIONED, ids=job_name)
-def test_a_small_batch_reads_a_bounded_part_of_the_state(spark, job, tmp_path, configure):
-    configure(PARTITION_ROWS_SETTING, 100)
-    tables, state_dir, read = steady_reader(1500), tmp_path / "state", table_set.TableSet.read
-    logs = (FEED_LOG.name, ENTRY_LOG.name)
-    folder = write_tables(tmp_path / "data", tables | {log: tables[log][:-1] for log in logs})
-    job(spark, folder, state_dir)
-    for log in logs:
-        append_rows(folder, log, tables[log][-1:])
-    # The base tables are damaged on purpose, since no batch may read them.
-    for name in ("entries", "feeds"):
-        Path(folder, f"{name}.parquet", "000.parquet").write_bytes(b"unreadable")
-
-    rows_read = []
+def scattered_changes(users: int) -> dict[str, list[tuple]]:
+    """After `steady_reader`, 100 people from all over the ids add a feed and move a star."""
+    time, chosen = utc("2025-06-01"), range(0, users, users // 100)
+    return {
+        FEED_LOG.name: [(users + n, "insert", *feed(2 * users + n, n), time) for n in chosen],
+        ENTRY_LOG.name: [
+            (users + n, "update", *entry(2 * n, n + 1, True)[:-1], time) for n in chosen
+        ],
+    }
 
-    def counted(stored, *arguments):
-        rows = read(stored, *arguments)
-        if current_thread() is not main_thread():
-            rows_read.append(rows.count())
-        return rows
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(table_set.TableSet, "read", counted)
+def stored_bytes(folder: Path) -> int:
+    """Of logs and checkpoints, without the snapshots that Spark takes now and then on its own."""
+    files = (path for path in folder.rglob("*") if path.is_file() and ".zip" not in path.name)
+    return sum(path.stat().st_size for path in files if "SSTs" not in path.parts)
+
+
+@pytest.mark.parametrize("job", KEYED, ids=job_name)
+def test_a_batch_writes_no_more_when_the_state_is_ten_times_larger(spark, job, tmp_path):
+    written = []
+    for users in (500, 5000):
+        tables, later, home = steady_reader(users), scattered_changes(users), tmp_path / str(users)
+        folder, state_dir = write_tables(home / "data", tables), home / "state"
+        job(spark, folder, state_dir)
+        before = stored_bytes(state_dir)
+        for log, rows in later.items():
+            append_rows(folder, log, rows)
+            tables[log] += rows
+        # The base tables are damaged on purpose, since no batch may read them.
+        for name in ("entries", "feeds"):
+            Path(folder, f"{name}.parquet", "000.parquet").write_bytes(b"unreadable")
         result = job(spark, folder, state_dir)
-    assert 0 < max(rows_read) <= (850 if job is new_feeds.run_stream_new_feed_stars else 250)
-    assert_matches_sql(result, write_tables(tmp_path / "whole", tables), STATEMENTS[job])
+        written.append(stored_bytes(state_dir) - before)
+        assert_matches_sql(result, write_tables(home / "whole", tables), STATEMENTS[job])
+    assert 0 < written[1] < 1.25 * written[0]
+
+
+def test_top_stars_go_back_to_older_ones_only_when_a_reserve_runs_out(spark, tmp_path, monkeypatch):
+    def star(number: int, starred: bool = True) -> tuple:
+        return entry(number, 100 + number // 10, starred, f"{1950 + number}-01-01")
+
+    tables = {"users": [(1, "ada"), (2, "Bo")], "feeds": [feed(n, 1) for n in range(100, 106)]}
+    folder = write_tables(tmp_path / "data", tables | {"entries": list(map(star, range(60)))})
+    base, change_ids = ReaderTables.from_folder(spark, folder), count()
+    job = top_stars.LiveUserTopStars(base, tmp_path / "state", Limits(user_stars=2))
+    monkeypatch.setattr(top_stars, "_up_to", searches := Mock(wraps=top_stars._up_to))
+
+    def lists_after(unstarred=(), feeds=()) -> tuple[dict, int]:
+        edits = [(next(change_ids), op, *feed(*row), utc("2025-01-01")) for op, *row in feeds]
+        unstars = [(next(change_ids), "update", *star(number, False)) for number in unstarred]
+        append_rows(folder, FEED_LOG.name, edits)
+        append_rows(folder, ENTRY_LOG.name, unstars)
+        searches.reset_mock()
+        lists = {}
+        for row in job.catch_up_with(folder).orderBy("starred_order").collect():
+            lists.setdefault(row.user_name, []).append(row.entry_id)
+        return lists, searches.call_count
+
+    assert lists_after() == ({"ada": [59, 58]}, 0)
+    assert lists_after(unstarred=[59, 58, 57, 55]) == ({"ada": [56, 54]}, 0)
+    handed_over = [("delete", 105, 1), ("update", 104, 2), ("update", 103, 2)]
+    assert lists_after([56], handed_over) == ({"ada": [29, 28], "Bo": [49, 48], None: [54, 53]}, 2)
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (reports.LiveUserSummary, sql.FINAL_USER_SUMMARY),
+        (top_stars.LiveUserTopStars, f"FROM ({sql.FINAL_USER_TOP_STARS}) WHERE starred_order = 1"),
+    ],
+    ids=["user_summary", "user_top_stars"],
+)
+def test_several_shuffled_batches_in_one_run(spark, tmp_path, job, statement):
+    tables, logs = messy_tables(), (FEED_LOG.name, ENTRY_LOG.name)
+    folder = write_tables(tmp_path / "data", tables | dict.fromkeys(logs, ()))
+    for log in logs:
+        shuffled = Random(3).sample(tables[log], len(tables[log]))
+        for part in range(3):
+            append_rows(folder, log, shuffled[part::3])
+    live = job(ReaderTables.from_folder(spark, folder), tmp_path / "state", Limits(user_stars=1))
+    assert_matches_sql(live.catch_up_with(folder, files_per_batch=1), folder, statement)
 
 
-def test_the_list_of_new_feeds_follows_every_batch(spark, tmp_path, configure):
-    configure(PARTITION_ROWS_SETTING, 3)
+def test_the_list_of_new_feeds_follows_every_batch(spark, tmp_path):
     folder = write_tables(tmp_path / "data", small_reader())
     job = reports.LiveFeedCatalog(
         ReaderTables.from_folder(spark, folder), tmp_path / "state", Limits(new_feeds=3)
@@ -132,7 +204,7 @@ def test_the_list_of_new_feeds_follows_every_batch(spark, tmp_path, configure):
         rows = [(number, op, *feed(key, 1), utc("2025-01-01")) for number, op, key in changes]
         append_rows(folder, FEED_LOG.name, rows)
         job.catch_up_with(folder)
-        return column_of(job.state.read(job.recent_table).orderBy("position"), "feed_id")
+        return column_of(job.recent_feeds.read().orderBy("position"), "feed_id")
 
     assert newest_after((1, "insert", 200)) == [200, 106, 105]
     assert newest_after((5, "delete", 200), (6, "delete", 105)) == [106, 104, 104]
@@ -155,7 +227,7 @@ def test_an_older_star_moves_up_when_a_listed_one_goes(spark, tmp_path):
 def test_a_late_change_joins_two_sessions_while_the_stream_runs(spark, tmp_path):
     folder = write_tables(tmp_path / "data", small_reader())
     job = activity.ReadingSessions(read_table(spark, folder, "feeds"), tmp_path / "state")
-    running = job.start(read_stream(spark, folder, ENTRY_LOG.name))
+    running = job.start(read_stream(spark, folder, ENTRY_LOG.name), interval="100 milliseconds")
 
     def sessions_after(**reads: str) -> list[int]:
         rows = [
@@ -163,14 +235,16 @@ def test_a_late_change_joins_two_sessions_while_the_stream_runs(spark, tmp_path)
             for name, time in reads.items()
         ]
         append_rows(folder, ENTRY_LOG.name, rows)
-        running.processAllAvailable()
+        for query in running:
+            query.processAllAvailable()
         return column_of(job.result().orderBy("session_start"), "changes")
 
     try:
         assert sessions_after(a="06:00", b="10:00", d="11:00") == [1, 1, 1]
         assert sessions_after(c="10:30", b="10:00") == [1, 3]
     finally:
-        running.stop()
+        for query in running:
+            query.stop()
 
 
 def test_a_replayed_batch_of_uploads_keeps_its_first_actions(spark, tmp_path):
@@ -183,9 +257,7 @@ def test_a_replayed_batch_of_uploads_keeps_its_first_actions(spark, tmp_path):
 
     assert catch_up() == {"site/same": "skip"}
     append_rows(folder, "site_files", [("new.css", b"3")])
-    with stopped_at_commit(after_writing=False):
-        catch_up()
-    assert catch_up() == {"site/same": "skip", "site/new.css": "upload"}
+    assert through_stops(catch_up) == {"site/same": "skip", "site/new.css": "upload"}
     assert bucket.bodies() == {"site/same": b"1", "site/orphan": b"2", "site/new.css": b"3"}
     assert bucket.objects()["site/new.css"]["ACL"] == "public-read"
 
