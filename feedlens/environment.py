@@ -102,6 +102,7 @@ class Environment:
             acl="S3_ACL",
             page_cache_control="S3_HTML_CACHE_CONTROL",
             asset_cache_control="S3_ASSET_CACHE_CONTROL",
+            manifest_dir="MANIFEST_DIR",
         )
         deletes = self.get("S3_DELETE_ORPHANS", "true").lower() in YES_WORDS
         return SyncSettings(delete_orphans=deletes, extra_types=COMMON_TYPES, **chosen)

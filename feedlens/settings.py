@@ -67,6 +67,7 @@ class SyncSettings:
 
     `extra_types` maps further extensions, such as ".txt", to content types. Without an `acl`
     none is sent, because buckets that have ACLs switched off reject requests that carry one.
+    With a `manifest_dir`, a scan hashes only the files that changed, unless it is a `full_scan`.
     """
 
     prefix: str = ""
@@ -75,6 +76,8 @@ class SyncSettings:
     page_cache_control: str = "public, max-age=300"
     asset_cache_control: str = "public, max-age=3600"
     extra_types: Mapping[str, str] = field(default_factory=dict)
+    manifest_dir: str | None = None
+    full_scan: bool = False
 
     @property
     def key_start(self) -> str:

@@ -3,7 +3,7 @@
 The input is a table of *lines*: `rel_path` names the file, `place` orders its lines, and `line`
 holds no line break. The output is a table of *files*, the form that publishing works on:
 
-    rel_path, size_bytes, md5   as usual; md5 is the multipart ETag for a file in several pieces
+    rel_path, size_bytes, md5   as usual; for a large file, md5 is the checksum of its byte ranges
     content                     the bytes of a file that is held in the row, else null
     pieces                      the locations that hold the bytes, in order, else null
 
@@ -13,14 +13,12 @@ list of them. Publishing joins them into the one object `<name>`.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import posixpath
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain
-from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,11 +35,21 @@ from feedlens.storage.files import (
     inside,
     is_file,
     is_folder,
+    md5_of,
     open_file,
     read_bytes,
     read_chunks,
+    size_of,
     write_file,
 )
+from feedlens.storage.ranges import (
+    SPANS,
+    cut_into_ranges,
+    multipart_etag,
+    open_pieces,
+    open_spans,
+    piece_bytes,
+)
 from feedlens.storage.scratch import materialize, materialize_counted, scratch_folder, scratch_scope
 
 FILE_SCHEMA = "rel_path string, size_bytes long, md5 string, content binary, pieces array<string>"
@@ -50,30 +58,18 @@ PIECE_LIST = "list.json"
 # What an earlier, smaller version of a document is replaced by. It reads as JSON and as a page.
 KEPT_IN_PIECES = b'"This document is now kept in the .pieces folder beside this file."\n'
 
-# Files up to the first size are put together in a row; those beyond the second stay in pieces.
+# Files up to this size are put together in a row.
 INLINE_BYTES_SETTING = "spark.feedlens.maxInlineBytes"
-PIECE_BYTES_SETTING = "spark.feedlens.pieceBytes"
 DEFAULT_INLINE_BYTES = 8 * 1024 * 1024
-DEFAULT_PIECE_BYTES = 128 * 1024 * 1024
-
-# Object stores accept this many parts for one object.
-MAX_PIECES = 10_000
 
 _PART_NAME = re.compile(r"chapter=(\d+)/part-(\d+)-.*[.-]c(\d+)\.txt")
-_COPY_SCHEMA = (
-    "rel_path string, target string, spans array<struct<source: string, start: long, end: long>>"
-)
-
+_COPY_SCHEMA = f"rel_path string, target string, {SPANS}"
 
-def piece_bytes(spark: SparkSession) -> int:
-    """How much of a large output one task writes."""
-    return int(spark.conf.get(PIECE_BYTES_SETTING, str(DEFAULT_PIECE_BYTES)))
 
-
-def multipart_etag(part_md5s: Iterable[str]) -> str:
-    """The ETag that an S3 store gives an object uploaded in parts with these hex MD5s."""
-    digests = [bytes.fromhex(md5) for md5 in part_md5s]
-    return f"{hashlib.md5(b''.join(digests), usedforsecurity=False).hexdigest()}-{len(digests)}"
+def open_content(file: dict) -> pa.NativeFile:
+    """A reader of one row of a table of files, wherever its bytes are."""
+    on_disk = file["content"] is None
+    return open_pieces(file["pieces"]) if on_disk else pa.BufferReader(file["content"])
 
 
 def pieced_file(folder: str, rel_path: str) -> dict | None:
@@ -174,8 +170,7 @@ def write_chapters(ranged: DataFrame, folder: str, line: Column | str) -> DataFr
         pieces = map_rows(tasks, _copy, "rel_path string, target string, size long, md5 string")
         by_file = defaultdict(list)
         for piece in sorted(pieces.collect()):
-            if piece.size:
-                by_file[piece.rel_path].append(piece)
+            by_file[piece.rel_path].append(piece)
     files = [_finished_file(folder, rel_path, found) for rel_path, found in by_file.items()]
     return literal_rows(spark, files, FILE_SCHEMA)
 
@@ -188,18 +183,11 @@ def _planned_copies(spark: SparkSession, sorted_text: str, folder: str) -> Itera
             continue
         rel_path = bytes.fromhex(document.name.removeprefix("document=")).decode()
         source = below(sorted_text, document.name)
-        parts = _in_written_order(source)
-        step = max(wanted_bytes, ceil(sum(part.size_bytes for part in parts) / MAX_PIECES))
-        spans, offset = defaultdict(list), 0
-        for part in parts:
-            for piece in range(offset // step, ceil((offset + part.size_bytes) / step)):
-                start = max(piece * step - offset, 0)
-                end = min((piece + 1) * step - offset, part.size_bytes)
-                spans[piece].append(dict(source=below(source, part.name), start=start, end=end))
-            offset += part.size_bytes
-        for piece, piece_spans in spans.items():
-            name = rel_path if len(spans) == 1 else f"{rel_path}{PIECES_SUFFIX}/{piece:05d}"
-            yield dict(rel_path=rel_path, target=below(folder, name), spans=piece_spans)
+        sizes = [(below(source, part.name), part.size_bytes) for part in _in_written_order(source)]
+        ranges = cut_into_ranges(sizes, wanted_bytes)
+        for piece, spans in enumerate(ranges):
+            name = rel_path if len(ranges) == 1 else f"{rel_path}{PIECES_SUFFIX}/{piece:05d}"
+            yield dict(rel_path=rel_path, target=below(folder, name), spans=spans)
 
 
 def _in_written_order(folder: str) -> list[Child]:
@@ -214,19 +202,12 @@ def _in_written_order(folder: str) -> list[Child]:
 
 
 def _copy(copies: Rows) -> Rows:
+    """A piece holds the lines that start in its range. The checksum is that of the range itself."""
     for copy in copies:
-        digest, size = hashlib.md5(usedforsecurity=False), 0
-
-        def chunks(spans: list[dict]) -> Iterator[bytes]:
-            nonlocal size
-            for span in spans:
-                for chunk in _lines_starting_in(**span):
-                    digest.update(chunk)
-                    size += len(chunk)
-                    yield chunk
-
-        write_file(copy["target"], chunks(copy["spans"]))
-        yield {**copy, "size": size, "md5": digest.hexdigest()}
+        lines = (_lines_starting_in(**span) for span in copy["spans"])
+        write_file(copy["target"], chain.from_iterable(lines))
+        with open_spans(copy["spans"]) as exact_range:
+            yield {**copy, "size": size_of(copy["target"]), "md5": md5_of(exact_range)}
 
 
 def _lines_starting_in(source: str, start: int, end: int) -> Iterator[bytes]:
@@ -248,7 +229,7 @@ def _next_line_start(reader: pa.NativeFile, position: int) -> int:
 
 def _finished_file(folder: str, rel_path: str, pieces: list) -> dict:
     """List a document's pieces, and replace what its earlier version had beyond them."""
-    whole, locations = below(folder, rel_path), [piece.target for piece in pieces]
+    whole, locations = below(folder, rel_path), [piece.target for piece in pieces if piece.size]
     md5s = [piece.md5 for piece in pieces]
     described = {
         "size_bytes": sum(piece.size for piece in pieces),

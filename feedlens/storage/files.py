@@ -31,6 +31,7 @@ class Child(NamedTuple):
     name: str
     is_folder: bool
     size_bytes: int
+    changed_ns: int
 
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
@@ -45,6 +46,12 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/") + uri[3]
 
 
+def mounted_path(location: str) -> str | None:
+    """The plain path of a location on a mounted file system, and None for any other."""
+    system, path = resolve(location)
+    return path if isinstance(system, fs.LocalFileSystem) else None
+
+
 def below(folder: str, *names: str) -> str:
     """The location of a descendant of `folder`."""
     return "/".join([folder.rstrip("/"), *names])
@@ -72,6 +79,12 @@ def is_folder(location: str) -> bool:
     return _kind(location) == fs.FileType.Directory
 
 
+def size_of(location: str) -> int:
+    """The number of bytes in a file."""
+    with open_file(location) as reader:
+        return reader.size()
+
+
 def children(folder: str) -> Iterator[Child]:
     """What lies directly in `folder`, hidden names included. Links to folders aren't followed.
 
@@ -84,14 +97,16 @@ def _listed(folder: str) -> Iterator[Child]:
     system, path = resolve(folder)
     if not isinstance(system, fs.LocalFileSystem):
         for info in system.get_file_info(fs.FileSelector(path)):
-            yield Child(info.base_name, not info.is_file, info.size or 0)
+            yield Child(info.base_name, not info.is_file, info.size or 0, info.mtime_ns or 0)
         return
     with os.scandir(path) as found:
         for child in found:
             if child.is_dir(follow_symlinks=False):
-                yield Child(child.name, True, 0)
+                yield Child(child.name, True, 0, 0)
             elif child.is_file():
-                yield Child(child.name, False, child.stat().st_size)
+                # Unlike the modification time, the status time can't be set back by a copy tool.
+                status = child.stat()
+                yield Child(child.name, False, status.st_size, status.st_ctime_ns)
 
 
 def open_file(location: str) -> pa.NativeFile:

@@ -19,8 +19,8 @@ from feedlens.operators.tasks import Rows, for_each_partition, task_count
 from feedlens.plans.reader import with_icons
 from feedlens.settings import SiteSettings
 from feedlens.sources.tables import ReaderTables
-from feedlens.storage.documents import piece_bytes
 from feedlens.storage.files import below, children, is_folder, read_bytes, write_file
+from feedlens.storage.ranges import piece_bytes
 from feedlens.storage.scratch import (
     materialize,
     materialize_measured,

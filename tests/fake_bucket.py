@@ -18,6 +18,25 @@ SETTINGS = BucketSettings("test-bucket", "made-up-key", "made-up-secret")
 PAGE_SIZE = 3
 
 
+def listed_page(
+    objects, Prefix, Delimiter="", MaxKeys=PAGE_SIZE, StartAfter="", ContinuationToken=""
+) -> dict:
+    """The reply to a listing request. It names a subfolder if any key in it is after the start."""
+    found = {}
+    for key, stored in sorted(objects.items()):
+        folder, slash, _ = key.removeprefix(Prefix).partition("/")
+        if key.startswith(Prefix) and key > StartAfter:
+            is_nested = Delimiter and slash
+            found[f"{Prefix}{folder}/" if is_nested else key] = None if is_nested else stored
+    names = [name for name in found if name > ContinuationToken]
+    return {
+        "Contents": [found[name] for name in names[:MaxKeys] if found[name]],
+        "CommonPrefixes": [{"Prefix": name} for name in names[:MaxKeys] if not found[name]],
+        "IsTruncated": len(names) > MaxKeys,
+        "NextContinuationToken": max(names[:MaxKeys], default=None),
+    }
+
+
 class FakeBucket:
     """Fails every upload of a key in `broken`, and refuses to delete those in `locked`."""
 
@@ -44,20 +63,8 @@ class FakeBucket:
             self._keep(key, body, md5(body), {})
         return self
 
-    def list_objects_v2(self, Bucket, Prefix, Delimiter="", MaxKeys=PAGE_SIZE, ContinuationToken=0):
-        found = {}
-        for key, stored in sorted(self.objects().items()):
-            folder, slash, _ = key.removeprefix(Prefix).partition("/")
-            if key.startswith(Prefix):
-                is_nested = Delimiter and slash
-                found[f"{Prefix}{folder}/" if is_nested else key] = None if is_nested else stored
-        page = list(found.items())[ContinuationToken:][:MaxKeys]
-        return {
-            "Contents": [stored for _, stored in page if stored],
-            "CommonPrefixes": [{"Prefix": name} for name, stored in page if not stored],
-            "IsTruncated": ContinuationToken + MaxKeys < len(found),
-            "NextContinuationToken": ContinuationToken + MaxKeys,
-        }
+    def list_objects_v2(self, Bucket, **request):
+        return listed_page(self.objects(), **request)
 
     def put_object(self, Bucket, Key, Body, **headers):
         if Key in self.broken:

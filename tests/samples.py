@@ -78,6 +78,12 @@ def md5(content: bytes) -> str:
     return hashlib.md5(content).hexdigest()
 
 
+def etag_in_parts(content: bytes, part_bytes: int) -> str:
+    """The ETag that a bucket gives some bytes that were uploaded in parts of this size."""
+    parts = [content[start : start + part_bytes] for start in range(0, len(content), part_bytes)]
+    return f"{md5(bytes.fromhex(''.join(map(md5, parts))))}-{len(parts)}"
+
+
 def append_rows(folder: Path | str, name: str, rows: Sequence[tuple]) -> None:
     """Add a file with these rows to one table of a data folder."""
     table, schema = Path(folder, f"{name}.parquet"), SCHEMAS[name]

@@ -15,7 +15,8 @@ from feedlens.publishing.sync import NothingToPublish, sync_folder
 from feedlens.settings import BucketSettings, SettingsError, SyncSettings
 from feedlens.sources.folders import scan_folder
 from feedlens.sources.tables import ReaderTables
-from feedlens.storage.documents import INLINE_BYTES_SETTING, PIECE_BYTES_SETTING, inline_files
+from feedlens.storage.documents import INLINE_BYTES_SETTING, inline_files
+from feedlens.storage.ranges import PIECE_BYTES_SETTING
 from feedlens.website.build import build_site
 from tests.comparing import assert_matches_sql, job_name, sql_rows
 from tests.expected_site import parsed, site_document
@@ -154,7 +155,9 @@ def test_a_mirror_holds_files_under_their_own_paths_and_removes_none(spark, fold
     assert counts(sync_folder(spark, folder, store, SYNC)) == (3, 1, 0)
     mirrored = {f"site/{path}": content for path, content in PUBLISHED.items()}
     assert read_tree(tmp_path / "preview") == mirrored | others
-    assert counts(sync_folder(spark, folder, store, SYNC)) == (0, 4, 0)
+    again = sync_folder(spark, folder, store, SYNC)
+    assert str(again) == "uploaded 0, skipped 4, deleted 0, orphans left 1"
+    assert again.changes.isEmpty()
     with pytest.raises(ValueError, match="not a path inside"):
         store.put("../outside", pa.BufferReader(b""), Headers(None, None))
 

@@ -1,19 +1,22 @@
 """Shared folders, committed tables and large text files."""
 
+from collections import Counter
+from functools import partial
 from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.tasks import literal_rows
 from feedlens.settings import SettingsError
-from feedlens.storage import documents, files, scratch
-from feedlens.storage.keyed import PARTITION_ROWS_SETTING, KeyedTable
+from feedlens.storage import documents, files, ranges, scratch
+from feedlens.storage.batch_log import BatchLog, latest
 from feedlens.storage.table_set import TableSet
 from tests.comparing import column_of
-from tests.samples import md5
+from tests.samples import etag_in_parts
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
@@ -53,7 +56,7 @@ def test_a_draft_is_never_listed(tmp_path):
         yield b"text"
 
     files.write_file(str(tmp_path / "page"), listing_meanwhile())
-    assert list(files.children(str(tmp_path))) == [("page", False, 4)]
+    assert [child[:3] for child in files.children(str(tmp_path))] == [("page", False, 4)]
 
 
 def test_tables_change_together_and_only_on_commit(spark, tmp_path):
@@ -68,33 +71,40 @@ def test_tables_change_together_and_only_on_commit(spark, tmp_path):
     assert (reader.read("a").count(), reader.read("b").count(), reader.batch_id) == (2, 3, 4)
 
 
-@pytest.mark.parametrize("base_keys", [1, 30], ids=["dealt out anew", "in many partitions"])
-def test_upserts_behave_like_a_dictionary(spark, tmp_path, configure, base_keys):
-    configure(PARTITION_ROWS_SETTING, 2)
+def test_a_long_run_removes_its_own_superseded_versions(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not the job's")
-    dice, stored, expected = Random(2), TableSet(spark, tmp_path), {}
-    table = KeyedTable(stored, "t", "key")
-
-    def upsert(values: dict) -> None:
-        rows = [{"key": key, "value": value} for key in values for value in values[key]]
-        keys = literal_rows(spark, [{"key": key} for key in values], "key long")
-        table.upsert(literal_rows(spark, rows, "key long, value double"), cleared=keys)
+    stored = TableSet(spark, tmp_path)
+    for _ in range(4):
+        stored.replace("t", spark.range(1))
         stored.commit()
+    assert len(list(tmp_path.glob("t-*"))) == 2
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_the_current_rows_of_a_log_behave_like_a_dictionary(spark, tmp_path):
+    dice, expected = Random(2), {}
+
+    def rows_for(keys: list) -> DataFrame:
+        values = {key: [dice.random() for _ in range(dice.randint(1, 2))] for key in keys}
         expected.update(values)
+        rows = [{"key": key, "value": value} for key in values for value in values[key]]
+        return literal_rows(spark, rows, "key long, value double")
 
-    upsert({key: [dice.random()] for key in range(base_keys)})
-    for _ in range(5):
-        keys = dice.sample([None, 0, 1, 2, -1], 3)
-        upsert({key: [dice.random() for _ in range(dice.randrange(3))] for key in keys})
-
-    rows = {(key, value) for key in expected for value in expected[key]}
-    wanted = literal_rows(spark, [{"key": None}, {"key": 1}], "key long")
-    assert stored.read("t").count() == len(rows)
-    assert set(stored.read("t").collect()) == rows
-    assert set(table.read(wanted).collect()) == {row for row in rows if row[0] in (None, 1)}
-    assert stored.notes["t"]["partitions"] > 1
-    assert len(list(tmp_path.glob("t-*"))) <= 5
-    assert (tmp_path / "notes.txt").exists()
+    log = BatchLog(spark, tmp_path, lambda: rows_for([None, *range(30)]))
+    for batch_id in range(5):
+        log.append(rows_for(dice.sample([None, 0, 1, 2, -1], 3)), batch_id)
+    rows = Counter((key, value) for key in expected for value in expected[key])
+    assert Counter(log.current("key").collect()) == rows
+    assert Counter(latest(spark.read.parquet(str(tmp_path)), "key").collect()) == rows
+
+
+def test_a_log_keeps_no_empty_or_repeated_batch_and_starts_only_once(spark, tmp_path):
+    for first in (1, 9):
+        log = BatchLog(spark, tmp_path, partial(spark.range, first))
+        log.append(spark.range(0), 0)
+        log.append(spark.range(first, first + 1), 1)
+    assert sorted(log.read().collect()) == [(0, -1), (1, 1)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["batch=-1", "batch=1"]
 
 
 def test_versions_of_earlier_runs_are_named_but_not_removed(spark, tmp_path):
@@ -119,7 +129,7 @@ def text_of(count: int) -> bytes:
 
 
 def test_pieces_do_not_depend_on_how_the_sort_was_partitioned(spark, tmp_path, configure):
-    configure(documents.PIECE_BYTES_SETTING, 1000)
+    configure(ranges.PIECE_BYTES_SETTING, 1000)
     checksums = set()
     for partitions in (1, 6):
         configure("spark.sql.shuffle.partitions", partitions)
@@ -128,7 +138,7 @@ def test_pieces_do_not_depend_on_how_the_sort_was_partitioned(spark, tmp_path, c
         pieces = list(map(files.read_bytes, written.pieces))
         assert b"".join(pieces) == text_of(500)
         assert all(piece.endswith(b"\n") and len(piece) < 1100 for piece in pieces)
-        assert written.md5 == documents.multipart_etag(map(md5, pieces))
+        assert written.md5 == etag_in_parts(text_of(500), 1000)
         checksums.add(written.md5)
     assert len(checksums) == 1
     listed = documents.pieced_file(str(tmp_path), "deep/big.txt")

@@ -10,7 +10,8 @@ import pytest
 from feedlens.defaults import SITE
 from feedlens.settings import Limits, SettingsError, SiteSettings
 from feedlens.sources.tables import ReaderTables, SourceError
-from feedlens.storage.documents import INLINE_BYTES_SETTING, PIECE_BYTES_SETTING
+from feedlens.storage.documents import INLINE_BYTES_SETTING
+from feedlens.storage.ranges import PIECE_BYTES_SETTING
 from feedlens.website import build, display, export, opml, shelves, sql
 from tests.comparing import assert_matches_sql, assert_same_rows, job_name, rows_of, sql_rows
 from tests.expected_site import (
