@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_FILES_TO_MEASURE = 64
+ROW_OVERHEAD_BYTES = 64
 
 MAX_LISTED_ROWS = 200
 
@@ -45,17 +46,16 @@ def restricted(rows: DataFrame, column: str, others: DataFrame, other_column: st
 
 
 @lru_cache(maxsize=8)
-def shuffled_unless_small(rows: DataFrame, blob: str) -> DataFrame:
-    """`rows` as a join side that Spark may broadcast only if its column `blob` is truly small.
+def is_small(rows: DataFrame, blob: str) -> bool:
+    """Whether `rows` may be broadcast, going by the true size of their column `blob`.
 
     Spark goes by the size of the files, in which many copies of a large value take no room.
     A table that is joined again and again is measured once.
     """
-    if len(rows.inputFiles()) <= MAX_FILES_TO_MEASURE:
-        (size_bytes,) = rows.agg(F.sum(F.octet_length(blob))).first()
-        if (size_bytes or 0) <= MAX_BROADCAST_BYTES:
-            return rows
-    return rows.hint("merge")
+    if len(rows.inputFiles()) > MAX_FILES_TO_MEASURE:
+        return False
+    count, size_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(blob))).first()
+    return count * ROW_OVERHEAD_BYTES + (size_bytes or 0) <= MAX_BROADCAST_BYTES
 
 
 class Lookup:

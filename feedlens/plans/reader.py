@@ -8,13 +8,14 @@ and the publish time for a person's own stars.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.icons import data_uri
-from feedlens.operators.joins import Lookup, shuffled_unless_small
+from feedlens.operators.joins import Lookup, is_small
 from feedlens.operators.ranking import top, top_per_group
 from feedlens.settings import BLANK_ICON, Limits, require_count
 from feedlens.sources.tables import ReaderTables, read_table, read_tables
@@ -112,12 +113,26 @@ def with_icons(rows: DataFrame, icons: DataFrame, default_icon: str = BLANK_ICON
 
     Icons are the widest values, so each is encoded once and joined after everything else.
     """
-    encoded = shuffled_unless_small(icons, "content").select(
-        F.col("id").alias("icon_id"),
-        data_uri("content", "mime_type").alias("feed_icon"),
-        F.col("mime_type").alias("feed_icon_mime"),
-    )
-    return rows.join(encoded, "icon_id", "left").fillna({"feed_icon": default_icon})
+    side = icons if is_small(icons, "content") else icons.hint("merge")
+    return _joined_with_icons(rows, side, default_icon)
+
+
+def with_icons_in_ranges(
+    rows: DataFrame, icons: DataFrame, default_icon: str, order: Sequence[Column | str]
+) -> DataFrame:
+    """`with_icons`, in partitions that are successive ranges of `order`.
+
+    Spark finds range bounds by running the plan below them one more time. So the rows are dealt
+    into their ranges while they are narrow, and the icons are joined just once, after that. Few
+    icons go to the rows. Otherwise each row fetches its icon and returns to its range.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold") != "-1" and is_small(icons, "content"):
+        return _joined_with_icons(rows.repartitionByRange(*order), F.broadcast(icons), default_icon)
+    ranges = int(settings.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+    described = _joined_with_icons(ranged, icons.hint("merge"), default_icon)
+    return described.repartitionById(ranges, "_range").drop("_range")
 
 
 def filed_feeds(tables: ReaderTables) -> DataFrame:
@@ -140,7 +155,9 @@ def feed_catalog(
     A feed whose owner has no account shows a null user_id.
     """
     by_text = _text_order(["user_name", "feed_category", "feed_title"], collation)
-    return catalog_rows(tables, default_icon).orderBy(*by_text, "feed_id", "icon_id")
+    order = [*by_text, "feed_id", "icon_id"]
+    described = with_icons_in_ranges(filed_feeds(tables), tables.icons, default_icon, order)
+    return described.select(*FEED_FIELDS, "icon_id").sortWithinPartitions(*order)
 
 
 def newest_feed_first() -> list[Column]:
@@ -179,14 +196,14 @@ def starred_entries(tables: ReaderTables, default_icon: str = BLANK_ICON) -> Dat
 
     A star belongs to its feed's user_id, even if that user has no account.
     """
-    return star_rows(tables, default_icon).orderBy(*newest_star_first("entry_published_at"))
+    order = newest_star_first("entry_published_at")
+    described = with_icons_in_ranges(_filed_stars(tables), tables.icons, default_icon, order)
+    return described.select(*STAR_FIELDS, "entry_id", "icon_id").sortWithinPartitions(*order)
 
 
 def newest_stars(tables: ReaderTables, limit: int) -> DataFrame:
     """The rows of `recent_stars`, not yet `with_icons`."""
-    nearby = _around_newest_stars(tables, limit)
-    filed = _with_owner_and_category(_linked_feeds(nearby), nearby)
-    rows = _stars(nearby.entries).join(filed, "feed_id", "left")
+    rows = _filed_stars(_around_newest_stars(tables, limit))
     return top(rows, newest_star_first("entry_changed_at"), limit)
 
 
@@ -246,6 +263,20 @@ def _stars(entries: DataFrame) -> DataFrame:
     return entries.where("starred").selectExpr("feed_id", *renamed)
 
 
+def _filed_stars(tables: ReaderTables) -> DataFrame:
+    filed = _with_owner_and_category(_linked_feeds(tables), tables)
+    return _stars(tables.entries).join(filed, "feed_id", "left")
+
+
+def _joined_with_icons(rows: DataFrame, icons: DataFrame, default_icon: str) -> DataFrame:
+    encoded = icons.select(
+        F.col("id").alias("icon_id"),
+        data_uri("content", "mime_type").alias("feed_icon"),
+        F.col("mime_type").alias("feed_icon_mime"),
+    )
+    return rows.join(encoded, "icon_id", "left").fillna({"feed_icon": default_icon})
+
+
 def _linked_feeds(tables: ReaderTables) -> DataFrame:
     feeds = tables.feeds.withColumnsRenamed({"id": "feed_id", "title": "feed_title"})
     return feeds.join(tables.feed_icons, "feed_id", "left")

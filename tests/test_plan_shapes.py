@@ -5,13 +5,18 @@ from itertools import batched
 
 import pytest
 
-from feedlens.plans import articles, popularity, reader
+from feedlens.plans import articles, popularity, reader, sql
 from feedlens.publishing import plan
 from feedlens.sources.tables import ReaderTables
 from feedlens.website import display, shelves
-from tests.comparing import job_name
+from tests.comparing import assert_matches_sql, job_name
 from tests.samples import append_rows, entry, feed, small_reader, write_tables
 
+ORDERED_REPORTS = {
+    reader.run_feed_catalog: sql.FEED_CATALOG,
+    reader.run_starred_entries: sql.STARRED_ENTRIES,
+}
+
 
 @pytest.fixture
 def explained(capsys):
@@ -78,6 +83,19 @@ def test_copies_of_a_large_icon_are_not_broadcast(spark, small_dir, tmp_path, ex
     assert "SortMergeJoin" not in explained(reader.run_feed_catalog(spark, small_dir))
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["few icons", "many icons"])
+@pytest.mark.parametrize("job", ORDERED_REPORTS, ids=job_name)
+def test_icons_are_joined_after_the_range_bounds_are_found(
+    spark, messy_dir, explained, configure, job, threshold
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    configure("spark.sql.adaptive.enabled", True)
+    report = job(spark, messy_dir)
+    (dealt,) = re.findall(r"Input [^\n]*\nArguments: rangepartitioning", explained(report))
+    assert "feed_icon" not in dealt and "content" not in dealt
+    assert_matches_sql(report, messy_dir, ORDERED_REPORTS[job], ordered=True)
+
+
 def test_time_spans_and_prefixes_reach_the_scan(spark, small_dir, explained):
     (entries,) = scans(explained(popularity.run_trending_feeds(spark, small_dir)), "entries")
     assert "GreaterThanOrEqual(changed_at" in entries and "LessThan(changed_at" in entries
