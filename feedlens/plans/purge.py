@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.joins import restricted
 from feedlens.session import concurrently
-from feedlens.sources.tables import SourceError, has_table, read_table, table_location
-from feedlens.storage.scratch import OwnFolder, materialize, output_folder, qualified
+from feedlens.sources.tables import SourceError, read_table, table_location
+from feedlens.storage.in_place import replace_in_place
+from feedlens.storage.scratch import materialize, output_folder, qualified
 
 # For each table, the column by which its rows go, and the table whose ids that column holds.
 ROW_IDS = {
@@ -56,17 +57,20 @@ def abandoned_ids(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def purge_accounts(spark: SparkSession, data_dir: str, purged_dir: str) -> DataFrame:
     """Copy a data folder without the `abandoned_ids`, and count the rows that each id loses.
 
-    The copy is a data folder too, and no row that goes is ever written to it. Each table appears
-    whole or not at all, so a rerun completes a stopped one. A copy of other tables is refused.
+    The copy is a data folder too, and no row that goes is ever written to it. A later purge writes
+    over the copy's own files, so that no earlier version remains, and completes a stopped one.
     """
     purged_dir = qualified(spark, purged_dir)
+    if purged_dir == qualified(spark, data_dir):
+        raise SourceError("a purge leaves its source as it is, and needs a folder of its own")
     tables = {name: read_table(spark, data_dir, name) for name in ROW_IDS}
     abandoned = abandoned_ids(tables)
 
     def purge(name: str) -> DataFrame:
         (row_id, kind), rows = ROW_IDS[name], tables[name]
         going = abandoned[kind].toDF(row_id)
-        _store_once(rows.join(going, row_id, "left_anti").select(*rows.columns), purged_dir, name)
+        staying = rows.join(going, row_id, "left_anti").select(*rows.columns)
+        replace_in_place(staying, table_location(purged_dir, name))
         removed = rows.join(going, row_id, "left_semi")
         by_id = removed.groupBy(F.lit(name).alias("table_name"), F.col(row_id).alias("row_id"))
         return by_id.agg(F.count("*").alias("removed_rows"))
@@ -79,17 +83,3 @@ def run_account_purge(
 ) -> DataFrame:
     """Store the tables and logs without what deleted accounts left, and list what went."""
     return purge_accounts(spark, data_dir, output_folder(spark, "purged", output_dir))
-
-
-def _store_once(rows: DataFrame, folder: str, name: str) -> None:
-    spark = rows.sparkSession
-    if not has_table(spark, folder, name):
-        draft = OwnFolder(folder, "draft")
-        rows.write.parquet(draft.location)
-        draft.rename(spark, table_location(folder, name))
-    elif _checksum(read_table(spark, folder, name)) != _checksum(rows):
-        raise SourceError(f"{folder} already holds other {name}; purge into a new folder")
-
-
-def _checksum(rows: DataFrame) -> tuple:
-    return rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()

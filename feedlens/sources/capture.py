@@ -52,7 +52,8 @@ def capture_changes(
 
     Returns table_name, id, op, changed_columns and parent_id of each change. A change that brings
     no time of its own gets `captured_at`, by default now. A capture reserves its change ids before
-    it writes, so running it again, also after a stop, only adds what the logs still lack.
+    it writes, so running it again, also after a stop, only adds what the logs still lack. That
+    holds for the latest capture: the same differences after other ones are new changes.
     """
     log_dir, captured_at = qualified(spark, log_dir), captured_at or datetime.now(timezone.utc)
     folders = [qualified(spark, folder) for folder in (earlier_dir, later_dir)]
@@ -64,11 +65,13 @@ def capture_changes(
             found, count=F.count("*"), fingerprint=F.bit_xor(F.xxhash64(*found.columns))
         )
         identity = hashlib.sha256(json.dumps([folders, measured], sort_keys=True).encode())
-        note = below(log_dir, "_captures", log.name, f"{identity.hexdigest()}.json")
-        if not is_file(note):
+        note = below(log_dir, "_captures", log.name, "latest.json")
+        latest = json.loads(read_bytes(note)) if is_file(note) else [None]
+        if latest[0] != identity.hexdigest():
             after = _reserve_ids(spark, log_dir, log, measured["count"])
-            write_file(note, [json.dumps([after, captured_at.isoformat()]).encode()])
-        after, time = json.loads(read_bytes(note))
+            latest = [identity.hexdigest(), after, captured_at.isoformat()]
+            write_file(note, [json.dumps(latest).encode()])
+        _, after, time = latest
         in_order = Groups((), sliced=measured["count"] > max_group_rows(spark))
         numbered = in_order.numbered(changes, ["id"], "change_id")
         _append(numbered, log_dir, log, after, datetime.fromisoformat(time))

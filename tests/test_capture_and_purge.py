@@ -1,5 +1,6 @@
 """Deriving change logs from extracts, and removing what deleted accounts left."""
 
+import re
 from operator import itemgetter
 
 import pytest
@@ -10,8 +11,9 @@ from feedlens.sources.capture import capture_changes
 from feedlens.sources.schemas import SCHEMAS
 from feedlens.sources.sql import CAPTURED_CHANGES
 from feedlens.sources.tables import SourceError, read_table
-from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
-from tests.samples import write_tables
+from feedlens.storage import in_place
+from tests.comparing import assert_matches_sql, sql_rows
+from tests.samples import feed, read_tree, small_reader, write_tables, write_tree
 
 LOGS = (FEED_LOG, ENTRY_LOG)
 
@@ -50,6 +52,18 @@ def test_captured_logs_lead_from_one_extract_to_the_next_and_back(
         assert len({row["change_id"] for row in both}) == len(both) == 2 * len(earlier)
 
 
+def test_a_change_that_recurs_between_the_same_folders_is_captured_again(spark, tmp_path):
+    extracts = {}
+    for title in ("old", "new"):
+        write_tables(tmp_path / title, {"feeds": [feed(1, 1, title=title)]})
+        extracts[title] = read_tree(tmp_path / title)
+    for titles in (("old", "new"), ("new", "old"), ("old", "new"), ("old", "new")):
+        folders = (write_tree(tmp_path / name, extracts[t]) for name, t in zip("ab", titles))
+        capture_changes(spark, *folders, str(tmp_path / "logs"))
+    logged = sql_rows(tmp_path / "logs", "FROM feed_changes ORDER BY change_id")
+    assert [row["title"] for row in logged] == ["new", "old", "new"]
+
+
 def test_a_capture_needs_both_extracts(spark, messy_dir, tmp_path):
     with pytest.raises(SourceError, match="table feeds is missing"):
         capture_changes(spark, messy_dir, str(tmp_path), str(tmp_path / "logs"))
@@ -66,22 +80,34 @@ def test_a_purge_drops_exactly_the_rows_that_it_reports(spark, data_dir, tmp_pat
     assert purge.run_account_purge(spark, tmp_path).isEmpty()
 
 
-def test_a_stopped_purge_is_completed_and_another_copy_is_refused(
-    spark, small_dir, messy_dir, tmp_path, monkeypatch
+def test_a_later_purge_leaves_no_row_of_a_deleted_account_even_after_a_stop(
+    spark, tmp_path, monkeypatch, configure
 ):
-    rename = purge.OwnFolder.rename
+    configure("spark.sql.files.maxRecordsPerFile", 1)
+    tables, copy = small_reader(), tmp_path / "copy"
+    removed = purge.run_account_purge(spark, write_tables(tmp_path / "first", tables), copy)
+    assert sorted(removed.collect()) == [("entries", 8, 1), ("feeds", 106, 1)]
+    later_dir = write_tables(tmp_path / "later", tables | {"users": tables["users"][1:]})
 
-    def stop_at_entries(draft, session, location):
-        if location.endswith("entries.parquet"):
-            raise InterruptedError
-        rename(draft, session, location)
+    def stop(*_):
+        raise InterruptedError
 
     with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
-        stopping.setattr(purge.OwnFolder, "rename", stop_at_entries)
-        purge.run_account_purge(spark, small_dir, tmp_path)
-    removed = purge.run_account_purge(spark, small_dir, tmp_path)
-    assert sorted(removed.collect()) == [("entries", 8, 1), ("feeds", 106, 1)]
-    ids = "SELECT id FROM entries"
-    assert_same_rows(sql_rows(tmp_path, ids), sql_rows(small_dir, f"{ids} WHERE id <> 8"))
-    with pytest.raises(SourceError, match="purge into a new folder"):
-        purge.run_account_purge(spark, messy_dir, tmp_path)
+        stopping.setattr(in_place, "for_each_partition", stop)
+        purge.run_account_purge(spark, later_dir, copy)
+    with pytest.raises(Exception, match="part-00000.parquet"):
+        read_table(spark, copy, "feeds").collect()
+    purge.run_account_purge(spark, later_dir, copy)
+    for name, ids in {"feeds": [103, 104, 105], "entries": [6, 7, 9], "users": [2, 3, 4]}.items():
+        assert [row["id"] for row in sql_rows(copy, f"FROM {name} ORDER BY id")] == ids
+    assert all(re.fullmatch(r"\w+\.parquet/part-\d+\.parquet", path) for path in read_tree(copy))
+
+
+def test_a_purge_writes_over_no_other_data(spark, small_dir, tmp_path):
+    other_dir = write_tables(tmp_path, small_reader())
+    before = read_tree(tmp_path)
+    with pytest.raises(FileExistsError, match="didn't write"):
+        purge.run_account_purge(spark, small_dir, other_dir)
+    with pytest.raises(SourceError, match="folder of its own"):
+        purge.run_account_purge(spark, other_dir, other_dir)
+    assert read_tree(tmp_path) == before
