@@ -9,6 +9,7 @@ import logging
 import pkgutil
 import signal
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
 from functools import partial
 from threading import Event
@@ -17,14 +18,15 @@ from pyspark.sql import DataFrame
 
 import feedlens
 from feedlens.environment import Environment
+from feedlens.plans.archive import EntryArchive
 from feedlens.plans.refreshes import refresh_health
 from feedlens.publishing.journal import Journal
-from feedlens.publishing.plan import SKIP, is_action
+from feedlens.publishing.releases import ReleaseResult, Releases
 from feedlens.publishing.site import publish_site
 from feedlens.publishing.stores import FolderMirror, ObjectStore, S3Store
 from feedlens.publishing.sync import NothingToPublish, SyncResult, sync_folder
 from feedlens.session import open_session
-from feedlens.settings import SettingsError
+from feedlens.settings import SettingsError, SyncSettings
 from feedlens.sources.capture import capture_changes
 from feedlens.sources.database import control_totals, extract
 from feedlens.sources.staging import read_stage
@@ -40,6 +42,7 @@ logger = logging.getLogger(__name__)
 OK, UNHEALTHY, REFUSED = 0, 1, 2
 JOB_PACKAGES = ("learning", "network", "plans", "publishing", "sources", "streaming", "website")
 ROWS_SHOWN = 50
+REFUSALS = (SettingsError, SourceError, NothingToPublish, FileExistsError, FileNotFoundError)
 
 
 def build(env: Environment, _: argparse.Namespace) -> int:
@@ -50,10 +53,11 @@ def build(env: Environment, _: argparse.Namespace) -> int:
     return OK
 
 
-def publish(env: Environment, _: argparse.Namespace) -> int:
+def publish(env: Environment, arguments: argparse.Namespace) -> int:
     """Build the site, then sync PUBLIC_DIR to the store."""
     site, store, tables = env.site(), _store(env), _source(env)
-    _report(publish_site(tables(), site, _site_dir(env), store, env.sync(), _journal(env)))
+    settings = _sync_settings(env, arguments)
+    _report(publish_site(tables(), site, _site_dir(env), store, settings, _journal(env)))
     return OK
 
 
@@ -87,9 +91,27 @@ def healthcheck(env: Environment, arguments: argparse.Namespace) -> int:
 
 def sync(env: Environment, arguments: argparse.Namespace) -> int:
     """Sync any folder to the store, without building anything."""
-    store, spark = _store(env), open_session()
+    store, spark, settings = _store(env), open_session(), _sync_settings(env, arguments)
+    if isinstance(store, Releases):
+        _report(store.publish_folder(arguments.folder, settings))
+        return OK
     objects = arguments.inventory and read_table(spark, arguments.inventory, "remote_objects")
-    _report(sync_folder(spark, arguments.folder, store, env.sync(), objects, _journal(env)))
+    _report(sync_folder(spark, arguments.folder, store, settings, objects, _journal(env)))
+    return OK
+
+
+def releases(env: Environment, _: argparse.Namespace) -> int:
+    """List the releases in RELEASES_DIR, and mark the live one."""
+    stored = Releases(open_session(), *env.require("RELEASES_DIR"))
+    live = stored.live()
+    for number in stored.numbers():
+        print(f"{number} (live)" if number == live else number)
+    return OK
+
+
+def rollback(env: Environment, arguments: argparse.Namespace) -> int:
+    """Make an earlier release in RELEASES_DIR live again."""
+    _report(Releases(open_session(), *env.require("RELEASES_DIR")).roll_back(arguments.release))
     return OK
 
 
@@ -107,6 +129,14 @@ def capture(_: Environment, arguments: argparse.Namespace) -> int:
     return OK
 
 
+def archive(_: Environment, arguments: argparse.Namespace) -> int:
+    """Move the old, unstarred entries of a stage or extract into a monthly archive beside it."""
+    stored = EntryArchive(open_session(), arguments.folder)
+    stored.move_before(arguments.cutoff)
+    print(f"{stored.working().count()} entries stay, {stored.archived().count()} are archived")
+    return OK
+
+
 def leftovers(_: Environment, arguments: argparse.Namespace) -> int:
     """List the table versions that earlier runs left in a folder and that you can remove."""
     for location in TableSet(open_session(), arguments.folder).leftovers():
@@ -161,7 +191,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope():
             return arguments.command(Environment.of_process(arguments.env_file), arguments)
-    except (SettingsError, SourceError, NothingToPublish, FileNotFoundError) as refusal:
+    except REFUSALS as refusal:
         logger.error("%s", refusal)
         return REFUSED
 
@@ -177,17 +207,27 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    for command in (build, publish, loop):
-        add(command.__name__, command)
+    add("build", build)
+    publishing = add("publish", publish)
+    add("loop", loop)
     checking = add("healthcheck", healthcheck)
     checking.add_argument("folder", nargs="?", help="holds refresh_runs; by default the loop's own")
     syncing = add("sync", sync)
     syncing.add_argument("folder")
     syncing.add_argument("--inventory", help="holds remote_objects, to use instead of a listing")
+    for options in (publishing, syncing):
+        options.add_argument("--full-scan", action="store_true", help="distrust MANIFEST_DIR")
+    add("releases", releases)
+    add("rollback", rollback).add_argument(
+        "release", nargs="?", type=int, help="by default the one that the live release replaced"
+    )
     add("extract", extract_database).add_argument("folder")
     capturing = add("capture", capture)
     for name in ("earlier", "later", "folder"):
         capturing.add_argument(name)
+    archiving = add("archive", archive)
+    archiving.add_argument("folder")
+    archiving.add_argument("cutoff", type=datetime.fromisoformat)
     add("leftovers", leftovers).add_argument("folder")
     add("jobs", list_jobs)
     running = add("run", run)
@@ -219,7 +259,13 @@ def _source(env: Environment, follow_changes: bool = False) -> Callable[[], Read
     return partial(ReaderTables.from_folder, spark, folder)
 
 
-def _store(env: Environment) -> ObjectStore:
+def _sync_settings(env: Environment, arguments: argparse.Namespace) -> SyncSettings:
+    return replace(env.sync(), full_scan=arguments.full_scan)
+
+
+def _store(env: Environment) -> ObjectStore | Releases:
+    if env.get("RELEASES_DIR"):
+        return Releases(open_session(), env.get("RELEASES_DIR"))
     if env.get("STORE_DIR"):
         spark = open_session()
         return FolderMirror(qualified(spark, env.get("STORE_DIR")), scratch_folder(spark, "parts"))
@@ -230,11 +276,12 @@ def _journal(env: Environment) -> Journal | None:
     return Journal(env.get("JOURNAL_DIR")) if env.get("JOURNAL_DIR") else None
 
 
-def _report(result: SyncResult) -> None:
-    for change in result.plan.where(~is_action(SKIP)).orderBy("object_key").take(ROWS_SHOWN):
+def _report(result: SyncResult | ReleaseResult) -> None:
+    changes = result.changes.orderBy("object_key").take(ROWS_SHOWN + 1)
+    for change in changes[:ROWS_SHOWN]:
         print(change.action, change.object_key)
-    if result.uploaded + result.deleted > ROWS_SHOWN:
-        print("and more; a journal in JOURNAL_DIR keeps all changed keys")
+    if len(changes) > ROWS_SHOWN:
+        print("and more; all changed keys are kept in JOURNAL_DIR or in the releases' manifests")
     print(result)
 
 

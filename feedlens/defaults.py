@@ -14,3 +14,8 @@ SYNC = SyncSettings(prefix="site", extra_types={".txt": "text/plain", ".jpg": "i
 READING_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 HISTORY_AS_OF = datetime(2025, 1, 4, tzinfo=timezone.utc)
 HEALTH_AS_OF = datetime(2025, 1, 8, tzinfo=timezone.utc)
+
+ARCHIVE_CUTOFFS = (
+    datetime(2024, 7, 15, tzinfo=timezone.utc),
+    datetime(2024, 10, 15, tzinfo=timezone.utc),
+)

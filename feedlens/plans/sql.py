@@ -421,3 +421,12 @@ WITH gone_feeds AS (
     UNION ALL SELECT 'icons', id FROM icons WHERE id IN (FROM gone_icons)
 )
 SELECT *, count(*) AS removed_rows FROM removed GROUP BY table_name, row_id"""
+
+ARCHIVED_ENTRIES = """
+SELECT *,
+       CASE WHEN starred THEN NULL
+            WHEN changed_at < TIMESTAMPTZ '2024-07-15 00:00:00+00' THEN 1
+            WHEN changed_at < TIMESTAMPTZ '2024-10-15 00:00:00+00' THEN 2 END AS archived_run,
+       CASE WHEN archived_run IS NOT NULL
+            THEN date_trunc('month', timezone('UTC', changed_at))::DATE END AS archive_month
+FROM entries"""

@@ -51,3 +51,16 @@ SELECT kind, user_id, CASE WHEN kind = 'user' THEN 1 ELSE position END AS positi
        {_TIME_TEXT.format("entry_published_at")} AS published_text,
        {_TIME_TEXT.format("entry_changed_at")} AS changed_text
 FROM ({SITE_RECORDS})"""
+
+TITLE_WORDS = r"""
+WITH articles AS (
+    SELECT url, min(id) AS entry_id, count(*) AS stars,
+           regexp_extract_all(lower(first(title ORDER BY id)), '[\p{L}\p{M}\p{N}]+') AS words
+    FROM entries WHERE starred AND url <> '' GROUP BY url
+), places AS (
+    SELECT url, entry_id, stars, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM articles
+)
+SELECT word, url, entry_id, list(place ORDER BY place) AS positions, stars,
+       count(*) OVER (PARTITION BY word) AS word_articles
+FROM places GROUP BY word, url, entry_id, stars"""

@@ -65,6 +65,30 @@ def test_publish_gives_a_preview_and_names_the_changed_keys(command, spark, tmp_
     assert b'href="/css/main.css"><link rel="icon" href="/favicon.ico">' in built["index.html"]
 
 
+def test_published_releases_can_be_listed_and_rolled_back(command, tmp_path, capsys):
+    settings = {f"{name.upper()}_DIR": str(tmp_path / name) for name in ("releases", "manifest")}
+    first = write_tree(tmp_path / "first", {"old.html": b"1"})
+    assert command("sync", first, "--full-scan", **settings) == cli.OK
+    assert command("rollback", **settings) == cli.REFUSED
+    assert command("publish", **settings) == cli.OK
+    assert read_tree(tmp_path / "releases" / "live") == read_tree(tmp_path / "public")
+    assert "release 2 is live: added 3, changed 0, unchanged 0" in capsys.readouterr().out
+    assert command("rollback", **settings) == command("releases", **settings) == cli.OK
+    assert capsys.readouterr().out.splitlines()[-2:] == ["1 (live)", "2"]
+    assert read_tree(tmp_path / "releases" / "live") == {"old.html": b"1"}
+
+
+def test_archiving_a_stage_leaves_its_site_as_it_was(command, tmp_path, capsys):
+    stage = str(tmp_path / "stage")
+    command("run", "source_staging", "--output-dir", stage)
+    command("build")
+    whole = read_tree(tmp_path / "public")
+    assert command("archive", stage, "2025-01-01") == cli.OK
+    assert "7 entries stay, 2 are archived" in capsys.readouterr().out
+    assert command("build", STAGE_DIR=stage) == cli.OK
+    assert read_tree(tmp_path / "public") == whole
+
+
 def test_leftovers_are_the_table_versions_of_earlier_runs(command, tmp_path, capsys):
     stage = tmp_path / "stage"
     command("run", "source_staging", "--output-dir", str(stage))
