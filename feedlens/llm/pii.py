@@ -8,31 +8,34 @@ of its kind.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.batches import map_chunks
-from feedlens.llm.corpus import balanced_sample, excerpt, named, read_corpus
+from feedlens.llm.batches import Ragged, map_chunks
+from feedlens.llm.corpus import bound, named, read_corpus, uniform
 from feedlens.llm.fitting import Tree, boosted_margins, fit_boosted_trees, fit_logistic, sigmoid
-from feedlens.llm.pii_examples import planted_examples
+from feedlens.llm.pii_examples import EXAMPLE_WORDS, planted_examples
+from feedlens.llm.pii_features import candidate_features
 from feedlens.llm.pii_patterns import (
+    ANY_SIGN,
     BASE_KINDS,
+    BASE_SIGN,
     KINDS,
-    TRIGGER,
     Span,
     base_spans,
-    candidate_spans,
-    span_features,
+    candidates,
+    rows_with,
 )
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
-PASSAGE_CHARACTERS = 240
+CANDIDATES_AT_ONCE = 20_000
 THRESHOLDS = np.linspace(0.05, 0.95, 19)
 
 
@@ -61,23 +64,32 @@ class Detector:
 
     def find(self, texts: pa.Array) -> tuple[list[list[Span]], list[list[Span]]]:
         """Each text's base spans, and all its spans by kind and then start."""
-        rows = np.flatnonzero(pc.match_substring_regex(texts, TRIGGER).fill_null(False))
-        suspects = dict(zip(rows.tolist(), texts.take(rows).to_pylist()))
-        proposed = [(row, span) for row, text in suspects.items() for span in candidate_spans(text)]
-        accepted = {row: [] for row in suspects}
-        if proposed:
-            features = np.array([span_features(suspects[row], span) for row, span in proposed])
-            chances = sigmoid(np.polyval(self.calibration, boosted_margins(self.trees, features)))
-            for (row, span), chance in zip(proposed, chances):
-                if chance >= self.thresholds[span.kind]:
-                    accepted[row].append(span)
-
+        rows = rows_with(texts, ANY_SIGN)
+        suspects = texts.take(rows)
+        strings, found, accepted = suspects.to_pylist(), candidates(suspects), defaultdict(list)
+        for first in range(0, len(found.rows), CANDIDATES_AT_ONCE):
+            some = found.part(slice(first, first + CANDIDATES_AT_ONCE))
+            needed = np.array([self.thresholds[kind] for kind in KINDS])[some.kinds]
+            chances = self.chances(candidate_features(strings, some))
+            for place, span in some.part(chances >= needed).spans():
+                accepted[place].append(span)
+
+        strict = {place: base_spans(strings[place]) for place in rows_with(suspects, BASE_SIGN)}
         base, spans = [[]] * len(texts), [[]] * len(texts)
-        for row, text in suspects.items():
-            base[row] = base_spans(text)
-            spans[row] = _combined(base[row], accepted[row], len(text))
+        for place in strict.keys() | accepted.keys():
+            base[rows[place]] = own = strict.get(place, [])
+            spans[rows[place]] = _combined(own, accepted[place], len(strings[place]))
         return base, spans
 
+    def chances(self, features: np.ndarray) -> np.ndarray:
+        """The calibrated probability of each row. The trees see equal rows only once."""
+        count, width = features.shape
+        rows = Ragged(features.ravel(), np.arange(count + 1) * width)
+        coded = rows.to_binary().dictionary_encode()
+        distinct = Ragged.of_texts(coded.dictionary).values.view(features.dtype).reshape(-1, width)
+        margins = boosted_margins(self.trees, distinct)[coded.indices.to_numpy()]
+        return sigmoid(np.polyval(self.calibration, margins))
+
     def redact(self, texts: pa.Array) -> list[str | None]:
         """Each text with its spans replaced by their kind in brackets, overlapping ones as one."""
         return list(map(_redacted, texts.to_pylist(), self.find(texts)[1]))
@@ -87,16 +99,14 @@ def fit_detector(
     examples: Iterable[tuple[str, Sequence[Span]]], training: Training = Training()
 ) -> Detector:
     """Learn from texts and their true spans. A candidate that is part of a span teaches nothing."""
-    described = [
-        (place % 3 == 0, KINDS.index(span.kind), span in truth, *span_features(text, span))
-        for place, (text, truth) in zip(range(training.max_examples), examples)
-        for span in candidate_spans(text)
-        if span in truth or not any(t.start <= span.start and span.end <= t.end for t in truth)
-    ]
-    if not described:
+    examples = list(islice(examples, training.max_examples))
+    texts = [text for text, _ in examples]
+    found = candidates(pa.array(texts, pa.string()))
+    outcomes = np.array([_outcome(span, examples[row][1]) for row, span in found.spans()], float)
+    found, outcomes = found.part(~np.isnan(outcomes)), outcomes[~np.isnan(outcomes)]
+    if not len(outcomes):
         raise ValueError("the examples hold nothing that could be personal data")
-    table = np.array(described, float)
-    held, kinds, outcomes, features = table[:, 0] == 1, table[:, 1], table[:, 2], table[:, 3:]
+    held, kinds, features = found.rows % 3 == 0, found.kinds, candidate_features(texts, found)
     trees = fit_boosted_trees(
         features[~held], outcomes[~held], training.trees, training.depth, training.learning_rate
     )
@@ -116,10 +126,18 @@ def fit_detector(
 
 
 def fit_on_corpus(docs: DataFrame, training: Training = Training()) -> Detector:
-    """Learn without annotations, from invented values planted in passages of `docs`."""
-    texts = docs.select("doc_id", "text", F.lit(True).alias("all"))
-    sample = balanced_sample(texts, "all", training.max_examples)
-    passages = sample.select(excerpt("text", PASSAGE_CHARACTERS).alias("text")).dropna().distinct()
+    """Learn without annotations, from invented values planted among the words of `docs`.
+
+    Each of about `max_examples` documents lends the words for one example, from all over its text.
+    """
+
+    def drawn(words: Column) -> Column:
+        places = F.sequence(F.lit(1), F.lit(EXAMPLE_WORDS))
+        return F.transform(places, lambda n: words[F.pmod(F.hash("doc_id", n), F.size(words))])
+
+    sample = docs.where(uniform("doc_id") * docs.count() < training.max_examples)
+    passage = F.array_join(bound(F.split("text", r"\s+"), drawn), " ")
+    passages = sample.select(passage.alias("text")).dropna().distinct()
     chosen = passages.orderBy(F.xxhash64("text")).limit(training.max_examples).toArrow()
     examples = planted_examples(chosen["text"].to_pylist(), training.max_examples, training.seed)
     return fit_detector(examples, training)
@@ -131,8 +149,8 @@ def find_personal_data(
     """The columns `keep` of every row, then `base_spans` and all `spans` of its whole `text`.
 
     Of accepted candidates that overlap, the longer one counts first, and a shorter one only if it
-    covers more. A null text has no spans. Repeated rows are repeated, new columns replace kept
-    ones of their name, and an empty table gives no rows.
+    covers more. A null text has no spans, and a very long one is searched whole. Repeated rows are
+    repeated, new columns replace kept ones of their name, and an empty table gives no rows.
     """
     return map_chunks(docs, keep, detector.find, f"base_spans {SPANS}, spans {SPANS}")
 
@@ -154,6 +172,11 @@ def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _outcome(span: Span, truth: Sequence[Span]) -> bool | None:
+    is_part = any(true.start <= span.start and span.end <= true.end for true in truth)
+    return span in truth or (None if is_part else False)
+
+
 def _count(kind: str) -> Column:
     return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("long")
 

@@ -9,12 +9,16 @@ from random import Random
 
 from feedlens.llm.pii_patterns import CUES, KINDS, Span, luhn_remainder
 
-# In a format, a character listed here stands for a random one of these, and ~ for a random word.
+# In a format, a character listed here stands for a random one of these, ~ for a random word, and
+# | for a random number.
 PLACEHOLDERS = {
     "#": string.digits,
     "^": "23456789",
     "%": "0123456789abcdef",
     "*": string.ascii_letters + string.digits,
+    "&": string.ascii_letters,
+    "?": string.ascii_letters + string.digits + "+/",
+    "`": "!$@_-.+",
 }
 
 # What each format is, how often a cue word announces it, and the formats.
@@ -33,6 +37,13 @@ FORMATS = (
     ("ssn", 0.5, ("###-##-####",)),
     ("secret", 1.0, ("%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 40)),
     ("secret", 0.3, ("~_" + "*" * 36, "~-" + "*" * 48)),
+    ("secret", 1.0, ("&" * 22, "&" * 32, "?" * 40, "?" * 43 + "=", "?" * 86 + "==", "~" * 6)),
+    ("secret", 1.0, ("*" * 36 + "." + "*" * 60 + "." + "*" * 43, "-".join(["*" * 12] * 9))),
+    ("password", 1.0, ("*" * 8, "*" * 14, "~", "~##", "&~`#", "&~`&~####", "~-~-~", "#" * 6)),
+    ("code", 0.0, ("key: ~", "key = ~", "token = ~.~(~)", "token: &~", "secret: ~", "key=#")),
+    ("code", 0.0, ("/~/~/~##/~/~", "~/~#/~_~/~-~.py", "key ~-~-~-~-~", "secret = ~_~")),
+    ("number", 0.0, (" ".join("|" * 4), " ".join("|" * 10), " ".join(["##"] * 9))),
+    ("number", 0.0, ("\n".join([" ".join("|" * 5)] * 3), " ".join(["####"] * 3), "|-| |")),
     ("number", 1.0, ("#" * 16, "#" * 10, "#" * 14, "####-####-####-####", "###-###-####")),
     ("number", 0.2, ("978" + "#" * 10, "19## 19## 20## 20##", "## ### ###", "##.###.###")),
     ("number", 0.0, ("#" * 7, "#" * 8, "#" * 9, "#" * 10, "#" * 12, "#." + "#" * 16, "$########")),
@@ -44,10 +55,14 @@ FORMATS = (
     ),
     ("code", 0.0, ("https://~.org/~/" + "#" * 16, "https://~.com/" + "*" * 24, "20##-0#-1# 1#:##")),
 )
-ANNOUNCEMENTS = (("{} ", ""), ("{}: ", ""), ("{} is ", ""), ('{} = "', '"'), ("{}=", ""))
+ASSIGNMENTS = (("{}: ", ""), ('{} = "', '"'), ("{}=", ""))
+ANNOUNCEMENTS = (("{} ", ""), ("{} is ", ""), *ASSIGNMENTS)
 ENDINGS = ("", "", "", ".", ",", "!", ")", " |")
 MISTYPED_CARDS = 0.5
 
+# An example has up to eight words before each of its three values, and four after the last.
+EXAMPLE_WORDS = 28
+
 
 def planted_examples(
     passages: Sequence[str], count: int, seed: int
@@ -65,9 +80,11 @@ def planted_examples(
             gap = rng.choice((0, 2, 4, 6, 8))
             text, words = text + "".join(f"{word} " for word in words[:gap]), words[gap:]
             kind, announced, formats = rng.choice(FORMATS)
-            opening, closing = rng.choice(ANNOUNCEMENTS) if rng.random() < announced else ("", "")
+            ways = ASSIGNMENTS if kind == "password" else ANNOUNCEMENTS
+            opening, closing = rng.choice(ways) if rng.random() < announced else ("", "")
             text += opening.format(rng.choice(CUES[kind]))
             value = _invented(kind, rng.choice(formats), rng)
+            kind = "secret" if kind == "password" else kind
             if kind in KINDS:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
             text += f"{value}{closing}{rng.choice(ENDINGS)} "
@@ -78,6 +95,8 @@ def _invented(kind: str, layout: str, rng: Random) -> str:
     def filled(character: str) -> str:
         if character == "~":
             return "".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9)))
+        if character == "|":
+            return str(rng.randrange(10 ** rng.randint(2, 5)))
         return rng.choice(PLACEHOLDERS.get(character, character))
 
     value = "".join(map(filled, layout))

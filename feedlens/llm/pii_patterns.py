@@ -7,17 +7,16 @@ from __future__ import annotations
 
 import re
 import string
-from collections import Counter
-from collections.abc import Iterator
-from math import log2
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ssn", "secret")
 
-# No pattern below matches in a text where this one doesn't.
-TRIGGER = r"(?i)[0-9@]|[\[(]at[\])]| dot "
-
 LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
 BASE_DOMAIN = r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 BASE_PATTERNS = {
@@ -25,41 +24,94 @@ BASE_PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-
-AT = r"(?: ?@ ?| ?[\[(]at[\])] ?)"
-DOT = r"(?:\.| dot | ?[\[(]dot[\])] ?)"
-COUNTRY = r"(?:(?:\+|00)\d{1,3}[ .-]?)?"
-GENERATORS = (
-    ("email", rf"[\w.%+-]{{1,64}}+{AT}[\w-]{{1,63}}+(?:{DOT}[\w-]{{1,63}}+){{1,5}}"),
-    ("email", r"[\w.%+-]{1,64}+ at [\w-]{1,63}+(?: dot [\w-]{1,63}+){1,5}"),
-    ("ip", r"\d{1,3}(?:(?:\.|\[\.\])\d{1,3}){3}"),
-    ("ip", r"(?=[a-f:]{0,39}\d)[\da-f]{1,4}(?:::?[\da-f]{1,4}){2,7}"),
-    ("card", r"\d{13,19}"),
-    ("card", r"\d{4}(?:[ .-]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"),
-    ("phone", rf"{COUNTRY}(?:\(\d{{2,5}}\) ?|\d{{2,5}}[ ./-])\d{{3,4}}[ .-]?\d{{3,4}}"),
-    ("phone", rf"{COUNTRY}\d{{1,2}}(?:[ .]\d\d){{4}}|\+?\d{{7,12}}"),
-    ("ssn", r"\d{3}[ -]\d\d[ -]\d{4}"),
-    ("secret", r"(?=[a-z_-]{0,127}\d)(?=[\d_-]{0,127}[a-z])[\w-]{20,128}"),
-)
-# Generators start at every token, so that their spans overlap, but only this near to a trigger.
-REACH = 128
-
-# A secret may be of any length, so each whole run is proposed too. It's read once, from its start.
-WHOLE_RUN = r"(?<![\w-])[_-]*+(?=[a-z_-]*+\d)(?=[\d_-]*+[a-z])([\w-]{20,}+)"
+SHORTEST_BASE = len("0.0.0.0")
+# Every text with a base span holds this.
+BASE_SIGN = r"@|\d\.\d+\.\d+\.\d|\d(?:[ -]?\d){15}|\+\d"
 
 # Words that announce each kind, and words that announce a harmless look-alike.
+PASSWORD_CUES = ("password", "passwd", "pwd", "passphrase", "passwort", "contraseña")
 CUES = {
     "email": ("email", "mail", "contact", "write", "courriel", "correo"),
     "ip": ("ip", "host", "client", "server", "address", "gateway"),
     "card": ("card", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"),
     "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
     "ssn": ("ssn", "social", "security", "taxpayer"),
-    "secret": ("token", "key", "secret", "password", "bearer", "apikey"),
+    "secret": ("token", "key", "secret", "bearer", "apikey", *PASSWORD_CUES),
+    "password": PASSWORD_CUES,
     "number": ("order", "invoice", "tracking", "isbn", "serial", "sku", "item", "total", "years"),
     "code": ("commit", "checksum", "sha", "hash", "version", "build", "timestamp", "uuid"),
 }
-CONTEXT_CHARACTERS = 40
-CONTEXT_WORDS = 3
+
+
+class Generator(NamedTuple):
+    """Proposes the last group of every match of `pattern`, in the texts that hold its `sign`.
+
+    A sign is a pattern without lookarounds, which Arrow finds far faster than Python can search.
+    """
+
+    kind: str
+    sign: str
+    pattern: str
+
+    @classmethod
+    def at_every_token(cls, kind: str, shape: str) -> Generator:
+        """Matches from the start of any token to the end of one, so its spans can overlap."""
+        return cls(kind, shape, rf"(?<![a-z\d])(?=({shape})(?![a-z\d]))")
+
+    @classmethod
+    def of_addresses(cls, at: str, dot: str) -> Generator:
+        """Matches whole addresses of any length, with these ways to write '@' and '.'."""
+        address = rf"[\w.%+-]++{at}[\w-]++(?:{dot}[\w-]++)++"
+        return cls("email", rf"{at}[\w-]+{dot}", rf"(?<![\w.%+-])[_.%+-]*+(?=({address}))")
+
+    @classmethod
+    def of_runs(cls, marks: str) -> Generator:
+        """Matches each whole, long run of letters, digits and `marks`, reading it only once."""
+        mixed = rf"(?=[a-z{marks}]*+\d)(?=[\d{marks}]*+[a-z])"
+        run = rf"[a-z\d{marks}]"
+        sign = rf"\d{run}{{10}}|{run}{{10}}\d"
+        return cls("secret", sign, rf"(?<!{run})(?={run}{{20}})[_-]*+{mixed}({run}{{20,}}+=*+)")
+
+
+COUNTRY = r"(?:(?:\+|00)\d{1,3}[ .-]?)?"
+NUMBER_SHAPES = (
+    ("ip", r"\d{1,3}(?:(?:\.|\[\.\])\d{1,3}){3}"),
+    ("ip", r"[\da-f]{1,4}(?:::?[\da-f]{1,4}){2,7}"),
+    ("card", r"\d{13,19}"),
+    ("card", r"\d{4}(?:[ .-]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"),
+    ("phone", rf"{COUNTRY}(?:\(\d{{2,5}}\) ?|\d{{2,5}}[ ./-])\d{{3,4}}[ .-]?\d{{3,4}}"),
+    ("phone", rf"{COUNTRY}\d{{1,2}}(?:[ .]\d\d){{4}}|\+?\d{{7,12}}"),
+    ("ssn", r"\d{3}[ -]\d\d[ -]\d{4}"),
+)
+SECRET_CUE = f"(?:{'|'.join(CUES['secret'])})"
+ASSIGNED_VALUE = rf"""{SECRET_CUE}["']? ?[=:] ?(?:"([^"\n]+)"|'([^'\n]+)'|(\S*[^\s.,;!)"']))"""
+ANNOUNCED_RUN = rf"{SECRET_CUE} (?:is )?([\w+/-]{{20,}}=*)"
+GENERATORS = (
+    Generator.of_addresses(r"(?: ?@ ?| ?[\[(]at[\])] ?)", r"(?:\.| dot | ?[\[(]dot[\])] ?)"),
+    Generator.of_addresses(" at ", " dot "),
+    *(Generator.at_every_token(kind, shape) for kind, shape in NUMBER_SHAPES),
+    *map(Generator.of_runs, ("_-", "_+/-")),
+    *(Generator("secret", pattern, pattern) for pattern in (ASSIGNED_VALUE, ANNOUNCED_RUN)),
+)
+ANY_SIGN = "|".join([BASE_SIGN, *(generator.sign for generator in GENERATORS)])
+
+
+class Candidates(NamedTuple):
+    """Distinct spans as arrays: the text that each lies in, its place in KINDS, and its ends."""
+
+    rows: np.ndarray
+    kinds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def part(self, chosen: np.ndarray | slice) -> Candidates:
+        """Some of the candidates."""
+        return Candidates(*(column[chosen] for column in self))
+
+    def spans(self) -> list[tuple[int, Span]]:
+        """Each candidate as its row and its span."""
+        listed = zip(*(column.tolist() for column in self))
+        return [(row, Span(KINDS[kind], start, end)) for row, kind, start, end in listed]
 
 
 class Span(NamedTuple):
@@ -80,7 +132,7 @@ def base_spans(text: str) -> list[Span]:
         if start < domain.start():
             spans.append(Span("email", start, floor := domain.end()))
     for kind, pattern in BASE_PATTERNS.items():
-        matches = re.finditer(pattern, text)
+        matches = (match for match in re.finditer(pattern, text) if len(match[0]) >= SHORTEST_BASE)
         spans += [Span(kind, *match.span()) for match in matches if is_valid(kind, match[0])]
     return spans
 
@@ -102,55 +154,25 @@ def luhn_remainder(digits: str) -> int:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10
 
 
+def rows_with(texts: pa.Array, sign: str) -> np.ndarray:
+    """The places of the texts that hold a sign."""
+    return np.flatnonzero(pc.match_substring_regex(texts, sign, ignore_case=True).fill_null(False))
+
+
+def candidates(texts: pa.Array) -> Candidates:
+    """All that the generators propose. Each reads a text at most once."""
+    found, strings = [np.empty((4, 0), np.int64)], texts.to_pylist()
+    for kind, sign, pattern in GENERATORS:
+        matches = re.compile(pattern, re.ASCII | re.IGNORECASE).finditer
+        for row in rows_with(texts, sign).tolist():
+            ends = chain.from_iterable(one.span(one.lastindex) for one in matches(strings[row]))
+            starts, ends = np.fromiter(ends, np.int64).reshape(-1, 2).T
+            found.append(np.broadcast_arrays(row, KINDS.index(kind), starts, ends))
+    table = np.concatenate(found, axis=1)
+    table = table[:, np.lexsort(table[::-1])]
+    return Candidates(*table[:, np.diff(table, prepend=-1).any(axis=0)])
+
+
 def candidate_spans(text: str) -> list[Span]:
-    """Whole runs, and all that a generator matches from the start of a token to the end of one."""
-    starts = list(_token_starts(text))
-    runs = re.finditer(WHOLE_RUN, text, re.ASCII | re.IGNORECASE)
-    found = {Span("secret", *run.span(1)) for run in runs}
-    for kind, pattern in GENERATORS:
-        match_at = re.compile(rf"(?:{pattern})(?![a-z\d])", re.ASCII | re.IGNORECASE).match
-        found.update(Span(kind, *match.span()) for at in starts if (match := match_at(text, at)))
-    return sorted(found)
-
-
-def span_features(text: str, span: Span) -> list[float]:
-    """Numbers that describe a candidate's format, and then its context."""
-    value = text[span.start : span.end].lower()
-    before = text[max(span.start - CONTEXT_CHARACTERS, 0) : span.start].lower()
-    after = text[span.end : span.end + CONTEXT_CHARACTERS].lower()
-    groups = re.findall("[0-9]+", value) or [""]
-    digits = "".join(groups)
-    shares = [count / len(value) for count in Counter(value).values()]
-    # Only the words since the last number can be about this span.
-    nearest = re.findall(r"[^\W_]+", re.split(r"\d{2}", before)[-1])[::-1][:CONTEXT_WORDS]
-
-    def closeness(cues: tuple[str, ...]) -> int:
-        return next((CONTEXT_WORDS - at for at, word in enumerate(nearest) if word in cues), 0)
-
-    return [
-        *(span.kind == kind for kind in KINDS),
-        len(value),
-        len(digits),
-        len(groups),
-        *map(len, (groups[0], groups[-1], max(groups, key=len))),
-        int(digits[:1] or -1),
-        luhn_remainder(digits) == 0,
-        is_valid(span.kind, value),
-        all(len(group) == 4 and group.startswith(("19", "20")) for group in groups),
-        len(re.findall("[g-z]", value)) / len(value),
-        -sum(share * log2(share) for share in shares),
-        *map(value.count, (" ", ".", "-", "+", "(", "@", "_", ":", "::")),
-        closeness(CUES[span.kind]),
-        closeness(CUES["number"] + CUES["code"]),
-        bool(re.search(r"[=:] ?[\"']?\Z", before)),
-        bool(re.search(r"\w[.,:/-]\Z|[$€£]\Z", before)),
-        bool(re.match(r"[.,:/-]\d|/\w| ?(?:€|usd\b|eur\b)", after)),
-    ]
-
-
-def _token_starts(text: str) -> Iterator[int]:
-    token_start, searched = re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9+(]"), 0
-    for trigger in re.finditer(TRIGGER, text):
-        first = max(trigger.start() - REACH, searched)
-        searched = trigger.end()
-        yield from (token.start() for token in token_start.finditer(text, first, searched))
+    """The `candidates` of one text."""
+    return [span for _, span in candidates(pa.array([text])).spans()]
