@@ -63,12 +63,6 @@ def uniform(*keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
 
 
-def excerpt(text: str, characters: int) -> Column:
-    """So many characters from a place that the text's hash picks; all of a shorter text."""
-    room = F.greatest(F.length(text) - characters, F.lit(0))
-    return F.substring(text, F.pmod(F.hash(text), room + 1) + 1, characters)
-
-
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once per row even if a lambda in `use` reads it."""
     return F.transform(F.array(value), use)[0]

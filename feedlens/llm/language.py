@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.batches import Ragged, enumerated, map_chunks
-from feedlens.llm.corpus import balanced_sample, excerpt, in_fold, read_corpus
+from feedlens.llm.corpus import balanced_sample, in_fold, read_corpus
 from feedlens.llm.gru import Network, train
-from feedlens.llm.words import LETTER, LOWER_CASE
+from feedlens.llm.words import GOLDEN_GAMMA, LETTER, LOWER_CASE, mixed
 
 UNDETERMINED = "und"
 ANY_LETTER = r"\p{L}"
@@ -27,12 +28,11 @@ ANY_LETTER = r"\p{L}"
 WINDOW_BYTES = 160
 MARGIN_BYTES = 8
 WINDOWS_AT_ONCE = 512
-EXCERPT_CHARACTERS = 512
 
 
 @dataclass(frozen=True)
 class Training:
-    """The network learns from one excerpt each of at most `max_documents` labelled documents."""
+    """The network learns from the whole texts of at most `max_documents` labelled documents."""
 
     max_documents: int = 20_000
     hidden: int = 16
@@ -75,19 +75,27 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn from `text` and `lang`. Rows with a null language or no letter teach nothing."""
+    """Learn from `text` and `lang`. Rows with a null language or no letter teach nothing.
+
+    Tasks draw the training windows around letters from all over each sampled text.
+    """
     sample = balanced_sample(docs.select("doc_id", "text", "lang"), "lang", training.max_documents)
-    excerpts = sample.select("lang", excerpt("text", EXCERPT_CHARACTERS).alias("text"))
-    shuffled = excerpts.distinct().orderBy(F.xxhash64("text"), "lang")
-    examples = shuffled.limit(training.max_documents).toArrow()
-    examples = examples.filter(pc.match_substring_regex(examples["text"], ANY_LETTER))
+    per_text = ceil(2 * training.steps * training.batch_windows / max(sample.count(), 1))
+
+    def draw(texts: pa.Array, seeds: pa.Array) -> list[pa.Array]:
+        return [_drawn_windows(texts, seeds.to_numpy(), per_text, training.window_bytes)]
+
+    readable = sample.where(F.col("text").rlike(ANY_LETTER)).withColumn("seed", F.xxhash64("text"))
+    drawn = map_chunks(readable, ["seed", "lang"], draw, "windows binary", ["text", "seed"])
+    examples = drawn.distinct().orderBy("seed", "lang").limit(training.max_documents).toArrow()
     if not len(examples):
         return LanguageModel((), None)
 
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
+    windows = Ragged.of_texts(examples["windows"].combine_chunks()).values
     rng = np.random.default_rng(training.seed)
     untrained = Network.random(256, training.hidden, len(languages), rng)
-    batches = _batches(Ragged.of_texts(examples["text"].combine_chunks()), labels, training, rng)
+    batches = _batches(windows.reshape(len(labels), per_text, -1), labels, training, rng)
     rates = np.linspace(training.learning_rate, 0, training.steps, endpoint=False)
     return LanguageModel(tuple(languages), train(untrained, batches, rates.tolist()))
 
@@ -98,7 +106,9 @@ def identify_languages(
     """The columns `keep` of every row, then `lang_pred` and its `score`, from the whole `text`.
 
     A text that is null or has no letter is 'und' with score 0, as is every text if the model had
-    nothing to learn from. Repeated rows are repeated, and an empty table gives no rows.
+    nothing to learn from. A very long text is read to its end, and a tie goes to the first name.
+    Repeated rows are repeated, new columns replace kept ones of their name, and an empty table
+    gives no rows.
     """
     return map_chunks(docs, keep, model.predict, "lang_pred string, score double")
 
@@ -136,15 +146,27 @@ def _windows(content: Ragged, rows: np.ndarray, starts: np.ndarray, length: int)
     return LOWER_CASE.take(content.values.take(places, mode="clip")) * inside
 
 
+def _drawn_windows(texts: pa.Array, seeds: np.ndarray, count: int, length: int) -> pa.Array:
+    """For each text, `count` windows end to end, around letters that its seed picks."""
+    content = Ragged.of_texts(texts)
+    letters = np.flatnonzero(LETTER.take(content.values))
+    firsts = np.searchsorted(letters, content.offsets)
+    rows, numbers = enumerated(np.full(len(texts), count))
+    draws = mixed(seeds.view(np.uint64)[rows] + numbers.astype(np.uint64) * GOLDEN_GAMMA)
+    picks, leads = np.divmod((draws >> 1).astype(np.int64), length)
+    starts = letters[firsts[rows] + picks % np.diff(firsts)[rows]] - content.offsets[rows] - leads
+    starts = starts.clip(-MARGIN_BYTES, np.maximum(content.lengths[rows] - length, 0))
+    windows = _windows(content, rows, starts, length).T.ravel()
+    return Ragged(windows, np.arange(len(texts) + 1) * count * length).to_binary()
+
+
 def _batches(
-    content: Ragged, labels: np.ndarray, training: Training, rng: np.random.Generator
+    drawn: np.ndarray, labels: np.ndarray, training: Training, rng: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Random windows, in which every letter is labelled with its document's language."""
     languages = np.arange(labels.max() + 1)[:, None]
-    room = np.maximum(content.lengths - training.window_bytes, 0)
     while True:
-        rows = rng.integers(len(labels), size=training.batch_windows)
-        starts = rng.integers(-MARGIN_BYTES, room[rows], endpoint=True)
-        windows = _windows(content, rows, starts, training.window_bytes)
+        rows, numbers = rng.integers(drawn.shape[:2], size=(training.batch_windows, 2)).T
+        windows = drawn[rows, numbers].T
         targets = (LETTER[windows][:, None] & (labels[rows] == languages)).astype(np.float32)
         yield windows, targets / max(targets.sum(), 1)

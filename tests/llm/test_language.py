@@ -8,13 +8,14 @@ import pytest
 
 from feedlens.llm.gru import Network
 from feedlens.llm.language import (
+    LanguageModel,
     Training,
     fit_languages,
     identify_languages,
     keep_identified,
     run_language_id,
 )
-from tests.comparing import rows_of
+from tests.comparing import column_of, rows_of
 from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose, stored_rows
 
 BRIEF = Training(max_documents=60, steps=50)
@@ -45,6 +46,50 @@ def test_a_label_depends_on_symbols_on_both_sides():
     assert len(set(middles)) == 3
 
 
+def plain_states(network: Network, direction: int, symbols: bytes) -> list[np.ndarray]:
+    def softsign(values):
+        return values / (1 + abs(values))
+
+    states = [np.zeros(network.recurrent.shape[-1])]
+    for symbol in symbols:
+        read = network.inputs[:, direction, symbol]
+        recalled = states[-1] @ network.recurrent[:, direction]
+        update, reset = (softsign(read[:2] + recalled[:2]) + 1) / 2
+        states.append((1 - update) * states[-1] + update * softsign(read[2] + reset * recalled[2]))
+    return states[1:]
+
+
+def test_probabilities_equal_those_of_a_plain_loop_over_windows_and_bytes():
+    network = Network.random(256, 5, 3, np.random.default_rng(0))
+    texts = ["É", "x" * 160, f"{prose(1, 40).title()} 12345 {prose(2, 20, 'ru')}"]
+    found = LanguageModel(("a", "b", "c"), network).probabilities(pa.array(texts))
+    for text, probabilities in zip(texts, found):
+        padded, labels = bytes(8) + text.encode().lower() + bytes(168), []
+        for start in range(0, len(text.encode()), 160):
+            window = padded[start : start + 176]
+            forward = plain_states(network, 0, window) @ network.outputs[0].T
+            backward = plain_states(network, 1, window[::-1])[::-1] @ network.outputs[1].T
+            for byte, odds in zip(window[8:-8], np.exp(forward + backward)[8:-8]):
+                if byte > 127 or chr(byte).isalpha():
+                    labels.append(odds / odds.sum())
+        assert probabilities == pytest.approx(np.mean(labels, axis=0), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language():
+    blank = Network(*map(np.zeros_like, Network.random(256, 2, 2, np.random.default_rng(0))))
+    names, scores = LanguageModel(("de", "en"), blank).predict(pa.array(["text"]))
+    assert (names.to_pylist(), scores.tolist()) == (["de"], [0.5])
+
+
+def test_a_language_is_learned_although_its_texts_are_mostly_numbers(spark):
+    numbers = " ".join(map(str, range(20_000)))
+    rows = [(n, prose(n, 60, "en"), "en") for n in range(5)]
+    rows += [(n, f"{prose(n, 60, 'de')} {numbers}", "de") for n in range(5, 10)]
+    learned = fit_languages(documents(spark, rows), BRIEF)
+    unseen = documents(spark, [(1, prose(20, 30, "de")), (2, prose(21, 30, "en"))])
+    assert column_of(identify_languages(unseen, learned), "lang_pred") == ["de", "en"]
+
+
 def test_held_out_documents_of_the_sample(spark, sample_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in stored_rows(sample_dir, "documents")}
     rows = rows_of(run_language_id(spark, sample_dir))
