@@ -6,8 +6,9 @@ A `Method` says what a text's set is and which buckets it falls into. Everything
 2. Buckets with the same smallest member merge into a cell, so that a set travels once per cell.
 3. Cells are cut into blocks of bounded size. A task confirms the links within a block on the full
    sets, runs union-find on them, and passes on one edge per document.
-4. A cell of several blocks has a hub, which joins each block. Documents that don't reach the hub
-   are compared with all other blocks, unless an exact bound rules out any link.
+4. A cell of several blocks has a hub, which joins each block. If the strays that don't reach it fit
+   one block, they are compared with all others. More of them, such as pages that share only a
+   template, are dealt into new cells by their rarest elements. Exact bounds rule out the rest.
 5. The edges of all tasks are merged into components.
 
 So no candidate is dropped, and a crowd of near copies costs work in proportion to its size.
@@ -21,7 +22,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.batches import Ragged, map_chunks
@@ -135,7 +136,7 @@ def _full_sets(texts: DataFrame, method: Method) -> DataFrame:
 
 
 def _confirmed_edges(
-    cells: DataFrame, sets: DataFrame, percent: int, block_elements: int
+    cells: DataFrame, sets: DataFrame, percent: int, block_elements: int, regroup: bool = True
 ) -> DataFrame:
     """Edges that connect exactly those members of each cell that a chain of links connects."""
     sized = cells.join(sets.select("doc_id", "size"), "doc_id")
@@ -148,14 +149,37 @@ def _confirmed_edges(
         crowded=F.count_if(F.col("blocks") > 1),
     )
     small = members.where("blocks = 1").withColumns({"tile": F.array("block"), "hub": F.lit(False)})
-    roots = _roots(small, sets, percent)
-    if measured["crowded"]:
-        roots = roots.unionByName(_roots_in_crowds(members.where("blocks > 1"), sets, percent))
-    return roots.select("doc_id", "root")
+    roots = _roots(small, sets, percent).drop("cell")
+    if not measured["crowded"]:
+        return roots
+
+    within, members = _roots_around_hubs(members.where("blocks > 1"), sets, percent)
+    packed = F.ceil(F.max("blocks") * F.count_if("stray") / F.count("*")).alias("packs")
+    scattered = F.lit(regroup) & (F.col("packs") > 1)
+    packs, measured = materialize_measured(
+        members.groupBy("cell").agg(packed).where("packs > 0"),
+        scattered=F.count_if(scattered),
+        packed=F.count_if(~scattered),
+    )
+    roots = roots.union(within)
+    if measured["packed"]:
+        across = _across_blocks(join_groups(members, packs.where(~scattered), ["cell"]))
+        roots = roots.union(_roots(across, sets, percent).drop("cell"))
+    if measured["scattered"]:
+        crowd = join_groups(members, packs.where(scattered), ["cell"])
+        cells = materialize(_cells(_rare_buckets(crowd, sets, percent)))
+        roots = roots.union(_confirmed_edges(cells, sets, percent, block_elements, regroup=False))
+    return roots
+
+
+def _slack(differences: Column, percent: int) -> Column:
+    return (100 - percent) * F.col("size") - (100 + percent) * differences
 
 
-def _roots_in_crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Roots in cells of several blocks.
+def _roots_around_hubs(
+    members: DataFrame, sets: DataFrame, percent: int
+) -> tuple[DataFrame, DataFrame]:
+    """For cells of several blocks: the roots in each block, and which members are a `stray`.
 
     Linked sets differ in at most (100 - percent) / (100 + percent) of their summed sizes, and
     elements that no other member holds are sure differences. What these leave of a set's
@@ -164,7 +188,7 @@ def _roots_in_crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     crowd = sets.join(members.select("doc_id"), "doc_id", "left_semi")
     holders = crowd.select("doc_id", F.explode("elements").alias("element")).groupBy("element")
     private = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
-    slack = (100 - percent) * F.col("size") - (100 + percent) * F.coalesce("count", F.lit(0))
+    slack = _slack(F.coalesce("count", F.lit(0)), percent)
     counted = members.join(private.groupBy("doc_id").count(), "doc_id", "left")
     members = materialize(counted.withColumn("slack", slack))
     hubs = members.groupBy("cell").agg(F.max(F.struct("slack", "doc_id")).alias("best"))
@@ -175,23 +199,40 @@ def _roots_in_crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     visited = F.explode(F.when(F.col("hub"), every_block).otherwise(F.array("block")))
     with_hubs = members.withColumn("tile", visited).withColumn("tile", F.array("tile"))
     within = materialize(_roots(with_hubs, sets, percent))
-
     reached = members.join(within, ["cell", "doc_id"])
-    strays, count = materialize_counted(reached.where("root != best.doc_id").drop("root"))
-    if not count:
-        return within
-    # Strays are few as a rule, so they are packed into as few blocks as they need.
-    packed = F.ceil(F.max("blocks") * F.count_if("stray") / F.count_if(~F.col("stray")))
-    both = members.withColumn("stray", F.lit(False)).unionByName(
-        strays.withColumn("stray", F.lit(True))
-    )
-    packs = both.groupBy("cell").agg(packed.alias("packs")).where("packs > 0")
+    return within.drop("cell"), reached.withColumn("stray", F.expr("root != best.doc_id"))
+
+
+def _across_blocks(members: DataFrame) -> DataFrame:
+    """A tile for each block of a cell and each of the `packs` that its strays fill."""
+    every_block, every_pack = (F.sequence(F.lit(0), F.col(n) - 1) for n in ("blocks", "packs"))
     own_pack = F.pmod(F.hash("doc_id"), "packs")
-    every_pack = F.sequence(F.lit(0), F.col("packs") - 1)
-    tiles = F.when(F.col("stray"), F.transform(every_block, lambda block: F.array(block, own_pack)))
-    tiles = tiles.otherwise(F.transform(every_pack, lambda pack: F.array("block", pack)))
-    across = join_groups(both, packs, ["cell"]).withColumn("tile", F.explode(tiles))
-    return within.unionByName(_roots(across, sets, percent))
+    at_home = F.transform(every_pack, lambda pack: F.array("block", pack))
+    visiting = F.transform(every_block, lambda block: F.array(block, own_pack))
+    tiles = F.when(F.col("stray"), F.array_union(at_home, visiting)).otherwise(at_home)
+    return members.withColumn("tile", F.explode(tiles))
+
+
+def _rare_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Buckets in which every stray meets each member that it is linked with.
+
+    Two sets meet under the rarest element that they share. All their rarer ones are sure
+    differences, which leaves slack only for the first few elements of a set.
+    """
+    crowd = members.groupBy("doc_id").agg(F.bool_or("stray").alias("stray")).join(sets, "doc_id")
+    held = crowd.select("doc_id", "stray", "size", F.explode("elements").alias("bucket"))
+    counted = join_groups(held, held.groupBy("bucket").count(), ["bucket"])
+    rarer = F.row_number().over(Window.partitionBy("doc_id").orderBy("count", "bucket")) - 1
+    leading = materialize(
+        counted.withColumn("rarer", rarer.cast("long"))
+        .where(f"count > 1 and 100 * rarer <= {100 - percent} * size")
+        .select("bucket", "doc_id", "stray", _slack(F.col("rarer"), percent).alias("slack"))
+    )
+    offers = leading.groupBy("bucket").agg(
+        F.max("slack").alias("of_any"), F.max(F.expr("if(stray, slack, null)")).alias("of_strays")
+    )
+    can_link = "slack + if(stray, of_any, of_strays) >= 0"
+    return join_groups(leading, offers, ["bucket"]).where(can_link).select("bucket", "doc_id")
 
 
 def _roots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

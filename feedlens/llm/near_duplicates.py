@@ -92,8 +92,9 @@ def signatures(sets: Ragged, slots: int) -> np.ndarray:
 def near_duplicates(docs: DataFrame, method: SuperMinHash = SuperMinHash()) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, `component_id` and whether it's `kept`.
 
-    A null or blank text has no shingles and is linked with nothing. An empty table gives no rows.
-    `similarity_classes` says what becomes of ties and of null and repeated ids.
+    A null or blank text has no shingles and is linked with nothing, and a very long one is compared
+    whole. An empty table gives no rows. `similarity_classes` says what becomes of ties, of null and
+    repeated ids, and of other columns.
     """
     return similarity_classes(docs, method).withColumnRenamed("size", "n_shingles").drop("rows")
 

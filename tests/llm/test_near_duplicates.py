@@ -4,7 +4,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from feedlens.llm import corpus
+from feedlens.llm import corpus, linking
 from feedlens.llm.batches import Ragged, offsets_of
 from feedlens.llm.linking import similarity_classes
 from feedlens.llm.near_duplicates import (
@@ -84,6 +84,22 @@ def test_crowds_chains_and_shared_passages_match_brute_force(spark, block_elemen
     assert sorted(found.collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize("own_words", [45, 22])
+def test_pages_that_share_a_template_cost_linear_work(spark, monkeypatch, own_words):
+    template, sent, roots = prose(0, 150 - own_words), [], linking._roots
+    monkeypatch.setattr(linking, "_roots", lambda *given: sent.append(given[0]) or roots(*given))
+    shuffled = []
+    for count in (200, 400):
+        pages = [f"{template} {prose(seed, own_words, 'de')}" for seed in range(count)]
+        texts = dict(enumerate([*pages, *(f"{page} edited" for page in pages)]))
+        found = similarity_classes(documents(spark, texts.items()), SuperMinHash(), 8000)
+        expected = components({n: shingle_set(text, 5) for n, text in texts.items()}, 80)
+        assert dict(found.select("doc_id", "component_id").collect()) == expected
+        shuffled.append(sum(members.count() for members in sent))
+        sent.clear()
+    assert shuffled[1] <= 2.5 * shuffled[0]
+
+
 def test_one_row_stays_of_each_group_and_repeated_id(spark):
     text = prose(7, 200)
     rows = [*odd_rows(), (None, text), (5, text), (5, text), (4, edited(text, 0, 1)), (6, "a b")]
