@@ -2,27 +2,43 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. It
 learns whatever it needs from those documents alone. All but the last return exactly the columns
-of `documents`, so other columns are dropped. An empty table stays empty through all stages.
+of `documents`, so other columns are dropped. No stage cuts a text, however long, and an empty
+table stays empty through all of them.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.corpus import DOCUMENT_COLUMNS, read_corpus
-from feedlens.llm.language import fit_languages, keep_identified
+from feedlens.llm.language import ANY_LETTER, LanguageModel, fit_languages, keep_identified
 from feedlens.llm.mixing import mix
 from feedlens.llm.near_duplicates import drop_near_duplicates
 from feedlens.llm.pieces import PieceModel, encode_pieces
 from feedlens.llm.pii import fit_on_corpus, redact
-from feedlens.storage.scratch import materialize
+from feedlens.storage.scratch import OwnFolder, scratch_folder, scratch_scope, shared_folder
+
+logger = logging.getLogger(__name__)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or are in no clear language; fill in null `lang`."""
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop texts that are null, have no letter or are in no clear language; fill in null `lang`.
+
+    Without a fitted `model`, one is learned from the rows that have a `lang`. If there are none,
+    as in a raw crawl, every text with a letter stays as it is, and a warning says so.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    return keep_identified(docs, fit_languages(docs))
+    model = model or fit_languages(docs)
+    if model.languages:
+        return keep_identified(docs, model)
+    logger.warning("no document has a language to learn from, so none is rejected for its language")
+    return docs.where(F.col("text").rlike(ANY_LETTER))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +72,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written and read again."""
+    """Apply the stages to a folder's documents. Each result is written and read again.
+
+    Only the last one outlives the run, even a failed run, since earlier ones hold personal data.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *steps, (_, last_stage) = STAGES
+    folders = [OwnFolder(shared_folder(spark), name) for name, _ in steps]
+    try:
+        for number, (_, stage) in enumerate(steps):
+            docs = _written(stage, docs, sf_dir, folders[number].location)
+            if number:
+                folders[number - 1].remove()
+        return _written(last_stage, docs, sf_dir, scratch_folder(spark, "corpus"))
+    finally:
+        for folder in folders:
+            folder.remove()
+
+
+def _written(stage: Callable, docs: DataFrame, sf_dir: str, location: str) -> DataFrame:
+    with scratch_scope():
+        result = stage(docs.sparkSession, docs, sf_dir)
+        result.write.parquet(location)
+    return docs.sparkSession.read.schema(result.schema).parquet(location)
