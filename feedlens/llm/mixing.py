@@ -55,7 +55,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
     A null text has size 0, and a document of size 0 is never taken. Null is a source, and an id,
     like any other. Rows equal in id, source and text are rounded together as one document. Other
-    columns are ignored, and an empty table gives no rows.
+    columns are ignored, and an empty table gives no rows. A very long text is taken whole or not.
     """
     sized = _sized(docs)
     decided = join_groups(sized.select(*IDENTITY), _decide(sized, recipe), IDENTITY)

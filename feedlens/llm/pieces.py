@@ -140,6 +140,7 @@ def encode_pieces(
     A text with fewer segmentations gets all it has, and a null or empty one has just the empty
     one. Of equal scores, the path with longer pieces towards the end comes first. Repeated rows
     are repeated, new columns replace kept ones of their name, and an empty table gives no rows.
+    A very long text is encoded whole.
     """
     if n_best < 1:
         raise SettingsError(f"n_best must be at least 1, not {n_best}")

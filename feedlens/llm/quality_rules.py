@@ -141,7 +141,8 @@ def apply_rules(
     A null text has no words. Null is a stratum like any other, and one without a certified cutoff
     rejects nothing further. Null ids and null labels don't calibrate. An id that comes several
     times calibrates once per stratum, with its highest severity and lowest label, and each of its
-    rows is judged. Other columns are ignored, and an empty table gives no rows.
+    rows is judged. Other columns are ignored, and an empty table gives no rows. A very long text is
+    measured whole.
     """
     ratios = (F.try_divide(*rule) / limit for rule, limit in guarantee.limits.items())
     counts = text_counts(docs, "doc_id", F.col(guarantee.stratum).alias("stratum"))

@@ -148,7 +148,7 @@ def fingerprints(
     Each further text column in `versus` adds `<column>_fingerprint` and the likeness
     `near_<column>`. A fingerprint is the sorted signatures in base64, eight characters each. It's
     empty for a null text or one without words. Repeated rows are repeated, new columns replace
-    kept ones of their name, and an empty table gives no rows.
+    kept ones of their name, and an empty table gives no rows. A very long text is read whole.
     """
 
     def compute(texts: pa.Array, *other_texts: pa.Array) -> list:

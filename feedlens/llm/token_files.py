@@ -55,7 +55,7 @@ def write_tokens(
     Each document ends with `end_id`. A file holds about `range_bytes` of text, in blocks of
     `block_ids`. A null text is the end id alone. Null ids come first, and rows with equal ids are
     all written, in the order of their texts. Other columns are ignored. An empty table gives an
-    empty manifest. A finished dataset is refused.
+    empty manifest. A very long text spans several blocks. A finished dataset is refused.
     """
     spark = docs.sparkSession
     folder = qualified(spark, folder)

@@ -1,13 +1,15 @@
 """Every stage works on what the one before it kept, and its decisions take effect."""
 
 from collections import Counter
+from pathlib import Path
 
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from feedlens.llm.corpus import DOCUMENT_COLUMNS, tokenizer_file
-from feedlens.storage.scratch import materialize
-from tests.comparing import rows_of
+from feedlens.storage.files import mounted_path
+from feedlens.storage.scratch import materialize, shared_folder
+from tests.comparing import column_of, rows_of
 from tests.llm.corpora import SYLLABLES, documents, edited, odd_rows, prose
 
 
@@ -39,6 +41,18 @@ def test_planted_and_odd_rows_through_all_stages(spark):
     assert all(library.decode(row["ids"]) == after[row["doc_id"]] for row in results[-1])
 
 
+def test_a_corpus_without_labels_stays_and_leaves_only_its_result(spark, tmp_path, caplog):
+    rows = [*((n, prose(n, 60), None, "crawl") for n in range(12)), (12, "12 345"), (13, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    shared = Path(mounted_path(shared_folder(spark)))
+    before = set(shared.glob("*"))
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    assert set(column_of(encoded, "doc_id")) == set(range(12))
+    assert "no document has a language" in caplog.text
+    left = [folder.name for folder in set(shared.glob("*")) - before]
+    assert left == [Path(encoded.inputFiles()[0]).parent.name]
+
+
 def test_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -8,15 +8,67 @@ import pyarrow as pa
 import pytest
 
 from feedlens.llm.fitting import sigmoid
-from feedlens.llm.quality_ranker import fit_ranker, run_quality_scores, score_quality, text_features
+from feedlens.llm.quality_ranker import (
+    BYTE_CLASSES,
+    PARTNERS,
+    fit_ranker,
+    label_preferences,
+    run_quality_scores,
+    score_quality,
+    strength_cutoff,
+    text_features,
+)
 from tests.comparing import column_of, rows_of
-from tests.llm.corpora import documents, odd_rows, prose, stored_rows, table
+from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, stored_rows, table
 
 LABEL_SCHEMA = "doc_id long, quality int"
 DOCS = [(n, prose(n, 50 + n) if n % 4 else prose(n, 50 + n).upper()) for n in range(100)]
 LABELS = [(n, int(n % 4 > 0)) for n in range(60)]
 
 
+def plain_features(text: str | None) -> list[float]:
+    content = (text or "").encode()
+    words, lines = content.lower().split(), list(filter(None, content.lower().split(b"\n")))
+    triples = [tuple(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
+    by_class = [sum(byte in members for byte in content) for members in BYTE_CLASSES]
+    shares = [count / max(len(content), 1) for count in (len(content) - sum(by_class), *by_class)]
+    shares += [(len(own) - len(set(own))) / max(len(own), 1) for own in (words, triples, lines)]
+    sizes = len(words), len(content) / max(len(words), 1), len(words) / max(len(lines), 1)
+    return [*np.sqrt(shares), *np.log1p(sizes)]
+
+
+def test_features_equal_those_of_a_plain_count():
+    texts = [*ODD_TEXTS, prose(1, 500), prose(2, 80, "ru")]
+    expected = np.array([plain_features(text) for text in texts])
+    assert text_features(pa.array(texts)) == pytest.approx(expected, abs=1e-5)
+
+
+def test_every_labelled_document_meets_several_of_the_other_label(spark):
+    labels = table(spark, LABELS, LABEL_SCHEMA).select("doc_id", "quality")
+    pairs, quality = label_preferences(labels, 1000).collect(), dict(LABELS)
+    assert {(quality[winner], quality[loser]) for winner, loser in pairs} == {(1, 0)}
+    meetings = Counter(doc_id for pair in set(pairs) for doc_id in pair)
+    assert meetings.keys() == quality.keys() and min(meetings.values()) >= PARTNERS
+
+
+def test_the_cutoff_errs_least_of_all_cutoffs(spark):
+    rng = np.random.default_rng(1)
+    strengths = rng.normal(size=200).round(1)
+    good = strengths + rng.normal(size=200) > 0
+    cutoff, share_below = strength_cutoff(
+        table(spark, enumerate(strengths), "doc_id long, strength double").drop("quality"),
+        table(spark, enumerate(good.astype(int)), LABEL_SCHEMA).select("doc_id", "quality"),
+    )
+    errors = [((strengths >= line) != good).sum() for line in (cutoff, *strengths, np.inf)]
+    assert errors[0] == min(errors) and share_below == (strengths < cutoff).mean()
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_single_label_decides_for_all(spark, label):
+    scores = score_quality(documents(spark, DOCS[:3]), table(spark, [(0, label)], LABEL_SCHEMA))
+    assert column_of(scores, "predicted") == [label] * 3
+
+
 def test_noisy_preferences_reveal_the_true_weights(spark):
     rng, width = np.random.default_rng(0), text_features(pa.array([""])).shape[1]
     features, weights = rng.normal(size=(300, width)), rng.normal(0, 0.4, width)

@@ -23,6 +23,9 @@ from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, stored_rows
 from tests.llm.test_pieces import unigram_model_file
 
+# Field numbers of two flags of a model's normaliser.
+ADD_DUMMY_PREFIX, REMOVE_EXTRA_WHITESPACES = 3, 4
+
 FRAGMENTS = (
     " ", "   ", SPACE_MARK, "\n", "a", "e", "th", "ing", "tion", "A", "=", "-", "*", ".", "7", "é",
     "ст", "東", "🙂", "\x00", "\N{REPLACEMENT CHARACTER}", "<s>", "<0x41>",
@@ -124,6 +127,22 @@ def test_the_report_of_several_budgets(stored, library):
     assert not budget_report(counted.limit(0), [8]).count()
 
 
-def test_a_unigram_model_is_refused():
+def with_normalizer_flag(library: SentencePieceProcessor, field: int, value: bool) -> bytes:
+    """In a protocol buffer, a field that is appended overrides an earlier one."""
+    return library.serialized_model_proto() + bytes([3 << 3 | 2, 2, field << 3, value])
+
+
+def test_a_model_that_puts_no_space_before_a_text(library):
+    model_file = with_normalizer_flag(library, ADD_DUMMY_PREFIX, False)
+    texts = [*ODD_TEXTS, prose(5, 20), "  two", ""]
+    tables = PrefixCounter(model_file).tables(pa.array(texts)).to_lists().to_pylist()
+    unspaced = SentencePieceProcessor(model_proto=model_file)
+    assert tables == [encoded_anew(unspaced, text) for text in texts]
+    assert tables != [encoded_anew(library, text) for text in texts]
+
+
+def test_unigram_and_normalising_models_are_refused(library):
+    with pytest.raises(SettingsError, match="normalise"):
+        PrefixCounter(with_normalizer_flag(library, REMOVE_EXTRA_WHITESPACES, True))
     with pytest.raises(SettingsError, match="BPE"):
         PrefixCounter(unigram_model_file())
