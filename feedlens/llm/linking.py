@@ -217,15 +217,20 @@ def _rare_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     """Buckets in which every stray meets each member that it is linked with.
 
     Two sets meet under the rarest element that they share. All their rarer ones are sure
-    differences, which leaves slack only for the first few elements of a set.
+    differences, which leaves slack only for the first few elements of a set. The holders of an
+    element are packed by block, so that a template's elements learn their count in few rows.
     """
-    crowd = members.groupBy("doc_id").agg(F.bool_or("stray").alias("stray")).join(sets, "doc_id")
-    held = crowd.select("doc_id", "stray", "size", F.explode("elements").alias("bucket"))
-    counted = join_groups(held, held.groupBy("bucket").count(), ["bucket"])
-    rarer = F.row_number().over(Window.partitionBy("doc_id").orderBy("count", "bucket")) - 1
+    home = F.min(F.xxhash64("cell", "block")).alias("home")
+    crowd = members.groupBy("doc_id").agg(F.bool_or("stray").alias("stray"), home)
+    held = crowd.join(sets, "doc_id").withColumn("bucket", F.explode("elements"))
+    holders = F.collect_list(F.struct("doc_id", "stray", "size")).alias("holders")
+    shared = held.groupBy("bucket").count().where("count > 1")
+    counted = join_groups(held.groupBy("bucket", "home").agg(holders), shared, ["bucket"])
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")
     leading = materialize(
-        counted.withColumn("rarer", rarer.cast("long"))
-        .where(f"count > 1 and 100 * rarer <= {100 - percent} * size")
+        counted.select("bucket", "count", F.inline("holders"))
+        .withColumn("rarer", F.col("size") - F.row_number().over(commonest_first))
+        .where(f"100 * rarer <= {100 - percent} * size")
         .select("bucket", "doc_id", "stray", _slack(F.col("rarer"), percent).alias("slack"))
     )
     offers = leading.groupBy("bucket").agg(
