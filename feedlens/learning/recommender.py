@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.learning.models import Model, report_evaluation
-from feedlens.network.follows import FollowGraph, follows, shelf_sizes, with_shelf_size
-from feedlens.operators.blocks import blocked_join, blocked_self_join
+from feedlens.network.communities import COMMUNITIES, community_labels
+from feedlens.network.follows import FollowGraph, follows, shelf_sizes
 from feedlens.operators.groups import WHOLE_TABLE, Groups
 from feedlens.operators.joins import join_groups
 from feedlens.operators.ranking import top_per_group
@@ -20,77 +20,62 @@ FOLLOW = ["user_id", "feed_url"]
 LIST_LENGTH = 10
 MIN_FOLLOWS_TO_HOLD_OUT = 5
 
-# Chances are counted as if every address had this many more followers who took nothing else.
-PRIOR_FOLLOWERS = 5
-
-# How much a shelf's own evidence weighs against plain popularity.
-PERSONAL_WEIGHT = 20.0
-
-# Chances are stored in whole billionths, so that their sums don't depend on their order.
-CHANCE_UNIT = 1_000_000_000
+# A taste is estimated as if the shelf had this many more follows, spread like everyone's.
+PRIOR_FOLLOWS = 2
 
 
 @dataclass(frozen=True)
 class FeedRecommender(Model):
-    """A random walk between addresses (Cooper et al., 2014) on top of plain popularity.
+    """People pick a community by their own taste, and an address in it by its popularity.
 
-    `neighbours` has the `chance` of a step from feed_url, by way of a random follower and a random
-    address on their shelf, to related_url. `popularity` has every address's `share` of all users,
-    and its `rank` by that.
+    The model has one row per address: its `community`, its `share` of all follows and its
+    `local_share` of the community's, and its `rank` and `local_rank` by these. Nothing in it or in
+    its use pairs up the addresses of a shelf, or the followers of an address.
     """
 
-    neighbours: DataFrame
-    popularity: DataFrame
+    addresses: DataFrame
 
     @classmethod
-    def fit(cls, followed: DataFrame) -> FeedRecommender:
-        """Learn from rows of `follows`."""
+    def fit(cls, followed: DataFrame, communities: int = COMMUNITIES) -> FeedRecommender:
+        """Learn from all rows of `follows`."""
         graph = FollowGraph.of(followed)
-        urls = graph.addresses.select("address", "feed_url")
-        neighbours = (
-            _steps(graph)
-            .join(urls.toDF("address_a", "feed_url"), "address_a")
-            .join(urls.toDF("address_b", "related_url"), "address_b")
-            .select("feed_url", "related_url", "chance")
-        )
-        users = followed.agg(F.count_distinct("user_id")).scalar()
-        ranked = WHOLE_TABLE.numbered(graph.addresses, [F.desc("followers"), "feed_url"], "rank")
-        share = (F.col("followers") / users).alias("share")
-        return cls(neighbours, ranked.select("feed_url", share, "rank"))
+        _, labels = community_labels(graph, communities)
+        labels = labels.selectExpr("address", "community_id as community")
+        addresses = materialize(graph.addresses.join(labels, "address"))
+        most_followed = [F.desc("followers"), "feed_url"]
+        ranked = WHOLE_TABLE.numbered(addresses, most_followed, "rank")
+        ranked = Groups.measured(addresses, "community").numbered(ranked, ["rank"], "local_rank")
+        volumes = addresses.groupBy("community").agg(F.sum("followers").alias("volume"))
+        shares = {
+            "share": F.col("followers") / addresses.agg(F.sum("followers")).scalar(),
+            "local_share": F.col("followers") / F.col("volume"),
+        }
+        described = join_groups(ranked, volumes, ["community"]).withColumns(shares)
+        return cls(described.select("feed_url", "community", *shares, "rank", "local_rank"))
 
     def candidates(self, followed: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
-        """user_id, feed_url, `score` and popularity `rank` of all that could make a user's list.
+        """user_id, feed_url, `score` and `rank` of all that could make a user's list.
 
-        Every step from every follow is summed, however small its chance. An address that no follow
-        points to scores by popularity alone, so only the `popular` ones of those can be listed.
+        The score is the chance of being picked next. It falls with the rank within a community,
+        and across all communities in which the user follows nothing. So only the leading addresses
+        of each need a score for the list to be exact.
         """
-        # A rank stands for its address while the many steps are shuffled.
-        ranks = self.popularity.select("feed_url", "rank")
-        own = materialize(followed.join(ranks, "feed_url").select("user_id", "rank"))
-        steps = materialize(
-            self.neighbours.join(ranks.toDF("feed_url", "start"), "feed_url")
-            .join(ranks.toDF("related_url", "rank"), "related_url")
-            .select("start", "rank", "chance")
-        )
-        related = blocked_join(own.toDF("user_id", "start"), steps, ["start"])
-        unfollowed = (
-            related.select("user_id", "rank", "chance")
-            .union(_leading_ranks(followed, limit).withColumn("chance", F.lit(0)))
-            .union(own.withColumn("chance", F.lit(None)))
-            .groupBy("user_id", "rank")
-            .agg(F.sum("chance").alias("chances"), F.bool_or(F.isnull("chance")).alias("is_own"))
-            .where("not is_own")
-        )
-        personal = PERSONAL_WEIGHT * F.col("chances") / CHANCE_UNIT / F.sqrt("size")
-        return (
-            join_groups(unfollowed, shelf_sizes(followed), ["user_id"])
-            .join(self.popularity, "rank")
-            .select(*FOLLOW, (F.col("share") + personal).alias("score"), "rank")
-        )
+        own = materialize(followed.join(self.addresses.select("feed_url", "community"), "feed_url"))
+        local = _leading_ranks(own, ["user_id", "community"], limit, "local_rank")
+        leading = local.join(self.addresses, ["community", "local_rank"]).select("user_id", "rank")
+        leading = leading.union(_leading_ranks(followed, ["user_id"], limit, "rank")).distinct()
+        unfollowed = leading.join(self.addresses, "rank").join(followed, FOLLOW, "left_anti")
+
+        tastes = own.groupBy("user_id", "community").count()
+        weighed = join_groups(unfollowed, tastes, ["user_id", "community"], "left")
+        weighed = join_groups(weighed.fillna(0, "count"), shelf_sizes(followed), ["user_id"])
+        votes = F.col("count") * F.col("local_share") + PRIOR_FOLLOWS * F.col("share")
+        score = votes / (F.col("size") + PRIOR_FOLLOWS)
+        return weighed.select(*FOLLOW, score.alias("score"), "rank")
 
     def popular(self, followed: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
         """user_id and feed_url of everyone's `limit` most popular addresses that they lack."""
-        leading = _leading_ranks(followed, limit).join(self.popularity, "rank")
+        leading = _leading_ranks(followed, ["user_id"], limit, "rank").join(self.addresses, "rank")
         unfollowed = leading.join(followed, FOLLOW, "left_anti")
         return top_per_group(unfollowed, ["user_id"], ["rank"], limit).select(*FOLLOW)
 
@@ -129,23 +114,12 @@ def feed_recommendations(feeds: DataFrame, model_dir: str, limit: int = LIST_LEN
     return recommended
 
 
-def _steps(graph: FollowGraph) -> DataFrame:
-    """address_a, address_b and `chance` of a step, for all addresses that share a shelf."""
-    edges = materialize(with_shelf_size(graph.edges))
-    paired = blocked_self_join(edges, ["user_id", "size"]).where("address_a != address_b")
-    summed = paired.groupBy("address_a", "followers_a", "address_b").agg(
-        F.sum(F.expr(f"{CHANCE_UNIT} div size")).alias("votes")
-    )
-    chance = F.expr(f"votes div (followers_a + {PRIOR_FOLLOWERS})")
-    return summed.select("address_a", "address_b", chance.alias("chance"))
-
-
-def _leading_ranks(followed: DataFrame, limit: int) -> DataFrame:
-    """user_id and `rank` up to n + `limit` for a user with n follows, dealt out one per follow."""
-    numbered = Groups.measured(followed, "user_id").numbered(followed, ["feed_id"], "number")
-    first = F.explode(F.sequence(F.lit(0), F.lit(limit))).alias("rank")
-    ranks = shelf_sizes(followed).select("user_id", first)
-    return ranks.union(numbered.select("user_id", F.col("number") + limit))
+def _leading_ranks(followed: DataFrame, keys: list[str], limit: int, name: str) -> DataFrame:
+    """The ranks up to n + `limit` for each group of n follows, dealt out one per follow."""
+    numbered = Groups.measured(followed, *keys).numbered(followed, ["feed_id"], "number")
+    first = F.explode(F.sequence(F.lit(0), F.lit(limit))).alias(name)
+    ranks = followed.select(*keys).distinct().select(*keys, first)
+    return ranks.union(numbered.select(*keys, F.col("number") + limit))
 
 
 def run_feed_recommender(

@@ -10,25 +10,32 @@ from feedlens.operators.bipartite import LEFT, RIGHT, Bipartite
 from feedlens.operators.coclustering import best_clusters, spectral_clusters
 from feedlens.sources.tables import read_table
 
+COMMUNITIES = 14
 REFINEMENTS = 2
 
 
-def reading_communities(feeds: DataFrame, communities: int = 14) -> DataFrame:
-    """Put every follower and every followed address into one of at most `communities`.
+def community_labels(followed: FollowGraph, communities: int) -> tuple[DataFrame, DataFrame]:
+    """The `links` and the `community_id` of every user_id, and those of every address.
 
-    One row per member: member_type ('user' or 'feed'), its user_id or feed_url, community_id,
-    its `links` and how many are `links_inside`, and the community's numbers of users and feeds.
     A spectral split of the users is refined by letting both sides choose again in turn.
     """
-    followed = FollowGraph.of(follows(feeds))
     with Bipartite(followed.edges.select("user_id", "address")) as graph:
         users = spectral_clusters(graph, communities)
         for _ in range(REFINEMENTS):
             addresses = best_clusters(graph, users, LEFT, communities)
             users = best_clusters(graph, addresses, RIGHT, communities)
+    labels = "links", "community_id"
+    return users.toDF("user_id", *labels), addresses.toDF("address", *labels)
+
 
-    users = users.toDF("user_id", "links", "community_id")
-    addresses = addresses.toDF("address", "links", "community_id")
+def reading_communities(feeds: DataFrame, communities: int = COMMUNITIES) -> DataFrame:
+    """Put every follower and every followed address into one of at most `communities`.
+
+    One row per member: member_type ('user' or 'feed'), its user_id or feed_url, community_id,
+    its `links` and how many are `links_inside`, and the community's numbers of users and feeds.
+    """
+    followed = FollowGraph.of(follows(feeds))
+    users, addresses = community_labels(followed, communities)
     inside = followed.edges.join(users.drop("links"), "user_id").join(
         addresses, ["address", "community_id"], "left_semi"
     )

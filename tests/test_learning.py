@@ -1,7 +1,6 @@
 """The models: held-out quality, odd input, and the same rows after loading."""
 
 from collections import Counter, defaultdict
-from itertools import permutations
 from random import Random
 
 import numpy as np
@@ -53,46 +52,45 @@ def test_recommendations_are_full_personal_and_beat_popularity(spark, data_dir,
     assert_same_rows(rows_of(loaded.recommend(remaining)), rows)
 
 
-def test_every_step_counts_with_the_votes_of_huge_shelves_too(spark, tmp_path):
-    shelves = [range(40)] * 5 + [range(30, 100)] * 3 + [range(450)] * 2
-    followed = [(user, str(url)) for user, shelf in enumerate(shelves) for url in shelf]
+def followed_by(spark, folder, shelves):
+    followed = [(user, str(url)) for user, shelf in enumerate(shelves) for url in sorted(shelf)]
     rows = [feed(number, user, url=url) for number, (user, url) in enumerate(followed)]
-    feeds = read_table(spark, write_tables(tmp_path, {"feeds": rows}), "feeds")
-
-    def chance(start: int, end: int) -> int:
-        holders = [shelf for shelf in shelves if start in shelf]
-        votes = sum(recommender.CHANCE_UNIT // len(shelf) for shelf in holders if end in shelf)
-        return votes // (len(holders) + recommender.PRIOR_FOLLOWERS)
-
-    steps = [(str(a), str(b), chance(a, b)) for a, b in permutations(range(450), 2)]
-    model = recommender.FeedRecommender.fit(follows(feeds))
-    assert sorted(model.neighbours.collect()) == sorted(steps)
-
-
-def test_lists_sum_rare_steps_and_those_to_addresses_with_one_follower(spark, tmp_path, hot_groups):
-    rng = Random(0)
-    shelves = [{"hot", *map(str, rng.sample(range(120), rng.randint(1, 30)))} for _ in range(20)]
-    followed = [(user, url) for user, shelf in enumerate(shelves) for url in sorted(shelf)]
-    rows = [feed(number, user, url=url) for number, (user, url) in enumerate(followed)]
-    followers = Counter(url for _, url in followed)
-    assert 1 in followers.values()
-    votes = Counter()
-    for shelf in shelves:
-        votes.update(dict.fromkeys(permutations(shelf, 2), recommender.CHANCE_UNIT // len(shelf)))
-
-    def score(shelf: set[str], url: str) -> float:
-        steps = (votes[own, url] // (followers[own] + recommender.PRIOR_FOLLOWERS) for own in shelf)
-        personal = recommender.PERSONAL_WEIGHT * sum(steps) / recommender.CHANCE_UNIT
-        return followers[url] / len(shelves) + personal / len(shelf) ** 0.5
-
-    expected = {
-        (user, url): score(shelf, url)
-        for user, shelf in enumerate(shelves)
-        for url in followers.keys() - shelf
-    }
-    table = follows(read_table(spark, write_tables(tmp_path, {"feeds": rows}), "feeds"))
-    listed = recommender.FeedRecommender.fit(table).recommend(table, len(followers)).collect()
-    assert {(row.user_id, row.feed_url): row.score for row in listed} == pytest.approx(expected)
+    return follows(read_table(spark, write_tables(folder, {"feeds": rows}), "feeds"))
+
+
+def test_every_follow_counts_and_a_huge_shelf_costs_linear_work(spark, tmp_path):
+    shelves = [range(40)] * 5 + [range(30, 100)] * 3 + [range(3000)]
+    followers = Counter(str(url) for shelf in shelves for url in shelf)
+    table = followed_by(spark, tmp_path, shelves)
+    model = recommender.FeedRecommender.fit(table, communities=3).save(tmp_path / "model")
+    shares = [(url, count / followers.total()) for url, count in followers.items()]
+    assert sorted(model.addresses.select("feed_url", "share").collect()) == sorted(shares)
+    assert model.candidates(table).count() < followers.total()
+
+
+def test_lists_equal_those_of_scoring_every_address(spark, tmp_path, hot_groups):
+    rng, prior = Random(0), recommender.PRIOR_FOLLOWS
+    topics = [range(40 * (user % 3), 40 * (user % 3) + 45) for user in range(30)]
+    shelves = [{"hot", *map(str, rng.sample(topic, rng.randint(1, 30)))} for topic in topics]
+    followers = Counter(url for shelf in shelves for url in shelf)
+    table = followed_by(spark, tmp_path, shelves)
+    model = recommender.FeedRecommender.fit(table, communities=3).save(tmp_path / "model")
+    community = dict(model.addresses.select("feed_url", "community").collect())
+    volumes = Counter(community[url] for url in followers.elements())
+    assert len({community[url] for url in ("20", "60", "100")}) == 3
+
+    expected = []
+    for user, shelf in enumerate(shelves):
+        taste = Counter(community[url] for url in shelf)
+        votes = {
+            url: taste[community[url]] * (count / volumes[community[url]])
+            + prior * (count / followers.total())
+            for url, count in followers.items()
+        }
+        best = sorted(votes.keys() - shelf, key=lambda url: (-votes[url], url))[:4]
+        scored = ((url, votes[url] / (len(shelf) + prior)) for url in best)
+        expected += [(user, position, *row) for position, row in enumerate(scored, 1)]
+    assert sorted(model.recommend(table, 4).collect()) == expected
 
 
 def test_star_predictions_rank_stars_high_without_peeking(spark, sample_dir, tmp_path):
