@@ -32,7 +32,7 @@ class BatchLog:
         else:
             with scratch_scope():
                 rows = first()
-                self._drafted(rows).rename(spark, self._location(FIRST_ROWS))
+                self._write(rows, FIRST_ROWS, is_wanted=lambda: True)
         self._schema = StructType([*rows.schema, StructField("batch", LongType())])
 
     def __contains__(self, batch_id: int) -> bool:
@@ -42,11 +42,8 @@ class BatchLog:
         """Add all rows of a batch at once, unless it has none or was added before a stop."""
         written = Observation()
         in_order = rows.select(*self._schema.names[:-1])
-        draft = self._drafted(in_order.observe(written, F.count("*").alias("rows")))
-        if written.get["rows"] and batch_id not in self:
-            draft.rename(self.spark, self._location(batch_id))
-        else:
-            draft.remove()
+        counted = in_order.observe(written, F.count("*").alias("rows"))
+        self._write(counted, batch_id, is_wanted=lambda: written.get["rows"] > 0)
 
     def read(self) -> DataFrame:
         """The rows of all batches so far. Later ones don't alter the result."""
@@ -67,10 +64,14 @@ class BatchLog:
     def _location(self, batch_id: int) -> str:
         return below(self.folder, f"batch={batch_id}")
 
-    def _drafted(self, rows: DataFrame) -> OwnFolder:
+    def _write(self, rows: DataFrame, batch_id: int, is_wanted: Callable[[], bool]) -> None:
         draft = OwnFolder(self.folder, "_draft")
-        rows.write.parquet(draft.location)
-        return draft
+        try:
+            rows.write.parquet(draft.location)
+            if is_wanted() and batch_id not in self:
+                draft.rename(self.spark, self._location(batch_id))
+        finally:
+            draft.remove()
 
 
 def after_first_rows(logged: DataFrame) -> DataFrame:
