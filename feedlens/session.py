@@ -52,6 +52,11 @@ def open_session(
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

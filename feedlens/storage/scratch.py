@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.session import is_local
 from feedlens.settings import SettingsError
 from feedlens.storage.files import below, is_folder, resolve
 
@@ -51,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise SettingsError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="feedlens-"))
         folder = context.getCheckpointDir()

@@ -9,20 +9,27 @@ the state has become. No watermark is set, as rows count however late they come.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.operators.tasks import literal_rows
+from feedlens.session import is_local
 from feedlens.storage.batch_log import BatchLog
 from feedlens.storage.files import below
 from feedlens.storage.scratch import materialize, qualified, scratch_scope
 from feedlens.storage.table_set import TableSet
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Step:
@@ -145,10 +152,27 @@ class StreamJob(ABC):
         return self.log(name, lambda: literal_rows(self.spark, [], columns))
 
     def _started(self, number: int, step: Step, **trigger: bool | str) -> StreamingQuery:
-        return (
+        writer = (
             step.plan.writeStream.outputMode("update")
             .foreachBatch(step.write)
             .option("checkpointLocation", below(self.state_dir, "checkpoints", str(number)))
             .trigger(**trigger)
-            .start()
         )
+        with _starting, _local_state_partitions(self.spark):
+            return writer.start()
+
+
+@contextmanager
+def _local_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Nothing merges the partitions of state, so on one machine the default of 200 is far too many.
+
+    A query copies the session's settings as it starts, and they are restored right after that.
+    """
+    if not is_local(spark) or spark.conf.get(PARTITIONS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(PARTITIONS_SETTING)

@@ -89,11 +89,10 @@ class LiveUserTopStars(ReaderJob):
             news.select("feed_id", "feed").dropna(subset="feed"),
         )
         by_feed = merged.groupBy("feed_id").agg(*(F.max(n).alias(n) for n in merged.columns[1:]))
-        touched = by_feed.where("feed is not null or new is not null").withColumns(
-            {"feed": F.greatest("old_feed", "feed"), "new": F.coalesce("new", "old")}
-        )
+        now = {"feed": F.greatest("old_feed", "feed"), "new": F.coalesce("new", "old")}
+        changed = by_feed.withColumns(now).where("not (feed <=> old_feed and new <=> old)")
         lists = self._with_feed("old.items", "old_feed"), self._with_feed("new.items", "feed")
-        return touched.select("feed_id", "feed", "new.*", _moves_by_user(*lists).alias("moves"))
+        return changed.select("feed_id", "feed", "new.*", _moves_by_user(*lists).alias("moves"))
 
     def _advance_users(self, feeds: BatchLog, moves: DataFrame, known: DataFrame) -> DataFrame:
         def offered_to(users: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from feedlens.sources.tables import ReaderTables, read_stream, read_table
 from feedlens.storage.scratch import OwnFolder
 from feedlens.storage.table_set import TableSet
 from feedlens.streaming import activity, health, new_feeds, reports, sql, top_stars
+from feedlens.streaming.job import PARTITIONS_SETTING
 from feedlens.streaming.uploads import FileUploads
 from tests.comparing import assert_matches_sql, column_of, job_name
 from tests.fake_bucket import FakeBucket
@@ -212,6 +213,17 @@ def test_the_list_of_new_feeds_follows_every_batch(spark, tmp_path):
     assert_matches_sql(job.result(), folder, sql.FINAL_FEED_CATALOG)
 
 
+def test_an_unconfigured_local_session_gets_one_state_partition_per_core(
+    spark, messy_dir, tmp_path, configure
+):
+    configure(PARTITIONS_SETTING, 3)
+    spark.conf.unset(PARTITIONS_SETTING)
+    activity.run_stream_star_events(spark, messy_dir, tmp_path)
+    partitions = list((tmp_path / "checkpoints" / "0" / "state" / "0").glob("[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(PARTITIONS_SETTING, None) is None
+
+
 def test_an_older_star_moves_up_when_a_listed_one_goes(spark, tmp_path):
     changes = [
         (1, "update", *entry(1, 100, False, changed="2025-01-01")),
