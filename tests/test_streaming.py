@@ -176,7 +176,7 @@ def test_top_stars_go_back_to_older_ones_only_when_a_reserve_runs_out(spark, tmp
     assert lists_after([56], handed_over) == ({"ada": [29, 28], "Bo": [49, 48], None: [54, 53]}, 2)
 
 
-@pytest.mark.parametrize(
+each_chained_job = pytest.mark.parametrize(
     ("job", "statement"),
     [
         (reports.LiveUserSummary, sql.FINAL_USER_SUMMARY),
@@ -184,6 +184,28 @@ def test_top_stars_go_back_to_older_ones_only_when_a_reserve_runs_out(spark, tmp
     ],
     ids=["user_summary", "user_top_stars"],
 )
+
+
+@each_chained_job
+def test_steps_that_run_side_by_side_may_get_ahead_of_each_other(spark, tmp_path, job, statement):
+    tables, logs = messy_tables(), (FEED_LOG.name, ENTRY_LOG.name)
+    folder = write_tables(tmp_path / "data", tables | dict.fromkeys(logs, ()))
+    live = job(ReaderTables.from_folder(spark, folder), tmp_path / "state", Limits(user_stars=1))
+    running = live.start(*live.changes(folder), interval="100 milliseconds")
+    try:
+        for part in range(4):
+            for log in logs:
+                append_rows(folder, log, tables[log][part::4])
+            running[0].processAllAvailable()
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert_matches_sql(live.catch_up_with(folder), folder, statement)
+
+
+@each_chained_job
 def test_several_shuffled_batches_in_one_run(spark, tmp_path, job, statement):
     tables, logs = messy_tables(), (FEED_LOG.name, ENTRY_LOG.name)
     folder = write_tables(tmp_path / "data", tables | dict.fromkeys(logs, ()))
