@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.llm.quality_rules import (
+    LADDER,
     Guarantee,
     apply_rules,
     binomial_tail,
@@ -81,5 +82,32 @@ def test_no_stratum_exceeds_the_risk_although_stricter_cutoffs_would_err_less(sp
     assert all(row["p_value"] <= 0.05 / 41 for row in cutoffs)
 
 
+def test_cutoffs_equal_those_of_trying_every_rung_with_fractions(spark):
+    rng, rows, expected = Random(1), [], {}
+    for name, scale in {"a": 0.8, "b": 1.5, "c": 4}.items():
+        good = [scale * rng.random() for _ in range(200)]
+        bad = [scale * (0.6 + rng.random()) for _ in range(300)]
+        rows += [(name, s, True) for s in good] + [(name, s, False) for s in bad]
+        certified = []
+        for step, cutoff in enumerate(LADDER):
+            lost = sum(severity > cutoff for severity in good)
+            tail = Fraction(sum(comb(200, k) * 9 ** (200 - k) for k in range(lost + 1)), 10**200)
+            if tail <= Fraction(1, 20 * 3):
+                mistakes = lost + sum(severity <= cutoff for severity in bad)
+                certified.append((mistakes, abs(step - LADDER.index(1)), cutoff))
+        expected[name] = min(certified)[-1]
+    found = calibrate(table(spark, rows, HOLDOUT_SCHEMA), Guarantee(false_rejection=0.1))
+    assert dict(found.select("stratum", "cutoff").collect()) == expected
+
+
+def test_a_severity_equal_to_the_cutoff_is_kept(spark):
+    rows = [(n, prose(n, 64) + "#" * (16 + (n == 0))) for n in range(80)]
+    labels = table(spark, [(n, int(n > 0)) for n in range(80)], LABEL_SCHEMA)
+    guarantee = Guarantee(limits={("n_symbols", "n_words"): 0.25})
+    judged = apply_rules(documents(spark, rows), labels, guarantee)
+    outcomes = Counter(judged.select("severity", "cutoff", "kept").collect())
+    assert outcomes == {(1, 1, True): 79, (17 / 16, 1, False): 1}
+
+
 def test_an_empty_table(spark):
     assert apply_rules(documents(spark, []), table(spark, [], LABEL_SCHEMA)).isEmpty()
