@@ -29,7 +29,7 @@ from feedlens.session import open_session
 from feedlens.settings import SettingsError, SyncSettings
 from feedlens.sources.capture import capture_changes
 from feedlens.sources.database import control_totals, extract
-from feedlens.sources.staging import read_stage
+from feedlens.sources.staging import read_stage, slice_stage
 from feedlens.sources.tables import ReaderTables, SourceError, has_table, read_table
 from feedlens.storage.files import below
 from feedlens.storage.scratch import qualified, scratch_folder, scratch_scope
@@ -137,6 +137,13 @@ def archive(_: Environment, arguments: argparse.Namespace) -> int:
     return OK
 
 
+def slice_stars(_: Environment, arguments: argparse.Namespace) -> int:
+    """Store the stars of a stage or extract beside their feeds, for joins without a shuffle."""
+    stars, _ = slice_stage(open_session(), arguments.folder).slices
+    print(f"{stars.count()} stars lie beside their feeds")
+    return OK
+
+
 def leftovers(_: Environment, arguments: argparse.Namespace) -> int:
     """List the table versions that earlier runs left in a folder and that you can remove."""
     for location in TableSet(open_session(), arguments.folder).leftovers():
@@ -228,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     archiving = add("archive", archive)
     archiving.add_argument("folder")
     archiving.add_argument("cutoff", type=datetime.fromisoformat)
+    add("slice", slice_stars).add_argument("folder")
     add("leftovers", leftovers).add_argument("folder")
     add("jobs", list_jobs)
     running = add("run", run)

@@ -18,7 +18,7 @@ from feedlens.functions.icons import data_uri
 from feedlens.operators.joins import Lookup, is_small
 from feedlens.operators.ranking import top, top_per_group
 from feedlens.settings import BLANK_ICON, Limits, require_count
-from feedlens.sources.tables import ReaderTables, read_table, read_tables
+from feedlens.sources.tables import SLICE_KEY, ReaderTables, read_table, read_tables
 
 # The fields of each kind of record, in the order in which the site publishes them.
 USER_FIELDS = ("user_id", "user_name", "feeds_count", "starred_count", "category_count")
@@ -137,7 +137,7 @@ def with_icons_in_ranges(
 
 def filed_feeds(tables: ReaderTables) -> DataFrame:
     """The rows of `feed_catalog`, in no order and not yet `with_icons`."""
-    filed = _with_owner_and_category(_linked_feeds(tables), tables)
+    filed = tables.with_owner_and_category(tables.linked_feeds())
     return filed.withColumn("user_id", F.col("account_id"))
 
 
@@ -185,7 +185,7 @@ def recent_feeds(
 
 def star_rows(tables: ReaderTables, default_icon: str = BLANK_ICON) -> DataFrame:
     """The rows of `starred_entries`, in no order. The stars are shuffled once, by feed."""
-    filed = _with_owner_and_category(_linked_feeds(tables), tables)
+    filed = tables.with_owner_and_category(tables.linked_feeds())
     described = with_icons(filed, tables.icons, default_icon)
     stars = _stars(tables.entries).join(described, "feed_id", "left")
     return stars.fillna({"feed_icon": default_icon}).select(*STAR_FIELDS, "entry_id", "icon_id")
@@ -225,10 +225,12 @@ def ranked_stars(tables: ReaderTables, limit: int = Limits.user_stars) -> DataFr
     first and the busiest of them sends only `limit` rows per task into the joins.
     """
     *by_entry, by_icon = newest_star_first("entry_published_at")
-    shortlist = top_per_group(_stars(tables.entries), ["feed_id"], by_entry, limit).drop("position")
-    owned = shortlist.join(_linked_feeds(tables), "feed_id", "left")
+    entries, feeds = tables.slices or (tables.entries, tables.linked_feeds())
+    key = SLICE_KEY if tables.slices else ["feed_id"]
+    shortlist = top_per_group(_stars(entries, key), key, by_entry, limit).drop("position")
+    owned = shortlist.join(feeds, key, "left")
     ranked = top_per_group(owned, ["user_id"], [*by_entry, by_icon], limit, "starred_order")
-    return _with_owner_and_category(ranked, tables)
+    return ranked.drop("slice") if tables.slices else tables.with_owner_and_category(ranked)
 
 
 def user_top_stars(
@@ -257,14 +259,17 @@ def _text_order(names: list[str], collation: str | None) -> list[Column]:
     return [F.asc_nulls_last(F.collate(name, collation) if collation else name) for name in names]
 
 
-def _stars(entries: DataFrame) -> DataFrame:
+def _stars(entries: DataFrame, key: Sequence[str] = ("feed_id",)) -> DataFrame:
     own_columns = ("id", "author", "title", "url", "published_at", "changed_at")
     renamed = (f"{name} as entry_{name}" for name in own_columns)
-    return entries.where("starred").selectExpr("feed_id", *renamed)
+    return entries.where("starred").selectExpr(*key, *renamed)
 
 
 def _filed_stars(tables: ReaderTables) -> DataFrame:
-    filed = _with_owner_and_category(_linked_feeds(tables), tables)
+    if tables.slices:
+        stars, feeds = tables.slices
+        return _stars(stars, SLICE_KEY).join(feeds, SLICE_KEY, "left").drop("slice")
+    filed = tables.with_owner_and_category(tables.linked_feeds())
     return _stars(tables.entries).join(filed, "feed_id", "left")
 
 
@@ -277,18 +282,6 @@ def _joined_with_icons(rows: DataFrame, icons: DataFrame, default_icon: str) ->
     return rows.join(encoded, "icon_id", "left").fillna({"feed_icon": default_icon})
 
 
-def _linked_feeds(tables: ReaderTables) -> DataFrame:
-    feeds = tables.feeds.withColumnsRenamed({"id": "feed_id", "title": "feed_title"})
-    return feeds.join(tables.feed_icons, "feed_id", "left")
-
-
-def _with_owner_and_category(feeds: DataFrame, tables: ReaderTables) -> DataFrame:
-    users = tables.users.selectExpr("id as account_id", "username as user_name")
-    categories = tables.categories.selectExpr("id as feed_category_id", "title as feed_category")
-    owned = feeds.join(users, F.expr("user_id = account_id"), "left")
-    return owned.join(categories, F.expr("category_id = feed_category_id"), "left")
-
-
 def run_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the feeds, stars and categories of everyone who subscribes to anything."""
     return user_summary(*read_tables(spark, data_dir, "users", "categories", "feeds", "entries"))

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlens.operators.joins import Lookup
 from feedlens.settings import require_present
 from feedlens.sources.schemas import READER_KEYS, SCHEMAS
 from feedlens.storage.batch_log import NO_FILE_IS_TOO_OLD
 from feedlens.storage.files import below, is_file, is_folder
-from feedlens.storage.scratch import qualified
+from feedlens.storage.scratch import materialize, qualified
+
+SLICE_KEY = ["feed_id", "slice"]
 
 
 class SourceError(ValueError):
@@ -64,9 +68,19 @@ def read_stream(
     return reader.parquet(location)
 
 
+class FeedSlices(NamedTuple):
+    """The starred entries, and their feeds with icon_id, owner and category, both by SLICE_KEY."""
+
+    stars: DataFrame
+    feeds: DataFrame
+
+
 @dataclass(frozen=True)
 class ReaderTables:
-    """The six tables of a feed reader's database."""
+    """The six tables of a feed reader's database.
+
+    Those of a stage come with `slices`. A copy with other rows starts without them.
+    """
 
     users: DataFrame
     categories: DataFrame
@@ -74,6 +88,7 @@ class ReaderTables:
     entries: DataFrame
     feed_icons: DataFrame
     icons: DataFrame
+    slices: FeedSlices | None = field(default=None, init=False)
 
     @classmethod
     def by_name(cls, read: Callable[[str], DataFrame]) -> ReaderTables:
@@ -85,6 +100,30 @@ class ReaderTables:
         """The tables of a data folder."""
         return cls.by_name(lambda name: read_table(spark, data_dir, name))
 
+    def with_slices(self, slices: FeedSlices | None) -> ReaderTables:
+        """These tables, with slices that were cut from the same rows."""
+        tables = replace(self)
+        object.__setattr__(tables, "slices", slices)
+        return tables
+
+    def with_stored_stars(self) -> ReaderTables:
+        """These tables with only the starred entries, in a table that is cheap to read often."""
+        if self.slices:
+            return replace(self, entries=self.slices.stars.drop("slice")).with_slices(self.slices)
+        return replace(self, entries=materialize(self.entries.where("starred")))
+
+    def linked_feeds(self) -> DataFrame:
+        """The feeds with `feed_id` and `feed_title`, once for each `icon_id` or else with none."""
+        feeds = self.feeds.withColumnsRenamed({"id": "feed_id", "title": "feed_title"})
+        return feeds.join(self.feed_icons, "feed_id", "left")
+
+    def with_owner_and_category(self, rows: DataFrame) -> DataFrame:
+        """Add the account and the category that each row's user_id and category_id point to."""
+        users = self.users.selectExpr("id as account_id", "username as user_name")
+        categories = self.categories.selectExpr("id as feed_category_id", "title as feed_category")
+        owned = rows.join(users, F.expr("user_id = account_id"), "left")
+        return owned.join(categories, F.expr("category_id = feed_category_id"), "left")
+
     def around_feeds(self, feeds: DataFrame) -> ReaderTables:
         """These feeds, with only the users, categories and icon links that belong to them."""
         from_feeds = Lookup(feeds, "id", "user_id", "category_id")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedlens.session import concurrently
+from feedlens.storage.buckets import Buckets
 from feedlens.storage.files import below, children, is_file, read_bytes, write_file
 from feedlens.storage.scratch import OwnFolder, qualified
 
@@ -54,21 +55,32 @@ class TableSet:
         """A table, or several with the same columns, this handle's uncommitted writes included."""
         if name not in self:
             raise FileNotFoundError(f"{self.folder} holds no complete table {name!r}")
-        reader = self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"]))
+        schema = StructType.fromJson(self._tables[name]["schema"])
         subfolders = (self._tables[table]["subfolder"] for table in (name, *alike))
-        return reader.parquet(*(below(self.folder, subfolder) for subfolder in subfolders))
+        locations = [below(self.folder, subfolder) for subfolder in subfolders]
+        if (buckets := self._tables[name].get("buckets")) and not alike:
+            return Buckets(*buckets).read(self.spark, *locations, schema)
+        return self.spark.read.schema(schema).parquet(*locations)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def versions(self, *names: str) -> dict[str, str]:
+        """For each of these tables, a text that changes whenever it is replaced."""
+        return {name: self._tables[name]["subfolder"] for name in names}
+
+    def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Set all rows of a table, and return them as stored."""
         folder = OwnFolder(self.folder, name)
         self._written.append(folder)
-        rows.write.parquet(folder.location)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "subfolder": folder.name}
+        if buckets:
+            buckets.write(rows, folder.location)
+        else:
+            rows.write.parquet(folder.location)
+        schema = rows.schema.jsonValue()
+        self._tables[name] = {"schema": schema, "subfolder": folder.name, "buckets": buckets}
         return self.read(name)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace_all(self, tables: Mapping[str, DataFrame], buckets: Buckets | None = None) -> None:
         """`replace` several tables side by side."""
-        concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
+        concurrently(self.spark, lambda name: self.replace(name, tables[name], buckets), tables)
 
     def commit(self, batch_id: int | None = None) -> None:
         """Make all writes visible at once, noting the stream batch that they belong to.
