@@ -1,4 +1,9 @@
-"""Recommending the feeds that each person is likeliest to add next."""
+"""Recommending the feeds that each person is likeliest to add next.
+
+People are divided into circles by the lowest hash among their addresses, several times over, so
+two of them share a circle as often as their shelves are alike (MinHash clustering; Das et al.,
+2007). An address scores the largest share that it has of the follows in any of a person's circles.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.learning.models import Model, report_evaluation
-from feedlens.network.communities import COMMUNITIES, community_labels
-from feedlens.network.follows import FollowGraph, follows, shelf_sizes
+from feedlens.network.follows import follows
 from feedlens.operators.groups import WHOLE_TABLE, Groups
 from feedlens.operators.joins import join_groups
 from feedlens.operators.ranking import top_per_group
@@ -20,70 +24,77 @@ FOLLOW = ["user_id", "feed_url"]
 LIST_LENGTH = 10
 MIN_FOLLOWS_TO_HOLD_OUT = 5
 
-# A taste is estimated as if the shelf had this many more follows, spread like everyone's.
-PRIOR_FOLLOWS = 2
+DIVISIONS = 12
+# The circle that everyone is in as well. It fills the lists of people who are like nobody else,
+# and weighs less, as it says nothing about a person's taste.
+EVERYONE, WEIGHT_OF_EVERYONE = 0, 0.5
+# Shares are taken as if a circle had this many more follows, so that a small one proves less.
+PRIOR_FOLLOWS = 50
 
 
 @dataclass(frozen=True)
 class FeedRecommender(Model):
-    """People pick a community by their own taste, and an address in it by its popularity.
+    """All that each circle follows, in order.
 
-    The model has one row per address: its `community`, its `share` of all follows and its
-    `local_share` of the community's, and its `rank` and `local_rank` by these. Nothing in it or in
-    its use pairs up the addresses of a shelf, or the followers of an address.
+    `addresses` gives each feed_url a number, `address`, from the most followed one on.
+    `favourites` holds each address of each `circle`, with its `share` and its `rank` there. Every
+    follow counts once per division, so neither the model nor its use ever pairs up the addresses
+    of a shelf, or the followers of an address.
     """
 
     addresses: DataFrame
+    favourites: DataFrame
 
     @classmethod
-    def fit(cls, followed: DataFrame, communities: int = COMMUNITIES) -> FeedRecommender:
+    def fit(cls, followed: DataFrame) -> FeedRecommender:
         """Learn from all rows of `follows`."""
-        graph = FollowGraph.of(followed)
-        _, labels = community_labels(graph, communities)
-        labels = labels.selectExpr("address", "community_id as community")
-        addresses = materialize(graph.addresses.join(labels, "address"))
-        most_followed = [F.desc("followers"), "feed_url"]
-        ranked = WHOLE_TABLE.numbered(addresses, most_followed, "rank")
-        ranked = Groups.measured(addresses, "community").numbered(ranked, ["rank"], "local_rank")
-        volumes = addresses.groupBy("community").agg(F.sum("followers").alias("volume"))
-        shares = {
-            "share": F.col("followers") / addresses.agg(F.sum("followers")).scalar(),
-            "local_share": F.col("followers") / F.col("volume"),
-        }
-        described = join_groups(ranked, volumes, ["community"]).withColumns(shares)
-        return cls(described.select("feed_url", "community", *shares, "rank", "local_rank"))
+        followers = followed.groupBy("feed_url").count()
+        numbered = WHOLE_TABLE.numbered(followers, [F.desc("count"), "feed_url"], "address")
+        addresses = materialize(numbered.drop("count"))
+        placed = in_circles(followed.join(addresses, "feed_url"), followed)
+        counts = materialize(placed.groupBy("circle", "address").count())
+        most_followed = [F.desc("count"), "address"]
+        ranked = Groups.measured(counts, "circle").numbered(counts, most_followed, "rank")
+        volumes = counts.groupBy("circle").agg(F.sum("count").alias("volume"))
+        weight = F.when(F.col("circle") == EVERYONE, WEIGHT_OF_EVERYONE).otherwise(1.0)
+        share = (weight * F.col("count") / (F.col("volume") + PRIOR_FOLLOWS)).alias("share")
+        weighed = join_groups(ranked, volumes, ["circle"])
+        return cls(addresses, weighed.select("circle", "rank", "address", share))
 
     def candidates(self, followed: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
-        """user_id, feed_url, `score` and `rank` of all that could make a user's list.
+        """user_id, address and `score` of all that could make a user's list.
 
-        The score is the chance of being picked next. It falls with the rank within a community,
-        and across all communities in which the user follows nothing. So only the leading addresses
-        of each need a score for the list to be exact.
+        Someone with n follows lacks at least `limit` of a circle's first n + `limit` addresses.
+        Those beat whatever owes its score to a later rank there, so the list is exact.
         """
-        own = materialize(followed.join(self.addresses.select("feed_url", "community"), "feed_url"))
-        local = _leading_ranks(own, ["user_id", "community"], limit, "local_rank")
-        leading = local.join(self.addresses, ["community", "local_rank"]).select("user_id", "rank")
-        leading = leading.union(_leading_ranks(followed, ["user_id"], limit, "rank")).distinct()
-        unfollowed = leading.join(self.addresses, "rank").join(followed, FOLLOW, "left_anti")
-
-        tastes = own.groupBy("user_id", "community").count()
-        weighed = join_groups(unfollowed, tastes, ["user_id", "community"], "left")
-        weighed = join_groups(weighed.fillna(0, "count"), shelf_sizes(followed), ["user_id"])
-        votes = F.col("count") * F.col("local_share") + PRIOR_FOLLOWS * F.col("share")
-        score = votes / (F.col("size") + PRIOR_FOLLOWS)
-        return weighed.select(*FOLLOW, score.alias("score"), "rank")
+        asked = in_circles(_leading_ranks(followed, limit, "rank"), followed)
+        offered = asked.join(self.favourites, ["circle", "rank"])
+        best = offered.groupBy("user_id", "address").agg(F.max("share").alias("score"))
+        own = followed.join(self.addresses, "feed_url")
+        return best.join(own, ["user_id", "address"], "left_anti")
 
     def popular(self, followed: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
         """user_id and feed_url of everyone's `limit` most popular addresses that they lack."""
-        leading = _leading_ranks(followed, ["user_id"], limit, "rank").join(self.addresses, "rank")
+        leading = _leading_ranks(followed, limit, "address").join(self.addresses, "address")
         unfollowed = leading.join(followed, FOLLOW, "left_anti")
-        return top_per_group(unfollowed, ["user_id"], ["rank"], limit).select(*FOLLOW)
+        return top_per_group(unfollowed, ["user_id"], ["address"], limit).select(*FOLLOW)
 
     def recommend(self, followed: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
-        """Everyone's best `limit` addresses among those they don't follow."""
+        """Everyone's best `limit` addresses among those they don't follow, on ties the popular.
+
+        A shelf alone decides its circles, so this also serves people whom the model never saw.
+        """
         candidates = self.candidates(followed, limit)
-        listed = top_per_group(candidates, ["user_id"], [F.desc("score"), "rank"], limit)
-        return listed.select("user_id", "position", "feed_url", "score")
+        listed = top_per_group(candidates, ["user_id"], [F.desc("score"), "address"], limit)
+        named = listed.join(self.addresses, "address")
+        return named.select("user_id", "position", "feed_url", "score")
+
+
+def in_circles(rows: DataFrame, followed: DataFrame) -> DataFrame:
+    """Each row once for every `circle` that the follows of its user_id put them in."""
+    lowest = (F.min(F.xxhash64(F.lit(division), "feed_url")) for division in range(DIVISIONS))
+    circles = followed.groupBy("user_id").agg(F.array(F.lit(EVERYONE), *lowest).alias("circle"))
+    return join_groups(rows, circles, ["user_id"]).withColumn("circle", F.explode("circle"))
 
 
 def hold_out_newest(followed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -114,12 +125,12 @@ def feed_recommendations(feeds: DataFrame, model_dir: str, limit: int = LIST_LEN
     return recommended
 
 
-def _leading_ranks(followed: DataFrame, keys: list[str], limit: int, name: str) -> DataFrame:
-    """The ranks up to n + `limit` for each group of n follows, dealt out one per follow."""
-    numbered = Groups.measured(followed, *keys).numbered(followed, ["feed_id"], "number")
-    first = F.explode(F.sequence(F.lit(0), F.lit(limit))).alias(name)
-    ranks = followed.select(*keys).distinct().select(*keys, first)
-    return ranks.union(numbered.select(*keys, F.col("number") + limit))
+def _leading_ranks(followed: DataFrame, limit: int, name: str) -> DataFrame:
+    """The ranks up to n + `limit` for each user with n follows. The first follow brings more."""
+    numbered = Groups.measured(followed, "user_id").numbered(followed, ["feed_id"], "number")
+    last = F.col("number") + limit
+    first = F.when(F.col("number") == 1, 1).otherwise(last)
+    return numbered.select("user_id", F.explode(F.sequence(first, last)).alias(name))
 
 
 def run_feed_recommender(

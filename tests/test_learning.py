@@ -58,13 +58,23 @@ def followed_by(spark, folder, shelves):
     return follows(read_table(spark, write_tables(folder, {"feeds": rows}), "feeds"))
 
 
+def circles_of(table):
+    members = defaultdict(set)
+    for user, circle in recommender.in_circles(table.select("user_id").distinct(), table).collect():
+        members[circle].add(user)
+    return members
+
+
 def test_every_follow_counts_and_a_huge_shelf_costs_linear_work(spark, tmp_path):
     shelves = [range(40)] * 5 + [range(30, 100)] * 3 + [range(3000)]
     followers = Counter(str(url) for shelf in shelves for url in shelf)
     table = followed_by(spark, tmp_path, shelves)
-    model = recommender.FeedRecommender.fit(table, communities=3).save(tmp_path / "model")
-    shares = [(url, count / followers.total()) for url, count in followers.items()]
-    assert sorted(model.addresses.select("feed_url", "share").collect()) == sorted(shares)
+    model = recommender.FeedRecommender.fit(table).save(tmp_path / "model")
+    volume = (followers.total() + recommender.PRIOR_FOLLOWS) / recommender.WEIGHT_OF_EVERYONE
+    of_everyone = model.favourites.where(F.col("circle") == recommender.EVERYONE)
+    shares = of_everyone.join(model.addresses, "address").select("feed_url", "share").collect()
+    assert sorted(shares) == sorted((url, count / volume) for url, count in followers.items())
+    assert model.favourites.count() <= (recommender.DIVISIONS + 1) * followers.total()
     assert model.candidates(table).count() < followers.total()
 
 
@@ -74,25 +84,31 @@ def test_lists_equal_those_of_scoring_every_address(spark, tmp_path, hot_groups)
     shelves = [{"hot", *map(str, rng.sample(topic, rng.randint(1, 30)))} for topic in topics]
     followers = Counter(url for shelf in shelves for url in shelf)
     table = followed_by(spark, tmp_path, shelves)
-    model = recommender.FeedRecommender.fit(table, communities=3).save(tmp_path / "model")
-    community = dict(model.addresses.select("feed_url", "community").collect())
-    volumes = Counter(community[url] for url in followers.elements())
-    assert len({community[url] for url in ("20", "60", "100")}) == 3
-
+    model = recommender.FeedRecommender.fit(table).save(tmp_path / "model")
+
+    scores = defaultdict(Counter)
+    for circle, members in circles_of(table).items():
+        counts = Counter(url for user in members for url in shelves[user])
+        weight = recommender.WEIGHT_OF_EVERYONE if circle == recommender.EVERYONE else 1
+        shares = {url: weight * n / (counts.total() + prior) for url, n in counts.items()}
+        for user in members:
+            scores[user] |= shares
     expected = []
     for user, shelf in enumerate(shelves):
-        taste = Counter(community[url] for url in shelf)
-        votes = {
-            url: taste[community[url]] * (count / volumes[community[url]])
-            + prior * (count / followers.total())
-            for url, count in followers.items()
-        }
-        best = sorted(votes.keys() - shelf, key=lambda url: (-votes[url], url))[:4]
-        scored = ((url, votes[url] / (len(shelf) + prior)) for url in best)
-        expected += [(user, position, *row) for position, row in enumerate(scored, 1)]
+        lacking = followers.keys() - shelf
+        ranked = sorted((-scores[user][url], -followers[url], url) for url in lacking)
+        expected += [(user, n, url, -score) for n, (score, _, url) in enumerate(ranked[:4], 1)]
     assert sorted(model.recommend(table, 4).collect()) == expected
 
 
+def test_newcomers_get_the_feeds_of_their_like_or_else_the_popular_ones(spark, tmp_path):
+    shelves = [range(10)] * 9 + [range(20, 30)] * 30
+    fitted = recommender.FeedRecommender.fit(followed_by(spark, tmp_path / "known", shelves))
+    newcomers = followed_by(spark, tmp_path / "new", [range(8), ["unheard of"]])
+    lists = fitted.save(tmp_path / "model").recommend(newcomers, 2).drop("score").collect()
+    assert sorted(lists) == [(0, 1, "8"), (0, 2, "9"), (1, 1, "20"), (1, 2, "21")]
+
+
 def test_star_predictions_rank_stars_high_without_peeking(spark, sample_dir, tmp_path):
     entries, *others = read_tables(spark, sample_dir, "entries", "feeds", "categories")
     predicted = stars.star_predictions(entries, *others, tmp_path)
