@@ -1,11 +1,13 @@
 """Mixes meet their targets, keep every document's expected copies, and repeat exactly."""
 
 from collections import Counter, defaultdict
-from itertools import cycle
+from itertools import cycle, product
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from feedlens.llm.mixing import Recipe, mix, plan_mix, run_source_mix
+from feedlens.llm.mixing import Recipe, _trade_in_turn, mix, plan_mix, run_source_mix
 from feedlens.settings import SettingsError
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows, words_of
@@ -71,6 +73,42 @@ def test_short_and_long_documents_keep_their_chances(spark):
         assert taken / 3000 == pytest.approx(0.3, abs=0.03)
 
 
+def traded(spark, groups: list[list[tuple]]) -> list[list[float]]:
+    """The masses that groups of (words, mass, coin) end with."""
+    schema = "members array<struct<unit int, words double, mass double, coin double>>"
+    rows = [([(unit, *member) for unit, member in enumerate(group)],) for group in groups]
+    after = F.sort_array(_trade_in_turn(F.col("members")))["mass"]
+    return [masses for (masses,) in spark.createDataFrame(rows, schema).select(after).collect()]
+
+
+def traded_by_hand(group: list[tuple]) -> list[float]:
+    words, masses, coins = map(list, zip(*group))
+    held = 0
+    for new in range(1, len(group)):
+        up = min(words[held] - masses[held], masses[new])
+        down = min(words[new] - masses[new], masses[held])
+        moved = up if coins[new] * (up + down) < down else -down
+        masses[held], masses[new] = masses[held] + moved, masses[new] - moved
+        held = held if 0 < masses[held] < words[held] else new
+    return masses
+
+
+def test_trades_equal_those_made_by_hand_and_leave_one_document_open(spark):
+    rng = Random(0)
+    sizes = [rng.choices(range(1, 6), k=rng.randint(1, 9)) for _ in range(500)]
+    groups = [[(n * 1.0, n * rng.randint(0, 8) / 8, rng.random()) for n in some] for some in sizes]
+    for group, masses in zip(groups, traded(spark, groups), strict=True):
+        assert masses == traded_by_hand(group)
+        assert sum(masses) == sum(mass for _, mass, _ in group)
+        assert sum(0 < mass < words for mass, (words, _, _) in zip(masses, group)) <= 1
+
+
+def test_over_all_coins_each_document_keeps_its_mass(spark):
+    coins = product([(step + 0.5) / 60 for step in range(60)], repeat=2)
+    outcomes = traded(spark, [[(2.0, 1.0, 0.0), (3.0, 2.0, a), (4.0, 1.0, b)] for a, b in coins])
+    assert [sum(masses) / len(masses) for masses in zip(*outcomes)] == pytest.approx([1, 2, 1])
+
+
 def test_texts_without_ids_are_rounded_one_by_one(spark):
     docs = documents(spark, [(None, f"text {n}", "en", "only") for n in range(40)])
     assert mix(docs, Recipe(budget=0.5)).count() == 20
