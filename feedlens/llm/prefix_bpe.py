@@ -11,7 +11,7 @@ follow the last piece of the prefix before it, and
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +30,9 @@ from feedlens.storage.files import read_bytes
 NEVER = np.iinfo(np.int32).max
 CACHE_BITS = 20
 
+# A step on arrays takes about as long as this many steps on plain numbers.
+WORDS_WORTH_ARRAYS = 32
+
 # Every normalisation rule of SentencePiece alters something in this text.
 NORMALIZATION_PROBE = "A  \N{LATIN SMALL LIGATURE FI}\te\N{COMBINING ACUTE ACCENT} "
 
@@ -42,7 +45,7 @@ class Neighbours:
     """
 
     def __init__(self, ranks: Mapping[str, int]) -> None:
-        self.byte = len(ranks)
+        self.byte, self._pieces, self._piece_ranks = len(ranks), list(ranks), ranks
         numbers = {piece: number for number, piece in enumerate(ranks)}
         steps = [(NEVER, self.byte, self.byte)]
         self._first_steps = np.zeros(self.byte + 1, np.int32)
@@ -72,6 +75,13 @@ class Neighbours:
             known_pairs[slots[new]], answers[slots[new]] = pairs[new], found[new]
         return found
 
+    def allows(self, left: int, right: int) -> bool:
+        """`allowed` for a single pair."""
+        if self.byte in (left, right):
+            return True
+        pair = self._pieces[left], self._pieces[right]
+        return (NEVER, *pair) in _merges("".join(pair), self._piece_ranks)
+
     @cached_property
     def _cache(self) -> tuple[np.ndarray, np.ndarray]:
         return np.full(1 << CACHE_BITS, -1), np.zeros(1 << CACHE_BITS, bool)
@@ -144,7 +154,10 @@ class PrefixCounter:
         return Ragged(running, content.offsets).where(ends_character[: len(running)])
 
     def _rises(self, words: Ragged) -> Ragged:
-        """By how much each byte changes the count of its word. All words advance in step."""
+        """By how much each byte changes the count of its word.
+
+        All words advance in step until only a few long ones are left, which then go on alone.
+        """
         last = np.full(len(words.values), self._neighbours.byte, np.int32)
         for _, ends, pieces in self._trie.matches(words):
             last[ends - 1] = pieces
@@ -152,6 +165,10 @@ class PrefixCounter:
         starts, lengths = words.offsets[:-1], words.lengths
         for length in range(2, lengths.max(initial=0) + 1):
             starts, lengths = starts[lengths >= length], lengths[lengths >= length]
+            if len(starts) < WORDS_WORTH_ARRAYS:
+                for word in map(slice, starts, starts + lengths):
+                    self._finish(memoryview(last[word]), memoryview(counts[word]), length - 1)
+                break
             places = starts + (length - 1)
             places = places[self._sizes[last[places]] < length]
             while len(places):
@@ -164,6 +181,17 @@ class PrefixCounter:
         rises[words.offsets[:-1]] = 1
         return Ragged(rises, words.offsets)
 
+    def _finish(self, last: memoryview, counts: memoryview, done: int) -> None:
+        """Fill in one word beyond its first `done` bytes, by the same recurrence."""
+        sizes, next_shorter = memoryview(self._sizes), memoryview(self._next_shorter)
+        allows = lru_cache(1 << CACHE_BITS)(self._neighbours.allows)
+        for place in range(done, len(last)):
+            piece = last[place]
+            if sizes[piece] <= place:
+                while not allows(last[place - sizes[piece]], piece):
+                    piece = next_shorter[piece]
+                last[place], counts[place] = piece, counts[place - sizes[piece]] + 1
+
 
 def _merges(text: str, ranks: Mapping[str, int]) -> Iterator[tuple[int, str, str]]:
     """The rank of each merge of a text, then NEVER, each with the outer symbols before it."""

@@ -1,5 +1,8 @@
 """The count at every prefix equals what the sentencepiece library gives for that prefix alone."""
 
+from random import Random
+from unittest.mock import patch
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -7,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from feedlens.llm import prefix_bpe
 from feedlens.llm.corpus import tokenizer_file
 from feedlens.llm.pieces import SPACE_MARK
 from feedlens.llm.prefix_bpe import PrefixCounter
@@ -47,10 +51,12 @@ def encoded_anew(library: SentencePieceProcessor, text: str | None) -> list[int]
     return [len(library.encode(text[:end])) for end in range(len(text) + 1)]
 
 
+@pytest.mark.parametrize("few_words", [0, 3, 10**6], ids=["in step", "both ways", "alone"])
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join) | st.text()))
-def test_every_prefix_of_any_text(counter, library, texts):
-    tables = counter.tables(pa.array(texts, pa.string())).to_lists().to_pylist()
+def test_every_prefix_of_any_text(counter, library, few_words, texts):
+    with patch.object(prefix_bpe, "WORDS_WORTH_ARRAYS", few_words):
+        tables = counter.tables(pa.array(texts, pa.string())).to_lists().to_pylist()
     assert tables == [encoded_anew(library, text) for text in texts]
 
 
@@ -62,6 +68,15 @@ def test_every_piece_and_every_long_run_of_one_character(counter, library):
     assert tables == [encoded_anew(library, text) for text in texts]
 
 
+@pytest.mark.parametrize("letters", ["a", "=", "acgt", "стоя"])
+def test_one_very_long_word_among_ordinary_ones(counter, library, letters):
+    rng = Random(0)
+    text = f"{prose(1, 300)} {''.join(rng.choices(letters, k=100_000))} {prose(2, 300)}"
+    table = counter.tables(pa.array([text])).values
+    for end in (*rng.sample(range(len(text)), 5), len(text)):
+        assert table[end] == len(library.encode(text[:end]))
+
+
 def test_all_documents(spark, sample_dir, library):
     expected = {}
     for row in stored_rows(sample_dir, "documents"):
