@@ -21,8 +21,10 @@ SLICED_STARS, SLICED_FEEDS = "sliced_stars", "sliced_feeds"
 SLICED_FROM = "sliced_from"
 INGREDIENTS = ("users", "categories", "feeds", "entries", "feed_icons")
 
-# A bucket has room for several full slices, so that a few which land together don't unbalance it.
-SLICES_PER_BUCKET = 5
+# A bucket holds at most about as many stars as this many groups of the largest allowed size.
+GROUPS_PER_BUCKET = 5
+# It has room for many full slices, so that a few which land together don't unbalance it.
+SLICES_PER_BUCKET = 64
 
 
 def store_slices(stored: TableSet) -> None:
@@ -30,12 +32,14 @@ def store_slices(stored: TableSet) -> None:
 
     Stars without a feed, or with one that doesn't exist, are sliced like all others.
     """
-    tables, slice_rows = ReaderTables.by_name(stored.read), max_group_rows(stored.spark)
+    tables, spark = ReaderTables.by_name(stored.read), stored.spark
     stars = tables.entries.where("starred")
     with scratch_scope():
         counts, measured = materialize_measured(
             stars.groupBy("feed_id").count(), stars=F.coalesce(F.sum("count"), F.lit(0))
         )
+        buckets = task_count(spark, measured["stars"] / (GROUPS_PER_BUCKET * max_group_rows(spark)))
+        slice_rows = max(measured["stars"] / (SLICES_PER_BUCKET * buckets), 1)
         sizes = counts.select("feed_id", F.ceil(F.col("count") / slice_rows).alias("slices"))
         sized = join_groups(stars, sizes.where("slices > 1"), ["feed_id"], "left")
         own_slice = F.pmod(F.xxhash64("id"), F.coalesce("slices", F.lit(1)))
@@ -45,7 +49,6 @@ def store_slices(stored: TableSet) -> None:
             SLICED_STARS: sized.withColumn("slice", own_slice).drop("slices"),
             SLICED_FEEDS: feeds.withColumn("slice", every_slice).drop("slices"),
         }
-        buckets = task_count(stored.spark, measured["stars"] / (SLICES_PER_BUCKET * slice_rows))
         stored.replace_all(sliced, Buckets(buckets, SLICE_KEY))
     stored.notes[SLICED_FROM] = stored.versions(*INGREDIENTS)
 

@@ -63,7 +63,7 @@ def test_the_busiest_feed_is_spread_over_all_buckets(spark, tmp_path, configure,
     data_dir = write_tables(tmp_path / "data", small_reader() | {"entries": entries})
     staged = slice_stage(spark, unsliced(spark, data_dir, tmp_path / "stage"))
     sizes = column_of(staged.slices.stars.groupBy(F.input_file_name()).count(), "count")
-    assert sum(sizes) == 3000 and max(sizes) < 600
+    assert sum(sizes) == 3000 and max(sizes) < 1.5 * 3000 / len(sizes) < 600
     assert_matches_sql(reader.starred_entries(staged), data_dir, sql.STARRED_ENTRIES, ordered=True)
     assert_matches_sql(reader.user_top_stars(staged), data_dir, sql.USER_TOP_STARS)
 
