@@ -1,11 +1,11 @@
-"""What people do, as their entry changes arrive: hourly counts, sessions and star events."""
+"""What people do, as their entry changes arrive: hourly counts and sessions."""
 
 from __future__ import annotations
 
 from abc import abstractmethod
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import MINUTE, micros_between, shifted, utc_hour
@@ -156,51 +156,6 @@ class ReadingSessions(OwnedChanges):
         )
 
 
-class StarEvents(StreamJob):
-    """A log of the changes that set or ended a star: 'star', 'unstar', or 'removed' by a delete.
-
-    Spark's state holds an id, a time and a word for each change of an entry. So a late change takes
-    its place by change_id, and the events of its entry are logged anew.
-    """
-
-    name = "star_events"
-
-    def __init__(self, entries: DataFrame, state_dir: str) -> None:
-        super().__init__(entries.sparkSession, state_dir)
-        self._entries = entries
-
-    def steps(self, changes: DataFrame) -> list[Step]:
-        stars = self.log("first_stars", lambda: self._entries.where("starred").select("id"))
-        kind = F.when(F.col("op") == "delete", "removed").when(F.col("starred"), "star")
-        event = kind.otherwise("unstar").alias("event")
-        steps = side_by_side(
-            stars.stream().selectExpr("id as entry_id", "'star' as event"),
-            changes.select("entry_id", "change_id", "changed_at", event),
-        )
-        history = F.sort_array(F.collect_set(F.struct("change_id", "event", "changed_at")))
-
-        def flips(step: Column, place: Column) -> Column:
-            was_starred = F.get("history", place - 1)["event"].eqNullSafe("star")
-            return step["change_id"].isNotNull() & (was_starred != (step["event"] == "star"))
-
-        events = (
-            steps.groupBy("entry_id")
-            .agg(history.alias("history"))
-            .where("element_at(history, -1).change_id is not null")
-            .select("entry_id", F.inline_outer(F.filter("history", flips)))
-        )
-        return [Step(events, self._events.append)]
-
-    def result(self) -> DataFrame:
-        return latest(self._events.read(), "entry_id").dropna(subset="event")
-
-    @cached_property
-    def _events(self) -> BatchLog:
-        """An entry without events has one blank row, which cancels any that it had before."""
-        columns = "change_id long, entry_id long, event string, changed_at timestamp"
-        return self.empty_log(self.name, columns)
-
-
 def _summed_by_hour(counts: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in HOURLY_COUNTS)
     return counts.groupBy("user_id", "hour_start").agg(*sums)
@@ -222,12 +177,3 @@ def run_stream_reading_sessions(
     state_dir = output_folder(spark, ReadingSessions.name, output_dir)
     job = ReadingSessions(read_table(spark, data_dir, "feeds"), state_dir)
     return job.catch_up(read_stream(spark, data_dir, "entry_changes"))
-
-
-def run_stream_star_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Turn the entry changes that have arrived into a log of stars being set and removed."""
-    state_dir = output_folder(spark, StarEvents.name, output_dir)
-    job = StarEvents(read_table(spark, data_dir, "entries"), state_dir)
-    return job.catch_up(read_stream(spark, data_dir, "entry_changes"))

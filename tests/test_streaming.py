@@ -19,7 +19,7 @@ from feedlens.settings import Limits
 from feedlens.sources.tables import ReaderTables, read_stream, read_table
 from feedlens.storage.scratch import OwnFolder
 from feedlens.storage.table_set import TableSet
-from feedlens.streaming import activity, health, new_feeds, reports, sql, top_stars
+from feedlens.streaming import activity, health, new_feeds, reports, sql, star_events, top_stars
 from feedlens.streaming.job import PARTITIONS_SETTING
 from feedlens.streaming.uploads import FileUploads
 from tests.comparing import assert_matches_sql, column_of, job_name
@@ -30,21 +30,21 @@ LOGS = ("feed_changes", "entry_changes", "refresh_runs")
 STATEMENTS = {
     activity.run_stream_hourly_activity: sql.HOURLY_ACTIVITY,
     activity.run_stream_reading_sessions: sql.READING_SESSIONS,
-    activity.run_stream_star_events: sql.STAR_EVENTS,
     health.run_stream_refresh_health: sql.FINAL_REFRESH_HEALTH,
     new_feeds.run_stream_new_feed_stars: sql.NEW_FEED_STARS,
     reports.run_stream_feed_catalog: sql.FINAL_FEED_CATALOG,
     reports.run_stream_recent_stars: sql.FINAL_RECENT_STARS,
     reports.run_stream_user_summary: sql.FINAL_USER_SUMMARY,
+    star_events.run_stream_star_events: sql.STAR_EVENTS,
     top_stars.run_stream_user_top_stars: sql.FINAL_USER_TOP_STARS,
 }
 KEYED = (
     activity.run_stream_hourly_activity,
     activity.run_stream_reading_sessions,
-    activity.run_stream_star_events,
     new_feeds.run_stream_new_feed_stars,
     reports.run_stream_feed_catalog,
     reports.run_stream_user_summary,
+    star_events.run_stream_star_events,
     top_stars.run_stream_user_top_stars,
 )
 
@@ -240,7 +240,7 @@ def test_an_unconfigured_local_session_gets_one_state_partition_per_core(
 ):
     configure(PARTITIONS_SETTING, 3)
     spark.conf.unset(PARTITIONS_SETTING)
-    activity.run_stream_star_events(spark, messy_dir, tmp_path)
+    star_events.run_stream_star_events(spark, messy_dir, tmp_path)
     partitions = list((tmp_path / "checkpoints" / "0" / "state" / "0").glob("[0-9]*"))
     assert len(partitions) == spark.sparkContext.defaultParallelism
     assert spark.conf.get(PARTITIONS_SETTING, None) is None
