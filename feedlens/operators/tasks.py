@@ -125,10 +125,12 @@ def crawl(
         for branch in branches():
             for child in visit(branch):
                 seen += 1
-                if isinstance(child, str):
+                if not isinstance(child, str):
+                    yield child
+                elif seen < share:
                     found.append(child)
                 else:
-                    yield child
+                    yield {"_branch": child}
         yield from ({"_branch": branch} for branch in found)
 
     unvisited, remaining = spark.range(1, numPartitions=1).select(F.lit("").alias("_branch")), 1

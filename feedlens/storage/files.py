@@ -6,10 +6,12 @@ hdfs://, s3a:// or gs://. The path part is literal text: nothing in it is a glob
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import os
 import posixpath
 import re
+import stat
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 from uuid import uuid4
@@ -66,7 +68,12 @@ def inside(folder: str, rel_path: str) -> str:
 
 def _kind(location: str) -> fs.FileType:
     system, path = resolve(location)
-    return system.get_file_info(path).type
+    try:
+        return system.get_file_info(path).type
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG:
+            raise
+        return fs.FileType.NotFound
 
 
 def is_file(location: str) -> bool:
@@ -85,28 +92,42 @@ def size_of(location: str) -> int:
         return reader.size()
 
 
-def children(folder: str) -> Iterator[Child]:
-    """What lies directly in `folder`, hidden names included. Links to folders aren't followed.
+def children(folder: str, names: Iterable[str] | None = None) -> Iterator[Child]:
+    """What lies directly in `folder`, hidden names included, or only what has one of `names`.
 
-    The draft that `write_file` leaves behind when its executor is lost is not listed.
+    Links to folders aren't followed. What is gone by the time it is looked at is not listed, and
+    nor is the draft that `write_file` leaves behind when its executor is lost.
     """
-    return (child for child in _listed(folder) if not _DRAFT_NAME.fullmatch(child.name))
+    return (child for child in _listed(folder, names) if not _DRAFT_NAME.fullmatch(child.name))
+
+
+def names_in(folder: str) -> Iterator[str]:
+    """The names in a mounted folder, without a look at what bears them."""
+    with os.scandir(resolve(folder)[1]) as found:
+        yield from (child.name for child in found)
 
 
-def _listed(folder: str) -> Iterator[Child]:
+def _listed(folder: str, names: Iterable[str] | None) -> Iterator[Child]:
     system, path = resolve(folder)
     if not isinstance(system, fs.LocalFileSystem):
-        for info in system.get_file_info(fs.FileSelector(path)):
-            yield Child(info.base_name, not info.is_file, info.size or 0, info.mtime_ns or 0)
+        wanted = fs.FileSelector(path) if names is None else [below(path, name) for name in names]
+        for info in system.get_file_info(wanted):
+            if info.type != fs.FileType.NotFound:
+                yield Child(info.base_name, not info.is_file, info.size or 0, info.mtime_ns or 0)
         return
-    with os.scandir(path) as found:
-        for child in found:
-            if child.is_dir(follow_symlinks=False):
-                yield Child(child.name, True, 0, 0)
-            elif child.is_file():
-                # Unlike the modification time, the status time can't be set back by a copy tool.
-                status = child.stat()
-                yield Child(child.name, False, status.st_size, status.st_ctime_ns)
+    for name in names_in(folder) if names is None else names:
+        try:
+            status = os.stat(below(path, name))
+        except FileNotFoundError:
+            continue
+        if stat.S_ISREG(status.st_mode):
+            # Unlike the modification time, the status time can't be set back by a copy tool.
+            yield Child(name, False, status.st_size, status.st_ctime_ns)
+        elif stat.S_ISDIR(status.st_mode) and not os.path.islink(below(path, name)):
+            yield Child(name, True, 0, 0)
+    # Or else a lost mount would pass for a folder whose files have all been deleted.
+    if not os.path.isdir(path):
+        raise FileNotFoundError(f"the folder {folder} is gone")
 
 
 def open_file(location: str) -> pa.NativeFile:

@@ -1,6 +1,8 @@
 """Huge files, huge flat prefixes, and folders that are scanned again and again."""
 
+import json
 import os
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -16,9 +18,10 @@ from feedlens.publishing.stores import FolderMirror, S3Store, list_objects
 from feedlens.publishing.sync import sync_folder
 from feedlens.settings import SyncSettings
 from feedlens.sources import manifest
-from feedlens.sources.folders import scan_folder
+from feedlens.sources.folders import list_files, scan_folder
 from feedlens.sources.tables import ReaderTables
 from feedlens.storage import ranges
+from feedlens.storage.shares import NAMES_PER_SHARE, visit_folder
 from feedlens.storage.table_set import TableSet
 from tests.fake_bucket import SETTINGS, FakeBucket, listed_page
 from tests.samples import etag_in_parts, md5, read_tree, write_tree
@@ -146,3 +149,47 @@ def test_many_tasks_share_one_flat_prefix(spark, monkeypatch):
     assert sorted(row.object_key for row in listed.collect()) == sorted(keys)
     per_task = dict(listed.groupBy("etag").count().collect())
     assert len(per_task) >= 4 and max(per_task.values()) < len(keys) / 2
+
+
+FLAT_FILES = {f"all/é {number}.txt": bytes(number % 3) for number in range(5 * NAMES_PER_SHARE)}
+
+
+def test_many_tasks_share_one_flat_folder(spark, tmp_path):
+    def describe(share):
+        seen_by = {"task": TaskContext.get().taskAttemptId(), "held": len(share.children)}
+        return [seen_by] * len(share.children)
+
+    visit = partial(visit_folder, f"{write_tree(tmp_path, FLAT_FILES)}/all", describe)
+    files = tasks.crawl(spark, visit, "task long, held long").collect()
+    assert [file.held for file in files] == [NAMES_PER_SHARE] * len(FLAT_FILES)
+    assert len({file.task for file in files}) >= 3
+
+
+def test_a_flat_folder_is_listed_whole_and_pieces_replace_their_file_in_any_share(spark, tmp_path):
+    files = FLAT_FILES | {"all/below/.hidden": b"1", f"all/{'n' * 255}": b"22"}
+    pieced, pieces = list(FLAT_FILES)[::500], {}
+    for path in pieced:
+        listed = {"size_bytes": 7, "md5": "", "pieces": [f"{Path(path).name}.pieces/0"]}
+        pieces[f"{path}.pieces/0"] = bytes(7)
+        pieces[f"{path}.pieces/list.json"] = json.dumps(listed).encode()
+    home = write_tree(tmp_path / "site", files | pieces)
+    Path(home, "all", "loop").symlink_to(home)
+    Path(home, "all", "dangling").symlink_to("nowhere")
+
+    def sizes(tree: dict[str, bytes]) -> list[tuple]:
+        return sorted((path, len(content)) for path, content in tree.items())
+
+    found = list_files(spark, home).select("rel_path", "size_bytes")
+    assert sorted(found.collect()) == sizes(files | dict.fromkeys(pieced, bytes(7)))
+    stored = list_objects(spark, FolderMirror(home, tmp_path / "parts"), "all/")
+    assert sorted(stored.select("object_key", "size_bytes").collect()) == sizes(files | pieces)
+
+
+def test_a_share_skips_a_file_that_is_gone_but_fails_without_its_folder(tmp_path):
+    def names(share):
+        return [child.name for child in share.children]
+
+    home = write_tree(tmp_path, {"here/kept": b""})
+    assert list(visit_folder(home, names, "here/\0gone\0kept")) == ["kept"]
+    with pytest.raises(FileNotFoundError):
+        list(visit_folder(home, names, "unmounted/\0kept"))
