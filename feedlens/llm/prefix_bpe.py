@@ -10,7 +10,7 @@ follow the last piece of the prefix before it, and
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property, lru_cache
 from itertools import pairwise
 
@@ -27,6 +27,8 @@ from feedlens.llm.words import GOLDEN_GAMMA
 from feedlens.settings import SettingsError
 from feedlens.storage.files import read_bytes
 
+Joins = Mapping[tuple[str, str], int]
+
 NEVER = np.iinfo(np.int32).max
 CACHE_BITS = 20
 
@@ -40,30 +42,28 @@ NORMALIZATION_PROBE = "A  \N{LATIN SMALL LIGATURE FI}\te\N{COMBINING ACUTE ACCEN
 class Neighbours:
     """Tells which pieces BPE leaves side by side, by replaying the merges that make each.
 
-    `ranks` orders the pieces as they are merged, lowest first. Pieces are numbered in its order,
-    and the number after the last stands for a byte of a character that is no piece.
+    `joins` ranks the pairs that are merged, lowest first. Pieces are numbered in their order, and
+    the number after the last stands for a byte of a character that is no piece.
     """
 
-    def __init__(self, ranks: Mapping[str, int]) -> None:
-        self.byte, self._pieces, self._piece_ranks = len(ranks), list(ranks), ranks
-        numbers = {piece: number for number, piece in enumerate(ranks)}
+    def __init__(self, pieces: Sequence[str], joins: Joins) -> None:
+        self.byte, self._pieces, self._joins = len(pieces), pieces, joins
+        numbers = {piece: number for number, piece in enumerate(pieces)}
         steps = [(NEVER, self.byte, self.byte)]
         self._first_steps = np.zeros(self.byte + 1, np.int32)
         self.reachable: dict[str, int] = {}
         for piece, number in numbers.items():
-            merges = [(rank, numbers[a], numbers[b]) for rank, a, b in _merges(piece, ranks)]
+            merges = [(rank, numbers[a], numbers[b]) for rank, a, b in _merges(piece, joins)]
             if merges[-1] == (NEVER, number, number):
                 self.reachable[piece], self._first_steps[number] = number, len(steps)
                 steps += merges
         self._ranks, self._left_ends, self._right_ends = np.array(steps, np.int32).T.copy()
 
-        joins = sorted(
-            (numbers[piece[:cut]] * (self.byte + 1) + numbers[piece[cut:]], rank)
-            for piece, rank in ranks.items()
-            for cut in range(1, len(piece))
-            if piece[:cut] in ranks and piece[cut:] in ranks
+        coded = sorted(
+            (numbers[left] * (self.byte + 1) + numbers[right], rank)
+            for (left, right), rank in joins.items()
         )
-        self._joined_pairs, self._join_ranks = np.array([(-1, NEVER), *joins]).T.copy()
+        self._joined_pairs, self._join_ranks = np.array([(-1, NEVER), *coded]).T.copy()
 
     def allowed(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether the text of each two pieces is encoded as just these two."""
@@ -80,7 +80,7 @@ class Neighbours:
         if self.byte in (left, right):
             return True
         pair = self._pieces[left], self._pieces[right]
-        return (NEVER, *pair) in _merges("".join(pair), self._piece_ranks)
+        return (NEVER, *pair) in _merges("".join(pair), self._joins)
 
     @cached_property
     def _cache(self) -> tuple[np.ndarray, np.ndarray]:
@@ -106,58 +106,31 @@ class Neighbours:
         return apart
 
 
-class PrefixCounter:
-    """Counts by a SentencePiece BPE model that has byte fallback and leaves texts as they are."""
+class WordCounter:
+    """Counts the tokens of every prefix of words, which BPE encodes each on its own.
 
-    def __init__(self, model_file: bytes) -> None:
-        processor = SentencePieceProcessor(model_proto=model_file)
-        ranks = _ranked_pieces(processor)
-        self._lead = _leading_space(processor)
-        self._neighbours = neighbours = Neighbours(ranks)
+    Merges start from the characters of a piece, and `encoding` turns these into bytes.
+    """
+
+    def __init__(self, pieces: Sequence[str], joins: Joins, encoding: str = "utf-8") -> None:
+        self._neighbours = neighbours = Neighbours(pieces, joins)
         numbers = neighbours.reachable
-        self._trie = Trie({piece.encode(): number for piece, number in numbers.items()})
-        self._sizes = np.array([*(len(piece.encode()) for piece in ranks), 1])
+        self._trie = Trie({piece.encode(encoding): number for piece, number in numbers.items()})
+        self._sizes = np.array([*(len(piece.encode(encoding)) for piece in pieces), 1])
         self._next_shorter = np.full(len(self._sizes), neighbours.byte, np.int32)
         for piece, number in numbers.items():
             endings = (numbers[piece[at:]] for at in range(1, len(piece)) if piece[at:] in numbers)
             self._next_shorter[number] = next(endings, neighbours.byte)
 
-        self._separable = np.ones((256, 256), bool)
-        for pair in {pair for piece in numbers for pair in pairwise(piece.encode())}:
-            self._separable[pair] = False
-
-    @classmethod
-    def load(cls, location: str | None = None) -> PrefixCounter:
-        """The model in a file, by default the 32k one in TOKENIZER_DIR."""
-        return cls(read_bytes(location or tokenizer_file("piece_bpe_32k.model")))
-
-    def tables(self, texts: pa.Array) -> Ragged:
-        """For each text, the tokens of its first 0, 1, 2, ... code points. Null is empty.
-
-        No piece spans the cuts between words, so each distinct word is worked out once.
-        """
-        spaced = pc.replace_substring(texts.cast(pa.string()).fill_null(""), SPACE_MARK, " ")
-        content = Ragged.of_texts(pc.binary_join_element_wise(" ", spaced, ""))
-        leads = content.offsets[:-1]
-        between = self._separable.take(content.byte_pairs)
-        if not self._lead:
-            between[leads[leads < len(between)]] = True
-        words = content.cut(between)[0].dictionary_encode()
-        by_word = self._rises(Ragged.of_texts(words.dictionary)).to_binary().take(words.indices)
-        running = np.cumsum(Ragged.of_texts(by_word).values.view(np.int32), dtype=np.int32)
-
-        # The space put before each text holds the place of its empty prefix.
-        running -= np.repeat(running[leads] - len(self._lead), content.lengths)
-        running[leads] = 0
-        ends_character = np.append(content.values[1:] & 0xC0 != 0x80, True)
-        ends_character[leads] = True
-        return Ragged(running, content.offsets).where(ends_character[: len(running)])
+    def rises(self, words: pa.Array) -> Ragged:
+        """By how much each byte changes the count of its word. Equal words are worked out once."""
+        coded = words.dictionary_encode()
+        distinct = self._rises(Ragged.of_texts(coded.dictionary))
+        by_word = Ragged.of_texts(distinct.to_binary().take(coded.indices))
+        return Ragged(by_word.values.view(np.int32), by_word.offsets // 4)
 
     def _rises(self, words: Ragged) -> Ragged:
-        """By how much each byte changes the count of its word.
-
-        All words advance in step until only a few long ones are left, which then go on alone.
-        """
+        """Words advance in step until only a few long ones are left, which then go on alone."""
         last = np.full(len(words.values), self._neighbours.byte, np.int32)
         for _, ends, pieces in self._trie.matches(words):
             last[ends - 1] = pieces
@@ -193,11 +166,55 @@ class PrefixCounter:
                 last[place], counts[place] = piece, counts[place - sizes[piece]] + 1
 
 
-def _merges(text: str, ranks: Mapping[str, int]) -> Iterator[tuple[int, str, str]]:
+class PrefixCounter:
+    """Counts by a SentencePiece BPE model that has byte fallback and leaves texts as they are."""
+
+    def __init__(self, model_file: bytes) -> None:
+        processor = SentencePieceProcessor(model_proto=model_file)
+        ranks = _ranked_pieces(processor)
+        joins = {
+            (piece[:cut], piece[cut:]): rank
+            for piece, rank in ranks.items()
+            for cut in range(1, len(piece))
+            if piece[:cut] in ranks and piece[cut:] in ranks
+        }
+        self._lead = _leading_space(processor)
+        self._words = WordCounter(list(ranks), joins)
+        self._separable = np.ones((256, 256), bool)
+        for pair in {pair for piece in ranks for pair in pairwise(piece.encode())}:
+            self._separable[pair] = False
+
+    @classmethod
+    def load(cls, location: str | None = None) -> PrefixCounter:
+        """The model in a file, by default the 32k one in TOKENIZER_DIR."""
+        return cls(read_bytes(location or tokenizer_file("piece_bpe_32k.model")))
+
+    def tables(self, texts: pa.Array) -> Ragged:
+        """For each text, the tokens of its first 0, 1, 2, ... code points. Null is empty.
+
+        No piece spans the cuts between words, so each distinct word is worked out once.
+        """
+        spaced = pc.replace_substring(texts.cast(pa.string()).fill_null(""), SPACE_MARK, " ")
+        content = Ragged.of_texts(pc.binary_join_element_wise(" ", spaced, ""))
+        leads = content.offsets[:-1]
+        between = self._separable.take(content.byte_pairs)
+        if not self._lead:
+            between[leads[leads < len(between)]] = True
+        running = np.cumsum(self._words.rises(content.cut(between)[0]).values, dtype=np.int32)
+
+        # The space put before each text holds the place of its empty prefix.
+        running -= np.repeat(running[leads] - len(self._lead), content.lengths)
+        running[leads] = 0
+        ends_character = np.append(content.values[1:] & 0xC0 != 0x80, True)
+        ends_character[leads] = True
+        return Ragged(running, content.offsets).where(ends_character[: len(running)])
+
+
+def _merges(text: str, joins: Joins) -> Iterator[tuple[int, str, str]]:
     """The rank of each merge of a text, then NEVER, each with the outer symbols before it."""
     symbols = list(text)
     while True:
-        due = (ranks.get(left + right, NEVER) for left, right in pairwise(symbols))
+        due = (joins.get(pair, NEVER) for pair in pairwise(symbols))
         place, rank = min(enumerate(due), key=lambda merge: merge[1], default=(0, NEVER))
         yield rank, symbols[0], symbols[-1]
         if rank == NEVER:

@@ -14,19 +14,31 @@ from pyspark.sql import functions as F
 from feedlens.llm.batches import map_chunks
 from feedlens.llm.corpus import or_empty, read_corpus
 from feedlens.llm.prefix_bpe import PrefixCounter
+from feedlens.llm.prefix_bytes import BytePrefixCounter
 from feedlens.settings import require_count
+from feedlens.storage.files import read_bytes
+
+AnyCounter = PrefixCounter | BytePrefixCounter
 
 TOKEN_LIMIT = 4096
 
 
+def load_counter(location: str | None = None) -> AnyCounter:
+    """The counter for a tokenizers file, which ends in .json, or else for a SentencePiece model."""
+    if str(location).endswith(".json"):
+        return BytePrefixCounter(read_bytes(location).decode())
+    return PrefixCounter.load(location)
+
+
 def prefix_counts(
-    docs: DataFrame, counter: PrefixCounter, keep: Sequence[str] = ("doc_id", "text")
+    docs: DataFrame, counter: AnyCounter, keep: Sequence[str] = ("doc_id", "text")
 ) -> DataFrame:
     """The columns `keep` of every row, then `prefix_tokens` for its whole `text`.
 
     Item k of that array, from 0, is the number of tokens that the first k code points have when
     encoded on their own, without begin or end ids. It can fall as k grows, since a whole word
-    often has fewer tokens than a part of it. Special strings such as '<s>' are ordinary text.
+    often has fewer tokens than a part of it. A special string such as '<s>' counts as its library
+    counts it by default: as ordinary text for SentencePiece, and as one token for tokenizers.
 
     A null or empty text gets [0]. A very long one is never cut, and takes four bytes per code
     point. Repeated rows are repeated, the new column replaces a kept one of its name, and an empty
@@ -91,12 +103,14 @@ def budget_report(counted: DataFrame, budgets: Sequence[int]) -> DataFrame:
     )
 
 
-def run_token_counts(spark: SparkSession, data_dir: str, limit: int = TOKEN_LIMIT) -> DataFrame:
+def run_token_counts(
+    spark: SparkSession, data_dir: str, limit: int = TOKEN_LIMIT, tokenizer: str | None = None
+) -> DataFrame:
     """Count the bytes and tokens of all documents, and tell which exceed a context of `limit`."""
     sized = read_corpus(spark, data_dir, "documents").withColumn(
         "n_bytes", F.octet_length(or_empty("text")).cast("long")
     )
     keep = ("doc_id", "n_bytes")
-    return prefix_counts(sized, PrefixCounter.load(), keep).select(
+    return prefix_counts(sized, load_counter(tokenizer), keep).select(
         *keep, total_tokens().alias("n_tokens"), (total_tokens() > limit).alias("over_limit")
     )

@@ -36,7 +36,7 @@ class CachingTokenizer:
         self.vocabulary = tokenizer.get_vocab_size()
         tokens = [tokenizer.id_to_token(number) or "" for number in range(self.vocabulary)]
         self._token_bytes = np.array(list(map(len, tokens)))
-        self._by_words = _encodes_word_by_word(tokenizer)
+        self._by_words = encodes_word_by_word(tokenizer)
         self._for_plain_words = tokenizer
         if self._by_words and not any(BLANK in token.lstrip(BLANK) for token in tokens):
             # No merge reaches across a blank, so plain words stay apart without the slow pattern.
@@ -103,7 +103,7 @@ class CachingTokenizer:
         return Ragged(ids, firsts).to_binary()
 
 
-def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
+def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     """Whether it's plain byte-level BPE, with no added token that a cut could fall into."""
     model, splitter = tokenizer.model, tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
