@@ -28,20 +28,24 @@ FORMATS = (
         0.3,
         ("~.##@~.com", "~ [at] ~ [dot] org", "~(at)~.de", "~ at ~ dot com", "~ @ ~.net"),
     ),
+    ("email", 0.3, ("~{at}~{dot}com", "~.~ <at> ~.org", "~[@]~[.]net", "~ ( at ) ~ ( dot ) fr")),
     ("ip", 0.3, ("1##.##.1##.#", "##[.]1##[.]#[.]##", "2###:%%%::%%%%:#", "2###" + ":%%%%" * 7)),
     ("card", 0.3, ("#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####")),
     ("card", 0.6, ("####.####.####.####", "37## ###### #####", "3" + "#" * 14, "#" * 16)),
     ("phone", 0.3, ("+1 (###) ###-####", "(^##) ###-####", "^##-###-####", "^##.###.####")),
     ("phone", 0.3, ("+## ## #### ####", "0# ## ## ## ##", "0##/#######", "+###########")),
+    ("phone", 0.3, ("0#-##-##-##-##", "0#.##.##.##.##", "+## #-##-##-##-##")),
     ("phone", 1.0, ("#" * 10, "#" * 9, "### ### ###")),
     ("ssn", 0.5, ("###-##-####",)),
     ("secret", 1.0, ("%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 40)),
     ("secret", 0.3, ("~_" + "*" * 36, "~-" + "*" * 48)),
     ("secret", 1.0, ("&" * 22, "&" * 32, "?" * 40, "?" * 43 + "=", "?" * 86 + "==", "~" * 6)),
     ("secret", 1.0, ("*" * 36 + "." + "*" * 60 + "." + "*" * 43, "-".join(["*" * 12] * 9))),
+    ("secret", 0.5, ("eyJ" + "*" * 17 + ".eyJ" + "*" * 40 + "." + "*" * 20 + "_" + "*" * 22,)),
     ("password", 1.0, ("*" * 8, "*" * 14, "~", "~##", "&~`#", "&~`&~####", "~-~-~", "#" * 6)),
     ("code", 0.0, ("key: ~", "key = ~", "token = ~.~(~)", "token: &~", "secret: ~", "key=#")),
     ("code", 0.0, ("/~/~/~##/~/~", "~/~#/~_~/~-~.py", "key ~-~-~-~-~", "secret = ~_~")),
+    ("code", 0.0, ("~~.~_~.~_~_~_~", "~~.&~&~.&~&~&~&~", "<key>&~&~</key>", "key => ~")),
     ("number", 0.0, (" ".join("|" * 4), " ".join("|" * 10), " ".join(["##"] * 9))),
     ("number", 0.0, ("\n".join([" ".join("|" * 5)] * 3), " ".join(["####"] * 3), "|-| |")),
     ("number", 1.0, ("#" * 16, "#" * 10, "#" * 14, "####-####-####-####", "###-###-####")),
@@ -55,8 +59,9 @@ FORMATS = (
     ),
     ("code", 0.0, ("https://~.org/~/" + "#" * 16, "https://~.com/" + "*" * 24, "20##-0#-1# 1#:##")),
 )
-ASSIGNMENTS = (("{}: ", ""), ('{} = "', '"'), ("{}=", ""))
+ASSIGNMENTS = (("{}: ", ""), ('{} = "', '"'), ("{}=", ""), ("'{}' => '", "'"), ("<{}>", "</{}>"))
 ANNOUNCEMENTS = (("{} ", ""), ("{} is ", ""), *ASSIGNMENTS)
+LOGINS = (*ASSIGNMENTS, ("ftp://user:", "@localhost/"))
 ENDINGS = ("", "", "", ".", ",", "!", ")", " |")
 MISTYPED_CARDS = 0.5
 
@@ -80,14 +85,15 @@ def planted_examples(
             gap = rng.choice((0, 2, 4, 6, 8))
             text, words = text + "".join(f"{word} " for word in words[:gap]), words[gap:]
             kind, announced, formats = rng.choice(FORMATS)
-            ways = ASSIGNMENTS if kind == "password" else ANNOUNCEMENTS
+            ways = LOGINS if kind == "password" else ANNOUNCEMENTS
             opening, closing = rng.choice(ways) if rng.random() < announced else ("", "")
-            text += opening.format(rng.choice(CUES[kind]))
+            cue = rng.choice(CUES[kind])
+            text += opening.format(cue)
             value = _invented(kind, rng.choice(formats), rng)
             kind = "secret" if kind == "password" else kind
             if kind in KINDS:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
-            text += f"{value}{closing}{rng.choice(ENDINGS)} "
+            text += f"{value}{closing.format(cue)}{rng.choice(ENDINGS)} "
         yield text + " ".join(words[:4]), spans
 
 

@@ -23,8 +23,11 @@ CAPITAL = byte_set(string.ascii_uppercase.encode())
 BEYOND_HEX = byte_set(string.ascii_lowercase[6:].encode())
 LUHN_DOUBLES = np.array([sum(divmod(2 * digit, 10)) for digit in range(10)])
 
-# What can lead up to a candidate: an assignment, a longer token or a price, and other numbers.
-ENDINGS_BEFORE = (r"[=:] ?[\"']?$", r"\w[.,:/-]$|[$€£]$", r"\d\s$", r"\s\d+\s\d+\s$")
+# What can lead up to a candidate: an assignment, the user's name in an address, a longer token or a
+# price, and other numbers.
+ENDINGS_BEFORE = (
+    r"[=:>][ \t]*[\"']?$", r"://[^\s:/@]*:$", r"\w[.,:/-]$|[$€£]$", r"\d\s$", r"\s\d+\s\d+\s$"
+)
 # What can follow it: the rest of a longer token or a currency, and other numbers.
 OPENINGS_AFTER = (r"^(?:[.,:/-]\d|/\w| ?(?:€|usd\b|eur\b))", r"^\s\d", r"^\s\d+\s\d+\s")
 

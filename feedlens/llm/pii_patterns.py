@@ -25,6 +25,7 @@ BASE_PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 SHORTEST_BASE = len("0.0.0.0")
+WITHOUT_MARKS = str.maketrans("", "", " ()+-.")
 # Every text with a base span holds this.
 BASE_SIGN = r"@|\d\.\d+\.\d+\.\d|\d(?:[ -]?\d){15}|\+\d"
 
@@ -80,18 +81,28 @@ NUMBER_SHAPES = (
     ("card", r"\d{13,19}"),
     ("card", r"\d{4}(?:[ .-]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"),
     ("phone", rf"{COUNTRY}(?:\(\d{{2,5}}\) ?|\d{{2,5}}[ ./-])\d{{3,4}}[ .-]?\d{{3,4}}"),
-    ("phone", rf"{COUNTRY}\d{{1,2}}(?:[ .]\d\d){{4}}|\+?\d{{7,12}}"),
+    ("phone", rf"{COUNTRY}\d{{1,2}}(?:[ .-]\d\d){{4}}|\+?\d{{7,12}}"),
     ("ssn", r"\d{3}[ -]\d\d[ -]\d{4}"),
 )
 SECRET_CUE = f"(?:{'|'.join(CUES['secret'])})"
-ASSIGNED_VALUE = rf"""{SECRET_CUE}["']? ?[=:] ?(?:"([^"\n]+)"|'([^'\n]+)'|(\S*[^\s.,;!)"']))"""
-ANNOUNCED_RUN = rf"{SECRET_CUE} (?:is )?([\w+/-]{{20,}}=*)"
+QUOTED_OR_BARE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|(\S*[^\s.,;!)"']))"""
+SECRET_SHAPES = (
+    # Assigned, announced in prose, the content of an element, and the password in an address.
+    rf"""{SECRET_CUE}["']?[ \t]*(?:=>|:=|[=:])[ \t]*{QUOTED_OR_BARE}""",
+    rf"{SECRET_CUE} (?:is )?([\w+/.-]{{19,}}[\w+/-]=*)",
+    rf"{SECRET_CUE}>([^<>\n]+)</",
+    r"://[^\s:/@]*:([^\s/@]+)@",
+)
+DOTTED_TOKEN = r"[\w-]{8,}\.[\w-]{6,}\.[\w-]{16,}"
+OPENING, CLOSING = r" ?[\[({<] ?", r" ?[\])}>] ?"
+BRACKETED_AT, BRACKETED_DOT = rf"{OPENING}(?:at|@){CLOSING}", rf"{OPENING}(?:dot|\.){CLOSING}"
 GENERATORS = (
-    Generator.of_addresses(r"(?: ?@ ?| ?[\[(]at[\])] ?)", r"(?:\.| dot | ?[\[(]dot[\])] ?)"),
+    Generator.of_addresses(f"(?: ?@ ?|{BRACKETED_AT})", rf"(?:\.| dot |{BRACKETED_DOT})"),
     Generator.of_addresses(" at ", " dot "),
     *(Generator.at_every_token(kind, shape) for kind, shape in NUMBER_SHAPES),
     *map(Generator.of_runs, ("_-", "_+/-")),
-    *(Generator("secret", pattern, pattern) for pattern in (ASSIGNED_VALUE, ANNOUNCED_RUN)),
+    *(Generator("secret", shape, shape) for shape in SECRET_SHAPES),
+    Generator("secret", r"\.[\w-]{6,}\.[\w-]{16}", rf"(?<![\w.-])({DOTTED_TOKEN})"),
 )
 ANY_SIGN = "|".join([BASE_SIGN, *(generator.sign for generator in GENERATORS)])
 
@@ -139,10 +150,10 @@ def base_spans(text: str) -> list[Span]:
 
 def is_valid(kind: str, value: str) -> bool:
     """Whether an address has parts up to 255, or a card or phone number has fitting digits."""
-    groups = re.findall("[0-9]+", value)
-    digits = "".join(groups)
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in groups)
+        parts = value.split(".")
+        return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in parts)
+    digits = value.translate(WITHOUT_MARKS)
     if kind == "card":
         return 16 <= len(digits) <= 19 and luhn_remainder(digits) == 0
     return 8 <= len(digits) <= 15
@@ -161,16 +172,18 @@ def rows_with(texts: pa.Array, sign: str) -> np.ndarray:
 
 def candidates(texts: pa.Array) -> Candidates:
     """All that the generators propose. Each reads a text at most once."""
-    found, strings = [np.empty((4, 0), np.int64)], texts.to_pylist()
+    found, strings = [np.empty((4, 0), np.int32)], texts.to_pylist()
     for kind, sign, pattern in GENERATORS:
         matches = re.compile(pattern, re.ASCII | re.IGNORECASE).finditer
         for row in rows_with(texts, sign).tolist():
             ends = chain.from_iterable(one.span(one.lastindex) for one in matches(strings[row]))
-            starts, ends = np.fromiter(ends, np.int64).reshape(-1, 2).T
+            starts, ends = np.fromiter(ends, np.int32).reshape(-1, 2).T
             found.append(np.broadcast_arrays(row, KINDS.index(kind), starts, ends))
-    table = np.concatenate(found, axis=1)
-    table = table[:, np.lexsort(table[::-1])]
-    return Candidates(*table[:, np.diff(table, prepend=-1).any(axis=0)])
+    table = np.concatenate(found, axis=1, dtype=np.int32)
+    table = table.take(np.lexsort(table[::-1]), axis=1)
+    is_new = np.ones(table.shape[1], bool)
+    is_new[1:] = (table[:, 1:] != table[:, :-1]).any(axis=0)
+    return Candidates(*table).part(is_new)
 
 
 def candidate_spans(text: str) -> list[Span]:
