@@ -46,9 +46,10 @@ class Tree(NamedTuple):
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The value of each row's leaf."""
-        nodes, places = np.zeros(len(rows), np.intp), np.arange(len(rows))
+        nodes, firsts = np.zeros(len(rows), np.intp), np.arange(len(rows)) * rows.shape[1]
         for _ in range(len(self.features).bit_length()):
-            nodes = 2 * nodes + 1 + (rows[places, self.features[nodes]] > self.limits[nodes])
+            values = rows.take(firsts + self.features.take(nodes))
+            nodes = 2 * nodes + 1 + (values > self.limits.take(nodes))
         return self.leaves[nodes - len(self.features)]
 
 

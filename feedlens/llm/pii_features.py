@@ -19,6 +19,7 @@ CONTEXT_WORDS = 3
 LETTERS = r"a-z\x{C0}-\x{1FFF}"
 MARKS = b" .-+(@_:/=!"
 DIGIT = byte_set(string.digits.encode())
+DIGITS_TO_ZERO = bytes.maketrans(string.digits.encode(), b"0" * 10)
 CAPITAL = byte_set(string.ascii_uppercase.encode())
 BEYOND_HEX = byte_set(string.ascii_lowercase[6:].encode())
 LUHN_DOUBLES = np.array([sum(divmod(2 * digit, 10)) for digit in range(10)])
@@ -57,7 +58,7 @@ def _of_characters(values: Ragged) -> Iterator[np.ndarray]:
     yield lengths
     yield values.where(CAPITAL.take(values.values)).lengths / lengths
     yield values.where(BEYOND_HEX.take(lower)).lengths / lengths
-    held, counts = np.unique(rows << 8 | lower, return_counts=True)
+    held, counts = np.unique(rows.astype(np.uint32) << 8 | lower, return_counts=True)
     rows, characters = held >> 8, held.astype(np.uint8)
     shares = counts / lengths[rows]
     yield np.bincount(rows, -shares * np.log2(shares), len(lengths)).round(1)
@@ -89,16 +90,25 @@ def _of_digits(values: Ragged) -> Iterator[np.ndarray]:
 
 
 def _of_context(before: pa.Array, after: pa.Array, kinds: np.ndarray) -> Iterator[np.ndarray]:
+    (before, befores), (after, afters) = _shapes(before), _shapes(after)
     any_cue = [cue for cues in CUES.values() for cue in cues]
     announced = np.flatnonzero(_matches(before, _ending_in(any_cue, CONTEXT_WORDS - 1)))
-    closeness, leads = np.zeros((len(CUES), len(kinds)), np.int8), before.take(announced)
+    closeness, leads = np.zeros((len(CUES), len(before)), np.int8), before.take(announced)
     for own, cues in zip(closeness, CUES.values()):
         own[announced] = sum(_matches(leads, _ending_in(cues, n)) for n in range(CONTEXT_WORDS))
-    by_group = dict(zip(CUES, closeness))
+    by_group = dict(zip(CUES, closeness.take(befores, axis=1)))
     yield np.choose(kinds, [by_group[kind] for kind in KINDS])
     yield from (by_group["password"], np.maximum(by_group["number"], by_group["code"]))
-    yield from (_matches(before, pattern) for pattern in ENDINGS_BEFORE)
-    yield from (_matches(after, pattern) for pattern in OPENINGS_AFTER)
+    yield from (_matches(before, pattern).take(befores) for pattern in ENDINGS_BEFORE)
+    yield from (_matches(after, pattern).take(afters) for pattern in OPENINGS_AFTER)
+
+
+def _shapes(contexts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The contexts that differ in more than which digits they hold, and the one that each is."""
+    content, offsets = Ragged.of_texts(contexts)
+    zeroed = np.frombuffer(content.tobytes().translate(DIGITS_TO_ZERO), np.uint8)
+    coded = Ragged(zeroed, offsets).to_texts().dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy()
 
 
 def _ending_in(cues: Sequence[str], words: int) -> str:
@@ -108,4 +118,6 @@ def _ending_in(cues: Sequence[str], words: int) -> str:
 
 
 def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
+    if not len(texts):
+        return np.zeros(0, bool)
     return np.asarray(pc.match_substring_regex(texts, pattern, ignore_case=True), bool)
