@@ -8,19 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.changes import ENTRY_LOG, FEED_LOG
-from feedlens.operators.tasks import spread
-from feedlens.plans.reader import with_icons
+from feedlens.operators.joins import join_groups
+from feedlens.operators.tasks import spread, task_count
+from feedlens.plans.reader import PART, with_icons, with_icons_in_parts
 from feedlens.publishing.stores import ObjectStore, list_objects
 from feedlens.publishing.sync import SyncResult, sync_files
 from feedlens.settings import SiteSettings, SyncSettings
 from feedlens.sources.tables import ReaderTables, read_table
-from feedlens.storage.documents import assemble_files, read_texts
-from feedlens.storage.scratch import materialize
+from feedlens.storage.documents import PACKED_TEXT, assemble_files, inline_bytes, read_texts
+from feedlens.storage.scratch import materialize, materialize_measured
 from feedlens.website.json_text import shelf_fragment
 from feedlens.website.records import outline, shelf_owner, shelf_path, shelf_records
 
 SHELF_SYNC = SyncSettings(prefix="shelves")
 
+# About what the field names, numbers and times of a record take in JSON.
+RECORD_BYTES = 400
+SHELF_BYTES_PER_TASK = 48 * 1024 * 1024
+
 
 def publish_shelves(
     tables: ReaderTables, site: SiteSettings, store: ObjectStore, sync: SyncSettings = SHELF_SYNC
@@ -29,12 +34,50 @@ def publish_shelves(
 
     Equal shelves give equal bytes, so the checksum sync leaves unchanged ones alone.
     """
-    outlined = outline(materialize(shelf_records(tables, site)))
-    lines = with_icons(outlined, tables.icons, site.default_icon).select(
-        shelf_path(".json").alias("rel_path"), "place", shelf_fragment("\t").alias("line")
+    records = materialize(shelf_records(tables, site), compression="zstd")
+    files = materialize(_shelf_files(records, tables.icons, site.default_icon), **PACKED_TEXT)
+    return sync_files(files, store, sync, allow_empty=True, in_place=True)
+
+
+def _shelf_files(records: DataFrame, icons: DataFrame, default_icon: str) -> DataFrame:
+    """Each shelf's JSON. Records are brought together before icons and markup make them wide.
+
+    A shelf that may be too large for a row is never brought together; many tasks share it.
+    """
+    is_large = F.col("size_bytes") > inline_bytes(records.sparkSession)
+    sizes, measured = materialize_measured(
+        _expected_sizes(records, icons, default_icon),
+        large=F.count_if(is_large),
+        small_bytes=F.sum(F.when(~is_large, F.col("size_bytes"))),
+    )
+    parts = task_count(records.sparkSession, (measured["small_bytes"] or 0) / SHELF_BYTES_PER_TASK)
+    line = [shelf_path(".json").alias("rel_path"), "place", shelf_fragment("\t").alias("line")]
+
+    def gathered(small: DataFrame) -> DataFrame:
+        numbered = small.withColumn(PART, F.pmod(F.hash("user_id"), F.lit(parts)))
+        outlined = outline(with_icons_in_parts(numbered, icons, default_icon, parts), PART)
+        return assemble_files(outlined.select(PART, *line), PART)
+
+    if not measured["large"]:
+        return gathered(records)
+    owners = materialize(sizes.where(is_large).select("user_id"))
+    small, large = (join_groups(records, owners, ["user_id"], how) for how in ("anti", "semi"))
+    shared = with_icons(outline(large), icons, default_icon).select(*line)
+    return gathered(small).unionByName(assemble_files(shared))
+
+
+def _expected_sizes(records: DataFrame, icons: DataFrame, default_icon: str) -> DataFrame:
+    """The user_id and rough size_bytes of each shelf's JSON, from lengths alone."""
+    texts = (name for name, kind in records.dtypes if kind == "string")
+    own_bytes = F.octet_length(F.concat_ws("", *texts)) + RECORD_BYTES + len(default_icon)
+    icon_bytes = F.ceil(F.length("content") / 3) * 4 + 2 * F.zeroifnull(F.octet_length("mime_type"))
+    of_icons = icons.select(F.col("id").alias("icon_id"), icon_bytes.alias("icon"))
+    return (
+        records.select("user_id", "icon_id", own_bytes.alias("own"))
+        .join(of_icons, "icon_id", "left")
+        .groupBy("user_id")
+        .agg(F.sum(F.col("own") + F.zeroifnull("icon")).alias("size_bytes"))
     )
-    files = materialize(assemble_files(lines))
-    return sync_files(files, store, sync, allow_empty=True)
 
 
 def stored_shelf_sizes(
